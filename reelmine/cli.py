@@ -1,0 +1,111 @@
+"""The command line: one subcommand per function of :mod:`reelmine.commands`.
+
+A function's parameters are its options, required unless they have a default. Unknown or missing options
+fail before Spark starts. The figures that a job reports are printed as one line of JSON.
+"""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+
+from reelmine.commands import COMMANDS
+from reelmine.plans.data import DataFolder
+from reelmine.plans.index import named_plans
+from reelmine.session import build_session
+from reelmine.sources.files import Location
+from reelmine.sources.lines import read_lines
+from reelmine.sources.streams import watch_lines
+
+
+def positive(text: str) -> int:
+    """A whole number of at least 1."""
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is less than 1")
+    return int(text)
+
+
+def share(text: str) -> float:
+    """A number from 0 to 1."""
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"{text} does not lie between 0 and 1")
+    return float(text)
+
+
+class Option(NamedTuple):
+    """How an option's text is checked and, if it is a path, what it is opened as."""
+
+    help: str
+    parse: Callable[[str], Any] = str
+    open: Callable[[SparkSession, str], Any] | None = None
+    choices: Sequence[Any] | None = None
+
+
+OPTIONS = {
+    "ratings": Option("text with user,movie,rating,seconds lines", open=read_lines),
+    "genres": Option("text with movie,label,label,... lines", open=read_lines),
+    "titles": Option("text with movie,title lines", open=read_lines),
+    "scores": Option("text with user,score,score,... lines", open=read_lines),
+    "baskets": Option("text with basket,movie,movie,... lines", open=read_lines),
+    "edges": Option("text with 'src dst' lines", open=read_lines),
+    "points": Option("text with x1,...,xd lines", open=read_lines),
+    "centroids": Option("text with one start centroid per line", open=read_lines),
+    "arrivals": Option("folder in which the stream's text files arrive", open=watch_lines),
+    "data": Option("data folder with one NAME.parquet per table", open=DataFolder),
+    "output": Option("folder to write to", open=Location),
+    "table": Option("folder that the matching store command wrote", open=Location),
+    "cost_log": Option("folder of the log that every iteration's cost is appended to", open=Location),
+    "min_support": Option("least absolute support of a frequent set", positive),
+    "one_in": Option("also require a support of one in this many baskets", positive),
+    "max_size": Option("most movies in a set", positive),
+    "damping": Option("share of a node's rank that follows its links", share),
+    "iterations": Option("number of iterations", positive),
+    "norm": Option("1 for Manhattan, 2 for squared Euclidean distance", int, choices=(1, 2)),
+    "k": Option("number of start centroids to use", positive),
+    "dimensions": Option("coordinates per point", positive),
+    "time_zone": Option("time zone in which a rating's year is taken"),
+    "delivery": Option("name of the delivery; one that was applied before is skipped"),
+    "interval": Option("keep running with this pause, such as '1 minute', instead of ending when caught up"),
+    "resume": Option("go on from what an earlier run left in the output folder"),
+    "name": Option("name of the query", choices=sorted(named_plans())),
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all subcommands."""
+    parser = argparse.ArgumentParser(prog="reelmine", allow_abbrev=False)
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in COMMANDS.items():
+        summary = inspect.getdoc(function)
+        subcommand = subcommands.add_parser(name, help=summary, description=summary, allow_abbrev=False)
+        for parameter in inspect.signature(function).parameters.values():
+            _add_option(subcommand, parameter)
+    return parser
+
+
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option = OPTIONS[parameter.name]
+    flag = f"--{parameter.name.replace('_', '-')}" if len(parameter.name) > 1 else f"-{parameter.name}"
+    if parameter.default is False:
+        parser.add_argument(flag, action="store_true", help=option.help)
+        return
+    presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+    parser.add_argument(flag, type=option.parse, choices=option.choices, help=option.help, **presence)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand."""
+    arguments = vars(build_parser().parse_args(argv))
+    command = arguments.pop("command")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("reelmine").setLevel(logging.INFO)
+
+    spark = build_session(f"reelmine {command}")
+    for name, value in arguments.items():
+        if OPTIONS[name].open and value is not None:
+            arguments[name] = OPTIONS[name].open(spark, value)
+    print(json.dumps(COMMANDS[command](**arguments) or {}))

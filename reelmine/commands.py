@@ -1,0 +1,334 @@
+"""The subcommands of :mod:`reelmine.cli`. Each hands its opened inputs to a job and returns its figures."""
+
+from collections.abc import Callable
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.jobs import clustering, loading, merging, mining, ranking, reports
+from reelmine.operators.catalog import catalog_from_lines
+from reelmine.operators.centroids import Centroids
+from reelmine.operators.itemsets import MinSupport
+from reelmine.plans.data import DataFolder
+from reelmine.plans.index import named_plans
+from reelmine.sources import formats
+from reelmine.sources.files import Location
+from reelmine.sources.textfiles import first_vectors
+from reelmine.streaming import baskets as basket_streams
+from reelmine.streaming import clusters as cluster_streams
+from reelmine.streaming import graph as graph_streams
+from reelmine.streaming import ratings as rating_streams
+from reelmine.streaming.sink import StreamJob, with_quarantine
+
+Figures = dict[str, Any]
+
+COMMANDS: dict[str, Callable[..., Figures | None]] = {}
+
+
+def command(function: Callable[..., Figures | None]) -> Callable[..., Figures | None]:
+    """Offer a function as the subcommand of the same name, spelled with hyphens."""
+    COMMANDS[function.__name__.replace("_", "-")] = function
+    return function
+
+
+def _catalog_lines(**files: DataFrame | None) -> DataFrame:
+    given = [lines.withColumn("kind", F.lit(kind)) for kind, lines in files.items() if lines is not None]
+    if not given:
+        raise ValueError("give a genres file, a titles file or both")
+    return reduce(DataFrame.unionByName, given)
+
+
+@command
+def build_baskets(ratings: DataFrame, output: Location) -> Figures:
+    """Turn ratings into one basket line per user."""
+    return reports.build_baskets(ratings, output).figures
+
+
+@command
+def above_mean_counts(scores: DataFrame, output: Location) -> Figures:
+    """Count, per user, the scores above the mean of their own line."""
+    return reports.above_mean_counts(scores, output).figures
+
+
+@command
+def genre_period_ratings(
+    ratings: DataFrame, genres: DataFrame, output: Location, time_zone: str = "UTC"
+) -> Figures:
+    """Report the mean rating per genre and five-year period."""
+    return reports.genre_period_ratings(ratings, _catalog_lines(genres=genres), output, time_zone).figures
+
+
+@command
+def most_reviewed(
+    ratings: DataFrame, genres: DataFrame, titles: DataFrame, output: Location, time_zone: str = "UTC"
+) -> Figures:
+    """Report the most rated movie per five-year period and genre."""
+    catalog = _catalog_lines(genres=genres, titles=titles)
+    return reports.most_reviewed(ratings, catalog, output, time_zone).figures
+
+
+@command
+def frequent_itemsets(
+    baskets: DataFrame,
+    output: Location,
+    min_support: int,
+    max_size: int,
+    one_in: int | None = None,
+    resume: bool = False,
+) -> Figures:
+    """Find the frequent movie sets, one folder per size."""
+    return mining.frequent_itemsets(baskets, output, MinSupport(min_support, one_in), max_size, resume).figures
+
+
+@command
+def association_rules(
+    baskets: DataFrame, output: Location, min_support: int, one_in: int | None = None
+) -> Figures:
+    """Derive both rules of every frequent movie pair."""
+    return mining.association_rules(baskets, output, MinSupport(min_support, one_in)).figures
+
+
+@command
+def ratings_to_rules(
+    ratings: DataFrame, output: Location, min_support: int, one_in: int | None = None
+) -> Figures:
+    """Turn ratings into a basket file, and that into pair rules."""
+    return mining.ratings_to_rules(ratings, output, MinSupport(min_support, one_in)).figures
+
+
+@command
+def pagerank(
+    edges: DataFrame, output: Location, damping: float, iterations: int, resume: bool = False
+) -> Figures:
+    """Rank the nodes of a graph, one folder per iteration."""
+    return ranking.pagerank(edges, output, damping, iterations, resume).figures
+
+
+@command
+def kmeans(
+    points: DataFrame,
+    centroids: DataFrame,
+    output: Location,
+    norm: int,
+    k: int,
+    iterations: int,
+    cost_log: Location | None = None,
+    dimensions: int | None = None,
+    resume: bool = False,
+) -> Figures:
+    """Cluster points, one folder per iteration. By default costs go to kmeans-costs beside the output."""
+    return clustering.kmeans(
+        points,
+        centroids,
+        output,
+        cost_log or output.parent / "kmeans-costs",
+        norm=norm,
+        k=k,
+        iterations=iterations,
+        dimensions=dimensions,
+        resume=resume,
+    ).figures
+
+
+@command
+def load_ratings(ratings: DataFrame, output: Location) -> Figures:
+    """Load ratings into a typed table with one folder per period."""
+    return loading.load_ratings(ratings, output).figures
+
+
+@command
+def load_catalog(genres: DataFrame, titles: DataFrame, output: Location) -> Figures:
+    """Load genres and titles into one catalog table."""
+    return loading.load_catalog(_catalog_lines(genres=genres, titles=titles), output).figures
+
+
+@command
+def load_baskets(baskets: DataFrame, output: Location) -> Figures:
+    """Load baskets into a typed table."""
+    return loading.load_baskets(baskets, output).figures
+
+
+@command
+def load_edges(edges: DataFrame, output: Location) -> Figures:
+    """Load edges into a typed table."""
+    return loading.load_edges(edges, output).figures
+
+
+@command
+def load_points(points: DataFrame, output: Location, dimensions: int) -> Figures:
+    """Load points into a typed table."""
+    return loading.load_points(points, output, dimensions).figures
+
+
+@command
+def store_ratings(data: DataFolder, output: Location) -> None:
+    """Set up the table of current ratings from the stored history."""
+    merging.store_ratings(data.ratings(), output)
+
+
+@command
+def merge_ratings(ratings: DataFrame, table: Location) -> Figures:
+    """Merge delivered ratings into the table of current ratings."""
+    return merging.merge_ratings(ratings, table).figures
+
+
+@command
+def store_catalog(data: DataFolder, output: Location) -> None:
+    """Set up the catalog table from the stored history."""
+    merging.store_catalog(data.catalog(), output)
+
+
+@command
+def merge_catalog(table: Location, genres: DataFrame | None = None, titles: DataFrame | None = None) -> Figures:
+    """Apply delivered genres, titles or both to the catalog table."""
+    return merging.merge_catalog(_catalog_lines(genres=genres, titles=titles), table).figures
+
+
+@command
+def store_genre_summary(data: DataFolder, output: Location) -> None:
+    """Set up the summary per genre and period from the stored history."""
+    merging.store_genre_summary(data.ratings(), data.catalog(), output)
+
+
+@command
+def merge_genre_summary(ratings: DataFrame, data: DataFolder, table: Location) -> Figures:
+    """Add the delivered ratings files that are new to the summary, using the data folder's catalog."""
+    return merging.merge_genre_summary(ratings, data.catalog(), table).figures
+
+
+@command
+def store_itemsets(
+    data: DataFolder, output: Location, min_support: int, max_size: int, one_in: int | None = None
+) -> None:
+    """Set up the table of frequent itemsets from the stored baskets."""
+    merging.store_itemsets(data.baskets(), output, MinSupport(min_support, one_in), max_size)
+
+
+@command
+def merge_itemsets(baskets: DataFrame, delivery: str, table: Location) -> Figures:
+    """Update the table of frequent itemsets for delivered baskets."""
+    return merging.merge_itemsets(baskets, delivery, table).figures
+
+
+@command
+def store_ranks(data: DataFolder, output: Location, damping: float, iterations: int) -> None:
+    """Set up the edge and rank tables from the stored edges."""
+    merging.store_ranks(data.graph(), output, damping, iterations)
+
+
+@command
+def merge_crawl(edges: DataFrame, table: Location, iterations: int) -> Figures:
+    """Merge a newer crawl into the edge table and update the ranks."""
+    return merging.merge_crawl(edges, table, iterations).figures
+
+
+def _follow(
+    parsed: DataFrame, name: str, interval: str | None, job: Callable[..., StreamJob], *arguments: Any
+) -> Figures:
+    """Run a job that takes typed rows on the sound arriving lines, and quarantine the others."""
+    running = with_quarantine(job(formats.well_formed(parsed), *arguments, interval), parsed, name, interval)
+    return _finish(running)
+
+
+def _finish(job: StreamJob) -> Figures:
+    job.wait()
+    return job.figures()
+
+
+def _delivered_catalog(**files: DataFrame) -> DataFrame:
+    return catalog_from_lines(formats.well_formed(formats.parse_catalog(_catalog_lines(**files))))
+
+
+@command
+def stream_ingest_ratings(arrivals: DataFrame, output: Location, interval: str | None = None) -> Figures:
+    """Load arriving ratings into a typed table, dropping redelivered ones."""
+    return _finish(rating_streams.ingest_ratings(arrivals, output, interval))
+
+
+@command
+def stream_above_mean_counts(arrivals: DataFrame, output: Location, interval: str | None = None) -> Figures:
+    """Keep each user's count of above-mean scores as score lines arrive."""
+    return _finish(rating_streams.above_mean_counts(arrivals, output, interval))
+
+
+@command
+def stream_node_degrees(arrivals: DataFrame, output: Location, interval: str | None = None) -> Figures:
+    """Keep every node's degrees as edges arrive."""
+    return _finish(graph_streams.node_degrees(arrivals, output, interval))
+
+
+@command
+def stream_genre_period_ratings(
+    arrivals: DataFrame, genres: DataFrame, output: Location, interval: str | None = None
+) -> Figures:
+    """Keep the mean rating per genre and period as ratings arrive."""
+    parsed, catalog = formats.parse_ratings(arrivals), _delivered_catalog(genres=genres)
+    return _follow(parsed, "ratings", interval, rating_streams.genre_period_ratings, catalog, output)
+
+
+@command
+def stream_most_reviewed(
+    arrivals: DataFrame, genres: DataFrame, titles: DataFrame, output: Location, interval: str | None = None
+) -> Figures:
+    """Keep the most rated movie per period and genre as ratings arrive."""
+    parsed, catalog = formats.parse_ratings(arrivals), _delivered_catalog(genres=genres, titles=titles)
+    return _follow(parsed, "ratings", interval, rating_streams.most_reviewed, catalog, output)
+
+
+@command
+def stream_trending_movies(arrivals: DataFrame, output: Location, interval: str | None = None) -> Figures:
+    """Keep the five most rated movies of sliding four-week windows as ratings arrive."""
+    return _follow(formats.parse_ratings(arrivals), "ratings", interval, rating_streams.trending_movies, output)
+
+
+@command
+def stream_user_baskets(arrivals: DataFrame, output: Location, interval: str | None = None) -> Figures:
+    """Keep every user's basket as ratings arrive."""
+    return _follow(formats.parse_ratings(arrivals), "ratings", interval, basket_streams.user_baskets, output)
+
+
+@command
+def stream_session_baskets(arrivals: DataFrame, output: Location, interval: str | None = None) -> Figures:
+    """Keep one basket per sitting as ratings arrive."""
+    return _follow(formats.parse_ratings(arrivals), "ratings", interval, basket_streams.session_baskets, output)
+
+
+@command
+def stream_association_rules(
+    arrivals: DataFrame, output: Location, min_support: int, one_in: int | None = None, interval: str | None = None
+) -> Figures:
+    """Keep the pair rules as baskets arrive."""
+    parsed, support = formats.parse_baskets(arrivals), MinSupport(min_support, one_in)
+    return _follow(parsed, "baskets", interval, basket_streams.association_rules, output, support)
+
+
+def _points_and_start(arrivals: DataFrame, centroids: DataFrame, k: int) -> tuple[DataFrame, Centroids]:
+    dimensions = formats.usual_width(centroids)
+    return formats.parse_points(arrivals, dimensions), Centroids.numbered(first_vectors(centroids, k, dimensions))
+
+
+@command
+def stream_cluster_drift(
+    arrivals: DataFrame, centroids: DataFrame, k: int, output: Location, interval: str | None = None
+) -> Figures:
+    """Track the size, cost and drift of fixed centroids as points arrive."""
+    parsed, fixed = _points_and_start(arrivals, centroids, k)
+    return _follow(parsed, "points", interval, cluster_streams.cluster_drift, fixed, output)
+
+
+@command
+def stream_learn_centroids(
+    arrivals: DataFrame, centroids: DataFrame, k: int, output: Location, interval: str | None = None
+) -> Figures:
+    """Improve centroids as points arrive."""
+    parsed, start = _points_and_start(arrivals, centroids, k)
+    return _follow(parsed, "points", interval, cluster_streams.learn_centroids, start, output)
+
+
+@command
+def query(name: str, data: DataFolder, output: Location) -> None:
+    """Run a named query on a data folder and write its result as Parquet."""
+    output.require_absent()
+    named_plans()[name](data.spark, data.path).write.parquet(output.path)

@@ -84,7 +84,7 @@ def assign_clusters(points: DataFrame, centroids: Centroids, keep: Sequence[str]
             columns = {name: batch[name] for name in kept}
             yield pa.record_batch({**columns, "cluster_id": ids[position], "distance": distance})
 
-    return points.select(*{*kept, "features"}).mapInArrow(label, schema)
+    return points.select(*dict.fromkeys([*kept, "features"])).mapInArrow(label, schema)
 
 
 def sum_over_points(points: DataFrame, statistic: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:

@@ -80,7 +80,7 @@ class Links:
         saved, n_links = self._table.save_counted(links)
         n_partitions = max(
             min(session.sparkContext.defaultParallelism, n_links // _MIN_LINKS_PER_PARTITION + 1),
-            n_links // _MAX_LINKS_PER_PARTITION + 1,
+            n_links // _MAX_LINKS_PER_PARTITION + 2,
         )
         session.conf.set("spark.sql.shuffle.partitions", n_partitions)
         self._salting = Salting.for_facts(saved, "src", n_links)

@@ -110,8 +110,8 @@ RATINGS_WITH_GENRES = query(
     VALID_RATINGS,
     STORED_CATALOG,
     f"""
-SELECT user_id, movie_id, rating, ts, title, genre, {year("ts")} AS rating_year, period
-FROM valid_ratings LEFT JOIN listed_labels USING (movie_id)""",
+SELECT user_id, movie_id, rating, ts, c.title, genre, {year("ts")} AS rating_year, period
+FROM valid_ratings LEFT JOIN stored_catalog c USING (movie_id) LEFT JOIN listed_labels USING (movie_id)""",
 )
 
 USER_FAVORITE_GENRES = query(

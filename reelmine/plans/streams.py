@@ -15,55 +15,55 @@ from reelmine.streaming import baskets, clusters, graph, ratings
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different well-formed ratings among the arriving lines."""
     lines = DataFolder(spark, data_dir).stream("rating_lines")
-    return ratings.ingest_ratings(lines, new_folder(spark)).wait()
+    return ratings.ingest_ratings(lines, new_folder(spark)).wait().read()
 
 
 def stream_genre_period_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean of the arriving ratings per genre and five-year period."""
     data = DataFolder(spark, data_dir)
     job = ratings.genre_period_ratings(valid_ratings(data.stream("ratings")), data.catalog(), new_folder(spark))
-    return job.wait().drop("rating_sum")
+    return job.wait().read().drop("rating_sum")
 
 
 def stream_most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most rated movie of every period and genre among the arriving ratings."""
     data = DataFolder(spark, data_dir)
-    return ratings.most_reviewed(valid_ratings(data.stream("ratings")), data.catalog(), new_folder(spark)).wait()
+    return ratings.most_reviewed(valid_ratings(data.stream("ratings")), data.catalog(), new_folder(spark)).wait().read()
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most rated movies of four-week windows that start every week."""
     arriving = valid_ratings(DataFolder(spark, data_dir).stream("ratings"))
-    return ratings.trending_movies(arriving, new_folder(spark)).wait()
+    return ratings.trending_movies(arriving, new_folder(spark)).wait().read()
 
 
 def stream_above_mean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the arriving score lines and the scores above the mean of their line."""
     lines = DataFolder(spark, data_dir).stream("score_lines")
-    return ratings.above_mean_counts(lines, new_folder(spark)).wait()
+    return ratings.above_mean_counts(lines, new_folder(spark)).wait().read()
 
 
 def stream_user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's basket of the arriving ratings."""
     job = baskets.user_baskets(DataFolder(spark, data_dir).stream("ratings"), new_folder(spark))
-    return with_movies_as_text(job.wait(), "n_movies", "bigint")
+    return with_movies_as_text(job.wait().read(), "n_movies", "bigint")
 
 
 def stream_session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One basket per sitting, which a pause of more than half an hour ends."""
     arriving = valid_ratings(DataFolder(spark, data_dir).stream("ratings"))
-    return with_movies_as_text(baskets.session_baskets(arriving, new_folder(spark)).wait(), "n_movies", "bigint")
+    return with_movies_as_text(baskets.session_baskets(arriving, new_folder(spark)).wait().read(), "n_movies", "bigint")
 
 
 def stream_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair rules of the arriving baskets."""
     arriving = valid_baskets(DataFolder(spark, data_dir).stream("baskets"))
-    return baskets.association_rules(arriving, new_folder(spark), STANDARD_SUPPORT).wait()
+    return baskets.association_rules(arriving, new_folder(spark), STANDARD_SUPPORT).wait().read()
 
 
 def stream_node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node's out-degree and in-degree in the arriving edge lines."""
-    return graph.node_degrees(DataFolder(spark, data_dir).stream("edge_lines"), new_folder(spark)).wait()
+    return graph.node_degrees(DataFolder(spark, data_dir).stream("edge_lines"), new_folder(spark)).wait().read()
 
 
 def stream_cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     arriving = valid_points(data.stream("points"), DIMENSIONS)
     job = clusters.cluster_drift(arriving, data.start_centroids(), new_folder(spark))
-    return job.wait().select("cluster_id", "n_points", "cost", "drift")
+    return job.wait().read().select("cluster_id", "n_points", "cost", "drift")
 
 
 def stream_learn_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +79,5 @@ def stream_learn_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     arriving = valid_points(data.stream("points"), DIMENSIONS)
     job = clusters.learn_centroids(arriving, data.start_centroids(), new_folder(spark))
-    coordinates = job.wait().select("*", F.posexplode("mean").alias("dim", "coordinate"))
+    coordinates = job.wait().read().select("*", F.posexplode("mean").alias("dim", "coordinate"))
     return coordinates.select("cluster_id", "dim", "n_points", "coordinate")

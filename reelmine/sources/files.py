@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -13,8 +15,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path)
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: object) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
@@ -22,6 +30,11 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def parent(self) -> "Location":
+        """The folder that holds this one."""
+        return Location(self.spark, self._system.makeQualified(self._hadoop_path).getParent().toString())
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._system.exists(self._hadoop_path)
@@ -69,8 +82,7 @@ class Location:
         self._system.delete(self._hadoop_path, True)
 
     def _hidden_sibling(self, kind: str) -> "Location":
-        parent = Location(self.spark, self._system.makeQualified(self._hadoop_path).getParent().toString())
-        return parent / f"_{kind}-{uuid.uuid4().hex}"
+        return self.parent / f"_{kind}-{uuid.uuid4().hex}"
 
     def _rename(self, target: "Location") -> None:
         if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):

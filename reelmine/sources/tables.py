@@ -24,6 +24,7 @@ UPSERTS_PER_REWRITE = 16
 class _Commit:
     version: int
     first_version: int
+    keys: list[str]
     schema: dict[str, Any]
     notes: dict[str, Any]
 
@@ -32,7 +33,7 @@ class Table:
     """A table that is replaced, appended to (without ``keys``) or upserted into (with ``keys``).
 
     Each change can set ``notes``, small values such as the last batch applied. They are committed
-    together with the rows and hold until a later change sets them again.
+    together with the rows and hold until a later change sets them again. A reader needs only the folder.
     """
 
     def __init__(self, folder: Location, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
@@ -73,13 +74,13 @@ class Table:
             return reader.parquet(*(self._version_folder(version).path for version in versions))
 
         live = range(commit.first_version, commit.version + 1)
-        if not self._keys or len(live) == 1:
+        if not commit.keys or len(live) == 1:
             return scan(live).select(columns)
 
         changes = scan(live[1:])
         recency = F.struct("version", ~F.col("_deleted"))
-        latest = changes.groupBy(self._keys).agg(F.max_by(F.struct("*"), recency).alias("row"))
-        untouched = scan(live[:1]).join(changes, self._keys, "left_anti")
+        latest = changes.groupBy(commit.keys).agg(F.max_by(F.struct("*"), recency).alias("row"))
+        untouched = scan(live[:1]).join(changes, commit.keys, "left_anti")
         return untouched.unionByName(latest.select("row.*").where(~F.col("_deleted"))).select(columns)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -122,13 +123,13 @@ class Table:
         return self._known
 
     def _write(self, rows: DataFrame, schema: StructType, notes: dict[str, Any], extends: bool) -> None:
-        previous = self._latest() or _Commit(version=0, first_version=1, schema={}, notes={})
+        previous = self._latest() or _Commit(version=0, first_version=1, keys=[], schema={}, notes={})
         version = previous.version + 1
         folder = self._version_folder(version)
         folder.set_aside()
         rows.write.partitionBy(*self._partition_by).parquet(folder.path)
         first_version = previous.first_version if extends else version
-        commit = _Commit(version, first_version, schema.jsonValue(), {**previous.notes, **notes})
+        commit = _Commit(version, first_version, self._keys, schema.jsonValue(), {**previous.notes, **notes})
         (self._commits / version).create_text(json.dumps(asdict(commit)))
         self._known = commit
         self._own_versions.append(version)

@@ -90,4 +90,4 @@ def association_rules(
         mined = MinedPairs(as_movies(found.where(size == 1)), as_pairs(found.where(size == 2)))
         rules.replace(pair_rules(mined).drop("antecedent_support"), batch=batch_id)
 
-    return keep_current(baskets, rules, publish, interval)
+    return keep_current(baskets.select("movie_ids"), rules, publish, interval)

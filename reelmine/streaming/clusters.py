@@ -37,14 +37,14 @@ def cluster_drift(
 ) -> StreamJob:
     """Keep each fixed centroid's size, cost and ``drift``: the squared distance to its points' mean.
 
-    Every point's cluster and distance are appended to the table ``output/assignments``.
+    Every point's other columns, cluster and distance are appended to the table ``output/assignments``.
     """
     table, assignments = Table(output / "clusters"), Table(output / "assignments")
     vectors = pa.array(centroids.vectors.tolist(), pa.list_(pa.float64()))
     fixed = output.spark.createDataFrame(pa.table({"cluster_id": centroids.ids, "centroid": vectors}))
 
     def track(batch: DataFrame, batch_id: int) -> None:
-        with cached(assign_clusters(batch, centroids, keep=["point_id", "features"])) as assigned:
+        with cached(assign_clusters(batch, centroids, keep=batch.columns)) as assigned:
             if not has_batch(assignments, batch_id):
                 assignments.append(assigned.drop("features"), batch=batch_id)
             totals = _running_totals(assigned, table, centroids.vectors.shape[1]).join(fixed, "cluster_id")

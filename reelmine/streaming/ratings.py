@@ -40,7 +40,7 @@ def ingest_ratings(rating_lines: DataFrame, output: Location, interval: str | No
             accepted = well_formed(batch).select(*columns, period_start(F.col("ts")).alias("period"))
             table.append(accepted, batch=batch_id)
 
-    return keep_current(unseen, table, append, interval)
+    return StreamJob(table, keep_current(unseen, table, append, interval).queries, rejected)
 
 
 def genre_period_ratings(

@@ -5,12 +5,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmine.jobs import quarantine
 from reelmine.sources.quarantine import rejected_lines
+from reelmine.sources.scratch import cached
 from reelmine.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -26,19 +26,26 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A result ``table`` and the running ``queries`` that keep it and its quarantine current."""
+    """A result ``table``, the ``queries`` that keep it current and, for text, the ``rejected`` lines."""
 
     table: Table
     queries: tuple[StreamingQuery, ...]
+    rejected: Table | None = None
 
-    def wait(self) -> DataFrame:
+    def figures(self) -> dict[str, int]:
+        """The numbers of batches applied and of lines set aside so far, earlier runs included."""
+        n_rejected = self.rejected.notes.get("n_lines", 0) if self.rejected else 0
+        return {"batches": self.table.notes.get("batch", -1) + 1, "lines_rejected": n_rejected}
+
+    def wait(self) -> Table:
         """Block until all queries end or one fails, and return the table."""
+        running = list(self.queries)
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
-        return self.table.read()
+        return self.table
 
     def stop(self) -> None:
         """Stop all queries."""
@@ -97,16 +104,17 @@ def upsert_updates(aggregated: DataFrame, table: Table, interval: str | None) ->
 
 def append_rejected(parsed: DataFrame, table: Table, batch_id: int) -> None:
     """Add a batch's malformed lines to a quarantine table and report their count."""
-    observation = Observation()
-    table.append(rejected_lines(parsed).observe(observation, F.count("*").alias("n_lines")), batch=batch_id)
-    log.info("batch %d set %d lines aside in %s", batch_id, observation.get["n_lines"], table.folder)
+    with cached(rejected_lines(parsed)) as rejected:
+        n_lines = rejected.count()
+        table.append(rejected, batch=batch_id, n_lines=table.notes.get("n_lines", 0) + n_lines)
+    log.info("batch %d set %d lines aside in %s", batch_id, n_lines, table.folder)
 
 
 def with_quarantine(job: StreamJob, parsed: DataFrame, name: str, interval: str | None) -> StreamJob:
     """Add to a job a second query that quarantines the malformed lines of its input."""
     table = quarantine(job.table.folder, name)
     side = keep_current(parsed, table, lambda batch, batch_id: append_rejected(batch, table, batch_id), interval)
-    return StreamJob(job.table, job.queries + side.queries)
+    return StreamJob(job.table, job.queries + side.queries, table)
 
 
 @contextmanager
