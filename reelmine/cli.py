@@ -65,6 +65,7 @@ OPTIONS = {
     "damping": Option("share of a node's rank that follows its links", share),
     "iterations": Option("number of iterations", positive),
     "norm": Option("1 for Manhattan, 2 for squared Euclidean distance", int, choices=(1, 2)),
+    "center": Option("what a centroid moves to", choices=("mean", "median")),
     "k": Option("number of start centroids to use", positive),
     "dimensions": Option("coordinates per point", positive),
     "time_zone": Option("time zone in which a rating's year is taken"),

@@ -11,6 +11,7 @@ from reelmine.jobs import clustering, loading, merging, mining, ranking, reports
 from reelmine.operators.catalog import catalog_from_lines
 from reelmine.operators.centroids import Centroids
 from reelmine.operators.itemsets import MinSupport
+from reelmine.operators.kmeans import Center
 from reelmine.plans.data import DataFolder
 from reelmine.plans.index import named_plans
 from reelmine.sources import formats
@@ -114,6 +115,7 @@ def kmeans(
     norm: int,
     k: int,
     iterations: int,
+    center: Center = "mean",
     cost_log: Location | None = None,
     dimensions: int | None = None,
     resume: bool = False,
@@ -127,6 +129,7 @@ def kmeans(
         norm=norm,
         k=k,
         iterations=iterations,
+        center=center,
         dimensions=dimensions,
         resume=resume,
     ).figures
@@ -306,7 +309,8 @@ def stream_association_rules(
 
 def _points_and_start(arrivals: DataFrame, centroids: DataFrame, k: int) -> tuple[DataFrame, Centroids]:
     dimensions = formats.usual_width(centroids)
-    return formats.parse_points(arrivals, dimensions), Centroids.numbered(first_vectors(centroids, k, dimensions))
+    start = first_vectors(formats.well_formed(formats.parse_points(centroids, dimensions)), k)
+    return formats.parse_points(arrivals, dimensions), Centroids.numbered(start)
 
 
 @command

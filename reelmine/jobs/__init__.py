@@ -1,20 +1 @@
 """Batch jobs. Each takes its inputs as DataFrames and writes below the folder that it is given."""
-
-from typing import Any, NamedTuple
-
-from pyspark.sql import DataFrame
-
-from reelmine.sources.files import Location
-from reelmine.sources.tables import Table
-
-
-class JobResult(NamedTuple):
-    """What a job wrote, as typed ``rows``, and the ``figures`` that it reports about its run."""
-
-    rows: DataFrame
-    figures: dict[str, Any]
-
-
-def quarantine(output: Location, name: str) -> Table:
-    """The table of lines rejected from input ``name``. Readers of the output folder skip it."""
-    return Table(output / "_rejected" / name)

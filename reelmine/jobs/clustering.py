@@ -2,23 +2,24 @@
 
 import itertools
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmine.jobs import JobResult, quarantine
+from reelmine.jobs.inputs import screened_points
+from reelmine.jobs.result import JobResult
 from reelmine.operators import kmeans as lloyd
 from reelmine.operators.centroids import MAX_COORDINATES, Centroids, assign_clusters, coordinate_rows
 from reelmine.operators.mixtures import fit_mixture, membership_probabilities
 from reelmine.operators.ranking import top_per_group
+from reelmine.session import concurrently
 from reelmine.sources.files import Location
 from reelmine.sources.formats import parse_points, usual_width, well_formed
-from reelmine.sources.quarantine import screen
-from reelmine.sources.runs import new_run_id, open_run
+from reelmine.sources.runs import finished_steps, new_run_id, open_run, run_id
 from reelmine.sources.tables import Table
 from reelmine.sources.textfiles import append_costs, first_vectors, read_costs, read_vectors, write_vectors
 
@@ -26,28 +27,33 @@ Vectors = Sequence[Sequence[float]]
 
 
 def save_iterations(
-    points: DataFrame, start: Vectors | None, output: Location, cost_log: Location, norm: int, iterations: int
+    points: DataFrame,
+    start: Vectors | None,
+    output: Location,
+    cost_log: Location,
+    *,
+    norm: int,
+    iterations: int,
+    center: lloyd.Center = "mean",
 ) -> dict[int, lloyd.Iteration]:
     """Write the centroids after iteration n to ``output/n`` and log its cost. Return the new iterations.
 
     A run that finds finished iterations goes on from the last of them and needs no ``start``. A cost is
     logged before its centroids are written and never twice, so a stop at any moment is harmless.
     """
-    run = open_run(output, norm=norm)
-    folders = (output / number for number in range(1, iterations + 1))
-    finished = list(itertools.takewhile(Location.is_finished, folders))
+    run = open_run(output, norm=norm, center=center)
+    finished = finished_steps(output, iterations)
     if finished and len(finished) == iterations:
         return {}
     if finished:
         start = read_vectors(finished[-1])
     elif start is None:
         raise ValueError(f"{output} holds no finished iteration to go on from")
-    own_entries = read_costs(cost_log).where(F.col("run") == run)
-    logged = {row.iteration for row in own_entries.collect()} if cost_log.exists() else set()
+    logged = {row.iteration for row in read_costs(cost_log).where(F.col("run") == run).collect()}
 
-    steps = lloyd.lloyd_steps(points, [Centroids.numbered(start, norm)], iterations - len(finished))
+    steps = lloyd.iterate(points, Centroids.numbered(start, norm), iterations - len(finished), center)
     history = {}
-    for number, (step,) in enumerate(steps, len(finished) + 1):
+    for number, step in enumerate(steps, len(finished) + 1):
         if number not in logged:
             append_costs(cost_log, run, norm, {number: step.cost})
         (output / number).set_aside()
@@ -56,16 +62,22 @@ def save_iterations(
     return history
 
 
-def saved_history(output: Location, cost_log: Location, norm: int, iterations: int) -> DataFrame:
+def saved_history(output: Location, cost_log: Location, iterations: int) -> DataFrame:
     """``(iteration, cluster_id, dim, coordinate, cost)`` as saved; a cluster's id is its line position."""
-    history = []
-    for number in range(1, iterations + 1):
-        saved = Centroids.numbered(read_vectors(output / number))
-        history.append(
-            coordinate_rows(output.spark, saved.ids, iteration=np.int32(number), coordinate=saved.vectors)
+    entries = read_costs(cost_log).where(F.col("run") == run_id(output)).select("iteration", "cost")
+    readers = (partial(read_vectors, folder) for folder in finished_steps(output, iterations))
+    costs, *saved = concurrently(output.spark, entries.collect, *readers)
+    return _history_rows(output.spark, dict(enumerate(map(Centroids.numbered, saved), 1)), dict(costs))
+
+
+def _history_rows(spark: SparkSession, history: Mapping[int, Centroids], costs: Mapping[int, float]) -> DataFrame:
+    rows = (
+        coordinate_rows(
+            spark, moved.ids, coordinate=moved.vectors, iteration=np.int32(number), cost=np.float64(costs[number])
         )
-    costs = read_costs(cost_log).where(F.col("run") == open_run(output, norm=norm))
-    return reduce(DataFrame.unionByName, history).join(costs.select("iteration", "cost"), "iteration")
+        for number, moved in history.items()
+    )
+    return reduce(DataFrame.unionByName, rows).select("iteration", "cluster_id", "dim", "coordinate", "cost")
 
 
 def kmeans(
@@ -77,6 +89,7 @@ def kmeans(
     norm: int,
     k: int,
     iterations: int,
+    center: lloyd.Center = "mean",
     dimensions: int | None = None,
     resume: bool = False,
 ) -> JobResult:
@@ -88,27 +101,22 @@ def kmeans(
     if not resume:
         output.require_absent()
     width = dimensions or usual_width(centroid_lines)
-    starts = screen(parse_points(centroid_lines, width), ["line_no", "line"], quarantine(output, "centroids"))
-    points = screen(parse_points(point_lines, width), ["features"], quarantine(output, "points"))
+    points, starts = concurrently(
+        output.spark,
+        lambda: screened_points(point_lines, output, width),
+        lambda: screened_points(centroid_lines, output, width, "centroids"),
+    )
     if dimensions is None and points.n_rejected and not points.n_accepted:
         raise ValueError(f"no point has the {width} dimensions of the start centroids")
-    history = save_iterations(points.rows, first_vectors(starts.rows, k, width), output, cost_log, norm, iterations)
+    features, start = points.rows.select("features"), first_vectors(starts.rows, k)
+    history = save_iterations(features, start, output, cost_log, norm=norm, iterations=iterations, center=center)
 
-    figures = {**points.figures("points"), **starts.figures("centroids")}
     if resume:
-        return JobResult(saved_history(output, cost_log, norm, iterations), figures)
-    rows = (
-        coordinate_rows(
-            output.spark,
-            step.centroids.ids,
-            iteration=np.int32(number),
-            coordinate=step.centroids.vectors,
-            cost=np.float64(step.cost),
-        )
-        for number, step in history.items()
-    )
-    columns = ["iteration", "cluster_id", "dim", "coordinate", "cost"]
-    return JobResult(reduce(DataFrame.unionByName, rows).select(columns), figures)
+        rows = saved_history(output, cost_log, iterations)
+    else:
+        moved = {number: step.centroids for number, step in history.items()}
+        rows = _history_rows(output.spark, moved, {number: step.cost for number, step in history.items()})
+    return JobResult(rows, {**points.figures("points"), **starts.figures("centroids")})
 
 
 def start_files(centroid_lines: DataFrame, k: int, dimensions: int) -> dict[str, Vectors]:
@@ -130,7 +138,7 @@ def compare_starts(points: DataFrame, starts: Mapping[str, Vectors], logs: Locat
     """
     runs = list(itertools.product(starts, (1, 2)))
     models = [Centroids.numbered(starts[name], norm) for name, norm in runs]
-    histories = zip(*lloyd.lloyd_steps(points, models, iterations))
+    histories = lloyd.kmeans_together(points, models, iterations)
     folders = {name: logs / f"costs-{quote(name, safe='')}" for name in starts}
     for (name, norm), history in zip(runs, histories):
         costs = {number: step.cost for number, step in enumerate(history, 1)}
@@ -146,7 +154,7 @@ def compare_starts(points: DataFrame, starts: Mapping[str, Vectors], logs: Locat
 
 def label_points(point_lines: DataFrame, model: Location, output: Location, dimensions: int) -> JobResult:
     """Write a table ``(line_no, cluster_id, distance)`` that labels a point file by saved centroids."""
-    points = screen(parse_points(point_lines, dimensions), ["line_no", "features"], quarantine(output, "points"))
+    points = screened_points(point_lines, output, dimensions)
     table = Table(output)
     table.replace(assign_clusters(points.rows, load_centroids(model), keep=["line_no"]))
     return JobResult(table.read(), points.figures("points"))

@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.dates import period_start
-from reelmine.jobs import JobResult, quarantine
-from reelmine.jobs.ranking import screened_graph
-from reelmine.jobs.reports import CATALOG_LINE_COLUMNS
+from reelmine.jobs import inputs
+from reelmine.jobs.result import JobResult
 from reelmine.operators.catalog import catalog_from_lines
 from reelmine.operators.genres import describe_ratings
 from reelmine.sources.files import Location
-from reelmine.sources.formats import parse_baskets, parse_catalog, parse_points, parse_ratings
-from reelmine.sources.quarantine import Screened, screen
+from reelmine.sources.quarantine import Screened
 from reelmine.sources.tables import Table
 
 
@@ -35,52 +33,48 @@ def audit_lines(parsed_inputs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _load(lines: DataFrame, screened: Screened, rows: DataFrame, table: Table, name: str) -> JobResult:
-    """Replace the table, unless a separate count of the input shows that lines went missing."""
-    n_lines = lines.count()
-    if screened.n_accepted + screened.n_rejected != n_lines:
-        raise RuntimeError(
-            f"{screened.n_accepted} loaded and {screened.n_rejected} rejected lines"
-            f" do not add up to the {n_lines} delivered"
-        )
+def _load(screened: Screened, rows: DataFrame, table: Table, name: str, lines_per_row: str = "1") -> JobResult:
+    """Replace the table, unless its rows and the quarantine fail to account for every line that was read."""
+    stored = rows.selectExpr(f"{lines_per_row} AS n_lines").union(screened.rejected.read().select(F.lit(1)))
+    n_stored, n_read = stored.agg(F.sum("n_lines")).first()[0] or 0, screened.n_accepted + screened.n_rejected
+    if n_stored != n_read:
+        raise RuntimeError(f"{n_stored} lines are loaded or rejected, but {n_read} were read")
     table.replace(rows)
     return JobResult(table.read(), screened.figures(name))
 
 
 def load_ratings(rating_lines: DataFrame, output: Location) -> JobResult:
     """Load ``(line_no, user_id, movie_id, rating, ts, period)`` with one folder per period."""
-    columns = ["line_no", "user_id", "movie_id", "rating", "ts"]
-    ratings = screen(parse_ratings(rating_lines), columns, quarantine(output, "ratings"))
+    ratings = inputs.screened_ratings(rating_lines, output)
     rows = ratings.rows.withColumn("period", period_start(F.col("ts")))
-    return _load(rating_lines, ratings, rows, Table(output, partition_by=["period"]), "ratings")
+    return _load(ratings, rows, Table(output, partition_by=["period"]), "ratings")
 
 
 def load_baskets(basket_lines: DataFrame, output: Location) -> JobResult:
     """Load ``(line_no, basket_id, movie_ids)``, with the movies in written order."""
-    columns = ["line_no", "basket_id", "movie_ids"]
-    baskets = screen(parse_baskets(basket_lines), columns, quarantine(output, "baskets"))
-    return _load(basket_lines, baskets, baskets.rows, Table(output), "baskets")
+    baskets = inputs.screened_baskets(basket_lines, output)
+    return _load(baskets, baskets.rows, Table(output), "baskets")
 
 
 def load_edges(edge_lines: DataFrame, output: Location) -> JobResult:
     """Load ``(src, dst, n_edges)``, with parallel edges kept as a count."""
-    graph = screened_graph(edge_lines, output)
-    return _load(edge_lines, graph, graph.rows, Table(output), "edges")
+    graph = inputs.screened_graph(edge_lines, output)
+    return _load(graph, graph.rows, Table(output), "edges", lines_per_row="n_edges")
 
 
 def load_points(point_lines: DataFrame, output: Location, dimensions: int) -> JobResult:
     """Load ``(point_id, features)``, where a point's id is the number of its line."""
-    points = screen(parse_points(point_lines, dimensions), ["line_no", "features"], quarantine(output, "points"))
-    rows = points.rows.withColumnRenamed("line_no", "point_id")
-    return _load(point_lines, points, rows, Table(output), "points")
+    points = inputs.screened_points(point_lines, output, dimensions)
+    return _load(points, points.rows.withColumnRenamed("line_no", "point_id"), Table(output), "points")
 
 
 def load_catalog(catalog_lines: DataFrame, output: Location) -> JobResult:
     """Load ``(movie_id, title, genres)``, and report how many lines were superseded by later ones."""
-    entries = screen(parse_catalog(catalog_lines), CATALOG_LINE_COLUMNS, quarantine(output, "catalog"))
-    catalog, figures = _load(catalog_lines, entries, catalog_from_lines(entries.rows), Table(output), "catalog")
-    n_current = catalog.agg(F.count("title") + F.count("genres")).first()[0]
-    return JobResult(catalog, {**figures, "catalog_superseded": entries.n_accepted - n_current})
+    entries, table = inputs.screened_catalog(catalog_lines, output), Table(output)
+    table.replace(catalog_from_lines(entries.rows))
+    catalog = table.read()
+    n_superseded = entries.n_accepted - catalog.agg(F.count("title") + F.count("genres")).first()[0]
+    return JobResult(catalog, {**entries.figures("catalog"), "catalog_superseded": n_superseded})
 
 
 def export_ratings_with_genres(ratings: DataFrame, catalog: DataFrame, output: Location) -> JobResult:

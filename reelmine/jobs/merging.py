@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.dates import period_start
-from reelmine.jobs import JobResult, quarantine
-from reelmine.jobs.ranking import screened_graph
-from reelmine.jobs.reports import CATALOG_LINE_COLUMNS
+from reelmine.jobs import inputs
+from reelmine.jobs.result import JobResult
 from reelmine.operators.catalog import catalog_changes, catalog_from_lines, with_genres
 from reelmine.operators.genres import movie_period_totals
 from reelmine.operators.incremental import refresh_supports
@@ -19,8 +18,8 @@ from reelmine.operators.pagerank import pagerank
 from reelmine.operators.ratings import RATING_KEY, current_ratings, rating_changes
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.files import Location
-from reelmine.sources.formats import parse_baskets, parse_catalog, parse_ratings
-from reelmine.sources.quarantine import screen, screen_grouped
+from reelmine.sources.formats import parse_ratings
+from reelmine.sources.quarantine import quarantine, screen_grouped
 from reelmine.sources.tables import Table
 
 
@@ -39,8 +38,7 @@ def merge_ratings(rating_lines: DataFrame, folder: Location) -> JobResult:
     """Apply delivered ratings, of which a late one never overwrites a newer. Only changes are written."""
     table = Table(folder, RATING_KEY)
     stored = table.read()
-    columns = ["line_no", *RATING_KEY, "rating", "ts"]
-    delivered = screen(parse_ratings(rating_lines), columns, quarantine(folder, "ratings"))
+    delivered = inputs.screened_ratings(rating_lines, folder)
     table.upsert(rating_changes(stored, delivered.rows))
     return JobResult(_with_last_outcome(table), delivered.figures("ratings"))
 
@@ -54,7 +52,7 @@ def merge_catalog(catalog_lines: DataFrame, folder: Location) -> JobResult:
     """Apply delivered genres and titles lines, each of which changes only the attribute that it carries."""
     table = Table(folder, ["movie_id"])
     stored = table.read()
-    entries = screen(parse_catalog(catalog_lines), CATALOG_LINE_COLUMNS, quarantine(folder, "catalog"))
+    entries = inputs.screened_catalog(catalog_lines, folder)
     table.upsert(catalog_changes(stored, catalog_from_lines(entries.rows)))
     return JobResult(_with_last_outcome(table), entries.figures("catalog"))
 
@@ -130,7 +128,7 @@ def merge_itemsets(basket_lines: DataFrame, delivery: str, folder: Location) ->
     history, itemsets = Table(folder / "baskets"), Table(folder / "itemsets", ["movie_ids"])
     known, notes = itemsets.read(), itemsets.notes
     applied, support = notes["deliveries"], MinSupport(*notes["support"])
-    baskets = screen(parse_baskets(basket_lines), ["movie_ids"], quarantine(folder, "baskets"))
+    baskets = inputs.screened_baskets(basket_lines, folder)
     n_baskets = notes["n_baskets"] + (0 if delivery in applied else baskets.n_accepted)
     old_minimum, new_minimum = support.of(notes["n_baskets"]), support.of(n_baskets)
 
@@ -174,7 +172,7 @@ def merge_crawl(edge_lines: DataFrame, folder: Location, iterations: int) -> Job
     """
     edges, ranks = Table(folder / "edges"), Table(folder / "ranks")
     stored, old_ranks = edges.read(), ranks.read().select("node", "rank")
-    crawl = screened_graph(edge_lines, folder)
+    crawl = inputs.screened_graph(edge_lines, folder)
     not_crawled = lookup_join(stored, crawl.rows.select("src").distinct(), "src", "left_anti")
     edges.replace(not_crawled.unionByName(crawl.rows))
 

@@ -1,24 +1,18 @@
 """Basket mining from text to text."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 
-from reelmine.jobs import JobResult, quarantine
+from reelmine.jobs.inputs import screened_baskets
 from reelmine.jobs.reports import build_baskets
+from reelmine.jobs.result import JobResult
 from reelmine.operators.itemsets import MinSupport, as_itemsets, itemset_levels, union_levels
 from reelmine.operators.rules import mine_pairs, pair_rules
+from reelmine.session import concurrently
 from reelmine.sources.files import Location
-from reelmine.sources.formats import parse_baskets
-from reelmine.sources.quarantine import Screened, screen
-from reelmine.sources.runs import open_run
+from reelmine.sources.runs import finished_steps, open_run
 from reelmine.sources.textfiles import read_itemsets, read_written, write_itemsets, write_rules
 
 
-def _screened_baskets(basket_lines: DataFrame, output: Location) -> Screened:
-    return screen(parse_baskets(basket_lines), ["movie_ids"], quarantine(output, "baskets"))
-
-
 def save_levels(baskets: DataFrame, output: Location, min_support: int, max_size: int) -> DataFrame:
     """Write the frequent itemsets of size n to the folder ``output/n``, and read all sizes back.
 
@@ -26,8 +20,7 @@ def save_levels(baskets: DataFrame, output: Location, min_support: int, max_size
     again. Mining stops after the first empty size.
     """
     open_run(output, min_support=min_support)
-    folders = (output / size for size in range(1, max_size + 1))
-    levels = [read_itemsets(folder) for folder in itertools.takewhile(Location.is_finished, folders)]
+    levels = [read_itemsets(folder) for folder in finished_steps(output, max_size)]
     for level in itemset_levels(baskets, min_support, max_size, finished=tuple(levels)):
         folder = output / (len(levels) + 1)
         folder.set_aside()
@@ -42,7 +35,7 @@ def frequent_itemsets(
     """Write ``movie,...,support`` lines for all frequent sets, one numbered folder per size."""
     if not resume:
         output.require_absent()
-    baskets = _screened_baskets(basket_lines, output)
+    baskets = screened_baskets(basket_lines, output)
     min_support = support.of(baskets.n_accepted)
     itemsets = save_levels(baskets.rows, output, min_support, max_size)
     return JobResult(itemsets, {**baskets.figures("baskets"), "min_support": min_support})
@@ -51,12 +44,15 @@ def frequent_itemsets(
 def association_rules(basket_lines: DataFrame, output: Location, support: MinSupport) -> JobResult:
     """Write ``movie,support`` lines to ``output/movies`` and ``a->b,confidence`` lines to ``output/rules``."""
     output.require_absent()
-    baskets = _screened_baskets(basket_lines, output)
+    baskets = screened_baskets(basket_lines, output)
     min_support = support.of(baskets.n_accepted)
     mined = mine_pairs(baskets.rows, min_support)
     rules = pair_rules(mined)
-    write_itemsets(as_itemsets(mined.movies), output / "movies")
-    write_rules(rules, output / "rules")
+    concurrently(
+        output.spark,
+        lambda: write_itemsets(as_itemsets(mined.movies), output / "movies"),
+        lambda: write_rules(rules, output / "rules"),
+    )
     return JobResult(rules, {**baskets.figures("baskets"), "min_support": min_support})
 
 

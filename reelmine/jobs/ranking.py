@@ -3,25 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.jobs import JobResult, quarantine
+from reelmine.jobs.inputs import screened_graph
+from reelmine.jobs.result import JobResult
 from reelmine.operators.connectivity import dead_end_layers, without_dead_ends
 from reelmine.operators.links import out_degrees
 from reelmine.operators.pagerank import RankGraph
+from reelmine.session import concurrently
 from reelmine.sources.files import Location
-from reelmine.sources.formats import parse_edges
-from reelmine.sources.quarantine import Screened, screen_grouped
 from reelmine.sources.runs import open_run
 from reelmine.sources.tables import Table
 from reelmine.sources.textfiles import read_ranks, write_lines, write_ranks
 
 
-def screened_graph(edge_lines: DataFrame, output: Location) -> Screened:
-    """The graph ``(src, dst, n_edges)`` of an edge file, whose malformed lines go to the quarantine."""
-    keys = {"src": F.col("src"), "dst": F.col("dst")}
-    edges = screen_grouped(parse_edges(edge_lines), keys, quarantine(output, "edges"))
-    return edges._replace(rows=edges.rows.withColumnRenamed("n_lines", "n_edges"))
-
-
 def save_ranks(graph: DataFrame, output: Location, damping: float, iterations: int) -> list[DataFrame]:
     """Write the ranks after iteration n to the folder ``output/n``, and read every iteration back.
 
@@ -49,11 +42,17 @@ def pagerank(
     if not resume:
         output.require_absent()
     graph = screened_graph(edge_lines, output)
-    degree_folder = output / 0
-    if not degree_folder.is_finished():
-        degree_folder.set_aside()
-        write_lines(out_degrees(graph.rows), degree_folder, F.col("node"), ["out_degree"])
-    return JobResult(save_ranks(graph.rows, output, damping, iterations)[-1], graph.figures("edges"))
+
+    def save_degrees() -> None:
+        folder = output / 0
+        if not folder.is_finished():
+            folder.set_aside()
+            write_lines(out_degrees(graph.rows), folder, F.col("node"), ["out_degree"])
+
+    _, history = concurrently(
+        output.spark, save_degrees, lambda: save_ranks(graph.rows, output, damping, iterations)
+    )
+    return JobResult(history[-1], graph.figures("edges"))
 
 
 def remove_dead_ends(edges: DataFrame, output: Location) -> JobResult:

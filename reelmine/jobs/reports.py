@@ -1,23 +1,25 @@
 """Text-to-text reports on ratings. Each scans its text once and refuses an existing output folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.dates import period_start
 from reelmine.functions.text import comma_joined, delimited_line
-from reelmine.jobs import JobResult, quarantine
+from reelmine.jobs.inputs import screened_catalog
+from reelmine.jobs.result import JobResult
 from reelmine.operators import genres
 from reelmine.operators.baskets import baskets_from_counts
 from reelmine.operators.catalog import catalog_from_lines
 from reelmine.operators.preferences import with_line_means
+from reelmine.session import concurrently
 from reelmine.sources.files import Location
-from reelmine.sources.formats import parse_catalog, parse_ratings, parse_scores
-from reelmine.sources.quarantine import screen, screen_grouped
+from reelmine.sources.formats import parse_ratings, parse_scores
+from reelmine.sources.quarantine import quarantine, screen, screen_grouped
 from reelmine.sources.scratch import materialize, materialize_counted
 from reelmine.sources.textfiles import write_lines
 
-CATALOG_LINE_COLUMNS = ("line_no", "movie_id", "title", "genres")
-
 
 def build_baskets(rating_lines: DataFrame, output: Location) -> JobResult:
     """Write one ``user,movie,movie,...`` line per user, with ascending movies and repeats kept.
@@ -59,44 +61,57 @@ def genre_period_ratings(
     rating_lines: DataFrame, catalog_lines: DataFrame, output: Location, time_zone: str = "UTC"
 ) -> JobResult:
     """Write ``genre,period,mean`` lines: the mean rating per genre and five-year period."""
+
+    def means(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+        return genres.genre_period_ratings(totals, catalog).select("genre", "period", "avg_rating")
+
     ratings = parse_ratings(rating_lines, ["movie_id", "rating", "ts"])
-    totals, catalog, figures = _placed_totals(
-        ratings, catalog_lines, output, time_zone, rating_sum=F.sum("rating")
-    )
-    report = materialize(genres.genre_period_ratings(totals, catalog).select("genre", "period", "avg_rating"))
-    write_lines(report, output, delimited_line(F.col("genre"), F.col("period")), ["avg_rating"])
-    return JobResult(report, figures)
+    return _genre_report(means, ratings, catalog_lines, output, time_zone, rating_sum=F.sum("rating"))
 
 
 def most_reviewed(
     rating_lines: DataFrame, catalog_lines: DataFrame, output: Location, time_zone: str = "UTC"
 ) -> JobResult:
     """Write ``period,genre,count,movie,title`` lines: the most rated movie per period and genre."""
+
+    def leaders(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+        return genres.most_reviewed(genres.review_counts(totals, catalog))
+
     ratings = parse_ratings(rating_lines, ["movie_id", "ts"])
-    totals, catalog, figures = _placed_totals(ratings, catalog_lines, output, time_zone)
-    report = materialize(genres.most_reviewed(genres.review_counts(totals, catalog)))
-    key = delimited_line(F.col("period"), F.col("genre"))
-    write_lines(report, output, key, ["n_reviews", "movie_id", "title"])
-    return JobResult(report, figures)
+    return _genre_report(leaders, ratings, catalog_lines, output, time_zone)
 
 
-def _placed_totals(
-    parsed_ratings: DataFrame, catalog_lines: DataFrame, output: Location, time_zone: str, **sums: Column
-) -> tuple[DataFrame, DataFrame, dict[str, int]]:
-    """Totals per movie and period, the catalog, and the counts of all that was set aside."""
+def _genre_report(
+    report: Callable[[DataFrame, DataFrame], DataFrame],
+    parsed_ratings: DataFrame,
+    catalog_lines: DataFrame,
+    output: Location,
+    time_zone: str,
+    **sums: Column,
+) -> JobResult:
+    """Write ``report(totals per movie and period, catalog)``, ordered by its first two columns.
+
+    The totals of movies without genres, which no such report can place, go to a quarantine of their own.
+    """
     output.require_absent()
     keys = {"movie_id": F.col("movie_id"), "period": period_start(F.col("ts"), time_zone)}
-    ratings = screen_grouped(parsed_ratings, keys, quarantine(output, "ratings"), **sums)
-    entries = screen(parse_catalog(catalog_lines), CATALOG_LINE_COLUMNS, quarantine(output, "catalog"))
+    ratings, entries = concurrently(
+        output.spark,
+        lambda: screen_grouped(parsed_ratings, keys, quarantine(output, "ratings"), **sums),
+        lambda: screened_catalog(catalog_lines, output),
+    )
     totals = ratings.rows.withColumnRenamed("n_lines", "n_ratings")
 
-    labelled = entries.rows.where(F.col("genres").isNotNull())
-    without_genres = quarantine(output, "without_genres")
-    without_genres.replace(totals.join(labelled, "movie_id", "left_anti"))
-    n_without_genres = without_genres.read().agg(F.sum("n_ratings")).first()[0] or 0
-    figures = {
-        **ratings.figures("ratings"),
-        **entries.figures("catalog"),
-        "ratings_without_genres": n_without_genres,
-    }
-    return totals, catalog_from_lines(entries.rows), figures
+    def write_report() -> DataFrame:
+        rows = materialize(report(totals, catalog_from_lines(entries.rows)))
+        write_lines(rows, output, delimited_line(rows[0], rows[1]), rows.columns[2:])
+        return rows
+
+    def set_aside_unplaced() -> int:
+        unplaced = quarantine(output, "without_genres")
+        unplaced.replace(totals.join(entries.rows.where(F.col("genres").isNotNull()), "movie_id", "left_anti"))
+        return unplaced.read().agg(F.sum("n_ratings")).first()[0] or 0
+
+    rows, n_unplaced = concurrently(output.spark, write_report, set_aside_unplaced)
+    figures = {**ratings.figures("ratings"), **entries.figures("catalog")}
+    return JobResult(rows, {**figures, "ratings_without_genres": n_unplaced})

@@ -1,15 +1,9 @@
-"""Coordinate-wise cluster medians, exact or estimated, and k-medians clustering."""
+"""Coordinate-wise medians of clusters, exact or estimated."""
 
-from dataclasses import replace
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.operators.centroids import Centroids, assign_clusters
-from reelmine.sources.scratch import cached
-
 # Each pass of the exact search narrows a range to one of this many bins.
 HISTOGRAM_BINS = 8_192
 # An estimated median is off by at most one in this many positions.
@@ -77,17 +71,3 @@ def _narrow(values: DataFrame, ranges: DataFrame) -> DataFrame:
             F.when(settled, F.min(high) / 2 + F.max(low) / 2).alias("coordinate"),
         )
     )
-
-
-def kmedians(points: DataFrame, start: Centroids, iterations: int) -> tuple[Centroids, np.ndarray]:
-    """The centroids after moving them ``iterations`` times to their points' medians, and their sizes."""
-    if iterations < 1:
-        raise ValueError(f"at least one iteration must run, not {iterations}")
-    centroids = start
-    for _ in range(iterations):
-        with cached(assign_clusters(points, centroids, keep=["features"])) as assigned:
-            cells = exact_medians(assigned)
-        sizes = {cell["cluster_id"]: cell["n_points"] for cell in cells}
-        vectors = np.array([cell["coordinate"] for cell in cells]).reshape(len(sizes), start.vectors.shape[1])
-        centroids = replace(centroids, ids=np.array(list(sizes), np.int32), vectors=vectors)
-    return centroids, np.array(list(sizes.values()), np.int64)

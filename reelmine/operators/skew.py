@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.session import shuffle_partitions
+from reelmine.session import fits_broadcast, shuffle_partitions
 
 # A key with more rows than this is spread over all partitions of a join.
 HOT_KEY_ROWS = 250_000
@@ -14,12 +14,6 @@ HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 1_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 @dataclass(frozen=True)
 class Salting:
     """How the two sides of a many-to-one join are prepared so that its hot keys are split."""

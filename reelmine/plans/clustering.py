@@ -48,7 +48,7 @@ def resume_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     points = data.points()
     clustering.save_iterations(points, data.start_centroids().vectors, output, cost_log, norm=2, iterations=2)
     clustering.save_iterations(points, None, output, cost_log, norm=2, iterations=5)
-    return clustering.saved_history(output, cost_log, norm=2, iterations=5)
+    return clustering.saved_history(output, cost_log, iterations=5)
 
 
 def kmeans_converged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,9 @@ def kmeans_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmedians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroids after three iterations with Manhattan distance and exact medians, which resist outliers."""
     data = DataFolder(spark, data_dir)
-    centroids, sizes = medians.kmedians(data.points(), data.start_centroids(norm=1), iterations=3)
-    return coordinate_rows(spark, centroids.ids, coordinate=centroids.vectors, n_points=sizes[:, None])
+    last = kmeans.kmeans(data.points(), data.start_centroids(norm=1), iterations=3, center="median")[-1]
+    centroids = last.centroids
+    return coordinate_rows(spark, centroids.ids, coordinate=centroids.vectors, n_points=last.sizes[:, None])
 
 
 def approx_cluster_medians(spark: SparkSession, data_dir: str) -> DataFrame:

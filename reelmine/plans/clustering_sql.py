@@ -120,16 +120,20 @@ KMEANS_COST_LOG = query(
     _fitted(5),
     """
 SELECT *, cost / nullif(first(cost) OVER (PARTITION BY file_name, norm ORDER BY iteration), 0) AS cost_ratio
-FROM (SELECT file_name, norm, iteration, min(cost) AS cost FROM history WHERE iteration > 0 GROUP BY ALL)""",
+FROM (SELECT file_name, norm, iteration, coalesce(min(cost), 0) AS cost
+      FROM (SELECT file_name, norm, unnest([1, 2, 3, 4, 5]) AS iteration FROM starts)
+      LEFT JOIN history USING (file_name, norm, iteration) GROUP BY ALL)""",
 )
 
 KMEANS_COST_BY_K = query(
     STORED_POINTS,
-    starts("SELECT 'sampled', 2, unnest([2, 4, 8, 12, 16, 20])"),
+    "choices AS (SELECT unnest([2, 4, 8, 12, 16, 20]) AS k)",
+    starts("SELECT 'sampled', 2, k FROM choices"),
     _fitted(4),
     """
-SELECT k, (count(*) FILTER (iteration = 3))::INT AS n_clusters, min(cost) FILTER (iteration = 4) AS cost
-FROM history GROUP BY k""",
+SELECT k, (count(*) FILTER (iteration = 3))::INT AS n_clusters,
+       coalesce(min(cost) FILTER (iteration = 4), 0) AS cost
+FROM choices LEFT JOIN history USING (k) GROUP BY k""",
 )
 
 ASSIGN_NEW_POINTS = query(

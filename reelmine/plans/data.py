@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.functions.text import comma_joined
-from reelmine.jobs import JobResult
+from reelmine.jobs.result import JobResult
 from reelmine.operators.baskets import valid_baskets
 from reelmine.operators.catalog import catalog_from_entries
 from reelmine.operators.centroids import Centroids, valid_points
 from reelmine.operators.links import count_edges, valid_edges
 from reelmine.operators.ratings import valid_ratings
+from reelmine.sources.formats import parse_points, well_formed
 from reelmine.sources.streams import replay_table
 from reelmine.sources.textfiles import first_vectors
 
@@ -21,6 +22,21 @@ log = logging.getLogger(__name__)
 DIMENSIONS = 16
 N_CLUSTERS = 8
 
+SCHEMAS = {
+    "ratings": "user_id string, movie_id bigint, rating double, ts bigint",
+    "movies": "entry_no bigint, movie_id bigint, title string, genres array<string>",
+    "baskets": "basket_id string, movie_ids array<bigint>",
+    "edges": "src bigint, dst bigint",
+    "points": "point_id bigint, features array<double>",
+    "rating_lines": "line_no bigint, file_name string, line string",
+    "catalog_lines": "line_no bigint, kind string, line string",
+    "score_lines": "line_no bigint, line string",
+    "basket_lines": "line_no bigint, line string",
+    "edge_lines": "line_no bigint, line string",
+    "point_lines": "line_no bigint, line string",
+    "centroid_lines": "line_no bigint, file_name string, line string",
+}
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -31,7 +47,7 @@ class DataFolder:
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of several batches."""
@@ -67,7 +83,8 @@ class DataFolder:
 
     def start_centroids(self, file_name: str = "sampled", k: int = N_CLUSTERS, norm: int = 2) -> Centroids:
         """The first ``k`` centroids of a start file."""
-        return Centroids.numbered(first_vectors(self.centroid_lines(file_name), k, DIMENSIONS), norm)
+        vectors = well_formed(parse_points(self.centroid_lines(file_name), DIMENSIONS))
+        return Centroids.numbered(first_vectors(vectors, k), norm)
 
 
 def reported(result: JobResult) -> DataFrame:

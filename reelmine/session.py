@@ -1,8 +1,11 @@
-"""Spark sessions, and the session settings that the library sizes its work by."""
+"""Spark sessions, and what the library asks of them to size and schedule its work."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,3 +38,21 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself judges ``rows``: exact for a written table, generous after a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that each uses the executors that the others leave idle."""
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.sources.files import Location
 from reelmine.sources.formats import well_formed
 from reelmine.sources.scratch import materialize_measured
 from reelmine.sources.tables import Table
@@ -21,9 +22,10 @@ _EVIDENCE = ("file_name", "line_no", "line", "reason")
 
 
 class Screened(NamedTuple):
-    """The usable part of a delivery, and how many lines went each way."""
+    """The usable ``rows`` of a delivery, its ``rejected`` lines, and how many lines went each way."""
 
     rows: DataFrame
+    rejected: Table
     n_accepted: int
     n_rejected: int
 
@@ -32,52 +34,51 @@ class Screened(NamedTuple):
         return {f"{name}_accepted": self.n_accepted, f"{name}_rejected": self.n_rejected}
 
 
-def evidence_columns(parsed: DataFrame) -> list[str]:
-    """The columns that tell where a rejected line stood, what it said and why it was rejected."""
-    return [name for name in _EVIDENCE if name in parsed.columns]
+def quarantine(output: Location, name: str) -> Table:
+    """The table of what was set aside from input ``name``. Readers of the output folder skip it."""
+    return Table(output / "_rejected" / name)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The malformed lines, in the form of a quarantine table."""
-    return parsed.where(F.col("reason").isNotNull()).select(evidence_columns(parsed))
+    """Where each malformed line stood, what it said and why it was rejected."""
+    evidence = [name for name in _EVIDENCE if name in parsed.columns]
+    return parsed.where(F.col("reason").isNotNull()).select(evidence)
 
 
-def screen(parsed: DataFrame, columns: Sequence[str], quarantine: Table) -> Screened:
-    """Quarantine the malformed lines and return ``columns`` of the others."""
-    evidence = evidence_of_rejected(parsed, skip=columns)
-    return _separate(parsed.select(*columns, *evidence), columns, F.lit(1), quarantine)
+def screen(parsed: DataFrame, columns: Sequence[str], rejected: Table) -> Screened:
+    """Write the malformed lines to the table ``rejected`` and return ``columns`` of the others."""
+    evidence = _evidence_of_rejected(parsed, skip=columns)
+    return _separate(parsed.select(*columns, *evidence), columns, F.lit(1), rejected)
 
 
 def screen_grouped(
-    parsed: DataFrame, keys: Mapping[str, Column], quarantine: Table, **aggregates: Column
+    parsed: DataFrame, keys: Mapping[str, Column], rejected: Table, **aggregates: Column
 ) -> Screened:
-    """Quarantine the malformed lines and return ``n_lines`` and ``aggregates`` of the others per key.
+    """Like :func:`screen`, but return ``n_lines`` and ``aggregates`` of the sound lines per key.
 
     Every rejected line forms a group of its own, so the sound lines are combined inside the tasks
     that read them and are never stored one by one.
     """
     sound = F.col("reason").isNull()
     groups = parsed.groupBy(
-        *(F.when(sound, key).alias(name) for name, key in keys.items()), *evidence_of_rejected(parsed)
+        *(F.when(sound, key).alias(name) for name, key in keys.items()), *_evidence_of_rejected(parsed)
     )
     aggregates = {"n_lines": F.count("*"), **aggregates}
     combined = groups.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return _separate(combined, [*keys, *aggregates], F.col("n_lines"), quarantine)
+    return _separate(combined, [*keys, *aggregates], F.col("n_lines"), rejected)
 
 
-def evidence_of_rejected(parsed: DataFrame, skip: Sequence[str] = ()) -> list[Column]:
-    """The evidence columns other than ``skip``, emptied in the sound lines."""
-    rejected = F.col("reason").isNotNull()
-    names = (name for name in evidence_columns(parsed) if name not in skip)
-    return [F.when(rejected, F.col(name)).alias(name) for name in names]
+def _evidence_of_rejected(parsed: DataFrame, skip: Sequence[str] = ()) -> list[Column]:
+    names = (name for name in _EVIDENCE if name in parsed.columns and name not in skip)
+    return [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in names]
 
 
-def _separate(mixed: DataFrame, columns: Sequence[str], n_lines: Column, quarantine: Table) -> Screened:
+def _separate(mixed: DataFrame, columns: Sequence[str], n_lines: Column, rejected: Table) -> Screened:
     saved, counts = materialize_measured(
         mixed, total=F.sum(n_lines), accepted=F.sum(F.when(F.col("reason").isNull(), n_lines))
     )
     n_accepted = counts["accepted"] or 0
     n_rejected = (counts["total"] or 0) - n_accepted
-    quarantine.replace(rejected_lines(saved))
-    log.info("accepted %d lines and set %d aside in %s", n_accepted, n_rejected, quarantine.folder)
-    return Screened(well_formed(saved).select(*columns), n_accepted, n_rejected)
+    rejected.replace(rejected_lines(saved))
+    log.info("accepted %d lines and set %d aside in %s", n_accepted, n_rejected, rejected.folder)
+    return Screened(well_formed(saved).select(*columns), rejected, n_accepted, n_rejected)

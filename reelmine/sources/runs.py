@@ -1,11 +1,14 @@
-"""The identity of a run that may be stopped and taken up again."""
+"""Runs that write one numbered folder per step, and that may be stopped and taken up again."""
 
+import itertools
 import json
 import uuid
 from typing import Any
 
 from reelmine.sources.files import Location
 
+_RECORD = "_run.json"
+
 
 def new_run_id() -> str:
     """An id that no other run has."""
@@ -17,10 +20,20 @@ def open_run(output: Location, **settings: Any) -> str:
 
     Saved steps only fit later ones that use the same ``settings``, so different ones are refused.
     """
-    record = output / "_run.json"
+    record = output / _RECORD
     if not record.exists():
         record.create_text(json.dumps({"run": new_run_id(), "settings": settings}))
     run = json.loads(record.read_text())
     if run["settings"] != settings:
         raise ValueError(f"{output} was written with {run['settings']} and cannot go on with {settings}")
     return run["run"]
+
+
+def run_id(output: Location) -> str:
+    """The id of the run that wrote ``output``."""
+    return json.loads((output / _RECORD).read_text())["run"]
+
+
+def finished_steps(output: Location, n_steps: int) -> list[Location]:
+    """The folders ``1`` to ``n_steps``, up to the first that is missing or half-written."""
+    return list(itertools.takewhile(Location.is_finished, (output / n for n in range(1, n_steps + 1))))

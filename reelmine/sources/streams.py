@@ -1,26 +1,38 @@
 """Streaming sources: a folder in which text files arrive, and the replay of a stored table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmine.sources.scratch import new_folder
 
+_MAX_FILES_PER_BATCH = 1_000
 _MAX_ROWS_PER_FILE = 250_000
 
 
-def watch_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the text files that arrive in a folder, as ``(line_no, file_name, line)``.
-
-    A stream cannot number its rows, so ``line_no`` is null and ``file_name`` tells where a line stood.
-    """
-    text = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
-    return text.text(str(path)).select(
-        F.lit(None).cast("bigint").alias("line_no"),
+def watch_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files that arrive in a folder, as ``(file_name, split_start, line)``."""
+    text = spark.readStream.option("maxFilesPerTrigger", _MAX_FILES_PER_BATCH).text(str(path))
+    return text.select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
 
 
+def number_rejected(batch: DataFrame) -> DataFrame:
+    """The malformed lines of a parsed batch of :func:`watch_lines`, with their ``line_no`` in their file.
+
+    As in :func:`reelmine.sources.lines.read_lines`, a later split counts on from its byte offset. The
+    sound lines of a split collapse into one row, which only helps to tell where the split begins.
+    """
+    split, is_rejected = ["file_name", "split_start"], F.col("reason").isNotNull()
+    own = (F.when(is_rejected, F.col(name)).alias(name) for name in ("position", "line"))
+    lines = batch.withColumn("position", F.monotonically_increasing_id())
+    condensed = lines.groupBy(*split, "reason", *own).agg(F.min("position").alias("first"))
+    line_no = F.col("split_start") + F.col("position") - F.min("first").over(Window.partitionBy(split)) + 1
+    return condensed.withColumn("line_no", line_no).where(is_rejected)
+
+
 def replay_table(spark: SparkSession, path: str, n_batches: int = 3) -> DataFrame:
     """All rows of a Parquet table, unchanged, as a stream of about ``n_batches`` batches.
 

@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.text import comma_joined, delimited_line, field, fields, rule_label
+from reelmine.session import estimated_bytes
 from reelmine.sources.files import Location
-from reelmine.sources.formats import parse_points, well_formed
 from reelmine.sources.lines import read_lines
 
 # A restart tells finished folders by their marker, so it is asked for whatever the cluster's default.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# A result this small ends up in one file anyway, so the sampling pass of a parallel sort is saved.
+_SINGLE_FILE_BYTES = 1 << 20
+
 _COST_LOG_COLUMNS = "run string, norm int, iteration int, cost double"
 
 
@@ -28,6 +31,8 @@ def write_lines(rows: DataFrame, folder: Location, key: Column, values: Sequence
     if folder.is_finished():
         raise FileExistsError(f"output folder already exists: {folder}")
     line = delimited_line(key, *(F.col(value) if isinstance(value, str) else value for value in values))
+    if estimated_bytes(rows) <= _SINGLE_FILE_BYTES:
+        rows = rows.coalesce(1)
     lines = rows.orderBy(key.cast("string")).select(line)
     lines.write.options(**_MARK_SUCCESS).mode("append").text(folder.path)
 
@@ -81,12 +86,11 @@ def read_vectors(folder: Location) -> list[list[float]]:
     return [vector for _, vector in sorted(vectors.collect())]
 
 
-def first_vectors(lines: DataFrame, k: int, dimensions: int) -> list[list[float]]:
-    """The first ``k`` well-formed lines of a delivered centroid file, or all if there are fewer."""
+def first_vectors(vectors: DataFrame, k: int) -> list[list[float]]:
+    """The ``features`` of the first ``k`` sound lines of a centroid file, or of all if there are fewer."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    first = well_formed(parse_points(lines, dimensions)).orderBy("line_no").limit(k)
-    return [row.features for row in first.collect()]
+    return [row.features for row in vectors.orderBy("line_no").limit(k).collect()]
 
 
 def append_costs(log: Location, run: str, norm: int, costs: dict[int, float]) -> None:

@@ -4,43 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.dates import period_start
-from reelmine.jobs import quarantine
 from reelmine.operators import genres, preferences
 from reelmine.operators.ranking import last_per_key, top_per_group
 from reelmine.sources.files import Location
 from reelmine.sources.formats import parse_ratings, parse_scores, well_formed
-from reelmine.sources.quarantine import evidence_of_rejected
-from reelmine.sources.scratch import cached, materialize
+from reelmine.sources.scratch import materialize
 from reelmine.sources.tables import Table
-from reelmine.streaming.sink import (
-    StreamJob,
-    append_rejected,
-    has_batch,
-    keep_current,
-    upsert_updates,
-    with_quarantine,
-    with_stored,
-)
+from reelmine.streaming.sink import StreamJob, keep_current, upsert_updates, with_quarantine, with_stored
 
 
 def ingest_ratings(rating_lines: DataFrame, output: Location, interval: str | None = None) -> StreamJob:
     """Append each different rating once to a table with one folder per period, however late a copy comes."""
-    table, rejected = Table(output, partition_by=["period"]), quarantine(output, "ratings")
-    parsed = parse_ratings(rating_lines)
+    table, parsed = Table(output, partition_by=["period"]), parse_ratings(rating_lines)
     # The state compares bytes, so -0.0 is turned into 0.0 first.
-    parsed = parsed.withColumn("rating", F.col("rating") + 0.0)
-    columns = ["user_id", "movie_id", "rating", "ts"]
-    values = (F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in columns)
-    unseen = parsed.select(*values, *evidence_of_rejected(parsed)).dropDuplicates()
+    rating = (F.col("rating") + 0.0).alias("rating")
+    unseen = well_formed(parsed).select("user_id", "movie_id", rating, "ts").dropDuplicates()
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if not has_batch(rejected, batch_id):
-                append_rejected(batch, rejected, batch_id)
-            accepted = well_formed(batch).select(*columns, period_start(F.col("ts")).alias("period"))
-            table.append(accepted, batch=batch_id)
+        table.append(batch.withColumn("period", period_start(F.col("ts"))), batch=batch_id)
 
-    return StreamJob(table, keep_current(unseen, table, append, interval).queries, rejected)
+    return with_quarantine(keep_current(unseen, table, append, interval), parsed, "ratings", interval)
 
 
 def genre_period_ratings(

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmine.jobs import quarantine
-from reelmine.sources.quarantine import rejected_lines
+from reelmine.sources.quarantine import quarantine, rejected_lines
 from reelmine.sources.scratch import cached
+from reelmine.sources.streams import number_rejected
 from reelmine.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -102,19 +102,18 @@ def upsert_updates(aggregated: DataFrame, table: Table, interval: str | None) ->
     return keep_current(aggregated, table, upsert, interval, output_mode="update")
 
 
-def append_rejected(parsed: DataFrame, table: Table, batch_id: int) -> None:
-    """Add a batch's malformed lines to a quarantine table and report their count."""
-    with cached(rejected_lines(parsed)) as rejected:
-        n_lines = rejected.count()
-        table.append(rejected, batch=batch_id, n_lines=table.notes.get("n_lines", 0) + n_lines)
-    log.info("batch %d set %d lines aside in %s", batch_id, n_lines, table.folder)
-
-
 def with_quarantine(job: StreamJob, parsed: DataFrame, name: str, interval: str | None) -> StreamJob:
-    """Add to a job a second query that quarantines the malformed lines of its input."""
+    """Add to a job a second query that quarantines and counts the malformed lines of its input."""
     table = quarantine(job.table.folder, name)
-    side = keep_current(parsed, table, lambda batch, batch_id: append_rejected(batch, table, batch_id), interval)
-    return StreamJob(job.table, job.queries + side.queries, table)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        numbered = batch if "line_no" in batch.columns else number_rejected(batch)
+        with cached(rejected_lines(numbered)) as rejected:
+            n_lines = rejected.count()
+            table.append(rejected, batch=batch_id, n_lines=table.notes.get("n_lines", 0) + n_lines)
+        log.info("batch %d set %d lines aside in %s", batch_id, n_lines, table.folder)
+
+    return StreamJob(job.table, job.queries + keep_current(parsed, table, append, interval).queries, table)
 
 
 @contextmanager

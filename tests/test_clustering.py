@@ -94,9 +94,14 @@ def test_cost_never_rises_and_partitioning_does_not_matter(points):
     assert costs[0] == sorted(costs[0], reverse=True) == pytest.approx(costs[1])
 
 
-def test_medians_are_not_moved_by_the_point_between_clusters(points):
-    centroids, sizes = medians.kmedians(points(FIVE_POINTS), Centroids.numbered(STARTS[:3], norm=1), 2)
-    assert (centroids.ids.tolist(), centroids.vectors.tolist(), sizes.tolist()) == ([0, 2], [[10, 1], [0, 1]], [2, 3])
+def test_medians_are_not_moved_by_the_point_between_clusters(points, files, output):
+    last = kmeans.kmeans(points(FIVE_POINTS), Centroids.numbered(STARTS[:3], norm=1), 2, center="median")[-1]
+    assert last.centroids.ids.tolist() == [0, 2]
+    assert last.centroids.vectors.tolist() == [[10, 1], [0, 1]]
+    assert last.sizes.tolist() == [2, 3]
+    run("kmeans", **files, output=output, norm=1, k=3, iterations=2, center="median")
+    assert written_lines(output / 2) == ["10.0,1.0", "0.0,1.0"]
+    assert logged_costs(output) == [9, 9]
 
 
 def test_exact_medians_equal_numpy_after_several_narrowing_passes(frame, monkeypatch):

@@ -36,6 +36,19 @@ def test_ingest_drops_redelivered_ratings(deliver):
     assert (rows(table), n_rejected) == ([("a", 7, 0.0, 5, 1970), ("b", 7, 4.0, 5, 1970)], 2)
 
 
+def test_rejected_lines_are_quarantined_with_their_line_numbers(tmp_path, output):
+    text_file(tmp_path / "arrivals" / "a.txt", "a,7,1,5", "bad", "bad")
+    text_file(tmp_path / "arrivals" / "b.txt", "", "b,7,1,5", "b,7,1,x")
+    assert run("stream-ingest-ratings", arrivals=tmp_path / "arrivals", output=output)["lines_rejected"] == 4
+    rejected = rows(Table(output / "_rejected" / "ratings").read())
+    assert [(name[-5:], *rest) for name, *rest in rejected] == [
+        ("a.txt", 2, "bad", "field_count"),
+        ("a.txt", 3, "bad", "field_count"),
+        ("b.txt", 1, "", "empty"),
+        ("b.txt", 3, "b,7,1,x", "bad_value"),
+    ]
+
+
 def test_genre_means_add_up_across_batches(deliver, tmp_path):
     genres = text_file(tmp_path / "genres.txt", "1,A,B", "2,A")
     table, _ = deliver("stream-genre-period-ratings", ["a,1,1,5"], ["a,2,4,5", "a,3,5,5"], genres=genres)
