@@ -33,6 +33,21 @@ def audit_lines(parsed_inputs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def audit_rows(tables: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``(table_name, n_rows, n_counted)`` from each table's name, its rows and those of them that count."""
+    tallies = (
+        rows.agg(F.lit(name).alias("table_name"), F.lit(is_counted).alias("is_counted"), F.count("*").alias("n"))
+        for name, (stored, counted) in tables.items()
+        for rows, is_counted in ((stored, False), (counted, True))
+    )
+    n, is_counted = F.col("n"), F.col("is_counted")
+    return (
+        reduce(DataFrame.unionByName, tallies)
+        .groupBy("table_name")
+        .agg(F.max(F.when(~is_counted, n)).alias("n_rows"), F.max(F.when(is_counted, n)).alias("n_counted"))
+    )
+
+
 def _load(screened: Screened, rows: DataFrame, table: Table, name: str, lines_per_row: str = "1") -> JobResult:
     """Replace the table, unless its rows and the quarantine fail to account for every line that was read."""
     stored = rows.selectExpr(f"{lines_per_row} AS n_lines").union(screened.rejected.read().select(F.lit(1)))

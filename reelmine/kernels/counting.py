@@ -1,6 +1,6 @@
 """Counting movie sets in the baskets of one task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,19 @@ def _bits(positions: np.ndarray) -> np.ndarray:
     return np.uint64(1) << (positions % _WORD_BITS).astype(np.uint64)
 
 
+def in_large_steps(batches: Iterable[pa.ListArray]) -> Iterator[pa.ListArray]:
+    """Join batches of baskets until they list about ``STEP_SIZE`` movies, so that more counts combine."""
+    pending, n_listed = [], 0
+    for baskets in batches:
+        pending.append(baskets)
+        n_listed += len(baskets.flatten())
+        if n_listed >= STEP_SIZE:
+            yield pa.concat_arrays(pending)
+            pending, n_listed = [], 0
+    if pending:
+        yield pa.concat_arrays(pending)
+
+
 def cooccurrences(baskets: pa.ListArray, n_anchors: np.ndarray, minimum: int) -> Iterator[pa.RecordBatch]:
     """Yield the cells of at least ``minimum`` in some rows of the movie co-occurrence matrix.
 

@@ -1,10 +1,13 @@
 """Describing and judging the clusters that given centroids cut out of a table of points."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.functions.vectors import l1, squared_l2, squared_norm
 from reelmine.kernels.geometry import silhouettes, sums_by_cluster
 from reelmine.operators.centroids import Centroids, assign_clusters, sum_over_points
 from reelmine.operators.kmeans import lloyd_step
@@ -12,6 +15,20 @@ from reelmine.operators.medians import coordinates
 from reelmine.sources.scratch import materialize
 
 
+def centroid_distances(points: DataFrame, centroids: Centroids) -> DataFrame:
+    """Each point's ``l1`` and ``squared_l2`` distance to every centroid, and the tie-breaking ``centroid_norm``."""
+    listed = [{"cluster_id": int(i), "centroid": v.tolist()} for i, v in zip(centroids.ids, centroids.vectors)]
+    constant = F.from_json(F.lit(json.dumps(listed)), "array<struct<cluster_id int, centroid array<double>>>")
+    features, centroid = F.col("features"), F.col("centroid")
+    return points.select("point_id", features, F.inline(constant)).select(
+        "point_id",
+        "cluster_id",
+        l1(features, centroid).alias("l1"),
+        squared_l2(features, centroid).alias("squared_l2"),
+        squared_norm(centroid).alias("centroid_norm"),
+    )
+
+
 def cluster_profiles(points: DataFrame, centroids: Centroids) -> DataFrame:
     """Per cluster and feature: size, mean, population standard deviation, least and greatest value."""
     assigned = assign_clusters(points, centroids, keep=["features"])

@@ -15,6 +15,7 @@ from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import Checkpoints, materialize
 
 _HOPS_PER_CHECKPOINT = 5
+_STEPS_PER_MERGE = 5
 # Lengths keep doubling along a cycle, where they mean nothing. This bound keeps them from overflowing.
 _ENDLESS = 1 << 60
 
@@ -48,33 +49,40 @@ def _named_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component, n_nodes)`` with direction ignored; a component is named by its smallest node.
 
-    Every node merges into its first neighbour in a random order, which shrinks the graph by a constant
-    factor each time (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    As in Borůvka's algorithm, every node merges with one neighbour, here the first in a random order.
+    That shrinks the graph by a constant factor each time, so all steps together cost a few passes.
     """
-
-    def undirected(rows: DataFrame, one: str, other: str) -> DataFrame:
-        ends = F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")
-        return rows.where(F.col(one) != F.col(other)).select(*ends).distinct()
-
-    graphs = Checkpoints(edges.sparkSession)
+    checkpoints = Checkpoints(edges.sparkSession)
     links, merges = edges.select("src", "dst"), []
     for attempt in itertools.count():
-        ends = F.array("src", "dst")
-        first_end = F.when(_priority("src", attempt) < _priority("dst", attempt), F.col("src"))
-        offers = links.select(F.explode(ends).alias("node"), first_end.otherwise(F.col("dst")).alias("label"))
-        chosen = offers.groupBy("node").agg(F.min_by("label", _priority("label", attempt)).alias("label"))
-        merges.append(materialize(chosen))
-        links, n_links = graphs.save_counted(undirected(_label_ends(links, merges[-1]), "src_label", "dst_label"))
+        merges.append(_merge_targets(links, attempt))
+        merged = _label_ends(links, merges[-1]).where(F.col("src_label") != F.col("dst_label"))
+        ends = F.least("src_label", "dst_label"), F.greatest("src_label", "dst_label")
+        links, n_links = checkpoints.save_counted(merged.select(*ends).toDF("src", "dst").distinct())
         if not n_links:
             break
 
     labels = merges.pop()
     while merges:
         followed = lookup_join(merges.pop(), labels.toDF("label", "final"), "label", "left")
-        labels = graphs.save(followed.select("node", F.coalesce("final", "label").alias("label")))
+        labels = checkpoints.save(followed.select("node", F.coalesce("final", "label").alias("label")))
     return _named_components(edges, labels)
 
 
+def _merge_targets(links: DataFrame, attempt: int) -> DataFrame:
+    """``(node, label)``: where each node arrives by stepping a few times to the first neighbour.
+
+    Such a walk soon swings between two nodes, so the first of its last two nodes is taken.
+    """
+    neighbours = links.unionByName(reversed_edges(links)).where(F.col("src") != F.col("dst"))
+    steps = materialize(neighbours.groupBy("src").agg(F.min_by("dst", _priority("dst", attempt)).alias("dst")))
+    walks = steps.withColumn("node", F.col("src"))
+    for _ in range(_STEPS_PER_MERGE - 1):
+        walks = lookup_join(walks.select("node", F.col("dst").alias("src")), steps, "src")
+    label = F.when(_priority("src", attempt) < _priority("dst", attempt), F.col("src")).otherwise(F.col("dst"))
+    return materialize(walks.select("node", label.alias("label")))
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """``(node, component, n_nodes)`` of the groups whose nodes all reach each other.
 

@@ -65,7 +65,7 @@ def _promising(arrivals: DataFrame, size: int, needed: int, smaller_levels: list
     if size == 1:
         return as_itemsets(frequent(movie_supports(arrivals), needed))
     if size == 2:
-        return as_itemsets(frequent_pairs(trim_baskets(arrivals, as_movies(smaller_levels[0])), needed))
+        return as_itemsets(frequent_pairs(trim_baskets(arrivals, as_movies(smaller_levels[0]), needed)))
     return frequent(itemset_supports(arrivals, next_candidates(smaller_levels[-1])), needed)
 
 

@@ -10,7 +10,7 @@ import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.counting import containment_counts
-from reelmine.operators.pairs import frequent_pairs, trim_baskets
+from reelmine.operators.pairs import basket_members, frequent_pairs, trim_baskets
 from reelmine.operators.ranking import number_rows
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize, materialize_counted
@@ -171,8 +171,7 @@ def _matches_by_join(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
         .groupBy("movie_id")
         .agg(F.collect_list("movie_ids").alias("candidates"))
     )
-    numbered = materialize(baskets.select("movie_ids", F.monotonically_increasing_id().alias("basket")))
-    held = numbered.select("basket", F.explode(F.array_distinct("movie_ids")).alias("movie_id"))
+    held = basket_members(baskets)
     needed = (
         lookup_join(held, by_rarest, "movie_id")
         .select("basket", F.explode("candidates").alias("movie_ids"))
@@ -194,18 +193,19 @@ def itemset_levels(
         raise ValueError("the minimum support and the largest size must be at least 1")
     if finished and finished[-1].isEmpty():
         return
-    levels, trimmed = list(finished), None
-    for size in itertools.islice(itertools.count(1), len(levels), max_size):
+    levels = list(finished)
+    trimmed = cache(lambda: trim_baskets(baskets, as_movies(levels[0]), min_support))
+
+    def counted(size: int) -> DataFrame:
         if size == 1:
-            counted = as_itemsets(movie_supports(baskets))
-        else:
-            trimmed = trimmed or trim_baskets(baskets, as_movies(levels[0]))
-            if size == 2:
-                counted = as_itemsets(frequent_pairs(trimmed, min_support))
-            else:
-                long_enough = trimmed.baskets.where(F.size("movie_ids") >= size)
-                counted = itemset_supports(long_enough, next_candidates(levels[-1]))
-        level, n_itemsets = materialize_counted(frequent(counted, min_support))
+            return as_itemsets(movie_supports(baskets))
+        if size == 2:
+            return as_itemsets(frequent_pairs(trimmed()))
+        searched = baskets if trimmed().n_giants else trimmed().baskets
+        return itemset_supports(searched.where(F.size("movie_ids") >= size), next_candidates(levels[-1]))
+
+    for size in itertools.islice(itertools.count(1), len(levels), max_size):
+        level, n_itemsets = materialize_counted(frequent(counted(size), min_support))
         levels.append(level)
         yield level
         if not n_itemsets:

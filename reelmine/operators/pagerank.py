@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.links import Links, nodes, reversed_edges, source_count, transition_weights
+from reelmine.operators.links import Links, count_edges, nodes, reversed_edges, source_count, transition_weights
 from reelmine.sources.scratch import Checkpoints, materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -137,8 +137,9 @@ def converged_ranks(graph: DataFrame, damping: float, tolerance: float) -> Conve
 
     Spreading the rank of dead ends evenly only rescales the solution, so it is left to leak and the
     result is normalised once. After t iterations a node's mass counts the walks of up to t links that
-    end in it. If the last iteration added at most a share g to any node, all longer walks together add
-    at most a share g * (t + 1), which is the test for stopping.
+    end in it. All longer walks together add at most a share g * (t + 1) to any node if the last
+    iteration added at most a share g, and at most a share h if it added at most h walks. The smaller of
+    the two bounds is the test for stopping.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("convergence needs a damping from 0 to below 1 and a positive tolerance")
@@ -150,10 +151,9 @@ def converged_ranks(graph: DataFrame, damping: float, tolerance: float) -> Conve
         for iteration in itertools.count(2):
             state = _per_target(links.carry(state, "left"), mass=mass, gain=gain)
             if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                state, last = checkpoints.save_measured(
-                    state, share=F.max(F.col("gain") / F.col("mass")), gain=F.sum("gain")
-                )
-                if (last["share"] or 0.0) * (iteration + 1) <= tolerance / (1 + tolerance):
+                bound = F.least(F.max(F.col("gain") / F.col("mass")) * (iteration + 1), F.max("gain"))
+                state, last = checkpoints.save_measured(state, missing=bound, gain=F.sum("gain"))
+                if (last["missing"] or 0.0) <= tolerance / (1 + tolerance):
                     break
 
     masses = nodes(graph).join(state, "node", "left").select("node", F.coalesce("mass", F.lit(1.0)).alias("mass"))
@@ -232,5 +232,5 @@ def hubs_and_authorities(graph: DataFrame, iterations: int) -> DataFrame:
 
 def rank_with_in_degrees(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """``(node, in_degree, rank)`` of every node with an in-edge, from one row per edge."""
-    graph = materialize(edges.groupBy("src", "dst").agg(F.count("*").alias("n_edges")))
+    graph = materialize(count_edges(edges))
     return _per_target(graph, in_degree=F.sum("n_edges")).join(pagerank(graph, damping, iterations), "node")

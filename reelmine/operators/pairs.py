@@ -1,110 +1,150 @@
 """Exact counts of the movie pairs that baskets share, without a row for each pair in a basket.
 
-The counts form a sparse movie-by-movie matrix, which Spark computes in two parts:
+The counts form a sparse movie-by-movie matrix, which Spark computes in parts:
 
 * Ordinary movies are hashed into bands. A basket is sent once to each band that it touches, so a
   band's task sees the whole of its matrix rows and returns only the cells that reach the minimum.
   These are the group-dependent transactions of Li et al., "PFP: Parallel FP-Growth" (2008).
 * A popular movie would make its band too large, so it has none. Its pairs with ordinary movies are
   counted in their bands. Pairs of two popular movies are counted where the baskets lie, and summed.
+* Giant baskets, fewer of them than the minimum support, cannot make a pair frequent by themselves.
+  They are never gathered. Each movie has one bit per giant instead, and the bits that two movies
+  share are added to the pairs found elsewhere. A giant so costs its length, not the square of it.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.kernels.counting import PAIR_SCHEMA, cooccurrences
+from reelmine.kernels.counting import PAIR_SCHEMA, cooccurrences, in_large_steps
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize, materialize_measured
 
 # A movie with more occurrences than this is popular.
 POPULAR_SUPPORT = 100_000
+# A basket with more frequent movies than this is a giant.
+GIANT_LENGTH = 20_000
 # The number of movie ids that the task of one band should receive.
 BAND_SIZE = 4_000_000
 # Up to this many frequent movies are listed in the filter expression; more are joined.
 MAX_LISTED_MOVIES = 10_000
 
-_MIN_MOVIES_PER_TASK = 20_000
+_MAX_GIANTS = 63
+_MIN_MOVIES_PER_TASK = 50_000
 _PAIR_COLUMNS = "movie_id bigint, other_movie_id bigint, support bigint"
 
 
 @dataclass(frozen=True)
 class TrimmedBaskets:
-    """The baskets that hold two or more frequent movies, cut down to those.
+    """Baskets cut down to their frequent movies, ready for finding the pairs that reach ``min_support``.
 
-    ``rows`` has the distinct movies of each basket in two arrays, ``popular`` and ``ordinary``, whose
-    total lengths are ``n_popular`` and ``n_ordinary``.
+    ``rows`` has the distinct movies of each basket with two or more in the arrays ``popular`` and
+    ``ordinary``, whose total lengths are ``n_popular`` and ``n_ordinary``. The ``n_giants`` giants are
+    not among the rows but in ``giant_bits (movie_id, bits)``.
     """
 
     rows: DataFrame
+    min_support: int
     n_popular: int
     n_ordinary: int
+    n_giants: int = 0
+    giant_bits: DataFrame | None = None
 
     @property
     def baskets(self) -> DataFrame:
-        """The trimmed baskets in their usual form."""
+        """The baskets other than giants, in their usual form."""
         return self.rows.select(F.concat("ordinary", "popular").alias("movie_ids"))
 
 
-def trim_baskets(baskets: DataFrame, frequent: DataFrame) -> TrimmedBaskets:
+def trim_baskets(baskets: DataFrame, frequent: DataFrame, min_support: int) -> TrimmedBaskets:
     """Cut baskets down to the movies in ``frequent (movie_id, support)``; without a shuffle if few."""
     listed = frequent.limit(MAX_LISTED_MOVIES + 1).collect()
     if len(listed) > MAX_LISTED_MOVIES:
-        # The numbers are written down first, so that a retried task cannot hand out different ones.
-        numbered = materialize(baskets.select("movie_ids", F.monotonically_increasing_id().alias("basket")))
-        members = numbered.select("basket", F.explode(F.array_distinct("movie_ids")).alias("movie_id"))
-        return gather_baskets(members, ["basket"], frequent)
+        return gather_baskets(basket_members(baskets), ["basket"], frequent, min_support)
 
     def among(movie_ids: list[int]) -> Column:
-        choices = ", ".join(f"{movie_id}L" for movie_id in movie_ids) or "NULL"
+        if not movie_ids:
+            return F.array().cast("array<bigint>")
+        choices = ", ".join(f"{movie_id}L" for movie_id in movie_ids)
         return F.array_distinct(F.expr(f"filter(movie_ids, movie_id -> movie_id IN ({choices}))"))
 
     popular = among([row.movie_id for row in listed if row.support > POPULAR_SUPPORT])
     ordinary = among([row.movie_id for row in listed if row.support <= POPULAR_SUPPORT])
     # A generator keeps the optimizer from repeating both expressions in the filter that follows.
-    return _saved(baskets.select(F.inline(F.array(F.struct(popular, ordinary))).alias("popular", "ordinary")))
+    both = F.inline(F.array(F.struct(popular, ordinary))).alias("popular", "ordinary")
+    return _saved(baskets.select(both), min_support)
 
 
-def gather_baskets(members: DataFrame, keys: Sequence[str], frequent: DataFrame) -> TrimmedBaskets:
+def basket_members(baskets: DataFrame) -> DataFrame:
+    """``(basket, movie_id)`` with a number for each basket and a row for each of its distinct movies."""
+    # The numbers are written down first, so that a retried task cannot hand out different ones.
+    numbered = materialize(baskets.select("movie_ids", F.monotonically_increasing_id().alias("basket")))
+    return numbered.select("basket", F.explode(F.array_distinct("movie_ids")).alias("movie_id"))
+
+
+def gather_baskets(members: DataFrame, keys: Sequence[str], frequent: DataFrame, min_support: int) -> TrimmedBaskets:
     """Like :func:`trim_baskets`, from one row per basket (``keys``) and distinct ``movie_id``."""
     kinds = frequent.select("movie_id", (F.col("support") > POPULAR_SUPPORT).alias("is_popular"))
+    members = lookup_join(members, kinds, "movie_id")
+    giants = _giants(members, keys, min_support) if frequent.count() > GIANT_LENGTH else []
+    if not len(giants):
+        return _gathered(members, keys, min_support)
+
+    giant_keys = F.broadcast(members.sparkSession.createDataFrame(giants))
+    bits = members.join(giant_keys, list(keys)).groupBy("movie_id").agg(F.bit_or("bit").alias("bits"))
+    others = _gathered(members.join(giant_keys, list(keys), "left_anti"), keys, min_support)
+    return replace(others, n_giants=len(giants), giant_bits=materialize(bits))
+
+
+def frequent_pairs(trimmed: TrimmedBaskets) -> DataFrame:
+    """``(movie_id, other_movie_id, support)``, smaller id first, of the pairs in enough baskets."""
+    needed = trimmed.min_support - trimmed.n_giants
+    pairs = _pairs_with_ordinary_movie(trimmed, needed)
+    if trimmed.n_popular:
+        pairs = pairs.unionByName(_popular_pairs(trimmed, needed))
+    if trimmed.giant_bits is None:
+        return pairs
+
+    pairs = materialize(pairs)
+    for side in ("movie_id", "other_movie_id"):
+        pairs = lookup_join(pairs, trimmed.giant_bits.toDF(side, f"{side}_bits"), side, "left")
+    shared_bits = F.coalesce(F.col("movie_id_bits").bitwiseAND(F.col("other_movie_id_bits")), F.lit(0))
+    support = F.col("support") + F.bit_count(shared_bits)
+    return pairs.where(support >= trimmed.min_support).select("movie_id", "other_movie_id", support.alias("support"))
+
+
+def _giants(members: DataFrame, keys: Sequence[str], min_support: int) -> pa.Table:
+    """The keys and ``bit`` of as many of the longest giants as may be left out. Any others are gathered."""
+    lengths = members.groupBy(*keys).count().where(F.col("count") > GIANT_LENGTH)
+    longest = lengths.orderBy(F.desc("count")).limit(min(min_support - 1, _MAX_GIANTS)).select(*keys).toArrow()
+    return longest.append_column("bit", pa.array([1 << place for place in range(len(longest))], pa.int64()))
+
+
+def _gathered(members: DataFrame, keys: Sequence[str], min_support: int) -> TrimmedBaskets:
     movie_id, is_popular = F.col("movie_id"), F.col("is_popular")
-    gathered = (
-        lookup_join(members, kinds, "movie_id")
-        .groupBy(*keys)
-        .agg(
-            F.collect_list(F.when(is_popular, movie_id)).alias("popular"),
-            F.collect_list(F.when(~is_popular, movie_id)).alias("ordinary"),
-        )
+    gathered = members.groupBy(*keys).agg(
+        F.collect_list(F.when(is_popular, movie_id)).alias("popular"),
+        F.collect_list(F.when(~is_popular, movie_id)).alias("ordinary"),
     )
-    return _saved(gathered.drop(*keys))
+    return _saved(gathered.drop(*keys), min_support)
 
 
-def _saved(rows: DataFrame) -> TrimmedBaskets:
+def _saved(rows: DataFrame, min_support: int) -> TrimmedBaskets:
+    if min_support < 1:
+        raise ValueError(f"the minimum support must be at least 1, not {min_support}")
     n_popular, n_ordinary = F.size("popular"), F.size("ordinary")
     saved, totals = materialize_measured(
         rows.where(n_popular + n_ordinary >= 2), popular=F.sum(n_popular), ordinary=F.sum(n_ordinary)
     )
-    return TrimmedBaskets(saved, totals["popular"] or 0, totals["ordinary"] or 0)
-
-
-def frequent_pairs(trimmed: TrimmedBaskets, min_support: int) -> DataFrame:
-    """``(movie_id, other_movie_id, support)``, smaller id first, of the pairs in enough baskets."""
-    if min_support < 1:
-        raise ValueError(f"the minimum support must be at least 1, not {min_support}")
-    pairs = _pairs_with_ordinary_movie(trimmed, min_support)
-    if trimmed.n_popular:
-        pairs = pairs.unionByName(_popular_pairs(trimmed, min_support))
-    return pairs
+    return TrimmedBaskets(saved, min_support, totals["popular"] or 0, totals["ordinary"] or 0)
 
 
-def _popular_pairs(trimmed: TrimmedBaskets, min_support: int) -> DataFrame:
+def _popular_pairs(trimmed: TrimmedBaskets, minimum: int) -> DataFrame:
     def count_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            baskets = batch["popular"]
+        for baskets in in_large_steps(batch["popular"] for batch in batches):
             yield from cooccurrences(baskets, baskets.value_lengths().to_numpy(), minimum=1)
 
     return (
@@ -113,13 +153,13 @@ def _popular_pairs(trimmed: TrimmedBaskets, min_support: int) -> DataFrame:
         .mapInArrow(count_in_place, _PAIR_COLUMNS)
         .groupBy("movie_id", "other_movie_id")
         .agg(F.sum("support").alias("support"))
-        .where(F.col("support") >= min_support)
+        .where(F.col("support") >= minimum)
     )
 
 
-def _pairs_with_ordinary_movie(trimmed: TrimmedBaskets, min_support: int) -> DataFrame:
+def _pairs_with_ordinary_movie(trimmed: TrimmedBaskets, minimum: int) -> DataFrame:
     def count_band(band: pa.Table) -> pa.Table:
-        cells = cooccurrences(band["movie_ids"].combine_chunks(), band["n_anchors"].to_numpy(), min_support)
+        cells = cooccurrences(band["movie_ids"].combine_chunks(), band["n_anchors"].to_numpy(), minimum)
         return pa.Table.from_batches(cells, PAIR_SCHEMA)
 
     n_bands = _band_count(trimmed)

@@ -12,6 +12,7 @@ from reelmine.sources.scratch import materialize
 RATING_KEY = ("user_id", "movie_id")
 
 _SECONDS_PER_SLICE = 3_600
+_SKETCHES_PER_MERGE = 1_000
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -32,7 +33,9 @@ def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     Among delivered ratings of the same second, the greatest ``line_no`` holds.
     """
     latest = last_per_key(delivered, RATING_KEY, ["ts", "line_no"])
-    stored_times = stored.select(*RATING_KEY, F.col("ts").alias("stored_ts"))
+    # With a small delivery this join is a broadcast, and the stored table is scanned but not shuffled.
+    touched = stored.join(delivered.select(*RATING_KEY).distinct(), list(RATING_KEY), "left_semi")
+    stored_times = touched.select(*RATING_KEY, F.col("ts").alias("stored_ts"))
     is_new = F.col("stored_ts").isNull()
     outcome = F.when(is_new, "inserted").otherwise("replaced")
     return (
@@ -69,15 +72,19 @@ def next_movie_edges(ratings: DataFrame) -> DataFrame:
 def heavy_movies(ratings: DataFrame, one_in: int) -> DataFrame:
     """``(movie_id, n_ratings, n_total)`` of the movies that draw at least one in ``one_in`` ratings.
 
-    Tasks exchange frequent-items sketches of fixed size instead of one count per movie. A count is
-    off by at most a quarter of the threshold, so no movie at the threshold is missed and none below
-    half of it is reported.
+    Tasks exchange frequent-items sketches of fixed size, merged in two levels, instead of one count
+    per movie. A count is off by at most a quarter of the threshold, so no movie at the threshold is
+    missed and none below half of it is reported.
     """
     # A sketch with m counters is off by at most 3.5 / m of the total.
     counters, reported = 16 * one_in, 2 * one_in
-    sketched = ratings.where(F.col("movie_id").isNotNull()).agg(
-        F.expr(f"approx_top_k(movie_id, {reported}, {counters})").alias("leaders"),
-        F.count("*").alias("n_total"),
+    sketched = (
+        ratings.where(F.col("movie_id").isNotNull())
+        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.expr(f"approx_top_k_accumulate(movie_id, {counters}) AS sketch"), F.count("*").alias("n_rows"))
+        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n_rows) AS n_total")
+        .where(F.col("n_total") > 0)
+        .selectExpr(f"approx_top_k_estimate(sketch, {reported}) AS leaders", "n_total")
     )
     estimates = sketched.select(F.inline("leaders").alias("movie_id", "n_ratings"), "n_total")
     return estimates.where(F.col("n_ratings") >= 0.75 * F.col("n_total") / one_in)

@@ -32,7 +32,7 @@ class MinedPairs(NamedTuple):
 def mine_pairs(baskets: DataFrame, min_support: int) -> MinedPairs:
     """Find the frequent movies and pairs of baskets."""
     movies = materialize(frequent(movie_supports(baskets), min_support))
-    return MinedPairs(movies, materialize(frequent_pairs(trim_baskets(baskets, movies), min_support)))
+    return MinedPairs(movies, materialize(frequent_pairs(trim_baskets(baskets, movies, min_support))))
 
 
 def mine_member_pairs(
@@ -44,7 +44,7 @@ def mine_member_pairs(
     """
     support = F.sum(occurrences) if occurrences else F.count("*")
     movies = materialize(frequent(members.groupBy("movie_id").agg(support.alias("support")), min_support))
-    return MinedPairs(movies, materialize(frequent_pairs(gather_baskets(members, keys, movies), min_support)))
+    return MinedPairs(movies, materialize(frequent_pairs(gather_baskets(members, keys, movies, min_support))))
 
 
 def pair_rules(mined: MinedPairs) -> DataFrame:
@@ -150,7 +150,7 @@ def genre_rules(ratings: DataFrame, catalog: DataFrame, one_in: int, floor: int
         .withColumn("movie_id", F.monotonically_increasing_id())
     )
     numbered = members.join(items.select("period", "genre", "movie_id"), ["period", "genre"]).drop("genre")
-    pairs = frequent_pairs(gather_baskets(numbered, ["period", "user_id"], items), floor)
+    pairs = frequent_pairs(gather_baskets(numbered, ["period", "user_id"], items, floor))
 
     left = items.select(F.col("movie_id").alias("antecedent"), "period", "genre", "minimum", "n_baskets")
     right = items.select(F.col("movie_id").alias("consequent"), F.col("genre").alias("other_genre"))

@@ -107,6 +107,12 @@ def assign_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(clustering.label_points(data.table("point_lines"), model, new_folder(spark), DIMENSIONS))
 
 
+def vector_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both distances of every stored point to each start centroid, to explain a first assignment."""
+    data = DataFolder(spark, data_dir)
+    return cluster_quality.centroid_distances(data.points(), data.start_centroids())
+
+
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster of the standard model by its size and the centre, spread and range of every feature."""
     return cluster_quality.cluster_profiles(*_fitted(DataFolder(spark, data_dir)))

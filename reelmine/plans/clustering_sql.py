@@ -9,6 +9,8 @@ from reelmine.plans.data_sql import (
     query,
 )
 
+_L1 = " + ".join(f"abs(features[{i}] - centroid[{i}])" for i in range(1, 17))
+
 
 def squared_l2(left: str, right: str, dimensions: int = 16) -> str:
     """SQL for the squared Euclidean distance of two lists."""
@@ -33,9 +35,8 @@ starts AS MATERIALIZED (
 
 def nearest(points: str, centroids: str) -> str:
     """A subquery that gives every point, for each run, the columns of its nearest centroid."""
-    l1 = " + ".join(f"abs(features[{i}] - centroid[{i}])" for i in range(1, 17))
     return f"""(
-    SELECT *, CASE WHEN norm = 1 THEN {l1} ELSE {squared_l2("features", "centroid")} END AS distance
+    SELECT *, CASE WHEN norm = 1 THEN {_L1} ELSE {squared_l2("features", "centroid")} END AS distance
     FROM {points}, {centroids}
     QUALIFY row_number() OVER (
         PARTITION BY file_name, norm, k, point_id
@@ -142,6 +143,15 @@ ASSIGN_NEW_POINTS = query(
     f"SELECT point_id AS line_no, cluster_id, distance FROM {nearest('delivered_points', 'model')}",
 )
 
+VECTOR_DISTANCES = query(
+    STORED_POINTS,
+    starts(),
+    f"""
+SELECT point_id, cluster_id, {_L1} AS l1, {squared_l2("features", "centroid")} AS squared_l2,
+       list_dot_product(centroid, centroid) AS centroid_norm
+FROM stored_points, starts""",
+)
+
 CLUSTER_PROFILES = query(
     _STANDARD_MODEL,
     """

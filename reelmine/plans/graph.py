@@ -1,6 +1,7 @@
 """Ranks and structure of the link graph."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmine.jobs import merging, ranking
 from reelmine.operators import connectivity, links
@@ -33,6 +34,11 @@ def refresh_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(merging.merge_crawl(data.table("edge_lines"), folder, iterations=3))
 
 
+def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source's number of stored out-edges, over which it spreads its rank."""
+    return links.out_degrees(DataFolder(spark, data_dir).edges().withColumn("n_edges", F.lit(1)))
+
+
 def transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link with the share of its source's rank that it carries."""
     return links.transition_weights(DataFolder(spark, data_dir).graph())

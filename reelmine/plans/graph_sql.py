@@ -69,6 +69,8 @@ SELECT node, o.rank AS old_rank, r.rank
 FROM ranks r LEFT JOIN old_ranks o USING (node) WHERE iteration = 3 AND in_degree > 0""",
 )
 
+OUT_DEGREES = query(STORED_EDGES, "SELECT src AS node, count(*) AS out_degree FROM stored_edges GROUP BY src")
+
 TRANSITION_WEIGHTS = query(
     STORED_EDGES,
     """

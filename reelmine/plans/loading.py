@@ -26,6 +26,13 @@ def audit_input_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each stored table the jobs count, the others being invalid or superseded."""
+    data = DataFolder(spark, data_dir)
+    counted = {"ratings": data.ratings(), "movies": data.catalog(), "edges": data.edges(), "points": data.points()}
+    return loading.audit_rows({name: (data.table(name), rows) for name, rows in counted.items()})
+
+
 def audit_catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated movies for which no genres or no title were delivered."""
     data = DataFolder(spark, data_dir)

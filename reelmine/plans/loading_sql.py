@@ -9,6 +9,8 @@ from reelmine.plans.data_sql import (
     PARSED_RATINGS,
     PARSED_SCORES,
     STORED_CATALOG,
+    STORED_EDGES,
+    STORED_POINTS,
     VALID_RATINGS,
     period,
     query,
@@ -39,6 +41,19 @@ SELECT input_name,
 FROM checked GROUP BY ALL""",
 )
 
+AUDIT_STORED_ROWS = query(
+    VALID_RATINGS,
+    STORED_CATALOG,
+    STORED_EDGES,
+    STORED_POINTS,
+    """
+SELECT 'ratings' AS table_name, count(*) AS n_rows, (SELECT count(*) FROM valid_ratings) AS n_counted
+FROM ratings
+UNION ALL SELECT 'movies', count(*), (SELECT count(*) FROM stored_catalog) FROM movies
+UNION ALL SELECT 'edges', count(*), (SELECT count(*) FROM stored_edges) FROM edges
+UNION ALL SELECT 'points', count(*), (SELECT count(*) FROM stored_points) FROM points""",
+)
+
 AUDIT_CATALOG_GAPS = query(
     PARSED_RATINGS,
     PARSED_CATALOG,

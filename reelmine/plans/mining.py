@@ -54,6 +54,12 @@ def refresh_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_movies_as_text(reported(changes))
 
 
+def frequent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent movies of the stored baskets: one cheap pass that shows how large a mining run will be."""
+    baskets = DataFolder(spark, data_dir).baskets()
+    return itemsets.frequent(itemsets.movie_supports(baskets), STANDARD_SUPPORT.of(baskets.count()))
+
+
 def candidate_supports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs and triples that frequent sets give rise to, with true supports, to show near misses."""
     baskets = DataFolder(spark, data_dir).baskets()

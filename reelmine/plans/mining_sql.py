@@ -90,6 +90,10 @@ FROM either LEFT JOIN b_held b USING (ids) LEFT JOIN a_held a USING (ids)
 LEFT JOIN b_movies bm ON ids = [bm.movie_id] LEFT JOIN a_movies am ON ids = [am.movie_id]""",
 )
 
+FREQUENT_MOVIES = query(
+    STORED_BASKETS, mined("b", "stored_baskets", 1), "SELECT ids[1] AS movie_id, support FROM b_sets"
+)
+
 CANDIDATE_SUPPORTS = query(
     STORED_BASKETS,
     mined("b", "stored_baskets", 2, one_in=100),

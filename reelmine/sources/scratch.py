@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from typing import Any
 
 from py4j.protocol import Py4JError
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from reelmine.sources.files import Location
 
 _application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @functools.cache
@@ -50,7 +52,19 @@ def new_folder(spark: SparkSession) -> Location:
         folder = Location(spark, shared) / f"reelmine-{uuid.uuid4().hex}"
         atexit.register(_remove_at_exit, folder)
         _application_folders[shared] = folder.path
-    return Location(spark, f"{_application_folders[shared]}/{uuid.uuid4().hex}")
+    return Location(spark, _scope_folder.get() or _application_folders[shared]) / uuid.uuid4().hex
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all scratch tables made inside it, so a long run does not pile them up."""
+    folder = new_folder(spark)
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 class Checkpoints:
@@ -87,7 +101,7 @@ class Checkpoints:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table that lasts as long as the application."""
+    """Compute ``rows`` once, into a scratch table that lasts as long as the application or scope."""
     return Checkpoints(rows.sparkSession).save(rows)
 
 

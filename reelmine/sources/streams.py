@@ -1,7 +1,10 @@
 """Streaming sources: a folder in which text files arrive, and the replay of a stored table."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reelmine.sources.scratch import new_folder
 
@@ -9,9 +12,14 @@ _MAX_FILES_PER_BATCH = 1_000
 _MAX_ROWS_PER_FILE = 250_000
 
 
+def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark skips a file whose time stamp is a week older than the newest one seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files that arrive in a folder, as ``(file_name, split_start, line)``."""
-    text = spark.readStream.option("maxFilesPerTrigger", _MAX_FILES_PER_BATCH).text(str(path))
+    text = _file_stream(spark, _MAX_FILES_PER_BATCH).text(str(path))
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -45,5 +53,4 @@ def replay_table(spark: SparkSession, path: str, n_batches: int = 3) -> DataFram
         pieces = new_folder(spark)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(pieces.path)
         path, n_files = pieces.path, sum(name.endswith(".parquet") for name in pieces.names())
-    files_per_batch = -(-n_files // n_batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _file_stream(spark, math.ceil(n_files / n_batches)).schema(table.schema).parquet(path)

@@ -65,7 +65,7 @@ def trending_movies(
 ) -> StreamJob:
     """Keep the ``n`` most rated movies of sliding windows of rating time, which late ratings correct.
 
-    Counts only grow, so a new chart is drawn from the old one and the counts that the batch changed.
+    Counts only grow, so a new chart is drawn from the old one and the best of the changed counts.
     """
     table = Table(output)
     counts = (
@@ -74,10 +74,13 @@ def trending_movies(
         .select(F.unix_seconds("window.start").alias("window_start"), "movie_id", "n_ratings", "avg_rating")
     )
 
+    def charts(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["window_start"], [F.desc("n_ratings"), "movie_id"], n)
+
     def redraw(changed: DataFrame, batch_id: int) -> None:
-        contenders = last_per_key(with_stored(changed, table), ["window_start", "movie_id"], ["n_ratings"])
-        charts = top_per_group(contenders, ["window_start"], [F.desc("n_ratings"), "movie_id"], n)
-        table.replace(charts.select("window_start", "place", *changed.columns[1:]), batch=batch_id)
+        contenders = with_stored(charts(changed).drop("place"), table)
+        current = charts(last_per_key(contenders, ["window_start", "movie_id"], ["n_ratings"]))
+        table.replace(current.select("window_start", "place", *changed.columns[1:]), batch=batch_id)
 
     return keep_current(counts, table, redraw, interval, output_mode="update")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmine.sources.quarantine import quarantine, rejected_lines
-from reelmine.sources.scratch import cached
+from reelmine.sources.scratch import cached, scratch_scope
 from reelmine.sources.streams import number_rejected
 from reelmine.sources.tables import Table
 
@@ -80,7 +80,8 @@ def keep_current(
         if has_batch(table, batch_id):
             # Spark commits the state behind a batch only when its rows are read.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope(batch.sparkSession):
             apply(batch, batch_id)
 
     writer = (

@@ -102,8 +102,9 @@ def test_the_chain_stops_at_a_failed_stage(tmp_path, output):
         {"pairs.POPULAR_SUPPORT": 30, "pairs.BAND_SIZE": 100},
         {"pairs.POPULAR_SUPPORT": 0},
         {"pairs.POPULAR_SUPPORT": 30, "pairs.MAX_LISTED_MOVIES": 3, "itemsets.MAX_BROADCAST_CANDIDATES": 3},
+        {"pairs.POPULAR_SUPPORT": 30, "pairs.MAX_LISTED_MOVIES": 3, "pairs.GIANT_LENGTH": 5},
     ],
-    ids=["one band", "popular movies and many bands", "only popular movies", "joins instead of broadcasts"],
+    ids=["one band", "many bands", "only popular movies", "joins instead of broadcasts", "many giants"],
 )
 def test_every_way_of_counting_equals_brute_force(frame, monkeypatch, limits):
     for name, limit in limits.items():

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from reelmine.session import concurrently
 from reelmine.sources import scratch, textfiles
 from reelmine.sources.tables import Table
 from tests.helpers import rows, text_file, written_lines
@@ -87,6 +88,15 @@ def test_checkpoints_lie_in_the_shared_folder_and_replace_each_other(spark):
     assert (rows(second), n_rows, first_file.exists()) == ([(1,), (2,)], 2, False)
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    kept = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        (inner,) = concurrently(spark, lambda: scratch.materialize(kept))
+        inner_file = Path(inner.inputFiles()[0].removeprefix("file://"))
+        assert inner_file.exists()
+    assert (rows(kept), inner_file.exists()) == ([(0,)], False)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///checkpoints"}, sparkContext=context)
