@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelmine.jobs.inputs import screened_points
 from reelmine.jobs.result import JobResult
 from reelmine.operators import kmeans as lloyd
+from reelmine.operators import seeding
 from reelmine.operators.centroids import MAX_COORDINATES, Centroids, assign_clusters, coordinate_rows
 from reelmine.operators.mixtures import fit_mixture, membership_probabilities
 from reelmine.operators.ranking import top_per_group
@@ -21,7 +22,14 @@ from reelmine.sources.files import Location
 from reelmine.sources.formats import parse_points, usual_width, well_formed
 from reelmine.sources.runs import finished_steps, new_run_id, open_run, run_id
 from reelmine.sources.tables import Table
-from reelmine.sources.textfiles import append_costs, first_vectors, read_costs, read_vectors, write_vectors
+from reelmine.sources.textfiles import (
+    COST_LOG_COLUMNS,
+    append_costs,
+    first_vectors,
+    read_costs,
+    read_vectors,
+    write_vectors,
+)
 
 Vectors = Sequence[Sequence[float]]
 
@@ -145,7 +153,8 @@ def compare_starts(points: DataFrame, starts: Mapping[str, Vectors], logs: Locat
         append_costs(folders[name], new_run_id(), norm, costs)
 
     named = [read_costs(folder).withColumn("file_name", F.lit(name)) for name, folder in folders.items()]
-    entries = reduce(DataFrame.unionByName, named or [read_costs(logs / "none").withColumn("file_name", F.lit(""))])
+    nothing = logs.spark.createDataFrame([], f"{COST_LOG_COLUMNS}, file_name string")
+    entries = reduce(DataFrame.unionByName, named) if named else nothing
     first_cost = F.first("cost").over(Window.partitionBy("run").orderBy("iteration"))
     return entries.select(
         "file_name", "norm", "iteration", "cost", F.try_divide("cost", first_cost).alias("cost_ratio")
@@ -162,23 +171,19 @@ def label_points(point_lines: DataFrame, model: Location, output: Location, dime
 
 def save_centroids(centroids: Centroids, model: Location) -> None:
     """Save centroids as a table which, unlike a centroid file, keeps their ids and norm."""
-    vectors = pa.array(centroids.vectors.tolist(), pa.list_(pa.float64()))
-    rows = model.spark.createDataFrame(pa.table({"cluster_id": centroids.ids, "centroid": vectors}))
-    Table(model).replace(rows.coalesce(1), norm=centroids.norm)
+    Table(model).replace(centroids.to_frame(model.spark).coalesce(1), norm=centroids.norm)
 
 
 def load_centroids(model: Location) -> Centroids:
     """The centroids that :func:`save_centroids` saved."""
     table = Table(model)
-    rows = sorted(table.read().collect())
-    ids = np.array([row.cluster_id for row in rows], np.int32)
-    return Centroids(ids, np.array([row.centroid for row in rows]), table.notes["norm"])
+    return Centroids.from_frame(table.read(), table.notes["norm"])
 
 
 def pick_start_centroids(points: DataFrame, output: Location, k: int) -> JobResult:
     """Write a start file of ``k`` points that lie far apart; return ``(cluster_id, point_id, distance)``."""
     output.require_absent()
-    picks = lloyd.farthest_first(points, k)
+    picks = seeding.farthest_first(points, k)
     write_vectors([pick.features for pick in picks], output)
     columns = {
         "cluster_id": pa.array(range(len(picks)), pa.int32()),
@@ -194,7 +199,7 @@ def learn_centroids(points: DataFrame, output: Location, k: int, yardstick: Vect
     If a ``yardstick`` start is given, its cost after three iterations is reported beside the model's.
     """
     output.require_absent()
-    centroids, cost = lloyd.learn_centroids(points, k)
+    centroids, cost = seeding.learn_centroids(points, k)
     write_vectors(centroids.vectors, output)
     figures = {"cost": cost}
     if yardstick is not None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.dates import period_start
 from reelmine.jobs import inputs
 from reelmine.jobs.result import JobResult
-from reelmine.operators.catalog import catalog_changes, catalog_from_lines, with_genres
+from reelmine.operators.catalog import catalog_changes, catalog_from_lines, per_label
 from reelmine.operators.genres import movie_period_totals
 from reelmine.operators.incremental import refresh_supports
 from reelmine.operators.itemsets import MinSupport, frequent, frequent_itemsets
@@ -59,7 +59,7 @@ def merge_catalog(catalog_lines: DataFrame, folder: Location) -> JobResult:
 
 def _genre_totals_by_file(movie_totals: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
-        with_genres(movie_totals, catalog.select("movie_id", "genres"))
+        per_label(movie_totals, catalog)
         .groupBy("file_name", "genre", "period")
         .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
     )

@@ -6,6 +6,9 @@ Points are a matrix with one row per dimension and one column per point. Centroi
 import numpy as np
 import pyarrow as pa
 
+# So many distances fit in a processor's cache, however many centroids there are.
+_DISTANCES_PER_STEP = 50_000
+
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one column per list."""
@@ -28,9 +31,12 @@ def nearest(
     points: np.ndarray, centroids: np.ndarray, norm: int, preference: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centroid and its distance; ties go to the first one in ``preference``."""
-    table = distances(points, centroids[preference], norm)
-    choice = np.argmax(table <= table.min(axis=0) + tolerance, axis=0)
-    return preference[choice], table[choice, np.arange(len(choice))]
+    preferred, choices, least = centroids[preference], [], []
+    for step in np.array_split(points, len(centroids) * points.shape[1] // _DISTANCES_PER_STEP + 1, axis=1):
+        table = distances(step, preferred, norm)
+        choices.append(np.argmax(table <= table.min(axis=0) + tolerance, axis=0))
+        least.append(table[choices[-1], np.arange(step.shape[1])])
+    return preference[np.concatenate(choices)], np.concatenate(least)
 
 
 def sums_by_cluster(values: np.ndarray, cluster: np.ndarray, n_clusters: int) -> np.ndarray:

@@ -36,22 +36,30 @@ def genres_text(genres: Column) -> Column:
     return F.when(F.size(genres) > 0, comma_joined(genres))
 
 
+def per_label(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Repeat totals, of which a movie has only a few rows, once per label of the movie as ``genre``."""
+    return totals.join(catalog, "movie_id").withColumn("genre", F.explode("genres"))
+
+
 def with_genres(
-    rows: DataFrame, catalog: DataFrame, on_missing: Literal["drop", "keep", "error"] = "drop"
+    rows: DataFrame,
+    catalog: DataFrame,
+    on_missing: Literal["drop", "keep", "error"] = "drop",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Repeat each row once per label of its movie, adding ``genre`` and the catalog's columns.
+    """Like :func:`per_label` for single ratings, among which a movie may be a hot key.
 
     A row whose movie has no label is dropped, is kept once with a null genre, or fails the job.
     """
     if on_missing not in ("drop", "keep", "error"):
         raise ValueError(f"on_missing must be drop, keep or error, not {on_missing!r}")
     if on_missing == "drop":
-        return lookup_join(rows, catalog, "movie_id").withColumn("genre", F.explode("genres"))
+        return lookup_join(rows, catalog, "movie_id", probe=probe).withColumn("genre", F.explode("genres"))
     labels = F.col("genres")
     if on_missing == "error":
         failure = F.raise_error(F.format_string("movie %d has no genres", "movie_id"))
         labels = F.when(F.size(labels) > 0, labels).otherwise(failure)
-    return lookup_join(rows, catalog, "movie_id", "left").withColumn("genre", F.explode_outer(labels))
+    return lookup_join(rows, catalog, "movie_id", "left", probe).withColumn("genre", F.explode_outer(labels))
 
 
 def with_titles(rows: DataFrame, catalog: DataFrame, movie: str = "movie_id", title: str = "title") -> DataFrame:

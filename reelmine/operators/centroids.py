@@ -47,6 +47,18 @@ class Centroids:
         matrix = np.array(vectors, np.float64) if len(vectors) else np.empty((0, 0))
         return cls(np.arange(len(matrix), dtype=np.int32), matrix, norm)
 
+    @classmethod
+    def from_frame(cls, rows: DataFrame, norm: int = 2, tie_tolerance: float | None = None) -> "Centroids":
+        """Centroids from a table with an id and a vector per cluster."""
+        vectors = dict(sorted(rows.collect()))
+        ids = np.array(list(vectors), np.int32)
+        return cls(ids, cls.numbered(list(vectors.values())).vectors, norm, tie_tolerance)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The table ``(cluster_id, centroid)``."""
+        vectors = pa.array(self.vectors.tolist(), pa.list_(pa.float64()))
+        return spark.createDataFrame(pa.table({"cluster_id": self.ids, "centroid": vectors}))
+
     def __len__(self) -> int:
         return len(self.ids)
 

@@ -27,9 +27,10 @@ def _priority(node: str, attempt: int) -> Column:
 
 def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``src_label`` and ``dst_label`` from ``(node, label)``, dropping edges with an unlisted end."""
+    labelled = edges
     for end in ("src", "dst"):
-        edges = lookup_join(edges, labels.toDF(end, f"{end}_label"), end)
-    return edges
+        labelled = lookup_join(labelled, labels.toDF(end, f"{end}_label"), end, probe=edges)
+    return labelled
 
 
 def _named_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def _first_relatives(edges: DataFrame, attempt: int) -> DataFrame:
     direction = F.col("direction")
     ancestor = F.min(F.when(direction >= 0, F.col("ancestor")))
     descendant = F.min(F.when(direction <= 0, F.col("descendant")))
-    # A node's loop brings along the values that it had before the hop.
+    # A node's loop brings along the values that it had before the hop. Only nodes that moved tell others.
     moved = (ancestor < F.min(F.when(direction == 0, F.col("ancestor")))) | (
         descendant < F.min(F.when(direction == 0, F.col("descendant")))
     )
@@ -144,7 +145,7 @@ def _first_relatives(edges: DataFrame, attempt: int) -> DataFrame:
                 if not measured["n_moved"]:
                     return reach
                 reach = _skip_ahead(reach, attempt)
-            carried = links.carry(reach)
+            carried = links.carry(reach).where(F.col("moved") | (direction == 0))
 
 
 def _skip_ahead(reach: DataFrame, attempt: int) -> DataFrame:
@@ -152,7 +153,8 @@ def _skip_ahead(reach: DataFrame, attempt: int) -> DataFrame:
     skipped = reach
     for relative in ("ancestor", "descendant"):
         further = reach.select(_priority("node", attempt).alias(relative), F.col(relative).alias("further"))
-        skipped = lookup_join(skipped, further, relative).drop(relative).withColumnRenamed("further", relative)
+        changes = {relative: F.col("further"), "moved": F.col("moved") | (F.col("further") < F.col(relative))}
+        skipped = lookup_join(skipped, further, relative, probe=reach).withColumns(changes).drop("further")
     return skipped
 
 

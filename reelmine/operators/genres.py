@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmine.functions.dates import PERIOD_YEARS, epoch_year, period_start
-from reelmine.operators.catalog import with_genres, without_repeated_labels
+from reelmine.operators.catalog import per_label, with_genres, without_repeated_labels
 from reelmine.operators.ranking import top_per_group
 
 # 2**13 HyperLogLog buckets give a standard error of about 1.2%.
@@ -33,7 +33,7 @@ def add_up_genre_totals(totals: DataFrame) -> DataFrame:
 
 def genre_period_ratings(totals: DataFrame, catalog: DataFrame) -> DataFrame:
     """Count and mean of the ratings per genre and period. A rating counts once per label of its movie."""
-    return add_up_genre_totals(with_genres(totals, catalog.select("movie_id", "genres")))
+    return add_up_genre_totals(per_label(totals, catalog))
 
 
 def review_counts(totals: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def best_rated(ratings: DataFrame, catalog: DataFrame, n: int, min_ratings: int)
     means = ratings.groupBy("movie_id").agg(
         F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
-    entrants = with_genres(means.where(F.col("n_ratings") >= min_ratings), without_repeated_labels(catalog))
+    entrants = per_label(means.where(F.col("n_ratings") >= min_ratings), without_repeated_labels(catalog))
     # Rounding keeps the order of summation from deciding between equal means.
     order = [F.round("avg_rating", 9).desc(), F.desc("n_ratings"), "movie_id"]
     return top_per_group(entrants.drop("genres"), ["genre"], order, n).select(

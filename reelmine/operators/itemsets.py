@@ -14,7 +14,7 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.counting import containment_counts
@@ -42,7 +42,11 @@ class MinSupport:
 
     def of(self, n_baskets: int) -> int:
         """The absolute threshold for so many baskets, rounded up."""
-        return max(self.at_least, -(-n_baskets // self.one_in) if self.one_in else 0)
+        return max(self.at_least, math.ceil(n_baskets / (self.one_in or math.inf)))
+
+    def of_column(self, n_baskets: Column) -> Column:
+        """Like :meth:`of`, for a number of baskets that differs from row to row."""
+        return F.greatest(F.lit(self.at_least), F.ceil(n_baskets / (self.one_in or math.inf)))
 
 
 def movie_supports(baskets: DataFrame) -> DataFrame:

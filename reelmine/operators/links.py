@@ -1,5 +1,6 @@
 """Link graphs, and their layout for algorithms that pass values along the links many times."""
 
+import math
 from types import TracebackType
 from typing import Self
 
@@ -12,6 +13,8 @@ from reelmine.sources.scratch import Checkpoints
 
 _MIN_LINKS_PER_PARTITION = 50_000
 _MAX_LINKS_PER_PARTITION = 10_000_000
+# Spark does not regard a single partition as a layout by key, and would shuffle it again.
+_MIN_PARTITIONS = 2
 
 _LOOP_SETTINGS = {
     # The layout fixes the partitioning, so planning again between hops could only add delay.
@@ -59,10 +62,13 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def _with_weight(with_out_degree: DataFrame) -> DataFrame:
+    return with_out_degree.withColumn("weight", F.col("n_edges") / F.col("out_degree"))
+
+
 def transition_weights(graph: DataFrame) -> DataFrame:
     """Add each source's ``out_degree``, and as ``weight`` the share of its rank that the link carries."""
-    with_degree = lookup_join(graph, out_degrees(graph).withColumnRenamed("node", "src"), "src")
-    return with_degree.withColumn("weight", F.col("n_edges") / F.col("out_degree"))
+    return _with_weight(lookup_join(graph, out_degrees(graph).withColumnRenamed("node", "src"), "src"))
 
 
 class Links:
@@ -70,31 +76,53 @@ class Links:
 
     A hop joins them with one row per node and aggregates by ``dst``. The links never move again, and
     the aggregate comes out partitioned for the next hop, so a hop costs a single pre-combined shuffle.
-    Sources with very many links are split over all partitions. The rows are backed by a scratch table,
-    from which lost partitions are rebuilt. Use the object in a ``with`` block, which releases both.
+    Sources with very many links are split over all partitions, at the price of a second shuffle of the
+    node rows. Lost partitions are rebuilt from a scratch table. Use the object in a ``with`` block,
+    which releases both.
     """
 
     def __init__(self, links: DataFrame) -> None:
         session = derived_session(links.sparkSession, _LOOP_SETTINGS)
-        self._table = Checkpoints(session)
-        saved, n_links = self._table.save_counted(links)
+        self._checkpoints = Checkpoints(session)
+        self._table, n_links = self._checkpoints.save_counted(links)
         n_partitions = max(
-            min(session.sparkContext.defaultParallelism, n_links // _MIN_LINKS_PER_PARTITION + 1),
-            n_links // _MAX_LINKS_PER_PARTITION + 2,
+            min(session.sparkContext.defaultParallelism, math.ceil(n_links / _MIN_LINKS_PER_PARTITION)),
+            math.ceil(n_links / _MAX_LINKS_PER_PARTITION),
+            _MIN_PARTITIONS,
         )
         session.conf.set("spark.sql.shuffle.partitions", n_partitions)
-        self._salting = Salting.for_facts(saved, "src", n_links)
+        self._salting = Salting.for_facts(self._table, "src", n_links)
         keys = self._salting.join_keys
-        self.rows = self._salting.scatter(saved).repartition(*keys).sortWithinPartitions(*keys).persist()
+        partitioned = self._salting.scatter(self._table).repartition(*keys)
+        self.rows = self._complete(partitioned).sortWithinPartitions(*keys).persist()
 
     def carry(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Each link with the columns that ``values``, which has one row per ``node``, gives its source."""
+        return self._join_by_source(self.rows, values, how)
+
+    def reversed(self) -> "Links":
+        """A second layout of the same links, for hops against their direction."""
+        return Links(reversed_edges(self._table))
+
+    def _complete(self, partitioned: DataFrame) -> DataFrame:
+        """Where a subclass adds columns that every hop needs."""
+        return partitioned
+
+    def _join_by_source(self, links: DataFrame, values: DataFrame, how: str) -> DataFrame:
         by_source = self._salting.replicate(values.withColumnRenamed("node", "src"))
-        return self.rows.join(by_source.hint("merge"), self._salting.join_keys, how)
+        return links.join(by_source.hint("merge"), self._salting.join_keys, how)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
         self.rows.unpersist()
-        self._table.discard()
+        self._checkpoints.discard()
+
+
+class Transitions(Links):
+    """The layout of a graph ``(src, dst, n_edges)`` with the ``weight`` of :func:`transition_weights`."""
+
+    def _complete(self, partitioned: DataFrame) -> DataFrame:
+        with_out_degree = self._join_by_source(partitioned, out_degrees(self._table), "inner")
+        return _with_weight(with_out_degree).drop("n_edges", "out_degree")

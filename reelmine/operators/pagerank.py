@@ -8,15 +8,15 @@ the nodes with an in-edge, since every other node has exactly ``(1 - damping) /
 
 import itertools
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.links import Links, count_edges, nodes, reversed_edges, source_count, transition_weights
-from reelmine.sources.scratch import Checkpoints, materialize, materialize_measured
+from reelmine.operators.links import Links, Transitions, count_edges, nodes, source_count
+from reelmine.sources.scratch import Checkpoints, materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +33,6 @@ def _check_iterations(iterations: int) -> None:
         raise ValueError(f"at least one iteration must run, not {iterations}")
 
 
-def _weights(graph: DataFrame) -> DataFrame:
-    return transition_weights(graph).select("src", "dst", "weight")
-
-
 def _per_target(links: DataFrame, **aggregates: Column) -> DataFrame:
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return links.groupBy(F.col("dst").alias("node")).agg(*named)
@@ -46,17 +42,21 @@ def _inflow(value: Column | float) -> Column:
     return F.sum(F.col("weight") * value)
 
 
-class RankGraph(Links):
+class RankGraph(Transitions):
     """A graph prepared for basic PageRank iterations."""
 
     def __init__(self, graph: DataFrame, damping: float) -> None:
         _check_damping(damping)
-        super().__init__(_weights(graph))
+        super().__init__(graph)
         self._spark = graph.sparkSession
         self._damping = damping
         self.start_rank = 1 / max(1, source_count(self.rows))
         self.base_rank = (1 - damping) * self.start_rank
 
+    def initial_ranks(self) -> DataFrame:
+        """``(node, rank)`` of every source at the start."""
+        return self.rows.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(self.start_rank))
+
     def step(self, ranks: DataFrame | None) -> DataFrame:
         """The plan for ``(node, rank)`` one iteration after ``ranks``, or after the start."""
         if ranks is None:
@@ -75,13 +75,13 @@ class RankGraph(Links):
                 ranks = checkpoints.save(ranks)
         return ranks
 
-    def history(self, iterations: int) -> Iterator[DataFrame]:
-        """The ranks after each iteration from the start."""
+    def history(self, iterations: int) -> list[DataFrame]:
+        """The ranks at the start and after each iteration."""
         _check_iterations(iterations)
-        ranks = None
+        history = [Checkpoints(self._spark).save(self.initial_ranks())]
         for _ in range(iterations):
-            ranks = Checkpoints(self._spark).save(self.step(ranks))
-            yield ranks
+            history.append(Checkpoints(self._spark).save(self.step(history[-1])))
+        return history
 
 
 def pagerank(graph: DataFrame, damping: float, iterations: int, start: DataFrame | None = None) -> DataFrame:
@@ -90,28 +90,23 @@ def pagerank(graph: DataFrame, damping: float, iterations: int, start: DataFrame
         return prepared.run(iterations, start)
 
 
-def numbered_history(ranks: Sequence[DataFrame]) -> DataFrame:
+def numbered_history(ranks: Sequence[DataFrame], first: int = 1) -> DataFrame:
     """Successive rank tables as one table ``(iteration, node, rank)``."""
-    tagged = (table.select(F.lit(number).alias("iteration"), "*") for number, table in enumerate(ranks, 1))
+    tagged = (table.select(F.lit(number).alias("iteration"), "*") for number, table in enumerate(ranks, first))
     return reduce(DataFrame.unionByName, tagged)
 
 
 def rank_changes(graph: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Per iteration the ``total_rank`` of all nodes, and the ``total_change`` and ``max_change`` it made."""
     with RankGraph(graph, damping) as prepared:
-        history = numbered_history(list(prepared.history(iterations)))
-    starts = graph.select(
-        F.lit(0).alias("iteration"), F.col("src").alias("node"), F.lit(prepared.start_rank).alias("rank")
-    )
+        history = numbered_history(prepared.history(iterations), first=0)
 
     def rank_after(iteration: int) -> Column:
         listed = F.max(F.when(F.col("iteration") == iteration, F.col("rank")))
         return F.coalesce(listed, F.lit(prepared.base_rank if iteration else 0.0))
 
-    courses = starts.unionByName(history).groupBy("node")
-    steps = courses.agg(F.array(*map(rank_after, range(iterations + 1))).alias("ranks")).select(
-        "ranks", F.posexplode("ranks").alias("iteration", "rank")
-    )
+    courses = history.groupBy("node").agg(F.array(*map(rank_after, range(iterations + 1))).alias("ranks"))
+    steps = courses.select("ranks", F.posexplode("ranks").alias("iteration", "rank"))
     change = F.abs(F.col("rank") - F.get("ranks", F.col("iteration") - 1))
     return (
         steps.where(F.col("iteration") > 0)
@@ -146,7 +141,7 @@ def converged_ranks(graph: DataFrame, damping: float, tolerance: float) -> Conve
     checkpoints = Checkpoints(graph.sparkSession)
     mass = 1 + damping * _inflow(F.coalesce("mass", F.lit(1.0)))
     gain = damping * _inflow(F.coalesce("gain", F.lit(0.0)))
-    with Links(_weights(graph)) as links:
+    with Transitions(graph) as links:
         state = _per_target(links.rows, mass=1 + damping * _inflow(1.0), gain=damping * _inflow(1.0))
         for iteration in itertools.count(2):
             state = _per_target(links.carry(state, "left"), mass=mass, gain=gain)
@@ -155,10 +150,9 @@ def converged_ranks(graph: DataFrame, damping: float, tolerance: float) -> Conve
                 state, last = checkpoints.save_measured(state, missing=bound, gain=F.sum("gain"))
                 if (last["missing"] or 0.0) <= tolerance / (1 + tolerance):
                     break
+        masses = nodes(links.rows).join(state.select("node", "mass"), "node", "left").fillna(1.0, ["mass"])
+        masses, totals = checkpoints.save_measured(masses, mass=F.sum("mass"))
 
-    masses = nodes(graph).join(state, "node", "left").select("node", F.coalesce("mass", F.lit(1.0)).alias("mass"))
-    masses, totals = materialize_measured(masses, mass=F.sum("mass"))
-    checkpoints.discard()
     total = totals["mass"] or 1.0
     last_change = (last["gain"] or 0.0) / total
     log.info("ranks converged after %d iterations; the last changed them by %g", iteration, last_change)
@@ -189,7 +183,7 @@ def personalized_ranks(graph: DataFrame, trusted: Sequence[int], damping: float,
         return damping * inflow + jump
 
     checkpoints = Checkpoints(graph.sparkSession)
-    with Links(_weights(graph)) as links:
+    with Transitions(graph) as links:
         carried, inflow, returned = links.rows, F.lit(0.0), 1.0
         for _ in range(iterations):
             flows = _per_target(carried, inflow=_inflow(rank("src", inflow, returned)))
@@ -219,7 +213,7 @@ def hubs_and_authorities(graph: DataFrame, iterations: int) -> DataFrame:
         return saved.withColumn("score", F.col("score") / (measured["greatest"] or 1.0))
 
     checkpoints = Checkpoints(spark)
-    with Links(graph) as forward, Links(reversed_edges(graph)) as backward:
+    with Links(graph) as forward, forward.reversed() as backward:
         from_hubs = forward.rows.withColumn("score", F.lit(1.0))
         for _ in range(iterations):
             authorities = scaled(_per_target(from_hubs, score=score), checkpoints)

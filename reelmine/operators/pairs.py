@@ -25,7 +25,7 @@ from reelmine.sources.scratch import materialize, materialize_measured
 
 # A movie with more occurrences than this is popular.
 POPULAR_SUPPORT = 100_000
-# A basket with more frequent movies than this is a giant.
+# A basket with more movies than this is a giant, unless trimming is sure to shorten it.
 GIANT_LENGTH = 20_000
 # The number of movie ids that the task of one band should receive.
 BAND_SIZE = 4_000_000
@@ -87,18 +87,31 @@ def basket_members(baskets: DataFrame) -> DataFrame:
 
 def gather_baskets(members: DataFrame, keys: Sequence[str], frequent: DataFrame, min_support: int) -> TrimmedBaskets:
     """Like :func:`trim_baskets`, from one row per basket (``keys``) and distinct ``movie_id``."""
-    kinds = frequent.select("movie_id", (F.col("support") > POPULAR_SUPPORT).alias("is_popular"))
-    members = lookup_join(members, kinds, "movie_id")
     giants = _giants(members, keys, min_support) if frequent.count() > GIANT_LENGTH else []
     if not len(giants):
-        return _gathered(members, keys, min_support)
+        return _gathered(members, keys, frequent, min_support)
 
     giant_keys = F.broadcast(members.sparkSession.createDataFrame(giants))
     bits = members.join(giant_keys, list(keys)).groupBy("movie_id").agg(F.bit_or("bit").alias("bits"))
-    others = _gathered(members.join(giant_keys, list(keys), "left_anti"), keys, min_support)
+    others = _gathered(members.join(giant_keys, list(keys), "left_anti"), keys, frequent, min_support)
     return replace(others, n_giants=len(giants), giant_bits=materialize(bits))
 
 
+def both_directions(first: str, second: str) -> Column:
+    """A generator that gives a pair twice, once with each movie in column ``first``."""
+    ends = F.col("movie_id"), F.col("other_movie_id")
+    return F.inline(F.array(*(F.struct(a.alias(first), b.alias(second)) for a, b in (ends, ends[::-1]))))
+
+
+def with_both_movies(pairs: DataFrame, movies: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``column`` of a table of movies for both movies of each pair, as ``name`` and ``other_<name>``."""
+    joined = pairs
+    for prefix in ("", "other_"):
+        values = movies.select(F.col("movie_id").alias(f"{prefix}movie_id"), F.col(column).alias(prefix + name))
+        joined = lookup_join(joined, values, f"{prefix}movie_id", "left", probe=pairs)
+    return joined
+
+
 def frequent_pairs(trimmed: TrimmedBaskets) -> DataFrame:
     """``(movie_id, other_movie_id, support)``, smaller id first, of the pairs in enough baskets."""
     needed = trimmed.min_support - trimmed.n_giants
@@ -108,10 +121,8 @@ def frequent_pairs(trimmed: TrimmedBaskets) -> DataFrame:
     if trimmed.giant_bits is None:
         return pairs
 
-    pairs = materialize(pairs)
-    for side in ("movie_id", "other_movie_id"):
-        pairs = lookup_join(pairs, trimmed.giant_bits.toDF(side, f"{side}_bits"), side, "left")
-    shared_bits = F.coalesce(F.col("movie_id_bits").bitwiseAND(F.col("other_movie_id_bits")), F.lit(0))
+    pairs = with_both_movies(materialize(pairs), trimmed.giant_bits, "bits", "bits")
+    shared_bits = F.coalesce(F.col("bits").bitwiseAND(F.col("other_bits")), F.lit(0))
     support = F.col("support") + F.bit_count(shared_bits)
     return pairs.where(support >= trimmed.min_support).select("movie_id", "other_movie_id", support.alias("support"))
 
@@ -123,9 +134,10 @@ def _giants(members: DataFrame, keys: Sequence[str], min_support: int) -> pa.Tab
     return longest.append_column("bit", pa.array([1 << place for place in range(len(longest))], pa.int64()))
 
 
-def _gathered(members: DataFrame, keys: Sequence[str], min_support: int) -> TrimmedBaskets:
-    movie_id, is_popular = F.col("movie_id"), F.col("is_popular")
-    gathered = members.groupBy(*keys).agg(
+def _gathered(members: DataFrame, keys: Sequence[str], frequent: DataFrame, min_support: int) -> TrimmedBaskets:
+    movie_id, is_popular = F.col("movie_id"), F.col("support") > POPULAR_SUPPORT
+    kept = lookup_join(members.select(*keys, movie_id), frequent.select(movie_id, "support"), "movie_id")
+    gathered = kept.groupBy(*keys).agg(
         F.collect_list(F.when(is_popular, movie_id)).alias("popular"),
         F.collect_list(F.when(~is_popular, movie_id)).alias("ordinary"),
     )

@@ -42,7 +42,7 @@ def liked_ratings(ratings: DataFrame) -> DataFrame:
 def favorite_genres(ratings: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` genres with the most liked ratings; ties go to the first label."""
     labels = without_repeated_labels(catalog.select("movie_id", "genres"))
-    likes = with_genres(liked_ratings(ratings), labels)
+    likes = with_genres(liked_ratings(ratings), labels, probe=ratings)
     counts = likes.groupBy("user_id", "genre").agg(F.count("*").alias("n_liked"))
     favorites = top_per_group(counts, ["user_id"], [F.desc("n_liked"), "genre"], n)
     return favorites.select("user_id", "place", "genre", "n_liked")

@@ -1,5 +1,7 @@
 """Recommending unrated movies from who rated what, without scoring every movie for every user."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,15 +37,17 @@ def neighbour_offers(rated: DataFrame, users: DataFrame, n_neighbours: int = 10)
         .agg(F.collect_list(F.struct("other_movie_id", "similarity")).alias("neighbours"))
     )
     voters = lookup_join(rated, users.select("user_id"), "user_id", "left_semi")
-    return lookup_join(voters, neighbours, "movie_id").select(
+    return lookup_join(voters, neighbours, "movie_id", probe=rated).select(
         "user_id", F.inline("neighbours").alias("movie_id", "score")
     )
 
 
 def best_unrated(offers: DataFrame, rated: DataFrame, n: int) -> DataFrame:
     """``(user_id, place, movie_id, score)`` of each user's ``n`` unrated movies with the greatest total."""
-    totals = offers.groupBy("user_id", "movie_id").agg(F.sum("score").alias("score"))
-    unrated = totals.join(rated, ["user_id", "movie_id"], "left_anti")
+    # A rated movie takes part with a veto, which spares the many offers a join.
+    vetoes = rated.withColumn("score", F.lit(-math.inf))
+    totals = offers.unionByName(vetoes).groupBy("user_id", "movie_id").agg(F.sum("score").alias("score"))
+    unrated = totals.where(F.col("score") > -math.inf)
     chosen = top_per_group(unrated, ["user_id"], [F.desc("score"), "movie_id"], n)
     return chosen.select("user_id", "place", "movie_id", "score")
 

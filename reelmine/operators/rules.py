@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.dates import period_start
 from reelmine.operators.catalog import with_genres
 from reelmine.operators.itemsets import (
+    MinSupport,
     as_itemsets,
     as_movies,
     frequent,
@@ -16,7 +17,7 @@ from reelmine.operators.itemsets import (
     movie_supports,
     with_each_left_out,
 )
-from reelmine.operators.pairs import frequent_pairs, gather_baskets, trim_baskets
+from reelmine.operators.pairs import both_directions, frequent_pairs, gather_baskets, trim_baskets
 from reelmine.operators.ranking import top_per_group
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize
@@ -49,18 +50,13 @@ def mine_member_pairs(
 
 def pair_rules(mined: MinedPairs) -> DataFrame:
     """Both rules of every pair, with ``pair_support``, ``antecedent_support`` and ``confidence``."""
-
-    def rule(antecedent: str, consequent: str) -> Column:
-        return F.struct(F.col(antecedent).alias("antecedent"), F.col(consequent).alias("consequent"))
-
-    both = F.array(rule("movie_id", "other_movie_id"), rule("other_movie_id", "movie_id"))
-    directed = mined.pairs.select(F.inline(both), F.col("support").alias("pair_support"))
-    return with_support_of(directed, "antecedent", mined.movies).withColumn(
+    directed = mined.pairs.select(both_directions("antecedent", "consequent"), F.col("support").alias("pair_support"))
+    return _with_support_of(directed, "antecedent", mined.movies).withColumn(
         "confidence", F.col("pair_support") / F.col("antecedent_support")
     )
 
 
-def with_support_of(rules: DataFrame, side: str, movies: DataFrame) -> DataFrame:
+def _with_support_of(rules: DataFrame, side: str, movies: DataFrame) -> DataFrame:
     """Add ``<side>_support``, the support of the movie in column ``side``."""
     supports = movies.select(F.col("movie_id").alias(side), F.col("support").alias(f"{side}_support"))
     return lookup_join(rules, supports, side)
@@ -69,7 +65,7 @@ def with_support_of(rules: DataFrame, side: str, movies: DataFrame) -> DataFrame
 def with_lift(rules: DataFrame, movies: DataFrame, n_baskets: int | Column) -> DataFrame:
     """Add ``lift``: the confidence divided by the share of baskets that hold the consequent anyway."""
     lift = F.col("confidence") * n_baskets / F.col("consequent_support")
-    return with_support_of(rules, "consequent", movies).select(*rules.columns, lift.alias("lift"))
+    return _with_support_of(rules, "consequent", movies).select(*rules.columns, lift.alias("lift"))
 
 
 def itemset_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
@@ -115,7 +111,7 @@ def recommend_by_rules(rated: DataFrame, rules: DataFrame, n: int) -> DataFrame:
         lookup_join(rated.select("user_id", "movie_id"), rule_lists.select("movie_id"), "movie_id")
     )
     reach = relevant.groupBy("user_id").agg((F.count("*") - 1 + n).cast("int").alias("reach"))
-    offers = lookup_join(lookup_join(relevant, reach, "user_id"), rule_lists, "movie_id").select(
+    offers = lookup_join(lookup_join(relevant, reach, "user_id"), rule_lists, "movie_id", probe=relevant).select(
         "user_id",
         F.col("movie_id").alias("because_of"),
         F.inline(F.slice("rules", 1, F.col("reach"))).alias("doubt", "movie_id"),
@@ -130,10 +126,10 @@ def recommend_by_rules(rated: DataFrame, rules: DataFrame, n: int) -> DataFrame:
     return chosen.select("user_id", "place", "movie_id", "confidence", "because_of")
 
 
-def genre_rules(ratings: DataFrame, catalog: DataFrame, one_in: int, floor: int = 5) -> DataFrame:
+def genre_rules(ratings: DataFrame, catalog: DataFrame, support: MinSupport) -> DataFrame:
     """Rules between the genres that one user rates in one period, mined for all periods at once.
 
-    A period's minimum support is one in ``one_in`` of its baskets, and at least ``floor``.
+    Each period has its own minimum support, taken from its own number of baskets.
     """
     visits = ratings.select("user_id", "movie_id", period_start(F.col("ts")).alias("period"))
     members = materialize(
@@ -145,12 +141,12 @@ def genre_rules(ratings: DataFrame, catalog: DataFrame, one_in: int, floor: int
         members.groupBy("period", "genre")
         .agg(F.count("*").alias("support"))
         .join(periods, "period")
-        .withColumn("minimum", F.greatest(F.lit(floor), F.ceil(F.col("n_baskets") / one_in)))
+        .withColumn("minimum", support.of_column(F.col("n_baskets")))
         .where(F.col("support") >= F.col("minimum"))
         .withColumn("movie_id", F.monotonically_increasing_id())
     )
     numbered = members.join(items.select("period", "genre", "movie_id"), ["period", "genre"]).drop("genre")
-    pairs = frequent_pairs(gather_baskets(numbered, ["period", "user_id"], items, floor))
+    pairs = frequent_pairs(gather_baskets(numbered, ["period", "user_id"], items, support.at_least))
 
     left = items.select(F.col("movie_id").alias("antecedent"), "period", "genre", "minimum", "n_baskets")
     right = items.select(F.col("movie_id").alias("consequent"), F.col("genre").alias("other_genre"))

@@ -58,13 +58,15 @@ class Salting:
         return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to a table with one row per ``key``: inner, left, left_semi or left_anti.
 
     A lookup table of checked size is broadcast. A larger one is joined by shuffle, with the hot keys
-    of ``facts`` salted.
+    salted. If ``facts`` is costly to compute, ``probe`` names a cheaper table with the same hot keys.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    salting = Salting.for_facts(facts, key)
+    salting = Salting.for_facts(facts if probe is None else probe, key)
     return salting.scatter(facts).join(salting.replicate(lookup), salting.join_keys, how).drop("_salt")

@@ -89,7 +89,8 @@ class DataFolder:
 
 def reported(result: JobResult) -> DataFrame:
     """Log a job's figures and return its rows."""
-    log.info("%s", result.figures)
+    if result.figures:
+        log.info("%s", result.figures)
     return result.rows
 
 

@@ -41,7 +41,7 @@ def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link with the share of its source's rank that it carries."""
-    return links.transition_weights(DataFolder(spark, data_dir).graph())
+    return links.transition_weights(materialize(DataFolder(spark, data_dir).graph()))
 
 
 def movie_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

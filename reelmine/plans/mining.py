@@ -122,4 +122,4 @@ def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_rules_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules between the genres that the same users rate, for each five-year period."""
     data = DataFolder(spark, data_dir)
-    return rules.genre_rules(data.ratings(), data.catalog(), one_in=100)
+    return rules.genre_rules(data.ratings(), data.catalog(), MinSupport(at_least=5, one_in=100))

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
@@ -32,7 +34,9 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     initial = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if initial.get(key) != value:
-            session.conf.set(key, value)
+            # Settings of the cluster as a whole are refused, and hold for the new session anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     return session
 
 

@@ -20,7 +20,7 @@ _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # A result this small ends up in one file anyway, so the sampling pass of a parallel sort is saved.
 _SINGLE_FILE_BYTES = 1 << 20
 
-_COST_LOG_COLUMNS = "run string, norm int, iteration int, cost double"
+COST_LOG_COLUMNS = "run string, norm int, iteration int, cost double"
 
 
 def write_lines(rows: DataFrame, folder: Location, key: Column, values: Sequence[Column | str]) -> None:
@@ -28,13 +28,16 @@ def write_lines(rows: DataFrame, folder: Location, key: Column, values: Sequence
 
     The sort runs in parallel. The folder may already hold hidden side outputs, but no finished write.
     """
+    line = delimited_line(key, *(F.col(value) if isinstance(value, str) else value for value in values))
+    _write_sorted(rows, folder, line, [key.cast("string")])
+
+
+def _write_sorted(rows: DataFrame, folder: Location, line: Column, order: Sequence[Column]) -> None:
     if folder.is_finished():
         raise FileExistsError(f"output folder already exists: {folder}")
-    line = delimited_line(key, *(F.col(value) if isinstance(value, str) else value for value in values))
     if estimated_bytes(rows) <= _SINGLE_FILE_BYTES:
         rows = rows.coalesce(1)
-    lines = rows.orderBy(key.cast("string")).select(line)
-    lines.write.options(**_MARK_SUCCESS).mode("append").text(folder.path)
+    rows.orderBy(*order).select(line).write.options(**_MARK_SUCCESS).mode("append").text(folder.path)
 
 
 def read_written(folder: Location) -> DataFrame:
@@ -56,8 +59,10 @@ def read_itemsets(folder: Location) -> DataFrame:
 
 
 def write_rules(rules: DataFrame, folder: Location) -> None:
-    """Write ``a->b,confidence`` lines."""
-    write_lines(rules, folder, rule_label(F.col("antecedent"), F.col("consequent")), ["confidence"])
+    """Write ``a->b,confidence`` lines in text order of the pair, so that its two rules stand together."""
+    ends = F.col("antecedent"), F.col("consequent")
+    pair = delimited_line(F.least(*ends), F.greatest(*ends))
+    _write_sorted(rules, folder, delimited_line(rule_label(*ends), F.col("confidence")), [pair, ends[0]])
 
 
 def write_ranks(ranks: DataFrame, folder: Location) -> None:
@@ -102,4 +107,4 @@ def append_costs(log: Location, run: str, norm: int, costs: dict[int, float]) ->
 
 def read_costs(log: Location) -> DataFrame:
     """``(run, norm, iteration, cost)`` of every entry of a cost log; none if it does not exist."""
-    return log.spark.read.schema(_COST_LOG_COLUMNS).csv([log.path] if log.exists() else [])
+    return log.spark.read.schema(COST_LOG_COLUMNS).csv([log.path] if log.exists() else [])

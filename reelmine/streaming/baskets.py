@@ -7,7 +7,6 @@ from reelmine.operators.baskets import build_baskets, merge_sessions, single_rat
 from reelmine.operators.incremental import refresh_supports
 from reelmine.operators.itemsets import MinSupport, as_movies, as_pairs, frequent, frequent_itemsets
 from reelmine.operators.rules import MinedPairs, pair_rules
-from reelmine.operators.skew import lookup_join
 from reelmine.sources.files import Location
 from reelmine.sources.scratch import cached
 from reelmine.sources.tables import Table
@@ -47,7 +46,7 @@ def session_baskets(
             (F.min("ts") - max_gap).alias("earliest"), (F.max("ts") + max_gap).alias("latest")
         )
         near = (F.col("last_ts") >= F.col("earliest")) & (F.col("first_ts") <= F.col("latest"))
-        with cached(lookup_join(table.read(), reach, "user_id").where(near).select(arrived.columns)) as touched:
+        with cached(table.read().join(reach, "user_id").where(near).select(arrived.columns)) as touched:
             table.upsert(merge_sessions(arrived.unionByName(touched), max_gap), touched, batch=batch_id)
 
     return keep_current(ratings, table, merge, interval)

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +39,7 @@ def cluster_drift(
     Every point's other columns, cluster and distance are appended to the table ``output/assignments``.
     """
     table, assignments = Table(output / "clusters"), Table(output / "assignments")
-    vectors = pa.array(centroids.vectors.tolist(), pa.list_(pa.float64()))
-    fixed = output.spark.createDataFrame(pa.table({"cluster_id": centroids.ids, "centroid": vectors}))
+    fixed = centroids.to_frame(output.spark)
 
     def track(batch: DataFrame, batch_id: int) -> None:
         with cached(assign_clusters(batch, centroids, keep=batch.columns)) as assigned:

@@ -1,5 +1,6 @@
 """The shared session and small builders for test input."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -19,9 +20,11 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("reelmine tests", master="local[*]", settings=settings)
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("reelmine tests", master="local[*]", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

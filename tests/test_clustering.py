@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reelmine.jobs import clustering
-from reelmine.operators import cluster_quality, kmeans, medians
+from reelmine.operators import cluster_quality, kmeans, medians, seeding
 from reelmine.operators.centroids import Centroids, assign_clusters
 from reelmine.sources.tables import Table
 from reelmine.sources.textfiles import read_costs, read_vectors
@@ -141,7 +141,7 @@ def test_learned_centroids_find_the_groups_and_beat_a_poor_start(points, output)
 
 
 def test_no_more_centroids_are_learned_than_there_are_different_vectors(points):
-    centroids, cost = kmeans.learn_centroids(points([[1, 1], [4, 5]] * 5), k=4)
+    centroids, cost = seeding.learn_centroids(points([[1, 1], [4, 5]] * 5), k=4)
     assert (sorted(centroids.vectors.tolist()), cost) == ([[1, 1], [4, 5]], 0)
 
 

@@ -1,6 +1,7 @@
 """Ranks and graph structure, against hand-worked cases and brute force."""
 
 import itertools
+import math
 import random
 from pathlib import Path
 
@@ -46,6 +47,17 @@ def stationary_ranks(edges, damping):
     return dict(zip(nodes.tolist(), ranks))
 
 
+def outside_cache(plan):
+    """A printed plan without the subtrees that show how cached tables were built, which run only once."""
+    kept, cache_depth = [], math.inf
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if depth <= cache_depth:
+            cache_depth = depth if "InMemoryRelation" in line else math.inf
+            kept.append(line)
+    return "\n".join(kept)
+
+
 def saved_ranks(folder):
     return {int(node): float(rank) for node, rank in (line.split(",") for line in written_lines(folder))}
 
@@ -82,7 +94,7 @@ def test_an_iteration_adds_one_shuffle_and_never_moves_the_links(frame):
     with pagerank.RankGraph(count_edges(frame(varied_graph(), EDGES)), 0.8) as graph:
         second = graph.step(graph.step(None))
         plans = physical_plan(second), physical_plan(graph.step(second))
-    assert [plan.count("ENSURE_REQUIREMENTS") for plan in plans] == [2, 3]
+    assert [outside_cache(plan).count("Exchange") for plan in plans] == [2, 3]
 
 
 @pytest.mark.usefixtures("hot_keys")

@@ -72,14 +72,8 @@ def test_mining_resumes_after_a_half_written_size(basket_file, output):
 def test_rule_confidence_divides_by_occurrences(basket_file, output):
     run("association-rules", baskets=basket_file, output=output, min_support=2)
     assert written_lines(output / "movies") == ["1,5", "10,2", "2,3", "7,2"]
-    assert written_lines(output / "rules") == [
-        "1->10,0.4",
-        "1->2,0.6",
-        "10->1,1.0",
-        "10->2,1.0",
-        "2->1,1.0",
-        f"2->10,{2 / 3}",
-    ]
+    expected = ["1->10,0.4", "10->1,1.0", "1->2,0.6", "2->1,1.0", f"2->10,{2 / 3}", "10->2,1.0"]
+    assert written_lines(output / "rules") == expected
 
 
 def test_the_chain_mines_the_basket_file_that_it_wrote(tmp_path, output):

@@ -105,7 +105,8 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_lines_are_in_text_order_across_files(spark, output, setting):
+def test_lines_are_in_text_order_across_files(spark, output, setting, monkeypatch):
+    monkeypatch.setattr(textfiles, "_SINGLE_FILE_BYTES", 0)
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     textfiles.write_lines(spark.range(500), output, F.col("id"), [F.lit("a,b")])
     assert sum(name.startswith("part-") for name in output.names()) > 1
