@@ -1,6 +1,6 @@
 """``python -m reelmine``, or the script to hand to spark-submit."""
 
-from reelmine.cli import main
+from reelmine.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -1,6 +1,6 @@
-"""The command line: one subcommand per function of :mod:`reelmine.commands`.
+"""Parsing and running a subcommand.
 
-A function's parameters are its options, required unless they have a default. Unknown or missing options
+A command's parameters are its options, required unless they have a default. Unknown or missing options
 fail before Spark starts. The figures that a job reports are printed as one line of JSON.
 """
 
@@ -13,27 +13,31 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from reelmine.commands import COMMANDS
+from reelmine.cli import models, streams, tables, text
 from reelmine.plans.data import DataFolder
-from reelmine.plans.index import named_plans
+from reelmine.plans.index import named_plans, public_functions
 from reelmine.session import build_session
 from reelmine.sources.files import Location
 from reelmine.sources.lines import read_lines
 from reelmine.sources.streams import watch_lines
 
+COMMANDS = {
+    name.replace("_", "-"): command for name, command in public_functions(text, tables, models, streams).items()
+}
+
 
-def positive(text: str) -> int:
+def positive(value: str) -> int:
     """A whole number of at least 1."""
-    if int(text) < 1:
-        raise argparse.ArgumentTypeError(f"{text} is less than 1")
-    return int(text)
+    if int(value) < 1:
+        raise argparse.ArgumentTypeError(f"{value} is less than 1")
+    return int(value)
 
 
-def share(text: str) -> float:
+def share(value: str) -> float:
     """A number from 0 to 1."""
-    if not 0 <= float(text) <= 1:
-        raise argparse.ArgumentTypeError(f"{text} does not lie between 0 and 1")
-    return float(text)
+    if not 0 <= float(value) <= 1:
+        raise argparse.ArgumentTypeError(f"{value} does not lie between 0 and 1")
+    return float(value)
 
 
 class Option(NamedTuple):
@@ -58,6 +62,7 @@ OPTIONS = {
     "data": Option("data folder with one NAME.parquet per table", open=DataFolder),
     "output": Option("folder to write to", open=Location),
     "table": Option("folder that the matching store command wrote", open=Location),
+    "model": Option("folder that fit-centroids wrote", open=Location),
     "cost_log": Option("folder of the log that every iteration's cost is appended to", open=Location),
     "min_support": Option("least absolute support of a frequent set", positive),
     "one_in": Option("also require a support of one in this many baskets", positive),
@@ -66,7 +71,7 @@ OPTIONS = {
     "iterations": Option("number of iterations", positive),
     "norm": Option("1 for Manhattan, 2 for squared Euclidean distance", int, choices=(1, 2)),
     "center": Option("what a centroid moves to", choices=("mean", "median")),
-    "k": Option("number of start centroids to use", positive),
+    "k": Option("number of clusters", positive),
     "dimensions": Option("coordinates per point", positive),
     "time_zone": Option("time zone in which a rating's year is taken"),
     "delivery": Option("name of the delivery; one that was applied before is skipped"),

@@ -161,25 +161,22 @@ def compare_starts(points: DataFrame, starts: Mapping[str, Vectors], logs: Locat
     )
 
 
+def fit_centroids(points: DataFrame, start: Vectors, model: Location, iterations: int, norm: int = 2) -> JobResult:
+    """Fit centroids and save them as a table which, unlike a centroid file, keeps their ids and norm."""
+    last, table = lloyd.kmeans(points, Centroids.numbered(start, norm), iterations)[-1], Table(model)
+    table.replace(last.centroids.to_frame(model.spark).coalesce(1), norm=norm)
+    return JobResult(table.read(), {"centroids": len(last.centroids), "cost": last.cost})
+
+
 def label_points(point_lines: DataFrame, model: Location, output: Location, dimensions: int) -> JobResult:
-    """Write a table ``(line_no, cluster_id, distance)`` that labels a point file by saved centroids."""
+    """Write a table ``(line_no, cluster_id, distance)`` that labels a point file by a saved model."""
+    saved, table = Table(model), Table(output)
+    centroids = Centroids.from_frame(saved.read(), saved.notes["norm"])
     points = screened_points(point_lines, output, dimensions)
-    table = Table(output)
-    table.replace(assign_clusters(points.rows, load_centroids(model), keep=["line_no"]))
+    table.replace(assign_clusters(points.rows, centroids, keep=["line_no"]))
     return JobResult(table.read(), points.figures("points"))
 
 
-def save_centroids(centroids: Centroids, model: Location) -> None:
-    """Save centroids as a table which, unlike a centroid file, keeps their ids and norm."""
-    Table(model).replace(centroids.to_frame(model.spark).coalesce(1), norm=centroids.norm)
-
-
-def load_centroids(model: Location) -> Centroids:
-    """The centroids that :func:`save_centroids` saved."""
-    table = Table(model)
-    return Centroids.from_frame(table.read(), table.notes["norm"])
-
-
 def pick_start_centroids(points: DataFrame, output: Location, k: int) -> JobResult:
     """Write a start file of ``k`` points that lie far apart; return ``(cluster_id, point_id, distance)``."""
     output.require_absent()
@@ -207,7 +204,7 @@ def learn_centroids(points: DataFrame, output: Location, k: int, yardstick: Vect
     return JobResult(coordinate_rows(output.spark, centroids.ids, coordinate=centroids.vectors), figures)
 
 
-def learn_soft_clusters(points: DataFrame, start: Vectors, output: Location, min_variance: float) -> JobResult:
+def learn_soft_clusters(points: DataFrame, start: Vectors, output: Location, min_variance: float = 1.0) -> JobResult:
     """Fit overlapping clusters and write a table with each point's membership ``probabilities``."""
     model, log_likelihood = fit_mixture(points, Centroids.numbered(start), min_variance)
     Table(output).replace(membership_probabilities(points, model))

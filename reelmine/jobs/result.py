@@ -4,9 +4,11 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+Figures = dict[str, Any]
+
 
 class JobResult(NamedTuple):
     """The job's result as typed ``rows``, and the ``figures`` that it reports about its run."""
 
     rows: DataFrame
-    figures: dict[str, Any]
+    figures: Figures

@@ -38,9 +38,9 @@ def genre_period_ratings(totals: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def review_counts(totals: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(period, genre, n_reviews, movie_id, title)``. A label listed twice doubles the movie's count."""
-    labelled = totals.join(catalog, "movie_id").withColumn("genre", F.explode(F.array_distinct("genres")))
-    listings = F.size("genres") - F.size(F.array_remove("genres", F.col("genre")))
-    n_reviews = F.col("n_ratings") * listings
+    listings = catalog.select("movie_id", "title", F.explode("genres").alias("genre"))
+    labelled = totals.join(listings.groupBy(listings.columns).count(), "movie_id")
+    n_reviews = F.col("n_ratings") * F.col("count")
     return labelled.select("period", "genre", n_reviews.alias("n_reviews"), "movie_id", "title")
 
 

@@ -166,7 +166,7 @@ def _counts_in_place(baskets: DataFrame, candidates: pa.ListArray) -> DataFrame:
 
 
 def _matches_by_join(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Test every candidate only against the baskets that hold its rarest movie."""
+    """Test every candidate only against the baskets that hold its rarest movie, and against copies once."""
     members = candidates.withColumn("movie_id", F.explode("movie_ids"))
     by_rarest = materialize(
         lookup_join(members, materialize(movie_supports(baskets)), "movie_id")
@@ -175,15 +175,14 @@ def _matches_by_join(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
         .groupBy("movie_id")
         .agg(F.collect_list("movie_ids").alias("candidates"))
     )
-    held = basket_members(baskets)
+    held = basket_members(baskets.groupBy("movie_ids").agg(F.count("*").alias("support")), "support")
     needed = (
         lookup_join(held, by_rarest, "movie_id")
         .select("basket", F.explode("candidates").alias("movie_ids"))
         .withColumn("movie_id", F.explode("movie_ids"))
     )
-    found = needed.join(held, ["basket", "movie_id"]).groupBy("basket", "movie_ids").count()
-    complete = found.where(F.col("count") == F.size("movie_ids"))
-    return complete.select("movie_ids", F.lit(1).cast("bigint").alias("support"))
+    found = needed.join(held, ["basket", "movie_id"]).groupBy("basket", "movie_ids", "support").count()
+    return found.where(F.col("count") == F.size("movie_ids")).select("movie_ids", "support")
 
 
 def itemset_levels(
@@ -205,8 +204,8 @@ def itemset_levels(
             return as_itemsets(movie_supports(baskets))
         if size == 2:
             return as_itemsets(frequent_pairs(trimmed()))
-        searched = baskets if trimmed().n_giants else trimmed().baskets
-        return itemset_supports(searched.where(F.size("movie_ids") >= size), next_candidates(levels[-1]))
+        searched = trimmed().in_place_of(baskets).where(F.size("movie_ids") >= size)
+        return itemset_supports(searched, next_candidates(levels[-1]))
 
     for size in itertools.islice(itertools.count(1), len(levels), max_size):
         level, n_itemsets = materialize_counted(frequent(counted(size), min_support))
@@ -228,23 +227,6 @@ def candidate_supports(baskets: DataFrame, min_support: int, max_size: int) -> D
     return itemset_supports(baskets, candidates).withColumn("is_frequent", F.col("support") >= min_support)
 
 
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The frequent sets that no superset equals in support; ``is_maximal`` if no superset is frequent.
-
-    Support never grows with a set, so it is enough to look at supersets with one more movie.
-    """
-    supersets = (
-        with_each_left_out(itemsets.where(F.size("movie_ids") > 1))
-        .groupBy(F.col("subset").alias("movie_ids"))
-        .agg(F.max("support").alias("superset_support"))
-    )
-    return (
-        itemsets.join(supersets, "movie_ids", "left")
-        .where(~F.col("support").eqNullSafe(F.col("superset_support")))
-        .select("movie_ids", "support", F.col("superset_support").isNull().alias("is_maximal"))
-    )
-
-
 def preview_itemsets(baskets: DataFrame, min_support: int, max_size: int, seed: int = 0) -> DataFrame:
     """Estimate the frequent itemsets from a sample (Toivonen, 1996).
 

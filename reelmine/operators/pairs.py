@@ -53,10 +53,9 @@ class TrimmedBaskets:
     n_giants: int = 0
     giant_bits: DataFrame | None = None
 
-    @property
-    def baskets(self) -> DataFrame:
-        """The baskets other than giants, in their usual form."""
-        return self.rows.select(F.concat("ordinary", "popular").alias("movie_ids"))
+    def in_place_of(self, baskets: DataFrame) -> DataFrame:
+        """What to search for larger sets: the trimmed baskets, or the original ones if giants were left out."""
+        return baskets if self.n_giants else self.rows.select(F.concat("ordinary", "popular").alias("movie_ids"))
 
 
 def trim_baskets(baskets: DataFrame, frequent: DataFrame, min_support: int) -> TrimmedBaskets:
@@ -78,11 +77,11 @@ def trim_baskets(baskets: DataFrame, frequent: DataFrame, min_support: int) -> T
     return _saved(baskets.select(both), min_support)
 
 
-def basket_members(baskets: DataFrame) -> DataFrame:
-    """``(basket, movie_id)`` with a number for each basket and a row for each of its distinct movies."""
+def basket_members(baskets: DataFrame, *keep: str) -> DataFrame:
+    """``(basket, movie_id, *keep)`` with a number for each basket and a row for each of its distinct movies."""
     # The numbers are written down first, so that a retried task cannot hand out different ones.
-    numbered = materialize(baskets.select("movie_ids", F.monotonically_increasing_id().alias("basket")))
-    return numbered.select("basket", F.explode(F.array_distinct("movie_ids")).alias("movie_id"))
+    numbered = materialize(baskets.select("movie_ids", *keep, F.monotonically_increasing_id().alias("basket")))
+    return numbered.select("basket", F.explode(F.array_distinct("movie_ids")).alias("movie_id"), *keep)
 
 
 def gather_baskets(members: DataFrame, keys: Sequence[str], frequent: DataFrame, min_support: int) -> TrimmedBaskets:

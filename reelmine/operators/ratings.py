@@ -78,13 +78,15 @@ def heavy_movies(ratings: DataFrame, one_in: int) -> DataFrame:
     """
     # A sketch with m counters is off by at most 3.5 / m of the total.
     counters, reported = 16 * one_in, 2 * one_in
-    sketched = (
+    partial = (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .agg(F.expr(f"approx_top_k_accumulate(movie_id, {counters}) AS sketch"), F.count("*").alias("n_rows"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n_rows) AS n_total")
-        .where(F.col("n_total") > 0)
-        .selectExpr(f"approx_top_k_estimate(sketch, {reported}) AS leaders", "n_total")
+    )
+    # Without a grouping key, Spark 4.1 fails on the empty sketch of a partition that has no rows.
+    sketched = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported}) AS leaders"),
+        F.sum("n_rows").alias("n_total"),
     )
     estimates = sketched.select(F.inline("leaders").alias("movie_id", "n_ratings"), "n_total")
     return estimates.where(F.col("n_ratings") >= 0.75 * F.col("n_total") / one_in)

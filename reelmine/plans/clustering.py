@@ -103,7 +103,7 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered point labelled by the saved standard model of the stored points."""
     data, model = DataFolder(spark, data_dir), new_folder(spark)
-    clustering.save_centroids(_fitted(data)[1], model)
+    clustering.fit_centroids(data.points(), data.start_centroids().vectors, model, iterations=3)
     return reported(clustering.label_points(data.table("point_lines"), model, new_folder(spark), DIMENSIONS))
 
 

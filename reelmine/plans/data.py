@@ -13,9 +13,8 @@ from reelmine.operators.catalog import catalog_from_entries
 from reelmine.operators.centroids import Centroids, valid_points
 from reelmine.operators.links import count_edges, valid_edges
 from reelmine.operators.ratings import valid_ratings
-from reelmine.sources.formats import parse_points, well_formed
 from reelmine.sources.streams import replay_table
-from reelmine.sources.textfiles import first_vectors
+from reelmine.sources.textfiles import start_vectors
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +82,7 @@ class DataFolder:
 
     def start_centroids(self, file_name: str = "sampled", k: int = N_CLUSTERS, norm: int = 2) -> Centroids:
         """The first ``k`` centroids of a start file."""
-        vectors = well_formed(parse_points(self.centroid_lines(file_name), DIMENSIONS))
-        return Centroids.numbered(first_vectors(vectors, k), norm)
+        return Centroids.numbered(start_vectors(self.centroid_lines(file_name), k, DIMENSIONS), norm)
 
 
 def reported(result: JobResult) -> DataFrame:

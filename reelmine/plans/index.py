@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,16 @@ from reelmine.plans import clustering, graph, learning, loading, mining, ratings
 Plan = Callable[[SparkSession, str], DataFrame]
 
 
-def named_plans() -> dict[str, Plan]:
-    """Every public function of the plan modules, by its name."""
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that the modules themselves define without a leading underscore, by name."""
     return {
-        name: plan
-        for module in (ratings, mining, graph, clustering, loading, streams, learning)
-        for name, plan in vars(module).items()
-        if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_plans() -> dict[str, Plan]:
+    """Every plan, by its name."""
+    return public_functions(ratings, mining, graph, clustering, loading, streams, learning)

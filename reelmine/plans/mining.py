@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.text import comma_joined
 from reelmine.jobs import merging, mining
-from reelmine.operators import itemsets, rules
+from reelmine.operators import closed, itemsets, rules
 from reelmine.operators.baskets import without_repeats
 from reelmine.operators.catalog import with_titles
 from reelmine.operators.itemsets import MinSupport
@@ -69,9 +69,8 @@ def candidate_supports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of any size, condensed to the closed ones, with the maximal ones marked."""
-    baskets = without_repeats(DataFolder(spark, data_dir).baskets())
-    found = itemsets.frequent_itemsets(baskets, STANDARD_SUPPORT.of(baskets.count()))
-    return with_movies_as_text(itemsets.closed_itemsets(found), "size")
+    baskets = DataFolder(spark, data_dir).baskets()
+    return with_movies_as_text(closed.closed_itemsets(baskets, STANDARD_SUPPORT.of(baskets.count())), "size")
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

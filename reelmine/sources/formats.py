@@ -12,6 +12,7 @@ No input makes a parser raise, and all of them work on streams as well.
 
 import math
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,15 @@ def parse_ratings(lines: DataFrame, checked: Collection[str] = tuple(_RATING_FIE
     return lines.withColumns(typed).withColumn("reason", _comma_line_reason(sound, min_fields=width))
 
 
+def catalog_lines(genres: DataFrame | None = None, titles: DataFrame | None = None) -> DataFrame:
+    """The lines of a genres file, a titles file or both, each marked with its ``kind``."""
+    files = {"genres": genres, "titles": titles}
+    given = [lines.withColumn("kind", F.lit(kind)) for kind, lines in files.items() if lines is not None]
+    if not given:
+        raise ValueError("give a genres file, a titles file or both")
+    return reduce(DataFrame.unionByName, given)
+
+
 def parse_catalog(lines: DataFrame) -> DataFrame:
     """Lines whose ``kind`` is ``genres`` or ``titles``, as ``movie_id, genres, title``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.text import comma_joined, delimited_line, field, fields, rule_label
 from reelmine.session import estimated_bytes
 from reelmine.sources.files import Location
+from reelmine.sources.formats import parse_points, well_formed
 from reelmine.sources.lines import read_lines
 
 # A restart tells finished folders by their marker, so it is asked for whatever the cluster's default.
@@ -98,6 +99,11 @@ def first_vectors(vectors: DataFrame, k: int) -> list[list[float]]:
     return [row.features for row in vectors.orderBy("line_no").limit(k).collect()]
 
 
+def start_vectors(lines: DataFrame, k: int, dimensions: int) -> list[list[float]]:
+    """Like :func:`first_vectors`, from lines that are yet to be parsed."""
+    return first_vectors(well_formed(parse_points(lines, dimensions)), k)
+
+
 def append_costs(log: Location, run: str, norm: int, costs: dict[int, float]) -> None:
     """Add ``run,norm,iteration,cost`` lines to a log folder that keeps all earlier entries."""
     columns = {"iteration": list(costs), "cost": list(costs.values())}

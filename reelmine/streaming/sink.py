@@ -76,6 +76,9 @@ def keep_current(
     A batch that Spark repeats after a restart is skipped if the table has it already. With an
     ``interval`` such as ``"1 minute"`` the job runs until stopped; without, until it has caught up.
     """
+    checkpoint = table.folder / "_stream"
+    if has_batch(table, 0) and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint} is missing, so new batches could not be told from applied ones")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if has_batch(table, batch_id):
@@ -87,7 +90,7 @@ def keep_current(
 
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", (table.folder / "_stream").path)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(apply_once)
     )

@@ -5,7 +5,7 @@ import io
 import json
 from pathlib import Path
 
-from reelmine.cli import main
+from reelmine.cli.main import main
 
 RATINGS = "user_id string, movie_id bigint, rating double, ts bigint"
 CATALOG = "movie_id bigint, title string, genres array<string>"

@@ -36,7 +36,8 @@ def test_genre_audiences(spark, data_dir):
     assert np.array([row[2:] for row in estimates]) == pytest.approx(np.array([row[2:] for row in truth]), rel=0.1)
 
 
-def test_heavy_movies_among_far_more_movies_than_counters(spark):
+def test_heavy_movies_among_far_more_movies_than_counters(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     n_rows, one_in, true_counts = 200_000, 100, {-1: 60_000, -2: 2_000, -3: 999}
     movie = F.when(F.col("id") < 60_000, -1).when(F.col("id") < 62_000, -2).when(F.col("id") < 62_999, -3)
     rated = spark.range(n_rows).orderBy(F.xxhash64("id")).select(movie.otherwise(F.col("id")).alias("movie_id"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelmine.kernels import counting
 from reelmine.operators import itemsets, rules
 from reelmine.operators.baskets import without_repeats
+from reelmine.operators.closed import closed_itemsets
 from reelmine.operators.incremental import refresh_supports
 from tests.helpers import BASKETS, fingerprint, rows, run, text_file, written_lines
 
@@ -115,6 +116,17 @@ def test_itemsets_of_baskets_without_repeats_equal_fp_growth(frame):
     assert as_dict(itemsets.frequent_itemsets(baskets, min_support=20)) == expected
 
 
+def test_closed_sets_are_found_without_listing_the_subsets_of_a_much_copied_basket(frame):
+    baskets = [[*basket, 20] for basket in random_baskets(60, seed=5)] + [list(range(3, 43))] * 30
+    intersections = set()
+    for basket in map(frozenset, baskets):
+        intersections |= {basket} | {basket & earlier for earlier in intersections}
+    supports = {common: sum(common <= set(basket) for basket in baskets) for common in intersections}
+    kept = {common: support for common, support in supports.items() if support >= 3}
+    expected = [(sorted(one), support, not any(one < other for other in kept)) for one, support in kept.items()]
+    assert rows(closed_itemsets(frame(zip(baskets), BASKETS), min_support=3)) == sorted(expected)
+
+
 def test_baskets_that_hold_the_whole_catalog_are_not_multiplied_out(spark):
     n_movies = 200_000
     neighbours = spark.range(0, n_movies, 2).select(F.array("id", F.col("id") + 1).alias("movie_ids"))

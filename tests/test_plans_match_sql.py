@@ -1,9 +1,13 @@
 """Every plan with a SQL form returns what that SQL does, on the test tables plus odd rows."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelmine.plans import clustering_sql, graph_sql, loading_sql, mining_sql, ratings_sql, streams_sql
 from reelmine.plans.index import named_plans
+from reelmine.session import derived_session
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import physical_plan
 from tests.odd_rows import copy_with_odd_rows
@@ -25,13 +29,20 @@ def data_dir(request, data_root, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected plans, run a few at a time in a session whose time zone is far from UTC."""
+    session = derived_session(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"})
+    names = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(named_plans()[name], session, data_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_plan_matches_its_sql(spark, data_dir, setting, name):
-    setting("spark.sql.session.timeZone", "Pacific/Kiritimati")
-    result = named_plans()[name](spark, data_dir)
+def test_plan_matches_its_sql(results, data_dir, name):
+    result = results[name].result()
     assert_same_rows(result.toArrow(), run_sql(SQL[name], data_dir))
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in physical_plan(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.usefixtures("hot_keys")

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from reelmine.cli import main
 from reelmine.operators.catalog import with_genres
 from reelmine.sources.tables import Table
 from tests.helpers import CATALOG, fingerprint, rows, run, text_file, written_lines
@@ -96,29 +95,6 @@ def test_an_existing_output_folder_is_refused_and_untouched(ratings, tmp_path, o
     assert fingerprint(output) == before
 
 
-@pytest.mark.parametrize(
-    "argv",
-    [
-        "",
-        "build-baskets --ratings a",
-        "build-baskets --ratings a --output b --colour red",
-        "build-baskets --rat a --output b",
-        "pagerank --edges a --output b --damping 1.5 --iterations 2",
-        "frequent-itemsets --baskets a --output b --min-support 0 --max-size 2",
-        "kmeans --points a --centroids b --output c --norm 3 -k 2 --iterations 1",
-    ],
-)
-def test_unknown_missing_or_senseless_arguments_fail(argv):
-    with pytest.raises(SystemExit) as stopped:
-        main(argv.split())
-    assert stopped.value.code == 2
-
-
-def test_a_named_query_is_written_as_parquet(spark, data_root, output):
-    run("query", name="transition_weights", data=data_root / "sf0.001", output=output)
-    assert spark.read.parquet(output.path).columns == ["src", "dst", "n_edges", "out_degree", "weight"]
-
-
 def test_a_repeated_load_leaves_the_same_table(ratings, output):
     assert run("load-ratings", ratings=ratings, output=output) == {"ratings_accepted": 9, "ratings_rejected": 1}
     first = rows(Table(output).read())

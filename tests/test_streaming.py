@@ -117,6 +117,12 @@ def test_a_batch_that_spark_repeats_is_applied_once(tmp_path, output):
     assert rows(Table(output).read()) == [(1, 2, 1), (2, 1, 1), (3, 0, 1)]
 
 
+def test_a_table_without_its_stream_checkpoint_is_refused(spark, tmp_path, output):
+    Table(output).replace(spark.range(1), batch=0)
+    with pytest.raises(FileNotFoundError, match="_stream"):
+        graph.node_degrees(watch_lines(spark, tmp_path), output)
+
+
 def test_a_running_job_keeps_its_table_current(spark, tmp_path, output):
     text_file(tmp_path / "arrivals" / "first.txt", "1 2")
     job = graph.node_degrees(watch_lines(spark, tmp_path / "arrivals"), output, interval="0 seconds")
