@@ -16,7 +16,7 @@ from reelmine.operators.preferences import with_line_means
 from reelmine.session import concurrently
 from reelmine.sources.files import Location
 from reelmine.sources.formats import parse_ratings, parse_scores
-from reelmine.sources.quarantine import quarantine, screen, screen_grouped
+from reelmine.sources.quarantine import Screened, quarantine, screen, screen_grouped
 from reelmine.sources.scratch import materialize, materialize_counted
 from reelmine.sources.textfiles import write_lines
 
@@ -95,23 +95,26 @@ def _genre_report(
     """
     output.require_absent()
     keys = {"movie_id": F.col("movie_id"), "period": period_start(F.col("ts"), time_zone)}
-    ratings, entries = concurrently(
-        output.spark,
-        lambda: screen_grouped(parsed_ratings, keys, quarantine(output, "ratings"), **sums),
-        lambda: screened_catalog(catalog_lines, output),
+
+    def read_catalog() -> Screened:
+        entries = screened_catalog(catalog_lines, output)
+        return entries._replace(rows=materialize(catalog_from_lines(entries.rows)))
+
+    ratings, catalog = concurrently(
+        output.spark, lambda: screen_grouped(parsed_ratings, keys, quarantine(output, "ratings"), **sums), read_catalog
     )
     totals = ratings.rows.withColumnRenamed("n_lines", "n_ratings")
 
     def write_report() -> DataFrame:
-        rows = materialize(report(totals, catalog_from_lines(entries.rows)))
+        rows = materialize(report(totals, catalog.rows))
         write_lines(rows, output, delimited_line(rows[0], rows[1]), rows.columns[2:])
         return rows
 
     def set_aside_unplaced() -> int:
         unplaced = quarantine(output, "without_genres")
-        unplaced.replace(totals.join(entries.rows.where(F.col("genres").isNotNull()), "movie_id", "left_anti"))
+        unplaced.replace(totals.join(catalog.rows.where(F.col("genres").isNotNull()), "movie_id", "left_anti"))
         return unplaced.read().agg(F.sum("n_ratings")).first()[0] or 0
 
     rows, n_unplaced = concurrently(output.spark, write_report, set_aside_unplaced)
-    figures = {**ratings.figures("ratings"), **entries.figures("catalog")}
+    figures = {**ratings.figures("ratings"), **catalog.figures("catalog")}
     return JobResult(rows, {**figures, "ratings_without_genres": n_unplaced})

@@ -1,4 +1,4 @@
-"""The NumPy steps that run inside Spark tasks, on Arrow batches.
+"""The small steps that run inside Spark tasks, mostly in NumPy on Arrow batches.
 
 They travel to the executors with each task, so the library need not be installed there. For that
 reason they import nothing from the rest of it.

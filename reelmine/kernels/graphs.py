@@ -1,0 +1,31 @@
+"""Searching a piece of a graph that is small enough for one task."""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+
+
+def _finishing_order(starts: Iterable[int], targets: Mapping[int, list[int]], seen: set[int]) -> Iterator[int]:
+    """The unseen nodes that a depth-first search reaches, each after all that it leads to."""
+    path, options = [], [iter(starts)]
+    while options:
+        node = next((option for option in options[-1] if option not in seen), None)
+        if node is not None:
+            seen.add(node)
+            path.append(node)
+            options.append(iter(targets.get(node, ())))
+        else:
+            options.pop()
+            if path:
+                yield path.pop()
+
+
+def strong_component_roots(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For every node, one node of its strong component that stands for all of them (Kosaraju's algorithm)."""
+    forward, backward = defaultdict(list), defaultdict(list)
+    for src, dst in edges:
+        forward[src].append(dst)
+        backward[dst].append(src)
+    roots, seen = {}, set()
+    for root in reversed(list(_finishing_order(forward, forward, set()))):
+        roots.update(dict.fromkeys(_finishing_order([root], backward, seen), root))
+    return roots

@@ -1,20 +1,26 @@
 """The shapes in a graph ``(src, dst)`` that distort ranks: islands, traps and dead ends.
 
-Each algorithm shortens paths as it goes, so a chain or cycle of n nodes takes a number of steps that
-grows like log n rather than like n.
+Each algorithm shortens paths as it goes, so an unbranched chain or cycle of n nodes takes a number of
+steps that grows like log n rather than like n.
 """
 
 import itertools
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.kernels.graphs import strong_component_roots
 from reelmine.operators.links import Links, nodes, reversed_edges
 from reelmine.operators.skew import lookup_join
-from reelmine.sources.scratch import Checkpoints, materialize
+from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted
+
+# A piece with at most this many edges is searched for strong components inside one task.
+SMALL_PIECE_EDGES = 100_000
 
 _HOPS_PER_CHECKPOINT = 5
+_HOPS_PER_SEARCH = 25
 _STEPS_PER_MERGE = 5
 # Lengths keep doubling along a cycle, where they mean nothing. This bound keeps them from overflowing.
 _ENDLESS = 1 << 60
@@ -89,25 +95,41 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Every node learns its first ancestor and its first descendant in a random order. If they are the
     same node, it lies in that node's component. Nodes that disagree on either cannot share a component,
-    so the edges between them are cut and what remains is searched again.
+    which cuts the rest into independent pieces. Small pieces are spread over tasks and finished there,
+    and large ones are searched again (Slota et al., "Multistep", 2014).
     """
-    graphs = Checkpoints(edges.sparkSession)
-    remaining = graphs.save(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    checkpoints = Checkpoints(edges.sparkSession)
+    remaining = checkpoints.save(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     found = []
     for attempt in itertools.count():
-        reach = _first_relatives(remaining, attempt)
+        reach, is_complete = _first_relatives(remaining, attempt)
+        if not is_complete:
+            remaining = checkpoints.save(remaining.union(_shortcuts(reach, attempt)))
+            continue
         settled = F.col("ancestor") == F.col("descendant")
-        label = F.concat_ws(":", F.lit(attempt), "ancestor")
-        found.append(reach.where(settled).select("node", label.alias("label")))
-
-        kinship = reach.where(~settled).select("node", F.array("ancestor", "descendant"))
-        kept = _label_ends(remaining, kinship).where(F.col("src_label") == F.col("dst_label"))
-        remaining, n_edges = graphs.save_counted(kept.select("src", "dst"))
-        if n_edges:
-            remaining, n_edges = graphs.save_counted(_without_loose_ends(remaining))
-        if not n_edges:
+        found.append(reach.where(settled).select("node", F.concat_ws(":", F.lit(attempt), "ancestor").alias("label")))
+
+        pieces = reach.where(~settled).select("node", F.xxhash64("ancestor", "descendant"))
+        inside = _label_ends(remaining, pieces).where(F.col("src_label") == F.col("dst_label"))
+        inside, n_inside = materialize_counted(inside.select("src", "dst", F.col("src_label").alias("piece")))
+        large = inside.groupBy("piece").count().where(F.col("count") > SMALL_PIECE_EDGES).select("piece")
+        large, n_large = materialize_counted(large)
+        found.append(_finish_small_pieces(lookup_join(inside, large, "piece", "left_anti"), n_inside))
+        if not n_large:
             break
-    return _named_components(edges, reduce(DataFrame.unionByName, found))
+        remaining = checkpoints.save(_without_loose_ends(lookup_join(inside, large, "piece", "left_semi")))
+    return _named_components(edges, checkpoints.save(reduce(DataFrame.unionByName, found)))
+
+
+def _finish_small_pieces(edges: DataFrame, n_edges: int) -> DataFrame:
+    """``(node, label)`` of whole pieces, packed into bundles of about ``SMALL_PIECE_EDGES`` edges."""
+
+    def search(bundle: pa.Table) -> pa.Table:
+        roots = strong_component_roots(zip(bundle["src"].to_pylist(), bundle["dst"].to_pylist()))
+        return pa.table({"node": list(roots), "label": list(map(str, roots.values()))})
+
+    bundled = edges.withColumn("bundle", F.pmod("piece", F.lit(n_edges // SMALL_PIECE_EDGES + 1)))
+    return bundled.groupBy("bundle").applyInArrow(search, "node bigint, label string")
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
@@ -117,8 +139,25 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     return _label_ends(edges, passable).select("src", "dst")
 
 
-def _first_relatives(edges: DataFrame, attempt: int) -> DataFrame:
-    """``(node, ancestor, descendant)``: the least priorities that reach a node and that it reaches."""
+def _shortcuts(reach: DataFrame, attempt: int) -> DataFrame:
+    """Edges from each node's ancestor and to its descendant, as far as an unfinished search found them.
+
+    They change no node's reach, but make long paths many times shorter for the next search.
+    """
+
+    def to_relative(relative: str) -> DataFrame:
+        owners = reach.select(_priority("node", attempt).alias(relative), F.col("node").alias("dst"))
+        return lookup_join(reach, owners, relative).select(F.col("node").alias("src"), "dst")
+
+    shortcuts = to_relative("descendant").unionByName(reversed_edges(to_relative("ancestor")))
+    return shortcuts.where(F.col("src") != F.col("dst"))
+
+
+def _first_relatives(edges: DataFrame, attempt: int) -> tuple[DataFrame, bool]:
+    """``(node, ancestor, descendant)``: the least priorities that reach a node and that it reaches.
+
+    The search looks ``_HOPS_PER_SEARCH`` hops far, and also returns whether that was far enough.
+    """
 
     def directed(rows: DataFrame, direction: int) -> DataFrame:
         return rows.select("src", "dst", F.lit(direction).alias("direction"))
@@ -142,22 +181,11 @@ def _first_relatives(edges: DataFrame, attempt: int) -> DataFrame:
             reach = carried.groupBy(F.col("dst").alias("node")).agg(*aggregates)
             if hop % _HOPS_PER_CHECKPOINT == 0:
                 reach, measured = checkpoints.save_measured(reach, n_moved=F.count_if("moved"))
-                if not measured["n_moved"]:
-                    return reach
-                reach = _skip_ahead(reach, attempt)
+                if not measured["n_moved"] or hop >= _HOPS_PER_SEARCH:
+                    return reach, not measured["n_moved"]
             carried = links.carry(reach).where(F.col("moved") | (direction == 0))
 
 
-def _skip_ahead(reach: DataFrame, attempt: int) -> DataFrame:
-    """Replace each node's ancestor by that ancestor's, and its descendant likewise."""
-    skipped = reach
-    for relative in ("ancestor", "descendant"):
-        further = reach.select(_priority("node", attempt).alias(relative), F.col(relative).alias("further"))
-        changes = {relative: F.col("further"), "moved": F.col("moved") | (F.col("further") < F.col(relative))}
-        skipped = lookup_join(skipped, further, relative, probe=reach).withColumns(changes).drop("further")
-    return skipped
-
-
 def rank_traps(edges: DataFrame) -> DataFrame:
     """:func:`strong_components` with ``is_trap``: the component has an edge inside it and none leaving."""
     components = materialize(strong_components(edges))

@@ -7,10 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reelmine.jobs.ranking import remove_dead_ends
+from reelmine.kernels.graphs import strong_component_roots
 from reelmine.operators import connectivity, pagerank
-from reelmine.operators.links import count_edges
+from reelmine.operators.links import Links, count_edges
 from reelmine.sources.tables import Table
 from tests.helpers import EDGES, fingerprint, physical_plan, rows, run, text_file, written_lines
 
@@ -136,7 +139,9 @@ def test_connected_components_equal_brute_force(frame):
     assert rows(connectivity.connected_components(frame(varied_graph(), EDGES))) == expected
 
 
-def test_rank_traps_equal_brute_force(frame):
+@pytest.mark.parametrize("small_piece_edges", [1_000, 30], ids=["one search", "several searches"])
+def test_rank_traps_equal_brute_force(frame, monkeypatch, small_piece_edges):
+    monkeypatch.setattr(connectivity, "SMALL_PIECE_EDGES", small_piece_edges)
     nodes, matrix = adjacency(varied_graph())
     reach = reachable(matrix)
     expected = [
@@ -146,6 +151,27 @@ def test_rank_traps_equal_brute_force(frame):
     assert rows(connectivity.rank_traps(frame(varied_graph(), EDGES))) == expected
 
 
+def test_a_long_chain_that_feeds_a_long_cycle_takes_few_hops(frame, monkeypatch):
+    hops, carry = itertools.count(), Links.carry
+
+    def counted_carry(*arguments):
+        assert next(hops) < 100
+        return carry(*arguments)
+
+    monkeypatch.setattr(Links, "carry", counted_carry)
+    edges = [*itertools.pairwise(range(-500, 500)), (499, 0)]
+    expected = [(node, 0, 500) if node >= 0 else (node, node, 1) for node in range(-500, 500)]
+    assert rows(connectivity.strong_components(frame(edges, EDGES))) == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(-2, 9), st.integers(-2, 9)), min_size=1, max_size=25))
+def test_the_search_of_a_small_piece_equals_brute_force(edges):
+    nodes, matrix = adjacency(edges)
+    roots = np.array([strong_component_roots(edges)[node] for node in nodes])
+    assert ((roots[:, None] == roots) == (reachable(matrix) & reachable(matrix).T)).all()
+
+
 def test_dead_end_layers_equal_peeling_them_one_by_one(frame, output):
     remaining, layers = varied_graph(), {}
     nodes = {node for edge in remaining for node in edge}
