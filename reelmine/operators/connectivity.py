@@ -23,7 +23,7 @@ _HOPS_PER_CHECKPOINT = 5
 _HOPS_PER_SEARCH = 25
 _STEPS_PER_MERGE = 5
 # Lengths keep doubling along a cycle, where they mean nothing. This bound keeps them from overflowing.
-_ENDLESS = 1 << 60
+_ENDLESS = 1 << 32
 
 
 def _priority(node: str, attempt: int) -> Column:
@@ -216,7 +216,7 @@ def dead_end_layers(edges: DataFrame) -> DataFrame:
     while True:
         shortcuts = paths.groupBy(F.col("src").alias("node")).agg(
             F.max("dst").alias("next"),
-            F.max("length").alias("next_length"),
+            F.max(F.when(F.col("dst").isNotNull(), F.col("length"))).alias("next_length"),
             F.max("floor").alias("layer"),
             F.min("dst").eqNullSafe(F.max("dst")).alias("is_simple"),
         )

@@ -28,6 +28,13 @@ def varied_graph():
     return [*core, *hub, *paths, (3, 500), (500, 501), (501, 500), (501, 500), (-7, -7)]
 
 
+def branching_dead_ends():
+    """A random graph without cycles, whose paths to the sinks differ in length, beside one cycle."""
+    draw = random.Random(6)
+    edges = [(node, node + draw.randint(1, 40)) for node in range(300) for _ in range(draw.randrange(4))]
+    return [*edges, (-1, -2), (-2, -1)]
+
+
 def adjacency(edges):
     nodes = sorted({node for edge in edges for node in edge})
     matrix = np.zeros((len(nodes), len(nodes)))
@@ -172,8 +179,9 @@ def test_the_search_of_a_small_piece_equals_brute_force(edges):
     assert ((roots[:, None] == roots) == (reachable(matrix) & reachable(matrix).T)).all()
 
 
-def test_dead_end_layers_equal_peeling_them_one_by_one(frame, output):
-    remaining, layers = varied_graph(), {}
+@pytest.mark.parametrize("graph", [varied_graph, branching_dead_ends])
+def test_dead_end_layers_equal_peeling_them_one_by_one(frame, output, graph):
+    remaining, layers = graph(), {}
     nodes = {node for edge in remaining for node in edge}
     for layer in itertools.count(1):
         dead_ends = nodes - layers.keys() - {src for src, _ in remaining}
@@ -181,5 +189,5 @@ def test_dead_end_layers_equal_peeling_them_one_by_one(frame, output):
             break
         layers.update(dict.fromkeys(dead_ends, layer))
         remaining = [edge for edge in remaining if edge[1] not in dead_ends]
-    assert dict(remove_dead_ends(frame(varied_graph(), EDGES), output).rows.collect()) == layers
+    assert dict(remove_dead_ends(frame(graph(), EDGES), output).rows.collect()) == layers
     assert rows(Table(output).read()) == sorted(remaining)
