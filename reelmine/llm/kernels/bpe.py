@@ -83,11 +83,13 @@ class ByteLevelEncoder:
         walls = np.zeros(len(data) + 1, bool)
         walls[offsets] = walls[np.array(specials, np.int64)] = True
 
-        classes, cuts = self._byte_classes(data), walls.copy()
+        classes, octets, cuts = self._byte_classes(data), np.frombuffer(data, np.uint8)[:-1], walls.copy()
         is_space = classes == _SPACE_CLASS
         last_space = is_space[:-1] & ~is_space[1:] & ~walls[1:-1]
-        leads = last_space & (np.frombuffer(data, np.uint8)[:-1] == ord(" "))
-        cuts[1:-1] |= (classes[1:] != classes[:-1]) & ~leads
+        cuts[1:-1] |= (classes[1:] != classes[:-1]) & ~(last_space & (octets == ord(" ")))
+        # The last character of a run of white space is cut off before its first byte.
+        while len(continuing := np.flatnonzero(last_space & (octets >> 6 == 0b10))):
+            last_space[continuing], last_space[continuing - 1] = False, True
         cuts[:-2] |= last_space
         contractions = (match.span() for match in _CONTRACTION.finditer(data))
         endings = [(start, end) for start, end in contractions if cuts[start] and not walls[start + 1 : end].any()]
