@@ -34,7 +34,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     id_list = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
     schema = f"n_words bigint, _hit_words array<int>, _item_ids {id_list}"
     found = docs.withColumns({"hit_words": F.array().cast("array<int>"), "item_ids": F.array().cast(id_list)})
-    merged = {name: F.sort_array(F.array_compact(F.array_union(name, f"_{name}"))) for name in ("hit_words", "item_ids")}
+    lists = ("hit_words", "item_ids")
+    merged = {name: F.sort_array(F.array_compact(F.array_union(name, f"_{name}"))) for name in lists}
 
     checkpoints = Checkpoints(docs.sparkSession)
     for number, part in enumerate(_parts(benchmark, window)):

@@ -12,15 +12,15 @@
 
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmine.llm.bloom import BlockedBloomFilter
 from reelmine.llm.frames import ROW_KEY, annotate, bucket_counts, flat_map, flat_map_groups, with_row_key
 from reelmine.llm.kernels.batches import ROW_BYTES
+from reelmine.llm.kernels.rarity import N_BUCKETS, RarestFirst
 from reelmine.llm.kernels.set_join import TILE, join_tiles
-from reelmine.llm.kernels.shingles import BUCKET_BITS, SHINGLES_PER_SPARE, Similarity
+from reelmine.llm.kernels.shingles import SHINGLES_PER_SPARE, Similarity
 from reelmine.operators.connectivity import connected_components
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted
@@ -90,8 +90,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
 def _members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, fingerprint, n_copies, groups, text)`` of the sets that share a group with another."""
-    counts = bucket_counts(texts, similarity.buckets, 1 << BUCKET_BITS)
-    prefixes = partial(similarity.prefixes, bucket_ranks=np.argsort(np.argsort(counts)).astype(np.uint32))
+    prefixes = partial(similarity.prefixes, order=RarestFirst(bucket_counts(texts, similarity.buckets, N_BUCKETS)))
     scratch = Checkpoints(texts.sparkSession)
     postings = scratch.save(flat_map(texts.dropna().drop("_text_hash"), prefixes, "shingle bigint, doc_id bigint"))
     holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.count("*").alias("n_holders"))

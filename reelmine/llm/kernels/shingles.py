@@ -9,14 +9,12 @@ import pyarrow.compute as pc
 import xxhash
 
 from reelmine.llm.kernels.arrays import offsets_of, owners, ranges, run_offsets
+from reelmine.llm.kernels.rarity import RarestFirst, buckets
 from reelmine.llm.kernels.words import SequenceHashes, Words
 
-BUCKET_BITS = 20
 # A set may disregard one in this many of its shingles when it looks for partners.
 SHINGLES_PER_SPARE = 64
 
-_BELOW_BUCKET = np.uint64(64 - BUCKET_BITS)
-
 
 def _sort_rows(values: np.ndarray, offsets: np.ndarray) -> None:
     for start, end in pairwise(offsets.tolist()):
@@ -61,17 +59,16 @@ class Similarity:
 
     def buckets(self, texts: pa.Array) -> np.ndarray:
         """The bucket of every shingle of every set."""
-        return (self.sets(texts)[0] >> _BELOW_BUCKET).view(np.int64)
+        return buckets(self.sets(texts)[0])
 
-    def prefixes(self, docs: pa.RecordBatch, bucket_ranks: np.ndarray) -> dict:
-        """``(shingle, doc_id)`` for the first shingles of every set when buckets are ordered by rank.
+    def prefixes(self, docs: pa.RecordBatch, order: RarestFirst) -> dict:
+        """``(shingle, doc_id)`` for the first shingles of every set in the order.
 
         A prefix is lengthened by the spares of the set and of its largest possible partner. So linked sets still
         share a shingle after each has disregarded any spares of its choice.
         """
         shingles, offsets = self.sets(docs["text"])
-        buckets = shingles >> _BELOW_BUCKET
-        ranked = shingles ^ (buckets ^ bucket_ranks[buckets.view(np.int64)]) << _BELOW_BUCKET
+        ranked = order(shingles)
         _sort_rows(ranked, offsets)
         sizes = np.diff(offsets)
         spares = sizes // SHINGLES_PER_SPARE + self.partner_sizes(sizes)[1] // SHINGLES_PER_SPARE

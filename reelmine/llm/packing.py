@@ -10,6 +10,7 @@ from reelmine.llm.frames import flat_map
 from reelmine.llm.kernels.best_fit import place_pieces
 from reelmine.llm.kernels.bpe import cut_into_pieces
 from reelmine.llm.token_counts import ENCODING_SLICE_BYTES, load_encoder
+from reelmine.session import shuffle_partitions
 
 # A random shard of this many documents has the corpus's mix of lengths, so it packs about as tightly.
 SHARD_DOCUMENTS = 16_384
@@ -42,8 +43,8 @@ def pack_documents(
 
     piece, payload = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] if keep_ids else []
     sharded = pieces.select(*piece, *payload, F.pmod(F.xxhash64(*piece), F.lit(n_shards)).alias("shard"))
-    ordered = sharded.repartitionById(n_shards, F.col("shard").cast("int"))
-    ordered = ordered.sortWithinPartitions("shard", F.desc("length"), *piece)
+    dealt = sharded.repartitionById(min(n_shards, shuffle_partitions(docs.sparkSession)), F.col("shard").cast("int"))
+    ordered = dealt.sortWithinPartitions("shard", F.desc("length"), *piece)
     schema = StructType([*sharded.schema]).add("sequence_id", "long").add("offset", "long")
     placed = ordered.mapInArrow(partial(place_pieces, capacity=capacity, n_shards=n_shards), schema)
     return placed.select(*piece, "sequence_id", "offset", *payload)

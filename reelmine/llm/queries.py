@@ -65,9 +65,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
     trusted = filtered_join(docs, good.select("doc_id").distinct(), "doc_id", "left_semi")
-    return judge_quality(docs, fit_log_ratios(trusted, docs)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"
-    )
+    judged = judge_quality(docs, fit_log_ratios(trusted, docs))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,12 @@ class SecretRule(NamedTuple):
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal key.
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
@@ -69,6 +74,8 @@ def redacted(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
         kept = F.when(span["start"] < done["end"], done["kept"]).otherwise(F.concat(done["kept"], gap, F.lit(mark)))
         return F.struct(kept.alias("kept"), F.greatest(done["end"], span["end"]).alias("end"))
 
+    def with_rest(done: Column) -> Column:
+        return F.concat(done["kept"], F.substr(text, done["end"] + 1))
+
     nothing = F.struct(F.lit("").alias("kept"), F.lit(0).alias("end"))
-    replaced = F.aggregate(secrets, nothing, after, lambda done: F.concat(done["kept"], F.substr(text, done["end"] + 1)))
-    return F.when(F.size(secrets) > 0, replaced).otherwise(text)
+    return F.when(F.size(secrets) > 0, F.aggregate(secrets, nothing, after, with_rest)).otherwise(text)

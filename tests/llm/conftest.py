@@ -7,9 +7,20 @@ import pytest
 from tokenizers import Tokenizer
 
 from reelmine.llm.token_counts import DEFAULT_TOKENIZER
+from tests.llm.corpus import DOCS
 
 
 @pytest.fixture(scope="session")
 def tokenizer():
     """The default tokenizer, as its own library runs it."""
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
+
+
+@pytest.fixture(scope="session")
+def anonymous(frame):
+    """Build documents with null ids, a ``row`` number, and a further column whose name clashes with a result's."""
+
+    def build(texts, clash):
+        return frame([(None, text, row, "old") for row, text in enumerate(texts)], f"{DOCS}, row int, {clash} string")
+
+    return build

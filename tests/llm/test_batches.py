@@ -1,7 +1,5 @@
 """Cutting batches and texts inside tasks."""
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,7 +49,7 @@ def test_a_kernel_runs_once_even_if_its_result_is_filtered(frame):
 def test_bucket_counts_cover_all_partitions(spark):
     docs = spark.range(0, 30_000, 7, 5).select((F.col("id") % 9_001).cast("string").alias("text"))
     counts = bucket_counts(docs, lambda texts: texts.cast(pa.int64()).to_numpy(), 20_000)
-    assert {bucket: counts[bucket] for bucket in np.flatnonzero(counts)} == Counter(n % 9_001 for n in range(0, 30_000, 7))
+    assert np.array_equal(counts, np.bincount(np.arange(0, 30_000, 7) % 9_001, minlength=20_000))
 
 
 def test_single_spacing_knows_only_ascii_white_space(frame):

@@ -44,7 +44,7 @@ def test_the_search_equals_brute_force(texts, items, window):
 
 
 @pytest.mark.parametrize("part_words", [1_000_000, 250], ids=["one part", "several parts"])
-def test_passages_among_odd_rows(frame, monkeypatch, part_words):
+def test_passages_among_odd_rows(frame, anonymous, monkeypatch, part_words):
     monkeypatch.setattr(decontamination, "PART_WORDS", part_words)
     question, essay = prose(1, 14), prose(2, 330)
     items = [(10, joined(question)), (9, joined(question[2:])), (9, "Déjà vu?"), (3, joined(essay)), (None, "no name")]
@@ -58,7 +58,7 @@ def test_passages_among_odd_rows(frame, monkeypatch, part_words):
         joined(prose(3, 30_000), essay[95:215], prose(4, 500)),
         *ODD_TEXTS,
     ]
-    docs = frame([(None, text, row, "clash") for row, text in enumerate(texts * 2)], f"{DOCS}, row int, item_ids string")
+    docs = anonymous(texts * 2, "item_ids")
     found = decontamination.find_benchmark_passages(docs, frame(items, ITEMS))
     assert "Exchange" not in physical_plan(found)
     expected = [brute_force(text, items, 10) for text in texts] * 2

@@ -55,5 +55,6 @@ def test_sequences_unpack_into_the_documents(frame, tokenizer, monkeypatch):
 
 def test_repeated_rows_and_null_ids_are_each_packed(frame):
     pieces = packing.pack_documents(frame([(1, "a b"), (1, "a b"), (None, None)], DOCS), capacity=4)
-    assert rows(pieces.select("doc_id", "length", "sequence_id", "offset")) == [(None, 1, 1, 3), (1, 3, 0, 0), (1, 3, 1, 0)]
+    placed = rows(pieces.select("doc_id", "length", "sequence_id", "offset"))
+    assert placed == [(None, 1, 1, 3), (1, 3, 0, 0), (1, 3, 1, 0)]
     assert rows(packing.pack_documents(frame([], DOCS))) == []

@@ -20,7 +20,7 @@ def spanish(seed):
 
 
 def documents(frame, docs):
-    return frame([(doc_id, text, lang, len(text or "") or None, "a", "b", None) for doc_id, text, lang in docs], DOCUMENTS)
+    return frame([(*doc, len(doc[1] or "") or None, "a", "b", None) for doc in docs], DOCUMENTS)
 
 
 @pytest.fixture
@@ -30,7 +30,8 @@ def data_dir(frame, tmp_path):
 
 
 def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, frame, data_dir, tokenizer):
-    clean = [(seed, english(seed), "en") for seed in range(10)] + [(seed, spanish(seed), "es") for seed in range(10, 20)]
+    clean = [(seed, english(seed), "en") for seed in range(10)]
+    clean += [(seed, spanish(seed), "es") for seed in range(10, 20)]
     clean += [(20, spanish(20), None), (None, english(21), "en"), (22, english(22, 20_000), "en")]
     letterless = [(30, None, "en"), (31, "", None), (32, "12 34", "es")]
     copies = [(40, english(1), "en"), (41, f"{english(2)} thing", "en"), clean[3], (4, f"{english(4)} thing", "en")]

@@ -36,10 +36,10 @@ def test_measures_equal_brute_force(texts):
     assert list(zip(*(measured[name] for name in MEASURES))) == list(map(brute_force, texts))
 
 
-def test_base_rules_at_their_limits_and_on_odd_rows(frame):
+def test_base_rules_at_their_limits_and_on_odd_rows(anonymous):
     passing = [joined(prose(1, 50)), joined(prose(2, 15) * 2, prose(3, 30)), joined(prose(4, 30_000))]
     texts = [*passing, joined(prose(1, 49)), joined(prose(2, 15) * 2, prose(3, 29)), *ODD_TEXTS] * 2
-    docs = frame([(None, text, row, "clash") for row, text in enumerate(texts)], f"{DOCS}, row int, kept string")
+    docs = anonymous(texts, "kept")
     judged = judge_quality(docs, NO_EVIDENCE, min_log_ratio=0.0).select("row", *MEASURES, "base_failed", "kept")
     assert rows(judged) == [
         (row, *brute_force(text), text not in passing, text in passing) for row, text in enumerate(texts)

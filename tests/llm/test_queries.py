@@ -89,5 +89,6 @@ def test_archived_pages(spark, data_dir):
         payload = (page["html"] or "").encode()
         first = firsts.setdefault(payload, page["page_id"])
         role = ("response", None) if first == page["page_id"] else ("revisit", first)
-        expected.append((page["page_id"], len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *role))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page["page_id"], len(payload), digest, *role))
     assert rows(queries.archived_pages(spark, data_dir)) == expected

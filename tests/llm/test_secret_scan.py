@@ -13,11 +13,10 @@ from reelmine.llm.trigram_query import ANY_TEXT, trigram_query
 from tests.helpers import rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, joined, prose
 
+FORMS = st.sampled_from(["{}{}", "(?:{}|{})", "({})?{}", "(?:{})+{}", "(?:{})*{}", "(?i:{}){}"])
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "ab", "abc", "cab", "é", "[ab]", "[^a]", "[a-c]", ".", r"\b", "(?=ab)", "(?!ab)"]),
-    lambda parts: st.builds(
-        str.format, st.sampled_from(["{}{}", "(?:{}|{})", "({})?{}", "(?:{})+{}", "(?:{})*{}", "(?i:{}){}"]), parts, parts
-    ),
+    lambda parts: st.builds(str.format, FORMS, parts, parts),
     max_leaves=6,
 )
 
@@ -41,7 +40,7 @@ def test_only_texts_with_all_trigrams_of_some_alternative_are_candidates():
     assert [kind for kind, query in queries.items() if query == ANY_TEXT] == ["hex"]
 
 
-def test_spans_count_code_points_and_failing_matches_are_dropped(frame):
+def test_spans_count_code_points_and_failing_matches_are_dropped(frame, anonymous):
     long = joined(prose(1, 30_000))
     cases = [
         ("😀 Api_Key' : \"abc+/=\"", [("assign", 2, 20)]),
@@ -56,12 +55,13 @@ def test_spans_count_code_points_and_failing_matches_are_dropped(frame):
         (f"{long} passwd=123456", [("assign", len(long) + 1, len(long) + 14)]),
         *((text, []) for text in ODD_TEXTS),
     ] * 2
-    docs = frame([(None, text, row, "clash") for row, (text, _) in enumerate(cases)], f"{DOCS}, row int, secrets string")
-    assert [secrets for _, secrets in rows(find_secrets(docs).select("row", "secrets"))] == [spans for _, spans in cases]
+    texts, spans = zip(*cases)
+    assert rows(find_secrets(anonymous(texts, "secrets")).select("row", "secrets")) == list(enumerate(spans))
     assert rows(find_secrets(frame([], DOCS))) == []
 
 
 def test_overlapping_spans_get_one_mark(frame):
     texts = [f"é secret={'f' * 24} and 😀 {'0' * 30}", "nothing", None]
-    cleaned = find_secrets(frame(enumerate(texts), DOCS)).select("doc_id", redacted(F.col("text"), F.col("secrets"), "#"))
+    scanned = find_secrets(frame(enumerate(texts), DOCS))
+    cleaned = scanned.select("doc_id", redacted(F.col("text"), F.col("secrets"), "#"))
     assert rows(cleaned) == [(0, "é # and 😀 #"), (1, "nothing"), (2, None)]

@@ -27,9 +27,9 @@ def test_ids_equal_those_of_the_library(tokenizer, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
-def test_counts_of_odd_rows(frame, tokenizer):
+def test_counts_of_odd_rows(frame, anonymous, tokenizer):
     texts = [*ODD_TEXTS, "it's  a <|endoftext|> ", joined(prose(1, 30_000))] * 2
-    docs = frame([(None, text, row, "clash") for row, text in enumerate(texts)], f"{DOCS}, row int, n_tokens string")
+    docs = anonymous(texts, "n_tokens")
     assert rows(count_tokens(docs).select("row", "n_bytes", "n_tokens")) == [
         (row, len((text or "").encode()), len(tokenizer.encode(text or ""))) for row, text in enumerate(texts)
     ]

@@ -34,7 +34,8 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(frame):
 
 def test_spellings_of_one_page_have_one_canonical_url(frame):
     spellings = ["http://a.example/p?a=1&b=2", "HTTPS://user:pw@WWW.A.example.:443/p/?b=2&&gclid=7&a=1#part"]
-    assert set(rows(frame(zip(spellings), "url string").select(canonical_url(F.col("url"))))) == {("a.example/p?a=1&b=2",)}
+    canonical = frame(zip(spellings), "url string").select(canonical_url(F.col("url")))
+    assert rows(canonical) == [("a.example/p?a=1&b=2",)] * 2
 
 
 def test_the_filter_passes_all_its_keys_and_few_others_without_a_shuffle(spark):
@@ -47,7 +48,8 @@ def test_the_filter_passes_all_its_keys_and_few_others_without_a_shuffle(spark):
 @pytest.mark.usefixtures("hot_keys")
 def test_false_positives_of_a_full_filter_are_removed_by_the_hash_join(frame, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
-    pages = [(number, f"http://example.net/{number}") for number in range(1_500)] + [(None, "http://example.net/0")] * 900
+    pages = [(number, f"http://example.net/{number}") for number in range(1_500)]
+    pages += [(None, "http://example.net/0")] * 900
     judged = judge_urls(frame(pages, PAGES), frame(pages[:1_500:2], PAGES))
     assert "ShuffledHashJoin" in physical_plan(judged)
     expected = [(None, "block")] * 900 + [(number, "allow" if number % 2 else "block") for number in range(1_500)]
