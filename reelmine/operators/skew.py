@@ -1,72 +1,85 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.session import fits_broadcast, shuffle_partitions
 
-# A key with more rows than this is spread over all partitions of a join.
+# A key with no more rows than this is never split, and a larger one is split into parts of about this size.
 HOT_KEY_ROWS = 250_000
-# Any key beyond the largest thousand holds under a thousandth of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 1_000
 
 
 @dataclass(frozen=True)
 class Salting:
-    """How the two sides of a many-to-one join are prepared so that its hot keys are split."""
+    """How the two sides of a many-to-one join are prepared so that its hot keys are split.
+
+    ``hot_keys`` has the columns ``_hot_key`` and ``_n_salts``, and is None if no key is hot.
+    """
 
     key: str
-    hot_keys: list[Any]
-    n_salts: int
+    hot_keys: DataFrame | None
 
     @classmethod
     def for_facts(cls, facts: DataFrame, key: str, n_rows: int | None = None) -> "Salting":
-        """Find the hot keys of the join's large side, in one aggregation over its key column.
+        """Find the hot keys of the join's large side in one aggregation, which a small ``n_rows`` makes needless.
 
-        If the caller knows ``n_rows``, a key is hot only if it also fills half an average partition.
+        Every key that fills half an average partition is found. There cannot be more such keys than twice the
+        number of partitions, which bounds the table that is broadcast.
         """
-        n_partitions = shuffle_partitions(facts.sparkSession)
-        tolerated = max(HOT_KEY_ROWS, (n_rows or 0) // (2 * n_partitions))
-        if n_rows is not None and n_rows <= tolerated:
-            return cls(key, [], 1)
-        hot = facts.groupBy(key).count().where(F.col("count") > tolerated)
-        largest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        return cls(key, [row[key] for row in largest], 4 * n_partitions)
+        if n_rows is not None and n_rows <= HOT_KEY_ROWS:
+            return cls(key, None)
+        n_partitions, count = shuffle_partitions(facts.sparkSession), F.col("count")
+        large = facts.groupBy(F.col(key).alias("_hot_key")).count().where(count > HOT_KEY_ROWS)
+        if n_rows is not None:
+            large = large.where(count > n_rows // (2 * n_partitions))
+        n_salts = F.least(F.ceil(count / HOT_KEY_ROWS), F.lit(4 * n_partitions)).cast("int").alias("_n_salts")
+        hot = large.orderBy(count.desc()).limit(2 * n_partitions).select("_hot_key", n_salts).toArrow()
+        return cls(key, facts.sparkSession.createDataFrame(hot) if len(hot) else None)
 
     @property
     def join_keys(self) -> list[str]:
         """The columns to join on. Without hot keys there is no salt, and so no cost."""
-        return [self.key, "_salt"] if self.hot_keys else [self.key]
+        return [self.key] if self.hot_keys is None else [self.key, "_salt"]
 
     def scatter(self, facts: DataFrame) -> DataFrame:
-        """Give every row of a hot key one of the salts."""
-        if not self.hot_keys:
+        """Give every row of a hot key one of that key's salts."""
+        if self.hot_keys is None:
             return facts
         # The partition id separates even identical rows; the values separate the rows of one partition.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(self.n_salts))
-        key = F.col(self.key)
-        return facts.withColumn("_salt", F.when(key.isNull() | key.isin(self.hot_keys), salt).otherwise(0))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.col("_n_salts"))
+        return self._with_salt_count(facts).withColumn("_salt", salt).drop("_n_salts")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the row of every hot key once per salt."""
-        if not self.hot_keys:
+        if self.hot_keys is None:
             return lookup
-        last_salt = F.when(F.col(self.key).isin(self.hot_keys), self.n_salts - 1).otherwise(0)
-        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        salts = F.sequence(F.lit(0), F.col("_n_salts") - 1)
+        return self._with_salt_count(lookup).withColumn("_salt", F.explode(salts)).drop("_n_salts")
+
+    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
+        is_hot = F.col(self.key).eqNullSafe(F.col("_hot_key"))
+        joined = rows.drop(*self.hot_keys.columns).join(F.broadcast(self.hot_keys), is_hot, "left")
+        return joined.drop("_hot_key").fillna(1, ["_n_salts"])
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    probe: DataFrame | Salting | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a table with one row per ``key``: inner, left, left_semi or left_anti.
 
-    A lookup table of checked size is broadcast. A larger one is joined by shuffle, with the hot keys
-    salted. If ``facts`` is costly to compute, ``probe`` names a cheaper table with the same hot keys.
+    A lookup table of checked size is broadcast. A larger one is joined by shuffle, with the hot keys salted
+    and ``strategy`` as a join hint. Finding the hot keys takes a pass over ``facts``, unless ``probe`` is a
+    cheaper table with the same ones, or a :class:`Salting` found earlier.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    salting = Salting.for_facts(facts if probe is None else probe, key)
-    return salting.scatter(facts).join(salting.replicate(lookup), salting.join_keys, how).drop("_salt")
+    salting = probe if isinstance(probe, Salting) else Salting.for_facts(facts if probe is None else probe, key)
+    copies = salting.replicate(lookup).hint(strategy) if strategy else salting.replicate(lookup)
+    return salting.scatter(facts).join(copies, salting.join_keys, how).drop("_salt")
