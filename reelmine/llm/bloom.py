@@ -51,7 +51,7 @@ class BlockedBloomFilter:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is certainly not, without a shuffle."""
-        located = rows.withColumn("_block", _block(self.key, self.n_blocks))
+        located = rows.drop(*_LANES).withColumn("_block", _block(self.key, self.n_blocks))
         probed = located.join(F.broadcast(self.blocks), "_block", "left")
         tests = (F.col(name).bitwiseAND(bit) != 0 for name, bit in _bits(self.key).items())
         possible = F.coalesce(reduce(operator.and_, tests), F.lit(False))
@@ -64,5 +64,5 @@ def filtered_join(
     """An exact inner, left or left_semi :func:`lookup_join` that most rows without a partner bypass."""
     lookup, n_keys = materialize_counted(lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType)))
     possible, absent = BlockedBloomFilter.of(lookup, key, n_keys).split(rows)
-    joined = lookup_join(possible, lookup.hint("shuffle_hash"), key, how, rows if probe is None else probe)
+    joined = lookup_join(possible, lookup, key, how, rows if probe is None else probe, strategy="shuffle_hash")
     return joined.unionByName(absent, allowMissingColumns=True) if how == "left" else joined
