@@ -6,10 +6,8 @@ true size by which to choose joins. Each application works in a folder of its ow
 """
 
 import atexit
-import functools
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
@@ -21,21 +19,23 @@ from pyspark.sql import functions as F
 from reelmine.sources.files import Location
 
 _application_folders: dict[str, str] = {}
+_local_folder: str | None = None
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-@functools.cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="reelmine-")
+def use_local_folder(path: str) -> None:
+    """Name the scratch folder of sessions that run in one process and have no checkpoint folder."""
+    global _local_folder
+    _local_folder = path
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
+    """The session's checkpoint folder. A cluster must have one; a local session falls back on its warehouse."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
-        return _local_folder()
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return _local_folder or spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
@@ -67,6 +67,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _observed(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items())), observation
+
+
+def _save(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def save_measured(rows: DataFrame, folder: Location, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Write ``rows`` to a new folder. Return them as read from there, and aggregates taken during the write."""
+    observed, observation = _observed(rows, aggregates)
+    return _save(observed, folder), observation.get
+
+
 class Checkpoints:
     """The successive states of a loop. Saving a state removes the one before it."""
 
@@ -77,16 +93,15 @@ class Checkpoints:
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read from the written table."""
         folder = new_folder(self._spark)
-        rows.write.parquet(folder.path)
+        saved = _save(rows, folder)
         self.discard()
         self._latest = folder
-        return self._spark.read.schema(rows.schema).parquet(folder.path)
+        return saved
 
     def save_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like :meth:`save`, and also return aggregates that are taken during the write."""
-        observation = Observation()
-        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return self.save(rows.observe(observation, *named)), observation.get
+        observed, observation = _observed(rows, aggregates)
+        return self.save(observed), observation.get
 
     def save_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Like :meth:`save`, and also return the number of rows."""

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,7 +22,13 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Many tests run the same small plans, which then need not be compiled again.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+    }
     # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):
         session = build_session("reelmine tests", master="local[*]", settings=settings)
@@ -83,6 +90,23 @@ def hot_keys(setting, monkeypatch):
     monkeypatch.setattr("reelmine.operators.skew.HOT_KEY_ROWS", 5)
 
 
+@pytest.fixture
+def on_write(monkeypatch):
+    """Have a function called with every DataFrame that is about to be written, and collect what it returns."""
+
+    def watch(inspect):
+        results, start_writing = [], DataFrameWriter.__init__
+
+        def inspected(writer, rows):
+            results.append(inspect(rows))
+            start_writing(writer, rows)
+
+        monkeypatch.setattr(DataFrameWriter, "__init__", inspected)
+        return results
+
+    return watch
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make the next commit to a table fail, after its rows are written."""
