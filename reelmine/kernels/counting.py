@@ -8,6 +8,8 @@ import pyarrow as pa
 # The length of the largest temporary array that one vectorised step aims for.
 STEP_SIZE = 2_000_000
 _WORD_BITS = 64
+# Counting a pair costs about as much as this many lookups in a bitmap.
+_LOOKUPS_PER_PAIR = 8
 
 PAIR_SCHEMA = pa.schema({"movie_id": pa.int64(), "other_movie_id": pa.int64(), "support": pa.int64()})
 
@@ -16,54 +18,71 @@ def _bits(positions: np.ndarray) -> np.ndarray:
     return np.uint64(1) << (positions % _WORD_BITS).astype(np.uint64)
 
 
-def in_large_steps(batches: Iterable[pa.ListArray]) -> Iterator[pa.ListArray]:
-    """Join batches of baskets until they list about ``STEP_SIZE`` movies, so that more counts combine."""
+def _bitmaps(rows: np.ndarray, positions: np.ndarray, n_rows: int, n_words: int) -> np.ndarray:
+    bitmaps = np.zeros((n_rows, n_words), np.uint64)
+    np.bitwise_or.at(bitmaps, (rows, positions // _WORD_BITS), _bits(positions))
+    return bitmaps
+
+
+def in_large_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join batches until they list about ``STEP_SIZE`` ``movie_ids``, so that more counts combine."""
     pending, n_listed = [], 0
-    for baskets in batches:
-        pending.append(baskets)
-        n_listed += len(baskets.flatten())
+    for batch in batches:
+        pending.append(batch)
+        n_listed += len(batch["movie_ids"].flatten())
         if n_listed >= STEP_SIZE:
-            yield pa.concat_arrays(pending)
+            yield pa.concat_batches(pending)
             pending, n_listed = [], 0
     if pending:
-        yield pa.concat_arrays(pending)
+        yield pa.concat_batches(pending)
 
 
-def cooccurrences(baskets: pa.ListArray, n_anchors: np.ndarray, minimum: int) -> Iterator[pa.RecordBatch]:
-    """Yield the cells of at least ``minimum`` in some rows of the movie co-occurrence matrix.
+def cooccurrences(baskets: pa.ListArray, n_rows: np.ndarray, minimum: int | np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Yield the cells of the movie co-occurrence matrix that reach the ``minimum`` of their row's movie.
 
-    All baskets list their distinct movies in the same order. The first ``n_anchors`` movies of a
-    basket are the matrix rows to compute, and each meets the movies that follow it.
+    Each of a basket's first ``n_rows`` movies meets all movies after those. If there are none, it meets the
+    movies that follow it, which all baskets list in the same order. ``minimum`` may have a value per listed movie.
 
-    The longest baskets, fewer than ``minimum`` of them, cannot make a pair frequent by themselves.
-    They are therefore not multiplied out, but looked up for the pairs that the others contain.
+    A movie's longest baskets, fewer than its minimum, cannot make a cell reach it by themselves. Where it
+    pays, they are not multiplied out but looked up, in bitmaps, for the cells that its other baskets fill.
     """
     lengths = baskets.value_lengths().to_numpy()
     encoded = baskets.flatten().dictionary_encode()
     movies, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
-    basket_of = np.repeat(np.arange(len(lengths)), lengths)
-    n_following = np.cumsum(lengths)[basket_of] - np.arange(len(codes)) - 1
-
-    longest = np.argsort(-lengths)[: min(minimum - 1, _WORD_BITS)]
-    basket_bit = np.zeros(len(lengths), np.uint64)
-    basket_bit[longest] = _bits(np.arange(len(longest)))
-    in_longest = np.zeros(len(movies), np.uint64)
-    looked_up = basket_bit[basket_of] != 0
-    np.bitwise_or.at(in_longest, codes[looked_up], basket_bit[basket_of[looked_up]])
-
-    anchors = np.flatnonzero(~looked_up & (n_following >= (lengths - n_anchors)[basket_of]))
-    anchors = anchors[np.argsort(codes[anchors])]
-    step_of_movie = np.bincount(codes[anchors], n_following[anchors]).cumsum() // STEP_SIZE
+    minima = np.zeros(len(movies), np.int64)
+    minima[codes] = minimum
+    basket_of, positions = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(codes))
+    ends, n_columns = np.cumsum(lengths)[basket_of], (lengths - n_rows)[basket_of]
+    n_partners = np.where(n_columns > 0, n_columns, ends - positions - 1)
+    length_ranks = np.argsort(np.argsort(-lengths))[basket_of]
+
+    anchors = np.flatnonzero(positions < ends - n_columns)
+    anchors = anchors[np.argsort(codes[anchors] * len(lengths) + length_ranks[anchors])]
+    is_spare = np.arange(1, len(anchors) + 1) - np.searchsorted(codes[anchors], codes[anchors]) < minima[codes[anchors]]
+    n_words = _cheapest_bitmap_width(length_ranks[anchors], n_partners[anchors], is_spare, len(movies))
+    is_spare &= length_ranks[anchors] < n_words * _WORD_BITS
+    spares, anchors, long = anchors[is_spare], anchors[~is_spare], length_ranks < n_words * _WORD_BITS
+    spared = _bitmaps(codes[spares], length_ranks[spares], len(movies), n_words)
+    held = _bitmaps(codes[long], length_ranks[long], len(movies), n_words)
+
+    step_of_movie = np.bincount(codes[anchors], n_partners[anchors]).cumsum() // STEP_SIZE
     for step in np.split(anchors, np.flatnonzero(np.diff(step_of_movie[codes[anchors]])) + 1):
-        spans = n_following[step]
-        partners = np.repeat(step + 1 - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
-        cells = np.repeat(codes[step] * len(movies), spans) + codes[partners]
-        cells, support = np.unique(cells, return_counts=True)
+        spans = n_partners[step]
+        partners = np.repeat(ends[step] - np.cumsum(spans), spans) + np.arange(spans.sum())
+        cells, support = np.unique(np.repeat(codes[step] * len(movies), spans) + codes[partners], return_counts=True)
         row, column = np.divmod(cells, len(movies))
-        support += np.bitwise_count(in_longest[row] & in_longest[column])
-        kept = support >= minimum
-        ends = movies[row[kept]], movies[column[kept]]
-        yield pa.record_batch([np.minimum(*ends), np.maximum(*ends), support[kept]], schema=PAIR_SCHEMA)
+        for word in range(n_words):
+            support += np.bitwise_count(spared[row, word] & held[column, word])
+        kept = support >= minima[row]
+        pairs = movies[row[kept]], movies[column[kept]]
+        yield pa.record_batch([np.minimum(*pairs), np.maximum(*pairs), support[kept]], schema=PAIR_SCHEMA)
+
+
+def _cheapest_bitmap_width(length_ranks: np.ndarray, n_pairs: np.ndarray, is_spare: np.ndarray, n_movies: int) -> int:
+    """Each further word of bitmap spares the pairs of 64 more baskets, but must be read for all that remain."""
+    spared = np.bincount(length_ranks[is_spare] // _WORD_BITS + 1, n_pairs[is_spare], minlength=1).cumsum()
+    widths = np.arange(min(len(spared), STEP_SIZE // max(n_movies, 1) + 2))
+    return int(np.argmin((n_pairs.sum() - spared[widths]) * (_LOOKUPS_PER_PAIR + widths) + n_movies * widths))
 
 
 def containment_counts(baskets: pa.ListArray, movies: np.ndarray, itemsets: np.ndarray) -> np.ndarray:
@@ -77,9 +96,35 @@ def containment_counts(baskets: pa.ListArray, movies: np.ndarray, itemsets: np.n
     codes = np.searchsorted(movies, listed).clip(max=len(movies) - 1)
     known = movies[codes] == listed
     n_words = len(baskets) // _WORD_BITS + 1
-    bitmaps = np.zeros((len(movies), n_words), np.uint64)
-    np.bitwise_or.at(bitmaps, (codes[known], basket_of[known] // _WORD_BITS), _bits(basket_of[known]))
+    bitmaps = _bitmaps(codes[known], basket_of[known], len(movies), n_words)
 
     steps = np.array_split(itemsets, itemsets.size * n_words // STEP_SIZE + 1)
     common = (np.bitwise_and.reduce(bitmaps[step.T]) for step in steps)
     return np.concatenate([np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in common])
+
+
+def ordered_counts(histories: pa.ListArray, times: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+    """How many histories have the movies of each row of ``sequences`` at strictly increasing ``times``.
+
+    A history lists a movie once. A sequence is tried only on the histories that have its rarest movie.
+    """
+    listed = histories.flatten().to_numpy()
+    movies, codes = np.unique(np.append(listed, sequences), return_inverse=True)
+    codes, wanted = codes[: len(listed)], codes[len(listed) :].reshape(sequences.shape)
+    keys = codes << 32 | np.repeat(np.arange(len(histories)), histories.value_lengths().to_numpy())
+    order = np.argsort(keys)
+    keys, times, n_holders = keys[order], times[order], np.bincount(codes, minlength=len(movies))
+    rarest, ends = wanted[np.arange(len(wanted)), n_holders[wanted].argmin(axis=1)], np.cumsum(n_holders)
+
+    counts = np.zeros(len(sequences), np.int64)
+    for step in np.split(np.arange(len(wanted)), np.flatnonzero(np.diff(n_holders[rarest].cumsum() // STEP_SIZE)) + 1):
+        spans = n_holders[rarest[step]]
+        holders = keys[np.repeat(ends[rarest[step]] - np.cumsum(spans), spans) + np.arange(spans.sum())] & 0xFFFFFFFF
+        tried, latest = np.repeat(step, spans), np.iinfo(np.int64).min
+        for column in wanted.T:
+            sought = column[tried] << 32 | holders
+            slots = np.searchsorted(keys[:-1], sought)
+            follows = (keys[slots] == sought) & (times[slots] > latest)
+            tried, holders, latest = tried[follows], holders[follows], times[slots[follows]]
+        counts += np.bincount(tried, minlength=len(counts))
+    return counts

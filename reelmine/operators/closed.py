@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.baskets import without_repeats
 from reelmine.operators.itemsets import frequent, itemset_supports, movie_supports, union_levels
-from reelmine.operators.pairs import both_directions, frequent_pairs, trim_baskets
+from reelmine.operators.pairs import both_directions, frequent_pairs, tile_baskets
 from reelmine.sources.scratch import materialize, materialize_measured
 
 
@@ -19,8 +19,8 @@ def closed_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
     """``(movie_ids, support, is_maximal)``, where supports count baskets and no maximal set has a frequent superset."""
     baskets = without_repeats(baskets)
     movies = materialize(frequent(movie_supports(baskets), min_support))
-    trimmed = trim_baskets(baskets, movies, min_support)
-    pairs = materialize(frequent_pairs(trimmed)).select(both_directions("core", "movie_id"), "support")
+    tiled = tile_baskets(baskets, movies, min_support)
+    pairs = materialize(frequent_pairs(tiled)).select(both_directions("core", "movie_id"), "support")
     partners = pairs.groupBy("core").agg(F.collect_list("movie_id").alias("partners"))
 
     seeds = movies.withColumnRenamed("movie_id", "core").withColumn("seed", F.array("core"))
@@ -34,7 +34,7 @@ def closed_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
             return union_levels(levels)
         seeds = _next_seeds(closed)
         trials = _trials(seeds, partners)
-        supports = itemset_supports(trimmed.in_place_of(baskets), trials.select("movie_ids").distinct())
+        supports = itemset_supports(tiled.in_place_of(baskets), trials.select("movie_ids").distinct())
         extensions = trials.join(frequent(supports, min_support), "movie_ids")
 
 

@@ -1,8 +1,9 @@
-"""Keeping frequent itemsets exact as baskets arrive (Cheung et al., "FUP", 1996).
+"""Keeping frequent itemsets exact as baskets arrive.
 
-A set that fell short before can only become frequent if the new baskets make up the difference. So
-the new baskets are mined, and the old ones are searched only for the few sets that pass this test
-and whose earlier support is not on record.
+A set that fell short before can only become frequent if the new baskets make up the difference. For a
+large delivery, :func:`refresh_supports` mines the new baskets and searches the old ones only for the few
+sets that pass this test (Cheung et al., "FUP", 1996). In a small batch nearly every set would pass it, so
+:func:`track_supports` puts the search off and keeps an upper bound instead (Manku and Motwani, 2002).
 """
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,11 @@ from reelmine.operators.itemsets import (
     next_candidates,
     union_levels,
 )
-from reelmine.operators.pairs import frequent_pairs, trim_baskets
+from reelmine.operators.pairs import frequent_pairs, tile_baskets
 from reelmine.sources.scratch import materialize, materialize_counted
 
+TRACKED_COLUMNS = "movie_ids array<bigint>, support bigint, unseen bigint"
+
 
 def refresh_supports(
     known: DataFrame,
@@ -33,15 +36,14 @@ def refresh_supports(
     """``(movie_ids, support_before, support)`` of every known set and every set that is now frequent.
 
     ``known`` holds the true supports in ``history`` of at least all sets that reach ``old_minimum``.
-    The result also has the near misses that had to be counted. A caller that keeps them as known
-    spares later calls the search of the history for them.
+    The result also has the near misses that had to be counted.
     """
     if new_minimum < old_minimum:
         raise ValueError("a lower minimum support needs the history to be mined again")
     needed = new_minimum - old_minimum + 1
     levels: list[DataFrame] = []
     for size in range(1, max_size + 1):
-        recorded = known.where(F.size("movie_ids") == size)
+        recorded = _of_size(known, size)
         now_frequent = [frequent(level, new_minimum) for level in levels]
         promising = _promising(arrivals, size, needed, now_frequent)
         newcomers, n_newcomers = materialize_counted(promising.join(recorded, "movie_ids", "left_anti"))
@@ -60,12 +62,42 @@ def refresh_supports(
     return union_levels(levels)
 
 
+def track_supports(tracked: DataFrame, arrivals: DataFrame, *, old_floor: int, new_floor: int) -> DataFrame:
+    """Add baskets to the movies and pairs whose support may exceed a floor, without reading earlier baskets.
+
+    A tracked set's true support lies between ``support`` and ``support + unseen``, and that of any other set is
+    at most the floor. Given that for ``old_floor``, the result has it for ``new_floor``.
+    """
+
+    def with_added(added: DataFrame, size: int) -> DataFrame:
+        both = _of_size(tracked, size).join(added.toDF("movie_ids", "added"), "movie_ids", "full")
+        filled = both.fillna({"support": 0, "added": 0, "unseen": old_floor})
+        summed = filled.select("movie_ids", (F.col("support") + F.col("added")).alias("support"), "unseen")
+        return summed.where(F.col("support") + F.col("unseen") > new_floor)
+
+    movies = materialize(with_added(as_itemsets(movie_supports(arrivals)), 1))
+    promising = _promising(arrivals, 2, new_floor - old_floor + 1, [movies])
+    added = promising.unionByName(itemset_supports(arrivals, _of_size(tracked, 2))).distinct()
+    return movies.unionByName(with_added(added, 2))
+
+
+def settle_supports(tracked: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The tracked sets with nothing ``unseen`` any more, given all the baskets so far."""
+    uncertain = tracked.where(F.col("unseen") > 0)
+    counted = union_levels(_supports(baskets, _of_size(uncertain, size), size) for size in (1, 2))
+    return tracked.where(F.col("unseen") == 0).unionByName(counted.withColumn("unseen", F.lit(0)))
+
+
+def _of_size(itemsets: DataFrame, size: int) -> DataFrame:
+    return itemsets.where(F.size("movie_ids") == size)
+
+
 def _promising(arrivals: DataFrame, size: int, needed: int, smaller_levels: list[DataFrame]) -> DataFrame:
     """The sets that gain at least ``needed`` support and are made of smaller sets that are frequent."""
     if size == 1:
         return as_itemsets(frequent(movie_supports(arrivals), needed))
     if size == 2:
-        return as_itemsets(frequent_pairs(trim_baskets(arrivals, as_movies(smaller_levels[0]), needed)))
+        return as_itemsets(frequent_pairs(tile_baskets(arrivals, as_movies(smaller_levels[0]), needed)))
     return frequent(itemset_supports(arrivals, next_candidates(smaller_levels[-1])), needed)
 
 

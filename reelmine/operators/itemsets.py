@@ -18,15 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.counting import containment_counts
-from reelmine.operators.pairs import basket_members, frequent_pairs, trim_baskets
+from reelmine.operators.pairs import basket_members, frequent_pairs, tile_baskets
 from reelmine.operators.ranking import number_rows
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize, materialize_counted
 
 # Up to this many candidates are sent to every task; more are joined with the baskets.
 MAX_BROADCAST_CANDIDATES = 100_000
-# How often a preview's sample should hold a set at the threshold. The standard error is then 3%.
-PREVIEW_SUPPORT = 1_000
 
 
 @dataclass(frozen=True)
@@ -197,14 +195,14 @@ def itemset_levels(
     if finished and finished[-1].isEmpty():
         return
     levels = list(finished)
-    trimmed = cache(lambda: trim_baskets(baskets, as_movies(levels[0]), min_support))
+    tiled = cache(lambda: tile_baskets(baskets, as_movies(levels[0]), min_support))
 
     def counted(size: int) -> DataFrame:
         if size == 1:
             return as_itemsets(movie_supports(baskets))
         if size == 2:
-            return as_itemsets(frequent_pairs(trimmed()))
-        searched = trimmed().in_place_of(baskets).where(F.size("movie_ids") >= size)
+            return as_itemsets(frequent_pairs(tiled()))
+        searched = tiled().in_place_of(baskets).where(F.size("movie_ids") >= size)
         return itemset_supports(searched, next_candidates(levels[-1]))
 
     for size in itertools.islice(itertools.count(1), len(levels), max_size):
@@ -225,17 +223,3 @@ def candidate_supports(baskets: DataFrame, min_support: int, max_size: int) -> D
     levels = list(itemset_levels(baskets, min_support, max_size - 1))
     candidates = extend_itemsets(union_levels(levels), as_movies(levels[0]))
     return itemset_supports(baskets, candidates).withColumn("is_frequent", F.col("support") >= min_support)
-
-
-def preview_itemsets(baskets: DataFrame, min_support: int, max_size: int, seed: int = 0) -> DataFrame:
-    """Estimate the frequent itemsets from a sample (Toivonen, 1996).
-
-    The sample is just large enough to hold a set at the threshold ``PREVIEW_SUPPORT`` times, so for a
-    relative threshold its size does not grow with the data. Smaller inputs are mined exactly.
-    """
-    fraction = PREVIEW_SUPPORT / min_support
-    if fraction >= 1:
-        return frequent_itemsets(baskets, min_support, max_size)
-    sample = materialize(baskets.sample(fraction=fraction, seed=seed))
-    found = frequent_itemsets(sample, math.ceil(min_support * fraction), max_size)
-    return found.withColumn("support", F.round(F.col("support") / fraction).cast("bigint"))

@@ -1,220 +1,193 @@
 """Exact counts of the movie pairs that baskets share, without a row for each pair in a basket.
 
-The counts form a sparse movie-by-movie matrix, which Spark computes in parts:
-
-* Ordinary movies are hashed into bands. A basket is sent once to each band that it touches, so a
-  band's task sees the whole of its matrix rows and returns only the cells that reach the minimum.
-  These are the group-dependent transactions of Li et al., "PFP: Parallel FP-Growth" (2008).
-* A popular movie would make its band too large, so it has none. Its pairs with ordinary movies are
-  counted in their bands. Pairs of two popular movies are counted where the baskets lie, and summed.
-* Giant baskets, fewer of them than the minimum support, cannot make a pair frequent by themselves.
-  They are never gathered. Each movie has one bit per giant instead, and the bits that two movies
-  share are added to the pairs found elsewhere. A giant so costs its length, not the square of it.
+The counts form a sparse movie-by-movie matrix. Movies are hashed into blocks, which cuts the matrix into
+*tiles* and every basket, however long, into pieces. A tile's task receives from each basket just the two
+pieces that concern it, its *share*, and so sees its cells whole and returns only those that matter. A movie
+is copied once per block that its basket touches, so the shuffle grows at most with the square root of the
+number of tiles.
+
+Popular movies have blocks of their own. A tile of two such blocks would receive a large part of all
+baskets, so its pairs are counted where the baskets lie, and summed.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmine.kernels.counting import PAIR_SCHEMA, cooccurrences, in_large_steps
 from reelmine.operators.skew import lookup_join
+from reelmine.session import shuffle_partitions
 from reelmine.sources.scratch import materialize, materialize_measured
 
 # A movie with more occurrences than this is popular.
 POPULAR_SUPPORT = 100_000
-# A basket with more movies than this is a giant, unless trimming is sure to shorten it.
-GIANT_LENGTH = 20_000
-# The number of movie ids that the task of one band should receive.
-BAND_SIZE = 4_000_000
+# The number of movie ids that the task of one tile should receive.
+TILE_SIZE = 4_000_000
 # Up to this many frequent movies are listed in the filter expression; more are joined.
 MAX_LISTED_MOVIES = 10_000
 
-_MAX_GIANTS = 63
 _MIN_MOVIES_PER_TASK = 50_000
-_PAIR_COLUMNS = "movie_id bigint, other_movie_id bigint, support bigint"
 
 
 @dataclass(frozen=True)
-class TrimmedBaskets:
-    """Baskets cut down to their frequent movies, ready for finding the pairs that reach ``min_support``.
+class TiledBaskets:
+    """Baskets cut down to their frequent movies and dealt to tiles, for finding the pairs of ``min_support``.
 
-    ``rows`` has the distinct movies of each basket with two or more in the arrays ``popular`` and
-    ``ordinary``, whose total lengths are ``n_popular`` and ``n_ordinary``. The ``n_giants`` giants are
-    not among the rows but in ``giant_bits (movie_id, bits)``.
+    A row of ``shares`` has the ``row_block`` and ``column_block`` of its tile. The first ``n_rows`` of its
+    ``movie_ids`` are the piece in the row block, and any others that in the column block. Blocks from
+    ``n_blocks`` on hold the popular movies.
     """
 
-    rows: DataFrame
+    shares: DataFrame
+    n_blocks: int
+    has_popular: bool
     min_support: int
-    n_popular: int
-    n_ordinary: int
-    n_giants: int = 0
-    giant_bits: DataFrame | None = None
-
-    def in_place_of(self, baskets: DataFrame) -> DataFrame:
-        """What to search for larger sets: the trimmed baskets, or the original ones if giants were left out."""
-        return baskets if self.n_giants else self.rows.select(F.concat("ordinary", "popular").alias("movie_ids"))
+    trimmed: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        if self.min_support < 1:
+            raise ValueError(f"the minimum support must be at least 1, not {self.min_support}")
 
-def trim_baskets(baskets: DataFrame, frequent: DataFrame, min_support: int) -> TrimmedBaskets:
-    """Cut baskets down to the movies in ``frequent (movie_id, support)``; without a shuffle if few."""
+    def in_place_of(self, baskets: DataFrame) -> DataFrame:
+        """What to search for larger sets: the trimmed baskets if they are at hand, else the original ones."""
+        return baskets if self.trimmed is None else self.trimmed
+
+    def map_tiles(
+        self, cells_of: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: pa.Schema, *columns: str
+    ) -> DataFrame:
+        """Shuffle the shares, with further ``columns``, to all tiles that have ordinary movies, and run those."""
+
+        def run(tile: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(cells_of(pa.concat_batches(tile.to_batches())), schema)
+
+        row, column, n_blocks = F.col("row_block"), F.col("column_block"), self.n_blocks
+        n_ordinary = n_blocks * (n_blocks + 1) // 2
+        first_of_column = F.when(column < n_blocks, F.shiftright(column * (column + 1), 1))
+        tile = first_of_column.otherwise(n_ordinary + (column - n_blocks) * n_blocks) + row
+        n_tasks = min(n_ordinary + self.has_popular * n_blocks**2, shuffle_partitions(self.shares.sparkSession))
+        sent = self.shares.where(row < n_blocks).select(tile.alias("tile"), "n_rows", "movie_ids", *columns)
+        return sent.repartitionById(n_tasks, "tile").groupBy("tile").applyInArrow(run, from_arrow_schema(schema))
+
+    def popular_pairs(self) -> DataFrame:
+        """Like :func:`frequent_pairs`, for the pairs of two popular movies, which :meth:`map_tiles` leaves out."""
+
+        def count_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shares in in_large_steps(batches):
+                yield from cooccurrences(shares["movie_ids"], shares["n_rows"].to_numpy(), minimum=1)
+
+        return (
+            self.shares.where(F.col("row_block") >= self.n_blocks)
+            .select("n_rows", "movie_ids")
+            .mapInArrow(count_in_place, from_arrow_schema(PAIR_SCHEMA))
+            .groupBy("movie_id", "other_movie_id")
+            .agg(F.sum("support").alias("support"))
+            .where(F.col("support") >= self.min_support)
+        )
+
+
+def tile_baskets(baskets: DataFrame, frequent: DataFrame, min_support: int) -> TiledBaskets:
+    """Prepare the movies of ``frequent (movie_id, support)`` in each basket; without a shuffle if they are few."""
     listed = frequent.limit(MAX_LISTED_MOVIES + 1).collect()
     if len(listed) > MAX_LISTED_MOVIES:
-        return gather_baskets(basket_members(baskets), ["basket"], frequent, min_support)
+        return tile_members(basket_members(baskets), ["basket"], frequent, min_support)
 
     def among(movie_ids: list[int]) -> Column:
         if not movie_ids:
             return F.array().cast("array<bigint>")
         choices = ", ".join(f"{movie_id}L" for movie_id in movie_ids)
-        return F.array_distinct(F.expr(f"filter(movie_ids, movie_id -> movie_id IN ({choices}))"))
+        return F.sort_array(F.array_distinct(F.expr(f"filter(movie_ids, movie_id -> movie_id IN ({choices}))")))
 
     popular = among([row.movie_id for row in listed if row.support > POPULAR_SUPPORT])
     ordinary = among([row.movie_id for row in listed if row.support <= POPULAR_SUPPORT])
     # A generator keeps the optimizer from repeating both expressions in the filter that follows.
-    both = F.inline(F.array(F.struct(popular, ordinary))).alias("popular", "ordinary")
-    return _saved(baskets.select(both), min_support)
-
-
-def basket_members(baskets: DataFrame, *keep: str) -> DataFrame:
-    """``(basket, movie_id, *keep)`` with a number for each basket and a row for each of its distinct movies."""
-    # The numbers are written down first, so that a retried task cannot hand out different ones.
-    numbered = materialize(baskets.select("movie_ids", *keep, F.monotonically_increasing_id().alias("basket")))
-    return numbered.select("basket", F.explode(F.array_distinct("movie_ids")).alias("movie_id"), *keep)
+    both = baskets.select(F.inline(F.array(F.struct(popular, ordinary))).alias("popular", "ordinary"))
+    length = F.size("popular") + F.size("ordinary")
+    rows, totals = materialize_measured(both.where(length >= 2), listed=F.sum(length), popular=F.max(F.size("popular")))
+    n_blocks = _block_count(rows.select(length.alias("length")), totals["listed"] or 0)
 
+    def pieces_of(movies: str, first_block: int) -> Column:
+        def piece(block: Column) -> Column:
+            own = F.filter(movies, lambda movie_id: _block(movie_id, n_blocks) == block)
+            return F.struct((first_block + block).alias("block"), own.alias("movie_ids"))
 
-def gather_baskets(members: DataFrame, keys: Sequence[str], frequent: DataFrame, min_support: int) -> TrimmedBaskets:
-    """Like :func:`trim_baskets`, from one row per basket (``keys``) and distinct ``movie_id``."""
-    giants = _giants(members, keys, min_support) if frequent.count() > GIANT_LENGTH else []
-    if not len(giants):
-        return _gathered(members, keys, frequent, min_support)
+        return F.transform(F.array_distinct(F.transform(movies, lambda movie_id: _block(movie_id, n_blocks))), piece)
 
-    giant_keys = F.broadcast(members.sparkSession.createDataFrame(giants))
-    bits = members.join(giant_keys, list(keys)).groupBy("movie_id").agg(F.bit_or("bit").alias("bits"))
-    others = _gathered(members.join(giant_keys, list(keys), "left_anti"), keys, frequent, min_support)
-    return replace(others, n_giants=len(giants), giant_bits=materialize(bits))
+    cut = rows.select(F.concat(pieces_of("ordinary", 0), pieces_of("popular", n_blocks)).alias("pieces"))
+    paired = cut.withColumn("row", F.explode_outer("pieces")).withColumn("column", F.explode_outer("pieces"))
+    trimmed = rows.select(F.concat("ordinary", "popular").alias("movie_ids"))
+    return TiledBaskets(_shares(paired, "movie_ids"), n_blocks, bool(totals["popular"]), min_support, trimmed)
 
 
-def both_directions(first: str, second: str) -> Column:
-    """A generator that gives a pair twice, once with each movie in column ``first``."""
-    ends = F.col("movie_id"), F.col("other_movie_id")
-    return F.inline(F.array(*(F.struct(a.alias(first), b.alias(second)) for a, b in (ends, ends[::-1]))))
+def tile_members(members: DataFrame, keys: Sequence[str], frequent: DataFrame, min_support: int) -> TiledBaskets:
+    """Like :func:`tile_baskets`, from one row per basket (``keys``) and distinct ``movie_id``.
 
+    Only pieces are gathered, never whole baskets. The shares also list the ``supports`` of their movies.
+    """
+    support, is_popular = F.col("support"), F.col("support") > POPULAR_SUPPORT
+    n_listed, has_popular = frequent.agg(F.sum(support), F.bool_or(is_popular)).first()
+    kept = lookup_join(members.select(*keys, "movie_id"), frequent.select("movie_id", support), "movie_id")
+    n_blocks = _block_count(kept.groupBy(*keys).agg(F.count("*").alias("length")), n_listed or 0)
 
-def with_both_movies(pairs: DataFrame, movies: DataFrame, column: str, name: str) -> DataFrame:
-    """Add ``column`` of a table of movies for both movies of each pair, as ``name`` and ``other_<name>``."""
-    joined = pairs
-    for prefix in ("", "other_"):
-        values = movies.select(F.col("movie_id").alias(f"{prefix}movie_id"), F.col(column).alias(prefix + name))
-        joined = lookup_join(joined, values, f"{prefix}movie_id", "left", probe=pairs)
-    return joined
+    block = _block(F.col("movie_id"), n_blocks) + F.when(is_popular, n_blocks).otherwise(0)
+    movies = F.sort_array(F.collect_list(F.struct("movie_id", support))).alias("movies")
+    piece = F.struct("block", F.col("movies.movie_id").alias("movie_ids"), F.col("movies.support").alias("supports"))
+    pieces = materialize(kept.groupBy(*keys, block.alias("block")).agg(movies).select(*keys, piece.alias("row")))
+    paired = pieces.join(pieces.withColumnRenamed("row", "column"), list(keys))
+    return TiledBaskets(_shares(paired, "movie_ids", "supports"), n_blocks, bool(has_popular), min_support)
 
 
-def frequent_pairs(trimmed: TrimmedBaskets) -> DataFrame:
+def frequent_pairs(tiled: TiledBaskets) -> DataFrame:
     """``(movie_id, other_movie_id, support)``, smaller id first, of the pairs in enough baskets."""
-    needed = trimmed.min_support - trimmed.n_giants
-    pairs = _pairs_with_ordinary_movie(trimmed, needed)
-    if trimmed.n_popular:
-        pairs = pairs.unionByName(_popular_pairs(trimmed, needed))
-    if trimmed.giant_bits is None:
-        return pairs
-
-    pairs = with_both_movies(materialize(pairs), trimmed.giant_bits, "bits", "bits")
-    shared_bits = F.coalesce(F.col("bits").bitwiseAND(F.col("other_bits")), F.lit(0))
-    support = F.col("support") + F.bit_count(shared_bits)
-    return pairs.where(support >= trimmed.min_support).select("movie_id", "other_movie_id", support.alias("support"))
-
-
-def _giants(members: DataFrame, keys: Sequence[str], min_support: int) -> pa.Table:
-    """The keys and ``bit`` of as many of the longest giants as may be left out. Any others are gathered."""
-    lengths = members.groupBy(*keys).count().where(F.col("count") > GIANT_LENGTH)
-    longest = lengths.orderBy(F.desc("count")).limit(min(min_support - 1, _MAX_GIANTS)).select(*keys).toArrow()
-    return longest.append_column("bit", pa.array([1 << place for place in range(len(longest))], pa.int64()))
-
-
-def _gathered(members: DataFrame, keys: Sequence[str], frequent: DataFrame, min_support: int) -> TrimmedBaskets:
-    movie_id, is_popular = F.col("movie_id"), F.col("support") > POPULAR_SUPPORT
-    kept = lookup_join(members.select(*keys, movie_id), frequent.select(movie_id, "support"), "movie_id")
-    gathered = kept.groupBy(*keys).agg(
-        F.collect_list(F.when(is_popular, movie_id)).alias("popular"),
-        F.collect_list(F.when(~is_popular, movie_id)).alias("ordinary"),
-    )
-    return _saved(gathered.drop(*keys), min_support)
+    minimum = tiled.min_support
 
+    def count(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return cooccurrences(tile["movie_ids"], tile["n_rows"].to_numpy(), minimum)
 
-def _saved(rows: DataFrame, min_support: int) -> TrimmedBaskets:
-    if min_support < 1:
-        raise ValueError(f"the minimum support must be at least 1, not {min_support}")
-    n_popular, n_ordinary = F.size("popular"), F.size("ordinary")
-    saved, totals = materialize_measured(
-        rows.where(n_popular + n_ordinary >= 2), popular=F.sum(n_popular), ordinary=F.sum(n_ordinary)
-    )
-    return TrimmedBaskets(saved, min_support, totals["popular"] or 0, totals["ordinary"] or 0)
-
+    pairs = tiled.map_tiles(count, PAIR_SCHEMA)
+    return pairs.unionByName(tiled.popular_pairs()) if tiled.has_popular else pairs
 
-def _popular_pairs(trimmed: TrimmedBaskets, minimum: int) -> DataFrame:
-    def count_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for baskets in in_large_steps(batch["popular"] for batch in batches):
-            yield from cooccurrences(baskets, baskets.value_lengths().to_numpy(), minimum=1)
-
-    return (
-        trimmed.rows.where(F.size("popular") >= 2)
-        .select(F.sort_array("popular").alias("popular"))
-        .mapInArrow(count_in_place, _PAIR_COLUMNS)
-        .groupBy("movie_id", "other_movie_id")
-        .agg(F.sum("support").alias("support"))
-        .where(F.col("support") >= minimum)
-    )
 
+def basket_members(baskets: DataFrame, *keep: str) -> DataFrame:
+    """``(basket, movie_id, *keep)`` with a number for each basket and a row for each of its distinct movies."""
+    # The numbers are written down first, so that a retried task cannot hand out different ones.
+    numbered = materialize(baskets.select("movie_ids", *keep, F.monotonically_increasing_id().alias("basket")))
+    return numbered.select("basket", F.explode(F.array_distinct("movie_ids")).alias("movie_id"), *keep)
 
-def _pairs_with_ordinary_movie(trimmed: TrimmedBaskets, minimum: int) -> DataFrame:
-    def count_band(band: pa.Table) -> pa.Table:
-        cells = cooccurrences(band["movie_ids"].combine_chunks(), band["n_anchors"].to_numpy(), minimum)
-        return pa.Table.from_batches(cells, PAIR_SCHEMA)
 
-    n_bands = _band_count(trimmed)
-    return (
-        _band_shares(trimmed.rows, n_bands)
-        .repartitionById(n_bands, "band")
-        .groupBy("band")
-        .applyInArrow(count_band, _PAIR_COLUMNS)
-    )
+def both_directions(first: str, second: str) -> Column:
+    """A generator that gives a pair twice, once with each movie in column ``first``."""
+    ends = F.col("movie_id"), F.col("other_movie_id")
+    return F.inline(F.array(*(F.struct(a.alias(first), b.alias(second)) for a, b in (ends, ends[::-1]))))
 
 
-def _band_shares(rows: DataFrame, n_bands: int) -> DataFrame:
-    """What each band needs of a basket: its own ``n_anchors`` movies, then those of all later bands."""
+def _block(movie_id: Column, n_blocks: int) -> Column:
+    return F.pmod(F.hash(movie_id), F.lit(n_blocks))
 
-    def with_band(movie_id: Column) -> Column:
-        return F.struct(F.pmod(F.hash(movie_id), F.lit(n_bands)).alias("band"), movie_id.alias("movie_id"))
 
-    ordered = rows.withColumn("banded", F.sort_array(F.transform("ordinary", with_band))).select(
-        F.col("banded.band").alias("bands"), F.concat("banded.movie_id", "popular").alias("movie_ids")
-    )
-    band = F.col("band")
-    start = F.array_position("bands", band).cast("int")
-    return ordered.withColumn("band", F.explode(F.array_distinct("bands"))).select(
-        "band",
-        (F.size("bands") - F.size(F.array_remove("bands", band))).alias("n_anchors"),
-        F.slice("movie_ids", start, F.size("movie_ids")).alias("movie_ids"),
+def _shares(paired: DataFrame, *lists: str) -> DataFrame:
+    """The shares among all combinations of a basket's pieces as ``row`` and ``column``."""
+    row, column = F.col("row"), F.col("column")
+    n_rows, is_diagonal = F.size(row["movie_ids"]), row["block"] == column["block"]
+    return paired.where((row["block"] < column["block"]) | (is_diagonal & (n_rows > 1))).select(
+        row["block"].alias("row_block"),
+        column["block"].alias("column_block"),
+        n_rows.alias("n_rows"),
+        *(F.when(is_diagonal, row[name]).otherwise(F.concat(row[name], column[name])).alias(name) for name in lists),
     )
 
 
-def _band_count(trimmed: TrimmedBaskets) -> int:
-    """Enough bands to occupy the cluster, doubled until each receives about ``BAND_SIZE`` ids."""
-    n_listed = trimmed.n_popular + trimmed.n_ordinary
-    n_cores = trimmed.rows.sparkSession.sparkContext.defaultParallelism
-    n_bands = min(n_cores, trimmed.n_ordinary // _MIN_MOVIES_PER_TASK + 1)
-    if n_listed <= BAND_SIZE:
-        return n_bands
-
-    n_ordinary = F.size("ordinary")
-    length_classes = (
-        trimmed.rows.where(n_ordinary > 0)
-        .groupBy(F.ceil(F.log2(n_ordinary)))
-        .agg(F.avg(n_ordinary).alias("reach"), F.sum(n_ordinary + F.size("popular")).alias("n_listed"))
-        .collect()
-    )
-    while sum(row.n_listed * min(1, row.reach / n_bands) for row in length_classes) > BAND_SIZE:
-        n_bands *= 2
-    return n_bands
+def _block_count(baskets: DataFrame, n_listed: int) -> int:
+    """Enough blocks to occupy the cluster, raised until a tile receives about ``TILE_SIZE`` ids."""
+    n_tasks = min(baskets.sparkSession.sparkContext.defaultParallelism, n_listed // _MIN_MOVIES_PER_TASK + 1)
+    n_blocks = math.isqrt(2 * n_tasks - 1)
+    if n_listed <= TILE_SIZE:
+        return n_blocks
+    classes = baskets.groupBy(F.ceil(F.log2("length"))).agg(F.avg("length"), F.sum("length")).collect()
+    while sum(2 * n_ids / n_blocks * min(1, length / n_blocks) for _, length, n_ids in classes) > TILE_SIZE:
+        n_blocks += n_blocks // 4 + 1
+    return n_blocks

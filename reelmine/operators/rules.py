@@ -17,7 +17,7 @@ from reelmine.operators.itemsets import (
     movie_supports,
     with_each_left_out,
 )
-from reelmine.operators.pairs import both_directions, frequent_pairs, gather_baskets, trim_baskets
+from reelmine.operators.pairs import both_directions, frequent_pairs, tile_baskets, tile_members
 from reelmine.operators.ranking import top_per_group
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize
@@ -33,7 +33,7 @@ class MinedPairs(NamedTuple):
 def mine_pairs(baskets: DataFrame, min_support: int) -> MinedPairs:
     """Find the frequent movies and pairs of baskets."""
     movies = materialize(frequent(movie_supports(baskets), min_support))
-    return MinedPairs(movies, materialize(frequent_pairs(trim_baskets(baskets, movies, min_support))))
+    return MinedPairs(movies, materialize(frequent_pairs(tile_baskets(baskets, movies, min_support))))
 
 
 def mine_member_pairs(
@@ -45,7 +45,7 @@ def mine_member_pairs(
     """
     support = F.sum(occurrences) if occurrences else F.count("*")
     movies = materialize(frequent(members.groupBy("movie_id").agg(support.alias("support")), min_support))
-    return MinedPairs(movies, materialize(frequent_pairs(gather_baskets(members, keys, movies, min_support))))
+    return MinedPairs(movies, materialize(frequent_pairs(tile_members(members, keys, movies, min_support))))
 
 
 def pair_rules(mined: MinedPairs) -> DataFrame:
@@ -146,7 +146,7 @@ def genre_rules(ratings: DataFrame, catalog: DataFrame, support: MinSupport) ->
         .withColumn("movie_id", F.monotonically_increasing_id())
     )
     numbered = members.join(items.select("period", "genre", "movie_id"), ["period", "genre"]).drop("genre")
-    pairs = frequent_pairs(gather_baskets(numbered, ["period", "user_id"], items, support.at_least))
+    pairs = frequent_pairs(tile_members(numbered, ["period", "user_id"], items, support.at_least))
 
     left = items.select(F.col("movie_id").alias("antecedent"), "period", "genre", "minimum", "n_baskets")
     right = items.select(F.col("movie_id").alias("consequent"), F.col("genre").alias("other_genre"))

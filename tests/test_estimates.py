@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from reelmine.operators import similarity
 from reelmine.operators.ratings import heavy_movies
-from reelmine.plans import clustering, ratings, streams
+from reelmine.plans import clustering, graph, mining, ratings, streams
 from reelmine.plans.clustering_sql import nearest, starts
-from reelmine.plans.data_sql import STORED_CATALOG, STORED_POINTS, VALID_RATINGS, query
+from reelmine.plans.data_sql import STORED_BASKETS, STORED_CATALOG, STORED_EDGES, STORED_POINTS, VALID_RATINGS, query
 from tests.compare import run_sql
 from tests.helpers import rows
+from tests.test_graph import stationary_ranks
 
 
 @pytest.fixture(scope="module")
@@ -47,19 +48,56 @@ def test_heavy_movies_among_far_more_movies_than_counters(spark, setting):
     assert {row.n_total for row in found} == {n_rows}
 
 
-def test_similar_pairs_of_sampled_audiences(frame):
+def test_the_preview_of_itemsets_counts_all_baskets(spark, data_dir):
+    baskets = [set(movies) for (movies,) in exact(data_dir, STORED_BASKETS, "SELECT * FROM stored_baskets")]
+    minimum, holders = max(5, -(-len(baskets) // 200)), {}
+    for number, basket in enumerate(baskets):
+        for movie in basket:
+            holders[movie] = holders.get(movie, 0) | 1 << number
+    level, truth = {(): -1}, []
+    for size in (1, 2, 3):
+        grown = {(*old, new): level[old] & holders[new] for old in level for new in holders if (new,) > old[-1:]}
+        level = {movies: bits for movies, bits in grown.items() if bits.bit_count() >= minimum}
+        truth += [(",".join(map(str, movies)), size, bits.bit_count()) for movies, bits in level.items()]
+    assert rows(mining.approx_frequent_itemsets(spark, data_dir)) == sorted(truth)
+
+
+def assert_similar_pairs(found, movies, rated):
+    sizes = rated.sum(axis=1, dtype=float)
+    truth = rated.astype(np.float32) @ rated.T / np.sqrt(np.outer(sizes, sizes))
+    wanted = np.argwhere(np.triu(truth * np.outer(sizes >= 20, sizes >= 20), 1) >= 0.2)
+    assert [list(row[:2]) for row in found] == movies[wanted].tolist() != []
+    assert [row[2] for row in found] == pytest.approx(truth[tuple(wanted.T)])
+
+
+def test_similar_pairs_of_the_stored_ratings(spark, data_dir):
+    users, movies = zip(*exact(data_dir, VALID_RATINGS, "SELECT user_id, movie_id FROM valid_ratings"))
+    (users, columns), (movies, places) = np.unique(users, return_inverse=True), np.unique(movies, return_inverse=True)
+    rated = np.zeros((len(movies), len(users)), bool)
+    rated[places, columns] = True
+    assert_similar_pairs(rows(ratings.approx_similar_movies(spark, data_dir)), movies, rated)
+
+
+def test_similar_pairs_count_every_user_of_large_audiences(frame, monkeypatch):
+    monkeypatch.setattr("reelmine.operators.pairs.POPULAR_SUPPORT", 6_000)
     draw = np.random.default_rng(2)
     taste = draw.integers(0, 4, 40_000)
     chances = [np.where(taste == movie % 4, draw.uniform(0.2, 0.9), 0.02) for movie in range(16)]
     rated = np.array([draw.random(len(taste)) < chance for chance in chances])
-    sizes = rated.sum(axis=1)
-    truth = rated.astype(float) @ rated.T / np.sqrt(np.outer(sizes, sizes))
-    members = frame(np.argwhere(rated).tolist(), "movie_id bigint, user_id bigint")
-    assert sizes.min() > similarity.SAMPLED_AUDIENCE
+    members = similarity.audiences(frame(np.argwhere(rated).tolist(), "movie_id bigint, user_id bigint"))
+    assert_similar_pairs(rows(similarity.similar_pairs(members, threshold=0.2, min_audience=20)), np.arange(16), rated)
+
 
-    found = rows(similarity.estimate_similar_pairs(similarity.audiences(members), threshold=0.2, min_audience=20))
-    assert {(a, b) for a, b, _ in found} >= set(map(tuple, np.argwhere(np.triu(truth, 1) >= 0.2).tolist()))
-    assert [estimate for *_, estimate in found] == pytest.approx([truth[a, b] for a, b, _ in found], abs=0.05)
+def test_the_nearest_movies_are_ranked_without_a_table_of_all_pairs(spark, on_write):
+    members = spark.range(12_000).select((F.col("id") % 3).alias("user_id"), F.floor(F.col("id") / 3).alias("movie_id"))
+    n_written = on_write(lambda table: table.count())
+    nearest = rows(similarity.similar_movies(members, n=10, min_common=3))
+    assert nearest == [
+        (movie, place, other, 3, 1.0)
+        for movie in range(4_000)
+        for place, other in enumerate([other for other in range(11) if other != movie][:10], 1)
+    ]
+    assert sum(n_written) < 12_000
 
 
 def test_cluster_medians_lie_in_the_middle_two_percent(spark, data_dir):
@@ -91,3 +129,11 @@ def test_streamed_centroids_account_for_every_point_and_match_one_full_iteration
     assert sizes.sum() == len(points)
     assert sizes @ centroids == pytest.approx(points.sum(axis=0))
     assert cost(centroids) <= 1.05 * cost([points[labels == label].mean(axis=0) for label in set(labels)])
+
+
+def test_the_top_ranked_nodes_include_all_that_clearly_belong(spark, data_dir):
+    truth = stationary_ranks(exact(data_dir, STORED_EDGES, "SELECT * FROM stored_edges"), graph.DAMPING)
+    chart = {node: rank for node, _, rank in rows(graph.approx_top_ranked_nodes(spark, data_dir))}
+    bar = sorted(truth.values())[-100]
+    assert set() < {node for node, rank in truth.items() if rank > 1.25 * bar} <= chart.keys()
+    assert chart == pytest.approx({node: truth[node] for node in chart}, rel=0.1)

@@ -15,7 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from reelmine.kernels import counting
-from reelmine.operators import itemsets, rules
+from reelmine.operators import itemsets, pairs, rules
 from reelmine.operators.baskets import without_repeats
 from reelmine.operators.closed import closed_itemsets
 from reelmine.operators.incremental import refresh_supports
@@ -94,12 +94,12 @@ def test_the_chain_stops_at_a_failed_stage(tmp_path, output):
     "limits",
     [
         {},
-        {"pairs.POPULAR_SUPPORT": 30, "pairs.BAND_SIZE": 100},
+        {"pairs.POPULAR_SUPPORT": 30, "pairs.TILE_SIZE": 100},
         {"pairs.POPULAR_SUPPORT": 0},
         {"pairs.POPULAR_SUPPORT": 30, "pairs.MAX_LISTED_MOVIES": 3, "itemsets.MAX_BROADCAST_CANDIDATES": 3},
-        {"pairs.POPULAR_SUPPORT": 30, "pairs.MAX_LISTED_MOVIES": 3, "pairs.GIANT_LENGTH": 5},
+        {"pairs.POPULAR_SUPPORT": 30, "pairs.MAX_LISTED_MOVIES": 3, "pairs.TILE_SIZE": 100},
     ],
-    ids=["one band", "many bands", "only popular movies", "joins instead of broadcasts", "many giants"],
+    ids=["one tile", "many tiles", "only popular movies", "joins instead of broadcasts", "joins and many tiles"],
 )
 def test_every_way_of_counting_equals_brute_force(frame, monkeypatch, limits):
     for name, limit in limits.items():
@@ -131,12 +131,34 @@ def test_baskets_that_hold_the_whole_catalog_are_not_multiplied_out(spark):
     n_movies = 200_000
     neighbours = spark.range(0, n_movies, 2).select(F.array("id", F.col("id") + 1).alias("movie_ids"))
     everything = spark.range(2).select(F.sequence(F.lit(0).cast("bigint"), F.lit(n_movies - 1)))
-    pairs = rules.mine_pairs(neighbours.union(everything), min_support=3).pairs
-    assert rows(pairs.groupBy(F.col("other_movie_id") - F.col("movie_id"), "support").count()) == [
+    found = rules.mine_pairs(neighbours.union(everything), min_support=3).pairs
+    assert rows(found.groupBy(F.col("other_movie_id") - F.col("movie_id"), "support").count()) == [
         (1, 3, n_movies // 2)
     ]
 
 
+@pytest.mark.parametrize("min_support", [3, 150])
+def test_two_hundred_long_baskets_equal_a_dense_product(frame, monkeypatch, min_support):
+    monkeypatch.setattr(pairs, "TILE_SIZE", 20_000)
+    held = np.random.default_rng(1).random((3_200, 400)) < np.repeat([0.85, 0.01], [200, 3_000])[:, None]
+    baskets = frame([(np.flatnonzero(row).tolist(),) for row in held], BASKETS)
+    found = rules.mine_pairs(baskets, min_support).pairs.toArrow()
+    supports = np.triu(held.T.astype(float) @ held, 1)
+    assert len(found) == np.count_nonzero(supports >= min_support) > 0
+    assert np.array_equal(supports[found["movie_id"].to_numpy(), found["other_movie_id"].to_numpy()], found["support"])
+
+
+def test_the_shuffle_grows_only_with_the_square_root_of_the_tiles(frame, monkeypatch):
+    baskets = frame([(list(range(start, start + 300)),) for start in range(100)], BASKETS)
+    for tile_size in (10_000, 1_000):
+        monkeypatch.setattr(pairs, "TILE_SIZE", tile_size)
+        shares = pairs.tile_baskets(baskets, itemsets.movie_supports(baskets), 1).shares
+        tiles = shares.groupBy("row_block", "column_block").agg(F.sum(F.size("movie_ids")))
+        received = [n_ids for *_, n_ids in tiles.collect()]
+        assert sum(received) <= 30_000 * (2 * len(received)) ** 0.5
+        assert np.mean(received) <= tile_size
+
+
 @settings(deadline=None)
 @given(BASKET_LISTS, st.integers(1, 70))
 def test_the_pair_kernel_equals_brute_force(baskets, minimum):
@@ -174,14 +196,6 @@ def test_refreshed_supports_equal_mining_everything(frame, n_arrivals, new_minim
     assert all(support == before.get(itemset, 0) for itemset, support in as_dict(refreshed, "support_before").items())
 
 
-def test_a_preview_from_a_sample_is_close_to_the_true_supports(spark):
-    divisors = F.filter(F.lit([2, 3, 5, 7]).cast("array<bigint>"), lambda prime: F.col("id") % prime == 0)
-    baskets = spark.range(210_000).select(divisors.alias("movie_ids"))
-    preview = as_dict(itemsets.preview_itemsets(baskets, min_support=8_400, max_size=3))
-    assert set(preview) == {(2,), (3,), (5,), (7,), (2, 3), (2, 5), (2, 7), (3, 5), (3, 7)}
-    assert preview == pytest.approx({itemset: 210_000 / np.prod(itemset) for itemset in preview}, rel=0.15)
-
-
 def test_a_relative_support_is_rounded_up_and_has_a_floor():
     support = itemsets.MinSupport(at_least=5, one_in=500)
     assert [support.of(n) for n in (0, 2_500, 2_501)] == [5, 5, 6]
