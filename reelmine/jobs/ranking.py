@@ -1,38 +1,42 @@
 """Link ranking from text to text, and preparing a graph for it."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmine.jobs.inputs import screened_graph
 from reelmine.jobs.result import JobResult
 from reelmine.operators.connectivity import dead_end_layers, without_dead_ends
-from reelmine.operators.links import out_degrees
-from reelmine.operators.pagerank import RankGraph
-from reelmine.session import concurrently
+from reelmine.operators.pagerank import ITERATIONS_PER_CHECKPOINT, RankGraph
 from reelmine.sources.files import Location
-from reelmine.sources.runs import open_run
+from reelmine.sources.runs import finished_steps, open_run
+from reelmine.sources.scratch import cached
 from reelmine.sources.tables import Table
-from reelmine.sources.textfiles import read_ranks, write_lines, write_ranks
+from reelmine.sources.textfiles import read_ranks, write_node_values
 
 
-def save_ranks(graph: DataFrame, output: Location, damping: float, iterations: int) -> list[DataFrame]:
-    """Write the ranks after iteration n to the folder ``output/n``, and read every iteration back.
+def save_ranks(graph: RankGraph, output: Location, iterations: int) -> None:
+    """Write the out-degrees to the folder ``output/0`` and the ranks after iteration n to ``output/n``.
 
-    Each iteration starts from the text of the one before, which therefore also cuts the lineage.
-    Iterations that an earlier run finished are left untouched, and a half-written one is done again.
+    Ranks stay on the executors, partitioned for the next iteration, and their text is written from there. It is
+    read only to resume, and every few iterations to cut the lineage. Folders that an earlier run finished are
+    left untouched, and a half-written one is done again.
     """
     if iterations < 1:
         raise ValueError(f"at least one iteration must run, not {iterations}")
-    open_run(output, damping=damping)
-    history: list[DataFrame] = []
-    with RankGraph(graph, damping) as prepared:
-        for iteration in range(1, iterations + 1):
-            folder = output / iteration
-            if not folder.is_finished():
-                folder.set_aside()
-                write_ranks(prepared.step(history[-1] if history else None), folder)
-            history.append(read_ranks(folder))
-    return history
+    open_run(output, damping=graph.damping)
+    if not (output / 0).is_finished():
+        (output / 0).set_aside()
+        write_node_values(graph.out_degrees, output / 0)
+
+    for n_done in range(len(finished_steps(output, iterations)), iterations, ITERATIONS_PER_CHECKPOINT):
+        ranks = read_ranks(output / n_done) if n_done else None
+        with ExitStack() as held:
+            for iteration in range(n_done + 1, min(n_done + ITERATIONS_PER_CHECKPOINT, iterations) + 1):
+                ranks, folder = held.enter_context(cached(graph.step(ranks))), output / iteration
+                if not folder.is_finished():
+                    folder.set_aside()
+                    write_node_values(ranks, folder)
 
 
 def pagerank(
@@ -41,18 +45,10 @@ def pagerank(
     """Write ``node,degree`` lines to ``output/0`` and ``node,rank`` lines to one folder per iteration."""
     if not resume:
         output.require_absent()
-    graph = screened_graph(edge_lines, output)
-
-    def save_degrees() -> None:
-        folder = output / 0
-        if not folder.is_finished():
-            folder.set_aside()
-            write_lines(out_degrees(graph.rows), folder, F.col("node"), ["out_degree"])
-
-    _, history = concurrently(
-        output.spark, save_degrees, lambda: save_ranks(graph.rows, output, damping, iterations)
-    )
-    return JobResult(history[-1], graph.figures("edges"))
+    edges = screened_graph(edge_lines, output)
+    with RankGraph(edges.rows, damping, n_saved=edges.n_accepted) as graph:
+        save_ranks(graph, output, iterations)
+    return JobResult(read_ranks(output / iterations), edges.figures("edges"))
 
 
 def remove_dead_ends(edges: DataFrame, output: Location) -> JobResult:

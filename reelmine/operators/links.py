@@ -4,11 +4,11 @@ import math
 from types import TracebackType
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.skew import Salting, lookup_join
-from reelmine.session import derived_session
+from reelmine.session import derived_session, in_session
 from reelmine.sources.scratch import Checkpoints
 
 _MIN_LINKS_PER_PARTITION = 50_000
@@ -44,9 +44,10 @@ def nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def source_count(edges: DataFrame) -> int:
-    """The number of nodes with an out-edge."""
-    return edges.select("src").distinct().count()
+def per_target(links: DataFrame, **aggregates: Column) -> DataFrame:
+    """The named aggregates over the in-edges of every ``node`` that has some."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return links.groupBy(F.col("dst").alias("node")).agg(*named)
 
 
 def out_degrees(graph: DataFrame) -> DataFrame:
@@ -77,14 +78,18 @@ class Links:
     A hop joins them with one row per node and aggregates by ``dst``. The links never move again, and
     the aggregate comes out partitioned for the next hop, so a hop costs a single pre-combined shuffle.
     Sources with very many links are split over all partitions, at the price of a second shuffle of the
-    node rows. Lost partitions are rebuilt from a scratch table. Use the object in a ``with`` block,
-    which releases both.
+    node rows. Lost partitions are rebuilt from a scratch table, or from ``links`` itself if the caller says
+    that it is a written table of at most ``n_saved`` rows. Use the object in a ``with`` block, which releases both.
     """
 
-    def __init__(self, links: DataFrame) -> None:
+    def __init__(self, links: DataFrame, n_saved: int | None = None) -> None:
         session = derived_session(links.sparkSession, _LOOP_SETTINGS)
         self._checkpoints = Checkpoints(session)
-        self._table, n_links = self._checkpoints.save_counted(links)
+        if n_saved is None:
+            self._table, n_links = self._checkpoints.save_counted(links)
+        else:
+            self._table, n_links = in_session(links, session), n_saved
+        self._n_links = n_links
         n_partitions = max(
             min(session.sparkContext.defaultParallelism, math.ceil(n_links / _MIN_LINKS_PER_PARTITION)),
             math.ceil(n_links / _MAX_LINKS_PER_PARTITION),
@@ -101,8 +106,8 @@ class Links:
         return self._join_by_source(self.rows, values, how)
 
     def reversed(self) -> "Links":
-        """A second layout of the same links, for hops against their direction."""
-        return Links(reversed_edges(self._table))
+        """A second layout of the same links, for hops against their direction while this one is open."""
+        return Links(reversed_edges(self._table), self._n_links)
 
     def _complete(self, partitioned: DataFrame) -> DataFrame:
         """Where a subclass adds columns that every hop needs."""
@@ -121,8 +126,15 @@ class Links:
 
 
 class Transitions(Links):
-    """The layout of a graph ``(src, dst, n_edges)`` with the ``weight`` of :func:`transition_weights`."""
+    """The layout of a graph ``(src, dst, n_edges)`` with the ``weight`` of :func:`transition_weights`.
+
+    Its ``out_degrees`` are computed once and kept beside it.
+    """
 
     def _complete(self, partitioned: DataFrame) -> DataFrame:
-        with_out_degree = self._join_by_source(partitioned, out_degrees(self._table), "inner")
-        return _with_weight(with_out_degree).drop("n_edges", "out_degree")
+        self.out_degrees = out_degrees(self._table).persist()
+        return _with_weight(self._join_by_source(partitioned, self.out_degrees, "inner")).drop("n_edges", "out_degree")
+
+    def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
+        super().__exit__(kind, error, trace)
+        self.out_degrees.unpersist()

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.links import Links, Transitions, count_edges, nodes, source_count
+from reelmine.operators.links import Links, Transitions, count_edges, nodes, per_target
 from reelmine.sources.scratch import Checkpoints, materialize
 
 log = logging.getLogger(__name__)
@@ -33,11 +33,6 @@ def _check_iterations(iterations: int) -> None:
         raise ValueError(f"at least one iteration must run, not {iterations}")
 
 
-def _per_target(links: DataFrame, **aggregates: Column) -> DataFrame:
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return links.groupBy(F.col("dst").alias("node")).agg(*named)
-
-
 def _inflow(value: Column | float) -> Column:
     return F.sum(F.col("weight") * value)
 
@@ -45,17 +40,17 @@ def _inflow(value: Column | float) -> Column:
 class RankGraph(Transitions):
     """A graph prepared for basic PageRank iterations."""
 
-    def __init__(self, graph: DataFrame, damping: float) -> None:
+    def __init__(self, graph: DataFrame, damping: float, n_saved: int | None = None) -> None:
         _check_damping(damping)
-        super().__init__(graph)
+        super().__init__(graph, n_saved)
         self._spark = graph.sparkSession
-        self._damping = damping
-        self.start_rank = 1 / max(1, source_count(self.rows))
+        self.damping = damping
+        self.start_rank = 1 / max(1, self.out_degrees.count())
         self.base_rank = (1 - damping) * self.start_rank
 
     def initial_ranks(self) -> DataFrame:
         """``(node, rank)`` of every source at the start."""
-        return self.rows.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(self.start_rank))
+        return self.out_degrees.select("node", F.lit(self.start_rank).alias("rank"))
 
     def step(self, ranks: DataFrame | None) -> DataFrame:
         """The plan for ``(node, rank)`` one iteration after ``ranks``, or after the start."""
@@ -63,7 +58,7 @@ class RankGraph(Transitions):
             links, previous = self.rows, F.lit(self.start_rank)
         else:
             links, previous = self.carry(ranks, "left"), F.coalesce("rank", F.lit(self.base_rank))
-        return _per_target(links, rank=self.base_rank + self._damping * _inflow(previous))
+        return per_target(links, rank=self.base_rank + self.damping * _inflow(previous))
 
     def run(self, iterations: int, ranks: DataFrame | None = None) -> DataFrame:
         """The ranks after ``iterations`` further iterations."""
@@ -142,9 +137,9 @@ def converged_ranks(graph: DataFrame, damping: float, tolerance: float) -> Conve
     mass = 1 + damping * _inflow(F.coalesce("mass", F.lit(1.0)))
     gain = damping * _inflow(F.coalesce("gain", F.lit(0.0)))
     with Transitions(graph) as links:
-        state = _per_target(links.rows, mass=1 + damping * _inflow(1.0), gain=damping * _inflow(1.0))
+        state = per_target(links.rows, mass=1 + damping * _inflow(1.0), gain=damping * _inflow(1.0))
         for iteration in itertools.count(2):
-            state = _per_target(links.carry(state, "left"), mass=mass, gain=gain)
+            state = per_target(links.carry(state, "left"), mass=mass, gain=gain)
             if iteration % ITERATIONS_PER_CHECKPOINT == 0:
                 bound = F.least(F.max(F.col("gain") / F.col("mass")) * (iteration + 1), F.max("gain"))
                 state, last = checkpoints.save_measured(state, missing=bound, gain=F.sum("gain"))
@@ -186,7 +181,7 @@ def personalized_ranks(graph: DataFrame, trusted: Sequence[int], damping: float,
     with Transitions(graph) as links:
         carried, inflow, returned = links.rows, F.lit(0.0), 1.0
         for _ in range(iterations):
-            flows = _per_target(carried, inflow=_inflow(rank("src", inflow, returned)))
+            flows = per_target(carried, inflow=_inflow(rank("src", inflow, returned)))
             flows, totals = checkpoints.save_measured(flows.where(F.col("inflow") > 0), inflow=F.sum("inflow"))
             # Ranks sum to 1, so whatever did not arrive over a link returns to the trusted nodes.
             returned = 1 - damping * (totals["inflow"] or 0.0)
@@ -216,8 +211,8 @@ def hubs_and_authorities(graph: DataFrame, iterations: int) -> DataFrame:
     with Links(graph) as forward, forward.reversed() as backward:
         from_hubs = forward.rows.withColumn("score", F.lit(1.0))
         for _ in range(iterations):
-            authorities = scaled(_per_target(from_hubs, score=score), checkpoints)
-            hubs = _per_target(backward.carry(authorities), score=score)
+            authorities = scaled(per_target(from_hubs, score=score), checkpoints)
+            hubs = per_target(backward.carry(authorities), score=score)
             from_hubs = forward.carry(hubs)
         hubs = scaled(hubs, Checkpoints(spark))
     both = hubs.toDF("node", "hub").join(authorities.toDF("node", "authority"), "node", "full")
@@ -227,4 +222,4 @@ def hubs_and_authorities(graph: DataFrame, iterations: int) -> DataFrame:
 def rank_with_in_degrees(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """``(node, in_degree, rank)`` of every node with an in-edge, from one row per edge."""
     graph = materialize(count_edges(edges))
-    return _per_target(graph, in_degree=F.sum("n_edges")).join(pagerank(graph, damping, iterations), "node")
+    return per_target(graph, in_degree=F.sum("n_edges")).join(pagerank(graph, damping, iterations), "node")

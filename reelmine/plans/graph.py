@@ -9,7 +9,9 @@ from reelmine.operators import pagerank as ranks
 from reelmine.operators.catalog import with_titles
 from reelmine.operators.ratings import next_movie_edges
 from reelmine.plans.data import DataFolder, reported
+from reelmine.sources.runs import finished_steps
 from reelmine.sources.scratch import materialize, new_folder
+from reelmine.sources.textfiles import read_ranks
 
 DAMPING = 0.8
 
@@ -22,9 +24,11 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ranks of a run on the stored edges that stops after three iterations and goes on to six."""
-    graph, output = DataFolder(spark, data_dir).graph(), new_folder(spark)
-    ranking.save_ranks(graph, output, DAMPING, iterations=3)
-    return ranks.numbered_history(ranking.save_ranks(graph, output, DAMPING, iterations=6))
+    output = new_folder(spark)
+    for iterations in (3, 6):
+        with ranks.RankGraph(DataFolder(spark, data_dir).graph(), DAMPING) as graph:
+            ranking.save_ranks(graph, output, iterations)
+    return ranks.numbered_history([read_ranks(folder) for folder in finished_steps(output, iterations)])
 
 
 def refresh_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,11 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return session
 
 
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows under the settings of a :func:`derived_session`. A union runs in the session of its left side."""
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -66,13 +66,14 @@ def write_rules(rules: DataFrame, folder: Location) -> None:
     _write_sorted(rules, folder, delimited_line(rule_label(*ends), F.col("confidence")), [pair, ends[0]])
 
 
-def write_ranks(ranks: DataFrame, folder: Location) -> None:
-    """Write ``node,rank`` lines."""
-    write_lines(ranks, folder, F.col("node"), ["rank"])
+def write_node_values(rows: DataFrame, folder: Location) -> None:
+    """Write ``node,rank`` or ``node,degree`` lines from where the rows lie, each file in text order of the node."""
+    ordered = rows.sortWithinPartitions(F.col("node").cast("string"))
+    ordered.select(delimited_line(*map(F.col, rows.columns))).write.options(**_MARK_SUCCESS).text(folder.path)
 
 
 def read_ranks(folder: Location) -> DataFrame:
-    """``(node, rank)`` from the output of :func:`write_ranks`."""
+    """``(node, rank)`` from the output of :func:`write_node_values`."""
     line = F.col("value")
     return folder.spark.read.text(folder.path).select(
         field(line, 0).cast("bigint").alias("node"), field(line, 1).cast("double").alias("rank")
