@@ -5,23 +5,20 @@ steps that grows like log n rather than like n.
 """
 
 import itertools
+import math
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.kernels.graphs import strong_component_roots
 from reelmine.operators.links import Links, nodes, reversed_edges
 from reelmine.operators.skew import lookup_join
-from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted
-
-# A piece with at most this many edges is searched for strong components inside one task.
-SMALL_PIECE_EDGES = 100_000
+from reelmine.sources.scratch import Checkpoints, materialize, new_folder, save_measured
 
 _HOPS_PER_CHECKPOINT = 5
 _HOPS_PER_SEARCH = 25
 _STEPS_PER_MERGE = 5
+_WORTHWHILE_TRIM = 0.8
 # Lengths keep doubling along a cycle, where they mean nothing. This bound keeps them from overflowing.
 _ENDLESS = 1 << 32
 
@@ -31,7 +28,7 @@ def _priority(node: str, attempt: int) -> Column:
     return F.xxhash64(F.lit(attempt), F.col(node))
 
 
-def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``src_label`` and ``dst_label`` from ``(node, label)``, dropping edges with an unlisted end."""
     labelled = edges
     for end in ("src", "dst"):
@@ -39,7 +36,7 @@ def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled
 
 
-def _named_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def named_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Name the groups in ``(node, label)`` by their smallest node. Unlisted nodes stand alone."""
     groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("n_nodes"))
     return (
@@ -63,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links, merges = edges.select("src", "dst"), []
     for attempt in itertools.count():
         merges.append(_merge_targets(links, attempt))
-        merged = _label_ends(links, merges[-1]).where(F.col("src_label") != F.col("dst_label"))
+        merged = label_ends(links, merges[-1]).where(F.col("src_label") != F.col("dst_label"))
         ends = F.least("src_label", "dst_label"), F.greatest("src_label", "dst_label")
         links, n_links = checkpoints.save_counted(merged.select(*ends).toDF("src", "dst").distinct())
         if not n_links:
@@ -73,7 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while merges:
         followed = lookup_join(merges.pop(), labels.toDF("label", "final"), "label", "left")
         labels = checkpoints.save(followed.select("node", F.coalesce("final", "label").alias("label")))
-    return _named_components(edges, labels)
+    return named_components(edges, labels)
 
 
 def _merge_targets(links: DataFrame, attempt: int) -> DataFrame:
@@ -85,7 +82,8 @@ def _merge_targets(links: DataFrame, attempt: int) -> DataFrame:
     steps = materialize(neighbours.groupBy("src").agg(F.min_by("dst", _priority("dst", attempt)).alias("dst")))
     walks = steps.withColumn("node", F.col("src"))
     for _ in range(_STEPS_PER_MERGE - 1):
-        walks = lookup_join(walks.select("node", F.col("dst").alias("src")), steps, "src")
+        # Walks gather on a hub only as they go, so splitting its partition is left to adaptive execution.
+        walks = walks.select("node", F.col("dst").alias("src")).join(steps, "src")
     label = F.when(_priority("src", attempt) < _priority("dst", attempt), F.col("src")).otherwise(F.col("dst"))
     return materialize(walks.select("node", label.alias("label")))
 
@@ -95,8 +93,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Every node learns its first ancestor and its first descendant in a random order. If they are the
     same node, it lies in that node's component. Nodes that disagree on either cannot share a component,
-    which cuts the rest into independent pieces. Small pieces are spread over tasks and finished there,
-    and large ones are searched again (Slota et al., "Multistep", 2014).
+    which cuts the rest into independent pieces. These are trimmed and searched again, all at once, until no
+    edge is left (Fleischer, Hendrickson and Pinar, 2000).
     """
     checkpoints = Checkpoints(edges.sparkSession)
     remaining = checkpoints.save(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
@@ -110,33 +108,22 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(reach.where(settled).select("node", F.concat_ws(":", F.lit(attempt), "ancestor").alias("label")))
 
         pieces = reach.where(~settled).select("node", F.xxhash64("ancestor", "descendant"))
-        inside = _label_ends(remaining, pieces).where(F.col("src_label") == F.col("dst_label"))
-        inside, n_inside = materialize_counted(inside.select("src", "dst", F.col("src_label").alias("piece")))
-        large = inside.groupBy("piece").count().where(F.col("count") > SMALL_PIECE_EDGES).select("piece")
-        large, n_large = materialize_counted(large)
-        found.append(_finish_small_pieces(lookup_join(inside, large, "piece", "left_anti"), n_inside))
-        if not n_large:
+        inside = label_ends(remaining, pieces).where(F.col("src_label") == F.col("dst_label"))
+        remaining, n_edges = checkpoints.save_counted(inside.select("src", "dst"))
+        # Trimming is far cheaper than a search, so it is repeated for as long as it removes a good share.
+        n_before = math.inf
+        while 0 < n_edges <= _WORTHWHILE_TRIM * n_before:
+            n_before, (remaining, n_edges) = n_edges, checkpoints.save_counted(_without_loose_ends(remaining))
+        if not n_edges:
             break
-        remaining = checkpoints.save(_without_loose_ends(lookup_join(inside, large, "piece", "left_semi")))
-    return _named_components(edges, checkpoints.save(reduce(DataFrame.unionByName, found)))
-
-
-def _finish_small_pieces(edges: DataFrame, n_edges: int) -> DataFrame:
-    """``(node, label)`` of whole pieces, packed into bundles of about ``SMALL_PIECE_EDGES`` edges."""
-
-    def search(bundle: pa.Table) -> pa.Table:
-        roots = strong_component_roots(zip(bundle["src"].to_pylist(), bundle["dst"].to_pylist()))
-        return pa.table({"node": list(roots), "label": list(map(str, roots.values()))})
-
-    bundled = edges.withColumn("bundle", F.pmod("piece", F.lit(n_edges // SMALL_PIECE_EDGES + 1)))
-    return bundled.groupBy("bundle").applyInArrow(search, "node bigint, label string")
+    return named_components(edges, checkpoints.save(reduce(DataFrame.unionByName, found)))
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """Drop the nodes that lack in-edges or out-edges, as no cycle passes through them."""
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
     passable = ends.groupBy("node").agg((F.min("end") < F.max("end")).alias("label")).where("label")
-    return _label_ends(edges, passable).select("src", "dst")
+    return label_ends(edges, passable).select("src", "dst")
 
 
 def _shortcuts(reach: DataFrame, attempt: int) -> DataFrame:
@@ -190,7 +177,7 @@ def rank_traps(edges: DataFrame) -> DataFrame:
     """:func:`strong_components` with ``is_trap``: the component has an edge inside it and none leaving."""
     components = materialize(strong_components(edges))
     exits = (
-        _label_ends(edges, components.select("node", "component"))
+        label_ends(edges, components.select("node", "component"))
         .groupBy(F.col("src_label").alias("component"))
         .agg(F.bool_and(F.col("src_label") == F.col("dst_label")).alias("is_trap"))
     )
@@ -201,42 +188,73 @@ def rank_traps(edges: DataFrame) -> DataFrame:
 def dead_end_layers(edges: DataFrame) -> DataFrame:
     """``(node, layer)`` of the nodes that reach no cycle: the number of nodes on their longest path.
 
-    A row ``(src, dst, length, floor)`` says that the layer of ``src`` is at least ``floor``, and at
-    least ``length`` more than that of ``dst``. A node with one target left is bypassed, which halves
-    every chain. A node with none left has its layer, and the rows that point to it lose their ``dst``.
+    A row ``(src, dst, length)`` says that the layer of ``src`` is at least ``length`` more than that of ``dst``,
+    or at least ``length`` if there is no ``dst``. Each step looks at the nodes that are still open:
+
+    * One without targets has its layer. It leaves, and the rows that point to it lose their ``dst``.
+    * One that is known to reach a cycle leaves, and so in the next step do those that point to it.
+    * One with a single target is bypassed, which halves every chain.
+
+    So the cyclic core of a graph is gone after a few steps, however deep its dead ends are.
     """
-    spark = edges.sparkSession
-    one = F.lit(1).cast("bigint")
-    sinks = edges.select(F.col("dst").alias("src")).distinct().join(edges.select("src").distinct(), "src", "anti")
-    paths = edges.select("src", "dst").unionByName(sinks, allowMissingColumns=True)
-    path_checkpoints, shortcut_checkpoints = Checkpoints(spark), Checkpoints(spark)
-    paths = path_checkpoints.save(paths.withColumns({"length": one, "floor": one}))
-
-    n_layered = 0
-    while True:
-        shortcuts = paths.groupBy(F.col("src").alias("node")).agg(
-            F.max("dst").alias("next"),
-            F.max(F.when(F.col("dst").isNotNull(), F.col("length"))).alias("next_length"),
-            F.max("floor").alias("layer"),
-            F.min("dst").eqNullSafe(F.max("dst")).alias("is_simple"),
+    spark, src, dst, length = edges.sparkSession, F.col("src"), F.col("dst"), F.col("length")
+    paths = edges.select(src, dst).unionByName(edges.select(dst.alias("src")), allowMissingColumns=True).distinct()
+    checkpoints, outcomes = Checkpoints(spark), new_folder(spark)
+    paths = checkpoints.save(paths.withColumn("length", F.lit(1).cast("bigint")))
+
+    is_cyclic, is_layered = F.col("is_cyclic"), F.col("next").isNull()
+    for step in itertools.count(1):
+        summaries = paths.groupBy(src.alias("node")).agg(
+            F.max(dst).alias("next"),
+            F.max(F.when(dst.isNotNull(), length)).alias("next_length"),
+            F.max(F.when(dst.isNull(), length)).alias("layer"),
+            F.bool_or(src.eqNullSafe(dst)).alias("is_cyclic"),
+            F.min(dst).eqNullSafe(F.max(dst)).alias("is_simple"),
         )
-        is_layered = F.col("next").isNull()
-        shortcuts, measured = shortcut_checkpoints.save_measured(
-            shortcuts.where("is_simple"), n_layered=F.count_if(is_layered)
+        known, measured = save_measured(
+            summaries.where(is_cyclic | F.col("is_simple")), outcomes / step, n_layered=F.count_if(is_layered)
         )
-        if measured["n_layered"] == n_layered:
-            path_checkpoints.discard()
-            return shortcuts.where(is_layered).select("node", F.col("layer").cast("int"))
-        n_layered = measured["n_layered"]
-
-        length = F.col("length")
-        bypassed = lookup_join(paths, shortcuts.withColumnRenamed("node", "dst"), "dst", "left").select(
-            "src",
-            F.when(F.col("is_simple"), F.col("next")).otherwise(F.col("dst")).alias("dst"),
-            F.least(length + F.coalesce("next_length", F.lit(0)), F.lit(_ENDLESS)).alias("length"),
-            F.greatest("floor", length + F.col("layer")).alias("floor"),
-        )
-        paths = path_checkpoints.save(bypassed)
+        if not measured["n_layered"]:
+            checkpoints.discard()
+            layered = spark.read.schema(known.schema).option("recursiveFileLookup", True).parquet(outcomes.path)
+            return layered.where(is_layered).select("node", F.col("layer").cast("int"))
+
+        paths = checkpoints.save(_shortened(paths, known.withColumn("is_leaving", is_layered | is_cyclic)))
+        if step > 1 and step.bit_count() == 1:
+            paths = paths.union(_endless_walkers(paths, step).select(src, src, F.lit(_ENDLESS)))
+
+
+def _shortened(paths: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of the nodes that stay, first led past bypassed targets and then rid of those that leave."""
+    src, dst, length = F.col("src"), F.col("dst"), F.col("length")
+    targets = known.withColumnRenamed("node", "dst")
+    bypassed, leaving = targets.where(~F.col("is_leaving")), targets.where("is_leaving")
+    staying = lookup_join(paths, leaving.select(dst.alias("src")), "src", "left_anti")
+
+    # A bypassed node hands on both its target and its layer so far.
+    onward = F.coalesce("next", dst), F.least(length + F.coalesce("next_length", F.lit(0)), F.lit(_ENDLESS))
+    both = F.stack(F.lit(2), *onward, F.lit(None), length + F.col("layer")).alias("dst", "length")
+    led = lookup_join(staying, bypassed, "dst", "left", probe=paths).select(src, both).where(length.isNotNull())
+
+    # A row to a cyclic node becomes a loop.
+    target = F.when(F.col("is_cyclic"), src).when(F.col("is_leaving").isNull(), dst).alias("dst")
+    longest = F.max(length + F.coalesce("layer", F.lit(0))).alias("length")
+    return lookup_join(led, leaving, "dst", "left", probe=paths).groupBy(src, target).agg(longest)
+
+
+def _endless_walkers(edges: DataFrame, attempt: int) -> DataFrame:
+    """Each ``src`` whose walk never ends if every node always takes the same random edge. It reaches a cycle.
+
+    Walks double in length. Once a doubling ends none of them, no later one will.
+    """
+    checkpoints = Checkpoints(edges.sparkSession)
+    chosen = F.min_by("dst", F.xxhash64(F.lit(attempt), "src", "dst")).alias("dst")
+    walks, n_walks = checkpoints.save_counted(edges.where(F.col("dst").isNotNull()).groupBy("src").agg(chosen))
+    n_before = math.inf
+    while 0 < n_walks < n_before:
+        doubled = lookup_join(walks, walks.toDF("dst", "end"), "dst").select("src", F.col("end").alias("dst"))
+        n_before, (walks, n_walks) = n_walks, checkpoints.save_counted(doubled)
+    return walks.select("src")
 
 
 def without_dead_ends(edges: DataFrame, layers: DataFrame) -> DataFrame:

@@ -3,15 +3,13 @@
 import itertools
 import math
 import random
+import re
 from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from reelmine.jobs.ranking import remove_dead_ends
-from reelmine.kernels.graphs import strong_component_roots
+from reelmine.jobs.ranking import remove_dead_ends, save_ranks
 from reelmine.operators import connectivity, pagerank
 from reelmine.operators.links import Links, count_edges
 from reelmine.sources.tables import Table
@@ -84,7 +82,7 @@ def saved_ranks(folder):
 def test_every_iteration_is_written(tmp_path, output, edges, degrees, first, second):
     edge_file = text_file(tmp_path / "edges.txt", "# made up for the test", *edges)
     figures = run("pagerank", edges=edge_file, output=output, damping=0.8, iterations=2)
-    assert written_lines(output / 0) == degrees
+    assert sorted(written_lines(output / 0)) == degrees
     assert saved_ranks(output / 1) == pytest.approx(dict(enumerate(first, 1)))
     assert saved_ranks(output / 2) == pytest.approx(dict(enumerate(second, 1)))
     assert figures == {"edges_accepted": len(edges), "edges_rejected": 1}
@@ -107,6 +105,18 @@ def test_an_iteration_adds_one_shuffle_and_never_moves_the_links(frame):
     assert [outside_cache(plan).count("Exchange") for plan in plans] == [2, 3]
 
 
+def test_saving_an_iteration_takes_one_shuffle_and_reads_no_text(frame, output, on_write):
+    def own_work(table):
+        plan = physical_plan(table).partition("InMemoryRelation")[2]
+        return outside_cache(plan).count("Exchange"), "FileScan text" in plan
+
+    with pagerank.RankGraph(count_edges(frame(varied_graph(), EDGES)), 0.8) as graph:
+        work = on_write(lambda table: (outside_cache(physical_plan(table)).count("Exchange"), *own_work(table)))
+        save_ranks(graph, output, iterations=4)
+        assert re.search("InMemoryTableScan .*out_degree", physical_plan(graph.rows))
+    assert work == [(0, 1, False)] * 5
+
+
 @pytest.mark.usefixtures("hot_keys")
 def test_a_split_hub_gives_the_same_ranks(frame):
     edges = [*varied_graph(), *((0, node) for node in range(1_000, 1_500))]
@@ -138,6 +148,7 @@ def test_rough_top_ranks_are_close_to_the_true_ones(frame):
     assert [row.place for row in chart] == list(range(1, 21))
     assert [row.rank for row in chart] == pytest.approx([truth[row.node] for row in chart], rel=0.1)
     assert min(truth[row.node] for row in chart) >= 0.8 * sorted(truth.values())[-20]
+    assert {node for node in truth if truth[node] > 1.25 * sorted(truth.values())[-20]} <= {row.node for row in chart}
 
 
 def test_connected_components_equal_brute_force(frame):
@@ -146,9 +157,7 @@ def test_connected_components_equal_brute_force(frame):
     assert rows(connectivity.connected_components(frame(varied_graph(), EDGES))) == expected
 
 
-@pytest.mark.parametrize("small_piece_edges", [1_000, 30], ids=["one search", "several searches"])
-def test_rank_traps_equal_brute_force(frame, monkeypatch, small_piece_edges):
-    monkeypatch.setattr(connectivity, "SMALL_PIECE_EDGES", small_piece_edges)
+def test_rank_traps_equal_brute_force(frame):
     nodes, matrix = adjacency(varied_graph())
     reach = reachable(matrix)
     expected = [
@@ -171,14 +180,6 @@ def test_a_long_chain_that_feeds_a_long_cycle_takes_few_hops(frame, monkeypatch)
     assert rows(connectivity.strong_components(frame(edges, EDGES))) == expected
 
 
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(-2, 9), st.integers(-2, 9)), min_size=1, max_size=25))
-def test_the_search_of_a_small_piece_equals_brute_force(edges):
-    nodes, matrix = adjacency(edges)
-    roots = np.array([strong_component_roots(edges)[node] for node in nodes])
-    assert ((roots[:, None] == roots) == (reachable(matrix) & reachable(matrix).T)).all()
-
-
 @pytest.mark.parametrize("graph", [varied_graph, branching_dead_ends])
 def test_dead_end_layers_equal_peeling_them_one_by_one(frame, output, graph):
     remaining, layers = graph(), {}
@@ -191,3 +192,13 @@ def test_dead_end_layers_equal_peeling_them_one_by_one(frame, output, graph):
         remaining = [edge for edge in remaining if edge[1] not in dead_ends]
     assert dict(remove_dead_ends(frame(graph(), EDGES), output).rows.collect()) == layers
     assert rows(Table(output).read()) == sorted(remaining)
+
+
+def test_a_deep_ladder_does_not_have_the_cyclic_core_rewritten_for_every_layer(frame, on_write):
+    draw = random.Random(7)
+    core = [(node, draw.randrange(100, 2_100)) for node in range(100, 2_100) for _ in range(5)]
+    ladder = [(node, node + step) for node in range(14) for step in (1, 2) if node + step < 14]
+    n_written = on_write(lambda table: table.count())
+    layers = connectivity.dead_end_layers(frame([*core, *ladder, (100, 0)], EDGES))
+    assert rows(layers) == [(node, 14 - node) for node in range(14)]
+    assert sum(n_rows > len(core) / 2 for n_rows in n_written) <= 3
