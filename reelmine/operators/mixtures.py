@@ -27,7 +27,7 @@ class Mixture(NamedTuple):
 
 
 def fit_mixture(
-    points: DataFrame, start: Centroids, min_variance: float, tolerance: float = 0.01, max_updates: int = 200
+    points: DataFrame, start: Centroids, min_variance: float, tolerance: float = 0.01
 ) -> tuple[Mixture, float | None]:
     """A mixture that one more update improves by at most ``tolerance``, and its mean log-likelihood.
 
@@ -40,9 +40,9 @@ def fit_mixture(
         if not len(model.weights):
             return model, None
         likelihood, updated = _update(points, model, min_variance)
-        for _ in range(max_updates):
+        while True:
             next_likelihood, next_updated = _update(points, updated, min_variance)
-            if next_likelihood - likelihood <= tolerance:
+            if not next_likelihood - likelihood > tolerance:
                 break
             model, likelihood, updated = updated, next_likelihood, next_updated
     return model, likelihood
