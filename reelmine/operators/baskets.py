@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,24 @@ def single_rating_sessions(ratings: DataFrame) -> DataFrame:
     )
 
 
+def sessions_near(sessions: DataFrame, ratings: DataFrame, max_gap: int) -> DataFrame:
+    """The sessions that one of their user's ratings lies in, or at most ``max_gap`` seconds from.
+
+    They are matched by user and time slot, so a very active user is no hot key.
+    """
+
+    def slot(seconds: Column) -> Column:
+        return F.floor(seconds / (max_gap + 1))
+
+    arrived = ratings.groupBy("user_id", slot(F.col("ts")).alias("slot")).agg(
+        F.min("ts").alias("earliest"), F.max("ts").alias("latest")
+    )
+    opens, closes = F.col("first_ts") - max_gap, F.col("last_ts") + max_gap
+    reached = sessions.withColumn("slot", F.explode(F.sequence(slot(opens), slot(closes))))
+    near = reached.join(arrived, ["user_id", "slot"]).where((F.col("latest") >= opens) & (F.col("earliest") <= closes))
+    return sessions.join(near.select("user_id", "first_ts"), ["user_id", "first_ts"], "left_semi")
+
+
 def merge_sessions(sessions: DataFrame, max_gap: int) -> DataFrame:
     """Join each user's sessions wherever they overlap or lie at most ``max_gap`` seconds apart.
 

@@ -6,15 +6,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from reelmine.session import derived_session
 from reelmine.sources.scratch import new_folder
 
 _MAX_FILES_PER_BATCH = 1_000
 _MAX_ROWS_PER_FILE = 250_000
 
+# State never expires in this library, so it is kept on disk instead of on the heap unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for reading a stream, whose queries keep their state on disk."""
+    return derived_session(spark, {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()})
+
 
 def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     # By default Spark skips a file whose time stamp is a week older than the newest one seen.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return stream_session(spark).readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def watch_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.baskets import build_baskets, merge_sessions, single_rating_sessions
-from reelmine.operators.incremental import refresh_supports
-from reelmine.operators.itemsets import MinSupport, as_movies, as_pairs, frequent, frequent_itemsets
+from reelmine.operators.baskets import build_baskets, merge_sessions, sessions_near, single_rating_sessions
+from reelmine.operators.incremental import TRACKED_COLUMNS, settle_supports, track_supports
+from reelmine.operators.itemsets import MinSupport, as_movies, as_pairs, frequent
 from reelmine.operators.rules import MinedPairs, pair_rules
+from reelmine.session import shuffle_partitions
 from reelmine.sources.files import Location
-from reelmine.sources.scratch import cached
+from reelmine.sources.scratch import materialize, materialize_counted, materialize_measured
 from reelmine.sources.tables import Table
 from reelmine.streaming.sink import StreamJob, has_batch, keep_current
 
 
 def user_baskets(ratings: DataFrame, output: Location, interval: str | None = None) -> StreamJob:
-    """Keep ``(user_id, movie_ids)``. A batch rewrites only the baskets of the users in it."""
-    table = Table(output, ["user_id"])
+    """Keep ``(user_id, movie_ids)``. A batch reads only its users' buckets and writes only their baskets."""
+    table = Table(output, ["user_id"], n_buckets=shuffle_partitions(output.spark))
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
+        baskets = build_baskets(batch)
         if table.version:
-            touched = table.read().join(batch.select("user_id").distinct(), "user_id", "left_semi")
-            rows = batch.unionByName(touched.select("user_id", F.explode("movie_ids").alias("movie_id")))
-        table.upsert(build_baskets(rows), batch=batch_id)
+            baskets = materialize(baskets)
+            stored = table.read(near=baskets).join(baskets.select("user_id"), "user_id", "left_semi")
+            both = baskets.join(stored.toDF("user_id", "stored"), "user_id", "left")
+            movies = F.sort_array(F.concat("movie_ids", F.coalesce("stored", F.array())))
+            baskets = both.select("user_id", movies.alias("movie_ids"))
+        table.upsert(baskets, batch=batch_id)
 
     return keep_current(ratings.select("user_id", "movie_id").dropna(), table, extend, interval)
 
@@ -32,22 +36,18 @@ def session_baskets(
 ) -> StreamJob:
     """Keep one basket per sitting, which ends where a user's next rating is over ``max_gap`` seconds away.
 
-    Spark's session windows must either forget old sessions or write all of them anew in every batch.
-    Here a batch takes out only the stored sessions near its ratings and writes back their merger.
+    Spark's session windows must either forget old sessions or write all of them anew in every batch. Here a
+    batch reads only its users' buckets, takes out the sessions next to its ratings and writes back their merger.
     """
-    table = Table(output, ["user_id", "first_ts"])
+    table = Table(output, ["user_id", "first_ts"], n_buckets=shuffle_partitions(output.spark))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived = single_rating_sessions(batch)
         if not table.version:
             table.upsert(merge_sessions(arrived, max_gap), batch=batch_id)
             return
-        reach = batch.groupBy("user_id").agg(
-            (F.min("ts") - max_gap).alias("earliest"), (F.max("ts") + max_gap).alias("latest")
-        )
-        near = (F.col("last_ts") >= F.col("earliest")) & (F.col("first_ts") <= F.col("latest"))
-        with cached(table.read().join(reach, "user_id").where(near).select(arrived.columns)) as touched:
-            table.upsert(merge_sessions(arrived.unionByName(touched), max_gap), touched, batch=batch_id)
+        touched = materialize(sessions_near(table.read(near=batch), batch, max_gap))
+        table.upsert(merge_sessions(arrived.unionByName(touched), max_gap), touched, batch=batch_id)
 
     return keep_current(ratings, table, merge, interval)
 
@@ -57,30 +57,26 @@ def association_rules(
 ) -> StreamJob:
     """Keep the pair rules of all baskets so far, adding and withdrawing rules as the threshold moves.
 
-    Exact supports are kept for the frequent movies and pairs and for the near misses met so far, not
-    for every pair. Earlier baskets are searched only for a set that a batch first makes promising.
+    The state holds the movies and pairs that may be above half the threshold, and a batch is counted against
+    that alone. Earlier baskets are read only when a set that was once dropped may have climbed all the way.
     """
     rules, history, supports = Table(output), Table(output / "_baskets"), Table(output / "_supports")
 
     def count(batch: DataFrame, batch_id: int) -> None:
+        arrivals, n_arrivals = materialize_counted(batch)
         if not has_batch(history, batch_id):
-            history.append(batch, batch=batch_id)
-        stored, is_new = history.read_with_version(), F.col("version") == history.version
-        arrivals = stored.where(is_new)
-        n_before = supports.notes.get("n_baskets", 0)
-        n_baskets = n_before + arrivals.count()
-        if supports.version:
-            counted = refresh_supports(
-                supports.read(),
-                stored.where(~is_new),
-                arrivals,
-                old_minimum=support.of(n_before),
-                new_minimum=support.of(n_baskets),
-                max_size=2,
-            )
-        else:
-            counted = frequent_itemsets(arrivals, support.of(n_baskets), max_size=2)
-        supports.replace(counted.select("movie_ids", "support"), batch=batch_id, n_baskets=n_baskets)
+            history.append(arrivals, batch=batch_id)
+        n_baskets = supports.notes.get("n_baskets", 0) + n_arrivals
+        minimum = support.of(n_baskets)
+        known = supports.read() if supports.version else batch.sparkSession.createDataFrame([], TRACKED_COLUMNS)
+        in_doubt = (F.col("unseen") > 0) & (F.col("support") + F.col("unseen") >= minimum)
+        tracked, measured = materialize_measured(
+            track_supports(known, arrivals, old_floor=supports.notes.get("floor", 0), new_floor=minimum // 2),
+            n_in_doubt=F.count_if(in_doubt),
+        )
+        if measured["n_in_doubt"]:
+            tracked = settle_supports(tracked, history.read())
+        supports.replace(tracked, batch=batch_id, n_baskets=n_baskets, floor=minimum // 2)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if not has_batch(supports, batch_id):

@@ -45,6 +45,20 @@ def test_many_upserts_are_folded_into_one_version(frame, output, monkeypatch):
     assert len(version_folders(table)) <= 6
 
 
+def test_buckets_are_read_and_folded_on_their_own(frame, output, monkeypatch):
+    monkeypatch.setattr("reelmine.sources.tables.UPSERTS_PER_REWRITE", 2)
+    table, one = Table(output, ["key"], n_buckets=4), frame([(1,)], "key int")
+    table.upsert(frame([], PAIRS))
+    assert rows(table.read()) == []
+    table.upsert(frame([(key, "old") for key in range(20)], PAIRS), deleted=frame([(99,)], "key int"))
+    others = set(table.read().inputFiles()) - set(table.read(near=one).inputFiles())
+    for step in range(6):
+        table.upsert(frame([(1, str(step))], PAIRS), deleted=one)
+    assert rows(Table(output).read()) == [(key, "5" if key == 1 else "old") for key in range(20)]
+    assert set(table.read().inputFiles()) - set(table.read(near=one).inputFiles()) == others
+    assert (len(others), len(table.read(near=one).inputFiles())) == (3, 3)
+
+
 def test_appends_keep_their_layout_even_when_empty(frame, output):
     table = Table(output, partition_by=["key"])
     table.append(frame([], PAIRS))
@@ -119,7 +133,7 @@ def test_saved_text_reads_back_exactly(frame, output):
     ranks = [(-(2**63), 1 / 3), (2**63 - 1, 5e-324)]
     itemsets = [([-1], 2), ([1, 2**63 - 1], 3)]
     vectors = [[1e300, 0.1 + 0.2], [-1 / 3, 0.0]]
-    textfiles.write_ranks(frame(ranks, "node bigint, rank double"), output / "ranks")
+    textfiles.write_node_values(frame(ranks, "node bigint, rank double"), output / "ranks")
     textfiles.write_itemsets(frame(itemsets, "movie_ids array<bigint>, support bigint"), output / "itemsets")
     textfiles.write_vectors(vectors, output / "vectors")
     assert rows(textfiles.read_ranks(output / "ranks")) == ranks

@@ -1,13 +1,18 @@
 """Streams survive a stop in the middle of a batch. All arriving lines are made up for the tests."""
 
+import os
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmine.operators.itemsets import MinSupport
 from reelmine.sources.streams import replay_table, watch_lines
 from reelmine.sources.tables import Table
-from reelmine.streaming import graph
+from reelmine.streaming import baskets, graph
 from reelmine.streaming.sink import keep_current
-from tests.helpers import rows, run, text_file
+from tests.helpers import BASKETS, rows, run, text_file
+from tests.test_mining import brute_force
 
 WEEK = 604_800
 
@@ -85,6 +90,46 @@ def test_a_late_rating_joins_two_sessions_and_leaves_no_stale_row(deliver):
     assert rows(table) == [("a", 1000, 4600, [1, 1, 3]), ("a", 6401, 6401, [9]), ("b", 4000, 5000, [1, 2])]
 
 
+@pytest.mark.parametrize("command", ["stream-user-baskets", "stream-session-baskets"])
+def test_a_batch_of_one_user_reads_one_bucket_and_writes_only_changes(spark, tmp_path, output, on_write, command):
+    text_file(tmp_path / "in" / "first.txt", *(f"{user},1,1,{week * WEEK}" for user in range(40) for week in range(9)))
+    run(command, arrivals=tmp_path / "in", output=output)
+    text_file(tmp_path / "in" / "second.txt", "7,2,1,5", f"7,2,1,{8 * WEEK + 5}")
+    read = on_write(lambda table: [name for name in table.inputFiles() if output.path in name])
+    run(command, arrivals=tmp_path / "in", output=output)
+    assert len({name for names in read for name in names}) == 1
+    written = spark.read.parquet((output / "version=2").path).where("NOT _deleted").select("user_id", "movie_ids")
+    assert rows(written) == ([("7", [1] * 9 + [2, 2])] if "user" in command else [("7", [1, 2])] * 2)
+
+
+def test_small_batches_rarely_read_the_history_and_keep_the_state_small(spark, tmp_path, output, on_write):
+    draw, support = random.Random(1), MinSupport(at_least=5, one_in=20)
+    batches = [[[int(draw.paretovariate(0.5)) % 300 for _ in range(4)] for _ in range(n)] for n in [1_000] + [20] * 30]
+    for number, batch in enumerate(batches):
+        # This pair becomes frequent only along the way.
+        batch += [[1_000, 1_001]] * 4
+        text_file(tmp_path / "in" / f"{number}.json", *(f'{{"movie_ids": {basket}}}' for basket in batch))
+        os.utime(tmp_path / "in" / f"{number}.json", (number, number))
+    reads_history = on_write(lambda table: any("/_baskets/" in name for name in table.inputFiles()))
+    arriving = spark.readStream.schema(BASKETS).option("maxFilesPerTrigger", 1).json(str(tmp_path / "in"))
+    table = baskets.association_rules(arriving, output, support).wait()
+
+    everything = [basket for batch in batches for basket in batch]
+    minimum = support.of(len(everything))
+    found = brute_force(everything, minimum, 2)
+    expected = [(*ends, n, n / found[ends[:1]]) for pair, n in found.items() if pair[1:] for ends in (pair, pair[::-1])]
+    assert (table.version, rows(table.read())) == (31, sorted(expected))
+    assert (1_000, 1_001) in found
+    assert 1 <= sum(reads_history) <= 3
+    assert Table(output / "_supports").read().count() <= 4 * len(brute_force(everything, minimum // 2, 2))
+
+
+def test_starting_a_stream_leaves_the_settings_of_its_session_alone(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" in watch_lines(spark, tmp_path).sparkSession.conf.get(setting)
+    assert spark.conf.get(setting, None) is None
+
+
 def test_rules_are_added_and_withdrawn_as_the_threshold_moves(deliver):
     first, second = ["a,1,2", "b,1,2", "c,3,4"], ["d,3,4", "e,3,4,4", "f,5"]
     table, _ = deliver("stream-association-rules", first, second, min_support=2, one_in=2)
