@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.dates import period_start
+from reelmine.functions.fingerprints import fingerprint
 from reelmine.jobs import inputs
 from reelmine.jobs.result import JobResult
 from reelmine.operators.catalog import catalog_changes, catalog_from_lines, per_label
@@ -20,8 +21,11 @@ from reelmine.operators.skew import lookup_join
 from reelmine.sources.files import Location
 from reelmine.sources.formats import parse_ratings
 from reelmine.sources.quarantine import quarantine, screen_grouped
+from reelmine.sources.scratch import materialize_measured
 from reelmine.sources.tables import Table
 
+_FILE = ["file_name", "content"]
+
 
 def _with_last_outcome(table: Table) -> DataFrame:
     """The table, with the outcome ``kept`` in every row that the latest merge did not write."""
@@ -60,7 +64,7 @@ def merge_catalog(catalog_lines: DataFrame, folder: Location) -> JobResult:
 def _genre_totals_by_file(movie_totals: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         per_label(movie_totals, catalog)
-        .groupBy("file_name", "genre", "period")
+        .groupBy(*_FILE, "genre", "period")
         .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
     )
 
@@ -86,23 +90,34 @@ def store_genre_summary(ratings: DataFrame, catalog: DataFrame, folder: Location
     ``folder/contributions`` keeps the same totals apart for the history and for each delivered file,
     and so is also the record of which files have been applied.
     """
-    history = movie_period_totals(ratings).withColumn("file_name", F.lit(None).cast("string"))
+    history = movie_period_totals(ratings).withColumns(dict.fromkeys(_FILE, F.lit(None).cast("string")))
     contributions = Table(folder / "contributions")
     contributions.replace(_genre_totals_by_file(history, catalog))
     _publish_genre_summary(contributions, folder)
 
 
 def merge_genre_summary(rating_lines: DataFrame, catalog: DataFrame, folder: Location) -> JobResult:
-    """Add the ratings of every delivered file not applied before, without reading the history again."""
+    """Add the ratings of every delivered file not applied before, without reading the history again.
+
+    A file is known by its name together with a fingerprint of its sound lines, so other content under a used
+    name is a new delivery and counts in full. Files that are skipped, and their ratings, are reported.
+    """
     contributions = Table(folder / "contributions")
-    applied = contributions.read().select("file_name").distinct()
+    applied = contributions.read().select(*_FILE, F.lit(True).alias("is_applied")).distinct()
     keys = {"file": F.col("file_name"), "movie_id": F.col("movie_id"), "period": period_start(F.col("ts"))}
-    delivered = screen_grouped(
-        parse_ratings(rating_lines), keys, quarantine(folder, "ratings"), rating_sum=F.sum("rating")
-    )
+    sums = {"rating_sum": F.sum("rating"), "fingerprint": fingerprint("line")}
+    delivered = screen_grouped(parse_ratings(rating_lines), keys, quarantine(folder, "ratings"), **sums)
     totals = delivered.rows.withColumnsRenamed({"file": "file_name", "n_lines": "n_ratings"})
-    contributions.append(_genre_totals_by_file(totals, catalog).join(applied, "file_name", "left_anti"))
-    return JobResult(_publish_genre_summary(contributions, folder), delivered.figures("ratings"))
+
+    content = F.sum("fingerprint").cast("string").alias("content")
+    files, skipped = materialize_measured(
+        totals.groupBy("file_name").agg(content, F.sum("n_ratings").alias("n")).join(applied, _FILE, "left"),
+        files_skipped=F.count("is_applied"),
+        ratings_skipped=F.coalesce(F.sum(F.when(F.col("is_applied"), F.col("n"))), F.lit(0)),
+    )
+    new = lookup_join(totals, files.where(F.col("is_applied").isNull()).select(_FILE), "file_name")
+    contributions.append(_genre_totals_by_file(new, catalog))
+    return JobResult(_publish_genre_summary(contributions, folder), {**delivered.figures("ratings"), **skipped})
 
 
 def store_itemsets(baskets: DataFrame, folder: Location, support: MinSupport, max_size: int) -> None:
@@ -168,15 +183,18 @@ def store_ranks(graph: DataFrame, folder: Location, damping: float, iterations:
 def merge_crawl(edge_lines: DataFrame, folder: Location, iterations: int) -> JobResult:
     """Replace the out-edges of every crawled source, and go on ranking from the stored ranks.
 
-    The new rank table has ``(node, old_rank, rank)``.
+    The new rank table has ``(node, old_rank, rank)``. A crawl with the same edges as the one last merged is
+    skipped. One that equals an older crawl is merged, since pages can change back.
     """
     edges, ranks = Table(folder / "edges"), Table(folder / "ranks")
     stored, old_ranks = edges.read(), ranks.read().select("node", "rank")
     crawl = inputs.screened_graph(edge_lines, folder)
-    not_crawled = lookup_join(stored, crawl.rows.select("src").distinct(), "src", "left_anti")
-    edges.replace(not_crawled.unionByName(crawl.rows))
-
-    new_ranks = pagerank(edges.read(), ranks.notes["damping"], iterations, start=old_ranks)
-    both = new_ranks.join(old_ranks.withColumnRenamed("rank", "old_rank"), "node", "left")
-    ranks.replace(both.select("node", "old_rank", "rank"))
-    return JobResult(ranks.read(), crawl.figures("edges"))
+    content = str(crawl.rows.agg(fingerprint("src", "dst", "n_edges")).first()[0])
+    is_repeat = content == ranks.notes.get("crawl")
+    if not is_repeat:
+        not_crawled = lookup_join(stored, crawl.rows.select("src").distinct(), "src", "left_anti")
+        edges.replace(not_crawled.unionByName(crawl.rows))
+        new_ranks = pagerank(edges.read(), ranks.notes["damping"], iterations, start=old_ranks)
+        both = new_ranks.join(old_ranks.withColumnRenamed("rank", "old_rank"), "node", "left")
+        ranks.replace(both.select("node", "old_rank", "rank"), crawl=content)
+    return JobResult(ranks.read(), {**crawl.figures("edges"), "crawls_skipped": int(is_repeat)})

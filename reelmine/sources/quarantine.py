@@ -1,7 +1,8 @@
 """Separating the sound lines of a delivery from the broken ones, in one scan of its text.
 
 Both kinds pass together into a scratch table. The rejected lines go from there to a quarantine
-table ``(line_no, line, reason)``, and the job goes on with the typed rest.
+table ``(line_no, line, reason)``, and the job goes on with the typed rest. The quarantine keeps the
+rejects of earlier deliveries, and takes those of a repeated one only once.
 """
 
 import logging
@@ -11,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.functions.fingerprints import fingerprint
 from reelmine.sources.files import Location
 from reelmine.sources.formats import well_formed
 from reelmine.sources.scratch import materialize_measured
@@ -46,7 +48,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def screen(parsed: DataFrame, columns: Sequence[str], rejected: Table) -> Screened:
-    """Write the malformed lines to the table ``rejected`` and return ``columns`` of the others."""
+    """Add the malformed lines to the table ``rejected`` and return ``columns`` of the others."""
     evidence = _evidence_of_rejected(parsed, skip=columns)
     return _separate(parsed.select(*columns, *evidence), columns, F.lit(1), rejected)
 
@@ -74,11 +76,15 @@ def _evidence_of_rejected(parsed: DataFrame, skip: Sequence[str] = ()) -> list[C
 
 
 def _separate(mixed: DataFrame, columns: Sequence[str], n_lines: Column, rejected: Table) -> Screened:
+    sound = F.col("reason").isNull()
+    rejects = fingerprint(*rejected_lines(mixed).columns, where=~sound).cast("string")
     saved, counts = materialize_measured(
-        mixed, total=F.sum(n_lines), accepted=F.sum(F.when(F.col("reason").isNull(), n_lines))
+        mixed, total=F.sum(n_lines), accepted=F.sum(F.when(sound, n_lines)), rejects=rejects
     )
     n_accepted = counts["accepted"] or 0
     n_rejected = (counts["total"] or 0) - n_accepted
-    rejected.replace(rejected_lines(saved))
+    deliveries = rejected.notes.get("deliveries", [])
+    if counts["rejects"] not in deliveries:
+        rejected.append(rejected_lines(saved), deliveries=[*deliveries, counts["rejects"]])
     log.info("accepted %d lines and set %d aside in %s", n_accepted, n_rejected, rejected.folder)
     return Screened(well_formed(saved).select(*columns), rejected, n_accepted, n_rejected)

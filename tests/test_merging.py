@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmine.jobs import merging
 from reelmine.operators.itemsets import MinSupport
 from reelmine.operators.links import count_edges
+from reelmine.sources.quarantine import quarantine
 from reelmine.sources.tables import Table
 from tests.helpers import BASKETS, CATALOG, EDGES, RATINGS, rows
 
@@ -47,7 +48,18 @@ def test_a_file_that_is_applied_twice_counts_once(frame, lines, output):
     tuesday = lines("b,1,6,5").withColumn("file_name", F.lit("tuesday"))
     assert rows(merging.merge_genre_summary(monday, catalog, output).rows) == [("A", 1970, 2, 1, 1.5)]
     both = monday.unionByName(tuesday)
-    assert rows(merging.merge_genre_summary(both, catalog, output).rows) == [("A", 1970, 3, 2, 3.0)]
+    summary, figures = merging.merge_genre_summary(both, catalog, output)
+    assert rows(summary) == [("A", 1970, 3, 2, 3.0)]
+    assert figures == {"ratings_accepted": 2, "ratings_rejected": 0, "files_skipped": 1, "ratings_skipped": 1}
+
+
+def test_new_content_under_a_used_name_is_added_and_earlier_rejects_survive(frame, lines, output):
+    catalog = frame([(1, None, ["A"])], CATALOG)
+    merging.store_genre_summary(frame([], RATINGS), catalog, output)
+    for texts in (["b,1,2,5", "bad"], ["b,1,6,5", "worse"], ["b,1,2,5", "bad"]):
+        summary, _ = merging.merge_genre_summary(lines(*texts).withColumn("file_name", F.lit("today")), catalog, output)
+    assert rows(summary) == [("A", 1970, 2, 2, 4.0)]
+    assert rows(quarantine(output, "ratings").read().select("line")) == [("bad",), ("worse",)]
 
 
 def test_itemsets_enter_and_leave_once_per_delivery(frame, lines, output, stop_before_commit):
@@ -69,8 +81,12 @@ def test_itemsets_enter_and_leave_once_per_delivery(frame, lines, output, stop_b
     assert Table(output / "baskets").read().count() == 6
 
 
-def test_a_crawl_replaces_all_edges_of_its_sources(frame, lines, output):
+def test_a_crawl_replaces_all_edges_of_its_sources_once(frame, lines, output, stop_before_commit):
     merging.store_ranks(count_edges(frame([(1, 2), (1, 3), (2, 1)], EDGES)), output, damping=0.8, iterations=1)
-    merging.merge_crawl(lines("1 4", "1 4"), output, iterations=1)
+    stop_before_commit(output / "ranks")
+    with pytest.raises(InterruptedError):
+        merging.merge_crawl(lines("1 4", "1 4"), output, iterations=1)
+    for n_skipped in (0, 1):
+        assert merging.merge_crawl(lines("1 4", "1 4"), output, iterations=1).figures["crawls_skipped"] == n_skipped
     assert rows(Table(output / "edges").read()) == [(1, 4, 2), (2, 1, 1)]
     assert rows(Table(output / "ranks").read()) == [(1, 0.5, pytest.approx(0.34)), (4, None, pytest.approx(0.5))]
