@@ -72,6 +72,7 @@ OPTIONS = {
     "norm": Option("1 for Manhattan, 2 for squared Euclidean distance", int, choices=(1, 2)),
     "center": Option("what a centroid moves to", choices=("mean", "median")),
     "k": Option("number of clusters", positive),
+    "kept_variance": Option("share of the variance that the reduced points keep", share),
     "dimensions": Option("coordinates per point", positive),
     "time_zone": Option("time zone in which a rating's year is taken"),
     "delivery": Option("name of the delivery; one that was applied before is skipped"),

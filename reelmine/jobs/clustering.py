@@ -16,6 +16,7 @@ from reelmine.operators import kmeans as lloyd
 from reelmine.operators import seeding
 from reelmine.operators.centroids import MAX_COORDINATES, Centroids, assign_clusters, coordinate_rows
 from reelmine.operators.mixtures import fit_mixture, membership_probabilities
+from reelmine.operators.projection import fit_projection, project
 from reelmine.operators.ranking import top_per_group
 from reelmine.session import concurrently
 from reelmine.sources.files import Location
@@ -216,3 +217,20 @@ def learn_soft_clusters(points: DataFrame, start: Vectors, output: Location, min
         variance=model.variances,
     )
     return JobResult(components, {"mean_log_likelihood": log_likelihood})
+
+
+def reduce_points(points: DataFrame, output: Location, kept_variance: float = 0.8) -> JobResult:
+    """Write the principal axes, and the mean as a note, to ``output/axes`` and the reduced points to ``output/points``.
+
+    Return ``(point_id, component, coordinate, variance_share)``.
+    """
+    projection, reduced = fit_projection(points, kept_variance), Table(output / "points")
+    shares = projection.variance_shares.tolist()
+    components = zip(itertools.count(), projection.axes.tolist(), shares)
+    axes = output.spark.createDataFrame(components, "component int, axis array<double>, variance_share double")
+    Table(output / "axes").replace(axes.repartition(1), mean=projection.mean.tolist())
+    reduced.replace(project(points, projection))
+    coordinates = reduced.read().select("point_id", F.posexplode("features").alias("component", "coordinate"))
+    share = F.get(F.lit(shares).cast("array<double>"), "component")
+    figures = {"components": len(shares), "kept_variance": sum(shares)}
+    return JobResult(coordinates.withColumn("variance_share", share), figures)

@@ -1,16 +1,19 @@
 """Basket mining from text to text."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reelmine.functions.text import comma_joined
 from reelmine.jobs.inputs import screened_baskets
 from reelmine.jobs.reports import build_baskets
 from reelmine.jobs.result import JobResult
 from reelmine.operators.itemsets import MinSupport, as_itemsets, itemset_levels, union_levels
 from reelmine.operators.rules import mine_pairs, pair_rules
+from reelmine.operators.sequences import sequence_levels
 from reelmine.session import concurrently
 from reelmine.sources.files import Location
 from reelmine.sources.runs import finished_steps, open_run
-from reelmine.sources.textfiles import read_itemsets, read_written, write_itemsets, write_rules
+from reelmine.sources.textfiles import read_itemsets, read_written, write_itemsets, write_lines, write_rules
 
 
 def save_levels(baskets: DataFrame, output: Location, min_support: int, max_size: int) -> DataFrame:
@@ -62,3 +65,12 @@ def ratings_to_rules(rating_lines: DataFrame, output: Location, support: MinSupp
     baskets = build_baskets(rating_lines, output / "baskets")
     rules = association_rules(read_written(output / "baskets"), output / "mined", support)
     return JobResult(rules.rows, {**baskets.figures, **rules.figures})
+
+
+def frequent_sequences(ratings: DataFrame, output: Location, support: MinSupport, max_size: int) -> JobResult:
+    """Write ``movie,...,support,confidence`` lines for the frequent sequences, one numbered folder per size."""
+    output.require_absent()
+    levels = dict(enumerate(sequence_levels(ratings, support, max_size), 2))
+    for size, level in levels.items():
+        write_lines(level, output / size, comma_joined(F.col("movie_ids")), ["support", "confidence"])
+    return JobResult(union_levels(levels.values()), {})

@@ -138,3 +138,8 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users segmented by how their ratings spread over the eight leading genres."""
     data = DataFolder(spark, data_dir)
     return segments.user_taste_clusters(data.ratings(), data.catalog(), n_genres=8, iterations=3)
+
+
+def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored points along the fewest uncorrelated directions that keep 80% of their variance."""
+    return reported(clustering.reduce_points(DataFolder(spark, data_dir).points(), new_folder(spark)))

@@ -74,10 +74,13 @@ def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview, with estimated supports, of the sets of up to three movies in one of 200 baskets."""
+    """A preview: the sets of up to three movies in one of 200 baskets.
+
+    So high a threshold leaves few candidates at any size, and they are counted in all baskets.
+    """
     baskets = without_repeats(DataFolder(spark, data_dir).baskets())
     min_support = MinSupport(at_least=5, one_in=200).of(baskets.count())
-    return with_movies_as_text(itemsets.preview_itemsets(baskets, min_support, max_size=3), "size")
+    return with_movies_as_text(itemsets.frequent_itemsets(baskets, min_support, max_size=3), "size")
 
 
 def multi_item_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +125,10 @@ def genre_rules_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules between the genres that the same users rate, for each five-year period."""
     data = DataFolder(spark, data_dir)
     return rules.genre_rules(data.ratings(), data.catalog(), MinSupport(at_least=5, one_in=100))
+
+
+def frequent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of two to four movies that many users follow, and how often the last step comes after the others."""
+    ratings = DataFolder(spark, data_dir).ratings()
+    found = mining.frequent_sequences(ratings, new_folder(spark), STANDARD_SUPPORT, max_size=4)
+    return with_movies_as_text(reported(found), "size")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs import loading, reports
-from reelmine.operators import genres, preferences, similarity
+from reelmine.operators import cohorts, genres, preferences, similarity
 from reelmine.operators.ratings import heavy_movies
 from reelmine.plans.data import DataFolder, reported, with_movies_as_text
 from reelmine.sources.scratch import new_folder
@@ -27,11 +27,19 @@ def score_line_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(reports.score_line_means(lines, new_folder(spark)))
 
 
+def _genre_means(data: DataFolder, time_zone: str) -> DataFrame:
+    genre_lines, output = data.table("catalog_lines").where("kind != 'titles'"), new_folder(data.spark)
+    return reported(reports.genre_period_ratings(data.table("rating_lines"), genre_lines, output, time_zone))
+
+
 def genre_period_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean delivered rating per genre and five-year period."""
-    data = DataFolder(spark, data_dir)
-    genre_lines = data.table("catalog_lines").where("kind != 'titles'")
-    return reported(reports.genre_period_ratings(data.table("rating_lines"), genre_lines, new_folder(spark)))
+    return _genre_means(DataFolder(spark, data_dir), "UTC")
+
+
+def genre_period_ratings_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean delivered rating per genre and five-year period, with years as they turn in Los Angeles."""
+    return _genre_means(DataFolder(spark, data_dir), "America/Los_Angeles")
 
 
 def most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +86,11 @@ def user_favorite_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return preferences.favorite_genres(data.ratings(), data.catalog(), 3)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the users who first rated in each year, how many rate, or come back, in every later year."""
+    return cohorts.cohort_retention(DataFolder(spark, data_dir).ratings())
+
+
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the ten whose audiences overlap most with its own, by three users or more."""
     members = similarity.audiences(DataFolder(spark, data_dir).ratings())
@@ -85,9 +98,9 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs with a similarity of 0.2 or more among movies with 20 users, estimated."""
+    """The pairs with a similarity of 0.2 or more among movies with 20 users, without counting every pair."""
     members = similarity.audiences(DataFolder(spark, data_dir).ratings())
-    return similarity.estimate_similar_pairs(members, threshold=0.2, min_audience=20)
+    return similarity.similar_pairs(members, threshold=0.2, min_audience=20)
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,33 @@ GENRE_PERIOD_RATINGS = query(
 SELECT genre, period, avg(rating) AS avg_rating FROM labelled_lines WHERE rating IS NOT NULL GROUP BY ALL""",
 )
 
+# Every year since 1969 has turned in Los Angeles eight hours after it did in UTC.
+GENRE_PERIOD_RATINGS_LOCAL_TIME = query(
+    PARSED_RATINGS,
+    PARSED_CATALOG,
+    """
+SELECT genre, (year(epoch_ms((ts - 8 * 3600) * 1000)) // 5 * 5)::INT AS period, avg(rating) AS avg_rating
+FROM (SELECT unnest(genres) AS genre, rating, ts FROM parsed_ratings JOIN delivered_catalog USING (movie_id))
+WHERE rating IS NOT NULL AND ts IS NOT NULL GROUP BY ALL""",
+)
+
+COHORT_RETENTION = query(
+    VALID_RATINGS,
+    f"""
+visits AS (
+    SELECT rating_year, min(rating_year) OVER in_order AS cohort_year, lag(rating_year) OVER in_order AS previous
+    FROM (SELECT DISTINCT user_id, {year("ts")} AS rating_year FROM valid_ratings)
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY rating_year)),
+grid AS (
+    SELECT cohort_year, cohort_size,
+           unnest(generate_series(cohort_year, (SELECT max(rating_year) FROM visits)))::INT AS rating_year
+    FROM (SELECT cohort_year, count(*) AS cohort_size FROM visits WHERE previous IS NULL GROUP BY ALL))""",
+    """
+SELECT cohort_year, rating_year, cohort_size, count(visits.rating_year) AS n_active,
+       count(*) FILTER (previous < rating_year - 1) AS n_returned, n_active / cohort_size AS retention
+FROM grid LEFT JOIN visits USING (cohort_year, rating_year) GROUP BY cohort_year, rating_year, cohort_size""",
+)
+
 MOST_REVIEWED = query(
     PARSED_RATINGS,
     PARSED_CATALOG,
