@@ -26,8 +26,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        # Many tests run the same small plans, which then need not be compiled again.
+        # On tables this small, the time goes into compiling plans and creating files.
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelmine.plans import clustering_sql, graph_sql, loading_sql, mining_sql, ratings_sql, streams_sql
 from reelmine.plans.index import named_plans
@@ -22,6 +23,10 @@ SQL = {
 WITH_SALTED_JOINS = ["ratings_with_genres", "user_favorite_genres", "transition_weights", "rule_recommendations"]
 
 
+def assert_scalable(rows):
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(rows))
+
+
 @pytest.fixture(scope="module")
 def data_dir(request, data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tables")
@@ -31,10 +36,19 @@ def data_dir(request, data_root, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected plans, run a few at a time in a session whose time zone is far from UTC."""
+    """The selected plans, run a few at a time in a session whose time zone is far from UTC.
+
+    Much of their work is done by the tables that they write on the way, so those plans are checked too.
+    """
+
+    def checked(writer, rows, start_writing=DataFrameWriter.__init__):
+        assert_scalable(rows)
+        start_writing(writer, rows)
+
     session = derived_session(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"})
     names = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "__init__", checked)
         return {name: pool.submit(named_plans()[name], session, data_dir) for name in names}
 
 
@@ -42,7 +56,7 @@ def results(request, spark, data_dir):
 def test_plan_matches_its_sql(results, data_dir, name):
     result = results[name].result()
     assert_same_rows(result.toArrow(), run_sql(SQL[name], data_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_scalable(result)
 
 
 @pytest.mark.usefixtures("hot_keys")
