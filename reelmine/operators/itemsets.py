@@ -90,24 +90,22 @@ def union_levels(levels: Iterable[DataFrame]) -> DataFrame:
 def next_candidates(level: DataFrame) -> DataFrame:
     """The sets that are one movie larger than those of ``level`` and have all their subsets in it.
 
-    A movie extends a set if it also extends each subset that leaves one movie out, so the extensions
-    are an intersection of lists and no set is formed only to be pruned.
+    A movie extends a set if it also follows each subset that leaves one movie out. Only the followers of the
+    subset with the fewest are tried, so the partners of a very popular movie are never paired with each other.
     """
-    size, last = F.size("movie_ids"), F.element_at("movie_ids", -1)
-    followers = level.groupBy(F.slice("movie_ids", 1, size - 1).alias("subset")).agg(
-        F.collect_list(last).alias("followers")
-    )
-    options = (
-        with_each_left_out(level.select("movie_ids"))
-        .join(followers, "subset")
+    itemsets, size, last = level.select("movie_ids"), F.size("movie_ids"), F.element_at("movie_ids", -1)
+    followers = itemsets.select(F.slice("movie_ids", 1, size - 1).alias("subset"), last.alias("added"))
+    narrowest = (
+        with_each_left_out(itemsets)
+        .join(followers.groupBy("subset").count(), "subset")
         .groupBy("movie_ids")
-        .agg(F.collect_list(F.filter("followers", lambda movie_id: movie_id > last)).alias("options"))
-        .where(F.size("options") == size)
-    )
-    common = F.aggregate("options", F.get("options", 0), lambda kept, other: F.array_intersect(kept, other))
-    return options.withColumn("added", F.explode(common)).select(
-        F.array_append("movie_ids", F.col("added")).alias("movie_ids")
+        .agg(F.min_by("subset", "count").alias("subset"), F.count("*").alias("n_subsets"))
+        .where(F.col("n_subsets") == size)
     )
+    tried = narrowest.join(followers, "subset").where(F.col("added") > last)
+    passed = with_each_left_out(tried).join(followers, ["subset", "added"], "left_semi")
+    extended = passed.groupBy("movie_ids", "added").count().where(F.col("count") == size)
+    return extended.select(F.array_append("movie_ids", F.col("added")).alias("movie_ids"))
 
 
 def extend_itemsets(itemsets: DataFrame, movies: DataFrame) -> DataFrame:
