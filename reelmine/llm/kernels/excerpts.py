@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 
 from reelmine.llm.kernels.arrays import covered, dense_ids, offsets_of, owners, ranges, row_sums, run_offsets
 from reelmine.llm.kernels.fm_index import FmIndex
+from reelmine.llm.kernels.rarity import RarestFirst, buckets
 from reelmine.llm.kernels.words import SequenceHashes, Words
 
 
@@ -24,8 +25,14 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def find_excerpts(docs: pa.RecordBatch, window: int, anchor_words: int) -> dict:
-    """The runs of overlapping windows with one anchor: the least hash of ``anchor_words`` words in a window.
+def phrase_buckets(texts: pa.Array, n_words: int) -> np.ndarray:
+    """The bucket of every run of ``n_words`` words."""
+    words = Words(texts)
+    return buckets(SequenceHashes(words)(words.windows(n_words)[0], n_words))
+
+
+def find_excerpts(docs: pa.RecordBatch, window: int, anchor_words: int, order: RarestFirst) -> dict:
+    """The runs of overlapping windows with one anchor: a window's first phrase of ``anchor_words`` in the order.
 
     If the batch has a column of ``spans``, only the windows inside these are taken.
     """
@@ -38,7 +45,8 @@ def find_excerpts(docs: pa.RecordBatch, window: int, anchor_words: int) -> dict:
         starts, rows = starts[inside], rows[inside]
 
     hashes, n_choices = SequenceHashes(words), window - anchor_words + 1
-    anchors = _sliding_minima(hashes(np.arange(len(words) - anchor_words + 1), anchor_words), n_choices)[starts]
+    phrases = order(hashes(np.arange(len(words) - anchor_words + 1), anchor_words))
+    anchors = _sliding_minima(phrases, n_choices)[starts]
     runs = run_offsets(anchors, rows, starts - np.arange(len(starts)))
     # Periodic text keeps its anchor indefinitely, so a long run is cut.
     n_cuts = -(-np.diff(runs) // n_choices)

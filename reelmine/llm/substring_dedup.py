@@ -1,13 +1,13 @@
 """Removing passages that an earlier document already holds, with one FM-index per shard.
 
 Streaming every document past every shard would cost the square of the corpus, so shards are cut by
-content. A window's *anchor* is the least hash of a few consecutive words in it, and an *excerpt* is a run
-of windows with one anchor. Equal windows have equal anchors, so all excerpts that could match each other
-meet in one shard, and an excerpt whose anchor no other document has needs no search at all.
+content. A window's *anchor* is its rarest phrase of a few words, going by hashed counts over the corpus,
+and an *excerpt* is a run of windows with one anchor. Equal windows have equal anchors, so all excerpts that
+could match each other meet in one shard, and an excerpt whose anchor no other document has needs no search.
 
-Copies of an excerpt, known by anchor and a 64-bit fingerprint, share one entry and one search. Where too
-many different excerpts have one anchor, as around boilerplate, each of their windows becomes an excerpt
-with an anchor of its own. So no shard grows with the corpus.
+Boilerplate anchors only the windows that lie wholly inside it, and copies of an excerpt, known by anchor
+and a 64-bit fingerprint, share one entry and one search. Should too many different excerpts still have one
+anchor, each of their windows becomes an excerpt with an anchor of its own. So no shard grows with the corpus.
 """
 
 from functools import partial
@@ -15,8 +15,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.llm.frames import ROW_KEY, annotate, flat_map, flat_map_groups, with_row_key
-from reelmine.llm.kernels.excerpts import find_excerpts, quote_excerpts, remove_spans, search_shard
+from reelmine.llm.frames import ROW_KEY, annotate, bucket_counts, flat_map, flat_map_groups, with_row_key
+from reelmine.llm.kernels.excerpts import find_excerpts, phrase_buckets, quote_excerpts, remove_spans, search_shard
+from reelmine.llm.kernels.rarity import N_BUCKETS, RarestFirst
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted
 
@@ -76,8 +77,9 @@ def _texts_with_spans(texts: DataFrame, excerpts: DataFrame, *fields: str) -> Da
 
 def _shared_excerpts(texts: DataFrame, window: int) -> DataFrame:
     """Where the excerpts lie whose anchor several documents have, with crowded anchors split up."""
-    scratch = Checkpoints(texts.sparkSession)
-    coarse = partial(find_excerpts, window=window, anchor_words=max(1, window // 5))
+    scratch, anchor_words = Checkpoints(texts.sparkSession), max(1, window // 5)
+    order = RarestFirst(bucket_counts(texts, partial(phrase_buckets, n_words=anchor_words), N_BUCKETS))
+    coarse = partial(find_excerpts, window=window, anchor_words=anchor_words, order=order)
     excerpts = scratch.save(flat_map(texts.where(F.col("doc_id").isNotNull()), coarse, _OCCURRENCES))
     anchors = excerpts.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
     anchors = materialize(anchors.where("is_shared").select("anchor"))
@@ -88,7 +90,7 @@ def _shared_excerpts(texts: DataFrame, window: int) -> DataFrame:
     if not n_crowded:
         return shared
     holders = _texts_with_spans(texts, lookup_join(shared, crowded, "anchor", "left_semi"))
-    single = flat_map(holders, partial(find_excerpts, window=window, anchor_words=window), _OCCURRENCES)
+    single = flat_map(holders, partial(coarse, anchor_words=window), _OCCURRENCES)
     return lookup_join(shared, crowded, "anchor", "left_anti").unionByName(single)
 
 
