@@ -48,7 +48,8 @@ class Salting:
         if self.hot_keys is None:
             return facts
         # The partition id separates even identical rows; the values separate the rows of one partition.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.col("_n_salts"))
+        values = (f"`{name}`" for name, kind in facts.drop(*self.hot_keys.columns).dtypes if "map<" not in kind)
+        salt = F.pmod(F.hash(F.spark_partition_id(), *values), F.col("_n_salts"))
         return self._with_salt_count(facts).withColumn("_salt", salt).drop("_n_salts")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ def _observed(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFr
 
 
 def _save(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+    # No later run takes a scratch table up again, so it needs no marker.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
