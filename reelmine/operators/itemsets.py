@@ -87,11 +87,12 @@ def union_levels(levels: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def next_candidates(level: DataFrame) -> DataFrame:
+def next_candidates(level: DataFrame, ascending: bool = True) -> DataFrame:
     """The sets that are one movie larger than those of ``level`` and have all their subsets in it.
 
     A movie extends a set if it also follows each subset that leaves one movie out. Only the followers of the
     subset with the fewest are tried, so the partners of a very popular movie are never paired with each other.
+    Without ``ascending`` the rows are sequences, which a movie of any id may extend.
     """
     itemsets, size, last = level.select("movie_ids"), F.size("movie_ids"), F.element_at("movie_ids", -1)
     followers = itemsets.select(F.slice("movie_ids", 1, size - 1).alias("subset"), last.alias("added"))
@@ -102,7 +103,9 @@ def next_candidates(level: DataFrame) -> DataFrame:
         .agg(F.min_by("subset", "count").alias("subset"), F.count("*").alias("n_subsets"))
         .where(F.col("n_subsets") == size)
     )
-    tried = narrowest.join(followers, "subset").where(F.col("added") > last)
+    tried = narrowest.join(followers, "subset")
+    if ascending:
+        tried = tried.where(F.col("added") > last)
     passed = with_each_left_out(tried).join(followers, ["subset", "added"], "left_semi")
     extended = passed.groupBy("movie_ids", "added").count().where(F.col("count") == size)
     return extended.select(F.array_append("movie_ids", F.col("added")).alias("movie_ids"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.kernels.counting import in_large_steps, ordered_counts
-from reelmine.operators.itemsets import MinSupport, as_itemsets, frequent, union_levels, with_each_left_out
+from reelmine.operators.itemsets import MinSupport, as_itemsets, frequent, next_candidates, union_levels
 from reelmine.operators.pairs import both_directions
 from reelmine.operators.ranking import number_rows
 from reelmine.operators.rules import mine_member_pairs
@@ -46,18 +46,7 @@ def sequence_levels(ratings: DataFrame, support: MinSupport, max_size: int) -> I
         confidence = F.col("support") / F.col("start_support")
         level = materialize(joined.select("movie_ids", "support", confidence.alias("confidence")))
         yield level
-        candidates = _next_candidates(level.select("movie_ids"), size)
-
-
-def _next_candidates(level: DataFrame, size: int) -> DataFrame:
-    """The sequences that are one movie longer and lie in ``level`` whichever movie is left out."""
-    heads = level.withColumn("overlap", F.slice("movie_ids", 2, size - 1))
-    tails = level.select(F.slice("movie_ids", 1, size - 1), F.element_at("movie_ids", -1)).toDF("overlap", "last")
-    joined = heads.join(tails, "overlap").where(F.col("movie_ids")[0] != F.col("last"))
-    shortened = with_each_left_out(joined.select(F.array_append("movie_ids", F.col("last")).alias("movie_ids")))
-    inner = shortened.where(F.array_position("movie_ids", F.col("left_out")).between(2, size))
-    known = inner.join(level.toDF("subset"), "subset", "left_semi").groupBy("movie_ids").count()
-    return known.where(F.col("count") == size - 1).select("movie_ids")
+        candidates = next_candidates(level, ascending=False)
 
 
 def _supports(histories: DataFrame, candidates: DataFrame, size: int) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 from reelmine.jobs import clustering
 from reelmine.operators import cluster_quality, kmeans, medians, seeding
 from reelmine.operators.centroids import Centroids, assign_clusters
+from reelmine.plans import learning
+from reelmine.plans.data import DataFolder
 from reelmine.sources.tables import Table
 from reelmine.sources.textfiles import read_costs, read_vectors
 from tests.helpers import POINTS, fingerprint, rows, run, text_file, written_lines
@@ -165,3 +167,44 @@ def test_soft_clusters_are_a_fixed_point_of_expectation_maximisation(points, out
     assert result.figures["mean_log_likelihood"] == pytest.approx(likelihood)
     assert np.log(joint(shares.mean(axis=0), next_means, next_variances).sum(axis=1)).mean() - likelihood <= 0.01
     assert np.array([row[1] for row in rows(Table(output).read())]) == pytest.approx(shares)
+
+
+@pytest.fixture(scope="module")
+def stored(spark, data_root):
+    """A data folder, its points and its start centroids."""
+    data = DataFolder(spark, data_root / "sf0.01")
+    return data.path, np.array([row.features for row in data.points().collect()]), data.start_centroids().vectors
+
+
+def nearest_groups(data, centres):
+    labels = np.square(data[:, None] - centres).sum(axis=2).argmin(axis=1)
+    return [data[labels == label] for label in np.unique(labels)]
+
+
+def test_the_centroids_of_the_stored_points_are_as_cheap_as_three_iterations_from_the_start_file(spark, stored):
+    folder, data, yardstick = stored
+    for _ in range(3):
+        yardstick = np.array([group.mean(axis=0) for group in nearest_groups(data, yardstick)])
+    learned = np.array(rows(learning.learn_kmeans_centroids(spark, folder)))[:, 2].reshape(8, 16)
+    costs = [np.square(data[:, None] - centres).sum(axis=2).min(axis=1).sum() for centres in (learned, yardstick)]
+    assert len(nearest_groups(data, learned)) == 8
+    assert costs[0] <= 1.05 * costs[1]
+
+
+def test_the_mixture_of_the_stored_points_beats_its_start_and_has_converged(spark, stored):
+    folder, data, starts = stored
+
+    def update(weights, means, variances):
+        misfits = np.square(data[:, None] - means) / variances + np.log(2 * np.pi * variances)
+        log_joint = np.log(weights) - misfits.sum(axis=2) / 2
+        likelihoods = np.logaddexp.reduce(log_joint, axis=1)
+        shares = np.exp(log_joint.T - likelihoods)
+        means, squares = (shares @ data**power / shares.sum(axis=1, keepdims=True) for power in (1, 2))
+        return likelihoods.mean(), (shares.mean(axis=1), means, np.maximum(squares - means**2, 1))
+
+    groups = nearest_groups(data, starts)
+    start = zip(*((len(group) / len(data), group.mean(axis=0), np.maximum(group.var(axis=0), 1)) for group in groups))
+    table = np.array(rows(learning.learn_soft_clusters(spark, folder))).reshape(-1, 16, 5)
+    likelihood, updated = update(table[:, 0, 2], table[:, :, 3], table[:, :, 4])
+    assert update(*map(np.array, start))[0] <= likelihood
+    assert update(*updated)[0] - likelihood <= 0.05
