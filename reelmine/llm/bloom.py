@@ -58,11 +58,28 @@ class BlockedBloomFilter:
         return probed.where(possible).drop("_block", *_LANES), probed.where(~possible).drop("_block", *_LANES)
 
 
-def filtered_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
-) -> DataFrame:
-    """An exact inner, left or left_semi :func:`lookup_join` that most rows without a partner bypass."""
-    lookup, n_keys = materialize_counted(lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType)))
-    possible, absent = BlockedBloomFilter.of(lookup, key, n_keys).split(rows)
-    joined = lookup_join(possible, lookup, key, how, rows if probe is None else probe, strategy="shuffle_hash")
-    return joined.unionByName(absent, allowMissingColumns=True) if how == "left" else joined
+def _saved_with_filter(lookup: DataFrame, key: str, rows: DataFrame) -> tuple[DataFrame, BlockedBloomFilter]:
+    """Equal values hash alike only in the same type, so the key takes that of the ``rows`` to be probed."""
+    saved, n_keys = materialize_counted(lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType)))
+    return saved, BlockedBloomFilter.of(saved, key, n_keys)
+
+
+def filtered_left_join(rows: DataFrame, lookup: DataFrame, key: str, probe: DataFrame | None = None) -> DataFrame:
+    """An exact left :func:`lookup_join` that most rows without a partner bypass."""
+    lookup, listed = _saved_with_filter(lookup, key, rows)
+    possible, absent = listed.split(rows)
+    joined = lookup_join(possible, lookup, key, "left", rows if probe is None else probe, strategy="shuffle_hash")
+    return joined.unionByName(absent, allowMissingColumns=True)
+
+
+def filtered_semi_join(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows whose ``key`` occurs in ``keys``. Most rows, with or without a partner, are not shuffled.
+
+    The false positives of the filter are found by their keys alone and make a second filter. A row that passes the
+    first but not the second is certain, so only those that pass both are joined.
+    """
+    keys, listed = _saved_with_filter(keys.select(key).distinct(), key, rows)
+    possible, _ = listed.split(rows)
+    _, mistaken = _saved_with_filter(possible.select(key).distinct().join(keys, key, "left_anti"), key, rows)
+    doubtful, certain = mistaken.split(possible)
+    return certain.unionByName(lookup_join(doubtful, keys, key, "left_semi"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.llm import warc
-from reelmine.llm.bloom import filtered_join
+from reelmine.llm.bloom import filtered_semi_join
 from reelmine.llm.decontamination import find_benchmark_passages
 from reelmine.llm.jaccard_join import jaccard_join
 from reelmine.llm.language_id import fit_language_model, identify_languages
@@ -64,8 +64,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its measures and whether to keep it. Trusted text is that labelled good and not toxic."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    trusted = filtered_join(docs, good.select("doc_id").distinct(), "doc_id", "left_semi")
-    judged = judge_quality(docs, fit_log_ratios(trusted, docs))
+    judged = judge_quality(docs, fit_log_ratios(filtered_semi_join(docs, good, "doc_id"), docs))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 

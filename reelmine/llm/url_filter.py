@@ -6,7 +6,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.bloom import filtered_join
+from reelmine.llm.bloom import filtered_left_join
 from reelmine.llm.text import ascii_lower
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
@@ -76,7 +76,7 @@ def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: Sequence[UrlRule]
     url = F.col("url")
     entries = blocklist.select(canonical_url(url).alias("canonical_url"), F.lit(True).alias("listed"))
     keyed = pages.drop("listed").withColumn("canonical_url", canonical_url(url))
-    checked = filtered_join(keyed, entries.dropna().distinct(), "canonical_url", "left").fillna(False, ["listed"])
+    checked = filtered_left_join(keyed, entries.dropna().distinct(), "canonical_url").fillna(False, ["listed"])
     parsed = checked.withColumns({"host": url_host(url), "path": url_path(url)})
     longest = _longest_rule(F.col("host"), F.col("path"), rules)
     by_list = F.when(F.col("listed"), "block").otherwise("allow")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.bloom import filtered_join
+from reelmine.llm.bloom import filtered_left_join
 from reelmine.llm.frames import arrow_schema
 from reelmine.llm.kernels.warc import INDEX_SUFFIX, normalise_archive, read_members, write_streams
 from reelmine.sources.files import SUCCESS_MARKER, Location
@@ -45,7 +45,7 @@ def write_archives(
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
     repeated = hashes.groupBy("hash").agg(first.alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Only pages whose payload may be repeated are shuffled.
-    matched = filtered_join(hashed, repeated, "hash", "left", probe=hashes)
+    matched = filtered_left_join(hashed, repeated, "hash", probe=hashes)
     original = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
     records = matched.select("page_id", "url", "payload", original.alias("original"))
 

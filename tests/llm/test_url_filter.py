@@ -56,6 +56,14 @@ def test_false_positives_of_a_full_filter_are_removed_by_the_hash_join(frame, mo
     assert rows(judged.select("page_id", "verdict")) == expected
 
 
+@pytest.mark.parametrize("max_blocks", [1, 8, 1_000], ids=["full filters", "many false positives", "few"])
+def test_the_semi_join_is_exact(frame, monkeypatch, max_blocks):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    everything, wanted = frame(zip([*range(6_000), 0, None]), "id bigint"), [*range(0, 6_000, 6), 0]
+    found = bloom.filtered_semi_join(everything, frame(zip([*wanted, -1, None]), "id int"), "id")
+    assert rows(found) == sorted(zip(wanted))
+
+
 def test_empty_tables_and_a_very_long_url(frame):
     nothing, long = frame([], PAGES), frame([(1, "http://example.net/" + "a/" * 100_000)], PAGES)
     assert rows(judge_urls(long, nothing).select("verdict")) == [("allow",)]
