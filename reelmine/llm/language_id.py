@@ -4,6 +4,7 @@ Both steps are one-versus-one votes of linear support vector machines, after Gou
 "The NRC System for Discriminating Similar Languages" (2014).
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import combinations
@@ -17,7 +18,7 @@ from reelmine.llm.frames import annotate
 from reelmine.llm.kernels.batches import text_slices
 from reelmine.llm.kernels.svm import FEATURE_BITS, LanguageModel, OneVersusOne, fit_machine, ngram_features
 from reelmine.llm.text import has_letter
-from reelmine.sources.scratch import materialize
+from reelmine.sources.scratch import materialize, materialize_counted
 
 # ISO 639-1 codes by language family. Labels that are not listed form one further family.
 FAMILIES = {
@@ -56,11 +57,10 @@ def fit_language_model(
     examples = _examples(labelled, examples_per_class)
     family_of = {language: family for family, languages in families.items() for language in languages}
     members = defaultdict(list)
-    for (language,) in sorted(examples.select("lang").distinct().limit(MAX_MACHINES + 2).collect()):
+    for (language,) in sorted(examples.select("lang").distinct().collect()):
         members[family_of.get(language, _OTHER_FAMILY)].append(language)
     votes = {_AMONG_FAMILIES: sorted(members), **members}
-    if sum(len(labels) * (len(labels) - 1) // 2 for labels in votes.values()) > MAX_MACHINES:
-        raise ValueError(f"the labels need over {MAX_MACHINES} machines; divide them into more families")
+    _require_few_machines(sum(math.comb(len(labels), 2) for labels in votes.values()))
 
     sides = [
         (vote, *pair, language, side == pair[0], max(1, examples_per_class // len(languages)))
@@ -80,14 +80,28 @@ def fit_language_model(
 
 
 def _examples(labelled: DataFrame, limit: int) -> DataFrame:
-    """``(lang, text, rank)`` of each language's ``limit`` texts of least hash. Only these texts are shuffled."""
+    """``(lang, text, rank)`` of each language's ``limit`` texts of least hash.
+
+    A histogram of the hashes, in bins that each are 9% wider than the last, tells how far to go. So little more than
+    the chosen texts is shuffled or ranked, however large a language is.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    hashed = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = hashed.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= limit)
-    cutoffs = chosen.groupBy("lang").agg(F.max("hash").alias("cutoff")).orderBy("lang").limit(MAX_MACHINES + 2)
-    least = hashed.join(F.broadcast(materialize(cutoffs)), "lang").where(F.col("hash") <= F.col("cutoff"))
-    return materialize(least.distinct().select("lang", "text", rank.alias("rank")))
+    hashed = usable.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("hash"))
+    hash_bin, language = F.floor(8 * F.log2(F.col("hash") + 1.0)), Window.partitionBy("lang")
+    histogram = hashed.select("lang", "hash").distinct().groupBy("lang", hash_bin.alias("bin")).count()
+    n_before = F.sum("count").over(language.orderBy("bin")) - F.col("count")
+    needed = histogram.withColumn("n_before", n_before).where(F.col("n_before") < limit)
+    cutoffs, n_languages = materialize_counted(needed.groupBy("lang").agg(F.max("bin").alias("last_bin")))
+    _require_few_machines(n_languages - 1)
+
+    least = hashed.join(F.broadcast(cutoffs), "lang").where(hash_bin <= F.col("last_bin")).distinct()
+    ranked = least.select("lang", "text", F.row_number().over(language.orderBy("hash")).alias("rank"))
+    return materialize(ranked.where(F.col("rank") <= limit))
+
+
+def _require_few_machines(n_machines: int) -> None:
+    if n_machines > MAX_MACHINES:
+        raise ValueError(f"the labels need over {MAX_MACHINES} machines; use fewer, or divide them into more families")
 
 
 def _fit_machines(examples: DataFrame, sides: list[tuple], cost: float) -> dict[tuple, np.ndarray]:
