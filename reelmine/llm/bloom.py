@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize, materialize_counted
@@ -22,16 +23,15 @@ MAX_BLOCKS = 1 << 20
 _LANES = [f"_lane_{lane}" for lane in range(8)]
 
 
-def _block(key: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_blocks))
+def _block(value: Column, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(n_blocks))
 
 
-def _bits(key: str) -> dict[str, Column]:
-    """The key's bit in every lane, each chosen by six bits of a second hash."""
-    return {
-        name: F.expr(f"shiftleft(1L, int(shiftright(xxhash64(1, `{key}`), {6 * lane}) & 63))")
-        for lane, name in enumerate(_LANES)
-    }
+def _bits(value: Column) -> dict[str, Column]:
+    """The value's bit in every lane, each chosen by six bits of a second hash."""
+    choices = (F.shiftright(F.xxhash64(F.lit(1), value), 6 * lane).bitwiseAND(63) for lane in range(len(_LANES)))
+    one = F.lit(1).cast("bigint")
+    return {name: F.call_function("shiftleft", one, choice.cast("int")) for name, choice in zip(_LANES, choices)}
 
 
 @dataclass(frozen=True)
@@ -40,33 +40,36 @@ class BlockedBloomFilter:
 
     blocks: DataFrame
     n_blocks: int
-    key: str
+    key: StructField
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, n_keys: int) -> "BlockedBloomFilter":
         """Build the filter for about ``n_keys`` values in one aggregation."""
         n_blocks = min(n_keys // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
-        lanes = (F.bit_or(bit).alias(name) for name, bit in _bits(key).items())
-        return cls(materialize(rows.groupBy(_block(key, n_blocks).alias("_block")).agg(*lanes)), n_blocks, key)
+        lanes = (F.bit_or(bit).alias(name) for name, bit in _bits(F.col(key)).items())
+        blocks = rows.groupBy(_block(F.col(key), n_blocks).alias("_block")).agg(*lanes)
+        return cls(materialize(blocks), n_blocks, rows.schema[key])
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is certainly not, without a shuffle."""
-        located = rows.drop(*_LANES).withColumn("_block", _block(self.key, self.n_blocks))
+        # Equal values hash alike only in the same type.
+        value = F.col(self.key.name).try_cast(self.key.dataType)
+        located = rows.drop(*_LANES).withColumn("_block", _block(value, self.n_blocks))
         probed = located.join(F.broadcast(self.blocks), "_block", "left")
-        tests = (F.col(name).bitwiseAND(bit) != 0 for name, bit in _bits(self.key).items())
+        tests = (F.col(name).bitwiseAND(bit) != 0 for name, bit in _bits(value).items())
         possible = F.coalesce(reduce(operator.and_, tests), F.lit(False))
         return probed.where(possible).drop("_block", *_LANES), probed.where(~possible).drop("_block", *_LANES)
 
 
-def _saved_with_filter(lookup: DataFrame, key: str, rows: DataFrame) -> tuple[DataFrame, BlockedBloomFilter]:
-    """Equal values hash alike only in the same type, so the key takes that of the ``rows`` to be probed."""
-    saved, n_keys = materialize_counted(lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType)))
+def saved_with_filter(rows: DataFrame, key: str) -> tuple[DataFrame, BlockedBloomFilter]:
+    """The rows as a scratch table, and a filter of their keys."""
+    saved, n_keys = materialize_counted(rows)
     return saved, BlockedBloomFilter.of(saved, key, n_keys)
 
 
 def filtered_left_join(rows: DataFrame, lookup: DataFrame, key: str, probe: DataFrame | None = None) -> DataFrame:
     """An exact left :func:`lookup_join` that most rows without a partner bypass."""
-    lookup, listed = _saved_with_filter(lookup, key, rows)
+    lookup, listed = saved_with_filter(lookup, key)
     possible, absent = listed.split(rows)
     joined = lookup_join(possible, lookup, key, "left", rows if probe is None else probe, strategy="shuffle_hash")
     return joined.unionByName(absent, allowMissingColumns=True)
@@ -78,8 +81,8 @@ def filtered_semi_join(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     The false positives of the filter are found by their keys alone and make a second filter. A row that passes the
     first but not the second is certain, so only those that pass both are joined.
     """
-    keys, listed = _saved_with_filter(keys.select(key).distinct(), key, rows)
+    keys, listed = saved_with_filter(keys.select(key).distinct(), key)
     possible, _ = listed.split(rows)
-    _, mistaken = _saved_with_filter(possible.select(key).distinct().join(keys, key, "left_anti"), key, rows)
+    _, mistaken = saved_with_filter(possible.select(key).distinct().join(keys, key, "left_anti"), key)
     doubtful, certain = mistaken.split(possible)
     return certain.unionByName(lookup_join(doubtful, keys, key, "left_semi"))

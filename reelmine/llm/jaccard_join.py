@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.llm.bloom import BlockedBloomFilter
+from reelmine.llm.bloom import saved_with_filter
 from reelmine.llm.frames import ROW_KEY, annotate, bucket_counts, flat_map, flat_map_groups, with_row_key
 from reelmine.llm.kernels.batches import ROW_BYTES
 from reelmine.llm.kernels.rarity import N_BUCKETS, RarestFirst
@@ -44,7 +44,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 75, count_links
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1 and percent from 1 to 100")
-    similarity, texts = Similarity(width, percent), with_row_key(docs.select("doc_id", "text"))
+    similarity, texts = Similarity(width, percent), with_row_key(docs.select(F.col("doc_id").cast("bigint"), "text"))
     rows = materialize(annotate(texts, similarity.describe, "n_shingles bigint, fingerprint binary").drop("text"))
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     copies = rows.where(can_link).groupBy("fingerprint", "n_shingles")
@@ -80,9 +80,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     components = jaccard_join(docs, width, percent, count_links=False).where(F.col("doc_id").isNotNull())
     is_first = F.bool_and(F.col("doc_id") == F.col("component_id"))
     ids = components.groupBy("doc_id").agg(is_first.alias("is_first"), F.count("*").alias("n_rows"))
-    affected, n_affected = materialize_counted(ids.where(~F.col("is_first") | (F.col("n_rows") > 1)))
+    affected, affected_ids = saved_with_filter(ids.where(~F.col("is_first") | (F.col("n_rows") > 1)), "doc_id")
 
-    possible, unaffected = BlockedBloomFilter.of(affected, "doc_id", n_affected).split(docs)
+    possible, unaffected = affected_ids.split(docs)
     repeated = possible.join(affected.where("is_first"), "doc_id", "left_semi")
     least = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
     return unaffected.unionByName(possible.join(affected, "doc_id", "left_anti")).unionByName(least)
@@ -94,8 +94,8 @@ def _members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     scratch = Checkpoints(texts.sparkSession)
     postings = scratch.save(flat_map(texts.dropna().drop("_text_hash"), prefixes, "shingle bigint, doc_id bigint"))
     holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.count("*").alias("n_holders"))
-    leaders, n_leaders = materialize_counted(holders.where(F.col("n_holders") > 1).drop("n_holders"))
-    shared, _ = BlockedBloomFilter.of(leaders, "shingle", n_leaders).split(postings)
+    leaders, shared_shingles = saved_with_filter(holders.where(F.col("n_holders") > 1).drop("n_holders"), "shingle")
+    shared, _ = shared_shingles.split(postings)
     # A shingle of many near copies is a hot key here, whose partition adaptive execution splits.
     ties = shared.join(leaders, "shingle").groupBy("doc_id", "group").count().join(sets, "doc_id")
 
@@ -105,9 +105,10 @@ def _members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     ties = scratch.save(ties.withColumn("is_kept", is_kept).where("is_kept"))
     peopled = materialize(ties.groupBy("group").count().where(F.col("count") > 1).select("group"))
     members = lookup_join(ties, peopled, "group", "left_semi").groupBy(*ROW_KEY, "fingerprint", "n_copies")
-    members, n_members = materialize_counted(members.agg(F.sort_array(F.collect_list("group")).alias("groups")))
+    groups = F.sort_array(F.collect_list("group")).alias("groups")
+    members, member_ids = saved_with_filter(members.agg(groups), "doc_id")
 
-    wanted, _ = BlockedBloomFilter.of(members, "doc_id", n_members).split(texts)
+    wanted, _ = member_ids.split(texts)
     quoted = wanted.dropDuplicates(ROW_KEY).join(members.hint("shuffle_hash"), ROW_KEY)
     return scratch.save(quoted.select(F.col("doc_id").alias("node"), "fingerprint", "n_copies", "groups", "text"))
 

@@ -96,7 +96,7 @@ def test_thresholds_copies_and_odd_rows(frame):
 @pytest.mark.parametrize("count_links", [True, False])
 def test_groups_of_many_blocks_equal_brute_force(frame, monkeypatch, count_links):
     monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 20_000)
-    found = jaccard_join.jaccard_join(frame(crowded_corpus(), DOCS), count_links=count_links)
+    found = jaccard_join.jaccard_join(frame(crowded_corpus(), "doc_id int, text string"), count_links=count_links)
     assert rows(found) == [row[: 3 + count_links] for row in brute_force(crowded_corpus())]
 
 
