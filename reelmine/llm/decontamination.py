@@ -1,15 +1,17 @@
 """Finding the passages of a benchmark in a corpus, so that a model is not trained on its test."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.llm.bloom import filtered_left_join
 from reelmine.llm.frames import annotate
 from reelmine.llm.kernels.wu_manber import WindowSearch
 from reelmine.llm.text import ascii_lower
-from reelmine.sources.scratch import Checkpoints, materialize
+from reelmine.sources.scratch import materialize
 
 # The search tables of at most this many benchmark words, about 35 bytes each, go to the executors at once.
 PART_WORDS = 2_000_000
@@ -24,23 +26,31 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lowered. Every ``window``
     consecutive words of an item ``(item_id, text)`` are a pattern, and so is a shorter item as a whole.
     ``hit_words`` lists, from 0, the words inside any occurrence, and ``item_ids`` the items that occur, both
-    sorted. A benchmark beyond ``PART_WORDS`` takes one pass over the documents per part.
+    sorted. A benchmark beyond ``PART_WORDS`` takes one scan of the documents per part.
 
     Null and empty texts have no words, so they hit nothing. Items that share an id count as one, and an item
     with a null id marks words but is not listed. Every row of ``docs`` is searched on its own.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    id_list = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
-    schema = f"n_words bigint, _hit_words array<int>, _item_ids {id_list}"
-    found = docs.withColumns({"hit_words": F.array().cast("array<int>"), "item_ids": F.array().cast(id_list)})
-    lists = ("hit_words", "item_ids")
-    merged = {name: F.sort_array(F.array_compact(F.array_union(name, f"_{name}"))) for name in lists}
-
-    checkpoints = Checkpoints(docs.sparkSession)
-    for number, part in enumerate(_parts(benchmark, window)):
-        searched = annotate(checkpoints.save(found) if number else found, WindowSearch(part, window), schema)
-        found = searched.withColumns(merged).drop("_hit_words", "_item_ids")
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+
+    def search(rows: DataFrame, part: pa.Table) -> DataFrame:
+        schema = f"n_words bigint, hit_words array<int>, item_ids array<{id_type}>"
+        return annotate(rows, WindowSearch(part, window), schema)
+
+    parts, digest = _parts(benchmark, window), F.sha2("text", 256).alias("_digest")
+    first_part, lists = next(parts), {name: F.col(name) for name in ("hit_words", "item_ids")}
+    # Further parts keep only their hits, which find their way back to the rows by a digest of the text.
+    further = [materialize(search(docs, part).where(F.size("hit_words") > 0).select(digest, *lists)) for part in parts]
+    if further:
+        hits = reduce(DataFrame.union, further).distinct().groupBy("_digest")
+        hits = hits.agg(F.collect_list(F.struct(*lists)).alias("_further"))
+        docs = filtered_left_join(docs.drop("_further").withColumn("_digest", digest), hits, "_digest")
+        lists = {name: F.concat(name, F.coalesce(F.flatten(f"_further.{name}"), F.array())) for name in lists}
+
+    tidy = {name: F.sort_array(F.array_compact(F.array_distinct(values))) for name, values in lists.items()}
+    found = search(docs, first_part).withColumns(tidy).drop("_digest", "_further")
     return found.withColumn("contaminated", F.size("hit_words") > 0)
 
 

@@ -108,6 +108,6 @@ class WindowSearch:
         rows, items = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
         return {
             "n_words": words.counts,
-            "_hit_words": list_column(hits - np.repeat(words.offsets[:-1], np.diff(hit_offsets)), hit_offsets),
-            "_item_ids": list_column(self._item_ids.take(items), np.searchsorted(rows, np.arange(len(texts) + 1))),
+            "hit_words": list_column(hits - np.repeat(words.offsets[:-1], np.diff(hit_offsets)), hit_offsets),
+            "item_ids": list_column(self._item_ids.take(items), np.searchsorted(rows, np.arange(len(texts) + 1))),
         }

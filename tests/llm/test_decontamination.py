@@ -60,7 +60,7 @@ def test_passages_among_odd_rows(frame, anonymous, monkeypatch, part_words):
     ]
     docs = anonymous(texts * 2, "item_ids")
     found = decontamination.find_benchmark_passages(docs, frame(items, ITEMS))
-    assert "Exchange" not in physical_plan(found)
+    assert "Exchange hashpartitioning" not in physical_plan(found)
     expected = [brute_force(text, items, 10) for text in texts] * 2
     assert rows(found.select("row", "n_words", "hit_words", "item_ids", "contaminated")) == [
         (row, *one, bool(one[1])) for row, one in enumerate(expected)
