@@ -47,7 +47,9 @@ def write_archives(
     # Only pages whose payload may be repeated are shuffled.
     matched = filtered_left_join(hashed, repeated, "hash", probe=hashes)
     original = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
-    records = matched.select("page_id", "url", "payload", original.alias("original"))
+    # In a fixed order, every attempt at a task writes the same files.
+    ordered = matched.sortWithinPartitions("page_id", "hash", "url")
+    records = ordered.select("page_id", "url", "payload", original.alias("original"))
 
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(write_streams, folder=folder.path, date=stamp, archive_bytes=archive_bytes, level=level)
