@@ -89,12 +89,15 @@ def test_fifty_word_passages_among_odd_rows(frame):
 
 
 @pytest.mark.usefixtures("hot_keys")
-def test_crowded_anchors_and_small_shards_change_nothing(frame, monkeypatch):
+def test_crowded_anchors_and_small_shards_change_nothing(frame, monkeypatch, on_write):
     monkeypatch.setattr(substring_dedup, "ANCHOR_EXCERPTS", 6)
     monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 20_000)
     draw, boilerplate = random.Random(0), prose(1, 30)
     texts = [joined(prose(n, 12, 3), boilerplate[draw.randrange(15) :], prose(-n, 25, 40)) for n in range(2, 150)]
+    n_anchors = on_write(lambda table: table.count() if table.columns == ["anchor"] else None)
     assert_equals_brute_force(frame, list(enumerate(texts + texts[:1] * 80)), window=10)
+    n_shared, n_crowded = (n for n in n_anchors if n is not None)
+    assert 0 < n_crowded < n_shared
 
 
 def test_what_remains_keeps_its_layout(frame):
