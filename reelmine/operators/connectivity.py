@@ -96,29 +96,47 @@ def strong_components(edges: DataFrame) -> DataFrame:
     which cuts the rest into independent pieces. These are trimmed and searched again, all at once, until no
     edge is left (Fleischer, Hendrickson and Pinar, 2000).
     """
-    checkpoints = Checkpoints(edges.sparkSession)
+    checkpoints, search_checkpoints = Checkpoints(edges.sparkSession), Checkpoints(edges.sparkSession)
     remaining = checkpoints.save(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    found = []
+    searched, found = remaining, []
     for attempt in itertools.count():
-        reach, is_complete = _first_relatives(remaining, attempt)
+        reach, is_complete = _first_relatives(searched, attempt)
         if not is_complete:
-            remaining = checkpoints.save(remaining.union(_shortcuts(reach, attempt)))
+            searched = search_checkpoints.save(searched.union(_shortcuts(reach, attempt)))
             continue
         settled = F.col("ancestor") == F.col("descendant")
         found.append(reach.where(settled).select("node", F.concat_ws(":", F.lit(attempt), "ancestor").alias("label")))
 
         pieces = reach.where(~settled).select("node", F.xxhash64("ancestor", "descendant"))
-        inside = label_ends(remaining, pieces).where(F.col("src_label") == F.col("dst_label"))
-        remaining, n_edges = checkpoints.save_counted(inside.select("src", "dst"))
-        # Trimming is far cheaper than a search, so it is repeated for as long as it removes a good share.
-        n_before = math.inf
-        while 0 < n_edges <= _WORTHWHILE_TRIM * n_before:
-            n_before, (remaining, n_edges) = n_edges, checkpoints.save_counted(_without_loose_ends(remaining))
+        trimmed, n_edges = _trimmed(_inside(remaining, pieces))
         if not n_edges:
             break
+        searched = search_checkpoints.save(_inside(searched, pieces.join(nodes(trimmed), "node", "left_semi")))
+        remaining = trimmed
     return named_components(edges, checkpoints.save(reduce(DataFrame.unionByName, found)))
 
 
+def _inside(edges: DataFrame, pieces: DataFrame) -> DataFrame:
+    return label_ends(edges, pieces).where(F.col("src_label") == F.col("dst_label")).select("src", "dst")
+
+
+def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without many that lie on no cycle, and their number.
+
+    Trimming is far cheaper than a search, so it is repeated for as long as it removes a good share. Then go, however
+    long they are, the chains that lead nowhere.
+    """
+    checkpoints, n_before = Checkpoints(edges.sparkSession), math.inf
+    edges, n_edges = checkpoints.save_counted(edges)
+    while 0 < n_edges <= _WORTHWHILE_TRIM * n_before:
+        n_before, (edges, n_edges) = n_edges, checkpoints.save_counted(_without_loose_ends(edges))
+    if not n_edges:
+        return edges, 0
+    only_target = F.when(F.count("*") == 1, F.max("dst")).otherwise(F.col("src")).alias("dst")
+    alive = _endless_walkers(edges.groupBy("src").agg(only_target))
+    return checkpoints.save_counted(lookup_join(edges, alive.toDF("dst"), "dst", "left_semi").select("src", "dst"))
+
+
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """Drop the nodes that lack in-edges or out-edges, as no cycle passes through them."""
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
@@ -221,7 +239,9 @@ def dead_end_layers(edges: DataFrame) -> DataFrame:
 
         paths = checkpoints.save(_shortened(paths, known.withColumn("is_leaving", is_layered | is_cyclic)))
         if step > 1 and step.bit_count() == 1:
-            paths = paths.union(_endless_walkers(paths, step).select(src, src, F.lit(_ENDLESS)))
+            random_target = F.min_by(dst, F.xxhash64(F.lit(step), src, dst)).alias("dst")
+            cyclic = _endless_walkers(paths.where(dst.isNotNull()).groupBy(src).agg(random_target))
+            paths = paths.union(cyclic.select(src, src, F.lit(_ENDLESS)))
 
 
 def _shortened(paths: DataFrame, known: DataFrame) -> DataFrame:
@@ -242,15 +262,13 @@ def _shortened(paths: DataFrame, known: DataFrame) -> DataFrame:
     return lookup_join(led, leaving, "dst", "left", probe=paths).groupBy(src, target).agg(longest)
 
 
-def _endless_walkers(edges: DataFrame, attempt: int) -> DataFrame:
-    """Each ``src`` whose walk never ends if every node always takes the same random edge. It reaches a cycle.
+def _endless_walkers(steps: DataFrame) -> DataFrame:
+    """Each ``src`` whose walk never ends, in a graph where no node has more than one edge.
 
     Walks double in length. Once a doubling ends none of them, no later one will.
     """
-    checkpoints = Checkpoints(edges.sparkSession)
-    chosen = F.min_by("dst", F.xxhash64(F.lit(attempt), "src", "dst")).alias("dst")
-    walks, n_walks = checkpoints.save_counted(edges.where(F.col("dst").isNotNull()).groupBy("src").agg(chosen))
-    n_before = math.inf
+    checkpoints, n_before = Checkpoints(steps.sparkSession), math.inf
+    walks, n_walks = checkpoints.save_counted(steps)
     while 0 < n_walks < n_before:
         doubled = lookup_join(walks, walks.toDF("dst", "end"), "dst").select("src", F.col("end").alias("dst"))
         n_before, (walks, n_walks) = n_walks, checkpoints.save_counted(doubled)
