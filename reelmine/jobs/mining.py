@@ -10,7 +10,7 @@ from reelmine.jobs.result import JobResult
 from reelmine.operators.itemsets import MinSupport, as_itemsets, itemset_levels, union_levels
 from reelmine.operators.rules import mine_pairs, pair_rules
 from reelmine.operators.sequences import sequence_levels
-from reelmine.session import concurrently
+from reelmine.session import concurrently, in_background
 from reelmine.sources.files import Location
 from reelmine.sources.runs import finished_steps, open_run
 from reelmine.sources.textfiles import read_itemsets, read_written, write_itemsets, write_lines, write_rules
@@ -23,13 +23,13 @@ def save_levels(baskets: DataFrame, output: Location, min_support: int, max_size
     again. Mining stops after the first empty size.
     """
     open_run(output, min_support=min_support)
-    levels = [read_itemsets(folder) for folder in finished_steps(output, max_size)]
-    for level in itemset_levels(baskets, min_support, max_size, finished=tuple(levels)):
-        folder = output / (len(levels) + 1)
-        folder.set_aside()
-        write_itemsets(level, folder)
-        levels.append(read_itemsets(folder))
-    return union_levels(levels)
+    folders = finished_steps(output, max_size)
+    with in_background(output.spark) as start:
+        for level in itemset_levels(baskets, min_support, max_size, finished=tuple(map(read_itemsets, folders))):
+            folders.append(output / (len(folders) + 1))
+            folders[-1].set_aside()
+            start(write_itemsets, level, folders[-1])
+    return union_levels(map(read_itemsets, folders))
 
 
 def frequent_itemsets(

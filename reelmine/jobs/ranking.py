@@ -8,6 +8,7 @@ from reelmine.jobs.inputs import screened_graph
 from reelmine.jobs.result import JobResult
 from reelmine.operators.connectivity import dead_end_layers, without_dead_ends
 from reelmine.operators.pagerank import ITERATIONS_PER_CHECKPOINT, RankGraph
+from reelmine.session import in_background
 from reelmine.sources.files import Location
 from reelmine.sources.runs import finished_steps, open_run
 from reelmine.sources.scratch import cached
@@ -25,18 +26,22 @@ def save_ranks(graph: RankGraph, output: Location, iterations: int) -> None:
     if iterations < 1:
         raise ValueError(f"at least one iteration must run, not {iterations}")
     open_run(output, damping=graph.damping)
-    if not (output / 0).is_finished():
-        (output / 0).set_aside()
-        write_node_values(graph.out_degrees, output / 0)
-
-    for n_done in range(len(finished_steps(output, iterations)), iterations, ITERATIONS_PER_CHECKPOINT):
-        ranks = read_ranks(output / n_done) if n_done else None
-        with ExitStack() as held:
-            for iteration in range(n_done + 1, min(n_done + ITERATIONS_PER_CHECKPOINT, iterations) + 1):
-                ranks, folder = held.enter_context(cached(graph.step(ranks))), output / iteration
-                if not folder.is_finished():
-                    folder.set_aside()
-                    write_node_values(ranks, folder)
+
+    def save(rows: DataFrame, folder: Location) -> None:
+        if not folder.is_finished():
+            folder.set_aside()
+            write_node_values(rows, folder)
+
+    with in_background(output.spark, ITERATIONS_PER_CHECKPOINT + 1) as start:
+        start(save, graph.out_degrees, output / 0)
+        for n_done in range(len(finished_steps(output, iterations)), iterations, ITERATIONS_PER_CHECKPOINT):
+            ranks, writes = read_ranks(output / n_done) if n_done else None, []
+            with ExitStack() as held:
+                for iteration in range(n_done + 1, min(n_done + ITERATIONS_PER_CHECKPOINT, iterations) + 1):
+                    ranks = held.enter_context(cached(graph.step(ranks)))
+                    writes.append(start(save, ranks, output / iteration))
+                for write in writes:
+                    write.result()
 
 
 def pagerank(

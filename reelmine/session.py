@@ -1,8 +1,8 @@
 """Spark sessions, and what the library asks of them to size and schedule its work."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from contextvars import copy_context
 from typing import Any
 
@@ -15,6 +15,10 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Every plan is described anew at each stage, even while nothing shows it.
     "spark.sql.ui.explainMode": "simple",
+    # Loops and streams run the same plans again and again, also in derived sessions. Their generated code is
+    # compiled once if there is room for it and all sessions share a class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -63,8 +67,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+@contextmanager
+def in_background(spark: SparkSession, n_threads: int = 1) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts ``step(*arguments)`` in another thread. The block ends when all steps have."""
+    running: list[Future] = []
+    with ThreadPoolExecutor(n_threads) as pool:
+
+        def start(step: Callable, *arguments: Any) -> Future:
+            running.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(step), *arguments))
+            return running[-1]
+
+        yield start
+        for step in running:
+            step.result()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that each uses the executors that the others leave idle."""
-    with ThreadPoolExecutor(max(1, len(steps))) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    with in_background(spark, max(1, len(steps))) as start:
+        running = [start(step) for step in steps]
+    return [step.result() for step in running]
