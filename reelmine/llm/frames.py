@@ -5,19 +5,20 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmine.llm.kernels.batches import SLICE_BYTES, sliced, text_slices, whole_groups
+from reelmine.llm.kernels.batches import SLICE_BYTES, sliced, text_slices, then_release, whole_groups
 
 Columns = Mapping[str, Any]
 
 # Rows that share an id may differ in text, so findings return to their rows by both.
 ROW_KEY = ["doc_id", "_text_hash"]
 
-_COUNTS_PER_ROW = 4096
+_COUNTS_PER_STRETCH = 256
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -31,6 +32,15 @@ def arrow_schema(rows: DataFrame, ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl), prefers_large_types=large)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send 4 MB to Python at a time, unless the session names a limit of its own.
+
+    Texts fill the default of 64 MB, and every task holds several copies of a batch outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+
+
 def annotate(
     rows: DataFrame,
     kernel: Callable[..., Columns],
@@ -39,12 +49,12 @@ def annotate(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that ``kernel`` computes from the ``inputs``. Other columns never leave the JVM."""
+    limit_batches(rows.sparkSession)
     types = arrow_schema(rows, schema)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in text_slices(batch.field("text"), slice_bytes):
-                yield pa.record_batch(kernel(*batch[part].flatten()), types).to_struct_array()
+        parts = (batch[part] for batch in batches for part in text_slices(batch.field("text"), slice_bytes))
+        return then_release(pa.record_batch(kernel(*part.flatten()), types).to_struct_array() for part in parts)
 
     # Otherwise the optimizer would run the kernel once more for a filter on its result.
     once = F.arrow_udf(apply, schema).asNondeterministic()
@@ -56,11 +66,11 @@ def flat_map(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows that ``kernel`` makes of small batches, where these lie."""
+    limit_batches(rows.sparkSession)
     types = arrow_schema(rows, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, slice_bytes):
-            yield pa.record_batch(kernel(batch), types)
+        return then_release(pa.record_batch(kernel(part), types) for part in sliced(batches, slice_bytes))
 
     return rows.mapInArrow(apply, schema)
 
@@ -73,11 +83,11 @@ def flat_map_groups(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that ``kernel`` makes of sorted batches of whole groups. The caller bounds a group's size."""
+    limit_batches(rows.sparkSession)
     types = arrow_schema(rows, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, keys, slice_bytes):
-            yield pa.record_batch(kernel(batch), types)
+        return then_release(pa.record_batch(kernel(part), types) for part in whole_groups(batches, keys, slice_bytes))
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
 
@@ -88,29 +98,30 @@ def bucket_counts(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray],
     Each task fills one table of fixed size. The tables are added up stretch by stretch in a shuffle, so
     only their sum is collected.
     """
-    schema = "first int, counts array<bigint>"
-    types = arrow_schema(docs, schema)
+    limit_batches(docs.sparkSession)
+    schema = "stretch int, counts array<bigint>"
+    types, shape = arrow_schema(docs, schema), (-(-n_buckets // _COUNTS_PER_STRETCH), _COUNTS_PER_STRETCH)
 
-    def stretches(counts: np.ndarray) -> pa.RecordBatch:
-        firsts = np.unique(np.flatnonzero(counts) // _COUNTS_PER_ROW) * _COUNTS_PER_ROW
-        values = [counts[first : first + _COUNTS_PER_ROW] for first in firsts]
-        return pa.record_batch({"first": firsts, "counts": values}, types)
+    def as_stretches(counts: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(counts.any(axis=1))
+        values = pa.FixedSizeListArray.from_arrays(counts[used].ravel(), _COUNTS_PER_STRETCH)
+        return pa.record_batch({"stretch": used, "counts": values}, types)
 
     def added(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(n_buckets, np.int64)
+        counts = np.zeros(shape, np.int64)
         for batch in batches:
-            for first, stretch in zip(batch["first"].to_pylist(), batch["counts"]):
-                counts[first : first + _COUNTS_PER_ROW] += stretch.values.to_numpy()
+            values = batch["counts"].flatten().to_numpy().reshape(-1, _COUNTS_PER_STRETCH)
+            np.add.at(counts, batch["stretch"].to_numpy(), values)
         return counts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_buckets, np.int64)
+        counts = np.zeros(shape, np.int64)
         for batch in sliced(batches):
-            np.add.at(counts, buckets_of(batch["text"]), 1)
-        yield stretches(counts)
+            np.add.at(counts.ravel(), buckets_of(batch["text"]), 1)
+        yield as_stretches(counts)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield stretches(added(batches))
+        yield as_stretches(added(batches))
 
-    partial = docs.select("text").mapInArrow(count, schema)
-    return added(partial.repartition("first").mapInArrow(combine, schema).toArrow().to_batches())
+    sums = docs.select("text").mapInArrow(count, schema).repartition("stretch").mapInArrow(combine, schema)
+    return added(sums.toArrow().to_batches()).ravel()[:n_buckets]

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ import pyarrow.compute as pc
 
 from reelmine.llm.kernels.arrays import offsets_of, run_offsets
 
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
+
 SLICE_BYTES = 1 << 20
 # Every row weighs this much besides its text, which also bounds the rows of a slice.
 ROW_BYTES = 512
@@ -45,3 +48,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], slice_b
             held, n_bytes = [joined[last_group:]], 0
     if held:
         yield pa.concat_batches(held)
+
+
+def release_memory() -> None:
+    """Return to the system what Arrow and NumPy have freed but their allocators still hold."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def then_release(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Pass a task's output on and then release its memory, since its worker may now sit idle beside others."""
+    yield from batches
+    release_memory()

@@ -23,22 +23,55 @@ _SPACE_CLASS = 3
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
 
+@dataclass(frozen=True)
+class Merges:
+    """``pairs`` holds ``left << 32 | right`` of every merge, ascending, and ``merged_ids`` is in order of rank."""
+
+    byte_ids: np.ndarray
+    pairs: np.ndarray
+    pair_ranks: np.ndarray
+    merged_ids: np.ndarray
+
+    def apply(self, pre_tokens: pa.Array) -> pa.ListArray:
+        """Every pass applies to each unfinished pre-token its leftmost merge of least rank."""
+        data, offsets = text_bytes(pre_tokens)
+        # A closing -1 merges with nothing and keeps the pre-tokens apart.
+        ids = np.insert(self.byte_ids[np.frombuffer(data, np.uint8)], offsets[1:], -1)
+        ranks = self._ranks(ids, np.roll(ids, -1))
+        rows, sizes = np.arange(len(pre_tokens)), np.diff(offsets) + 1
+        final = np.full(len(data) + len(pre_tokens), -1, np.int32)
+        slots = offsets_of(sizes)
+        while len(rows):
+            starts = offsets_of(sizes)[:-1]
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts)
+            done = best >> 32 == _NO_MERGE
+            finished, merging = ranges(starts[done], sizes[done]), best[~done] & 0xFFFFFFFF
+            final[ranges(slots[rows[done]], sizes[done])] = ids[finished]
+            ids[merging] = self.merged_ids[ranks[merging]]
+            ranks[merging - 1] = self._ranks(ids[merging - 1], ids[merging])
+            ranks[merging] = self._ranks(ids[merging], ids[merging + 2])
+            stays = np.ones(len(ids), bool)
+            stays[finished] = stays[merging + 1] = False
+            ids, ranks, rows, sizes = ids.compress(stays), ranks.compress(stays), rows[~done], sizes[~done] - 1
+        filled = np.flatnonzero(final >= 0)
+        return list_column(final[filled], np.searchsorted(filled, slots))
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
+        distinct = pairs.dictionary.to_numpy()
+        slots = np.searchsorted(self.pairs[:-1], distinct)
+        return np.where(self.pairs[slots] == distinct, self.pair_ranks[slots], _NO_MERGE)[pairs.indices.to_numpy()]
+
+
 @dataclass
 class ByteLevelEncoder:
-    """The tables of a tokenizer.
-
-    ``whole_strings`` encode alone as ``whole_ids``. ``pairs`` holds ``left << 32 | right`` of every merge, in
-    ascending order, and ``pair_ranks`` their ranks; ``merged_ids`` is in order of rank.
-    """
+    """The tables of the tokenizer with this JSON ``definition``. ``whole_strings`` encode alone as ``whole_ids``."""
 
-    definition: str
+    definition: bytes
     special_strings: list[bytes]
     whole_strings: pa.Array
     whole_ids: np.ndarray
-    byte_ids: np.ndarray
-    pairs: np.ndarray
-    pair_ranks: np.ndarray
-    merged_ids: np.ndarray
+    merges: Merges
     _classes: dict[str, int] = field(default_factory=dict)
 
     def count(self, texts: pa.Array) -> dict:
@@ -107,44 +140,17 @@ class ByteLevelEncoder:
         long_ids = [self._library.encode(text, add_special_tokens=False).ids for text in long_texts]
         ids = [
             list_column(self.whole_ids[entries[whole]], np.arange(len(whole) + 1)),
-            self._merged(pre_tokens.take(short)),
+            self.merges.apply(pre_tokens.take(short)),
             pa.array(long_ids, pa.list_(pa.int32())),
         ]
         return pa.concat_arrays(ids).take(np.argsort(np.concatenate([whole, short, long]), kind="stable"))
 
     @cached_property
     def _library(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition)
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
-        distinct = pairs.dictionary.to_numpy()
-        slots = np.searchsorted(self.pairs[:-1], distinct)
-        return np.where(self.pairs[slots] == distinct, self.pair_ranks[slots], _NO_MERGE)[pairs.indices.to_numpy()]
-
-    def _merged(self, pre_tokens: pa.Array) -> pa.ListArray:
-        """Every pass applies to each unfinished pre-token its leftmost merge of least rank."""
-        data, offsets = text_bytes(pre_tokens)
-        # A closing -1 merges with nothing and keeps the pre-tokens apart.
-        ids = np.insert(self.byte_ids[np.frombuffer(data, np.uint8)], offsets[1:], -1)
-        ranks = self._ranks(ids, np.roll(ids, -1))
-        rows, sizes = np.arange(len(pre_tokens)), np.diff(offsets) + 1
-        final = np.full(len(data) + len(pre_tokens), -1, np.int32)
-        slots = offsets_of(sizes)
-        while len(rows):
-            starts = offsets_of(sizes)[:-1]
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts)
-            done = best >> 32 == _NO_MERGE
-            finished, merging = ranges(starts[done], sizes[done]), best[~done] & 0xFFFFFFFF
-            final[ranges(slots[rows[done]], sizes[done])] = ids[finished]
-            ids[merging] = self.merged_ids[ranks[merging]]
-            ranks[merging - 1] = self._ranks(ids[merging - 1], ids[merging])
-            ranks[merging] = self._ranks(ids[merging], ids[merging + 2])
-            stays = np.ones(len(ids), bool)
-            stays[finished] = stays[merging + 1] = False
-            ids, ranks, rows, sizes = ids.compress(stays), ranks.compress(stays), rows[~done], sizes[~done] - 1
-        filled = np.flatnonzero(final >= 0)
-        return list_column(final[filled], np.searchsorted(filled, slots))
+        tokenizer = Tokenizer.from_buffer(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 def cut_into_pieces(docs: pa.RecordBatch, encoder: ByteLevelEncoder, capacity: int, end_id: int) -> dict:

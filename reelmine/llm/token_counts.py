@@ -9,15 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from reelmine.llm.frames import annotate
-from reelmine.llm.kernels.bpe import ByteLevelEncoder
+from reelmine.llm.kernels.batches import release_memory
+from reelmine.llm.kernels.bpe import ByteLevelEncoder, Merges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A distinct pre-token is merged once per slice, so slices are larger here than elsewhere.
-ENCODING_SLICE_BYTES = 6 << 20
+ENCODING_SLICE_BYTES = 2 << 20
 
 
 def load_encoder(tokenizer_path: str | None = None) -> ByteLevelEncoder:
@@ -26,7 +26,9 @@ def load_encoder(tokenizer_path: str | None = None) -> ByteLevelEncoder:
     The file is read where the application starts. The tables, which are as large as the vocabulary, travel
     with the tasks.
     """
-    return _prepared(Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8"))
+    encoder = _prepared(Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes())
+    release_memory()
+    return encoder
 
 
 def _require_plain_byte_level(spec: dict) -> None:
@@ -34,10 +36,11 @@ def _require_plain_byte_level(spec: dict) -> None:
     options = [
         spec["normalizer"],
         splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(added[option] for added in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
     ]
-    if (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True) or any(options):
+    if "merges" not in model or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("only byte-level BPE without normalisation, dropout or affixes is supported")
 
 
@@ -49,34 +52,28 @@ def _byte_characters() -> list[str]:
 
 
 @functools.lru_cache(maxsize=2)
-def _prepared(definition: str) -> ByteLevelEncoder:
+def _prepared(definition: bytes) -> ByteLevelEncoder:
     """Being in the vocabulary does not make a string one token, so each is proved by running the merges on it."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    spec = json.loads(definition := tokenizer.to_str())
+    spec = json.loads(definition)
     _require_plain_byte_level(spec)
-    vocabulary, merges, characters = spec["model"]["vocab"], spec["model"]["merges"], _byte_characters()
-
-    byte_of, tokenize = {character: byte for byte, character in enumerate(characters)}, tokenizer.model.tokenize
-    specials = {added["content"].encode(): added["id"] for added in spec["added_tokens"]}
-    whole = {
-        bytes(map(byte_of.get, spelling)): token_id
-        for spelling, token_id in vocabulary.items()
-        if byte_of.keys() >= set(spelling) and [token.id for token in tokenize(spelling)] == [token_id]
-    } | specials
-    pairs = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], np.int64)
-    return ByteLevelEncoder(
-        definition=definition,
-        special_strings=list(specials),
-        whole_strings=pa.array(list(whole), pa.large_binary()),
-        whole_ids=np.array(list(whole.values()), np.int32),
+    vocabulary, characters = spec["model"]["vocab"], _byte_characters()
+    parts = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
+    pairs = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in parts], np.int64)
+    merges = Merges(
         byte_ids=np.array([vocabulary[character] for character in characters], np.int32),
         pairs=np.sort(pairs),
         pair_ranks=np.argsort(pairs),
-        merged_ids=np.array([vocabulary[left + right] for left, right in merges], np.int32),
+        merged_ids=np.array([vocabulary[left + right] for left, right in parts], np.int32),
     )
 
+    byte_of = {character: byte for byte, character in enumerate(characters)}
+    strings = [bytes(map(byte_of.get, spelling)) for spelling in vocabulary if byte_of.keys() >= set(spelling)]
+    encoded = merges.apply(pa.array(strings)).to_pylist()
+    specials = {added["content"].encode(): added["id"] for added in spec["added_tokens"]}
+    whole = {string: ids[0] for string, ids in zip(strings, encoded) if len(ids) == 1} | specials
+    whole_strings, whole_ids = pa.array(list(whole), pa.large_binary()), np.array(list(whole.values()), np.int32)
+    return ByteLevelEncoder(definition, list(specials), whole_strings, whole_ids, merges)
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add ``n_bytes``, ``n_tokens``, ``n_pre_tokens`` and ``n_whole_tokens``, without a shuffle.

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelmine.llm.frames import annotate, bucket_counts
+from reelmine.llm.frames import annotate, bucket_counts, limit_batches
 from reelmine.llm.kernels.batches import whole_groups
 from reelmine.llm.kernels.words import SequenceHashes, Words
 from reelmine.llm.text import single_spaced
@@ -52,6 +52,14 @@ def test_bucket_counts_cover_all_partitions(spark):
     assert np.array_equal(counts, np.bincount(np.arange(0, 30_000, 7) % 9_001, minlength=20_000))
 
 
+def test_batches_are_limited_only_where_the_session_names_no_limit(spark):
+    setting, plain, tuned = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    tuned.conf.set(setting, "32m")
+    for session in (plain, tuned):
+        limit_batches(session)
+    assert (plain.conf.get(setting), tuned.conf.get(setting)) == ("4m", "32m")
+
+
 def test_single_spacing_knows_only_ascii_white_space(frame):
     texts = [*ODD_TEXTS, " a  b\nc \n d\t"]
     spaced = frame(enumerate(texts), DOCS).select("doc_id", single_spaced(F.col("text")))

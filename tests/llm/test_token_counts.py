@@ -36,6 +36,12 @@ def test_counts_of_odd_rows(frame, anonymous, tokenizer):
     assert rows(count_tokens(frame([], DOCS))) == []
 
 
+def test_the_library_agrees_with_every_proved_whole_token(tokenizer):
+    proved = set(load_encoder().whole_ids.tolist()) - {tokenizer.token_to_id("<|endoftext|>")}
+    vocabulary = tokenizer.get_vocab().items()
+    assert proved == {token_id for spelling, token_id in vocabulary if len(tokenizer.model.tokenize(spelling)) == 1}
+
+
 def test_only_pre_tokens_that_are_no_whole_token_are_merged():
     counts = load_encoder().count(pa.array(["the cat zqxjkv the"]))
     assert (counts["n_pre_tokens"][0], counts["n_whole_tokens"][0]) == (4, 3)
