@@ -114,10 +114,11 @@ def _fit_machines(examples: DataFrame, sides: list[tuple], cost: float) -> dict[
         weights = fit_machine(features, contest["is_first"].to_numpy(), cost)
         return contest.select(_CONTEST)[:1].append_column("weights", pa.array([weights.astype(np.float32)]))
 
-    contest = "vote string, first string, second string"
-    table = examples.sparkSession.createDataFrame(sides, f"{contest}, lang string, is_first boolean, quota int")
+    columns = dict(zip([*_CONTEST, "lang", "is_first", "quota"], zip(*sides)))
+    table = examples.sparkSession.createDataFrame(pa.table(columns))
     entered = examples.join(F.broadcast(table), "lang").where(F.col("rank") <= F.col("quota"))
-    fitted = entered.groupBy(*_CONTEST).applyInArrow(fit, f"{contest}, weights array<float>").toArrow()
+    schema = "vote string, first string, second string, weights array<float>"
+    fitted = entered.groupBy(*_CONTEST).applyInArrow(fit, schema).toArrow()
     keys = zip(*(fitted[name].to_pylist() for name in _CONTEST))
     return {key: weights.values.to_numpy() for key, weights in zip(keys, fitted["weights"])}
 
