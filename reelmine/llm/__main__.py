@@ -5,7 +5,6 @@ import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmine.llm import decontamination, language_id, packing, quality, secret_scan, token_counts, url_filter, warc
 from reelmine.llm.jaccard_join import jaccard_join
@@ -46,7 +45,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """Replace credentials by a mark, and list where they stood."""
-    return secret_scan.find_secrets(docs).withColumn("text", secret_scan.redacted(F.col("text"), F.col("secrets")))
+    return secret_scan.mask_secrets(docs)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:

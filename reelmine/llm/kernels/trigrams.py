@@ -58,13 +58,32 @@ class GuardedPattern:
     min_length: int
 
 
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+
+
 def find_spans(texts: pa.Array, rules: Sequence[GuardedPattern]) -> dict:
     """``(kind, start, end)`` of the matches in every text, by start and then in the order of the rules."""
     index = TrigramIndex(texts, set().union(*(rule.query.trigrams() for rule in rules)))
-    decoded = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+    decoded = _decoded(texts)
     spans = [[] for _ in decoded]
     for rule in rules:
         for row in index.rows(rule.query).tolist():
-            matches = rule.pattern.finditer(decoded[row])
-            spans[row] += [(rule.kind, *match.span()) for match in matches if len(match[rule.group]) >= rule.min_length]
+            for match in rule.pattern.finditer(decoded[row]):
+                if len(match[rule.group] or "") >= rule.min_length:
+                    spans[row].append((rule.kind, *match.span()))
     return {"secrets": [sorted(found, key=lambda span: span[1]) for found in spans]}
+
+
+def mask_spans(texts: pa.Array, rules: Sequence[GuardedPattern], mark: str) -> dict:
+    """The spans of :func:`find_spans`, and each text that has some with one ``mark`` per overlapping stretch."""
+    spans, masked = find_spans(texts, rules)["secrets"], [None] * len(texts)
+    rows = np.flatnonzero([len(found) for found in spans])
+    for row, text in zip(rows.tolist(), _decoded(texts.take(rows))):
+        gaps, done = [], 0
+        for _, start, end in spans[row]:
+            if start >= done:
+                gaps.append(text[done:start])
+            done = max(done, end)
+        masked[row] = mark.join([*gaps, text[done:]])
+    return {"secrets": spans, "_masked": masked}

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.llm.frames import annotate
-from reelmine.llm.kernels.trigrams import GuardedPattern, find_spans
+from reelmine.llm.kernels.trigrams import GuardedPattern, find_spans, mask_spans
 from reelmine.llm.trigram_query import trigram_query
 
 
@@ -50,6 +50,8 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[^\s/:@]+:[^\s/@]+@"),
 )
 
+_SECRETS = "secrets array<struct<kind: string, start: int, end: int>>"
+
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FORMAT_RULES) -> DataFrame:
     """Add ``secrets``: each rule's leftmost non-overlapping matches as ``(kind, start, end)``.
@@ -58,24 +60,22 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FOR
     those of different rules may overlap. A rule that requires no trigram is run on every text. Null and empty
     texts get an empty list, and every row is scanned on its own.
     """
-    guarded = []
-    for rule in rules:
-        pattern = re.compile(rule.pattern, re.ASCII)
-        guarded.append(GuardedPattern(rule.kind, pattern, trigram_query(pattern), rule.group, rule.min_length))
-    schema = "secrets array<struct<kind: string, start: int, end: int>>"
-    return annotate(docs, partial(find_spans, rules=guarded), schema)
+    return annotate(docs, partial(find_spans, rules=[_guarded(rule) for rule in rules]), _SECRETS)
 
 
-def redacted(text: Column, secrets: Column, mark: str = "[REDACTED]") -> Column:
-    """The text with one ``mark`` for each stretch of overlapping ``secrets``. Null stays null."""
+def mask_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FORMAT_RULES, mark: str = "[REDACTED]"
+) -> DataFrame:
+    """Like :func:`find_secrets`, and put into ``text`` one ``mark`` for each stretch of overlapping secrets.
 
-    def after(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        kept = F.when(span["start"] < done["end"], done["kept"]).otherwise(F.concat(done["kept"], gap, F.lit(mark)))
-        return F.struct(kept.alias("kept"), F.greatest(done["end"], span["end"]).alias("end"))
+    The spans refer to the text as it came. The work is linear in a text's length however many secrets it holds.
+    A text without any, such as a null or empty one, is unchanged and is not sent back from Python.
+    """
+    mask = partial(mask_spans, rules=[_guarded(rule) for rule in rules], mark=mark)
+    scanned = annotate(docs, mask, f"{_SECRETS}, _masked string")
+    return scanned.withColumn("text", F.coalesce("_masked", "text")).drop("_masked")
 
-    def with_rest(done: Column) -> Column:
-        return F.concat(done["kept"], F.substr(text, done["end"] + 1))
 
-    nothing = F.struct(F.lit("").alias("kept"), F.lit(0).alias("end"))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, nothing, after, with_rest)).otherwise(text)
+def _guarded(rule: SecretRule) -> GuardedPattern:
+    pattern = re.compile(rule.pattern, re.ASCII)
+    return GuardedPattern(rule.kind, pattern, trigram_query(pattern), rule.group, rule.min_length)

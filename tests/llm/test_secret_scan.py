@@ -5,10 +5,9 @@ import re
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from reelmine.llm.kernels.trigrams import TrigramIndex
-from reelmine.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets, redacted
+from reelmine.llm.secret_scan import BASE_RULES, FORMAT_RULES, SecretRule, find_secrets, mask_secrets
 from reelmine.llm.trigram_query import ANY_TEXT, trigram_query
 from tests.helpers import rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, joined, prose
@@ -62,6 +61,22 @@ def test_spans_count_code_points_and_failing_matches_are_dropped(frame, anonymou
 
 def test_overlapping_spans_get_one_mark(frame):
     texts = [f"é secret={'f' * 24} and 😀 {'0' * 30}", "nothing", None]
-    scanned = find_secrets(frame(enumerate(texts), DOCS))
-    cleaned = scanned.select("doc_id", redacted(F.col("text"), F.col("secrets"), "#"))
+    cleaned = mask_secrets(frame(enumerate(texts), DOCS), mark="#").drop("secrets")
     assert rows(cleaned) == [(0, "é # and 😀 #"), (1, "nothing"), (2, None)]
+
+
+def test_masking_leaves_odd_and_repeated_rows_as_they_are(frame, anonymous):
+    texts = ODD_TEXTS * 2
+    assert rows(mask_secrets(anonymous(texts, "_masked")).select("row", "text")) == list(enumerate(texts))
+    assert rows(mask_secrets(frame([], DOCS))) == []
+
+
+def test_a_text_with_a_hundred_thousand_secrets_is_masked_whole(frame):
+    text = "".join(f"é{number} {number:032x}\n" for number in range(100_000))
+    masked = mask_secrets(frame([(1, text)], DOCS), mark="#").select("text").first().text
+    assert masked.splitlines() == [f"é{number} #" for number in range(100_000)]
+
+
+def test_a_group_that_takes_no_part_in_a_match_has_no_characters(frame):
+    rule = SecretRule("pin", r"pin(?:=(\d+))?", group=1, min_length=4)
+    assert rows(find_secrets(frame([(1, "pin pin=1234")], DOCS), [rule]).select("secrets")) == [([("pin", 4, 12)],)]
