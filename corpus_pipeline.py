@@ -16,7 +16,7 @@ from reelmine.llm.jaccard_join import drop_near_duplicates
 from reelmine.llm.language_id import fit_language_model, identify_languages
 from reelmine.llm.packing import pack_documents
 from reelmine.llm.queries import read_table
-from reelmine.llm.secret_scan import find_secrets, redacted
+from reelmine.llm.secret_scan import mask_secrets
 from reelmine.llm.text import has_letter
 from reelmine.session import build_session
 from reelmine.sources.scratch import Checkpoints
@@ -57,10 +57,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark and correct ``n_chars``. No row goes, and one without secrets is unchanged."""
-    row = F.col("row").withField("text", F.col("clean"))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("clean").cast(docs.schema["n_chars"].dataType))
-    scanned = find_secrets(_wrapped(docs)).withColumn("clean", redacted(F.col("text"), F.col("secrets")))
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    scanned = mask_secrets(_wrapped(docs))
     return scanned.select(F.when(F.size("secrets") > 0, row).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
