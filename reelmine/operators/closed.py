@@ -4,6 +4,8 @@ Many copies of one basket of n movies make 2**n sets frequent but only one of th
 sets are grown directly (Uno et al., "LCM", 2004). A *seed* is a closed set plus one movie, its *core*.
 One pass counts how often each seed occurs with each movie that could extend it. The movies that always
 occur with it close the seed, and the others that are frequent with it give the next seeds.
+
+Extensions stay one row each. Only the movies of a closed set are ever gathered into a list.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmine.operators.baskets import without_repeats
 from reelmine.operators.itemsets import frequent, itemset_supports, movie_supports, union_levels
 from reelmine.operators.pairs import both_directions, frequent_pairs, tile_baskets
+from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize, materialize_measured
 
 
@@ -21,54 +24,67 @@ def closed_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
     movies = materialize(frequent(movie_supports(baskets), min_support))
     tiled = tile_baskets(baskets, movies, min_support)
     pairs = materialize(frequent_pairs(tiled)).select(both_directions("core", "movie_id"), "support")
-    partners = pairs.groupBy("core").agg(F.collect_list("movie_id").alias("partners"))
+    degrees = materialize(pairs.groupBy("core").agg(F.count("*").alias("n_partners")))
 
     seeds = movies.withColumnRenamed("movie_id", "core").withColumn("seed", F.array("core"))
-    extensions = pairs.withColumn("seed", F.array("core"))
+    joint_support = F.col("support").alias("joint_support")
+    extensions = pairs.select(F.array("core").alias("seed"), "movie_id", joint_support)
     levels = []
     while True:
-        can_grow = F.array_max("extensions.movie_id") > F.col("core")
-        closed, measured = materialize_measured(_close(seeds, extensions), n_growing=F.count_if(can_grow))
-        levels.append(closed.select("movie_ids", "support", (F.size("extensions") == 0).alias("is_maximal")))
+        closed, measured = materialize_measured(_close(seeds, extensions), n_growing=F.count_if("can_grow"))
+        levels.append(closed.select("movie_ids", "support", (F.col("n_options") == 0).alias("is_maximal")))
         if not measured["n_growing"]:
             return union_levels(levels)
-        seeds = _next_seeds(closed)
-        trials = _trials(seeds, partners)
+        parents = closed.where("can_grow").withColumnRenamed("movie_ids", "parent")
+        options = materialize(extensions.join(parents, "seed").where(F.col("joint_support") < F.col("support")))
+        seeds = _next_seeds(options)
+        trials = materialize(_trials(lookup_join(seeds, degrees, "core"), options, pairs))
         supports = itemset_supports(tiled.in_place_of(baskets), trials.select("movie_ids").distinct())
-        extensions = trials.join(frequent(supports, min_support), "movie_ids")
+        passed = trials.join(frequent(supports, min_support), "movie_ids")
+        extensions = materialize(passed.select("seed", "movie_id", joint_support))
 
 
 def _close(seeds: DataFrame, extensions: DataFrame) -> DataFrame:
-    """The closed set of each seed, with the frequent ``extensions (movie_id, support)`` that are left.
+    """The closed set ``movie_ids`` of each seed, and the number of its *options*: the extensions that are left.
 
     A seed that is closed by a movie smaller than its core is dropped, since another seed gives the same set.
     """
-    listed = extensions.groupBy("seed").agg(F.collect_list(F.struct("movie_id", "support")).alias("listed"))
-    found = F.coalesce("listed", F.array())
-    implied = F.filter(found, lambda extension: extension["support"] == F.col("support"))["movie_id"]
+    is_implied = F.col("joint_support") == F.col("support")
+    option = F.when(~is_implied, F.col("movie_id"))
     return (
-        seeds.join(listed, "seed", "left")
-        .where(F.forall(implied, lambda movie_id: movie_id > F.col("core")))
-        .select(
-            F.sort_array(F.concat("seed", implied)).alias("movie_ids"),
-            "core",
-            "support",
-            F.filter(found, lambda extension: extension["support"] < F.col("support")).alias("extensions"),
+        seeds.join(extensions, "seed", "left")
+        .groupBy("seed", "core", "support")
+        .agg(
+            F.collect_list(F.when(is_implied, F.col("movie_id"))).alias("implied"),
+            F.count(option).alias("n_options"),
+            F.bool_or(option > F.col("core")).alias("can_grow"),
         )
+        .where(F.forall("implied", lambda movie_id: movie_id > F.col("core")))
+        .withColumn("movie_ids", F.sort_array(F.concat("seed", "implied")))
+        .drop("implied")
     )
 
 
-def _next_seeds(closed: DataFrame) -> DataFrame:
-    """``(seed, core, support, siblings)``: each closed set plus each extension greater than its own core."""
-    later = F.filter("extensions", lambda extension: extension["movie_id"] > F.col("core"))
-    grown = closed.select(
-        "movie_ids", F.col("extensions.movie_id").alias("siblings"), F.inline(later).alias("core", "support")
+def _next_seeds(options: DataFrame) -> DataFrame:
+    """Each closed set, the ``parent``, plus each of its options that is greater than its own core."""
+    return options.where(F.col("movie_id") > F.col("core")).select(
+        F.array_append("parent", F.col("movie_id")).alias("seed"),
+        F.col("movie_id").alias("core"),
+        F.col("joint_support").alias("support"),
+        "parent",
+        "n_options",
     )
-    return grown.withColumn("seed", F.array_append("movie_ids", F.col("core"))).drop("movie_ids")
 
 
-def _trials(seeds: DataFrame, partners: DataFrame) -> DataFrame:
-    """``(seed, movie_id, movie_ids)`` for the movies that are frequent with both parts of a seed."""
-    options = F.explode(F.array_intersect("siblings", "partners")).alias("movie_id")
-    tried = seeds.join(partners, "core").select("seed", options)
-    return tried.withColumn("movie_ids", F.sort_array(F.array_append("seed", F.col("movie_id"))))
+def _trials(seeds: DataFrame, options: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(seed, movie_id, movie_ids)`` for the movies that are frequent with both parts of a seed.
+
+    The part with fewer such movies proposes them and the other only confirms, so the partners of a movie that goes
+    with everything are not paired with each other.
+    """
+    siblings, partners = options.select("parent", "movie_id"), pairs.select("core", "movie_id")
+    parent_proposes = F.col("n_options") <= F.col("n_partners")
+    by_parent = seeds.where(parent_proposes).join(siblings, "parent").join(partners, partners.columns, "left_semi")
+    by_core = seeds.where(~parent_proposes).join(partners, "core").join(siblings, siblings.columns, "left_semi")
+    grown = F.sort_array(F.array_append("seed", F.col("movie_id")))
+    return by_parent.unionByName(by_core).select("seed", "movie_id", grown.alias("movie_ids"))
