@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmine.functions.dates import period_start
@@ -22,6 +22,9 @@ from reelmine.operators.ranking import top_per_group
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize
 
+# A movie's rules are handed to its users in pages of this many, best first.
+RULES_PER_PAGE = 64
+
 
 class MinedPairs(NamedTuple):
     """The frequent ``movies (movie_id, support)`` and ``pairs (movie_id, other_movie_id, support)``."""
@@ -103,18 +106,16 @@ def recommend_by_rules(rated: DataFrame, rules: DataFrame, n: int) -> DataFrame:
     A user with m such movies can have rated at most m - 1 consequents of one antecedent. Its rules
     beyond the best m - 1 + n are thus beaten by n others, and leaving them out changes no result.
     """
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("confidence"), "consequent")))
-    rule_lists = materialize(
-        rules.groupBy(F.col("antecedent").alias("movie_id")).agg(best_first.alias("rules"))
-    )
-    relevant = materialize(
-        lookup_join(rated.select("user_id", "movie_id"), rule_lists.select("movie_id"), "movie_id")
-    )
-    reach = relevant.groupBy("user_id").agg((F.count("*") - 1 + n).cast("int").alias("reach"))
-    offers = lookup_join(lookup_join(relevant, reach, "user_id"), rule_lists, "movie_id", probe=relevant).select(
+    pages = _rule_pages(rules)
+    lengths = pages.groupBy(F.col("page.movie_id").alias("movie_id")).agg(F.sum(F.size("rules")).alias("n_rules"))
+    relevant = materialize(lookup_join(rated.select("user_id", "movie_id"), lengths, "movie_id"))
+    reach = relevant.groupBy("user_id").agg((F.count("*") - 1 + n).alias("reach"))
+    page_starts = F.sequence(F.lit(0), F.greatest(F.least("reach", "n_rules") - 1, F.lit(0)), F.lit(RULES_PER_PAGE))
+    wanted = lookup_join(relevant, reach, "user_id").withColumn("start", F.explode(page_starts))
+    offers = lookup_join(wanted.withColumn("page", F.struct("movie_id", "start")), pages, "page").select(
         "user_id",
         F.col("movie_id").alias("because_of"),
-        F.inline(F.slice("rules", 1, F.col("reach"))).alias("doubt", "movie_id"),
+        F.inline(F.slice("rules", 1, (F.col("reach") - F.col("start")).cast("int"))).alias("doubt", "movie_id"),
     )
     best = (
         offers.groupBy("user_id", "movie_id")
@@ -126,6 +127,15 @@ def recommend_by_rules(rated: DataFrame, rules: DataFrame, n: int) -> DataFrame:
     return chosen.select("user_id", "place", "movie_id", "confidence", "because_of")
 
 
+def _rule_pages(rules: DataFrame) -> DataFrame:
+    """``(page, rules)``, where a page is named by its antecedent ``movie_id`` and the ``start`` among its rules."""
+    position = F.row_number().over(Window.partitionBy("antecedent").orderBy(F.desc("confidence"), "consequent")) - 1
+    placed = rules.withColumn("start", F.floor(position / RULES_PER_PAGE) * RULES_PER_PAGE)
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("confidence"), "consequent")))
+    pages = placed.groupBy("antecedent", "start").agg(best_first.alias("rules"))
+    return materialize(pages.select(F.struct(F.col("antecedent").alias("movie_id"), "start").alias("page"), "rules"))
+
+
 def genre_rules(ratings: DataFrame, catalog: DataFrame, support: MinSupport) -> DataFrame:
     """Rules between the genres that one user rates in one period, mined for all periods at once.
 

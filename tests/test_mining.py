@@ -127,6 +127,31 @@ def test_closed_sets_are_found_without_listing_the_subsets_of_a_much_copied_bask
     assert rows(closed_itemsets(frame(zip(baskets), BASKETS), min_support=3)) == sorted(expected)
 
 
+@pytest.mark.parametrize("hub", [-1, 10**6])
+def test_closed_sets_around_a_movie_that_goes_with_everything(frame, hub):
+    couples = [sorted([hub, movie, movie + 1]) for movie in range(0, 4_000, 2)]
+    expected = [([hub], 2 * len(couples), False), *((couple, 2, True) for couple in couples)]
+    assert rows(closed_itemsets(frame(zip(couples * 2), BASKETS), min_support=2)) == sorted(expected)
+
+
+def test_recommendations_reach_across_pages_of_rules(frame, monkeypatch):
+    monkeypatch.setattr(rules, "RULES_PER_PAGE", 3)
+    draw, baskets = random.Random(1), [set(basket) for basket in random_baskets(40, seed=2)]
+    linked = [pair for pair in itertools.combinations(range(25), 2) if pair[0] == 1 or draw.random() < 0.3]
+    known = [(*rule, draw.randrange(1, 5) / 4) for pair in linked for rule in (pair, pair[::-1])]
+    expected = []
+    for user, basket in enumerate(baskets):
+        offers = [(-sure, movie, cause) for cause, movie, sure in known if cause in basket and movie not in basket]
+        best = {}
+        for doubt, movie, cause in sorted(offers):
+            best.setdefault(movie, (movie, -doubt, cause))
+        expected += [(user, place, *offer) for place, offer in zip(range(1, 5), best.values())]
+    members = [(user, movie) for user, basket in enumerate(baskets) for movie in basket]
+    rated = frame(members, "user_id int, movie_id long")
+    found = rules.recommend_by_rules(rated, frame(known, "antecedent long, consequent long, confidence double"), n=4)
+    assert rows(found) == expected
+
+
 def test_baskets_that_hold_the_whole_catalog_are_not_multiplied_out(spark):
     n_movies = 200_000
     neighbours = spark.range(0, n_movies, 2).select(F.array("id", F.col("id") + 1).alias("movie_ids"))
