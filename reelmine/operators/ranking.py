@@ -39,3 +39,26 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
     row_in_partition = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return placed.withColumn(name, F.lit(np.array(starts))[partition] + row_in_partition)
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column) -> DataFrame:
+    """Add, under each name, the sum of its value over the earlier rows with the same ``keys``; 0 if there are none.
+
+    ``order`` must leave no ties, and ``rows`` is read twice. The rows are cut into ranges, so a hot key spreads over
+    many tasks. Only the first key of a range can have rows before it, which bounds the broadcast to a row per range.
+    """
+    stretch = F.struct(*keys, F.spark_partition_id().alias("_range"))
+    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_stretch", stretch))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    across = earlier.partitionBy(*(F.col("_stretch")[key] for key in keys)).orderBy("_stretch._range")
+    within = earlier.partitionBy("_stretch").orderBy(*order)
+
+    sums = ranged.groupBy("_stretch").agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    before = F.struct(*(F.sum(name).over(across).alias(name) for name in values))
+    carried = sums.select("_stretch", F.when(F.count("*").over(across) > 0, before).alias("_before"))
+    totals = {
+        name: F.zeroifnull(F.col("_before")[name]) + F.zeroifnull(F.sum(value).over(within))
+        for name, value in values.items()
+    }
+    joined = ranged.join(F.broadcast(carried.where(F.col("_before").isNotNull())), "_stretch", "left")
+    return joined.withColumns(totals).drop("_stretch", "_before")
