@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from reelmine.llm import decontamination, language_id, packing, quality, secret_scan, token_counts, url_filter, warc
 from reelmine.llm.jaccard_join import jaccard_join
+from reelmine.llm.manifest import Manifest, write_manifest
+from reelmine.llm.mixing import mix_sources
+from reelmine.llm.spelling import group_spelling_variants, letter_runs
 from reelmine.llm.substring_dedup import remove_repeated_passages
 from reelmine.session import build_session
 from reelmine.sources.files import Location
@@ -63,6 +66,26 @@ def normalise_archives(archives: Location, normalised: Location) -> DataFrame:
     return warc.normalise_archives(archives, normalised)
 
 
+def build_manifest(docs: DataFrame, manifest: Location) -> DataFrame:
+    """Write a Merkle manifest to a new folder. The output is every document's digests."""
+    return write_manifest(docs, manifest).proofs().drop("proof")
+
+
+def audit_documents(docs: DataFrame, manifest: Location) -> DataFrame:
+    """List the documents that were changed, removed or added since a manifest was built."""
+    return Manifest.open(manifest).audit(docs).where("NOT verified").select("doc_id", "leaf", "found_leaf")
+
+
+def group_spellings(docs: DataFrame) -> DataFrame:
+    """Give every word of the vocabulary its much more frequent form, if one is a single edit away."""
+    return group_spelling_variants(letter_runs(docs))
+
+
+def mix_shards(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Mix the sources by a table of source and weight, into shards of shuffled blocks of text."""
+    return mix_sources(docs, weights).blocks(docs).repartition("shard").sortWithinPartitions("shard", "slot")
+
+
 COMMANDS = (
     judge_urls,
     remove_passages,
@@ -74,6 +97,10 @@ COMMANDS = (
     count_tokens,
     identify_languages,
     normalise_archives,
+    build_manifest,
+    audit_documents,
+    group_spellings,
+    mix_shards,
 )
 
 

@@ -1,7 +1,8 @@
 """Ready-made reports of the corpus operators over a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text)
-and ``labels`` (doc_id, quality, toxic), each as ``NAME.parquet``. Texts and lists are reported by their digests.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html), ``benchmark``
+(item_id, text) and ``labels`` (doc_id, quality, toxic), each as ``NAME.parquet``. Texts and lists are reported by their
+digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,16 +13,20 @@ from reelmine.llm.bloom import filtered_semi_join
 from reelmine.llm.decontamination import find_benchmark_passages
 from reelmine.llm.jaccard_join import jaccard_join
 from reelmine.llm.language_id import fit_language_model, identify_languages
+from reelmine.llm.manifest import proof_digest, write_manifest
+from reelmine.llm.mixing import mix_sources
 from reelmine.llm.packing import pack_documents
 from reelmine.llm.quality import fit_log_ratios, judge_quality
 from reelmine.llm.secret_scan import BASE_RULES, find_secrets
 from reelmine.llm.substring_dedup import remove_repeated_passages
 from reelmine.llm.text import single_spaced
 from reelmine.llm.token_counts import count_tokens
-from reelmine.sources.scratch import new_folder
+from reelmine.operators.ranking import running_totals
+from reelmine.sources.scratch import materialize, new_folder
 
 TOKEN_LIMIT = 512
 N_FOLDS = 5
+SOURCE_WEIGHTS = [1, 2, 3]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,3 +124,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         F.col("fields")["refers-to-page-id"].cast("bigint").alias("refers_to"),
     )
+
+
+def audited_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per document, its digests in a new manifest, and whether its row in ``copy`` still leads to the root."""
+    audited = write_manifest(docs, new_folder(docs.sparkSession)).audit(copy).where(F.col("leaf").isNotNull())
+    proof = proof_digest(F.col("proof")).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that a mix of the corpus's own size takes, with up to three epochs of a source.
+
+    The sources get ``SOURCE_WEIGHTS`` in turn, in the order of their names and with null last.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    names = materialize(docs.select("source").distinct())
+    numbered = running_totals(names, [], [F.asc_nulls_last("source")], number=F.lit(1))
+    weight = F.lit(SOURCE_WEIGHTS)[F.col("number") % len(SOURCE_WEIGHTS)]
+    return mix_sources(docs, numbered.withColumn("weight", weight)).usage()
