@@ -1,0 +1,53 @@
+"""Keeping one user's sessions in the state of a stream.
+
+The state is a matrix with one row per session and movie: the session's first and last second, the movie, and how
+often it was rated there. During a batch, a fifth column counts the ratings that are new.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+from reelmine.kernels.counting import STEP_SIZE
+from reelmine.kernels.ragged import run_offsets, runs
+
+SESSION_STATE = "entries binary"
+SESSION_CHANGES = "user_id string, first_ts bigint, last_ts bigint, movie_ids array<bigint>"
+
+_FIRST, _LAST, _MOVIE, _COUNT, _NEW = range(5)
+
+
+def update_sessions(
+    key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState, max_gap: int
+) -> Iterator[pd.DataFrame]:
+    """Add ratings to the state. Yield the sessions that changed, and without movies those that others took in."""
+    stored = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, _NEW)
+    parts, n_pending = [np.column_stack([stored, np.zeros(len(stored), np.int64)])], 0
+    for ratings in arrivals:
+        times, ones = ratings["ts"].to_numpy(np.int64), np.ones(len(ratings), np.int64)
+        parts.append(np.column_stack([times, times, ratings["movie_id"].to_numpy(np.int64), ones, ones]))
+        if (n_pending := n_pending + len(ratings)) >= STEP_SIZE:
+            parts, n_pending = [_merged(np.vstack(parts), max_gap)], 0
+    entries = _merged(np.vstack(parts), max_gap)
+    state.update((entries[:, :_NEW].tobytes(),))
+
+    changed = entries[np.isin(entries[:, _FIRST], entries[entries[:, _NEW] > 0, _FIRST], kind="sort")]
+    sessions = (changed[run] for run in runs(changed[:, _FIRST]))
+    written = [(*key, own[0, _FIRST], own[0, _LAST], np.repeat(own[:, _MOVIE], own[:, _COUNT])) for own in sessions]
+    absorbed = [(*key, first, first, None) for first in np.setdiff1d(stored[:, _FIRST], entries[:, _FIRST])]
+    yield pd.DataFrame(written + absorbed, columns=["user_id", "first_ts", "last_ts", "movie_ids"])
+
+
+def _merged(entries: np.ndarray, max_gap: int) -> np.ndarray:
+    """Join the sessions that overlap or lie at most ``max_gap`` apart, and order them by time and then by movie."""
+    entries = entries[np.argsort(entries[:, _FIRST], kind="stable")]
+    reach = np.maximum.accumulate(entries[:, _LAST])
+    sessions = np.cumsum(np.append(False, entries[1:, _FIRST] - reach[:-1] > max_gap))
+    bounds = run_offsets(sessions)
+    entries[:, _FIRST], entries[:, _LAST] = entries[bounds[sessions], _FIRST], reach[bounds[sessions + 1] - 1]
+
+    entries = entries[np.lexsort((entries[:, _MOVIE], sessions))]
+    firsts = run_offsets(entries[:, _FIRST], entries[:, _MOVIE])[:-1]
+    return np.hstack([entries[firsts, :_COUNT], np.add.reduceat(entries[:, _COUNT:], firsts)])

@@ -35,6 +35,11 @@ class Location:
         """The folder that holds this one."""
         return Location(self.spark, self._system.makeQualified(self._hadoop_path).getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The path with the scheme of its file system, in which form it means the same to every machine."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._system.exists(self._hadoop_path)
@@ -54,6 +59,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._hadoop_path))
 
+    def n_bytes(self) -> int:
+        """The size of all files below this folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._system.open(self._hadoop_path)

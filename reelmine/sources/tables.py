@@ -6,35 +6,27 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmine.sources.files import Location
 
-# After this many upserts a table, or a bucket, is rewritten as one version, which bounds the cost of reading it.
-UPSERTS_PER_REWRITE = 16
-
-_BUCKET = "_bucket"
-
-
-def _bucket(keys: Sequence[str], n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(keys[0]), F.lit(n_buckets))
+# Once a table consists of more versions than this, the latest ones are merged, which bounds the cost of reading it.
+MAX_LIVE_VERSIONS = 16
 
 
 @dataclass(frozen=True)
 class _Commit:
     version: int
-    first_version: int
+    live_versions: list[int]
     keys: list[str]
     schema: dict[str, Any]
     notes: dict[str, Any]
-    n_buckets: int = 0
-    versions_by_bucket: dict[str, list[int]] = field(default_factory=dict)
 
 
 class Table:
@@ -42,22 +34,15 @@ class Table:
 
     Each change can set ``notes``, small values such as the last batch applied. They are committed
     together with the rows and hold until a later change sets them again. A reader needs only the folder.
-
-    A table created with ``n_buckets`` is divided by a hash of its first key, and each bucket is read and
-    rewritten on its own.
     """
 
-    def __init__(
-        self, folder: Location, keys: Sequence[str] = (), partition_by: Sequence[str] = (), n_buckets: int = 0
-    ) -> None:
+    def __init__(self, folder: Location, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
         self.folder = folder
         self._keys = list(keys)
         self._partition_by = list(partition_by)
-        self._n_buckets = n_buckets
         self._commits = folder / "_commits"
         self._known: _Commit | None = None
-        self._own_versions: list[int] = []
-        self._own_folded: list[Location] = []
+        self._own_versions: set[int] = set()
 
     @property
     def version(self) -> int:
@@ -71,91 +56,69 @@ class Table:
         commit = self._latest()
         return commit.notes if commit else {}
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only the buckets that the keys of the rows ``near`` belong to."""
-        commit, buckets = self._latest(), None
-        if commit and commit.n_buckets and near is not None:
-            numbers = near.select(_bucket(commit.keys, commit.n_buckets)).distinct().collect()
-            buckets = {f"{_BUCKET}={number}" for (number,) in numbers}
-        return self._current(buckets).drop("version")
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_with_version().drop("version")
 
     def read_with_version(self) -> DataFrame:
         """The current rows, each with the ``version`` that wrote it."""
-        return self._current(None)
+        commit = self._latest()
+        if commit is None:
+            raise FileNotFoundError(f"no table at {self.folder}")
+        return _present(self._merged(commit, commit.live_versions))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        previous = self._latest()
-        self._write(rows, rows.schema, notes, extends=False)
-        if previous:
-            self._remove_own_versions(before=previous.first_version)
+        self._write(rows, rows.schema.jsonValue(), notes, n_kept=0)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to a table without keys."""
         if self._keys:
             raise ValueError("a table with keys is changed by upsert, not by append")
-        self._write(rows, rows.schema, notes, extends=True)
+        self._compact()
+        self._write(rows, rows.schema.jsonValue(), notes)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, **notes: Any) -> None:
         """Delete the keys in ``deleted``, then insert or update ``rows``, writing only those changes."""
         if not self._keys:
             raise ValueError("a table without keys is changed by append, not by upsert")
-        commit = self._latest()
-        if commit is None:
+        if not self.version:
             self.replace(rows, **notes)
             return
-        if commit.n_buckets:
-            self._fold_buckets(commit)
-        elif commit.version - commit.first_version >= UPSERTS_PER_REWRITE:
-            self.replace(self.read())
+        self._compact()
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             tombstones = deleted.select(*self._keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write(changes, rows.schema, notes, extends=True)
+        self._write(changes, rows.schema.jsonValue(), notes)
 
-    def _current(self, buckets: Collection[str] | None) -> DataFrame:
-        commit = self._latest()
-        if commit is None:
-            raise FileNotFoundError(f"no table at {self.folder}")
-        schema = StructType.fromJson(commit.schema).add("version", "long")
-        columns = schema.fieldNames()
-        schema.add("_deleted", "boolean")
+    def _merged(self, commit: _Commit, versions: Sequence[int]) -> DataFrame:
+        """The rows of some versions with ``version`` and ``_deleted``; of those with the same keys, the latest."""
+        schema = StructType.fromJson(commit.schema).add("version", "long").add("_deleted", "boolean")
 
-        def scan(folders: Sequence[Location]) -> DataFrame:
+        def scan(numbers: Sequence[int]) -> DataFrame:
             reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-            return reader.parquet(*(folder.path for folder in folders))
-
-        if commit.n_buckets:
-            wanted = (entry for entry in commit.versions_by_bucket.items() if buckets is None or entry[0] in buckets)
-            parts = [[self._version_folder(version) / bucket for version in versions] for bucket, versions in wanted]
-        else:
-            parts = [[self._version_folder(version) for version in range(commit.first_version, commit.version + 1)]]
-        bases, upserts = [part[0] for part in parts], [folder for part in parts for folder in part[1:]]
-        if not commit.keys:
-            return scan(bases + upserts).select(columns)
-
-        rows = scan(bases)
-        if upserts:
-            changes, recency = scan(upserts), F.struct("version", ~F.col("_deleted"))
-            latest = changes.groupBy(commit.keys).agg(F.max_by(F.struct("*"), recency).alias("row"))
-            rows = rows.join(changes, commit.keys, "left_anti").unionByName(latest.select("row.*"))
-        return rows.where(~F.col("_deleted").eqNullSafe(True)).select(columns)
-
-    def _fold_buckets(self, commit: _Commit) -> None:
-        """Rewrite the buckets that are due. Their old folders stay for readers until the next time."""
-        due = {bucket for bucket, versions in commit.versions_by_bucket.items() if len(versions) > UPSERTS_PER_REWRITE}
-        if not due:
+            return reader.parquet(*(self._version_folder(number).path for number in numbers)).select(schema.names)
+
+        if not commit.keys or len(versions) == 1:
+            return scan(versions)
+        changes, recency = scan(versions[1:]), F.struct("version", ~F.col("_deleted"))
+        latest = changes.groupBy(commit.keys).agg(F.max_by(F.struct("*"), recency).alias("row")).select("row.*")
+        return latest.unionByName(scan(versions[:1]).join(changes, commit.keys, "left_anti"))
+
+    def _compact(self) -> None:
+        """Merge the versions from the first one that is no larger than all later ones together.
+
+        A large version thus waits until as much has been written after it, so small changes stay cheap in any table.
+        """
+        commit = self._latest()
+        if commit is None or len(commit.live_versions) <= MAX_LIVE_VERSIONS:
             return
-        rows = self._current(due).drop("version")
-        self._write(rows, rows.schema, {}, extends=True, folded=due)
-        for folder in self._own_folded:
-            folder.remove()
-        self._own_folded = [
-            self._version_folder(version) / bucket
-            for bucket in due
-            for version in set(commit.versions_by_bucket[bucket]).intersection(self._own_versions)
-        ]
+        sizes = [self._version_folder(version).n_bytes() for version in commit.live_versions]
+        n_kept = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), None)
+        if n_kept is not None:
+            rows = self._merged(commit, commit.live_versions[n_kept:]).drop("version")
+            self._write(rows if n_kept else _present(rows), commit.schema, {}, n_kept)
 
     def _version_folder(self, version: int) -> Location:
         return self.folder / f"version={version}"
@@ -167,28 +130,27 @@ class Table:
                 self._known = _Commit(**json.loads((self._commits / max(versions)).read_text()))
         return self._known
 
-    def _write(
-        self, rows: DataFrame, schema: StructType, notes: dict[str, Any], extends: bool, folded: Collection[str] = ()
-    ) -> None:
-        previous = self._latest() or _Commit(0, 1, keys=[], schema={}, notes={}, n_buckets=self._n_buckets)
-        version, n_buckets, buckets = previous.version + 1, previous.n_buckets, {}
+    def _write(self, rows: DataFrame, schema: dict[str, Any], notes: dict[str, Any], n_kept: int | None = None) -> None:
+        """Commit ``rows`` as a version that follows the first ``n_kept`` live ones, by default all of them."""
+        previous = self._latest() or _Commit(0, [], keys=[], schema={}, notes={})
+        version = previous.version + 1
         folder = self._version_folder(version)
         folder.set_aside()
-        if n_buckets:
-            divided = rows.withColumn(_BUCKET, _bucket(self._keys, n_buckets)).hint("rebalance", _BUCKET)
-            divided.write.partitionBy(_BUCKET, *self._partition_by).parquet(folder.path)
-            if extends:
-                buckets = {name: live for name, live in previous.versions_by_bucket.items() if name not in folded}
-            buckets |= {name: [*buckets.get(name, []), version] for name in folder.names() if name.startswith(_BUCKET)}
-        else:
-            rows.write.partitionBy(*self._partition_by).parquet(folder.path)
-        first_version, notes = previous.first_version if extends else version, {**previous.notes, **notes}
-        commit = _Commit(version, first_version, self._keys, schema.jsonValue(), notes, n_buckets, buckets)
+        rows.write.partitionBy(*self._partition_by).parquet(folder.path)
+        live_versions = [*previous.live_versions[:n_kept], version]
+        commit = _Commit(version, live_versions, self._keys, schema, {**previous.notes, **notes})
         (self._commits / version).create_text(json.dumps(asdict(commit)))
         self._known = commit
-        self._own_versions.append(version)
+        if n_kept is not None:
+            self._remove_own_versions(keep=previous.live_versions)
+        self._own_versions.add(version)
+
+    def _remove_own_versions(self, keep: Sequence[int]) -> None:
+        """Keep a long run from piling up copies. What readers may still use, or other runs wrote, is left alone."""
+        for version in self._own_versions.difference(keep):
+            self._version_folder(version).remove()
+            self._own_versions.remove(version)
+
 
-    def _remove_own_versions(self, before: int) -> None:
-        """Keep a long run from piling up copies. What other runs wrote is left alone."""
-        while self._own_versions[0] < before:
-            self._version_folder(self._own_versions.pop(0)).remove()
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("_deleted").eqNullSafe(True)).drop("_deleted")

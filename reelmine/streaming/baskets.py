@@ -1,34 +1,30 @@
 """Baskets, and the rules mined from them, kept current as their input arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from reelmine.operators.baskets import build_baskets, merge_sessions, sessions_near, single_rating_sessions
+from reelmine.kernels.sessions import SESSION_CHANGES, SESSION_STATE, update_sessions
 from reelmine.operators.incremental import TRACKED_COLUMNS, settle_supports, track_supports
 from reelmine.operators.itemsets import MinSupport, as_movies, as_pairs, frequent
 from reelmine.operators.rules import MinedPairs, pair_rules
-from reelmine.session import shuffle_partitions
 from reelmine.sources.files import Location
 from reelmine.sources.scratch import materialize, materialize_counted, materialize_measured
 from reelmine.sources.tables import Table
-from reelmine.streaming.sink import StreamJob, has_batch, keep_current
+from reelmine.streaming.sink import StreamJob, has_batch, keep_current, upsert_updates
 
 
 def user_baskets(ratings: DataFrame, output: Location, interval: str | None = None) -> StreamJob:
-    """Keep ``(user_id, movie_ids)``. A batch reads only its users' buckets and writes only their baskets."""
-    table = Table(output, ["user_id"], n_buckets=shuffle_partitions(output.spark))
-
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        baskets = build_baskets(batch)
-        if table.version:
-            baskets = materialize(baskets)
-            stored = table.read(near=baskets).join(baskets.select("user_id"), "user_id", "left_semi")
-            both = baskets.join(stored.toDF("user_id", "stored"), "user_id", "left")
-            movies = F.sort_array(F.concat("movie_ids", F.coalesce("stored", F.array())))
-            baskets = both.select("user_id", movies.alias("movie_ids"))
-        table.upsert(baskets, batch=batch_id)
+    """Keep ``(user_id, movie_ids)``.
 
-    return keep_current(ratings.select("user_id", "movie_id").dropna(), table, extend, interval)
+    The baskets are the stream's keyed state. A batch looks up and writes only those of its own users, and never
+    reads the table.
+    """
+    rated = ratings.select("user_id", "movie_id").dropna()
+    baskets = rated.groupBy("user_id").agg(F.sort_array(F.collect_list("movie_id")).alias("movie_ids"))
+    return upsert_updates(baskets, Table(output, ["user_id"]), interval)
 
 
 def session_baskets(
@@ -36,20 +32,21 @@ def session_baskets(
 ) -> StreamJob:
     """Keep one basket per sitting, which ends where a user's next rating is over ``max_gap`` seconds away.
 
-    Spark's session windows must either forget old sessions or write all of them anew in every batch. Here a
-    batch reads only its users' buckets, takes out the sessions next to its ratings and writes back their merger.
+    Spark's session windows must either forget old sessions or write all of them anew in every batch. Here each user's
+    sessions are keyed state, with a count per movie. A batch looks up only its own users, writes only the sessions
+    that it changed, deletes those that a late rating joined to an earlier one, and never reads the table.
     """
-    table = Table(output, ["user_id", "first_ts"], n_buckets=shuffle_partitions(output.spark))
+    table = Table(output, ["user_id", "first_ts"])
+    by_user = ratings.select("user_id", "movie_id", "ts").dropna().groupBy("user_id")
+    changes = by_user.applyInPandasWithState(
+        partial(update_sessions, max_gap=max_gap), SESSION_CHANGES, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = single_rating_sessions(batch)
-        if not table.version:
-            table.upsert(merge_sessions(arrived, max_gap), batch=batch_id)
-            return
-        touched = materialize(sessions_near(table.read(near=batch), batch, max_gap))
-        table.upsert(merge_sessions(arrived.unionByName(touched), max_gap), touched, batch=batch_id)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed, is_absorbed = materialize(batch), F.col("movie_ids").isNull()
+        table.upsert(changed.where(~is_absorbed), changed.where(is_absorbed), batch=batch_id)
 
-    return keep_current(ratings, table, merge, interval)
+    return keep_current(changes, table, apply, interval, output_mode="update")
 
 
 def association_rules(

@@ -1,8 +1,10 @@
 """The shared session and small builders for test input."""
 
 import contextlib
+import json
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -108,6 +110,36 @@ def on_write(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def traffic(spark, tmp_path_factory):
+    """Give a function that runs a step under an event log, and returns its result and what its tasks moved in total."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(step):
+        folder = tmp_path_factory.mktemp("events")
+        place = jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", *place, plain, context.hadoopConfiguration())
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            result = step()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return result, SimpleNamespace(
+            rows_read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
+            rows_shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+            bytes_shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        )
+
+    return measure
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make the next commit to a table fail, after its rows are written."""

@@ -37,7 +37,7 @@ def test_a_reader_needs_only_the_folder(frame, output):
 
 
 def test_many_upserts_are_folded_into_one_version(frame, output, monkeypatch):
-    monkeypatch.setattr("reelmine.sources.tables.UPSERTS_PER_REWRITE", 2)
+    monkeypatch.setattr("reelmine.sources.tables.MAX_LIVE_VERSIONS", 2)
     table = Table(output, ["key"])
     for step in range(8):
         table.upsert(frame([(step % 3, str(step))], PAIRS))
@@ -45,18 +45,25 @@ def test_many_upserts_are_folded_into_one_version(frame, output, monkeypatch):
     assert len(version_folders(table)) <= 6
 
 
-def test_buckets_are_read_and_folded_on_their_own(frame, output, monkeypatch):
-    monkeypatch.setattr("reelmine.sources.tables.UPSERTS_PER_REWRITE", 2)
-    table, one = Table(output, ["key"], n_buckets=4), frame([(1,)], "key int")
-    table.upsert(frame([], PAIRS))
-    assert rows(table.read()) == []
-    table.upsert(frame([(key, "old") for key in range(20)], PAIRS), deleted=frame([(99,)], "key int"))
-    others = set(table.read().inputFiles()) - set(table.read(near=one).inputFiles())
+def test_small_changes_are_merged_without_rewriting_a_large_table(frame, output, monkeypatch):
+    monkeypatch.setattr("reelmine.sources.tables.MAX_LIVE_VERSIONS", 2)
+    table = Table(output, ["key"])
+    table.upsert(frame([(key, "old") for key in range(20_000)], PAIRS), deleted=frame([(99,)], "key int"))
+    large = set(table.read().inputFiles())
     for step in range(6):
-        table.upsert(frame([(1, str(step))], PAIRS), deleted=one)
-    assert rows(Table(output).read()) == [(key, "5" if key == 1 else "old") for key in range(20)]
-    assert set(table.read().inputFiles()) - set(table.read(near=one).inputFiles()) == others
-    assert (len(others), len(table.read(near=one).inputFiles())) == (3, 3)
+        table.upsert(frame([(0, str(step))], PAIRS), deleted=frame([(0,), (step + 1,)], "key int"))
+    assert rows(Table(output).read()) == [(0, "5"), *((key, "old") for key in range(7, 20_000))]
+    assert large < set(table.read().inputFiles())
+    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 4
+
+
+def test_many_appends_are_merged_in_their_layout(frame, output, monkeypatch):
+    monkeypatch.setattr("reelmine.sources.tables.MAX_LIVE_VERSIONS", 2)
+    table = Table(output, partition_by=["key"])
+    for step in range(5):
+        table.append(frame([(step % 2, "a")], PAIRS))
+    assert rows(table.read()) == [(0, "a")] * 3 + [(1, "a")] * 2
+    assert len({Path(name).parent.parent for name in table.read().inputFiles()}) <= 3
 
 
 def test_appends_keep_their_layout_even_when_empty(frame, output):

@@ -2,16 +2,22 @@
 
 import os
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from reelmine.kernels import sessions
 from reelmine.operators.itemsets import MinSupport
-from reelmine.sources.streams import replay_table, watch_lines
+from reelmine.sources.streams import replay_table, stream_session, watch_lines
 from reelmine.sources.tables import Table
 from reelmine.streaming import baskets, graph
 from reelmine.streaming.sink import keep_current
-from tests.helpers import BASKETS, rows, run, text_file
+from tests.helpers import BASKETS, RATINGS, rows, run, text_file
 from tests.test_mining import brute_force
 
 WEEK = 604_800
@@ -90,16 +96,41 @@ def test_a_late_rating_joins_two_sessions_and_leaves_no_stale_row(deliver):
     assert rows(table) == [("a", 1000, 4600, [1, 1, 3]), ("a", 6401, 6401, [9]), ("b", 4000, 5000, [1, 2])]
 
 
-@pytest.mark.parametrize("command", ["stream-user-baskets", "stream-session-baskets"])
-def test_a_batch_of_one_user_reads_one_bucket_and_writes_only_changes(spark, tmp_path, output, on_write, command):
-    text_file(tmp_path / "in" / "first.txt", *(f"{user},1,1,{week * WEEK}" for user in range(40) for week in range(9)))
-    run(command, arrivals=tmp_path / "in", output=output)
-    text_file(tmp_path / "in" / "second.txt", "7,2,1,5", f"7,2,1,{8 * WEEK + 5}")
-    read = on_write(lambda table: [name for name in table.inputFiles() if output.path in name])
-    run(command, arrivals=tmp_path / "in", output=output)
-    assert len({name for names in read for name in names}) == 1
-    written = spark.read.parquet((output / "version=2").path).where("NOT _deleted").select("user_id", "movie_ids")
-    assert rows(written) == ([("7", [1] * 9 + [2, 2])] if "user" in command else [("7", [1, 2])] * 2)
+@pytest.mark.parametrize("job", [baskets.user_baskets, baskets.session_baskets])
+def test_a_batch_touches_only_the_state_of_its_users_and_writes_only_changes(spark, tmp_path, output, traffic, job):
+    def deliver(n_users, movie_id, times):
+        users = spark.range(n_users).select(F.col("id").cast("string"), F.lit(movie_id).cast("long"), F.explode(times))
+        users.toDF("user_id", "movie_id", "ts").write.mode("append").parquet(str(tmp_path / "in"))
+        running = job(stream_session(spark).readStream.schema(RATINGS).parquet(str(tmp_path / "in")), output)
+        running.wait()
+        return running.queries[0].lastProgress.stateOperators[0]
+
+    deliver(3_000, 1, F.lit([week * WEEK for week in range(9)]).cast("array<long>"))
+    state, moved = traffic(lambda: deliver(100, 2, F.lit([5, 8 * WEEK + 5]).cast("array<long>")))
+    assert state.numRowsUpdated == 100
+    assert state.customMetrics["rocksdbGetCount"] <= 400
+    assert max(moved.rows_read, moved.rows_shuffled) <= 1_000
+    written = spark.read.parquet((output / "version=2").path).where("NOT _deleted").groupBy("movie_ids").count()
+    assert rows(written) == ([([1] * 9 + [2, 2], 100)] if job is baskets.user_baskets else [([1, 2], 200)])
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 3)), min_size=1), min_size=1, max_size=5))
+def test_sessions_do_not_depend_on_how_ratings_are_batched(batches):
+    state, table = SimpleNamespace(exists=False), {}
+    state.update = lambda value: vars(state).update(exists=True, get=value)
+    for batch in batches:
+        arrivals = [pd.DataFrame(part, columns=["ts", "movie_id"]) for part in (batch[:2], batch[2:])]
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(sessions, "STEP_SIZE", 2)
+            (changes,) = sessions.update_sessions(("a",), arrivals, state, max_gap=4)
+        table |= {first: (last, movies) for _, first, last, movies in changes.itertuples(index=False)}
+
+    expected = []
+    for ts, movie in sorted(rating for batch in batches for rating in batch):
+        first, _, movies = expected.pop() if expected and ts - expected[-1][1] <= 4 else (ts, ts, [])
+        expected.append((first, ts, sorted([*movies, movie])))
+    assert sorted((first, last, list(own)) for first, (last, own) in table.items() if own is not None) == expected
 
 
 def test_small_batches_rarely_read_the_history_and_keep_the_state_small(spark, tmp_path, output, on_write):
