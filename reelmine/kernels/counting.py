@@ -1,38 +1,45 @@
 """Counting movie sets in the baskets of one task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 # The length of the largest temporary array that one vectorised step aims for.
 STEP_SIZE = 2_000_000
-_WORD_BITS = 64
+WORD_BITS = 64
 # Counting a pair costs about as much as this many lookups in a bitmap.
 _LOOKUPS_PER_PAIR = 8
 
 PAIR_SCHEMA = pa.schema({"movie_id": pa.int64(), "other_movie_id": pa.int64(), "support": pa.int64()})
 
 
-def _bits(positions: np.ndarray) -> np.ndarray:
-    return np.uint64(1) << (positions % _WORD_BITS).astype(np.uint64)
+def single_bits(positions: np.ndarray) -> np.ndarray:
+    """The bit that each position sets in its word of a bitmap."""
+    return np.uint64(1) << (positions % WORD_BITS).astype(np.uint64)
 
 
 def _bitmaps(rows: np.ndarray, positions: np.ndarray, n_rows: int, n_words: int) -> np.ndarray:
     bitmaps = np.zeros((n_rows, n_words), np.uint64)
-    np.bitwise_or.at(bitmaps, (rows, positions // _WORD_BITS), _bits(positions))
+    np.bitwise_or.at(bitmaps, (rows, positions // WORD_BITS), single_bits(positions))
     return bitmaps
 
 
-def in_large_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join batches until they list about ``STEP_SIZE`` ``movie_ids``, so that more counts combine."""
-    pending, n_listed = [], 0
+def _n_listed(baskets: pa.RecordBatch) -> int:
+    return len(baskets["movie_ids"].flatten())
+
+
+def in_large_steps(
+    batches: Iterable[pa.RecordBatch], load: Callable[[pa.RecordBatch], int] = _n_listed
+) -> Iterator[pa.RecordBatch]:
+    """Join batches until their load, by default their ``movie_ids``, reaches ``STEP_SIZE``, so more counts combine."""
+    pending, total = [], 0
     for batch in batches:
         pending.append(batch)
-        n_listed += len(batch["movie_ids"].flatten())
-        if n_listed >= STEP_SIZE:
+        total += load(batch)
+        if total >= STEP_SIZE:
             yield pa.concat_batches(pending)
-            pending, n_listed = [], 0
+            pending, total = [], 0
     if pending:
         yield pa.concat_batches(pending)
 
@@ -48,7 +55,8 @@ def cooccurrences(baskets: pa.ListArray, n_rows: np.ndarray, minimum: int | np.n
     """
     lengths = baskets.value_lengths().to_numpy()
     encoded = baskets.flatten().dictionary_encode()
-    movies, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+    movies, ascending = np.unique(encoded.dictionary, return_inverse=True)
+    codes = ascending[encoded.indices.to_numpy()]
     minima = np.zeros(len(movies), np.int64)
     minima[codes] = minimum
     basket_of, positions = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(codes))
@@ -60,8 +68,8 @@ def cooccurrences(baskets: pa.ListArray, n_rows: np.ndarray, minimum: int | np.n
     anchors = anchors[np.argsort(codes[anchors] * len(lengths) + length_ranks[anchors])]
     is_spare = np.arange(1, len(anchors) + 1) - np.searchsorted(codes[anchors], codes[anchors]) < minima[codes[anchors]]
     n_words = _cheapest_bitmap_width(length_ranks[anchors], n_partners[anchors], is_spare, len(movies))
-    is_spare &= length_ranks[anchors] < n_words * _WORD_BITS
-    spares, anchors, long = anchors[is_spare], anchors[~is_spare], length_ranks < n_words * _WORD_BITS
+    is_spare &= length_ranks[anchors] < n_words * WORD_BITS
+    spares, anchors, long = anchors[is_spare], anchors[~is_spare], length_ranks < n_words * WORD_BITS
     spared = _bitmaps(codes[spares], length_ranks[spares], len(movies), n_words)
     held = _bitmaps(codes[long], length_ranks[long], len(movies), n_words)
 
@@ -80,25 +88,37 @@ def cooccurrences(baskets: pa.ListArray, n_rows: np.ndarray, minimum: int | np.n
 
 def _cheapest_bitmap_width(length_ranks: np.ndarray, n_pairs: np.ndarray, is_spare: np.ndarray, n_movies: int) -> int:
     """Each further word of bitmap spares the pairs of 64 more baskets, but must be read for all that remain."""
-    spared = np.bincount(length_ranks[is_spare] // _WORD_BITS + 1, n_pairs[is_spare], minlength=1).cumsum()
+    spared = np.bincount(length_ranks[is_spare] // WORD_BITS + 1, n_pairs[is_spare], minlength=1).cumsum()
     widths = np.arange(min(len(spared), STEP_SIZE // max(n_movies, 1) + 2))
     return int(np.argmin((n_pairs.sum() - spared[widths]) * (_LOOKUPS_PER_PAIR + widths) + n_movies * widths))
 
 
-def containment_counts(baskets: pa.ListArray, movies: np.ndarray, itemsets: np.ndarray) -> np.ndarray:
-    """How many baskets hold each itemset, a row of positions in the sorted array ``movies``.
+def coded_itemsets(candidates: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending movies of some itemsets, and each set as a row of positions among them.
 
-    Each movie gets one bit per basket, and an itemset's count is that of its movies' common bits.
-    The cost is linear in the length of a basket.
+    Smaller sets are padded by repeating their last movie, which changes no count.
     """
+    movies, codes = np.unique(candidates.flatten().to_numpy(), return_inverse=True)
+    sizes = candidates.value_lengths().to_numpy()[:, None]
+    return movies, codes[np.cumsum(sizes)[:, None] - sizes + np.minimum(np.arange(sizes.max()), sizes - 1)]
+
+
+def movie_bitmaps(baskets: pa.ListArray, movies: np.ndarray) -> np.ndarray:
+    """For each of the ascending ``movies`` a row of words, with one bit per basket."""
     listed = baskets.flatten().to_numpy()
     basket_of = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
     codes = np.searchsorted(movies, listed).clip(max=len(movies) - 1)
     known = movies[codes] == listed
-    n_words = len(baskets) // _WORD_BITS + 1
-    bitmaps = _bitmaps(codes[known], basket_of[known], len(movies), n_words)
+    return _bitmaps(codes[known], basket_of[known], len(movies), len(baskets) // WORD_BITS + 1)
 
-    steps = np.array_split(itemsets, itemsets.size * n_words // STEP_SIZE + 1)
+
+def containment_counts(baskets: pa.ListArray, movies: np.ndarray, itemsets: np.ndarray) -> np.ndarray:
+    """How many baskets hold each itemset, a row of positions in the sorted array ``movies``.
+
+    An itemset's count is that of its movies' common bits, so the cost is linear in the length of a basket.
+    """
+    bitmaps = movie_bitmaps(baskets, movies)
+    steps = np.array_split(itemsets, itemsets.size * bitmaps.shape[1] // STEP_SIZE + 1)
     common = (np.bitwise_and.reduce(bitmaps[step.T]) for step in steps)
     return np.concatenate([np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in common])
 

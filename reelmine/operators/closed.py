@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.baskets import without_repeats
-from reelmine.operators.itemsets import frequent, itemset_supports, movie_supports, union_levels
+from reelmine.operators.containment import SupportCounter
+from reelmine.operators.itemsets import frequent, movie_supports, union_levels
 from reelmine.operators.pairs import both_directions, frequent_pairs, tile_baskets
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize, materialize_measured
@@ -22,8 +23,8 @@ def closed_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
     """``(movie_ids, support, is_maximal)``, where supports count baskets and no maximal set has a frequent superset."""
     baskets = without_repeats(baskets)
     movies = materialize(frequent(movie_supports(baskets), min_support))
-    tiled = tile_baskets(baskets, movies, min_support)
-    pairs = materialize(frequent_pairs(tiled)).select(both_directions("core", "movie_id"), "support")
+    counter, tiled = SupportCounter(baskets), tile_baskets(baskets, movies)
+    pairs = materialize(frequent_pairs(tiled, min_support)).select(both_directions("core", "movie_id"), "support")
     degrees = materialize(pairs.groupBy("core").agg(F.count("*").alias("n_partners")))
 
     seeds = movies.withColumnRenamed("movie_id", "core").withColumn("seed", F.array("core"))
@@ -39,7 +40,7 @@ def closed_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
         options = materialize(extensions.join(parents, "seed").where(F.col("joint_support") < F.col("support")))
         seeds = _next_seeds(options)
         trials = materialize(_trials(lookup_join(seeds, degrees, "core"), options, pairs))
-        supports = itemset_supports(tiled.in_place_of(baskets), trials.select("movie_ids").distinct())
+        supports = counter.supports(trials.select("movie_ids").distinct())
         passed = trials.join(frequent(supports, min_support), "movie_ids")
         extensions = materialize(passed.select("seed", "movie_id", joint_support))
 

@@ -9,11 +9,11 @@ sets that pass this test (Cheung et al., "FUP", 1996). In a small batch nearly e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.operators.containment import itemset_supports
 from reelmine.operators.itemsets import (
     as_itemsets,
     as_movies,
     frequent,
-    itemset_supports,
     movie_supports,
     next_candidates,
     union_levels,
@@ -97,7 +97,7 @@ def _promising(arrivals: DataFrame, size: int, needed: int, smaller_levels: list
     if size == 1:
         return as_itemsets(frequent(movie_supports(arrivals), needed))
     if size == 2:
-        return as_itemsets(frequent_pairs(tile_baskets(arrivals, as_movies(smaller_levels[0]), needed)))
+        return as_itemsets(frequent_pairs(tile_baskets(arrivals, as_movies(smaller_levels[0])), needed))
     return frequent(itemset_supports(arrivals, next_candidates(smaller_levels[-1])), needed)
 
 

@@ -1,4 +1,7 @@
-"""Frequent itemsets, mined level by level (Agrawal and Srikant, 1994).
+"""Frequent itemsets of every size.
+
+Pairs are counted in tiles, and all larger sets are grown from one further pass. Where the frequent pairs are too many
+for that, the larger sets are mined level by level instead (Agrawal and Srikant, 1994), with the same result.
 
 An itemset is a row ``(movie_ids, support)`` with ascending ids. The support of a single movie is its
 number of occurrences, so a movie listed twice in a basket counts twice. The support of a larger set
@@ -12,20 +15,15 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.kernels.counting import containment_counts
-from reelmine.operators.pairs import basket_members, frequent_pairs, tile_baskets
+from reelmine.operators.containment import SupportCounter, itemset_supports
+from reelmine.operators.growth import grown_itemsets
+from reelmine.operators.pairs import frequent_pairs, tile_baskets
 from reelmine.operators.ranking import number_rows
-from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize, materialize_counted
 
-# Up to this many candidates are sent to every task; more are joined with the baskets.
-MAX_BROADCAST_CANDIDATES = 100_000
-
 
 @dataclass(frozen=True)
 class MinSupport:
@@ -131,59 +129,6 @@ def extend_itemsets(itemsets: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def itemset_supports(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each of the distinct ``candidates`` with the number of baskets that hold it, possibly 0.
-
-    Few candidates are counted where the baskets lie and only the counts are shuffled. Without any,
-    the baskets are not read.
-    """
-    candidates = candidates.select("movie_ids")
-    listed = candidates.limit(MAX_BROADCAST_CANDIDATES + 1).toArrow()
-    if len(listed) > MAX_BROADCAST_CANDIDATES:
-        candidates = materialize(candidates)
-        counts = [_matches_by_join(baskets, candidates)]
-    else:
-        candidates = baskets.sparkSession.createDataFrame(listed, candidates.schema)
-        counts = [_counts_in_place(baskets, listed["movie_ids"].combine_chunks())] if len(listed) else []
-    partial_counts = union_levels([candidates.withColumn("support", F.lit(0).cast("bigint")), *counts])
-    return partial_counts.groupBy("movie_ids").agg(F.sum("support").alias("support"))
-
-
-def _counts_in_place(baskets: DataFrame, candidates: pa.ListArray) -> DataFrame:
-    movies, codes = np.unique(candidates.flatten().to_numpy(), return_inverse=True)
-    sizes = candidates.value_lengths().to_numpy()[:, None]
-    # Smaller sets are padded by repeating their last movie, which changes no count.
-    members = codes[np.cumsum(sizes)[:, None] - sizes + np.minimum(np.arange(sizes.max()), sizes - 1)]
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        support = np.zeros(len(members), np.int64)
-        for batch in batches:
-            support += containment_counts(batch["movie_ids"], movies, members)
-        yield pa.record_batch({"movie_ids": candidates, "support": support}).filter(support > 0)
-
-    return baskets.select("movie_ids").mapInArrow(count_partition, "movie_ids array<bigint>, support bigint")
-
-
-def _matches_by_join(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Test every candidate only against the baskets that hold its rarest movie, and against copies once."""
-    members = candidates.withColumn("movie_id", F.explode("movie_ids"))
-    by_rarest = materialize(
-        lookup_join(members, materialize(movie_supports(baskets)), "movie_id")
-        .groupBy("movie_ids")
-        .agg(F.min_by("movie_id", F.struct("support", "movie_id")).alias("movie_id"))
-        .groupBy("movie_id")
-        .agg(F.collect_list("movie_ids").alias("candidates"))
-    )
-    held = basket_members(baskets.groupBy("movie_ids").agg(F.count("*").alias("support")), "support")
-    needed = (
-        lookup_join(held, by_rarest, "movie_id")
-        .select("basket", F.explode("candidates").alias("movie_ids"))
-        .withColumn("movie_id", F.explode("movie_ids"))
-    )
-    found = needed.join(held, ["basket", "movie_id"]).groupBy("basket", "movie_ids", "support").count()
-    return found.where(F.col("count") == F.size("movie_ids")).select("movie_ids", "support")
-
-
 def itemset_levels(
     baskets: DataFrame, min_support: int, max_size: int | None = None, finished: Sequence[DataFrame] = ()
 ) -> Iterator[DataFrame]:
@@ -196,15 +141,21 @@ def itemset_levels(
     if finished and finished[-1].isEmpty():
         return
     levels = list(finished)
-    tiled = cache(lambda: tile_baskets(baskets, as_movies(levels[0]), min_support))
+    counter = SupportCounter(baskets.where(F.size("movie_ids") >= 3))
+
+    @cache
+    def grown() -> DataFrame | None:
+        found = grown_itemsets(baskets, as_pairs(levels[1]), min_support, max_size)
+        return found if found is None or max_size == 3 else materialize(found)
 
     def counted(size: int) -> DataFrame:
         if size == 1:
             return as_itemsets(movie_supports(baskets))
         if size == 2:
-            return as_itemsets(frequent_pairs(tiled()))
-        searched = tiled().in_place_of(baskets).where(F.size("movie_ids") >= size)
-        return itemset_supports(searched, next_candidates(levels[-1]))
+            return as_itemsets(frequent_pairs(tile_baskets(baskets, as_movies(levels[0])), min_support))
+        if grown() is None:
+            return counter.supports(next_candidates(levels[-1]))
+        return grown().where(F.size("movie_ids") == size)
 
     for size in itertools.islice(itertools.count(1), len(levels), max_size):
         level, n_itemsets = materialize_counted(frequent(counted(size), min_support))

@@ -1,162 +1,108 @@
-"""Exact counts of the movie pairs that baskets share, without a row for each pair in a basket.
+"""Exact counts of the movie pairs that baskets share, without a row for each pair.
 
-The counts form a sparse movie-by-movie matrix. Movies are hashed into blocks, which cuts the matrix into
-*tiles* and every basket, however long, into pieces. A tile's task receives from each basket just the two
-pieces that concern it, its *share*, and so sees its cells whole and returns only those that matter. A movie
-is copied once per block that its basket touches, so the shuffle grows at most with the square root of the
-number of tiles.
+The counts form a movie-by-movie matrix, with the most frequent movies first. Cutting that order into *blocks* cuts
+the matrix into *tiles*, and every basket into pieces. A tile needs from a basket just the two pieces that concern it,
+its *share*, so the shuffle grows at most with the square root of the number of tiles. Shares travel in *packets*:
+a row holds all that a batch of baskets has for one tile.
 
-Popular movies have blocks of their own. A tile of two such blocks would receive a large part of all
-baskets, so its pairs are counted where the baskets lie, and summed.
+A tile has as many *parts* as its packets need. Each part fills blocks of counters of a fixed size, and these are summed
+per tile, a bounded number at a time. Whichever task completes a count also applies the threshold and the selection,
+so only the pairs that matter ever become rows, however popular their movies are.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmine.kernels.counting import PAIR_SCHEMA, cooccurrences, in_large_steps
+from reelmine.kernels.tiles import MOVIE, PACKET_SCHEMA, Cutter, FrequentPairs, TileCounter
+from reelmine.operators.ranking import running_totals
 from reelmine.operators.skew import lookup_join
 from reelmine.session import shuffle_partitions
 from reelmine.sources.scratch import materialize, materialize_measured
 
-# A movie with more occurrences than this is popular.
-POPULAR_SUPPORT = 100_000
-# The number of movie ids that the task of one tile should receive.
+# A block of counters has this many movies on either side, and no block of the matrix has fewer.
+COUNTER_SIDE = 1_024
+# The number of movies that a tile should receive. One that receives over twice as many is counted in parts.
 TILE_SIZE = 4_000_000
-# Up to this many frequent movies are listed in the filter expression; more are joined.
-MAX_LISTED_MOVIES = 10_000
+# One task adds up the counters of at most this many parts.
+PARTS_PER_SUM = 64
+# Up to this many frequent movies are sent to the tasks that read the baskets; more are joined.
+MAX_LISTED_MOVIES = 100_000
 
 _MIN_MOVIES_PER_TASK = 50_000
+_PACKETS_PER_TILE = 16
 
 
 @dataclass(frozen=True)
 class TiledBaskets:
-    """Baskets cut down to their frequent movies and dealt to tiles, for finding the pairs of ``min_support``.
-
-    A row of ``shares`` has the ``row_block`` and ``column_block`` of its tile. The first ``n_rows`` of its
-    ``movie_ids`` are the piece in the row block, and any others that in the column block. Blocks from
-    ``n_blocks`` on hold the popular movies.
-    """
-
-    shares: DataFrame
-    n_blocks: int
-    has_popular: bool
-    min_support: int
-    trimmed: DataFrame | None = None
-
-    def __post_init__(self) -> None:
-        if self.min_support < 1:
-            raise ValueError(f"the minimum support must be at least 1, not {self.min_support}")
-
-    def in_place_of(self, baskets: DataFrame) -> DataFrame:
-        """What to search for larger sets: the trimmed baskets if they are at hand, else the original ones."""
-        return baskets if self.trimmed is None else self.trimmed
-
-    def map_tiles(
-        self, cells_of: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: pa.Schema, *columns: str
-    ) -> DataFrame:
-        """Shuffle the shares, with further ``columns``, to all tiles that have ordinary movies, and run those."""
-
-        def run(tile: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(cells_of(pa.concat_batches(tile.to_batches())), schema)
-
-        row, column, n_blocks = F.col("row_block"), F.col("column_block"), self.n_blocks
-        n_ordinary = n_blocks * (n_blocks + 1) // 2
-        first_of_column = F.when(column < n_blocks, F.shiftright(column * (column + 1), 1))
-        tile = first_of_column.otherwise(n_ordinary + (column - n_blocks) * n_blocks) + row
-        n_tasks = min(n_ordinary + self.has_popular * n_blocks**2, shuffle_partitions(self.shares.sparkSession))
-        sent = self.shares.where(row < n_blocks).select(tile.alias("tile"), "n_rows", "movie_ids", *columns)
-        return sent.repartitionById(n_tasks, "tile").groupBy("tile").applyInArrow(run, from_arrow_schema(schema))
-
-    def popular_pairs(self) -> DataFrame:
-        """Like :func:`frequent_pairs`, for the pairs of two popular movies, which :meth:`map_tiles` leaves out."""
-
-        def count_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shares in in_large_steps(batches):
-                yield from cooccurrences(shares["movie_ids"], shares["n_rows"].to_numpy(), minimum=1)
-
-        return (
-            self.shares.where(F.col("row_block") >= self.n_blocks)
-            .select("n_rows", "movie_ids")
-            .mapInArrow(count_in_place, from_arrow_schema(PAIR_SCHEMA))
-            .groupBy("movie_id", "other_movie_id")
-            .agg(F.sum("support").alias("support"))
-            .where(F.col("support") >= self.min_support)
-        )
-
-
-def tile_baskets(baskets: DataFrame, frequent: DataFrame, min_support: int) -> TiledBaskets:
+    """Baskets cut into ``packets``. They hold ``n_listed`` frequent movies, so no tile receives more than that."""
+
+    packets: DataFrame
+    n_listed: int
+
+    def pairs(self, selection: FrequentPairs) -> DataFrame:
+        """The rows that ``selection`` takes from the finished counts of every tile."""
+        counter = TileCounter(COUNTER_SIDE, selection)
+        parts, most_parts = self._in_parts()
+        outcomes = [_per_part(parts, counter.fill, counter.schema)]
+        while most_parts > 1:
+            outcomes[-1] = materialize(outcomes[-1])
+            part, n_parts = F.col("part") / PARTS_PER_SUM, F.col("n_parts") / PARTS_PER_SUM
+            blocks = outcomes[-1].where(F.col("counters").isNotNull()).drop("pairs")
+            merged = blocks.withColumns({"part": F.floor(part), "n_parts": F.ceil(n_parts)})
+            outcomes.append(_per_part(merged, counter.add_up, counter.schema))
+            most_parts = math.ceil(most_parts / PARTS_PER_SUM)
+        return reduce(DataFrame.union, outcomes).select(F.inline("pairs"))
+
+    def _in_parts(self) -> tuple[DataFrame, int]:
+        """The packets with their ``part`` among the ``n_parts`` of their tile, and the greatest number of parts."""
+        if self.n_listed <= 2 * TILE_SIZE:
+            return self.packets.withColumns({"part": F.lit(0), "n_parts": F.lit(1)}), 1
+        # Equal baskets make equal packets, so packets are dealt by a number. It is written down to survive a retry.
+        packets = materialize(self.packets.withColumn("number", F.monotonically_increasing_id()))
+        sizes = packets.groupBy("tile").agg(F.ceil(F.sum("n_listed") / (2 * TILE_SIZE)).alias("n_parts"))
+        split, measured = materialize_measured(sizes.where(F.col("n_parts") > 1), most_parts=F.max("n_parts"))
+        sized = lookup_join(packets, split, "tile", "left").fillna(1, ["n_parts"])
+        return sized.withColumn("part", F.pmod(F.xxhash64("number"), "n_parts")), measured["most_parts"] or 1
+
+
+def tile_baskets(baskets: DataFrame, frequent: DataFrame) -> TiledBaskets:
     """Prepare the movies of ``frequent (movie_id, support)`` in each basket; without a shuffle if they are few."""
-    listed = frequent.limit(MAX_LISTED_MOVIES + 1).collect()
-    if len(listed) > MAX_LISTED_MOVIES:
-        return tile_members(basket_members(baskets), ["basket"], frequent, min_support)
-
-    def among(movie_ids: list[int]) -> Column:
-        if not movie_ids:
-            return F.array().cast("array<bigint>")
-        choices = ", ".join(f"{movie_id}L" for movie_id in movie_ids)
-        return F.sort_array(F.array_distinct(F.expr(f"filter(movie_ids, movie_id -> movie_id IN ({choices}))")))
-
-    popular = among([row.movie_id for row in listed if row.support > POPULAR_SUPPORT])
-    ordinary = among([row.movie_id for row in listed if row.support <= POPULAR_SUPPORT])
-    # A generator keeps the optimizer from repeating both expressions in the filter that follows.
-    both = baskets.select(F.inline(F.array(F.struct(popular, ordinary))).alias("popular", "ordinary"))
-    length = F.size("popular") + F.size("ordinary")
-    rows, totals = materialize_measured(both.where(length >= 2), listed=F.sum(length), popular=F.max(F.size("popular")))
-    n_blocks = _block_count(rows.select(length.alias("length")), totals["listed"] or 0)
+    listed = _listed(frequent)
+    if listed is None:
+        return _tile_by_join(basket_members(baskets), ["basket"], frequent)
+    return _tile_in_place(baskets, listed)
 
-    def pieces_of(movies: str, first_block: int) -> Column:
-        def piece(block: Column) -> Column:
-            own = F.filter(movies, lambda movie_id: _block(movie_id, n_blocks) == block)
-            return F.struct((first_block + block).alias("block"), own.alias("movie_ids"))
 
-        return F.transform(F.array_distinct(F.transform(movies, lambda movie_id: _block(movie_id, n_blocks))), piece)
-
-    cut = rows.select(F.concat(pieces_of("ordinary", 0), pieces_of("popular", n_blocks)).alias("pieces"))
-    paired = cut.withColumn("row", F.explode_outer("pieces")).withColumn("column", F.explode_outer("pieces"))
-    trimmed = rows.select(F.concat("ordinary", "popular").alias("movie_ids"))
-    return TiledBaskets(_shares(paired, "movie_ids"), n_blocks, bool(totals["popular"]), min_support, trimmed)
-
-
-def tile_members(members: DataFrame, keys: Sequence[str], frequent: DataFrame, min_support: int) -> TiledBaskets:
+def tile_members(members: DataFrame, keys: Sequence[str], frequent: DataFrame) -> TiledBaskets:
     """Like :func:`tile_baskets`, from one row per basket (``keys``) and distinct ``movie_id``.
 
-    Only pieces are gathered, never whole baskets. The shares also list the ``supports`` of their movies.
+    What is gathered for a basket is at most one entry per frequent movie.
     """
-    support, is_popular = F.col("support"), F.col("support") > POPULAR_SUPPORT
-    n_listed, has_popular = frequent.agg(F.sum(support), F.bool_or(is_popular)).first()
-    kept = lookup_join(members.select(*keys, "movie_id"), frequent.select("movie_id", support), "movie_id")
-    n_blocks = _block_count(kept.groupBy(*keys).agg(F.count("*").alias("length")), n_listed or 0)
-
-    block = _block(F.col("movie_id"), n_blocks) + F.when(is_popular, n_blocks).otherwise(0)
-    movies = F.sort_array(F.collect_list(F.struct("movie_id", support))).alias("movies")
-    piece = F.struct("block", F.col("movies.movie_id").alias("movie_ids"), F.col("movies.support").alias("supports"))
-    pieces = materialize(kept.groupBy(*keys, block.alias("block")).agg(movies).select(*keys, piece.alias("row")))
-    paired = pieces.join(pieces.withColumnRenamed("row", "column"), list(keys))
-    return TiledBaskets(_shares(paired, "movie_ids", "supports"), n_blocks, bool(has_popular), min_support)
-
-
-def frequent_pairs(tiled: TiledBaskets) -> DataFrame:
-    """``(movie_id, other_movie_id, support)``, smaller id first, of the pairs in enough baskets."""
-    minimum = tiled.min_support
+    listed = _listed(frequent)
+    if listed is None:
+        return _tile_by_join(members, keys, frequent)
+    kept = lookup_join(members.select(*keys, "movie_id"), frequent.select("movie_id"), "movie_id", "left_semi")
+    return _tile_in_place(_gathered(kept, keys, F.col("movie_id"), "movie_ids"), listed)
 
-    def count(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return cooccurrences(tile["movie_ids"], tile["n_rows"].to_numpy(), minimum)
 
-    pairs = tiled.map_tiles(count, PAIR_SCHEMA)
-    return pairs.unionByName(tiled.popular_pairs()) if tiled.has_popular else pairs
+def frequent_pairs(tiled: TiledBaskets, min_support: int) -> DataFrame:
+    """``(movie_id, other_movie_id, support)``, smaller id first, of the pairs in at least ``min_support`` baskets."""
+    return tiled.pairs(FrequentPairs(min_support))
 
 
-def basket_members(baskets: DataFrame, *keep: str) -> DataFrame:
-    """``(basket, movie_id, *keep)`` with a number for each basket and a row for each of its distinct movies."""
+def basket_members(baskets: DataFrame) -> DataFrame:
+    """``(basket, movie_id)`` with a number for each basket and a row for each of its distinct movies."""
     # The numbers are written down first, so that a retried task cannot hand out different ones.
-    numbered = materialize(baskets.select("movie_ids", *keep, F.monotonically_increasing_id().alias("basket")))
-    return numbered.select("basket", F.explode(F.array_distinct("movie_ids")).alias("movie_id"), *keep)
+    numbered = materialize(baskets.select("movie_ids", F.monotonically_increasing_id().alias("basket")))
+    return numbered.select("basket", F.explode(F.array_distinct("movie_ids")).alias("movie_id"))
 
 
 def both_directions(first: str, second: str) -> Column:
@@ -165,29 +111,64 @@ def both_directions(first: str, second: str) -> Column:
     return F.inline(F.array(*(F.struct(a.alias(first), b.alias(second)) for a, b in (ends, ends[::-1]))))
 
 
-def _block(movie_id: Column, n_blocks: int) -> Column:
-    return F.pmod(F.hash(movie_id), F.lit(n_blocks))
+def _listed(frequent: DataFrame) -> pa.Table | None:
+    """The frequent movies in the order of their ranks, unless they are too many to send."""
+    listed = frequent.select("movie_id", "support").limit(MAX_LISTED_MOVIES + 1).toArrow()
+    if len(listed) > MAX_LISTED_MOVIES:
+        return None
+    return listed.sort_by([("support", "descending"), ("movie_id", "ascending")])
+
+
+def _tile_in_place(baskets: DataFrame, listed: pa.Table) -> TiledBaskets:
+    movie_ids, supports = (column.to_numpy() for column in listed.columns)
+    legend = pa.StructArray.from_arrays([np.arange(len(listed)), movie_ids, supports], MOVIE.names).cast(MOVIE)
+    n_listed, n_before = int(supports.sum()), (np.cumsum(supports) - supports)[::COUNTER_SIDE]
+    _, firsts = np.unique(n_before // _block_load(baskets, "movie_ids", n_listed), return_index=True)
+    cut = partial(_cutter(firsts * COUNTER_SIDE).of_ids, legend=legend)
+    return TiledBaskets(baskets.select("movie_ids").mapInArrow(cut, from_arrow_schema(PACKET_SCHEMA)), n_listed)
+
+
+def _tile_by_join(members: DataFrame, keys: Sequence[str], frequent: DataFrame) -> TiledBaskets:
+    support, rank, movies = F.col("support"), F.col("rank"), frequent.select("movie_id", "support")
+    ranked = running_totals(movies, [], [support.desc(), "movie_id"], rank=F.lit(1), n_before=support)
+    ranked, totals = materialize_measured(ranked.withColumn("rank", rank.cast("int")), n_listed=F.sum(support))
+    kept = lookup_join(members.select(*keys, "movie_id"), ranked.drop("n_before"), "movie_id")
+    baskets = _gathered(kept, keys, F.struct(*MOVIE.names), "movies")
+
+    block = F.floor(F.col("n_before") / _block_load(baskets, "movies", totals["n_listed"]))
+    starts = sorted(start for _, start in ranked.where(rank % COUNTER_SIDE == 0).groupBy(block).min("rank").collect())
+    packets = baskets.mapInArrow(_cutter(np.array(starts)).of_movies, from_arrow_schema(PACKET_SCHEMA))
+    return TiledBaskets(packets, totals["n_listed"])
 
 
-def _shares(paired: DataFrame, *lists: str) -> DataFrame:
-    """The shares among all combinations of a basket's pieces as ``row`` and ``column``."""
-    row, column = F.col("row"), F.col("column")
-    n_rows, is_diagonal = F.size(row["movie_ids"]), row["block"] == column["block"]
-    return paired.where((row["block"] < column["block"]) | (is_diagonal & (n_rows > 1))).select(
-        row["block"].alias("row_block"),
-        column["block"].alias("column_block"),
-        n_rows.alias("n_rows"),
-        *(F.when(is_diagonal, row[name]).otherwise(F.concat(row[name], column[name])).alias(name) for name in lists),
-    )
+def _gathered(members: DataFrame, keys: Sequence[str], movie: Column, name: str) -> DataFrame:
+    baskets = members.groupBy(*keys).agg(F.collect_list(movie).alias(name))
+    return materialize(baskets.select(name).where(F.size(name) > 1))
 
 
-def _block_count(baskets: DataFrame, n_listed: int) -> int:
-    """Enough blocks to occupy the cluster, raised until a tile receives about ``TILE_SIZE`` ids."""
+def _cutter(block_starts: np.ndarray) -> Cutter:
+    return Cutter(block_starts, math.ceil(TILE_SIZE / _PACKETS_PER_TILE))
+
+
+def _block_load(baskets: DataFrame, movies: str, n_listed: int) -> float:
+    """The occurrences per block: few enough to occupy the cluster, and for a tile to receive about ``TILE_SIZE``."""
     n_tasks = min(baskets.sparkSession.sparkContext.defaultParallelism, n_listed // _MIN_MOVIES_PER_TASK + 1)
     n_blocks = math.isqrt(2 * n_tasks - 1)
-    if n_listed <= TILE_SIZE:
-        return n_blocks
-    classes = baskets.groupBy(F.ceil(F.log2("length"))).agg(F.avg("length"), F.sum("length")).collect()
-    while sum(2 * n_ids / n_blocks * min(1, length / n_blocks) for _, length, n_ids in classes) > TILE_SIZE:
-        n_blocks += n_blocks // 4 + 1
-    return n_blocks
+    if n_listed > TILE_SIZE:
+        size = F.size(movies)
+        classes = baskets.where(size > 0).groupBy(F.ceil(F.log2(size))).agg(F.avg(size), F.sum(size)).collect()
+        _, lengths, loads = np.array(classes, float).reshape(-1, 3).T
+        kept = n_listed / max(n_listed, loads.sum())
+        while 2 * kept * loads / n_blocks @ np.minimum(1, kept * lengths / n_blocks) > TILE_SIZE:
+            n_blocks += n_blocks // 4 + 1
+    return max(1, n_listed) / n_blocks
+
+
+def _per_part(rows: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
+    """Run a step of :class:`TileCounter` on every part. Packed rows hold much work, so no partitions are combined."""
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(key, batches)
+
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "tile", "part")
+    return dealt.groupBy("tile", "part", "n_parts").applyInArrow(run, from_arrow_schema(schema))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.dates import period_start
 from reelmine.operators.catalog import with_genres
+from reelmine.operators.containment import itemset_supports
 from reelmine.operators.itemsets import (
     MinSupport,
     as_itemsets,
     as_movies,
     frequent,
-    itemset_supports,
     movie_supports,
     with_each_left_out,
 )
@@ -36,7 +36,7 @@ class MinedPairs(NamedTuple):
 def mine_pairs(baskets: DataFrame, min_support: int) -> MinedPairs:
     """Find the frequent movies and pairs of baskets."""
     movies = materialize(frequent(movie_supports(baskets), min_support))
-    return MinedPairs(movies, materialize(frequent_pairs(tile_baskets(baskets, movies, min_support))))
+    return MinedPairs(movies, materialize(frequent_pairs(tile_baskets(baskets, movies), min_support)))
 
 
 def mine_member_pairs(
@@ -48,7 +48,7 @@ def mine_member_pairs(
     """
     support = F.sum(occurrences) if occurrences else F.count("*")
     movies = materialize(frequent(members.groupBy("movie_id").agg(support.alias("support")), min_support))
-    return MinedPairs(movies, materialize(frequent_pairs(tile_members(members, keys, movies, min_support))))
+    return MinedPairs(movies, materialize(frequent_pairs(tile_members(members, keys, movies), min_support)))
 
 
 def pair_rules(mined: MinedPairs) -> DataFrame:
@@ -156,7 +156,7 @@ def genre_rules(ratings: DataFrame, catalog: DataFrame, support: MinSupport) ->
         .withColumn("movie_id", F.monotonically_increasing_id())
     )
     numbered = members.join(items.select("period", "genre", "movie_id"), ["period", "genre"]).drop("genre")
-    pairs = frequent_pairs(tile_members(numbered, ["period", "user_id"], items, support.at_least))
+    pairs = frequent_pairs(tile_members(numbered, ["period", "user_id"], items), support.at_least)
 
     left = items.select(F.col("movie_id").alias("antecedent"), "period", "genre", "minimum", "n_baskets")
     right = items.select(F.col("movie_id").alias("consequent"), F.col("genre").alias("other_genre"))

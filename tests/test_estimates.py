@@ -79,7 +79,8 @@ def test_similar_pairs_of_the_stored_ratings(spark, data_dir):
 
 
 def test_similar_pairs_count_every_user_of_large_audiences(frame, monkeypatch):
-    monkeypatch.setattr("reelmine.operators.pairs.POPULAR_SUPPORT", 6_000)
+    monkeypatch.setattr("reelmine.operators.pairs.TILE_SIZE", 6_000)
+    monkeypatch.setattr("reelmine.operators.pairs.COUNTER_SIDE", 5)
     draw = np.random.default_rng(2)
     taste = draw.integers(0, 4, 40_000)
     chances = [np.where(taste == movie % 4, draw.uniform(0.2, 0.9), 0.02) for movie in range(16)]

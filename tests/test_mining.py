@@ -94,12 +94,12 @@ def test_the_chain_stops_at_a_failed_stage(tmp_path, output):
     "limits",
     [
         {},
-        {"pairs.POPULAR_SUPPORT": 30, "pairs.TILE_SIZE": 100},
-        {"pairs.POPULAR_SUPPORT": 0},
-        {"pairs.POPULAR_SUPPORT": 30, "pairs.MAX_LISTED_MOVIES": 3, "itemsets.MAX_BROADCAST_CANDIDATES": 3},
-        {"pairs.POPULAR_SUPPORT": 30, "pairs.MAX_LISTED_MOVIES": 3, "pairs.TILE_SIZE": 100},
+        {"pairs.COUNTER_SIDE": 1, "pairs.TILE_SIZE": 100, "growth.PROJECTION_BITS": 30},
+        {"pairs.TILE_SIZE": 20, "pairs.PARTS_PER_SUM": 3, "growth.PROJECTION_BITS": 0},
+        {"pairs.MAX_LISTED_MOVIES": 3, "growth.MAX_PLANNED_MOVIES": 3, "containment.MAX_BROADCAST_CANDIDATES": 3},
+        {"pairs.MAX_LISTED_MOVIES": 3, "pairs.COUNTER_SIDE": 4, "pairs.TILE_SIZE": 40, "growth.MAX_PLANNED_MOVIES": 3},
     ],
-    ids=["one tile", "many tiles", "only popular movies", "joins instead of broadcasts", "joins and many tiles"],
+    ids=["one tile", "many tiles", "one tile in many parts", "joins instead of broadcasts", "joins and many tiles"],
 )
 def test_every_way_of_counting_equals_brute_force(frame, monkeypatch, limits):
     for name, limit in limits.items():
@@ -165,6 +165,7 @@ def test_baskets_that_hold_the_whole_catalog_are_not_multiplied_out(spark):
 @pytest.mark.parametrize("min_support", [3, 150])
 def test_two_hundred_long_baskets_equal_a_dense_product(frame, monkeypatch, min_support):
     monkeypatch.setattr(pairs, "TILE_SIZE", 20_000)
+    monkeypatch.setattr(pairs, "COUNTER_SIDE", 16)
     held = np.random.default_rng(1).random((3_200, 400)) < np.repeat([0.85, 0.01], [200, 3_000])[:, None]
     baskets = frame([(np.flatnonzero(row).tolist(),) for row in held], BASKETS)
     found = rules.mine_pairs(baskets, min_support).pairs.toArrow()
@@ -175,10 +176,11 @@ def test_two_hundred_long_baskets_equal_a_dense_product(frame, monkeypatch, min_
 
 def test_the_shuffle_grows_only_with_the_square_root_of_the_tiles(frame, monkeypatch):
     baskets = frame([(list(range(start, start + 300)),) for start in range(100)], BASKETS)
+    monkeypatch.setattr(pairs, "COUNTER_SIDE", 1)
     for tile_size in (10_000, 1_000):
         monkeypatch.setattr(pairs, "TILE_SIZE", tile_size)
-        shares = pairs.tile_baskets(baskets, itemsets.movie_supports(baskets), 1).shares
-        tiles = shares.groupBy("row_block", "column_block").agg(F.sum(F.size("movie_ids")))
+        packets = pairs.tile_baskets(baskets, itemsets.movie_supports(baskets)).packets
+        tiles = packets.groupBy("tile").agg(F.sum(F.size("ranks")))
         received = [n_ids for *_, n_ids in tiles.collect()]
         assert sum(received) <= 30_000 * (2 * len(received)) ** 0.5
         assert np.mean(received) <= tile_size
