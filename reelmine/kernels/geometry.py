@@ -3,11 +3,18 @@
 Points are a matrix with one row per dimension and one column per point. Centroids have one row each.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
 # So many distances fit in a processor's cache, however many centroids there are.
 _DISTANCES_PER_STEP = 50_000
+# Grouping centroids pays once a group has about this many.
+_MIN_GROUP_SIZE = 16
+_MAX_GROUPS = 128
+# Bounds are widened by this share and this amount, which exceed all rounding and underflow in the distances.
+_RELATIVE_SLACK, _ABSOLUTE_SLACK = 1e-9, 1e-150
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -27,16 +34,62 @@ def distances(points: np.ndarray, centroids: np.ndarray, norm: int = 2) -> np.nd
     return total
 
 
-def nearest(
-    points: np.ndarray, centroids: np.ndarray, norm: int, preference: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centroid and its distance; ties go to the first one in ``preference``."""
-    preferred, choices, least = centroids[preference], [], []
-    for step in np.array_split(points, len(centroids) * points.shape[1] // _DISTANCES_PER_STEP + 1, axis=1):
-        table = distances(step, preferred, norm)
-        choices.append(np.argmax(table <= table.min(axis=0) + tolerance, axis=0))
-        least.append(table[choices[-1], np.arange(step.shape[1])])
-    return preference[np.concatenate(choices)], np.concatenate(least)
+class NearestSearch:
+    """Finds each point's nearest centroid and its distance; ties go to the first one in ``preference``.
+
+    Many centroids are divided into groups around *pivots*. A point first meets the pivots and the group of the nearest
+    one. By the triangle inequality it then skips every group that cannot hold a centroid as near as the best so far,
+    or within ``tolerance`` of it. So the result is exactly that of trying all centroids.
+    """
+
+    def __init__(self, centroids: np.ndarray, norm: int, preference: np.ndarray, tolerance: float) -> None:
+        self._centroids, self._norm, self._preference = centroids[preference], norm, preference
+        self._tolerance, self._groups = tolerance, [np.arange(len(centroids))]
+        n_groups = min(len(centroids) // _MIN_GROUP_SIZE, 2 * math.isqrt(len(centroids)), _MAX_GROUPS)
+        if n_groups > 1:
+            self._form_groups(n_groups)
+
+    def __call__(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n_steps = len(self._centroids) * points.shape[1] // (_DISTANCES_PER_STEP * len(self._groups)) + 1
+        choices, least = [], []
+        for step in np.array_split(points, n_steps, axis=1):
+            table = self._pruned(step) if len(self._groups) > 1 else distances(step, self._centroids, self._norm)
+            choices.append(np.argmax(table <= table.min(axis=0) + self._tolerance, axis=0))
+            least.append(table[choices[-1], np.arange(step.shape[1])])
+        return self._preference[np.concatenate(choices)], np.concatenate(least)
+
+    def _form_groups(self, n_groups: int) -> None:
+        """Draw pivots that lie apart, move each to the mean of its group, and give every centroid its nearest one."""
+        columns, random = np.ascontiguousarray(self._centroids.T), np.random.default_rng(0)
+        gaps, owners = np.full(len(self._centroids), np.inf), np.zeros(len(self._centroids), int)
+        for group in range(n_groups):
+            own = distances(columns, self._centroids[[np.argmax(gaps * random.random(len(gaps)))]], self._norm)[0]
+            owners[own < gaps], gaps = group, np.minimum(gaps, own)
+        pivots = np.array([self._centroids[owners == group].mean(axis=0) for group in np.unique(owners)])
+        table = distances(columns, pivots, self._norm)
+        used, owners = np.unique(table.argmin(axis=0), return_inverse=True)
+        self._pivots, self._groups = pivots[used], [np.flatnonzero(owners == group) for group in range(len(used))]
+        self._radii = np.array([self._metric(table[:, own].min(axis=0).max()) for own in self._groups])
+
+    def _pruned(self, points: np.ndarray) -> np.ndarray:
+        """Like :func:`distances`, but infinite where a centroid is certainly not the nearest."""
+        table = np.full((len(self._centroids), points.shape[1]), np.inf)
+
+        def fill(wanted: np.ndarray) -> None:
+            for members, columns in zip(self._groups, map(np.flatnonzero, wanted)):
+                table[np.ix_(members, columns)] = distances(points[:, columns], self._centroids[members], self._norm)
+
+        to_pivots = self._metric(np.minimum(distances(points, self._pivots, self._norm), np.finfo(float).max))
+        is_first = np.arange(len(self._groups))[:, None] == to_pivots.argmin(axis=0)
+        fill(is_first)
+        best = self._metric(table.min(axis=0) + self._tolerance)
+        # A centroid lies within its group's radius, and no nearer to the point's first pivot than to its own.
+        reach = best + np.minimum(self._radii[:, None], best + to_pivots.min(axis=0))
+        fill(~is_first & (to_pivots <= reach * (1 + _RELATIVE_SLACK) + _ABSOLUTE_SLACK))
+        return table
+
+    def _metric(self, distance: np.ndarray) -> np.ndarray:
+        return np.sqrt(distance) if self._norm == 2 else distance
 
 
 def sums_by_cluster(values: np.ndarray, cluster: np.ndarray, n_clusters: int) -> np.ndarray:

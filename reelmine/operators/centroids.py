@@ -6,7 +6,6 @@ checked, travel to every task, and what comes back is as small as they are.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmine.functions.vectors import is_finite_vector
-from reelmine.kernels.geometry import as_matrix, nearest
+from reelmine.kernels.geometry import NearestSearch, as_matrix
 
 # The most centroid coordinates that are sent to the tasks: 80 MB.
 MAX_COORDINATES = 10_000_000
@@ -72,8 +71,7 @@ class Centroids:
             preference = np.argsort(np.square(self.vectors).sum(axis=1), kind="stable")
         else:
             preference = np.arange(len(self))
-        tolerance = self.tie_tolerance or 0.0
-        return partial(nearest, centroids=self.vectors, norm=self.norm, preference=preference, tolerance=tolerance)
+        return NearestSearch(self.vectors, self.norm, preference, self.tie_tolerance or 0.0)
 
 
 def valid_points(points: DataFrame, dimensions: int) -> DataFrame:
