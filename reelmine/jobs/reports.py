@@ -13,25 +13,29 @@ from reelmine.operators import genres
 from reelmine.operators.baskets import baskets_from_counts
 from reelmine.operators.catalog import catalog_from_lines
 from reelmine.operators.preferences import with_line_means
-from reelmine.session import concurrently
+from reelmine.session import concurrently, in_background
 from reelmine.sources.files import Location
 from reelmine.sources.formats import parse_ratings, parse_scores
 from reelmine.sources.quarantine import Screened, quarantine, screen, screen_grouped
-from reelmine.sources.scratch import materialize, materialize_counted
-from reelmine.sources.textfiles import write_lines
+from reelmine.sources.scratch import cached, materialize, materialize_counted
+from reelmine.sources.textfiles import write_as_ordered, write_lines
 
 
 def build_baskets(rating_lines: DataFrame, output: Location) -> JobResult:
     """Write one ``user,movie,movie,...`` line per user, with ascending movies and repeats kept.
 
-    Only the movie field of a rating has to be sound.
+    Only the movie field of a rating has to be sound. After repeats are counted, one shuffle into ranges of users
+    serves both the grouping and the order of the lines.
     """
     output.require_absent()
     keys = {"user_id": F.col("user_id"), "movie_id": F.col("movie_id")}
     ratings = screen_grouped(parse_ratings(rating_lines, ["movie_id"]), keys, quarantine(output, "ratings"))
     counts = ratings.rows.withColumnRenamed("n_lines", "count")
-    baskets, n_baskets = materialize_counted(baskets_from_counts(counts, ["user_id"]))
-    write_lines(baskets, output, F.col("user_id"), [comma_joined(F.col("movie_ids"))])
+    ranged = baskets_from_counts(counts.repartitionByRange("user_id"), ["user_id"])
+    line = delimited_line(F.col("user_id"), comma_joined(F.col("movie_ids")))
+    with cached(ranged.sortWithinPartitions("user_id")) as ordered, in_background(output.spark) as start:
+        start(write_as_ordered, ordered, output, line)
+        baskets, n_baskets = materialize_counted(ordered)
     return JobResult(baskets, {**ratings.figures("ratings"), "baskets": n_baskets})
 
 

@@ -33,12 +33,17 @@ def write_lines(rows: DataFrame, folder: Location, key: Column, values: Sequence
     _write_sorted(rows, folder, line, [key.cast("string")])
 
 
-def _write_sorted(rows: DataFrame, folder: Location, line: Column, order: Sequence[Column]) -> None:
+def write_as_ordered(rows: DataFrame, folder: Location, line: Column) -> None:
+    """Like :func:`write_lines`, without a shuffle, for rows that are sorted within and across their partitions."""
     if folder.is_finished():
         raise FileExistsError(f"output folder already exists: {folder}")
+    rows.select(line).write.options(**_MARK_SUCCESS).mode("append").text(folder.path)
+
+
+def _write_sorted(rows: DataFrame, folder: Location, line: Column, order: Sequence[Column]) -> None:
     if estimated_bytes(rows) <= _SINGLE_FILE_BYTES:
         rows = rows.coalesce(1)
-    rows.orderBy(*order).select(line).write.options(**_MARK_SUCCESS).mode("append").text(folder.path)
+    write_as_ordered(rows.orderBy(*order), folder, line)
 
 
 def read_written(folder: Location) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from reelmine.jobs import reports
 from reelmine.operators.catalog import with_genres
 from reelmine.sources.tables import Table
 from tests.helpers import CATALOG, fingerprint, rows, run, text_file, written_lines
@@ -43,6 +44,14 @@ def test_build_baskets(ratings, output):
     assert rows(rejected.drop("file_name")) == [(1, "user,movie,rating,seconds", "bad_value")]
 
 
+def test_baskets_are_grouped_and_ordered_by_one_shuffle(lines, output, traffic):
+    ratings = lines(*(f"{user},{user % 7}" for user in range(500)))
+    _, moved = traffic(lambda: reports.build_baskets(ratings, output))
+    assert written_lines(output) == [f"{user},{int(user) % 7}" for user in sorted(map(str, range(500)))]
+    assert sum(name.startswith("part-") for name in output.names()) > 1
+    assert moved.rows_shuffled == 2 * 500
+
+
 def test_above_mean_counts_never_pool_a_users_lines(tmp_path, output):
     lines = ["u1,5,3,0,1", "u2,0,0", "u3,4,4,4", "u4", "u5,1,2", "u5,5,5", "u6,-3,2,4,", "u7,NaN,1,3"]
     scores = text_file(tmp_path / "scores.txt", *lines, "u8,0.7,0.7,0.7", "u9,five")
