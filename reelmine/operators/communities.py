@@ -2,10 +2,12 @@
 
 Nodes move to the neighbouring community that gains most, the communities then become the nodes of a smaller
 graph, and so on. Moves that are made at the same time can spoil each other, so only a random share of the nodes
-moves in a step. A step that does not raise the modularity is taken back, and the share is halved.
+moves in a step. A step that does not raise the modularity is taken back and halves the share, and one that keeps most
+of its promise doubles it. The most promising node always moves, so with a small share a step cannot fail.
 """
 
 import itertools
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,19 @@ from reelmine.operators.links import Links, per_target, reversed_edges
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import Checkpoints, materialize_counted
 
-_FIRST_MOVING_SHARE = 0.75
+_MAX_MOVING_SHARE = 0.75
+# Sums of modularity are exact to this many decimals, whatever their order.
+_DECIMALS = 12
+
+
+class _Appraisal(NamedTuple):
+    """The ``nodes`` with their best ``target``, and what all moves, and the best one, would gain if made alone."""
+
+    nodes: DataFrame
+    modularity: float
+    promise: float
+    best_promise: float
+    best_node: int
 
 
 def link_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -49,23 +63,25 @@ def _move_nodes(graph: DataFrame, total: int, tolerance: float) -> tuple[DataFra
     kept, spare = Checkpoints(graph.sparkSession), Checkpoints(graph.sparkSession)
     with Links(lookup_join(graph, degrees, "dst").unionByName(loops)) as links:
         alone = links.rows.where(F.col("weight") == 0).select("src", "degree", "dst")
-        state, first, promise = _appraise(links, alone.toDF("node", "degree", "community"), total, kept)
-        modularity, share = first, _FIRST_MOVING_SHARE
+        state = _appraise(links, alone.toDF("node", "degree", "community"), total, kept)
+        first, share = state.modularity, _MAX_MOVING_SHARE
         for step in itertools.count():
-            worthwhile = tolerance * max(modularity, tolerance)
-            if share * promise <= worthwhile:
-                return state.select("node", "community"), modularity - first > worthwhile
-            moves = F.xxhash64(F.lit(step), "node", "degree") / 2.0**64 + 0.5 < share
-            moved = state.withColumn("community", F.when(moves, F.col("target")).otherwise(F.col("community")))
-            trial = _appraise(links, moved, total, spare)
-            if trial[1] > modularity:
-                (state, modularity, promise), kept, spare = trial, spare, kept
-            else:
+            worthwhile = max(tolerance * state.modularity, 2 * 10.0**-_DECIMALS)
+            if max(share * state.promise, state.best_promise) <= worthwhile:
+                return state.nodes.select("node", "community"), state.modularity - first > worthwhile
+            is_drawn = F.xxhash64(F.lit(step), "node", "degree") / 2.0**64 + 0.5 < share
+            moved = F.when(is_drawn | (F.col("node") == state.best_node), F.col("target")).otherwise(F.col("community"))
+            trial = _appraise(links, state.nodes.withColumn("community", moved), total, spare)
+            gain = trial.modularity - state.modularity
+            if gain <= 0:
                 share /= 2
+                continue
+            if gain > share * state.promise / 2:
+                share = min(2 * share, _MAX_MOVING_SHARE)
+            state, kept, spare = trial, spare, kept
 
 
-def _appraise(links: Links, members: DataFrame, total: int, checkpoints: Checkpoints) -> tuple[DataFrame, float, float]:
-    """Add each node's best ``target``. Also return the modularity, and what all moves would gain if made alone."""
+def _appraise(links: Links, members: DataFrame, total: int, checkpoints: Checkpoints) -> _Appraisal:
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
     carried = links.carry(lookup_join(members.select("node", "community"), volumes, "community"))
     is_loop, is_own, degree, volume = F.col("src") == F.col("dst"), F.col("is_own"), F.col("degree"), F.col("volume")
@@ -83,5 +99,11 @@ def _appraise(links: Links, members: DataFrame, total: int, checkpoints: Checkpo
         promise=2 * (F.max(pull) - F.max(F.when(is_own, pull))) / total,
         modularity=F.max(F.when(is_own, F.col("weight") - degree * volume / total)) / total,
     )
-    saved, sums = checkpoints.save_measured(appraised, modularity=F.sum("modularity"), promise=F.sum("promise"))
-    return saved, round(sums["modularity"], 12), sums["promise"]
+    saved, sums = checkpoints.save_measured(
+        appraised,
+        modularity=F.round(F.sum("modularity"), _DECIMALS),
+        promise=F.sum("promise"),
+        best_promise=F.max("promise"),
+        best_node=F.max_by("node", F.struct("promise", -degree, "node")),
+    )
+    return _Appraisal(saved, **sums)

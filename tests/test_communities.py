@@ -3,6 +3,8 @@
 import itertools
 from collections import Counter, defaultdict
 
+import pytest
+
 from reelmine.operators.communities import link_communities
 from reelmine.plans.data import DataFolder
 from reelmine.plans.learning import learn_link_communities
@@ -55,3 +57,15 @@ def test_modularity_is_close_to_that_of_the_sequential_method(spark, data_root):
     links = Counter({ends for src, dst in edges if src != dst for ends in ((src, dst), (dst, src))})
     community = dict(learn_link_communities(spark, data_root / "sf0.01").select("node", "community").collect())
     assert modularity(merged(links, community)) >= 0.9 * modularity(sequential_louvain(links))
+
+
+@pytest.mark.parametrize(
+    "edges",
+    [[(0, leaf) for leaf in range(1, 2_001)], [*itertools.product((0, 1), range(2, 1_502)), (-1, -2)]],
+    ids=["a star", "two hubs with the same leaves"],
+)
+def test_a_best_modularity_near_zero_is_still_reached(spark, frame, tmp_path, edges):
+    frame(edges, EDGES).write.parquet(str(tmp_path / "edges.parquet"))
+    links = Counter(ends for edge in edges for ends in (edge, edge[::-1]))
+    community = dict(learn_link_communities(spark, tmp_path).select("node", "community").collect())
+    assert modularity(merged(links, community)) >= 0.9 * modularity(sequential_louvain(links))
