@@ -1,5 +1,6 @@
 """Link ranking from text to text, and preparing a graph for it."""
 
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from reelmine.jobs.inputs import screened_graph
 from reelmine.jobs.result import JobResult
 from reelmine.operators.connectivity import dead_end_layers, without_dead_ends
+from reelmine.operators.links import layout_notes
 from reelmine.operators.pagerank import ITERATIONS_PER_CHECKPOINT, RankGraph
 from reelmine.session import in_background
 from reelmine.sources.files import Location
@@ -44,16 +46,38 @@ def save_ranks(graph: RankGraph, output: Location, iterations: int) -> None:
                     write.result()
 
 
+def keep_ranks(read_graph: Callable[[], JobResult], output: Location, damping: float, iterations: int) -> JobResult:
+    """Start or resume :func:`save_ranks` for the graph that ``read_graph`` gives, with the figures of its input.
+
+    The first run also keeps the graph's layout as a bucketed table. A later one goes on from that, and so does not
+    read, parse or shuffle the edges again.
+    """
+    layout = output / "_layout"
+    figures = layout_notes(layout)
+    if figures is None:
+        edges = read_graph()
+        figures, n_saved = edges.figures, edges.figures.get("edges_accepted")
+        with RankGraph(edges.rows, damping, n_saved) as graph, in_background(output.spark) as start:
+            start(lambda: graph.save(layout, **figures))
+            save_ranks(graph, output, iterations)
+    else:
+        with RankGraph(layout, damping) as graph:
+            save_ranks(graph, output, iterations)
+    return JobResult(read_ranks(output / iterations), figures)
+
+
 def pagerank(
     edge_lines: DataFrame, output: Location, damping: float, iterations: int, resume: bool = False
 ) -> JobResult:
     """Write ``node,degree`` lines to ``output/0`` and ``node,rank`` lines to one folder per iteration."""
     if not resume:
         output.require_absent()
-    edges = screened_graph(edge_lines, output)
-    with RankGraph(edges.rows, damping, n_saved=edges.n_accepted) as graph:
-        save_ranks(graph, output, iterations)
-    return JobResult(read_ranks(output / iterations), edges.figures("edges"))
+
+    def read_graph() -> JobResult:
+        edges = screened_graph(edge_lines, output)
+        return JobResult(edges.rows, edges.figures("edges"))
+
+    return keep_ranks(read_graph, output, damping, iterations)
 
 
 def remove_dead_ends(edges: DataFrame, output: Location) -> JobResult:

@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.links import Links, nodes, reversed_edges
-from reelmine.operators.skew import lookup_join
+from reelmine.operators.ranking import top_per_group
+from reelmine.operators.skew import Salting, lookup_join
 from reelmine.sources.scratch import Checkpoints, materialize, new_folder, save_measured
 
 _HOPS_PER_CHECKPOINT = 5
 _HOPS_PER_SEARCH = 25
 _STEPS_PER_MERGE = 5
 _WORTHWHILE_TRIM = 0.8
+# Dead ends that outlast so many steps are deep, and nodes with up to so many targets are bypassed in them.
+_SHALLOW_STEPS = 4
+_FEW_TARGETS = 8
 # Lengths keep doubling along a cycle, where they mean nothing. This bound keeps them from overflowing.
 _ENDLESS = 1 << 32
 
@@ -213,12 +217,13 @@ def dead_end_layers(edges: DataFrame) -> DataFrame:
     * One that is known to reach a cycle leaves, and so in the next step do those that point to it.
     * One with a single target is bypassed, which halves every chain.
 
-    So the cyclic core of a graph is gone after a few steps, however deep its dead ends are.
+    So the cyclic core of a graph is gone after a few steps, however deep its dead ends are. In what is left, nodes with
+    a few targets are bypassed too, which halves ladders, for as long as that has not doubled the rows of the graph.
     """
     spark, src, dst, length = edges.sparkSession, F.col("src"), F.col("dst"), F.col("length")
     paths = edges.select(src, dst).unionByName(edges.select(dst.alias("src")), allowMissingColumns=True).distinct()
     checkpoints, outcomes = Checkpoints(spark), new_folder(spark)
-    paths = checkpoints.save(paths.withColumn("length", F.lit(1).cast("bigint")))
+    paths, n_first = checkpoints.save_counted(paths.withColumn("length", F.lit(1).cast("bigint")))
 
     is_cyclic, is_layered = F.col("is_cyclic"), F.col("next").isNull()
     for step in itertools.count(1):
@@ -237,7 +242,12 @@ def dead_end_layers(edges: DataFrame) -> DataFrame:
             layered = spark.read.schema(known.schema).option("recursiveFileLookup", True).parquet(outcomes.path)
             return layered.where(is_layered).select("node", F.col("layer").cast("int"))
 
-        paths = checkpoints.save(_shortened(paths, known.withColumn("is_leaving", is_layered | is_cyclic)))
+        known = known.withColumn("is_leaving", is_layered | is_cyclic)
+        paths, n_paths = checkpoints.save_counted(_shortened(paths, known))
+        if step > _SHALLOW_STEPS and 0 < n_paths <= 2 * n_first:
+            salting = Salting.for_facts(paths, "dst", n_paths)
+            direct = checkpoints.save(_without_shortcuts(paths, salting))
+            paths = checkpoints.save(_two_hops(direct, salting).groupBy(src, dst).agg(F.max(length).alias("length")))
         if step > 1 and step.bit_count() == 1:
             random_target = F.min_by(dst, F.xxhash64(F.lit(step), src, dst)).alias("dst")
             cyclic = _endless_walkers(paths.where(dst.isNotNull()).groupBy(src).agg(random_target))
@@ -262,6 +272,34 @@ def _shortened(paths: DataFrame, known: DataFrame) -> DataFrame:
     return lookup_join(led, leaving, "dst", "left", probe=paths).groupBy(src, target).agg(longest)
 
 
+def _two_hops(paths: DataFrame, salting: Salting) -> DataFrame:
+    """``(src, via, dst, length)``: a row whose target has few targets goes on along each of that one's rows.
+
+    Any other stays as it is, with a null ``via``.
+    """
+    src, dst, length = F.col("src"), F.col("dst"), F.col("length")
+    listed = top_per_group(paths, ["src"], ["dst"], _FEW_TARGETS + 2).groupBy(src)
+    is_few = (F.count(dst) <= _FEW_TARGETS) & ~F.bool_or(src.eqNullSafe(dst))
+    onward = listed.agg(F.when(is_few, F.collect_list(F.struct(dst, length)))).toDF("dst", "onward")
+
+    def continued(row: Column) -> Column:
+        return row.withField("length", F.least(length + row["length"], F.lit(_ENDLESS)))
+
+    via = F.when(F.col("onward").isNotNull(), dst).alias("via")
+    rows = F.coalesce(F.transform("onward", continued), F.array(F.struct(dst, length))).alias("rows")
+    met = lookup_join(paths, onward, "dst", "left", salting).select(src, via, rows)
+    return met.select(src, "via", F.inline("rows"))
+
+
+def _without_shortcuts(paths: DataFrame, salting: Salting) -> DataFrame:
+    """Drop the rows that are no longer than a detour. Its first row must stay, or a cycle could drop them all."""
+    direct = paths.where(F.col("src") != F.col("dst")).withColumnRenamed("length", "direct_length")
+    beside = _two_hops(paths, salting).where(F.col("via").isNotNull()).join(direct, ["src", "dst"])
+    detours = beside.where(F.col("length") >= F.col("direct_length")).select("src", "via", "dst")
+    lasting = detours.join(detours.select("src", F.col("dst").alias("via")), ["src", "via"], "left_anti")
+    return paths.join(lasting, ["src", "dst"], "left_anti")
+
+
 def _endless_walkers(steps: DataFrame) -> DataFrame:
     """Each ``src`` whose walk never ends, in a graph where no node has more than one edge.
 

@@ -2,13 +2,15 @@
 
 import math
 from types import TracebackType
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.skew import Salting, lookup_join
-from reelmine.session import derived_session, in_session
+from reelmine.session import derived_session, in_session, shuffle_partitions
+from reelmine.sources.buckets import BUCKET_SETTINGS, bucket_record, read_bucketed, write_bucketed
+from reelmine.sources.files import Location
 from reelmine.sources.scratch import Checkpoints
 
 _MIN_LINKS_PER_PARTITION = 50_000
@@ -21,6 +23,7 @@ _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     # All hops run the same generated code. Without a stage number in its name it is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
+    **BUCKET_SETTINGS,
 }
 
 
@@ -128,9 +131,34 @@ class Links:
 class Transitions(Links):
     """The layout of a graph ``(src, dst, n_edges)`` with the ``weight`` of :func:`transition_weights`.
 
-    Its ``out_degrees`` are computed once and kept beside it.
+    Its ``out_degrees`` are computed once and kept beside it. In place of a graph it takes the folder of a layout that
+    was saved, and then neither weighs nor shuffles the links again.
     """
 
+    def __init__(self, graph: DataFrame | Location, n_saved: int | None = None) -> None:
+        if isinstance(graph, Location):
+            self._reopen(graph)
+        else:
+            super().__init__(graph, n_saved)
+
+    def save(self, folder: Location, **notes: Any) -> None:
+        """Write the partitions as they lie to a bucketed table, with ``notes`` for :func:`layout_notes`."""
+        folder.set_aside()
+        self.out_degrees.write.parquet((folder / "out_degrees").path)
+        hot_keys = [] if self._salting.hot_keys is None else self._salting.hot_keys.collect()
+        n_buckets = shuffle_partitions(self.rows.sparkSession)
+        write_bucketed(self.rows, folder / "links", self._salting.join_keys, n_buckets, hot_keys=hot_keys, notes=notes)
+
+    def _reopen(self, folder: Location) -> None:
+        record = bucket_record(folder / "links")
+        session = derived_session(folder.spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": record["n_buckets"]})
+        self._checkpoints, self._n_links = Checkpoints(session), None
+        self._table = read_bucketed(session, folder / "links")
+        hot_keys = session.createDataFrame(record["hot_keys"], "_hot_key bigint, _n_salts int")
+        self._salting = Salting("src", hot_keys if record["hot_keys"] else None)
+        self.rows = self._table.sortWithinPartitions(*record["keys"]).persist()
+        self.out_degrees = session.read.parquet((folder / "out_degrees").path).persist()
+
     def _complete(self, partitioned: DataFrame) -> DataFrame:
         self.out_degrees = out_degrees(self._table).persist()
         return _with_weight(self._join_by_source(partitioned, self.out_degrees, "inner")).drop("n_edges", "out_degree")
@@ -138,3 +166,9 @@ class Transitions(Links):
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
         super().__exit__(kind, error, trace)
         self.out_degrees.unpersist()
+
+
+def layout_notes(folder: Location) -> dict[str, Any] | None:
+    """The notes of the layout that :meth:`Transitions.save` wrote to a folder, or None if none was finished there."""
+    record = bucket_record(folder / "links")
+    return record and record["notes"]

@@ -16,11 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.links import Links, Transitions, count_edges, nodes, per_target
-from reelmine.sources.scratch import Checkpoints, materialize
+from reelmine.sources.files import Location
+from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
 ITERATIONS_PER_CHECKPOINT = 5
+# The number of iterations in the test for resting is rounded up to a multiple of this, so that the test seldom changes.
+_HORIZON = 64
+# A node rests only well below the residual that ends the iterations, so that waking it does not put off the end.
+_RESTING_SHARE = 0.25
 
 
 def _check_damping(damping: float) -> None:
@@ -40,10 +45,10 @@ def _inflow(value: Column | float) -> Column:
 class RankGraph(Transitions):
     """A graph prepared for basic PageRank iterations."""
 
-    def __init__(self, graph: DataFrame, damping: float, n_saved: int | None = None) -> None:
+    def __init__(self, graph: DataFrame | Location, damping: float, n_saved: int | None = None) -> None:
         _check_damping(damping)
         super().__init__(graph, n_saved)
-        self._spark = graph.sparkSession
+        self._spark = graph.spark if isinstance(graph, Location) else graph.sparkSession
         self.damping = damping
         self.start_rank = 1 / max(1, self.out_degrees.count())
         self.base_rank = (1 - damping) * self.start_rank
@@ -115,7 +120,7 @@ def rank_changes(graph: DataFrame, damping: float, iterations: int) -> DataFrame
 
 
 class ConvergedRanks(NamedTuple):
-    """Ranks of all nodes, the iterations they took, and the total change made by the last one."""
+    """Ranks of all nodes, the iterations they took, and the total change made since the checkpoint before the last."""
 
     ranks: DataFrame
     iterations: int
@@ -125,33 +130,53 @@ class ConvergedRanks(NamedTuple):
 def converged_ranks(graph: DataFrame, damping: float, tolerance: float) -> ConvergedRanks:
     """The stationary ranks, which sum to 1, each within a relative error of ``tolerance``.
 
-    Spreading the rank of dead ends evenly only rescales the solution, so it is left to leak and the
-    result is normalised once. After t iterations a node's mass counts the walks of up to t links that
-    end in it. All longer walks together add at most a share g * (t + 1) to any node if the last
-    iteration added at most a share g, and at most a share h if it added at most h walks. The smaller of
-    the two bounds is the test for stopping.
+    Spreading the rank of dead ends evenly only rescales the solution, so it is left to leak and the result is
+    normalised once. Every node starts with a ``mass`` of 1, and the part that it has not passed on is its
+    ``residual``. Only nodes with a notable residual pass it on, so late iterations carry few links (McSherry, 2005).
+
+    If after t iterations no residual exceeds e + e * mass / (t + 1), all residuals together would add at most a share
+    2e to any node. That is the test for stopping.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("convergence needs a damping from 0 to below 1 and a positive tolerance")
-    checkpoints = Checkpoints(graph.sparkSession)
-    mass = 1 + damping * _inflow(F.coalesce("mass", F.lit(1.0)))
-    gain = damping * _inflow(F.coalesce("gain", F.lit(0.0)))
-    with Transitions(graph) as links:
-        state = per_target(links.rows, mass=1 + damping * _inflow(1.0), gain=damping * _inflow(1.0))
-        for iteration in itertools.count(2):
-            state = per_target(links.carry(state, "left"), mass=mass, gain=gain)
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                bound = F.least(F.max(F.col("gain") / F.col("mass")) * (iteration + 1), F.max("gain"))
-                state, last = checkpoints.save_measured(state, missing=bound, gain=F.sum("gain"))
-                if (last["missing"] or 0.0) <= tolerance / (1 + tolerance):
-                    break
-        masses = nodes(links.rows).join(state.select("node", "mass"), "node", "left").fillna(1.0, ["mass"])
-        masses, totals = checkpoints.save_measured(masses, mass=F.sum("mass"))
-
-    total = totals["mass"] or 1.0
-    last_change = (last["gain"] or 0.0) / total
-    log.info("ranks converged after %d iterations; the last changed them by %g", iteration, last_change)
-    return ConvergedRanks(masses.select("node", (F.col("mass") / total).alias("rank")), iteration, last_change)
+    checkpoints, changes = Checkpoints(graph.sparkSession), Checkpoints(graph.sparkSession)
+    graph, n_links = materialize_counted(graph.select("src", "dst", "n_edges"))
+    state, n_nodes = materialize_counted(nodes(graph).withColumns({"mass": F.lit(1.0), "residual": F.lit(1.0)}))
+    allowed, total = tolerance / (1 + tolerance) / 2, n_nodes or 1.0
+    # A loop without a weight hands each node its own state.
+    with Transitions(graph.union(state.select("node", "node", F.lit(None))), n_links + n_nodes) as links:
+        for iteration in itertools.count(ITERATIONS_PER_CHECKPOINT, ITERATIONS_PER_CHECKPOINT):
+            excess = F.col("residual") / (1 + F.col("mass") / (_HORIZON * (iteration // _HORIZON + 1)))
+            moves = excess > _RESTING_SHARE * allowed
+            stirred = changes.save(_pass_residuals(links, state.where(moves), moves, damping))
+            state, last = checkpoints.save_measured(
+                _settled(state, stirred, moves), excess=F.max(excess), mass=F.sum("mass")
+            )
+            before, total = total, last["mass"] or 1.0
+            if (last["excess"] or 0.0) <= allowed:
+                break
+
+    last_change = 1 - before / total
+    log.info("ranks converged after %d iterations; the last few changed them by %g", iteration, last_change)
+    return ConvergedRanks(state.select("node", (F.col("mass") / total).alias("rank")), iteration, last_change)
+
+
+def _pass_residuals(links: Transitions, stirred: DataFrame, moves: Column, damping: float) -> DataFrame:
+    """The iterations between two checkpoints, over some nodes and those that they come to reach."""
+    is_own, gain = F.col("weight").isNull(), damping * F.col("weight") * F.col("residual")
+    mass = F.sum(F.when(is_own, F.col("mass")).otherwise(gain))
+    residual = F.sum(F.when(~is_own, gain).when(moves, 0.0).otherwise(F.col("residual")))
+    for _ in range(ITERATIONS_PER_CHECKPOINT):
+        stirred = per_target(links.carry(stirred).where(is_own | moves), mass=mass, residual=residual)
+    return stirred
+
+
+def _settled(state: DataFrame, stirred: DataFrame, moves: Column) -> DataFrame:
+    """The state after some iterations. A moving node took its values along; a resting one adds what reached it."""
+    new = F.col("new")
+    joined = state.join(stirred.select("node", F.struct("mass", "residual").alias("new")), "node", "left")
+    sums = {name: F.when(moves, 0.0).otherwise(F.col(name)) + F.zeroifnull(new[name]) for name in ("mass", "residual")}
+    return joined.withColumns(sums).drop("new")
 
 
 def top_ranked(ranks: DataFrame, n: int) -> DataFrame:

@@ -9,9 +9,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from reelmine.jobs.ranking import remove_dead_ends, save_ranks
+from reelmine.jobs.ranking import keep_ranks, remove_dead_ends, save_ranks
+from reelmine.jobs.result import JobResult
 from reelmine.operators import connectivity, pagerank
 from reelmine.operators.links import Links, count_edges
+from reelmine.operators.skew import Salting
 from reelmine.sources.tables import Table
 from tests.helpers import EDGES, fingerprint, physical_plan, rows, run, text_file, written_lines
 
@@ -133,6 +135,30 @@ def test_a_split_hub_gives_the_same_ranks(frame):
     assert ranks == pytest.approx(dict(zip(nodes[linked].tolist(), expected[linked])))
 
 
+@pytest.mark.parametrize("has_hub", [False, True])
+def test_a_resumed_ranking_neither_reads_nor_shuffles_the_edges(request, frame, output, has_hub):
+    if has_hub:
+        request.getfixturevalue("hot_keys")
+    edges = JobResult(count_edges(frame([*varied_graph(), *((0, node) for node in range(900))], EDGES)), {"lines": 7})
+    keep_ranks(lambda: edges, output, 0.8, iterations=1)
+    resumed = keep_ranks(pytest.fail, output, 0.8, iterations=3)
+    assert dict(resumed.rows.collect()) == pytest.approx(dict(pagerank.pagerank(edges.rows, 0.8, 3).collect()))
+    assert resumed.figures == edges.figures
+    with pagerank.RankGraph(output / "_layout", 0.8) as graph:
+        assert "Exchange" not in physical_plan(graph.rows)
+        assert outside_cache(physical_plan(graph.step(resumed.rows))).count("Exchange hash") == 2
+        assert ("_salt" in graph.rows.columns) == has_hub
+
+
+def test_late_iterations_carry_only_the_links_of_nodes_that_still_move(frame, traffic):
+    leaky = [(node, 1_000 + (7 * node + step) % 3_000) for node in range(1_000) for step in range(3)]
+    edges = [*leaky, (0, -1), (-1, -2), (-2, -1)]
+    result, moved = traffic(lambda: pagerank.converged_ranks(count_edges(frame(edges, EDGES)), 0.8, tolerance=0.01))
+    assert dict(result.ranks.collect()) == pytest.approx(stationary_ranks(edges, 0.8), rel=0.01)
+    assert result.iterations > 20
+    assert moved.rows_shuffled < 0.75 * result.iterations * len(edges)
+
+
 def test_converged_ranks_are_within_their_tolerance(frame):
     result = pagerank.converged_ranks(count_edges(frame(varied_graph(), EDGES)), 0.8, tolerance=0.001)
     ranks = dict(result.ranks.collect())
@@ -180,20 +206,38 @@ def test_a_long_chain_that_feeds_a_long_cycle_takes_few_hops(frame, monkeypatch)
     assert rows(connectivity.strong_components(frame(edges, EDGES))) == expected
 
 
-@pytest.mark.parametrize("graph", [varied_graph, branching_dead_ends])
-def test_dead_end_layers_equal_peeling_them_one_by_one(frame, output, graph):
-    remaining, layers = graph(), {}
-    nodes = {node for edge in remaining for node in edge}
+def peeled(edges):
+    """The layers, and the edges that remain."""
+    nodes, layers = {node for edge in edges for node in edge}, {}
     for layer in itertools.count(1):
-        dead_ends = nodes - layers.keys() - {src for src, _ in remaining}
+        dead_ends = nodes - layers.keys() - {src for src, _ in edges}
         if not dead_ends:
-            break
+            return layers, edges
         layers.update(dict.fromkeys(dead_ends, layer))
-        remaining = [edge for edge in remaining if edge[1] not in dead_ends]
+        edges = [edge for edge in edges if edge[1] not in dead_ends]
+
+
+@pytest.mark.parametrize("graph", [varied_graph, branching_dead_ends])
+def test_dead_end_layers_equal_peeling_them_one_by_one(frame, output, graph):
+    layers, remaining = peeled(graph())
     assert dict(remove_dead_ends(frame(graph(), EDGES), output).rows.collect()) == layers
     assert rows(Table(output).read()) == sorted(remaining)
 
 
+def test_ladders_of_two_thousand_nodes_take_under_a_hundred_writes(frame, on_write):
+    skipping = [(node, node + step) for node in range(2_000) for step in (1, 2)]
+    railed = [(node, node + step) for node in range(3_000, 5_000) for step in (1, 2) if step == 2 or node % 2]
+    edges, writes = [*skipping, *railed, (-1, -2), (-1, -3), (-2, -3), (-3, -2), (-3, 0)], on_write(lambda table: 1)
+    assert dict(connectivity.dead_end_layers(frame(edges, EDGES)).collect()) == peeled(edges)[0]
+    assert len(writes) < 100
+
+
+def test_two_ways_into_a_cycle_are_not_both_dropped_as_shortcuts(frame):
+    paths = [(1, 2, 1), (1, 3, 1), (2, 3, 1), (3, 2, 1), (7, 8, 1), (8, 9, 1)]
+    table = frame([*paths, (7, 9, 2)], f"{EDGES}, length bigint")
+    assert rows(connectivity._without_shortcuts(table, Salting("dst", None))) == paths
+
+
 def test_a_deep_ladder_does_not_have_the_cyclic_core_rewritten_for_every_layer(frame, on_write):
     draw = random.Random(7)
     core = [(node, draw.randrange(100, 2_100)) for node in range(100, 2_100) for _ in range(5)]
