@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.jobs import merging, ranking
-from reelmine.operators import connectivity, links
+from reelmine.jobs.result import JobResult
+from reelmine.operators import connectivity, links, paths, triangles
 from reelmine.operators import pagerank as ranks
 from reelmine.operators.catalog import with_titles
 from reelmine.operators.ratings import next_movie_edges
@@ -26,8 +27,7 @@ def resume_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ranks of a run on the stored edges that stops after three iterations and goes on to six."""
     output = new_folder(spark)
     for iterations in (3, 6):
-        with ranks.RankGraph(DataFolder(spark, data_dir).graph(), DAMPING) as graph:
-            ranking.save_ranks(graph, output, iterations)
+        ranking.keep_ranks(lambda: JobResult(DataFolder(spark, data_dir).graph(), {}), output, DAMPING, iterations)
     return ranks.numbered_history([read_ranks(folder) for folder in finished_steps(output, iterations)])
 
 
@@ -96,3 +96,14 @@ def dead_end_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of mutually linked nodes, with those marked that have no way out and hoard rank."""
     return connectivity.rank_traps(DataFolder(spark, data_dir).edges())
+
+
+def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triangles through every node and how densely its neighbours link, which tells link farms from mere hubs."""
+    return triangles.link_triangles(DataFolder(spark, data_dir).edges())
+
+
+def shortest_link_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many links, and which, lead to every node from each of the ten nodes with the most distinct sources."""
+    graph = materialize(DataFolder(spark, data_dir).graph())
+    return paths.shortest_paths(graph, ranks.most_linked_nodes(graph, 10))

@@ -139,3 +139,33 @@ spread(node, component) AS (
 SELECT *, count(*) OVER (PARTITION BY component) AS n_nodes
 FROM (SELECT node, min(component) AS component FROM spread GROUP BY node)""",
 )
+
+LINK_TRIANGLES = query(
+    STORED_EDGES,
+    """
+links AS MATERIALIZED (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM stored_edges WHERE a < b),
+degrees AS (SELECT node, count(*) AS degree FROM (SELECT unnest([a, b]) AS node FROM links) GROUP BY node),
+corners AS (
+    SELECT unnest([x.a, x.b, y.b]) AS node
+    FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = x.a AND z.b = y.b),
+counts AS (SELECT node, count(*) AS n FROM corners GROUP BY node)""",
+    """
+SELECT node, coalesce(degree, 0) AS degree, coalesce(n, 0) AS n_triangles,
+       coalesce(n / (degree * (degree - 1) / 2), 0) AS clustering_coefficient
+FROM nodes LEFT JOIN degrees USING (node) LEFT JOIN counts USING (node)""",
+)
+
+SHORTEST_LINK_PATHS = query(
+    STORED_EDGES,
+    """
+origins AS (
+    SELECT node FROM nodes LEFT JOIN stored_edges ON dst = node
+    GROUP BY node ORDER BY count(DISTINCT src) DESC, node LIMIT 10),
+reached(origin, node, hops, previous_node) USING KEY (origin, node) AS (
+    SELECT node, node, 0, NULL::BIGINT FROM origins
+    UNION ALL
+    SELECT r.origin, dst, min(r.hops) + 1, min(src) FROM reached r JOIN stored_edges ON src = r.node
+    ANTI JOIN recurring.reached known ON known.origin = r.origin AND known.node = dst
+    GROUP BY r.origin, dst)""",
+    "SELECT * FROM reached",
+)

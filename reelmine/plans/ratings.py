@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs import loading, reports
-from reelmine.operators import cohorts, genres, preferences, similarity
+from reelmine.operators import cohorts, genres, history, preferences, similarity
 from reelmine.operators.ratings import heavy_movies
 from reelmine.plans.data import DataFolder, reported, with_movies_as_text
 from reelmine.sources.scratch import new_folder
@@ -112,3 +112,8 @@ def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that each draw a thousandth of all rating rows, with estimated counts."""
     return heavy_movies(DataFolder(spark, data_dir).table("ratings"), one_in=1_000)
+
+
+def ratings_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating beside its user's and its movie's mean up to that moment, without hindsight."""
+    return history.with_history(DataFolder(spark, data_dir).ratings())

@@ -168,3 +168,15 @@ SELECT movie_id, row_number() OVER (
        other_movie_id, n_common, similarity
 FROM pairs QUALIFY place <= 10""",
 )
+
+RATINGS_AGAINST_HISTORY = query(
+    VALID_RATINGS,
+    """
+SELECT user_id, movie_id, rating, ts,
+       count(given) OVER of_user AS user_count, avg(given) OVER of_user AS user_mean,
+       count(given) OVER of_movie AS movie_count, avg(given) OVER of_movie AS movie_mean,
+       coalesce(rating - user_mean > 1e-9, false) AS is_above
+FROM (SELECT *, CASE WHEN rating > 0 THEN rating END AS given FROM valid_ratings)
+WINDOW of_user AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       of_movie AS (PARTITION BY movie_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
+)
