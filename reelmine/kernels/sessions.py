@@ -33,11 +33,11 @@ def update_sessions(
     entries = _merged(np.vstack(parts), max_gap)
     state.update((entries[:, :_NEW].tobytes(),))
 
-    changed = entries[np.isin(entries[:, _FIRST], entries[entries[:, _NEW] > 0, _FIRST], kind="sort")]
-    sessions = (changed[run] for run in runs(changed[:, _FIRST]))
-    written = [(*key, own[0, _FIRST], own[0, _LAST], np.repeat(own[:, _MOVIE], own[:, _COUNT])) for own in sessions]
-    absorbed = [(*key, first, first, None) for first in np.setdiff1d(stored[:, _FIRST], entries[:, _FIRST])]
-    yield pd.DataFrame(written + absorbed, columns=["user_id", "first_ts", "last_ts", "movie_ids"])
+    sessions = {entries[run.start, _FIRST]: entries[run] for run in runs(entries[:, _FIRST])}
+    changes = [(*key, first, first, None) for first in set(stored[:, _FIRST].tolist()).difference(sessions)]
+    for own in (sessions[first] for first in set(entries[entries[:, _NEW] > 0, _FIRST].tolist())):
+        changes.append((*key, *own[0, :_MOVIE].tolist(), np.repeat(own[:, _MOVIE], own[:, _COUNT])))
+    yield pd.DataFrame(np.array(changes, object), dtype=object)
 
 
 def _merged(entries: np.ndarray, max_gap: int) -> np.ndarray:

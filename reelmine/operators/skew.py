@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from reelmine.session import fits_broadcast, shuffle_partitions
 # A key with no more rows than this is never split, and a larger one is split into parts of about this size.
 HOT_KEY_ROWS = 250_000
 
+_WORKING_COLUMNS = ("_hot_key", "_n_salts", "_salt")
+
 
 @dataclass(frozen=True)
 class Salting:
@@ -83,4 +86,6 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), key, how)
     salting = probe if isinstance(probe, Salting) else Salting.for_facts(facts if probe is None else probe, key)
     copies = salting.replicate(lookup).hint(strategy) if strategy else salting.replicate(lookup)
-    return salting.scatter(facts).join(copies, salting.join_keys, how).drop("_salt")
+    aside = {name: uuid.uuid4().hex for name in facts.columns if name.lower() in _WORKING_COLUMNS}
+    joined = salting.scatter(facts.withColumnsRenamed(aside)).join(copies, salting.join_keys, how).drop("_salt")
+    return joined.withColumnsRenamed({hidden: name for name, hidden in aside.items()})

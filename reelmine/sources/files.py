@@ -79,12 +79,17 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft._rename(self)
+        draft.rename(self)
 
     def set_aside(self) -> None:
         """Free this path of what a stopped run left there. The remains are kept under a hidden name."""
         if self.exists():
-            self._rename(self._hidden_sibling("abandoned"))
+            self.rename(self._hidden_sibling("abandoned"))
+
+    def rename(self, target: "Location") -> None:
+        """Give this file or folder a path that is not in use."""
+        if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot rename {self} to {target}")
 
     def remove(self) -> None:
         """Delete this folder. Only for folders that the caller made itself in the same run."""
@@ -92,7 +97,3 @@ class Location:
 
     def _hidden_sibling(self, kind: str) -> "Location":
         return self.parent / f"_{kind}-{uuid.uuid4().hex}"
-
-    def _rename(self, target: "Location") -> None:
-        if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"cannot rename {self} to {target}")

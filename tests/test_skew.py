@@ -19,9 +19,9 @@ def facts(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(frame, facts, how):
     lookup = frame([(1, "hot"), (960, "cold"), (5_000, "unused")], "key bigint, name string")
-    joined = lookup_join(facts, lookup, "key", how)
-    assert "_salt" in physical_plan(joined)
-    assert rows(joined) == rows(facts.join(lookup, "key", how))
+    assert "_salt" in physical_plan(lookup_join(facts, lookup, "key", how))
+    clashing = facts.withColumns(dict.fromkeys(["_salt", "_hot_key", "_N_Salts"], F.lit("own")))
+    assert rows(lookup_join(clashing, lookup, "key", how)) == rows(clashing.join(lookup, "key", how))
 
 
 @pytest.mark.usefixtures("hot_keys")
