@@ -88,19 +88,25 @@ class OneVersusOne:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One vote among the families, and for each family one among its languages."""
+    """One vote among the families, and for each family one among its languages, or a model of its subfamilies."""
 
     families: OneVersusOne
-    languages: dict[str, OneVersusOne]
+    languages: dict[str, "OneVersusOne | LanguageModel"]
+
+    def vote(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The language, and the product of the confidences of all votes on the way to it."""
+        families, scores = self.families.vote(features)
+        predicted = families.copy()
+        for family in set(families):
+            rows = np.flatnonzero(families == family)
+            predicted[rows], confidences = self.languages[family].vote(features[rows])
+            scores[rows] *= confidences
+        return predicted, scores
 
     def predict(self, texts: pa.Array) -> dict:
-        """Every text's language, and the product of the confidences of both votes."""
+        """Every text's language and score."""
         predicted, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            features, readable = ngram_features(texts), has_letter(texts)
-            families, family_scores = self.families.vote(features)
-            for family, languages in self.languages.items():
-                rows = np.flatnonzero(readable & (families == family))
-                predicted[rows], scores[rows] = languages.vote(features[rows])
-            scores *= family_scores
+            readable, (languages, confidences) = has_letter(texts), self.vote(ngram_features(texts))
+            predicted[readable], scores[readable] = languages[readable], confidences[readable]
         return {"lang_pred": predicted, "score": scores}

@@ -4,9 +4,7 @@ Both steps are one-versus-one votes of linear support vector machines, after Gou
 "The NRC System for Discriminating Similar Languages" (2014).
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -17,27 +15,13 @@ from pyspark.sql import functions as F
 from reelmine.llm.frames import annotate
 from reelmine.llm.kernels.batches import text_slices
 from reelmine.llm.kernels.svm import FEATURE_BITS, LanguageModel, OneVersusOne, fit_machine, ngram_features
+from reelmine.llm.language_families import FAMILIES, Family, known_families, languages_of, learned_families
 from reelmine.llm.text import has_letter
 from reelmine.sources.scratch import materialize, materialize_counted
 
-# ISO 639-1 codes by language family. Labels that are not listed form one further family.
-FAMILIES = {
-    "baltic": ("lt", "lv"),
-    "celtic": ("br", "cy", "ga", "gd"),
-    "dravidian": ("kn", "ml", "ta", "te"),
-    "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
-    "indo-iranian": ("bn", "fa", "gu", "hi", "mr", "ne", "pa", "ur"),
-    "malayo-polynesian": ("id", "jv", "ms", "tl"),
-    "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "semitic": ("am", "ar", "he", "mt"),
-    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "turkic": ("az", "kk", "tr", "uz"),
-    "uralic": ("et", "fi", "hu"),
-}
-# The model goes to every task and has 16 kB per machine, so larger ones are refused.
-MAX_MACHINES = 4_000
-
-_OTHER_FAMILY = "other"
+# The model goes to every task and has about 50 kB per language. More labels than ISO 639-3 has are not languages.
+MAX_LANGUAGES = 8_000
+
 _AMONG_FAMILIES = ""
 _CONTEST = ["vote", "first", "second"]
 
@@ -53,30 +37,55 @@ def fit_language_model(
     Every machine is trained in a task, on at most ``examples_per_class`` whole texts for each of its two sides.
     They are chosen by a hash of the text, so the model does not depend on the order of the rows, and copies count
     once. A family's share is divided evenly among its languages.
+
+    Labels that ``families`` does not list are grouped by their n-gram profiles into learned families of bounded size,
+    and many such families into families of families. Other columns are ignored, and no rows give no languages.
     """
     examples = _examples(labelled, examples_per_class)
-    family_of = {language: family for family, languages in families.items() for language in languages}
-    members = defaultdict(list)
-    for (language,) in sorted(examples.select("lang").distinct().collect()):
-        members[family_of.get(language, _OTHER_FAMILY)].append(language)
-    votes = {_AMONG_FAMILIES: sorted(members), **members}
-    _require_few_machines(sum(math.comb(len(labels), 2) for labels in votes.values()))
+    languages = [language for (language,) in examples.select("lang").distinct().collect()]
+    tree = known_families(languages, families)
+    if unlisted := sorted(set(languages) - set(languages_of(tree))):
+        tree |= learned_families(_profiles(examples.where(F.col("lang").isin(unlisted))))
 
     sides = [
-        (vote, *pair, language, side == pair[0], max(1, examples_per_class // len(languages)))
-        for vote, labels in votes.items()
-        for pair in combinations(labels, 2)
+        (vote, *pair, language, side == pair[0], max(1, examples_per_class // len(members[side])))
+        for vote, members in _votes(_AMONG_FAMILIES, tree)
+        for pair in combinations(sorted(members), 2)
         for side in pair
-        for languages in [members[side] if vote == _AMONG_FAMILIES else [side]]
-        for language in languages
+        for language in members[side]
     ]
     machines = _fit_machines(examples, sides, cost) if sides else {}
 
-    def ballot(vote: str) -> OneVersusOne:
-        weights = [machines[vote, *pair] for pair in combinations(votes[vote], 2)]
-        return OneVersusOne(votes[vote], np.array(weights, np.float32).reshape(-1, (1 << FEATURE_BITS) + 1))
+    def model(vote: str, family: Family) -> OneVersusOne | LanguageModel:
+        weights = [machines[vote, *pair] for pair in combinations(sorted(family), 2)]
+        ballot = OneVersusOne(sorted(family), np.array(weights, np.float32).reshape(-1, (1 << FEATURE_BITS) + 1))
+        if isinstance(family, list):
+            return ballot
+        return LanguageModel(ballot, {name: model(name, member) for name, member in family.items()})
+
+    return model(_AMONG_FAMILIES, tree)
+
+
+def _votes(name: str, family: Family) -> Iterator[tuple[str, dict[str, list[str]]]]:
+    """The vote within a family and those within its subfamilies, each with the languages behind its candidates."""
+    if isinstance(family, list):
+        yield name, {language: [language] for language in family}
+        return
+    yield name, {own: languages_of(member) for own, member in family.items()}
+    for own, member in family.items():
+        yield from _votes(own, member)
 
-    return LanguageModel(ballot(_AMONG_FAMILIES), {family: ballot(family) for family in members})
+
+def _profiles(examples: DataFrame) -> dict[str, np.ndarray]:
+    """The mean features of each language's examples."""
+
+    def average(own: pa.Table) -> pa.Table:
+        texts = own.sort_by("rank")["text"].combine_chunks()
+        total = sum(ngram_features(texts[rows]).sum(axis=0) for rows in text_slices(texts))
+        return own.select(["lang"])[:1].append_column("profile", pa.array([total / len(texts)]))
+
+    means = examples.groupBy("lang").applyInArrow(average, "lang string, profile array<float>").toArrow()
+    return {language: mean.values.to_numpy() for language, mean in zip(means["lang"].to_pylist(), means["profile"])}
 
 
 def _examples(labelled: DataFrame, limit: int) -> DataFrame:
@@ -92,18 +101,14 @@ def _examples(labelled: DataFrame, limit: int) -> DataFrame:
     n_before = F.sum("count").over(language.orderBy("bin")) - F.col("count")
     needed = histogram.withColumn("n_before", n_before).where(F.col("n_before") < limit)
     cutoffs, n_languages = materialize_counted(needed.groupBy("lang").agg(F.max("bin").alias("last_bin")))
-    _require_few_machines(n_languages - 1)
+    if n_languages > MAX_LANGUAGES:
+        raise ValueError(f"{n_languages} different labels are too many to be languages")
 
     least = hashed.join(F.broadcast(cutoffs), "lang").where(hash_bin <= F.col("last_bin")).distinct()
     ranked = least.select("lang", "text", F.row_number().over(language.orderBy("hash")).alias("rank"))
     return materialize(ranked.where(F.col("rank") <= limit))
 
 
-def _require_few_machines(n_machines: int) -> None:
-    if n_machines > MAX_MACHINES:
-        raise ValueError(f"the labels need over {MAX_MACHINES} machines; use fewer, or divide them into more families")
-
-
 def _fit_machines(examples: DataFrame, sides: list[tuple], cost: float) -> dict[tuple, np.ndarray]:
     """The weights of every contest, given which languages stand on its sides and with how many examples."""
 
@@ -128,5 +133,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model has learned
     no language. Tied votes go to the label whose closest contest was clearest, then to the first in sort order.
+    A column named like a result is replaced, all others stay, and an empty table gives an empty one.
     """
     return annotate(docs, model.predict, "lang_pred string, score double")

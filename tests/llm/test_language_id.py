@@ -1,10 +1,16 @@
 """Language identification on held-out texts. The languages are made up for the tests."""
 
+import itertools
+import random
+import string
+
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from reelmine.llm import language_id
-from reelmine.llm.kernels.svm import fit_machine
+from reelmine.llm.kernels.svm import OneVersusOne, fit_machine
+from reelmine.llm.language_families import FAMILY_SIZE
 from tests.helpers import rows
 from tests.llm.corpus import invented_language
 
@@ -67,9 +73,49 @@ def test_fewer_than_two_languages_need_no_machine(frame, labelled, expected):
     assert language_id.identify_languages(frame([("xyz",)], "text string"), model).first()[1:] == expected
 
 
+def test_two_hundred_unlisted_labels_are_learned_through_families(spark, frame):
+    draw, sounds = random.Random(1), {}
+    for family in range(25):
+        shared = ["".join(draw.choices(string.ascii_lowercase, k=3)) for _ in range(6)]
+        for member in range(8):
+            own = ["".join(draw.choices(string.ascii_lowercase, k=3)) for _ in range(3)]
+            sounds[f"{chr(97 + member)}{family:02}_Latn"] = " ".join(shared + own)
+
+    def texts(seeds):
+        labelled = [(invented_language(own, seed, 60), lang) for lang, own in sounds.items() for seed in seeds]
+        return frame(labelled, LABELLED)
+
+    def votes(model):
+        if isinstance(model, OneVersusOne):
+            return [model]
+        return [model.families, *(vote for member in model.languages.values() for vote in votes(member))]
+
+    model = language_id.fit_language_model(texts(range(4)))
+    assert max(len(vote.labels) for vote in votes(model)) <= FAMILY_SIZE
+    assert sum(len(vote.weights) for vote in votes(model)) < 4 * len(sounds)
+    predicted = language_id.identify_languages(texts([8, 9]), model).collect()
+    assert np.mean([row.lang_pred == row.lang and row.score > 0.5 for row in predicted]) >= 0.98
+    assert corpus_pipeline.keep_known_languages(spark, texts(range(3)), "").count() == 3 * len(sounds)
+
+
+def test_the_vote_equals_counting_wins_one_by_one():
+    draw, labels = np.random.default_rng(1), list("abcde")
+    features, weights = draw.normal(size=(200, 3)), draw.normal(0, 0.3, (10, 4))
+
+    def outcome(row):
+        margins = {label: [] for label in labels}
+        for (first, second), (*slopes, bias) in zip(itertools.combinations(labels, 2), weights):
+            margins[first].append(row @ slopes + bias)
+            margins[second].append(-margins[first][-1])
+        winner = max(labels, key=lambda label: (sum(margin > 0 for margin in margins[label]), min(margins[label])))
+        return winner, pytest.approx(1 / (1 + np.exp(-4 * min(margins[winner]))))
+
+    assert list(zip(*OneVersusOne(labels, weights).vote(features))) == list(map(outcome, features))
+
+
 def test_a_model_too_large_to_send_is_refused(training, monkeypatch):
-    monkeypatch.setattr(language_id, "MAX_MACHINES", 6)
-    with pytest.raises(ValueError, match="machines"):
+    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 5)
+    with pytest.raises(ValueError, match="too many"):
         language_id.fit_language_model(training)
 
 
