@@ -2,6 +2,5 @@
 
 Documents are DataFrames with ``doc_id`` and ``text``. Unless it says otherwise, an operator returns every
 row that it was given, with all its columns, and adds its own; a column that has one of those names is replaced.
-Names that start with an underscore are reserved for working columns, and a column that clashes with one is dropped.
-An empty table gives an empty result.
+No working column displaces one of the caller's. An empty table gives an empty result.
 """

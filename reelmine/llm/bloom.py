@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from reelmine.llm.frames import unused_name
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize, materialize_counted
 
 # Sixteen bits per key let about one stranger in a thousand pass.
 KEYS_PER_BLOCK = 32
-# The broadcast never exceeds 64 MB of bits. With more keys, more strangers pass on to the exact join.
-MAX_BLOCKS = 1 << 20
+# A filter of up to this many blocks, 64 MB of bits, is broadcast. A larger one stays partitioned by block.
+MAX_BROADCAST_BLOCKS = 1 << 20
 
-_LANES = [f"_lane_{lane}" for lane in range(8)]
+_LANES = [f"lane_{lane}" for lane in range(8)]
 
 
 def _block(value: Column, n_blocks: int) -> Column:
@@ -45,20 +46,27 @@ class BlockedBloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: str, n_keys: int) -> "BlockedBloomFilter":
         """Build the filter for about ``n_keys`` values in one aggregation."""
-        n_blocks = min(n_keys // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
+        n_blocks = n_keys // KEYS_PER_BLOCK + 1
         lanes = (F.bit_or(bit).alias(name) for name, bit in _bits(F.col(key)).items())
-        blocks = rows.groupBy(_block(F.col(key), n_blocks).alias("_block")).agg(*lanes)
+        blocks = rows.groupBy(_block(F.col(key), n_blocks).alias("block")).agg(*lanes)
         return cls(materialize(blocks), n_blocks, rows.schema[key])
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the filter, and those whose key is certainly not, without a shuffle."""
+        """The rows whose key may be in the filter, and those whose key is certainly not.
+
+        They are shuffled only if the filter is too large to broadcast, each to the partition that has its block.
+        """
         # Equal values hash alike only in the same type.
         value = F.col(self.key.name).try_cast(self.key.dataType)
-        located = rows.drop(*_LANES).withColumn("_block", _block(value, self.n_blocks))
-        probed = located.join(F.broadcast(self.blocks), "_block", "left")
-        tests = (F.col(name).bitwiseAND(bit) != 0 for name, bit in _bits(value).items())
+        block, lanes = unused_name(rows, "block"), [unused_name(rows, name) for name in _LANES]
+        located, blocks = rows.withColumn(block, _block(value, self.n_blocks)), self.blocks.toDF(block, *lanes)
+        if self.n_blocks <= MAX_BROADCAST_BLOCKS:
+            probed = located.join(F.broadcast(blocks), block, "left")
+        else:
+            probed = lookup_join(located, blocks, block, "left", strategy="shuffle_hash")
+        tests = (F.col(lane).bitwiseAND(bit) != 0 for lane, bit in zip(lanes, _bits(value).values()))
         possible = F.coalesce(reduce(operator.and_, tests), F.lit(False))
-        return probed.where(possible).drop("_block", *_LANES), probed.where(~possible).drop("_block", *_LANES)
+        return probed.where(possible).drop(block, *lanes), probed.where(~possible).drop(block, *lanes)
 
 
 def saved_with_filter(rows: DataFrame, key: str) -> tuple[DataFrame, BlockedBloomFilter]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.llm.bloom import filtered_left_join
-from reelmine.llm.frames import annotate
+from reelmine.llm.frames import annotate, unused_name
 from reelmine.llm.kernels.wu_manber import WindowSearch
 from reelmine.llm.text import ascii_lower
 from reelmine.sources.scratch import materialize
@@ -29,7 +29,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     sorted. A benchmark beyond ``PART_WORDS`` takes one scan of the documents per part.
 
     Null and empty texts have no words, so they hit nothing. Items that share an id count as one, and an item
-    with a null id marks words but is not listed. Every row of ``docs`` is searched on its own.
+    with a null id marks words but is not listed. Every row of ``docs`` is searched on its own. A column named
+    like a result is replaced, all others stay, and an empty table gives an empty one.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -39,18 +40,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         schema = f"n_words bigint, hit_words array<int>, item_ids array<{id_type}>"
         return annotate(rows, WindowSearch(part, window), schema)
 
-    parts, digest = _parts(benchmark, window), F.sha2("text", 256).alias("_digest")
+    key, others = unused_name(docs, "digest"), unused_name(docs, "further")
+    parts, digest = _parts(benchmark, window), F.sha2("text", 256).alias(key)
     first_part, lists = next(parts), {name: F.col(name) for name in ("hit_words", "item_ids")}
     # Further parts keep only their hits, which find their way back to the rows by a digest of the text.
     further = [materialize(search(docs, part).where(F.size("hit_words") > 0).select(digest, *lists)) for part in parts]
     if further:
-        hits = reduce(DataFrame.union, further).distinct().groupBy("_digest")
-        hits = hits.agg(F.collect_list(F.struct(*lists)).alias("_further"))
-        docs = filtered_left_join(docs.drop("_further").withColumn("_digest", digest), hits, "_digest")
-        lists = {name: F.concat(name, F.coalesce(F.flatten(f"_further.{name}"), F.array())) for name in lists}
+        hits = reduce(DataFrame.union, further).distinct().groupBy(key)
+        hits = hits.agg(F.collect_list(F.struct(*lists)).alias(others))
+        docs = filtered_left_join(docs.withColumn(key, digest), hits, key)
+        lists = {name: F.concat(name, F.coalesce(F.flatten(f"{others}.{name}"), F.array())) for name in lists}
 
     tidy = {name: F.sort_array(F.array_compact(F.array_distinct(values))) for name, values in lists.items()}
-    found = search(docs, first_part).withColumns(tidy).drop("_digest", "_further")
+    found = search(docs, first_part).withColumns(tidy).drop(key, others)
     return found.withColumn("contaminated", F.size("hit_words") > 0)
 
 

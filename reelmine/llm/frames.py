@@ -21,6 +21,14 @@ _COUNTS_PER_STRETCH = 256
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that displaces none of the caller's."""
+    name, taken = f"_{stem}", {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
     """Add the column that completes ``ROW_KEY``."""
     return docs.withColumn("_text_hash", F.xxhash64("text"))
@@ -58,8 +66,9 @@ def annotate(
 
     # Otherwise the optimizer would run the kernel once more for a filter on its result.
     once = F.arrow_udf(apply, schema).asNondeterministic()
-    found = rows.withColumn("_found", once(F.struct(*inputs)))
-    return found.withColumns({name: F.col("_found")[name] for name in types.names}).drop("_found")
+    found = unused_name(rows, "found")
+    annotated = rows.withColumn(found, once(F.struct(*inputs)))
+    return annotated.withColumns({name: F.col(found)[name] for name in types.names}).drop(found)
 
 
 def flat_map(

@@ -75,7 +75,7 @@ def find_spans(texts: pa.Array, rules: Sequence[GuardedPattern]) -> dict:
     return {"secrets": [sorted(found, key=lambda span: span[1]) for found in spans]}
 
 
-def mask_spans(texts: pa.Array, rules: Sequence[GuardedPattern], mark: str) -> dict:
+def mask_spans(texts: pa.Array, rules: Sequence[GuardedPattern], mark: str, column: str) -> dict:
     """The spans of :func:`find_spans`, and each text that has some with one ``mark`` per overlapping stretch."""
     spans, masked = find_spans(texts, rules)["secrets"], [None] * len(texts)
     rows = np.flatnonzero([len(found) for found in spans])
@@ -86,4 +86,4 @@ def mask_spans(texts: pa.Array, rules: Sequence[GuardedPattern], mark: str) -> d
                 gaps.append(text[done:start])
             done = max(done, end)
         masked[row] = mark.join([*gaps, text[done:]])
-    return {"secrets": spans, "_masked": masked}
+    return {"secrets": spans, column: masked}

@@ -46,7 +46,8 @@ def judge_quality(
     ``log_ratios`` over the text's n-grams. A text fails the base rules if it is too short or too repetitive.
     Otherwise it is kept if it reaches ``min_log_ratio``, a tie included.
 
-    Null and empty texts measure 0 throughout and so fail. Every row is judged by its text alone.
+    Null and empty texts measure 0 throughout and so fail. Every row is judged by its text alone. A column named
+    like a result is replaced, all others stay, and an empty table gives an empty one.
     """
     measured = annotate(docs, partial(measure_texts, log_ratios=log_ratios), _MEASURES)
     n_words = F.col("n_words")

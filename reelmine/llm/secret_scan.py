@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.frames import annotate
+from reelmine.llm.frames import annotate, unused_name
 from reelmine.llm.kernels.trigrams import GuardedPattern, find_spans, mask_spans
 from reelmine.llm.trigram_query import trigram_query
 
@@ -58,7 +58,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FOR
 
     Positions count code points from 0, with exclusive ends. Spans are ordered by start and then by rule, and
     those of different rules may overlap. A rule that requires no trigram is run on every text. Null and empty
-    texts get an empty list, and every row is scanned on its own.
+    texts get an empty list, and every row is scanned on its own. A column named ``secrets`` is replaced, all others
+    stay, and an empty table gives an empty one.
     """
     return annotate(docs, partial(find_spans, rules=[_guarded(rule) for rule in rules]), _SECRETS)
 
@@ -71,9 +72,10 @@ def mask_secrets(
     The spans refer to the text as it came. The work is linear in a text's length however many secrets it holds.
     A text without any, such as a null or empty one, is unchanged and is not sent back from Python.
     """
-    mask = partial(mask_spans, rules=[_guarded(rule) for rule in rules], mark=mark)
-    scanned = annotate(docs, mask, f"{_SECRETS}, _masked string")
-    return scanned.withColumn("text", F.coalesce("_masked", "text")).drop("_masked")
+    masked = unused_name(docs, "masked")
+    mask = partial(mask_spans, rules=[_guarded(rule) for rule in rules], mark=mark, column=masked)
+    scanned = annotate(docs, mask, f"{_SECRETS}, {masked} string")
+    return scanned.withColumn("text", F.coalesce(masked, "text")).drop(masked)
 
 
 def _guarded(rule: SecretRule) -> GuardedPattern:

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.llm.frames import ROW_KEY, annotate, bucket_counts, flat_map, flat_map_groups, with_row_key
+from reelmine.llm.frames import ROW_KEY, annotate, bucket_counts, flat_map, flat_map_groups, unused_name, with_row_key
 from reelmine.llm.kernels.excerpts import find_excerpts, phrase_buckets, quote_excerpts, remove_spans, search_shard
 from reelmine.llm.kernels.rarity import N_BUCKETS, RarestFirst
 from reelmine.operators.skew import lookup_join
@@ -42,11 +42,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A null text stays null and has no words. Repeats within a document, or between rows that share an id,
     stay. A row with a null id has no place in the order: it neither loses words nor takes any from others.
+    A column named like a result is replaced, all others stay, and an empty table gives an empty one.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    keyed = with_row_key(docs.drop("removed_spans"))
-    texts = keyed.select("doc_id", "text", "_text_hash")
+    texts = with_row_key(docs.select("doc_id", "text"))
     occurrences = _shared_excerpts(texts, window)
 
     # A copied excerpt is a hot key here, whose partition adaptive execution splits.
@@ -57,8 +57,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         (F.col("start") + F.col("match_start")).alias("start"),
         (F.col("match_end") - F.col("match_start")).alias("length"),
     )
-    marked = keyed.join(_spans_by_row(repeats).withColumnRenamed("spans", "removed_spans"), ROW_KEY, "left")
-    return annotate(marked.drop("_text_hash"), remove_spans, _RESULT, ("text", "removed_spans"))
+    text_hash = unused_name(docs, "text_hash")
+    spans = _spans_by_row(repeats).withColumnsRenamed({"spans": "removed_spans", ROW_KEY[1]: text_hash})
+    keyed = docs.drop("removed_spans").withColumn(text_hash, F.xxhash64("text"))
+    marked = keyed.join(spans, ["doc_id", text_hash], "left")
+    return annotate(marked.drop(text_hash), remove_spans, _RESULT, ("text", "removed_spans"))
 
 
 def _spans_by_row(excerpts: DataFrame, *fields: str) -> DataFrame:

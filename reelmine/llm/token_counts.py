@@ -81,7 +81,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     ``n_tokens`` is what the tokenizer library gives for the whole text without added special tokens; a special
     string inside a text is one token. ``n_whole_tokens`` pre-tokens were counted by lookup, and only the others
     were merged. Null and empty texts count 0, bytes that are not UTF-8 become U+FFFD, and every row is counted
-    on its own.
+    on its own. A column named like a result is replaced, all others stay, and an empty table gives an empty one.
     """
     schema = "n_bytes bigint, n_tokens bigint, n_pre_tokens bigint, n_whole_tokens bigint"
     valid = docs.withColumn("text", F.make_valid_utf8("text"))

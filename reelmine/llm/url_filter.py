@@ -71,7 +71,8 @@ def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: Sequence[UrlRule]
     go to an exact hash join, so no page is blocked by a false positive.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed; in the list it is
-    ignored, as are repeats. Repeated pages are each judged, and an empty list blocks nothing.
+    ignored, as are repeats. Repeated pages are each judged, and an empty list blocks nothing. A column named like
+    a result is replaced, all others stay, and an empty table gives an empty one.
     """
     url = F.col("url")
     entries = blocklist.select(canonical_url(url).alias("canonical_url"), F.lit(True).alias("listed"))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelmine.sources.scratch import materialize
@@ -9,6 +10,7 @@ from tests.helpers import rows
 from tests.llm.corpus import invented_language
 
 DOCUMENTS = "doc_id bigint, text string, lang string, n_chars bigint, score string, row string, secrets string"
+WORKING_NAMES = ["_block", "_lane_0", "_found", "_masked", "_text_hash", "_digest"]
 
 
 def english(seed, n_words=150):
@@ -20,7 +22,8 @@ def spanish(seed):
 
 
 def documents(frame, docs):
-    return frame([(*doc, len(doc[1] or "") or None, "a", "b", None) for doc in docs], DOCUMENTS)
+    table = frame([(*doc, len(doc[1] or "") or None, "a", "b", None) for doc in docs], DOCUMENTS)
+    return table.withColumns({name: F.lit(name) for name in WORKING_NAMES})
 
 
 @pytest.fixture
