@@ -6,23 +6,21 @@ import hashlib
 import io
 import itertools
 import json
-import os
 import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 
+from reelmine.llm.kernels.files import NewFiles, open_file
+
 INDEX_SUFFIX = ".index.json"
 
 _BATCH_BYTES = 4 << 20
-_BUFFER_BYTES = 1 << 20
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
@@ -36,24 +34,6 @@ class Record(NamedTuple):
     block: bytes
 
 
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
-    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
-
-
-@contextmanager
-def _new_file(path: str) -> Iterator[BinaryIO]:
-    """A file that gets its name only when complete, so a lost or repeated task leaves no partial one."""
-    system, target = _resolve(path)
-    folder = target.rpartition("/")[0]
-    system.create_dir(folder)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    system.move(draft, target)
-
-
 def _fields(lines: Iterable[bytes]) -> dict[str, str]:
     pairs = (line.partition(b":") for line in lines)
     return {name.lower().decode("latin-1"): value.strip().decode(errors="replace") for name, _, value in pairs}
@@ -109,33 +89,37 @@ def _page_record(page: dict, date: str) -> bytes:
 
 
 def write_streams(
-    batches: Iterable[pa.RecordBatch], folder: str, date: str, archive_bytes: int, level: int
-) -> Iterator[pa.RecordBatch]:
+    batches: Iterable[pa.RecordBatch], files: NewFiles, date: str, archive_bytes: int, level: int
+) -> Iterator[dict]:
     """Write a partition's pages into files that are each one gzip stream, and yield their names."""
     parts = (batch[first : first + 256] for batch in batches for first in range(0, len(batch), 256))
     records = (_page_record(page, date) for part in parts for page in part.to_pylist())
     for number, first in enumerate(records):
         name = f"pages-{TaskContext.get().partitionId():06}-{number:04}.warc.gz"
         deflater, n_bytes = zlib.compressobj(level, wbits=_GZIP_FRAMING), 0
-        with _new_file(f"{folder}/{name}") as archive:
+        with files.create(name) as archive:
             for record in itertools.chain([first], records):
                 archive.write(deflater.compress(record))
                 if (n_bytes := n_bytes + len(record)) >= archive_bytes:
                     break
             archive.write(deflater.flush())
-        yield pa.record_batch({"archive": [name]})
+        yield {"archive": name}
+
 
+def normalise_streams(batches: Iterable[pa.RecordBatch], files: NewFiles, level: int) -> Iterator[dict]:
+    """Inflate each ``path`` once, write its records as separate gzip members with an index, and yield a report."""
+    sources = (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
+    return (_normalise(source["path"], source.get("content"), files, level) for source in sources)
 
-def normalise_archive(source: str, folder: str, level: int) -> dict:
-    """Inflate ``source`` once, and write its records as separate gzip members with an index beside them."""
-    system, path = _resolve(source)
+
+def _normalise(source: str, content: bytes | None, files: NewFiles, level: int) -> dict:
     # Archives of different folders may have the same name.
-    name = f"{hashlib.sha1(source.encode()).hexdigest()[:12]}-{path.rpartition('/')[2]}"
+    name = f"{hashlib.sha1(source.encode()).hexdigest()[:12]}-{source.rpartition('/')[2]}"
     n_records, offset, damage = 0, 0, None
     with (
-        system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as deflated,
-        _new_file(f"{folder}/{name}{INDEX_SUFFIX}") as index,
-        _new_file(f"{folder}/{name}") as archive,
+        open_file(source, content) as deflated,
+        files.create(f"{name}{INDEX_SUFFIX}") as index,
+        files.create(name) as archive,
     ):
         try:
             for header, fields, block in parse_records(gzip.GzipFile(fileobj=deflated, mode="rb")):
@@ -164,13 +148,16 @@ def _record_row(member: bytes) -> dict:
 
 
 def read_members(batches: Iterable[pa.RecordBatch], folder: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The records at the given entries of an index. Neighbouring members are fetched in one read."""
+    """The records at the given entries of an index. Neighbouring members are fetched in one read.
+
+    The entries of an archive may follow a row that has no ``offset`` but the ``content`` of that archive.
+    """
     entries = (entry for batch in batches for entry in batch.to_pylist())
     rows, n_bytes = [], 0
-    for name, wanted in itertools.groupby(entries, lambda entry: entry["archive"]):
-        system, path = _resolve(f"{folder}/{name}")
-        with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as archive:
-            for entry in wanted:
+    for name, own in itertools.groupby(entries, lambda entry: entry["archive"]):
+        first = next(own)
+        with open_file(f"{folder}/{name}", first.get("content")) as archive:
+            for entry in own if first["offset"] is None else itertools.chain([first], own):
                 archive.seek(entry["offset"])
                 rows.append(entry | _record_row(archive.read(entry["length"])))
                 if (n_bytes := n_bytes + entry["length"] + len(rows[-1].get("payload", b""))) >= _BATCH_BYTES:

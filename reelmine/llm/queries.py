@@ -21,12 +21,20 @@ from reelmine.llm.secret_scan import BASE_RULES, find_secrets
 from reelmine.llm.substring_dedup import remove_repeated_passages
 from reelmine.llm.text import single_spaced
 from reelmine.llm.token_counts import count_tokens
+from reelmine.llm.url_filter import UrlRule, judge_urls
 from reelmine.operators.ranking import running_totals
 from reelmine.sources.scratch import materialize, new_folder
 
 TOKEN_LIMIT = 512
 N_FOLDS = 5
 SOURCE_WEIGHTS = [1, 2, 3]
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def url_verdicts(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Every page's host, path, longest fitting rule and verdict, and whether its canonical URL is on the list."""
+    judged = judge_urls(pages.select("page_id", "url"), blocklist, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to 50-word passages of earlier documents, and a digest of those that stay."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -113,9 +127,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it is read back, by index, after being archived and normalised."""
     streams, normalised = new_folder(spark), new_folder(spark)
-    warc.write_archives(read_table(spark, data_dir, "pages"), streams)
-    if damaged := warc.normalise_archives(streams, normalised).where(F.col("damage").isNotNull()).first():
-        raise OSError(f"{damaged.source}: {damaged.damage}")
+    n_pages = warc.write_archives(read_table(spark, data_dir, "pages"), streams)
+    warc.require_complete(warc.normalise_archives(streams, normalised), normalised, n_pages)
     streams.remove()
     return warc.read_records(normalised).select(
         F.col("fields")["page-id"].cast("bigint").alias("page_id"),

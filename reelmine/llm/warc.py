@@ -2,23 +2,25 @@
 
 An archive that is one gzip stream can only be read from its start. :func:`normalise_archives` inflates it once
 and gives every record a gzip member of its own and a line in a sidecar index, after which any task can read any
-record. Tasks open the files through PyArrow, so folders must be on a shared mount, HDFS, S3 or GCS. A file gets
-its name only when it is complete, and a repeated task writes the same names.
+record. A file gets its name only when it is complete, and a repeated task writes the same names.
+
+Paths mean what they mean to Spark. On a shared mount, S3 or GCS, tasks stream the files themselves. On any other file
+system Spark's readers and writers move the bytes, and a task then holds a whole archive, which must be under 2 GB.
 """
 
-from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.llm.bloom import filtered_left_join
 from reelmine.llm.frames import arrow_schema
-from reelmine.llm.kernels.warc import INDEX_SUFFIX, normalise_archive, read_members, write_streams
-from reelmine.sources.files import SUCCESS_MARKER, Location
-from reelmine.sources.scratch import materialize
+from reelmine.llm.kernels.files import is_direct
+from reelmine.llm.kernels.warc import INDEX_SUFFIX, normalise_streams, read_members, write_streams
+from reelmine.llm.task_files import write_from_tasks
+from reelmine.sources.files import Location
+from reelmine.sources.scratch import materialize_counted
 
 _INDEX = "archive string, offset bigint, length bigint, record_type string, url string"
 _RECORDS = f"{_INDEX}, fields map<string, string>, payload binary, payload_bytes bigint, payload_digest string"
@@ -27,21 +29,21 @@ _REPORT = "source string, archive string, n_records bigint, n_bytes bigint, dama
 
 def write_archives(
     pages: DataFrame, folder: Location, date: datetime | None = None, archive_bytes: int = 1 << 30, level: int = 1
-) -> None:
+) -> int:
     """Write one record per row of ``(page_id, url, html)`` into a new folder, each archive as one gzip stream.
 
     Among equal payloads, the page with the smallest id is a ``response`` and the others are ``revisit`` records
     that refer to it. Page ids are kept in the fields ``Page-ID`` and ``Refers-To-Page-ID``. An archive is closed
-    once it holds ``archive_bytes`` before compression.
+    once it holds ``archive_bytes`` before compression. Returns the number of pages.
 
     Null html is an empty payload and a null URL is ``about:blank``. Rows that tie for the smallest id are all
-    responses. A null id counts as larger than any other. Other columns are ignored.
+    responses. A null id counts as larger than any other. Other columns are ignored, and no pages give no archive.
     """
     folder.require_absent()
     payload = F.coalesce("html", F.lit("")).cast("binary")
     url = F.make_valid_utf8("url").alias("url")
     hashed = pages.select("page_id", url, payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("hash"))
-    hashes = materialize(hashed.drop("payload"))
+    hashes, n_pages = materialize_counted(hashed.drop("payload"))
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
     repeated = hashes.groupBy("hash").agg(first.alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Only pages whose payload may be repeated are shuffled.
@@ -52,9 +54,9 @@ def write_archives(
     records = ordered.select("page_id", "url", "payload", original.alias("original"))
 
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(write_streams, folder=folder.path, date=stamp, archive_bytes=archive_bytes, level=level)
-    records.mapInArrow(write, "archive string").write.format("noop").mode("append").save()
-    (folder / SUCCESS_MARKER).create_text("")
+    write = partial(write_streams, date=stamp, archive_bytes=archive_bytes, level=level)
+    write_from_tasks(records, write, folder, "archive string")
+    return n_pages
 
 
 def normalise_archives(source: Location, folder: Location, level: int = 4) -> DataFrame:
@@ -65,17 +67,18 @@ def normalise_archives(source: Location, folder: Location, level: int = 4) -> Da
     before the damage, which is described; it is null for a sound one.
     """
     folder.require_absent()
-    paths = source.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source.path).select("path")
-    schema, target = arrow_schema(paths, _REPORT), folder.path
+    files = source.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source.path)
+    sources = files.select("path") if is_direct(source.uri) else files.select("path", "content")
+    return write_from_tasks(sources, partial(normalise_streams, level=level), folder, _REPORT)
 
-    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            reports = [normalise_archive(path, target, level) for path in batch["path"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(reports, schema)
 
-    report = materialize(paths.mapInArrow(normalise, _REPORT))
-    (folder / SUCCESS_MARKER).create_text("")
-    return report
+def require_complete(report: DataFrame, folder: Location, n_records: int) -> None:
+    """Raise unless the report of :func:`normalise_archives` and the folder's index both have all records, undamaged."""
+    damage = F.concat("source", F.lit(": "), "damage")
+    n_reported, first_damage = report.agg(F.zeroifnull(F.sum("n_records")), F.min(damage)).first()
+    n_indexed = read_index(folder).count()
+    if first_damage or not n_records == n_reported == n_indexed:
+        raise OSError(first_damage or f"of {n_records} records, {n_reported} were normalised and {n_indexed} indexed")
 
 
 def read_index(folder: Location) -> DataFrame:
@@ -88,8 +91,13 @@ def read_records(folder: Location, entries: DataFrame | None = None) -> DataFram
 
     To the columns of the index come the header ``fields``, by lower-case name, and ``payload``, ``payload_bytes``
     and ``payload_digest``. The last two are computed from the payload. A revisit has none, so they are what its
-    headers state of the full payload.
+    headers state of the full payload. An entry whose archive is missing raises an error.
     """
     entries = (read_index(folder) if entries is None else entries).select("archive", "offset", "length", "url")
-    read = partial(read_members, folder=folder.path, schema=arrow_schema(entries, _RECORDS))
+    if not is_direct(folder.uri):
+        files = folder.spark.read.format("binaryFile").load(folder.path).where(~F.col("path").endswith(INDEX_SUFFIX))
+        contents = files.select(F.substring_index("path", "/", -1).alias("archive"), "content")
+        both = entries.unionByName(contents, allowMissingColumns=True)
+        entries = both.repartition("archive").sortWithinPartitions("archive", "offset")
+    read = partial(read_members, folder=folder.uri, schema=arrow_schema(entries, _RECORDS))
     return entries.mapInArrow(read, _RECORDS)

@@ -3,11 +3,15 @@
 import base64
 import gzip
 import hashlib
+import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
-from reelmine.llm import warc
+from reelmine.llm import queries, warc
+from reelmine.sources import scratch
+from reelmine.sources.files import Location
 from tests.helpers import rows
 
 PAGES = "page_id bigint, url string, html string"
@@ -91,3 +95,42 @@ def test_an_empty_table(frame, output):
     warc.write_archives(frame([], PAGES), output / "in")
     assert rows(warc.normalise_archives(output / "in", output / "out")) == []
     assert rows(warc.read_records(output / "out")) == []
+
+
+@pytest.fixture
+def mount(spark, tmp_path, monkeypatch):
+    """A path without a scheme that exists only on a default file system which Hadoop alone can open."""
+    settings, name = spark.sparkContext._jsc.hadoopConfiguration(), uuid.uuid4().hex
+    before = settings.get("fs.defaultFS")
+    settings.set(f"fs.viewfs.mounttable.{name}.link./{name}", tmp_path.as_uri())
+    settings.set("fs.defaultFS", f"viewfs://{name}/")
+    monkeypatch.setattr("reelmine.llm.kernels.files.PIECE_BYTES", 100)
+    monkeypatch.setattr(scratch, "_application_folders", {scratch.shared_folder(spark): f"/{name}/scratch"})
+    yield Location(spark, f"/{name}")
+    settings.set("fs.defaultFS", before)
+
+
+def test_pages_come_back_from_a_default_file_system_that_tasks_cannot_open(spark, frame, mount):
+    pages = [(number, f"http://example.net/{number}", f"é\0\n{number % 30}") for number in range(50)]
+    frame(pages, PAGES).write.parquet((mount / "pages.parquet").path)
+    found = queries.archived_pages(spark, mount.path).select("page_id", "payload_bytes", "refers_to")
+    assert rows(found) == [(n, len(html.encode()), n - 30 if n >= 30 else None) for n, _, html in pages]
+    assert not Path(mount.path).exists()
+
+
+def test_spark_writes_the_same_bytes_as_a_task_and_a_lost_archive_raises(spark, mount, tmp_path):
+    local = Location(spark, tmp_path.as_uri())
+    content = gzip.compress(b"".join(record(number, bytes(range(256)) * number) for number in range(20)))
+    archives(Location(spark, tmp_path / "in"), **{"é 1": content})
+    report = warc.normalise_archives(local / "in", mount / "carried")
+    warc.normalise_archives(local / "in", local / "direct")
+    written = (tmp_path.glob(f"{name}/[!._]*") for name in ("carried", "direct"))
+    carried, direct = ({path.name: path.read_bytes() for path in paths} for paths in written)
+    assert carried == direct and len(carried) == 2
+
+    with pytest.raises(OSError, match="of 21 records, 20"):
+        warc.require_complete(report, mount / "carried", 21)
+    (tmp_path / "carried" / report.first().archive).unlink()
+    for folder in (mount, local):
+        with pytest.raises(PythonException, match="FileNotFoundError"):
+            warc.read_records(folder / "carried").collect()
