@@ -5,6 +5,7 @@ import pytest
 from reelmine.llm.__main__ import main
 from tests.helpers import rows
 from tests.llm.corpus import DOCS
+from tests.llm.test_manifest import DOCUMENTS
 
 
 def test_a_command_goes_from_table_to_table_and_refuses_a_used_folder(spark, frame, tmp_path):
@@ -19,3 +20,12 @@ def test_a_command_goes_from_table_to_table_and_refuses_a_used_folder(spark, fra
 def test_a_missing_option_fails_before_any_work():
     with pytest.raises(SystemExit):
         main(["judge-quality", "--docs", "docs", "--output", "output"])
+
+
+def test_a_manifest_is_built_by_one_command_and_used_by_the_next(spark, frame, tmp_path):
+    docs, changed, manifest, digests, faults = (str(tmp_path / name) for name in "abcde")
+    frame([(1, "web", "en", 2, "ab"), (2, "web", "en", 2, "cd")], DOCUMENTS).write.parquet(docs)
+    spark.read.parquet(docs).replace("cd", "ce").write.parquet(changed)
+    main(["build-manifest", "--docs", docs, "--manifest", manifest, "--output", digests])
+    main(["audit-documents", "--docs", changed, "--manifest", manifest, "--output", faults])
+    assert rows(spark.read.parquet(faults).select("doc_id")) == [(2,)]

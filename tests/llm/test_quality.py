@@ -66,3 +66,22 @@ def test_verdicts_agree_with_held_out_labels(spark, data_root):
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.99
     assert kept[0] <= 0.05
+
+
+def test_the_log_ratio_equals_plain_python_where_no_n_grams_collide(frame):
+    def grams(text):
+        words = words_of(text.lower())
+        return [*words, *zip([None, *words], words)]
+
+    raw = [joined(prose(seed, 60, n_kinds=5 + seed % 3 * 3)).upper() for seed in range(30)]
+    trusted = [text.lower() for text in raw[1::3]]
+    good, common = (Counter(gram for text in texts for gram in grams(text)) for texts in (trusted, raw))
+    scale = good.total() / common.total()
+    evidence = {gram: np.log((good[gram] + 16) / (scale * n + 16)) for gram, n in common.items()}
+    ratios = [np.mean([evidence[gram] for gram in grams(text)]) for text in raw]
+
+    docs = frame(enumerate(raw), DOCS)
+    judged = judge_quality(docs, fit_log_ratios(frame(enumerate(trusted), DOCS), docs), max_repeat_percent=100)
+    expected = [(doc_id, pytest.approx(ratio, abs=1e-6), ratio >= -0.15) for doc_id, ratio in enumerate(ratios)]
+    assert rows(judged.select("doc_id", "log_ratio", "kept")) == expected
+    assert {kept for *_, kept in expected} == {True, False}

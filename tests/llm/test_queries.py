@@ -10,9 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelmine.llm import queries, queries_sql
+from reelmine.llm.secret_scan import FORMAT_RULES
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import rows
-from tests.llm import test_quality
+from tests.llm import test_quality, test_substring_dedup
+from tests.llm.corpus import DOCS
+from tests.llm.test_manifest import digest
 
 SQL = {name: getattr(queries_sql, name.upper()) for name in ("substring_dedup", "near_duplicates", "benchmark_overlap")}
 
@@ -32,6 +35,20 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_same_rows(getattr(queries, name)(spark, data_dir).toArrow(), run_sql(SQL[name], data_dir))
 
 
+def test_the_digests_of_kept_words_equal_plain_python(spark, data_dir, docs):
+    kept = test_substring_dedup.brute_force([(doc["doc_id"], doc["text"]) for doc in docs], 50)
+    expected = [(doc["doc_id"], digest(" ".join(words))) for doc, words in zip(docs, kept)]
+    assert rows(queries.substring_dedup(spark, data_dir).select("doc_id", "kept_sha256")) == expected
+
+
+def test_the_digest_of_items_sorts_them_as_text(spark, frame, tmp_path):
+    frame([(1, "One two, three"), (2, "four"), (3, None)], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    items = frame([(9, "one"), (10, "two three"), (11, "five")], "item_id bigint, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    expected = [(1, 3, 3, 2, digest("10,9"), True), (2, 1, 0, 0, digest(), False), (3, 0, 0, 0, digest(), False)]
+    assert rows(queries.benchmark_overlap(spark, str(tmp_path))) == expected
+
+
 def test_token_counts(spark, data_dir, docs, tokenizer):
     counts = [len(tokenizer.encode(doc["text"])) for doc in docs]
     expected = [(doc["doc_id"], len(doc["text"].encode()), n, n > 512) for doc, n in zip(docs, counts)]
@@ -62,18 +79,21 @@ def test_secret_findings(spark, data_dir, docs):
         "hex": ("[0-9a-f]+", 0, 24),
     }
 
-    def expected(text):
-        spans = [
+    def spans(text, rules):
+        found = [
             (kind, *match.span())
-            for kind, (pattern, group, least) in kinds.items()
-            for match in re.finditer(pattern, text)
+            for kind, (pattern, group, least) in rules.items()
+            for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= least
         ]
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
-        return *(sum(span[0] == kind for span in spans) for kind in kinds), hashlib.sha256(listed.encode()).hexdigest()
+        return [f"{kind}:{start}:{end}" for kind, start, end in sorted(found, key=lambda span: span[1])]
+
+    def expected(text):
+        base, every = spans(text, kinds), spans(text, kinds | {rule.kind: rule[1:] for rule in FORMAT_RULES})
+        return *(sum(span.startswith(kind) for span in base) for kind in kinds), digest(",".join(base)), ",".join(every)
 
     findings = rows(queries.secret_findings(spark, data_dir))
-    assert [row[1:5] for row in findings] == [expected(doc["text"]) for doc in docs]
+    assert [row[1:] for row in findings] == [expected(doc["text"]) for doc in docs]
     assert any(row[5] for row in findings)
 
 

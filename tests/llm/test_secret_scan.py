@@ -80,3 +80,19 @@ def test_a_text_with_a_hundred_thousand_secrets_is_masked_whole(frame):
 def test_a_group_that_takes_no_part_in_a_match_has_no_characters(frame):
     rule = SecretRule("pin", r"pin(?:=(\d+))?", group=1, min_length=4)
     assert rows(find_secrets(frame([(1, "pin pin=1234")], DOCS), [rule]).select("secrets")) == [([("pin", 4, 12)],)]
+
+
+def test_every_published_format_is_found_as_a_whole(frame):
+    # Made up for the test: none of these is a real credential.
+    samples = {
+        "private_key": "-----BEGIN TEST PRIVATE KEY-----\nxxxx\n-----END TEST PRIVATE KEY-----",
+        "github_token": "ghp_" + "x" * 36,
+        "slack_token": "xoxb-" + "x" * 10,
+        "stripe_key": "sk_live_" + "x" * 16,
+        "google_key": "AIza" + "x" * 35,
+        "web_token": ".".join(["eyJ" + "x" * 8] * 3),
+        "bearer": "Authorization: Bearer " + "x" * 16,
+        "url_password": "://name:xxxx@",
+    }
+    found = find_secrets(frame(enumerate(f"see {sample} here" for sample in samples.values()), DOCS))
+    assert [row[-1] for row in rows(found)] == [[(rule.kind, 4, 4 + len(samples[rule.kind]))] for rule in FORMAT_RULES]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmine.llm import bloom
+from reelmine.llm.queries import url_verdicts
 from reelmine.llm.url_filter import UrlRule, canonical_url, judge_urls
 from tests.helpers import physical_plan, rows
 
@@ -45,9 +46,37 @@ def test_the_filter_passes_all_its_keys_and_few_others_without_a_shuffle(spark):
     assert "Exchange hashpartitioning" not in physical_plan(absent)
 
 
+def test_a_filter_too_large_to_broadcast_is_as_sharp_in_partitions(spark, monkeypatch, setting):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_BLOCKS", 10)
+    setting("spark.sql.autoBroadcastJoinThreshold", "1k")
+    possible, absent = bloom.BlockedBloomFilter.of(spark.range(5_000), "id", 5_000).split(spark.range(105_000))
+    assert possible.where("id < 5000").count() == 5_000 <= possible.count() < 5_400
+    assert "Broadcast" not in physical_plan(absent)
+
+
+def test_the_report_equals_plain_python(frame):
+    hosts = ["org", "Example.ORG", "a.example.org", "notexample.org", "example.com", "x.COM", "telecom", "org.net", ""]
+    paths = ["", "/", "/es", "/es/a", "/ES/a", "/en/1", "/en/12", "/en/2", "/fr/", "/de/x", "?q=/es/", "/de/#://org/"]
+    urls = [None, "example.org/es/", *(f"https://{host}{path}" for host in hosts for path in paths)]
+    listed = ["https://example.com/en/2", "https://example.com/fr/", "https://telecom/de/x"]
+    rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block"}
+    rules |= {"com/fr/": "allow", "com/de/": "block"}
+
+    def judged(url):
+        address = (url or "").partition("://")[2].partition("#")[0].partition("?")[0]
+        host, path = address.partition("/")[0].lower(), "".join(address.partition("/")[1:])
+        domains = [host.split(".", depth)[-1] for depth in range(host.count(".") + 1)]
+        fitting = (one for one in rules for domain in domains if (domain + path).startswith(one))
+        rule = max(fitting, key=len, default=None)
+        return host, path, rule, rules.get(rule, "block" if url in listed else "allow"), url in listed
+
+    verdicts = url_verdicts(frame(enumerate(urls), PAGES), frame(zip(listed), "url string"))
+    assert rows(verdicts) == [(page_id, *judged(url)) for page_id, url in enumerate(urls)]
+
+
 @pytest.mark.usefixtures("hot_keys")
 def test_false_positives_of_a_full_filter_are_removed_by_the_hash_join(frame, monkeypatch):
-    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
+    monkeypatch.setattr(bloom, "KEYS_PER_BLOCK", 10_000)
     pages = [(number, f"http://example.net/{number}") for number in range(1_500)]
     pages += [(None, "http://example.net/0")] * 900
     judged = judge_urls(frame(pages, PAGES), frame(pages[:1_500:2], PAGES))
@@ -56,9 +85,9 @@ def test_false_positives_of_a_full_filter_are_removed_by_the_hash_join(frame, mo
     assert rows(judged.select("page_id", "verdict")) == expected
 
 
-@pytest.mark.parametrize("max_blocks", [1, 8, 1_000], ids=["full filters", "many false positives", "few"])
-def test_the_semi_join_is_exact(frame, monkeypatch, max_blocks):
-    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+@pytest.mark.parametrize("keys_per_block", [10_000, 140, 32], ids=["full filters", "many false positives", "few"])
+def test_the_semi_join_is_exact(frame, monkeypatch, keys_per_block):
+    monkeypatch.setattr(bloom, "KEYS_PER_BLOCK", keys_per_block)
     everything, wanted = frame(zip([*range(6_000), 0, None]), "id bigint"), [*range(0, 6_000, 6), 0]
     found = bloom.filtered_semi_join(everything, frame(zip([*wanted, -1, None]), "id int"), "id")
     assert rows(found) == sorted(zip(wanted))
