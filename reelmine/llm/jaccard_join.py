@@ -4,6 +4,8 @@
 2. Linked sets share a shingle in their prefixes. Shingles are ordered by hashed corpus counts, which keeps
    boilerplate out of the prefixes. The holders of a prefix shingle all enter the *group* of the first of them,
    so near copies meet in a few groups, not once per shingle.
+   Signatures then cut the small groups down to the members that could link, before any text moves. So a text that
+   merely shares passages with many others is sent nowhere.
 3. A group is joined inside a task by set-relation skipping. A large one is cut into blocks, and each pair of
    blocks is a *tile* of its own. Tasks return counts and a spanning forest, never pairs.
 4. Before a large group is cut, each member is compared with one central set. Those in its *core* are known to
@@ -21,13 +23,17 @@ from reelmine.llm.kernels.batches import ROW_BYTES
 from reelmine.llm.kernels.rarity import N_BUCKETS, RarestFirst
 from reelmine.llm.kernels.set_join import TILE, join_tiles
 from reelmine.llm.kernels.shingles import SHINGLES_PER_SPARE, Similarity
+from reelmine.llm.kernels.signatures import regroup
 from reelmine.operators.connectivity import connected_components
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted
 
 # A block holds about this many bytes of text, and a task joins two blocks at a time.
 BLOCK_BYTES = 2 << 20
+# Groups of up to this many members are screened by their signatures.
+SCREENED_MEMBERS = 256
 
+_DESCRIPTION = "n_shingles bigint, fingerprint binary, signature binary"
 _LINKS = "fingerprint binary, node bigint, root bigint, n_links bigint"
 
 
@@ -40,16 +46,18 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 75, count_links
     a row links with. Without ``count_links`` that column is left out, and a large group is settled sooner.
 
     A null or wordless text has an empty set and links with nothing. Neither does a row with a null id, whose
-    component is null. Rows that share an id each count as a row but lie in one component. Other columns are ignored.
+    component is null. Rows that share an id each count as a row but lie in one component. Other columns are ignored,
+    whatever their names, and an empty table gives an empty one.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1 and percent from 1 to 100")
     similarity, texts = Similarity(width, percent), with_row_key(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    rows = materialize(annotate(texts, similarity.describe, "n_shingles bigint, fingerprint binary").drop("text"))
+    described = materialize(annotate(texts, similarity.describe, _DESCRIPTION).drop("text"))
+    rows = described.drop("signature")
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    copies = rows.where(can_link).groupBy("fingerprint", "n_shingles")
+    copies = described.where(can_link).groupBy("fingerprint", "n_shingles", "signature")
     sets = copies.agg(F.min(F.struct(*ROW_KEY)).alias("first"), F.count("*").alias("n_copies"))
-    sets = materialize(sets.select("first.*", "fingerprint", "n_shingles", "n_copies"))
+    sets = materialize(sets.select("first.*", "fingerprint", "n_shingles", "n_copies", "signature"))
 
     links = materialize(_links(_members(texts, sets, similarity), similarity, count_links))
     totals = links.groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
@@ -97,25 +105,35 @@ def _members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     leaders, shared_shingles = saved_with_filter(holders.where(F.col("n_holders") > 1).drop("n_holders"), "shingle")
     shared, _ = shared_shingles.split(postings)
     # A shingle of many near copies is a hot key here, whose partition adaptive execution splits.
-    ties = shared.join(leaders, "shingle").groupBy("doc_id", "group").count().join(sets, "doc_id")
+    ties = shared.join(leaders, "shingle").groupBy("doc_id", "group").count().join(sets.drop("signature"), "doc_id")
 
     # A set spends its spares on its weakest ties, which are mostly phrases shared by chance.
     weakest_first = Window.partitionBy("doc_id", "fingerprint").orderBy("count", F.desc("group"))
     is_kept = F.sum("count").over(weakest_first) > F.floor(F.col("n_shingles") / SHINGLES_PER_SPARE)
     ties = scratch.save(ties.withColumn("is_kept", is_kept).where("is_kept"))
-    peopled = materialize(ties.groupBy("group").count().where(F.col("count") > 1).select("group"))
-    members = lookup_join(ties, peopled, "group", "left_semi").groupBy(*ROW_KEY, "fingerprint", "n_copies")
-    groups = F.sort_array(F.collect_list("group")).alias("groups")
-    members, member_ids = saved_with_filter(members.agg(groups), "doc_id")
+    groups = F.sort_array(F.collect_set("group")).alias("groups")
+    members = _screened(ties.select("fingerprint", "group"), sets, similarity).groupBy("fingerprint").agg(groups)
+    members, member_ids = saved_with_filter(members.join(sets.drop("signature"), "fingerprint"), "doc_id")
 
     wanted, _ = member_ids.split(texts)
     quoted = wanted.dropDuplicates(ROW_KEY).join(members.hint("shuffle_hash"), ROW_KEY)
     return scratch.save(quoted.select(F.col("doc_id").alias("node"), "fingerprint", "n_copies", "groups", "text"))
 
 
+def _screened(ties: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(fingerprint, group)`` anew, such that two sets that link and shared a group still share one."""
+    peopled = materialize(ties.groupBy("group").count().where(F.col("count") > 1))
+    sized, is_small = lookup_join(ties, peopled, "group"), F.col("count") <= SCREENED_MEMBERS
+    signed = sets.select("fingerprint", "doc_id", "n_shingles", F.col("signature").alias("text"))
+    small, screen = sized.where(is_small).join(signed, "fingerprint"), partial(regroup, percent=similarity.percent)
+    pieces = flat_map_groups(small, ["group"], screen, "fingerprint binary, group bigint")
+    return pieces.unionByName(sized.where(~is_small).drop("count"))
+
+
 def _n_blocks(condition: Column) -> Column:
     """The number of blocks that the members of a group need for which the condition holds."""
-    return F.ceil(F.sum(F.when(condition, F.octet_length("text") + ROW_BYTES).otherwise(0)) / BLOCK_BYTES)
+    n_bytes = F.sum(F.when(condition, F.octet_length("text") + ROW_BYTES).otherwise(0))
+    return F.ceil(n_bytes / BLOCK_BYTES)
 
 
 def _links(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:

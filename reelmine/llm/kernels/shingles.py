@@ -10,6 +10,7 @@ import xxhash
 
 from reelmine.llm.kernels.arrays import offsets_of, owners, ranges, run_offsets
 from reelmine.llm.kernels.rarity import RarestFirst, buckets
+from reelmine.llm.kernels.signatures import signatures
 from reelmine.llm.kernels.words import SequenceHashes, Words
 
 # A set may disregard one in this many of its shingles when it looks for partners.
@@ -52,10 +53,10 @@ class Similarity:
         return shingles[distinct], np.searchsorted(distinct, offsets)
 
     def describe(self, texts: pa.Array) -> dict:
-        """The size of every set and a 128-bit fingerprint of it."""
+        """The size of every set, a 128-bit fingerprint of it, and its signature."""
         shingles, offsets = self.sets(texts)
         fingerprints = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())]
-        return {"n_shingles": np.diff(offsets), "fingerprint": fingerprints}
+        return {"n_shingles": np.diff(offsets), "fingerprint": fingerprints, "signature": signatures(shingles, offsets)}
 
     def buckets(self, texts: pa.Array) -> np.ndarray:
         """The bucket of every shingle of every set."""

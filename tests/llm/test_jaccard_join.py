@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmine.llm import jaccard_join
-from reelmine.llm.kernels.arrays import offsets_of
+from reelmine.llm.kernels.arrays import mix, offsets_of
 from reelmine.llm.kernels.set_join import PrefixIndex, SetFamily, answers
 from reelmine.llm.kernels.shingles import Similarity
+from reelmine.llm.kernels.signatures import differences, signatures
 from tests.helpers import rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, ascii_lower, edited, joined, prose, words_of
 
@@ -113,3 +114,33 @@ def test_a_huge_group_of_close_copies_needs_no_tiles(frame, monkeypatch):
     docs = [(number, joined(prose(1, 100), [f"n{number}"])) for number in range(2_000)]
     assert rows(jaccard_join.jaccard_join(frame(docs, DOCS))) == [(number, 97, 0, 1_999) for number in range(2_000)]
     assert n_sent == [0]
+
+
+def test_texts_stitched_from_shared_passages_are_not_sent_to_every_group(frame, monkeypatch):
+    sent, tiles = [], jaccard_join._tiles
+
+    def measured(members):
+        sent.extend(len(text) for (text,) in tiles(members).select("text").collect())
+        return tiles(members)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", measured)
+    draw, passages = random.Random(1), [prose(seed, 25) for seed in range(2_500)]
+    texts = [joined(*draw.sample(passages, 100)) for _ in range(200)]
+    texts += [joined(edited(text.split(), seed, 40)) for seed, text in enumerate(texts[:50])]
+    found = rows(jaccard_join.jaccard_join(frame(enumerate(texts), DOCS)).drop("n_shingles"))
+    assert found == [(number, number % 200, int(number % 200 < 50)) for number in range(250)]
+    assert sum(sent) < sum(map(len, texts)) / 2
+
+
+@settings(deadline=None)
+@given(st.lists(st.builds(range, st.integers(0, 50), st.integers(0, 600)), min_size=2, max_size=6))
+def test_signatures_never_overstate_a_difference(sets):
+    shingles = mix(np.array([token for one in sets for token in one], np.uint64))
+    left, right = np.triu_indices(len(sets))
+    bounds = differences(signatures(shingles, offsets_of(list(map(len, sets)))), left, right)
+    truths = np.array([len(set(sets[a]) ^ set(sets[b])) for a, b in zip(left, right)])
+    assert (bounds <= truths).all() and ((truths - bounds) % 2 == 0).all()
+
+
+def test_an_empty_table(frame):
+    assert rows(jaccard_join.jaccard_join(frame([], DOCS))) == []
