@@ -114,7 +114,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     n_blocks = totals["n_blocks"] or 0
     n_shards = recipe.n_readers * max(1, math.ceil(n_blocks / (recipe.shard_blocks * recipe.n_readers)))
     quotas = split_quotas(sources.select("colour", "quota"), totals["n_sources"], n_blocks, n_shards, recipe.seed)
-    return Mixture(documents, sources, _pieces(documents, _drawn_blocks(quotas, sources, recipe), recipe), n_shards)
+    # Until they are written down, Spark judges the blocks by the few quotas behind them, and would broadcast them.
+    blocks = materialize(_drawn_blocks(quotas, sources, recipe))
+    return Mixture(documents, sources, _pieces(documents, blocks, recipe), n_shards)
 
 
 def split_quotas(quotas: DataFrame, n_sources: int, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
