@@ -28,8 +28,9 @@ from reelmine.operators.connectivity import connected_components
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted
 
-# A block holds about this many bytes of text, and a task joins two blocks at a time.
+# A block holds at most about this many bytes of text and this many members, and a task joins two blocks at a time.
 BLOCK_BYTES = 2 << 20
+BLOCK_MEMBERS = 256
 # Groups of up to this many members are screened by their signatures.
 SCREENED_MEMBERS = 256
 
@@ -133,7 +134,7 @@ def _screened(ties: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
 def _n_blocks(condition: Column) -> Column:
     """The number of blocks that the members of a group need for which the condition holds."""
     n_bytes = F.sum(F.when(condition, F.octet_length("text") + ROW_BYTES).otherwise(0))
-    return F.ceil(n_bytes / BLOCK_BYTES)
+    return F.ceil(F.greatest(n_bytes / BLOCK_BYTES, F.count_if(condition) / BLOCK_MEMBERS))
 
 
 def _links(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
