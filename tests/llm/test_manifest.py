@@ -86,7 +86,8 @@ def test_the_audit_of_an_altered_copy_equals_brute_force(frame):
     random.Random(2).shuffle(langs)
     texts = itertools.cycle([*ODD_TEXTS, "-", "1:a", "plain words"])
     docs = [(7 * n - 99, f"s{n % 3}" if n % 5 else None, lang, n or None, next(texts)) for n, lang in enumerate(langs)]
-    docs += [docs[3], docs[3], docs[9], (docs[6][0], "twin", *docs[6][2:4], "SAME ID"), (None,) * 5, (None, *docs[4][1:])]
+    docs += [docs[3], docs[3], docs[9], (docs[6][0], "twin", *docs[6][2:4], "SAME ID")]
+    docs += [(None,) * 5, (None, *docs[4][1:])]
     clashing = dict.fromkeys(["leaf", "tree", "position", "root", "proof", "id", "_container"], F.lit("old"))
     found = audited_copy(frame(docs, DOCUMENTS).withColumns(clashing), frame(map(shouted, docs), DOCUMENTS))
     expected = brute_force(docs, shouted)

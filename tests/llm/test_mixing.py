@@ -64,7 +64,7 @@ def test_odd_rows_meet_their_targets_without_leaving_the_jvm(spark, frame, tmp_p
     plans = on_write(physical_plan)
     usage = queries.source_mix(spark, str(tmp_path))
     assert_meets_targets(rows(usage), docs, cyclic_weights(docs))
-    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", "".join([*plans, physical_plan(usage)]))
+    assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", "".join([*plans, physical_plan(usage)]))
 
 
 def test_blocks_hold_the_planned_words_whatever_the_order_of_the_rows(frame, setting):
@@ -100,7 +100,7 @@ def test_a_corpus_without_words_gives_an_empty_mix(frame, docs):
 
 def test_the_tree_keeps_the_quotas_of_many_sources_and_fills_shards_evenly(frame):
     quotas = [10**9, 0, *range(1, 300)]
-    leaves = rows(split_quotas(frame(enumerate(quotas), "colour long, quota long"), len(quotas), sum(quotas), 7, seed=1))
+    leaves = rows(split_quotas(frame(enumerate(quotas), "colour long, quota long"), len(quotas), sum(quotas), 7, 1))
     sizes, next_draw = Counter(), Counter()
     for shard, colour, first_draw, quota in leaves:
         assert first_draw == next_draw[colour]
@@ -115,7 +115,8 @@ def test_urns_follow_the_multivariate_hypergeometric_law(spark, monkeypatch, bun
     monkeypatch.setattr(draws, "BUNDLE_COLOURS", bundle_colours)
     balls, n_urns = [5, 3, 2], 20_000
     colours = F.posexplode(F.lit(balls).cast("array<bigint>")).alias("colour", "n_balls")
-    drawn = draws.draw_from_urns(spark.range(n_urns).toDF("urn").select("urn", F.lit(4).alias("n_draws"), colours), 3, 0)
+    urns = spark.range(n_urns).toDF("urn").select("urn", F.lit(4).alias("n_draws"), colours)
+    drawn = draws.draw_from_urns(urns, n_colours=3, seed=0)
     counts = drawn.toArrow().sort_by([("urn", "ascending"), ("colour", "ascending")])["n_drawn"].to_numpy()
     outcomes = Counter(map(tuple, counts.reshape(-1, 3).tolist()))
     assert len(outcomes) == 11
