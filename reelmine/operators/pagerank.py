@@ -26,6 +26,7 @@ ITERATIONS_PER_CHECKPOINT = 5
 _HORIZON = 64
 # A node rests only well below the residual that ends the iterations, so that waking it does not put off the end.
 _RESTING_SHARE = 0.25
+_ITERATIONS_PER_TEST = 2 * ITERATIONS_PER_CHECKPOINT
 
 
 def _check_damping(damping: float) -> None:
@@ -120,7 +121,7 @@ def rank_changes(graph: DataFrame, damping: float, iterations: int) -> DataFrame
 
 
 class ConvergedRanks(NamedTuple):
-    """Ranks of all nodes, the iterations they took, and the total change made since the checkpoint before the last."""
+    """Ranks of all nodes, the iterations they took, and the total of the last changes, which were not passed on."""
 
     ranks: DataFrame
     iterations: int
@@ -142,31 +143,31 @@ def converged_ranks(graph: DataFrame, damping: float, tolerance: float) -> Conve
     checkpoints, changes = Checkpoints(graph.sparkSession), Checkpoints(graph.sparkSession)
     graph, n_links = materialize_counted(graph.select("src", "dst", "n_edges"))
     state, n_nodes = materialize_counted(nodes(graph).withColumns({"mass": F.lit(1.0), "residual": F.lit(1.0)}))
-    allowed, total = tolerance / (1 + tolerance) / 2, n_nodes or 1.0
+    allowed = tolerance / (1 + tolerance) / 2
     # A loop without a weight hands each node its own state.
     with Transitions(graph.union(state.select("node", "node", F.lit(None))), n_links + n_nodes) as links:
-        for iteration in itertools.count(ITERATIONS_PER_CHECKPOINT, ITERATIONS_PER_CHECKPOINT):
+        for iteration in itertools.count(_ITERATIONS_PER_TEST, _ITERATIONS_PER_TEST):
             excess = F.col("residual") / (1 + F.col("mass") / (_HORIZON * (iteration // _HORIZON + 1)))
             moves = excess > _RESTING_SHARE * allowed
             stirred = changes.save(_pass_residuals(links, state.where(moves), moves, damping))
             state, last = checkpoints.save_measured(
-                _settled(state, stirred, moves), excess=F.max(excess), mass=F.sum("mass")
+                _settled(state, stirred, moves), excess=F.max(excess), mass=F.sum("mass"), change=F.sum("residual")
             )
-            before, total = total, last["mass"] or 1.0
             if (last["excess"] or 0.0) <= allowed:
                 break
 
-    last_change = 1 - before / total
-    log.info("ranks converged after %d iterations; the last few changed them by %g", iteration, last_change)
+    total = last["mass"] or 1.0
+    last_change = (last["change"] or 0.0) / total
+    log.info("ranks converged after %d iterations; the last changed them by %g", iteration, last_change)
     return ConvergedRanks(state.select("node", (F.col("mass") / total).alias("rank")), iteration, last_change)
 
 
 def _pass_residuals(links: Transitions, stirred: DataFrame, moves: Column, damping: float) -> DataFrame:
-    """The iterations between two checkpoints, over some nodes and those that they come to reach."""
+    """The iterations between two tests, over some nodes and those that they come to reach."""
     is_own, gain = F.col("weight").isNull(), damping * F.col("weight") * F.col("residual")
     mass = F.sum(F.when(is_own, F.col("mass")).otherwise(gain))
     residual = F.sum(F.when(~is_own, gain).when(moves, 0.0).otherwise(F.col("residual")))
-    for _ in range(ITERATIONS_PER_CHECKPOINT):
+    for _ in range(_ITERATIONS_PER_TEST):
         stirred = per_target(links.carry(stirred).where(is_own | moves), mass=mass, residual=residual)
     return stirred
 
