@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,35 @@ def build_baskets(rows: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFr
     Repeats are counted first, so even the busiest key gathers at most one entry per catalog movie.
     """
     return baskets_from_counts(rows.groupBy(*keys, "movie_id").count(), keys)
+
+
+def changed_sessions(histories: DataFrame, max_gap: int) -> DataFrame:
+    """``(user_id, first_ts, last_ts, movie_ids, replaces)`` of the sessions that hold a new rating, without a shuffle.
+
+    A user's ``rated`` lists ``(ts, movie_id, arrival)``, and the new ratings are those of the ``latest_arrival``.
+    ``replaces`` has the first seconds of the earlier sessions that a session took in, unless it starts like them.
+    """
+
+    def starts(times: Column) -> Column:
+        positions = F.transform(times, lambda _, position: position)
+        return F.filter(positions, lambda at: (at == 0) | (times[at] - F.get(times, at - 1) > max_gap))
+
+    def session(start: Column, number: Column) -> Column:
+        return F.slice("rated", start + 1, F.coalesce(F.get("starts", number + 1), F.size("rated")) - start)
+
+    # A generator has a list computed once per row, and not once for each element that refers to it.
+    ordered = histories.withColumn("rated", F.explode(F.array(F.sort_array("rated"))))
+    timed = ordered.withColumn("times", F.explode(F.array("rated.ts")))
+    cut = timed.withColumn("starts", F.explode(F.array(starts(F.col("times")))))
+    sessions = cut.select("user_id", "latest_arrival", F.explode(F.transform("starts", session)).alias("rated"))
+
+    earlier = F.filter("rated", lambda rating: rating["arrival"] != F.col("latest_arrival"))["ts"]
+    changed = sessions.withColumn("earlier", F.explode(F.array(earlier))).where(F.size("earlier") < F.size("rated"))
+    replaced = F.transform(starts(F.col("earlier")), lambda start: F.col("earlier")[start])
+    return changed.select(
+        "user_id",
+        F.array_min("rated.ts").alias("first_ts"),
+        F.array_max("rated.ts").alias("last_ts"),
+        F.sort_array("rated.movie_id").alias("movie_ids"),
+        F.array_remove(replaced, F.array_min("rated.ts")).alias("replaces"),
+    )

@@ -1,12 +1,9 @@
 """Baskets, and the rules mined from them, kept current as their input arrives."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from reelmine.kernels.sessions import SESSION_CHANGES, SESSION_STATE, update_sessions
+from reelmine.operators.baskets import changed_sessions
 from reelmine.operators.incremental import TRACKED_COLUMNS, settle_supports, track_supports
 from reelmine.operators.itemsets import MinSupport, as_movies, as_pairs, frequent
 from reelmine.operators.rules import MinedPairs, pair_rules
@@ -33,18 +30,20 @@ def session_baskets(
     """Keep one basket per sitting, which ends where a user's next rating is over ``max_gap`` seconds away.
 
     Spark's session windows must either forget old sessions or write all of them anew in every batch. Here each user's
-    sessions are keyed state, with a count per movie. A batch looks up only its own users, writes only the sessions
-    that it changed, deletes those that a late rating joined to an earlier one, and never reads the table.
+    ratings are keyed state. A batch looks up only its own users, writes only the sessions that it changed, deletes
+    those that a late rating joined to an earlier one, and never reads the table.
     """
     table = Table(output, ["user_id", "first_ts"])
-    by_user = ratings.select("user_id", "movie_id", "ts").dropna().groupBy("user_id")
-    changes = by_user.applyInPandasWithState(
-        partial(update_sessions, max_gap=max_gap), SESSION_CHANGES, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    # In a stream the current time is that of the batch, and stays the same when the batch is repeated.
+    arrival = F.unix_millis(F.current_timestamp())
+    stamped = ratings.select("user_id", "ts", "movie_id").dropna().withColumn("arrival", arrival)
+    histories = stamped.groupBy("user_id").agg(F.collect_list(F.struct("ts", "movie_id", "arrival")).alias("rated"))
+    changes = changed_sessions(histories.withColumn("latest_arrival", arrival), max_gap)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed, is_absorbed = materialize(batch), F.col("movie_ids").isNull()
-        table.upsert(changed.where(~is_absorbed), changed.where(is_absorbed), batch=batch_id)
+        changed = materialize(batch)
+        stale = changed.select("user_id", F.explode("replaces").alias("first_ts"))
+        table.upsert(changed.drop("replaces"), stale, batch=batch_id)
 
     return keep_current(changes, table, apply, interval, output_mode="update")
 

@@ -2,16 +2,12 @@
 
 import os
 import random
-from types import SimpleNamespace
 
-import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from reelmine.kernels import sessions
+from reelmine.operators.baskets import changed_sessions
 from reelmine.operators.itemsets import MinSupport
 from reelmine.sources.streams import replay_table, stream_session, watch_lines
 from reelmine.sources.tables import Table
@@ -114,23 +110,25 @@ def test_a_batch_touches_only_the_state_of_its_users_and_writes_only_changes(spa
     assert rows(written) == ([([1] * 9 + [2, 2], 100)] if job is baskets.user_baskets else [([1, 2], 200)])
 
 
-@settings(deadline=None)
-@given(st.lists(st.lists(st.tuples(st.integers(0, 60), st.integers(1, 3)), min_size=1), min_size=1, max_size=5))
-def test_sessions_do_not_depend_on_how_ratings_are_batched(batches):
-    state, table = SimpleNamespace(exists=False), {}
-    state.update = lambda value: vars(state).update(exists=True, get=value)
-    for batch in batches:
-        arrivals = [pd.DataFrame(part, columns=["ts", "movie_id"]) for part in (batch[:2], batch[2:])]
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(sessions, "STEP_SIZE", 2)
-            (changes,) = sessions.update_sessions(("a",), arrivals, state, max_gap=4)
-        table |= {first: (last, movies) for _, first, last, movies in changes.itertuples(index=False)}
+def test_sessions_do_not_depend_on_how_ratings_are_batched(spark, frame, tmp_path, output):
+    draw = random.Random(1)
+    ratings = [(str(draw.randrange(150)), draw.randrange(3), 1.0, draw.randrange(70)) for _ in range(2_400)]
+    frame(ratings, RATINGS).coalesce(1).write.parquet(str(tmp_path / "in"))
+    table = baskets.session_baskets(replay_table(spark, str(tmp_path / "in"), n_batches=4), output, max_gap=4).wait()
 
     expected = []
-    for ts, movie in sorted(rating for batch in batches for rating in batch):
-        first, _, movies = expected.pop() if expected and ts - expected[-1][1] <= 4 else (ts, ts, [])
-        expected.append((first, ts, sorted([*movies, movie])))
-    assert sorted((first, last, list(own)) for first, (last, own) in table.items() if own is not None) == expected
+    for user, ts, movie in sorted((user, ts, movie) for user, movie, _, ts in ratings):
+        goes_on = expected and expected[-1][0] == user and ts - expected[-1][2] <= 4
+        _, first, _, movies = expected.pop() if goes_on else (user, ts, ts, [])
+        expected.append((user, first, ts, sorted([*movies, movie])))
+    assert (table.version, rows(table.read())) == (4, expected)
+
+
+def test_a_long_history_is_cut_in_linear_time(spark):
+    numbers = F.sequence(F.lit(300_000), F.lit(1))
+    rated = F.transform(numbers, lambda n: F.struct((9 * n).alias("ts"), n.alias("movie_id"), n.alias("arrival")))
+    history = spark.range(1).select(F.lit("a"), F.slice(rated, F.col("id").cast("int") + 1, 300_000), F.lit(7))
+    assert rows(changed_sessions(history.toDF("user_id", "rated", "latest_arrival"), 4)) == [("a", 63, 63, [7], [])]
 
 
 def test_small_batches_rarely_read_the_history_and_keep_the_state_small(spark, tmp_path, output, on_write):
