@@ -4,8 +4,6 @@ Every shingle of a set flips one bit of its *signature*. Common shingles cancel,
 shingles as their signatures do in bits. Lengths are powers of two, so a longer signature folds to a shorter one.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 
