@@ -74,7 +74,7 @@ def test_the_log_ratio_equals_plain_python_where_no_n_grams_collide(frame):
         return [*words, *zip([None, *words], words)]
 
     raw = [joined(prose(seed, 60, n_kinds=5 + seed % 3 * 3)).upper() for seed in range(30)]
-    trusted = [text.lower() for text in raw[1::3]]
+    trusted, raw = [text.lower() for text in raw[1::3]], [*raw, "buy now " * 30]
     good, common = (Counter(gram for text in texts for gram in grams(text)) for texts in (trusted, raw))
     scale = good.total() / common.total()
     evidence = {gram: np.log((good[gram] + 16) / (scale * n + 16)) for gram, n in common.items()}
