@@ -1,5 +1,8 @@
 """The command line of the corpus operators. The password is made up for the test."""
 
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 
 from reelmine.llm.__main__ import main
@@ -29,3 +32,13 @@ def test_a_manifest_is_built_by_one_command_and_used_by_the_next(spark, frame, t
     main(["build-manifest", "--docs", docs, "--manifest", manifest, "--output", digests])
     main(["audit-documents", "--docs", changed, "--manifest", manifest, "--output", faults])
     assert rows(spark.read.parquet(faults).select("doc_id")) == [(2,)]
+
+
+def test_mixed_shards_are_written_in_the_order_of_their_blocks(frame, tmp_path):
+    docs, weights, shards = (str(tmp_path / name) for name in "abc")
+    frame([(1, "web", "en", 0, "a " * 15_360), (2, "books", "en", 0, "b " * 5_120)], DOCUMENTS).write.parquet(docs)
+    frame([("web", 1), ("books", 1)], "source string, weight int").write.parquet(weights)
+    main(["mix-shards", "--docs", docs, "--weights", weights, "--output", shards])
+    blocks = pq.read_table(shards).to_pydict()
+    assert blocks["slot"] == [0, 1, 2, 3, 4] * 8
+    assert Counter(" ".join(blocks["text"]).split()) == {"a": 10_240, "b": 10_240}
