@@ -15,9 +15,11 @@ from reelmine.operators.catalog import catalog_changes, catalog_from_lines, per_
 from reelmine.operators.genres import movie_period_totals
 from reelmine.operators.incremental import refresh_supports
 from reelmine.operators.itemsets import MinSupport, frequent, frequent_itemsets
-from reelmine.operators.pagerank import pagerank
+from reelmine.operators.links import Transitions, layout_notes
+from reelmine.operators.pagerank import RankGraph
 from reelmine.operators.ratings import RATING_KEY, current_ratings, rating_changes
 from reelmine.operators.skew import lookup_join
+from reelmine.session import in_background, in_session
 from reelmine.sources.files import Location
 from reelmine.sources.formats import parse_ratings
 from reelmine.sources.quarantine import quarantine, screen_grouped
@@ -25,6 +27,7 @@ from reelmine.sources.scratch import materialize_measured
 from reelmine.sources.tables import Table
 
 _FILE = ["file_name", "content"]
+_LINK = ["src", "dst"]
 
 
 def _with_last_outcome(table: Table) -> DataFrame:
@@ -173,11 +176,26 @@ def merge_itemsets(basket_lines: DataFrame, delivery: str, folder: Location) ->
     return JobResult(changes, {**baskets.figures("baskets"), "min_support": new_minimum})
 
 
+def _layout_folder(edges: Table) -> Location:
+    return edges.folder / "_layouts" / edges.version
+
+
+def _laid_out(edges: Table) -> Location:
+    """The bucketed layout of the table's current version, which is built from the table if it is missing."""
+    layout = _layout_folder(edges)
+    if layout_notes(layout) is None:
+        with Transitions(edges.read()) as links:
+            links.save(layout)
+    return layout
+
+
 def store_ranks(graph: DataFrame, folder: Location, damping: float, iterations: int) -> None:
-    """Store a graph in ``folder/edges`` and its ranks in ``folder/ranks``."""
-    edges = Table(folder / "edges")
+    """Store a graph, with its bucketed layout, in ``folder/edges`` and its ranks in ``folder/ranks``."""
+    edges = Table(folder / "edges", _LINK)
     edges.replace(graph)
-    Table(folder / "ranks").replace(pagerank(edges.read(), damping, iterations), damping=damping)
+    with RankGraph(edges.read(), damping, edges.read().count()) as prepared, in_background(folder.spark) as start:
+        start(prepared.save, _layout_folder(edges))
+        Table(folder / "ranks").replace(prepared.run(iterations), damping=damping)
 
 
 def merge_crawl(edge_lines: DataFrame, folder: Location, iterations: int) -> JobResult:
@@ -185,16 +203,24 @@ def merge_crawl(edge_lines: DataFrame, folder: Location, iterations: int) -> Job
 
     The new rank table has ``(node, old_rank, rank)``. A crawl with the same edges as the one last merged is
     skipped. One that equals an older crawl is merged, since pages can change back.
+
+    The edge table takes only the changes, and the stored links stay in their buckets. They are shuffled again only
+    when the graph, or one of its hubs, has outgrown the layout.
     """
-    edges, ranks = Table(folder / "edges"), Table(folder / "ranks")
-    stored, old_ranks = edges.read(), ranks.read().select("node", "rank")
+    edges, ranks = Table(folder / "edges", _LINK), Table(folder / "ranks")
+    old_ranks = ranks.read().select("node", "rank")
     crawl = inputs.screened_graph(edge_lines, folder)
     content = str(crawl.rows.agg(fingerprint("src", "dst", "n_edges")).first()[0])
-    is_repeat = content == ranks.notes.get("crawl")
+    is_repeat = content == ranks.notes.get("crawl") and edges.version == ranks.notes.get("edges_version")
     if not is_repeat:
-        not_crawled = lookup_join(stored, crawl.rows.select("src").distinct(), "src", "left_anti")
-        edges.replace(not_crawled.unionByName(crawl.rows))
-        new_ranks = pagerank(edges.read(), ranks.notes["damping"], iterations, start=old_ranks)
+        with Transitions(_laid_out(edges)) as stored:
+            # Only the layout's own session is sure to read it by buckets.
+            crawled = in_session(crawl.rows, stored.rows.sparkSession)
+            edges.upsert(crawled, deleted=stored.replaced_by(crawled))
+            if stored.has_room_for(crawled):
+                stored.save_with(crawled, _layout_folder(edges))
+        with RankGraph(_laid_out(edges), ranks.notes["damping"]) as merged:
+            new_ranks = merged.run(iterations, old_ranks)
         both = new_ranks.join(old_ranks.withColumnRenamed("rank", "old_rank"), "node", "left")
-        ranks.replace(both.select("node", "old_rank", "rank"), crawl=content)
+        ranks.replace(both.select("node", "old_rank", "rank"), crawl=content, edges_version=edges.version)
     return JobResult(ranks.read(), {**crawl.figures("edges"), "crawls_skipped": int(is_repeat)})

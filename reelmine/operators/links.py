@@ -4,7 +4,7 @@ import math
 from types import TracebackType
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.operators.skew import Salting, lookup_join
@@ -17,8 +17,10 @@ _MIN_LINKS_PER_PARTITION = 50_000
 _MAX_LINKS_PER_PARTITION = 10_000_000
 # Spark does not regard a single partition as a layout by key, and would shuffle it again.
 _MIN_PARTITIONS = 2
+# A saved layout serves until its partitions, or the parts of a hub, hold this many times what they should.
+_MAX_GROWTH = 2
 
-_LOOP_SETTINGS = {
+LOOP_SETTINGS = {
     # The layout fixes the partitioning, so planning again between hops could only add delay.
     "spark.sql.adaptive.enabled": "false",
     # All hops run the same generated code. Without a stage number in its name it is compiled once.
@@ -75,6 +77,15 @@ def transition_weights(graph: DataFrame) -> DataFrame:
     return _with_weight(lookup_join(graph, out_degrees(graph).withColumnRenamed("node", "src"), "src"))
 
 
+def layout_partitions(spark: SparkSession, n_links: int) -> int:
+    """Enough partitions to keep the cores busy and each partition bounded, but no tiny ones."""
+    return max(
+        min(spark.sparkContext.defaultParallelism, math.ceil(n_links / _MIN_LINKS_PER_PARTITION)),
+        math.ceil(n_links / _MAX_LINKS_PER_PARTITION),
+        _MIN_PARTITIONS,
+    )
+
+
 class Links:
     """Rows ``(src, dst, ...)``, partitioned and sorted by source once and kept on the executors.
 
@@ -86,19 +97,14 @@ class Links:
     """
 
     def __init__(self, links: DataFrame, n_saved: int | None = None) -> None:
-        session = derived_session(links.sparkSession, _LOOP_SETTINGS)
+        session = derived_session(links.sparkSession, LOOP_SETTINGS)
         self._checkpoints = Checkpoints(session)
         if n_saved is None:
             self._table, n_links = self._checkpoints.save_counted(links)
         else:
             self._table, n_links = in_session(links, session), n_saved
         self._n_links = n_links
-        n_partitions = max(
-            min(session.sparkContext.defaultParallelism, math.ceil(n_links / _MIN_LINKS_PER_PARTITION)),
-            math.ceil(n_links / _MAX_LINKS_PER_PARTITION),
-            _MIN_PARTITIONS,
-        )
-        session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+        session.conf.set("spark.sql.shuffle.partitions", layout_partitions(session, n_links))
         self._salting = Salting.for_facts(self._table, "src", n_links)
         keys = self._salting.join_keys
         partitioned = self._salting.scatter(self._table).repartition(*keys)
@@ -143,15 +149,41 @@ class Transitions(Links):
 
     def save(self, folder: Location, **notes: Any) -> None:
         """Write the partitions as they lie to a bucketed table, with ``notes`` for :func:`layout_notes`."""
+        self._write(self.rows, self.out_degrees, folder, notes)
+
+    def replaced_by(self, crawl: DataFrame) -> DataFrame:
+        """``(src, dst)`` of those links of a reopened layout whose source is also one in the graph ``crawl``."""
+        return self._join_by_source(self._table, out_degrees(crawl), "left_semi").select("src", "dst")
+
+    def has_room_for(self, crawl: DataFrame) -> bool:
+        """Whether the partitions stay bounded and balanced with the links of ``crawl``."""
+        session = self.rows.sparkSession
+        n_links, n_salts = self._table.count() + crawl.count(), dict(_hot_keys(self._salting))
+        hubs = _hot_keys(Salting.for_facts(in_session(crawl, session), "src", n_links))
+        is_balanced = all(needed <= _MAX_GROWTH * n_salts.get(hub, 1) for hub, needed in hubs)
+        return is_balanced and layout_partitions(session, n_links) <= _MAX_GROWTH * shuffle_partitions(session)
+
+    def save_with(self, crawl: DataFrame, folder: Location, **notes: Any) -> None:
+        """Save a reopened layout anew, with all links of the sources of ``crawl`` replaced by its own.
+
+        A weight depends only on the links of its source, so the other links go unchanged from each bucket to the same
+        bucket of the new table. Only the crawl is weighed and shuffled.
+        """
+        crawl = in_session(crawl, self.rows.sparkSession)
+        degrees = out_degrees(crawl)
+        partitioned = self._salting.scatter(crawl).repartition(*self._salting.join_keys)
+        links = self._join_by_source(self._table, degrees, "left_anti").unionByName(self._weighed(partitioned, degrees))
+        self._write(links, self.out_degrees.join(degrees, "node", "left_anti").unionByName(degrees), folder, notes)
+
+    def _write(self, links: DataFrame, degrees: DataFrame, folder: Location, notes: dict[str, Any]) -> None:
         folder.set_aside()
-        self.out_degrees.write.parquet((folder / "out_degrees").path)
-        hot_keys = [] if self._salting.hot_keys is None else self._salting.hot_keys.collect()
-        n_buckets = shuffle_partitions(self.rows.sparkSession)
-        write_bucketed(self.rows, folder / "links", self._salting.join_keys, n_buckets, hot_keys=hot_keys, notes=notes)
+        degrees.write.parquet((folder / "out_degrees").path)
+        keys, n_buckets = self._salting.join_keys, shuffle_partitions(links.sparkSession)
+        write_bucketed(links, folder / "links", keys, n_buckets, hot_keys=_hot_keys(self._salting), notes=notes)
 
     def _reopen(self, folder: Location) -> None:
         record = bucket_record(folder / "links")
-        session = derived_session(folder.spark, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": record["n_buckets"]})
+        session = derived_session(folder.spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": record["n_buckets"]})
         self._checkpoints, self._n_links = Checkpoints(session), None
         self._table = read_bucketed(session, folder / "links")
         hot_keys = session.createDataFrame(record["hot_keys"], "_hot_key bigint, _n_salts int")
@@ -161,13 +193,20 @@ class Transitions(Links):
 
     def _complete(self, partitioned: DataFrame) -> DataFrame:
         self.out_degrees = out_degrees(self._table).persist()
-        return _with_weight(self._join_by_source(partitioned, self.out_degrees, "inner")).drop("n_edges", "out_degree")
+        return self._weighed(partitioned, self.out_degrees)
+
+    def _weighed(self, partitioned: DataFrame, degrees: DataFrame) -> DataFrame:
+        return _with_weight(self._join_by_source(partitioned, degrees, "inner")).drop("n_edges", "out_degree")
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
         super().__exit__(kind, error, trace)
         self.out_degrees.unpersist()
 
 
+def _hot_keys(salting: Salting) -> list[tuple[int, int]]:
+    return [] if salting.hot_keys is None else salting.hot_keys.collect()
+
+
 def layout_notes(folder: Location) -> dict[str, Any] | None:
     """The notes of the layout that :meth:`Transitions.save` wrote to a folder, or None if none was finished there."""
     record = bucket_record(folder / "links")

@@ -1,11 +1,14 @@
 """Merges can be repeated, also after a stop. All deliveries are made up for the tests."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelmine.jobs import merging
 from reelmine.operators.itemsets import MinSupport
-from reelmine.operators.links import count_edges
+from reelmine.operators.links import Transitions, count_edges
 from reelmine.sources.quarantine import quarantine
 from reelmine.sources.tables import Table
 from tests.helpers import BASKETS, CATALOG, EDGES, RATINGS, rows
@@ -90,3 +93,64 @@ def test_a_crawl_replaces_all_edges_of_its_sources_once(frame, lines, output, st
         assert merging.merge_crawl(lines("1 4", "1 4"), output, iterations=1).figures["crawls_skipped"] == n_skipped
     assert rows(Table(output / "edges").read()) == [(1, 4, 2), (2, 1, 1)]
     assert rows(Table(output / "ranks").read()) == [(1, 0.5, pytest.approx(0.34)), (4, None, pytest.approx(0.5))]
+
+
+def ranks_after(edges, ranks=None):
+    """One plain iteration at a damping of 0.8, after ``ranks`` or from the start."""
+    degrees, inflow = Counter(src for src, _ in edges), Counter()
+    for src, dst in edges:
+        inflow[dst] += (1 / len(degrees) if ranks is None else ranks.get(src, 0.2 / len(degrees))) / degrees[src]
+    return {node: 0.2 / len(degrees) + 0.8 * value for node, value in inflow.items()}
+
+
+@pytest.mark.usefixtures("hot_keys")
+def test_crawls_that_bring_keep_and_shrink_a_hub_equal_brute_force(frame, lines, output):
+    draw = random.Random(1)
+
+    def links_of(sources, n):
+        return [(src, draw.randrange(60)) for src in sources for _ in range(n)]
+
+    edges = links_of(range(40), 3)
+    merging.store_ranks(count_edges(frame(edges, EDGES)), output, damping=0.8, iterations=1)
+    ranks, hub = ranks_after(edges), [(7, node) for node in range(400)]
+    for crawl, is_split in ((links_of(range(35, 45), 2), False), (hub, True), (hub[50:], True), (hub[:1], True)):
+        edges = [edge for edge in edges if edge[0] not in dict(crawl)] + crawl
+        ranks = ranks_after(edges, ranks)
+        merged = merging.merge_crawl(lines(*(f"{src} {dst}" for src, dst in crawl)), output, iterations=1)
+        stored = Table(output / "edges")
+        assert dict(merged.rows.select("node", "rank").collect()) == pytest.approx(ranks)
+        assert rows(stored.read()) == sorted((*edge, n) for edge, n in Counter(edges).items())
+        with Transitions(stored.folder / "_layouts" / stored.version) as layout:
+            assert ("_salt" in layout.rows.columns) == is_split
+
+
+def test_a_small_crawl_neither_shuffles_the_stored_edges_nor_rewrites_their_table(
+    spark, lines, output, setting, traffic
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    graph = spark.range(40_000).selectExpr("id DIV 200 src", "id % 200 dst", "1L n_edges")
+    merging.store_ranks(graph, output, damping=0.8, iterations=1)
+    _, moved = traffic(lambda: merging.merge_crawl(lines("1 4", "300 1"), output, iterations=2))
+    assert moved.rows_shuffled < 4_000
+    assert spark.read.parquet((output / "edges" / "version=2").path).count() == 202
+
+
+def test_a_graph_that_outgrows_its_buckets_gets_more(frame, lines, output, monkeypatch):
+    monkeypatch.setattr("reelmine.operators.links._MAX_LINKS_PER_PARTITION", 10)
+    merging.store_ranks(count_edges(frame([(0, 1)], EDGES)), output, damping=0.8, iterations=1)
+    merging.merge_crawl(lines(*(f"{node} 0" for node in range(1, 60))), output, iterations=1)
+    with Transitions(output / "edges" / "_layouts" / 2) as layout:
+        assert layout.rows.select(F.spark_partition_id()).distinct().count() == 6
+
+
+def test_a_stop_between_the_edges_and_their_layout_loses_neither(frame, lines, output, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    merging.store_ranks(count_edges(frame([(1, 2), (2, 1)], EDGES)), output, damping=0.8, iterations=1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Transitions, "save_with", stop)
+        merging.merge_crawl(lines("1 3"), output, iterations=1)
+    merged = merging.merge_crawl(lines("3 2"), output, iterations=1).rows
+    expected = ranks_after([(1, 3), (2, 1), (3, 2)], {1: 0.5, 2: 0.5})
+    assert dict(merged.select("node", "rank").collect()) == pytest.approx(expected)
