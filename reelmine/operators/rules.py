@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.dates import period_start
@@ -18,7 +18,7 @@ from reelmine.operators.itemsets import (
     with_each_left_out,
 )
 from reelmine.operators.pairs import both_directions, frequent_pairs, tile_baskets, tile_members
-from reelmine.operators.ranking import top_per_group
+from reelmine.operators.ranking import running_totals, top_per_group
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize
 
@@ -128,9 +128,13 @@ def recommend_by_rules(rated: DataFrame, rules: DataFrame, n: int) -> DataFrame:
 
 
 def _rule_pages(rules: DataFrame) -> DataFrame:
-    """``(page, rules)``, where a page is named by its antecedent ``movie_id`` and the ``start`` among its rules."""
-    position = F.row_number().over(Window.partitionBy("antecedent").orderBy(F.desc("confidence"), "consequent")) - 1
-    placed = rules.withColumn("start", F.floor(position / RULES_PER_PAGE) * RULES_PER_PAGE)
+    """``(page, rules)``, where a page is named by its antecedent ``movie_id`` and the ``start`` among its rules.
+
+    Rules are numbered over ranges, so those of a movie that goes with all others are sorted by many tasks.
+    """
+    saved = materialize(rules.select("antecedent", "consequent", "confidence"))
+    numbered = running_totals(saved, ["antecedent"], [F.desc("confidence"), "consequent"], position=F.lit(1))
+    placed = numbered.withColumn("start", F.col("position") - F.col("position") % RULES_PER_PAGE)
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("confidence"), "consequent")))
     pages = placed.groupBy("antecedent", "start").agg(best_first.alias("rules"))
     return materialize(pages.select(F.struct(F.col("antecedent").alias("movie_id"), "start").alias("page"), "rules"))

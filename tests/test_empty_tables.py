@@ -11,7 +11,9 @@ PLANS = [
     "ratings_against_history",
     "similar_movies",
     "frequent_itemsets",
+    "rule_recommendations",
     "resume_pagerank",
+    "refresh_pagerank",
     "pagerank_converged",
     "dead_end_layers",
     "shortest_link_paths",
@@ -23,7 +25,7 @@ PLANS = [
 @pytest.fixture(scope="module")
 def data_dir(frame, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in ("ratings", "edges", "rating_lines", "basket_lines"):
+    for name in ("ratings", "edges", "rating_lines", "basket_lines", "edge_lines"):
         frame([], SCHEMAS[name]).write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
