@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmine.operators.links import Links, nodes, reversed_edges
 from reelmine.operators.ranking import top_per_group
 from reelmine.operators.skew import Salting, lookup_join
-from reelmine.sources.scratch import Checkpoints, materialize, new_folder, save_measured
+from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted, new_folder, save_measured
 
 _HOPS_PER_CHECKPOINT = 5
 _HOPS_PER_SEARCH = 25
@@ -80,14 +80,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _merge_targets(links: DataFrame, attempt: int) -> DataFrame:
     """``(node, label)``: where each node arrives by stepping a few times to the first neighbour.
 
-    Such a walk soon swings between two nodes, so the first of its last two nodes is taken.
+    Such a walk soon swings between two nodes, so the first of its last two nodes is taken. Walks grow at their start:
+    a node takes over the walk of its first neighbour. Every join thus has the same hot keys, which are found once.
     """
     neighbours = links.unionByName(reversed_edges(links)).where(F.col("src") != F.col("dst"))
-    steps = materialize(neighbours.groupBy("src").agg(F.min_by("dst", _priority("dst", attempt)).alias("dst")))
-    walks = steps.withColumn("node", F.col("src"))
+    first_neighbour = F.min_by("dst", _priority("dst", attempt))
+    steps, n_steps = materialize_counted(neighbours.groupBy("src").agg(first_neighbour).toDF("node", "via"))
+    salting = Salting.for_facts(steps, "via", n_steps)
+    walks = steps.select("node", F.col("node").alias("src"), F.col("via").alias("dst"))
     for _ in range(_STEPS_PER_MERGE - 1):
-        # Walks gather on a hub only as they go, so splitting its partition is left to adaptive execution.
-        walks = walks.select("node", F.col("dst").alias("src")).join(steps, "src")
+        onward = salting.replicate(walks.withColumnRenamed("node", "via"))
+        walks = salting.scatter(steps).join(onward, salting.join_keys).select("node", "src", "dst")
     label = F.when(_priority("src", attempt) < _priority("dst", attempt), F.col("src")).otherwise(F.col("dst"))
     return materialize(walks.select("node", label.alias("label")))
 

@@ -246,3 +246,13 @@ def test_a_deep_ladder_does_not_have_the_cyclic_core_rewritten_for_every_layer(f
     layers = connectivity.dead_end_layers(frame([*core, *ladder, (100, 0)], EDGES))
     assert rows(layers) == [(node, 14 - node) for node in range(14)]
     assert sum(n_rows > len(core) / 2 for n_rows in n_written) <= 3
+
+
+@pytest.mark.usefixtures("hot_keys")
+def test_the_walks_that_gather_on_a_hub_are_spread_over_tasks(spark, setting, on_write):
+    setting("spark.sql.adaptive.enabled", "false")
+    star = spark.range(1, 2_000).selectExpr("0L src", "id dst")
+    sizes = on_write(lambda table: rows(table.selectExpr("spark_partition_id() task").groupBy("task").count()))
+    labels = connectivity._merge_targets(star, attempt=0)
+    assert max(n for _, n in sizes[-1]) < 1_000
+    assert [n for _, n in rows(labels.groupBy("label").count())] == [2_000]
