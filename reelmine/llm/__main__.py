@@ -76,6 +76,11 @@ def audit_documents(docs: DataFrame, manifest: Location) -> DataFrame:
     return Manifest.open(manifest).audit(docs).where("NOT verified").select("doc_id", "leaf", "found_leaf")
 
 
+def compare_manifests(earlier: Location, later: Location) -> DataFrame:
+    """List the documents that differ between two versions of a table, from their manifests alone."""
+    return Manifest.open(later).changes_since(Manifest.open(earlier))
+
+
 def group_spellings(docs: DataFrame) -> DataFrame:
     """Give every word of the vocabulary its much more frequent form, if one is a single edit away."""
     return group_spelling_variants(letter_runs(docs))
@@ -99,6 +104,7 @@ COMMANDS = (
     normalise_archives,
     build_manifest,
     audit_documents,
+    compare_manifests,
     group_spellings,
     mix_shards,
 )

@@ -99,6 +99,35 @@ class Manifest:
             .withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
         )
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """``(doc_id, change, n_removed, n_added)`` of the ids whose rows differ between two versions of a table.
+
+        No text is read. Equal roots settle the matter at once, and the leaves of a group whose subroot is the same in
+        both are not compared. The counts are of rows, so one more copy of a repeated row is a change too. ``change``
+        is ``added``, ``removed``, or ``changed`` if rows both went and came. All null ids count as one.
+        """
+        if (self.fields, self.group_by) != (earlier.fields, earlier.group_by):
+            raise ValueError("only manifests with the same fields and groups can be compared")
+
+        def signed(name: str, schema: str) -> DataFrame:
+            now, before = (_read(manifest.folder / name, schema) for manifest in (self, earlier))
+            return now.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+
+        def unbalanced(rows: DataFrame, *keys: str) -> DataFrame:
+            return rows.groupBy(*keys).agg(F.sum("sign").alias("gain")).where(F.col("gain") != 0)
+
+        leaves = signed("leaves", _LEAVES)
+        if self.root == earlier.root:
+            leaves = leaves.limit(0)
+        else:
+            trees = unbalanced(signed("subroots", _SUBROOTS), "tree", "digest").select("tree").distinct()
+            leaves = lookup_join(leaves, materialize(trees), "tree", "left_semi")
+        gain, zero = F.col("gain"), F.lit(0)
+        counts = F.sum(F.greatest(-gain, zero)).alias("n_removed"), F.sum(F.greatest(gain, zero)).alias("n_added")
+        change = F.when(F.col("n_removed") == 0, "added").when(F.col("n_added") == 0, "removed").otherwise("changed")
+        differing = unbalanced(leaves, "doc_id", "leaf").groupBy("doc_id").agg(*counts)
+        return differing.select("doc_id", change.alias("change"), "n_removed", "n_added")
+
     def _with_proofs(self, leaves: DataFrame, *keep: str) -> DataFrame:
         """Proofs are handed down from the root, and become one per leaf only after the last shuffle."""
         crown = _levels(self.folder / "crown", self.n_crown_levels)

@@ -33,6 +33,11 @@ def test_a_manifest_is_built_by_one_command_and_used_by_the_next(spark, frame, t
     main(["audit-documents", "--docs", changed, "--manifest", manifest, "--output", faults])
     assert rows(spark.read.parquet(faults).select("doc_id")) == [(2,)]
 
+    later, later_digests, changes = (str(tmp_path / name) for name in "fgh")
+    main(["build-manifest", "--docs", changed, "--manifest", later, "--output", later_digests])
+    main(["compare-manifests", "--earlier", manifest, "--later", later, "--output", changes])
+    assert rows(spark.read.parquet(changes)) == [(2, "changed", 1, 1)]
+
 
 def test_mixed_shards_are_written_in_the_order_of_their_blocks(frame, tmp_path):
     docs, weights, shards = (str(tmp_path / name) for name in "abc")

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,28 @@ def test_a_reopened_manifest_proves_its_rows_and_finds_changed_lost_and_added_on
         write_manifest(frame(docs, DOCUMENTS), output)
 
 
+def test_two_manifests_tell_what_changed_without_comparing_equal_groups(frame, output, traffic):
+    steady = [(doc_id, "web", "en", 1, "same") for doc_id in range(100, 600)]
+    old = [(doc_id, "web", None, 1, "old") for doc_id in (None, 1, 2, 3, 4, 5)]
+    new = [(None, "web", None, 1, None), (1, "web", None, 1, ""), (3, "web", "fr", 1, "old"), old[4], *old[4:]]
+    earlier = write_manifest(frame([*steady, *old], DOCUMENTS), output / "earlier", fan_out=32)
+    later = write_manifest(frame([*new, (6, *old[1][1:]), *steady], DOCUMENTS), output / "later", fan_out=32)
+    changes, moved = traffic(lambda: rows(later.changes_since(earlier)))
+    assert changes == [
+        (None, "changed", 1, 1),
+        (1, "changed", 1, 1),
+        (2, "removed", 1, 0),
+        (3, "changed", 1, 1),
+        (4, "added", 0, 1),
+        (6, "added", 0, 1),
+    ]
+    assert moved.rows_shuffled < 50
+    changes, moved = traffic(lambda: rows(later.changes_since(later)))
+    assert (changes, moved.rows_read) == ([], 0)
+    with pytest.raises(ValueError, match="same fields"):
+        later.changes_since(replace(earlier, fields=["text"]))
+
+
 def test_an_only_row_is_its_own_root(frame):
     docs, leaf = frame([(5, "é", None, -1, "")], DOCUMENTS), digest("1:52:é-2:-10:")
     assert rows(audited_copy(docs, docs)) == [(5, leaf, leaf, leaf, digest(), leaf, True)]
@@ -122,3 +145,4 @@ def test_an_only_row_is_its_own_root(frame):
 def test_an_empty_table_has_no_root(frame, output):
     manifest = write_manifest(frame([], DOCUMENTS), output)
     assert (manifest.root, rows(manifest.audit(frame([], DOCUMENTS)))) == (None, [])
+    assert rows(manifest.changes_since(manifest)) == []
