@@ -2,15 +2,17 @@
 
 After Cox, "Regular Expression Matching with a Trigram Index" (2012). The pattern is parsed by Python's own
 ``re``. Whatever is not understood here is taken to match anything, so a query never rules out a match.
+That parser is not a public interface. Under a Python in which it has changed, rules scan all texts, with a warning.
 """
 
+import logging
 import re
 from collections.abc import Iterable
-from re import _constants as syntax
-from re import _parser
 
 from reelmine.llm.kernels.trigrams import TrigramQuery
 
+log = logging.getLogger(__name__)
+
 ANY_TEXT = TrigramQuery()
 
 # A part of a pattern that can match more strings than this is no longer spelled out.
@@ -24,7 +26,11 @@ def trigram_query(pattern: re.Pattern) -> TrigramQuery:
     """A query that holds for every text in which ``pattern``, compiled with ``re.ASCII``, finds a match."""
     if not pattern.flags & re.ASCII:
         raise ValueError("the index folds only ASCII letters, so the pattern must be compiled with re.ASCII")
-    return _as_query(_sequence(_parser.parse(pattern.pattern, pattern.flags)))
+    try:
+        return _as_query(_sequence(re._parser.parse(pattern.pattern, pattern.flags)))
+    except (AttributeError, LookupError, TypeError, ValueError) as error:
+        log.warning("%r could not be analysed and will scan all texts: %r", pattern.pattern, error)
+        return ANY_TEXT
 
 
 def _all_of(queries: Iterable[TrigramQuery]) -> TrigramQuery:
@@ -64,19 +70,19 @@ def _choice(options: list[_Known]) -> _Known:
     return _any_of(map(_as_query, options))
 
 
-def _node(operation: int, argument) -> _Known:
-    match operation:
-        case syntax.LITERAL if argument != ord("\N{REPLACEMENT CHARACTER}"):
+def _node(operation, argument) -> _Known:
+    match operation.name:
+        case "LITERAL" if argument != ord("\N{REPLACEMENT CHARACTER}"):
             return {chr(argument).encode(errors="surrogatepass").lower()}
-        case syntax.AT | syntax.ASSERT | syntax.ASSERT_NOT:
+        case "AT" | "ASSERT" | "ASSERT_NOT":
             return {b""}
-        case syntax.IN:
+        case "IN":
             return _choice([_node(*member) for member in argument])
-        case syntax.BRANCH:
+        case "BRANCH":
             return _choice([_sequence(option) for option in argument[1]])
-        case syntax.SUBPATTERN if not argument[1] & re.UNICODE:
+        case "SUBPATTERN" if not argument[1] & re.UNICODE:
             return _sequence(argument[-1])
-        case syntax.MAX_REPEAT | syntax.MIN_REPEAT | syntax.POSSESSIVE_REPEAT:
+        case "MAX_REPEAT" | "MIN_REPEAT" | "POSSESSIVE_REPEAT":
             least, most, body = argument
             if least:
                 return _as_query(_sequence(body))

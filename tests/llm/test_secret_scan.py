@@ -25,6 +25,15 @@ def candidates(pattern, texts):
     return TrigramIndex(pa.array(texts, pa.string()), query.trigrams()).rows(query).tolist()
 
 
+def test_a_changed_pattern_parser_leads_to_a_full_scan(monkeypatch, caplog):
+    pattern = re.compile("password", re.ASCII)
+    assert trigram_query(pattern) != ANY_TEXT
+    with monkeypatch.context() as patch:
+        patch.delattr(re, "_parser")
+        assert trigram_query(pattern) == ANY_TEXT
+    assert "will scan all texts" in caplog.text
+
+
 @settings(deadline=None, max_examples=400)
 @given(PATTERNS, st.lists(st.lists(st.sampled_from(["abc", "cab", *"abcABé "]), max_size=5).map("".join), min_size=8))
 def test_the_index_never_rules_out_a_match(pattern, texts):
