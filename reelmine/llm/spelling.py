@@ -23,6 +23,8 @@ from reelmine.sources.scratch import Checkpoints, materialize, materialize_measu
 
 # The letters of ASCII and the upper quarter of Latin-1.
 LETTERS = r"[A-Za-zÀ-ÿ]"
+# Shorter words that are one edit apart are mostly different words.
+MIN_LENGTH = 6
 # A bucket with more words than this is divided, unless its span is a single position.
 BUCKET_WORDS = 256
 
@@ -30,17 +32,19 @@ _SLICE_BYTES = 16 << 20
 _NEAR = "word string, n_near bigint, form string, form_n bigint"
 
 
-def letter_runs(docs: DataFrame, letters: str = LETTERS) -> DataFrame:
-    """``(doc_id, word)`` for every maximal run of ``letters`` in every text, with A to Z lowered.
+def letter_runs(docs: DataFrame, letters: str = LETTERS, min_length: int = MIN_LENGTH) -> DataFrame:
+    """``(doc_id, word)`` for every maximal run of at least ``min_length`` letters in every text, with A to Z lowered.
 
     Null and empty texts have none, repeated rows repeat theirs, and other columns are ignored.
     """
-    runs = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(f"{letters}+"), 0)
-    return docs.select("doc_id", F.explode(runs).alias("word"))
+    runs, run = F.regexp_extract_all("text", F.lit(f"{letters}{{{min_length},}}"), 0), F.col("run")
+    # On pure ASCII, Spark's own lowering does the same many times faster.
+    word = F.when(F.octet_length(run) == F.length(run), F.lower(run)).otherwise(ascii_lower(run))
+    return docs.select("doc_id", F.explode(runs).alias("run")).select("doc_id", word.alias("word"))
 
 
 def group_spelling_variants(
-    occurrences: DataFrame, min_length: int = 6, min_count: int = 5, dominance: float = 5
+    occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = 5, dominance: float = 5
 ) -> DataFrame:
     """``(word, form, root, n, n_near, form_n)`` of the vocabulary, from one row per occurrence of a ``word``.
 
@@ -54,7 +58,9 @@ def group_spelling_variants(
     """
     if min_length < 1 or dominance <= 1:
         raise ValueError("words need at least one code point, and a form must be more frequent than its variant")
-    counts = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
+    # A generator has the caller's expression for a word computed once, and not again for the filter.
+    computed = occurrences.select(F.explode(F.array("word")).alias("word"))
+    counts = computed.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
     vocabulary = materialize(counts.where(F.col("n") >= min_count))
 
     best = F.min_by(F.struct("form", "form_n"), F.struct(-F.col("form_n"), "form")).alias("best")

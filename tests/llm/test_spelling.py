@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -36,6 +37,15 @@ def brute_force(occurrences, min_length=6, min_count=5, dominance=5):
     return [(w, forms[w], root(w), counts[w], n_near[w], counts.get(forms[w])) for w in sorted(counts)]
 
 
+@pytest.mark.parametrize("min_length", [1, 6])
+def test_runs_are_maximal_and_only_ascii_is_lowered(frame, min_length):
+    draw = random.Random(1)
+    texts = [*ODD_TEXTS, *("".join(draw.choices("aIZAbcdÀÉ×ÿİ 1", k=200)) for _ in range(50))]
+    runs = [(doc_id, run) for doc_id, text in enumerate(texts) for run in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
+    expected = [(doc_id, run.encode().lower().decode()) for doc_id, run in runs if len(run) >= min_length]
+    assert rows(letter_runs(frame(list(enumerate(texts)), DOCS), min_length=min_length)) == sorted(expected)
+
+
 def test_forms_ties_and_chains_worked_by_hand(frame):
     counts = {"Letters": 125, "letter": 25, "lettor": 5, "latter": 25, "lxtter": 5, "lette": 99, "litter": 4}
     counts |= {"Äpfeln": 5, "äpfeln": 24, "a×b÷cd": 5}
