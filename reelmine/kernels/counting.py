@@ -123,28 +123,6 @@ def containment_counts(baskets: pa.ListArray, movies: np.ndarray, itemsets: np.n
     return np.concatenate([np.bitwise_count(bits).sum(axis=1, dtype=np.int64) for bits in common])
 
 
-def ordered_counts(histories: pa.ListArray, times: np.ndarray, sequences: np.ndarray) -> np.ndarray:
-    """How many histories have the movies of each row of ``sequences`` at strictly increasing ``times``.
-
-    A history lists a movie once. A sequence is tried only on the histories that have its rarest movie.
-    """
-    listed = histories.flatten().to_numpy()
-    movies, codes = np.unique(np.append(listed, sequences), return_inverse=True)
-    codes, wanted = codes[: len(listed)], codes[len(listed) :].reshape(sequences.shape)
-    keys = codes << 32 | np.repeat(np.arange(len(histories)), histories.value_lengths().to_numpy())
-    order = np.argsort(keys)
-    keys, times, n_holders = keys[order], times[order], np.bincount(codes, minlength=len(movies))
-    rarest, ends = wanted[np.arange(len(wanted)), n_holders[wanted].argmin(axis=1)], np.cumsum(n_holders)
-
-    counts = np.zeros(len(sequences), np.int64)
-    for step in np.split(np.arange(len(wanted)), np.flatnonzero(np.diff(n_holders[rarest].cumsum() // STEP_SIZE)) + 1):
-        spans = n_holders[rarest[step]]
-        holders = keys[np.repeat(ends[rarest[step]] - np.cumsum(spans), spans) + np.arange(spans.sum())] & 0xFFFFFFFF
-        tried, latest = np.repeat(step, spans), np.iinfo(np.int64).min
-        for column in wanted.T:
-            sought = column[tried] << 32 | holders
-            slots = np.searchsorted(keys[:-1], sought)
-            follows = (keys[slots] == sought) & (times[slots] > latest)
-            tried, holders, latest = tried[follows], holders[follows], times[slots[follows]]
-        counts += np.bincount(tried, minlength=len(counts))
-    return counts
+def counts_in_baskets(baskets: pa.RecordBatch, movies: np.ndarray, itemsets: np.ndarray) -> np.ndarray:
+    """:func:`containment_counts` for the ``movie_ids`` of a batch."""
+    return containment_counts(baskets["movie_ids"], movies, itemsets)

@@ -1,7 +1,7 @@
 """Baskets turned on their side: for each movie a bitmap of the baskets that hold it, without its empty words."""
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +17,25 @@ BITMAP_SCHEMA = pa.schema(
 # The rows of :func:`count_pages` are sorted by these. A page's candidates come first, under a negative segment.
 PAGE_ORDER = ("page", "shard", "segment")
 
+# Given some rows, ascending movies and candidates as rows of positions among those: how often each candidate is held.
+Count = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
+
+
+def numbered_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut a partition into *segments* of bounded size, with numbers that no other partition uses."""
+    return enumerate(in_large_steps(batches), TaskContext.get().partitionId() << 32)
+
 
 def segment_bitmaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a partition into *segments*, and give the numbers of the filled ``words`` and their ``bits`` per movie."""
-    for number, batch in enumerate(in_large_steps(batches)):
+    """The numbers of the filled ``words``, and their ``bits``, per segment and movie."""
+    for segment, batch in numbered_segments(batches):
         listed, baskets = batch["movie_ids"].flatten().to_numpy(), pc.list_parent_indices(batch["movie_ids"]).to_numpy()
         order = np.argsort(listed, kind="stable")
         listed, baskets = listed[order], baskets[order]
         firsts = run_offsets(listed, baskets // WORD_BITS)[:-1]
         offsets, bits = run_offsets(listed[firsts]), np.bitwise_or.reduceat(single_bits(baskets), firsts)
         columns = {
-            "segment": np.full(len(offsets) - 1, TaskContext.get().partitionId() << 32 | number),
+            "segment": np.full(len(offsets) - 1, segment),
             "movie_id": listed[firsts[offsets[:-1]]],
             "words": list_column(baskets[firsts] // WORD_BITS, offsets),
             "bits": list_column(bits.view(np.int64), offsets),
@@ -35,12 +43,12 @@ def segment_bitmaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch(columns).cast(BITMAP_SCHEMA)
 
 
-def count_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_pages(batches: Iterable[pa.RecordBatch], count: Count) -> Iterator[pa.RecordBatch]:
     """For each page and shard, the candidates that its baskets hold and how often, one segment at a time."""
     for _, parts in itertools.groupby(_segments(batches), lambda rows: _key(rows)[:2]):
         candidates = next(parts)["movie_ids"]
         movies, itemsets = coded_itemsets(candidates)
-        support = sum((_counts(bitmaps, movies, itemsets) for bitmaps in parts), np.zeros(len(itemsets), np.int64))
+        support = sum((count(segment, movies, itemsets) for segment in parts), np.zeros(len(itemsets), np.int64))
         yield pa.record_batch({"movie_ids": candidates, "support": support}).filter(support > 0)
 
 
@@ -53,7 +61,7 @@ def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (pa.concat_batches(list(same)) for _, same in itertools.groupby(slices, _key))
 
 
-def _counts(bitmaps: pa.RecordBatch, movies: np.ndarray, itemsets: np.ndarray) -> np.ndarray:
+def counts_in_bitmaps(bitmaps: pa.RecordBatch, movies: np.ndarray, itemsets: np.ndarray) -> np.ndarray:
     """Intersect the bitmaps of each itemset, but only at the filled words of its rarest movie."""
     words, bits = bitmaps["words"].flatten().to_numpy(), bitmaps["bits"].flatten().to_numpy().view(np.uint64)
     owners, n_rows = pc.list_parent_indices(bitmaps["words"]).to_numpy(), len(bitmaps) + 1

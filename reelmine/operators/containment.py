@@ -1,14 +1,16 @@
-"""How many baskets hold each of a table of candidate itemsets.
+"""How many baskets hold each of a table of candidates, as a set or in the candidate's order.
 
 A few candidates are sent to where the baskets lie. Many meet a vertical index instead (Zaki, 2000): the baskets are
 cut into segments of bounded size, and a row of the index is one movie's bitmap in one segment. Segments form *shards*,
 and sorted candidates form *pages*. A task counts a page in a shard, for which it receives that page and only the
-bitmaps of its movies. Neither a basket nor a movie is ever joined with its candidates.
+bitmaps of its movies. Neither a basket nor a movie is ever joined with its candidates. Where order matters, a movie's
+timeline takes the place of its bitmap.
 """
 
 import math
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelmine.kernels.counting import coded_itemsets, containment_counts
-from reelmine.kernels.vertical import BITMAP_SCHEMA, PAGE_ORDER, count_pages, segment_bitmaps
+from reelmine.kernels.counting import coded_itemsets, counts_in_baskets
+from reelmine.kernels.timelines import TIMELINE_SCHEMA, counts_in_histories, counts_in_timelines, segment_timelines
+from reelmine.kernels.vertical import BITMAP_SCHEMA, PAGE_ORDER, Count, count_pages, counts_in_bitmaps, segment_bitmaps
 from reelmine.operators.ranking import number_rows
 from reelmine.session import shuffle_partitions
 from reelmine.sources.scratch import materialize, materialize_measured
@@ -30,11 +33,30 @@ SHARD_WORDS = 4_000_000
 _SUPPORTS = "movie_ids array<bigint>, support bigint"
 
 
+@dataclass(frozen=True)
+class Containment:
+    """What it means to hold a candidate: which ``columns`` tell, and how they are counted and indexed."""
+
+    columns: tuple[str, ...]
+    count_in_baskets: Count
+    index_schema: pa.Schema
+    index_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    count_in_index: Count
+
+
+AS_SET = Containment(("movie_ids",), counts_in_baskets, BITMAP_SCHEMA, segment_bitmaps, counts_in_bitmaps)
+# A basket lists each movie once, with its time. The candidates of one table are equally long.
+IN_ORDER = Containment(
+    ("movie_ids", "times"), counts_in_histories, TIMELINE_SCHEMA, segment_timelines, counts_in_timelines
+)
+
+
 class SupportCounter:
     """Counts candidates in the same baskets again and again. Their index is built once, when it is first needed."""
 
-    def __init__(self, baskets: DataFrame) -> None:
-        self._baskets = baskets.select("movie_ids")
+    def __init__(self, baskets: DataFrame, containment: Containment = AS_SET) -> None:
+        self._baskets = baskets.select(*containment.columns)
+        self._containment = containment
         self._spark = baskets.sparkSession
 
     def supports(self, candidates: DataFrame) -> DataFrame:
@@ -56,21 +78,22 @@ class SupportCounter:
     def _in_place(self, candidates: pa.ListArray) -> DataFrame:
         if not len(candidates):
             return self._spark.createDataFrame([], _SUPPORTS).limit(0)
-        movies, itemsets = coded_itemsets(candidates)
+        (movies, itemsets), count = coded_itemsets(candidates), self._containment.count_in_baskets
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             support = np.zeros(len(itemsets), np.int64)
             for batch in batches:
-                support += containment_counts(batch["movie_ids"], movies, itemsets)
+                support += count(batch, movies, itemsets)
             yield pa.record_batch({"movie_ids": candidates, "support": support}).filter(support > 0)
 
         return self._baskets.mapInArrow(count_partition, _SUPPORTS)
 
     @cached_property
     def _index(self) -> tuple[DataFrame, int]:
-        """``(segment, movie_id, words, bits, shard)``, and the number of shards."""
-        bitmaps = self._baskets.mapInArrow(segment_bitmaps, from_arrow_schema(BITMAP_SCHEMA))
-        bitmaps, measured = materialize_measured(bitmaps, n_words=F.sum(F.size("words")))
+        """The rows of the index, each with its ``shard``, and the number of shards."""
+        schema = from_arrow_schema(self._containment.index_schema)
+        bitmaps = self._baskets.mapInArrow(self._containment.index_of, schema)
+        bitmaps, measured = materialize_measured(bitmaps, n_words=F.sum(F.size(schema.names[-1])))
         n_shards = min(math.ceil((measured["n_words"] or 1) / SHARD_WORDS), shuffle_partitions(self._spark))
         return bitmaps.withColumn("shard", F.pmod(F.hash("segment"), F.lit(n_shards))), n_shards
 
@@ -88,7 +111,7 @@ class SupportCounter:
         needed = bitmaps.join(wanted, ["movie_id", "shard"])
         both = per_shard(pages).withColumn("segment", F.lit(-1)).unionByName(needed, allowMissingColumns=True)
         dealt = both.repartition(n_tasks, "page", "shard").sortWithinPartitions(*PAGE_ORDER)
-        return dealt.mapInArrow(count_pages, _SUPPORTS)
+        return dealt.mapInArrow(partial(count_pages, count=self._containment.count_in_index), _SUPPORTS)
 
 
 def itemset_supports(baskets: DataFrame, candidates: DataFrame) -> DataFrame:

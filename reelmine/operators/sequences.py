@@ -1,27 +1,22 @@
 """The orders in which many users work through movies, mined level by level (Srikant and Agrawal, "GSP", 1996).
 
 A user supports a sequence if they first rated its movies at strictly increasing times, with or without other
-movies in between. Candidates go to the tasks that hold the users' histories, and only counts come back.
+movies in between. A history has one entry per movie that is in a frequent pair, however often its user rates. The
+histories are shuffled once, and :class:`SupportCounter` counts every level in them, whatever its number of candidates.
 """
 
 from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.kernels.counting import in_large_steps, ordered_counts
-from reelmine.operators.itemsets import MinSupport, as_itemsets, frequent, next_candidates, union_levels
+from reelmine.operators.containment import IN_ORDER, SupportCounter
+from reelmine.operators.itemsets import MinSupport, as_itemsets, frequent, next_candidates
 from reelmine.operators.pairs import both_directions
-from reelmine.operators.ranking import number_rows
 from reelmine.operators.rules import mine_member_pairs
 from reelmine.operators.skew import lookup_join
 from reelmine.sources.scratch import materialize
 
-# So many candidates are sent to the tasks at a time; more take further passes over the histories.
-CANDIDATES_PER_PASS = 1_000_000
-
 
 def sequence_levels(ratings: DataFrame, support: MinSupport, max_size: int) -> Iterator[DataFrame]:
     """Yield ``(movie_ids, support, confidence)`` of the frequent sequences of each size from 2 to ``max_size``.
@@ -36,33 +31,15 @@ def sequence_levels(ratings: DataFrame, support: MinSupport, max_size: int) -> I
     steps = pairs.select(both_directions("movie_id", "next"))
     paired = lookup_join(firsts, materialize(steps.select("movie_id").distinct()), "movie_id", "left_semi")
     gathered = paired.groupBy("user_id").agg(F.collect_list(F.struct("movie_id", "ts")).alias("rated"))
-    histories = materialize(gathered.select("rated.movie_id", "rated.ts").toDF("movie_ids", "times"))
+    histories = gathered.select("rated.movie_id", "rated.ts").toDF("movie_ids", "times")
+    counter = SupportCounter(materialize(histories.where(F.size("times") > 1)), IN_ORDER)
 
     level, candidates = as_itemsets(movies), steps.select(F.array("movie_id", "next").alias("movie_ids"))
     for size in range(2, max_size + 1):
-        found = frequent(_supports(histories.where(F.size("times") >= size), candidates, size), min_support)
+        found = frequent(counter.supports(materialize(candidates)), min_support)
         starts = level.select(F.col("movie_ids").alias("start"), F.col("support").alias("start_support"))
         joined = found.withColumn("start", F.slice("movie_ids", 1, size - 1)).join(starts, "start")
         confidence = F.col("support") / F.col("start_support")
         level = materialize(joined.select("movie_ids", "support", confidence.alias("confidence")))
         yield level
         candidates = next_candidates(level, ascending=False)
-
-
-def _supports(histories: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    numbered = number_rows(materialize(candidates), ["movie_ids"], "number")
-    firsts = range(0, max(1, numbered.count()), CANDIDATES_PER_PASS)
-    parts = (numbered.where(F.col("number").between(first, first + CANDIDATES_PER_PASS - 1)) for first in firsts)
-    lists = (part.toArrow()["movie_ids"].combine_chunks() for part in parts)
-    return union_levels(_count_in_place(histories, listed, size) for listed in lists)
-
-
-def _count_in_place(histories: DataFrame, candidates: pa.ListArray, size: int) -> DataFrame:
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences, support = candidates.flatten().to_numpy().reshape(-1, size), np.zeros(len(candidates), np.int64)
-        for batch in in_large_steps(batches):
-            support += ordered_counts(batch["movie_ids"], batch["times"].flatten().to_numpy(), sequences)
-        yield pa.record_batch({"movie_ids": candidates, "support": support}).filter(support > 0)
-
-    counts = histories.mapInArrow(count_partition, "movie_ids array<bigint>, support bigint")
-    return materialize(counts.groupBy("movie_ids").agg(F.sum("support").alias("support")))

@@ -4,14 +4,19 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from reelmine.jobs.mining import frequent_sequences
 from reelmine.operators.itemsets import MinSupport
 from reelmine.plans import mining
 from tests.helpers import RATINGS, rows, written_lines
 
 
-def test_sequences_equal_brute_force(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr("reelmine.operators.sequences.CANDIDATES_PER_PASS", 150)
+@pytest.mark.parametrize("page_candidates", [80, 100_000])
+def test_sequences_equal_brute_force(spark, frame, tmp_path, monkeypatch, setting, page_candidates):
+    monkeypatch.setattr("reelmine.operators.containment.MAX_BROADCAST_CANDIDATES", page_candidates)
+    monkeypatch.setattr("reelmine.operators.containment.SHARD_WORDS", 300)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw = random.Random(1)
     ratings = [
         (f"user {user}", movie - 3, 3.0, movie + draw.randrange(6))
