@@ -33,13 +33,18 @@ class Salting:
         """
         if n_rows is not None and n_rows <= HOT_KEY_ROWS:
             return cls(key, None)
-        n_partitions, count = shuffle_partitions(facts.sparkSession), F.col("count")
-        large = facts.groupBy(F.col(key).alias("_hot_key")).count().where(count > HOT_KEY_ROWS)
+        return cls.for_counts(facts.groupBy(key).count(), n_rows)
+
+    @classmethod
+    def for_counts(cls, counts: DataFrame, n_rows: int | None = None) -> "Salting":
+        """Like :meth:`for_facts`, from a table of two columns: each key and its number of rows."""
+        key, n_partitions, count = counts.columns[0], shuffle_partitions(counts.sparkSession), F.col("count")
+        large = counts.toDF("_hot_key", "count").where(count > HOT_KEY_ROWS)
         if n_rows is not None:
             large = large.where(count > n_rows // (2 * n_partitions))
         n_salts = F.least(F.ceil(count / HOT_KEY_ROWS), F.lit(4 * n_partitions)).cast("int").alias("_n_salts")
         hot = large.orderBy(count.desc()).limit(2 * n_partitions).select("_hot_key", n_salts).toArrow()
-        return cls(key, facts.sparkSession.createDataFrame(hot) if len(hot) else None)
+        return cls(key, counts.sparkSession.createDataFrame(hot) if len(hot) else None)
 
     @property
     def join_keys(self) -> list[str]:
