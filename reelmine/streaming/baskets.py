@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.baskets import changed_sessions
 from reelmine.operators.incremental import TRACKED_COLUMNS, settle_supports, track_supports
 from reelmine.operators.itemsets import MinSupport, as_movies, as_pairs, frequent
 from reelmine.operators.rules import MinedPairs, pair_rules
+from reelmine.operators.sittings import changed_sittings, joined_parts, slot_ratings
 from reelmine.sources.files import Location
 from reelmine.sources.scratch import materialize, materialize_counted, materialize_measured
 from reelmine.sources.tables import Table
@@ -29,21 +29,34 @@ def session_baskets(
 ) -> StreamJob:
     """Keep one basket per sitting, which ends where a user's next rating is over ``max_gap`` seconds away.
 
-    Spark's session windows must either forget old sessions or write all of them anew in every batch. Here each user's
-    ratings are keyed state. A batch looks up only its own users, writes only the sessions that it changed, deletes
-    those that a late rating joined to an earlier one, and never reads the table.
+    Spark's session windows must either forget old sessions or write all of them anew in every batch. Here the keyed
+    state is a user's ratings of one time slot, so what a rating costs does not grow with its user's history. A batch
+    writes only the sittings that it changed, deletes those that a late rating joined to an earlier one, and never reads
+    the table. The rare sittings that cross a slot's border also have their parts in a side table, which only a batch
+    that changes one of them reads.
     """
-    table = Table(output, ["user_id", "first_ts"])
+    keys = ["user_id", "first_ts"]
+    table, parts = Table(output, keys), Table(output / "_parts", keys)
     # In a stream the current time is that of the batch, and stays the same when the batch is repeated.
     arrival = F.unix_millis(F.current_timestamp())
-    stamped = ratings.select("user_id", "ts", "movie_id").dropna().withColumn("arrival", arrival)
-    histories = stamped.groupBy("user_id").agg(F.collect_list(F.struct("ts", "movie_id", "arrival")).alias("rated"))
-    changes = changed_sessions(histories.withColumn("latest_arrival", arrival), max_gap)
+    changes = changed_sittings(slot_ratings(ratings, arrival, max_gap), arrival, max_gap)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
+    def upsert(target: Table, changed: DataFrame, batch_id: int, *left_out: str) -> None:
         stale = changed.select("user_id", F.explode("replaces").alias("first_ts"))
-        table.upsert(changed.drop("replaces"), stale, batch=batch_id)
+        target.upsert(changed.drop(*left_out), stale, batch=batch_id)
+
+    def completed(new_parts: DataFrame, batch_id: int) -> DataFrame:
+        if not has_batch(parts, batch_id):
+            upsert(parts, new_parts.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id, "is_part")
+        known = parts.read().join(new_parts.select("user_id"), "user_id", "left_semi")
+        return materialize(joined_parts(known, F.col("batch") == batch_id, max_gap))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed, measured = materialize_measured(batch, n_parts=F.count_if("is_part"))
+        sittings = changed.where(~F.col("is_part")).drop("is_part")
+        if measured["n_parts"]:
+            sittings = sittings.unionByName(completed(changed.where("is_part"), batch_id))
+        upsert(table, sittings, batch_id, "replaces")
 
     return keep_current(changes, table, apply, interval, output_mode="update")
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from reelmine.operators.baskets import changed_sessions
 from reelmine.operators.itemsets import MinSupport
+from reelmine.operators.sittings import SLOT_GAPS, changed_sittings
 from reelmine.sources.streams import replay_table, stream_session, watch_lines
 from reelmine.sources.tables import Table
 from reelmine.streaming import baskets, graph
@@ -17,6 +17,7 @@ from tests.helpers import BASKETS, RATINGS, rows, run, text_file
 from tests.test_mining import brute_force
 
 WEEK = 604_800
+SLOT = SLOT_GAPS * 1_800
 
 
 @pytest.fixture
@@ -103,14 +104,44 @@ def test_a_batch_touches_only_the_state_of_its_users_and_writes_only_changes(spa
 
     deliver(3_000, 1, F.lit([week * WEEK for week in range(9)]).cast("array<long>"))
     state, moved = traffic(lambda: deliver(100, 2, F.lit([5, 8 * WEEK + 5]).cast("array<long>")))
-    assert state.numRowsUpdated == 100
-    assert state.customMetrics["rocksdbGetCount"] <= 400
+    # A user's two ratings lie in two slots, and the first is also near a third.
+    n_keys = 100 if job is baskets.user_baskets else 300
+    assert state.numRowsUpdated == n_keys
+    assert state.customMetrics["rocksdbGetCount"] <= 4 * n_keys
     assert max(moved.rows_read, moved.rows_shuffled) <= 1_000
     written = spark.read.parquet((output / "version=2").path).where("NOT _deleted").groupBy("movie_ids").count()
     assert rows(written) == ([([1] * 9 + [2, 2], 100)] if job is baskets.user_baskets else [([1, 2], 200)])
 
 
-def test_sessions_do_not_depend_on_how_ratings_are_batched(spark, frame, tmp_path, output):
+def test_a_late_rating_joins_sessions_across_slots_although_the_job_stops_between_its_tables(deliver):
+    first = [f"a,1,1,{SLOT - 1_800}", f"a,2,1,{SLOT + 1_800}", f"b,1,1,{SLOT - 1}", f"b,2,1,{SLOT + 1_799}"]
+    apart = [f"c,1,1,{SLOT - 1}", f"c,2,1,{SLOT + 1_800}"]
+    table, _ = deliver("stream-session-baskets", first + apart, [f"a,3,1,{SLOT}", f"b,3,1,{SLOT - 9}"])
+    assert rows(table) == [
+        ("a", SLOT - 1_800, SLOT + 1_800, [1, 2, 3]),
+        ("b", SLOT - 9, SLOT + 1_799, [1, 2, 3]),
+        ("c", SLOT - 1, SLOT - 1, [1]),
+        ("c", SLOT + 1_800, SLOT + 1_800, [2]),
+    ]
+
+
+def test_the_state_that_a_rating_touches_does_not_grow_with_its_users_history(spark, tmp_path, output):
+    def deliver(times):
+        ratings = times.select(F.lit("a"), F.col("id") % 7, "id").toDF("user_id", "movie_id", "ts")
+        ratings.write.mode("append").parquet(str(tmp_path / "in"))
+        arriving = stream_session(spark).readStream.schema(RATINGS).parquet(str(tmp_path / "in"))
+        running = baskets.session_baskets(arriving, output)
+        running.wait()
+        return running.queries[0].lastProgress.stateOperators[0].customMetrics["rocksdbTotalBytesWritten"]
+
+    whole_history = deliver(spark.range(0, 500 * SLOT, SLOT // 50))
+    assert 0 < deliver(spark.range(9_000, 9_001)) < whole_history / 100
+    assert Table(output).read().count() == 25_001
+
+
+@pytest.mark.parametrize("slot_gaps", [1, 4, SLOT_GAPS])
+def test_sessions_do_not_depend_on_how_ratings_are_batched(spark, frame, tmp_path, output, monkeypatch, slot_gaps):
+    monkeypatch.setattr("reelmine.operators.sittings.SLOT_GAPS", slot_gaps)
     draw = random.Random(1)
     ratings = [(str(draw.randrange(150)), draw.randrange(3), 1.0, draw.randrange(70)) for _ in range(2_400)]
     frame(ratings, RATINGS).coalesce(1).write.parquet(str(tmp_path / "in"))
@@ -125,10 +156,12 @@ def test_sessions_do_not_depend_on_how_ratings_are_batched(spark, frame, tmp_pat
 
 
 def test_a_long_history_is_cut_in_linear_time(spark):
-    numbers = F.sequence(F.lit(300_000), F.lit(1))
-    rated = F.transform(numbers, lambda n: F.struct((9 * n).alias("ts"), n.alias("movie_id"), n.alias("arrival")))
-    history = spark.range(1).select(F.lit("a"), F.slice(rated, F.col("id").cast("int") + 1, 300_000), F.lit(7))
-    assert rows(changed_sessions(history.toDF("user_id", "rated", "latest_arrival"), 4)) == [("a", 63, 63, [7], [])]
+    def rating(n):
+        return F.struct((9 * n).alias("ts"), n.alias("movie_id"), n.alias("arrival"), F.lit(True).alias("is_own"))
+
+    rated = F.transform(F.sequence(F.lit(300_000), F.lit(1)), rating)
+    history = spark.range(1).select(F.lit("a"), F.slice(rated, F.col("id").cast("int") + 1, 300_000))
+    assert rows(changed_sittings(history.toDF("user_id", "rated"), F.lit(7), 4)) == [("a", 63, 63, [7], [], False)]
 
 
 def test_small_batches_rarely_read_the_history_and_keep_the_state_small(spark, tmp_path, output, on_write):
