@@ -25,7 +25,7 @@ from reelmine.llm.kernels.set_join import TILE, join_tiles
 from reelmine.llm.kernels.shingles import SHINGLES_PER_SPARE, Similarity
 from reelmine.llm.kernels.signatures import regroup
 from reelmine.operators.connectivity import connected_components
-from reelmine.operators.skew import lookup_join
+from reelmine.operators.skew import Salting, lookup_join
 from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted
 
 # A block holds at most about this many bytes of text and this many members, and a task joins two blocks at a time.
@@ -103,10 +103,12 @@ def _members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     scratch = Checkpoints(texts.sparkSession)
     postings = scratch.save(flat_map(texts.dropna().drop("_text_hash"), prefixes, "shingle bigint, doc_id bigint"))
     holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.count("*").alias("n_holders"))
-    leaders, shared_shingles = saved_with_filter(holders.where(F.col("n_holders") > 1).drop("n_holders"), "shingle")
+    leaders, shared_shingles = saved_with_filter(holders.where(F.col("n_holders") > 1), "shingle")
     shared, _ = shared_shingles.split(postings)
-    # A shingle of many near copies is a hot key here, whose partition adaptive execution splits.
-    ties = shared.join(leaders, "shingle").groupBy("doc_id", "group").count().join(sets.drop("signature"), "doc_id")
+    # A shingle of many near copies is a hot key here, and its holders have just been counted.
+    salting = Salting.for_counts(leaders.select("shingle", "n_holders"))
+    led = lookup_join(shared, leaders.drop("n_holders"), "shingle", probe=salting)
+    ties = led.groupBy("doc_id", "group").count().join(sets.drop("signature"), "doc_id")
 
     # A set spends its spares on its weakest ties, which are mostly phrases shared by chance.
     weakest_first = Window.partitionBy("doc_id", "fingerprint").orderBy("count", F.desc("group"))

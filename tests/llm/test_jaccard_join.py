@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from reelmine.llm.kernels.arrays import mix, offsets_of
 from reelmine.llm.kernels.set_join import PrefixIndex, SetFamily, answers
 from reelmine.llm.kernels.shingles import Similarity
 from reelmine.llm.kernels.signatures import differences, signatures
-from tests.helpers import rows
+from tests.helpers import physical_plan, rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, ascii_lower, edited, joined, prose, words_of
 
 
@@ -101,6 +102,12 @@ def test_groups_of_many_blocks_equal_brute_force(frame, monkeypatch, count_links
     assert rows(found) == [row[: 3 + count_links] for row in brute_force(crowded_corpus())]
 
 
+def test_the_shingles_of_many_near_copies_are_salted(frame, hot_keys, on_write):
+    plans = on_write(physical_plan)
+    assert rows(jaccard_join.jaccard_join(frame(crowded_corpus(), DOCS))) == brute_force(crowded_corpus())
+    assert any(re.search(r"hashpartitioning\(shingle#\w+, _salt#", plan) for plan in plans)
+
+
 def test_a_huge_group_of_close_copies_needs_no_tiles(frame, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 20_000)
     n_sent, tiles = [], jaccard_join._tiles
