@@ -1,6 +1,7 @@
 """The ways in which the corpus operators run a kernel over the ``text`` column of a DataFrame."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from typing import Any
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmine.llm.kernels.batches import SLICE_BYTES, sliced, text_slices, then_release, whole_groups
+from reelmine.session import derived_session, in_session
 
 Columns = Mapping[str, Any]
 
@@ -40,13 +42,22 @@ def arrow_schema(rows: DataFrame, ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl), prefers_large_types=large)
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark send 4 MB to Python at a time, unless the session names a limit of its own.
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows in a derived session that sends 4 MB to Python at a time. The caller's session is not changed.
 
     Texts fill the default of 64 MB, and every task holds several copies of a batch outside the executor's heap.
+    Rows stay where they are if their session names a limit, and so does a stream, which cannot change sessions.
     """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "4m")
+    spark = rows.sparkSession
+    if rows.isStreaming or spark.conf.get(_BATCH_LIMIT, None) is not None:
+        return rows
+    return in_session(rows, _limited_session(spark, frozenset(spark.conf.getAll.items())))
+
+
+@lru_cache(maxsize=1)
+def _limited_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """Executors may keep Python workers per session, so all operators share one until the caller's settings change."""
+    return derived_session(spark, {**dict(settings), _BATCH_LIMIT: "4m"})
 
 
 def annotate(
@@ -57,7 +68,7 @@ def annotate(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that ``kernel`` computes from the ``inputs``. Other columns never leave the JVM."""
-    limit_batches(rows.sparkSession)
+    rows = in_small_batches(rows)
     types = arrow_schema(rows, schema)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -75,7 +86,7 @@ def flat_map(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows that ``kernel`` makes of small batches, where these lie."""
-    limit_batches(rows.sparkSession)
+    rows = in_small_batches(rows)
     types = arrow_schema(rows, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +103,7 @@ def flat_map_groups(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that ``kernel`` makes of sorted batches of whole groups. The caller bounds a group's size."""
-    limit_batches(rows.sparkSession)
+    rows = in_small_batches(rows)
     types = arrow_schema(rows, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +118,7 @@ def bucket_counts(docs: DataFrame, buckets_of: Callable[[pa.Array], np.ndarray],
     Each task fills one table of fixed size. The tables are added up stretch by stretch in a shuffle, so
     only their sum is collected.
     """
-    limit_batches(docs.sparkSession)
+    docs = in_small_batches(docs)
     schema = "stretch int, counts array<bigint>"
     types, shape = arrow_schema(docs, schema), (-(-n_buckets // _COUNTS_PER_STRETCH), _COUNTS_PER_STRETCH)
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.llm.frames import annotate
+from reelmine.llm.frames import annotate, in_small_batches
 from reelmine.llm.kernels.batches import text_slices
 from reelmine.llm.kernels.svm import FEATURE_BITS, LanguageModel, OneVersusOne, fit_machine, ngram_features
 from reelmine.llm.language_families import FAMILIES, Family, known_families, languages_of, learned_families
@@ -41,7 +41,7 @@ def fit_language_model(
     Labels that ``families`` does not list are grouped by their n-gram profiles into learned families of bounded size,
     and many such families into families of families. Other columns are ignored, and no rows give no languages.
     """
-    examples = _examples(labelled, examples_per_class)
+    examples = _examples(in_small_batches(labelled), examples_per_class)
     languages = [language for (language,) in examples.select("lang").distinct().collect()]
     tree = known_families(languages, families)
     if unlisted := sorted(set(languages) - set(languages_of(tree))):

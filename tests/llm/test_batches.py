@@ -7,13 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelmine.llm.frames import annotate, bucket_counts, limit_batches
+from reelmine.llm.frames import annotate, bucket_counts, in_small_batches
 from reelmine.llm.kernels.batches import whole_groups
 from reelmine.llm.kernels.words import SequenceHashes, Words
 from reelmine.llm.text import single_spaced
 from tests.helpers import physical_plan, rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, words_of
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 TEXTS = st.lists(st.none() | st.text("ab\x00é \n\x0b\x1c", max_size=60), min_size=2, max_size=6)
 
 
@@ -53,11 +54,35 @@ def test_bucket_counts_cover_all_partitions(spark):
 
 
 def test_batches_are_limited_only_where_the_session_names_no_limit(spark):
-    setting, plain, tuned = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
-    tuned.conf.set(setting, "32m")
-    for session in (plain, tuned):
-        limit_batches(session)
-    assert (plain.conf.get(setting), tuned.conf.get(setting)) == ("4m", "32m")
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_LIMIT, "32m")
+    limits = [in_small_batches(session.range(3)).sparkSession.conf.get(BATCH_LIMIT) for session in (plain, tuned)]
+    assert limits == ["4m", "32m"]
+    assert (plain.conf.get(BATCH_LIMIT, None), tuned.conf.get(BATCH_LIMIT)) == (None, "32m")
+
+
+def test_a_kernel_gets_small_batches_and_the_callers_session_stays_as_it_was(spark):
+    docs = spark.range(0, 300, 1, 1).select(F.concat("id", F.repeat(F.lit("x"), 100_000)).alias("text"))
+    before = spark.conf.getAll
+    sized = annotate(docs, lambda texts: {"n_rows": [len(texts)] * len(texts)}, "n_rows int", slice_bytes=1 << 30)
+    assert 30 < sized.agg(F.max("n_rows")).first()[0] < 50
+    assert spark.conf.getAll == before
+
+
+def test_operators_share_a_session_that_follows_the_callers_settings(spark, setting):
+    first, second = (in_small_batches(spark.range(3)).sparkSession for _ in range(2))
+    assert first is second
+    setting("spark.sql.shuffle.partitions", "3")
+    assert in_small_batches(spark.range(3)).sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_a_stream_can_be_annotated(spark, frame, tmp_path):
+    frame([(1, "ab"), (2, None)], DOCS).write.parquet(str(tmp_path / "docs"))
+    arriving = spark.readStream.schema(DOCS).parquet(str(tmp_path / "docs"))
+    sized = annotate(arriving, lambda texts: {"size": pc.utf8_length(texts)}, "size int")
+    writer = sized.writeStream.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+    writer.start(str(tmp_path / "sized")).awaitTermination()
+    assert rows(spark.read.parquet(str(tmp_path / "sized"))) == [(1, "ab", 2), (2, None, None)]
 
 
 def test_single_spacing_knows_only_ascii_white_space(frame):
