@@ -1,52 +1,62 @@
-"""Recommending unrated movies from who rated what, without scoring every movie for every user."""
+"""Recommending unrated movies from who rated what, without scoring every movie for every user.
+
+Offers travel as lists, in rows ``(user_id, offers)``. They become a row per ``movie_id`` and ``score`` only in the task
+that adds up and ranks those of their user.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.ranking import number_rows, top_per_group
 from reelmine.operators.similarity import similar_movies
 from reelmine.operators.skew import lookup_join
-from reelmine.sources.scratch import materialize
+from reelmine.sources.scratch import materialize, materialize_measured
 
 # Popularity only breaks ties and fills short lists, so its scores lie far below any similarity.
 _POPULARITY_WEIGHT = 1e-9
+_MOVIES_PER_PAGE = 64
 
 
 def popular_offers(rated: DataFrame, users: DataFrame, n: int) -> DataFrame:
-    """``(user_id, movie_id, score)`` of enough of the most rated movies to leave each user ``n`` unrated."""
-    counts = rated.groupBy("movie_id").count()
-    chart = number_rows(counts, [F.desc("count"), "movie_id"], "position").drop("count")
+    """Offers of enough of the most rated movies to leave each user ``n`` unrated."""
+    counts, position, reach = rated.groupBy("movie_id").count(), F.col("position"), F.col("count") + n
+    chart = number_rows(counts, [F.desc("count"), "movie_id"], "position")
     lengths = rated.groupBy("user_id").count().join(users, "user_id", "left_semi")
-    positions = lengths.select(
-        "user_id", F.explode(F.sequence(F.lit(0), F.col("count") + n - 1)).alias("position")
-    )
-    score = _POPULARITY_WEIGHT / (F.col("position") + 1)
-    return lookup_join(positions, chart, "position").select("user_id", "movie_id", score.alias("score"))
+    lengths, measured = materialize_measured(lengths, reach=F.max(reach))
+
+    entry = F.struct(position, _offer(_POPULARITY_WEIGHT / (position + 1)).alias("offer"))
+    head = chart.where(position < (measured["reach"] or 0)).withColumn("start", position - position % _MOVIES_PER_PAGE)
+    pages = materialize(head.groupBy("start").agg(F.sort_array(F.collect_list(entry))["offer"].alias("offers")))
+    wanted = lengths.withColumn("start", F.explode(F.sequence(F.lit(0), reach - 1, F.lit(_MOVIES_PER_PAGE))))
+    offers = F.slice("offers", 1, (reach - F.col("start")).cast("int"))
+    return lookup_join(wanted, pages, "start").select("user_id", offers.alias("offers"))
 
 
 def neighbour_offers(rated: DataFrame, users: DataFrame, n_neighbours: int = 10) -> DataFrame:
-    """``(user_id, movie_id, score)`` with one vote from each rated movie for each of its most similar ones.
+    """Offers with one vote from each rated movie for each of its most similar ones.
 
     This is the item-based model of Deshpande and Karypis (2004); ``n_neighbours`` is its size.
     """
+    vote = _offer(F.col("similarity"), "other_movie_id")
     neighbours = materialize(
-        similar_movies(rated, n_neighbours, min_common=3)
-        .groupBy("movie_id")
-        .agg(F.collect_list(F.struct("other_movie_id", "similarity")).alias("neighbours"))
+        similar_movies(rated, n_neighbours, min_common=3).groupBy("movie_id").agg(F.collect_list(vote).alias("offers"))
     )
     voters = lookup_join(rated, users.select("user_id"), "user_id", "left_semi")
-    return lookup_join(voters, neighbours, "movie_id", probe=rated).select(
-        "user_id", F.inline("neighbours").alias("movie_id", "score")
-    )
+    return lookup_join(voters, neighbours, "movie_id", probe=rated).select("user_id", "offers")
+
+
+def _offer(score: Column, movie: str = "movie_id") -> Column:
+    return F.struct(F.col(movie).alias("movie_id"), score.alias("score"))
 
 
 def best_unrated(offers: DataFrame, rated: DataFrame, n: int) -> DataFrame:
     """``(user_id, place, movie_id, score)`` of each user's ``n`` unrated movies with the greatest total."""
     # A rated movie takes part with a veto, which spares the many offers a join.
-    vetoes = rated.withColumn("score", F.lit(-math.inf))
-    totals = offers.unionByName(vetoes).groupBy("user_id", "movie_id").agg(F.sum("score").alias("score"))
+    vetoes = rated.select("user_id", F.array(_offer(F.lit(-math.inf))).alias("offers"))
+    by_user = offers.unionByName(vetoes).repartition("user_id").select("user_id", F.inline("offers"))
+    totals = by_user.groupBy("user_id", "movie_id").agg(F.sum("score").alias("score"))
     unrated = totals.where(F.col("score") > -math.inf)
     chosen = top_per_group(unrated, ["user_id"], [F.desc("score"), "movie_id"], n)
     return chosen.select("user_id", "place", "movie_id", "score")
