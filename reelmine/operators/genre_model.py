@@ -1,10 +1,15 @@
 """Predicting a movie's genre from what else its audience rates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.operators.ranking import number_rows
 from reelmine.operators.skew import lookup_join
-from reelmine.sources.scratch import materialize
+from reelmine.session import in_bounded_tasks, shuffle_partitions
+from reelmine.sources.scratch import materialize, materialize_measured
+
+# Votes are summed before the shuffle for a movie with more users than this in an average task.
+_USERS_WORTH_SUMMING = 16
 
 
 def rated_movies(members: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -27,17 +32,16 @@ def predict_genres(members: DataFrame, movies: DataFrame) -> DataFrame:
     taken out of the users' counts first, so the prediction of a labelled movie is a fair test. A movie without
     votes gets the commonest label of the others.
     """
-    labelled = lookup_join(members, movies.select("movie_id", "genres"), "movie_id")
-    label_counts = labelled.select("user_id", F.explode("genres").alias("genre")).groupBy("user_id", "genre").count()
-    tastes = label_counts.groupBy("user_id").agg(
-        F.collect_list(F.struct("genre", "count")).alias("taste"), F.sum("count").alias("n_labels")
-    )
-    ballots = lookup_join(labelled, materialize(tastes), "user_id", probe=members).select("*", F.inline("taste"))
-    n_others = F.col("count") - F.array_contains("genres", F.col("genre")).cast("int")
-    # One more in the divisor lets users with few labelled movies count less. Rounding makes equal sums tie.
-    votes = F.round(F.sum(n_others / (F.col("n_labels") - F.size("genres") + 1)), 9).alias("votes")
-    voted = materialize(_winners(ballots.where(n_others > 0).groupBy("movie_id", "genre").agg(votes)))
+    genres = movies.select("movie_id", F.explode("genres").alias("genre"))
+    # Labels go by numbers in their own order, so ties fall the same way.
+    codes = number_rows(genres.select("genre").distinct(), ["genre"], "code")
+    numbered = lookup_join(genres, codes, "genre").groupBy("movie_id").agg(F.collect_list("code").alias("genres"))
+    coded = movies.select("movie_id", "audience").join(numbered, "movie_id", "left")
+    coded = materialize(coded.withColumn("genres", F.coalesce("genres", F.array())))
+    elected = materialize(_elected(in_bounded_tasks(members), coded).withColumnRenamed("genre", "code"))
+    voted = lookup_join(elected, codes, "code").drop("code")
 
+    n_others = _n_others()
     most_labels = movies.agg(F.max(F.size("genres"))).first()[0] or 0
     common = F.array(*(F.struct(*map(F.lit, label)) for label in commonest_labels(movies, most_labels + 1)))
     offered = F.inline(common.cast("array<struct<genre: string, count: bigint>>"))
@@ -45,5 +49,50 @@ def predict_genres(members: DataFrame, movies: DataFrame) -> DataFrame:
     return movies.join(voted.unionByName(_winners(unvoted.where(n_others > 0))), "movie_id", "left")
 
 
+def _elected(members: DataFrame, movies: DataFrame) -> DataFrame:
+    """``(movie_id, genre)`` of the movies that get votes, where all labels are numbers.
+
+    The few users of most movies lie in different tasks, so a row per vote would be shuffled with nothing to combine.
+    Their tastes travel to the movie as they are instead, at a few bytes per label, and are counted there.
+    """
+    labelled = materialize(lookup_join(members, movies, "movie_id"))
+    ballots = lookup_join(labelled, _tastes(labelled), "user_id").drop("user_id")
+    is_popular = F.col("audience") > _USERS_WORTH_SUMMING * shuffle_partitions(members.sparkSession)
+    # One more in the divisor lets users with few labelled movies count less. Rounding makes equal sums tie.
+    votes = F.round(F.sum(_n_others() / (F.col("n_labels") - F.size("genres") + 1)), 9).alias("votes")
+
+    def counted(some: DataFrame) -> DataFrame:
+        opened = some.select("*", F.posexplode("labels").alias("index", "genre"))
+        given = opened.withColumn("count", F.col("counts")[F.col("index")]).where(_n_others() > 0)
+        return _winners(given.groupBy("movie_id", "genre").agg(votes))
+
+    others = ballots.where(~is_popular).repartition("movie_id")
+    return materialize(counted(ballots.where(is_popular))).unionByName(counted(others))
+
+
+def _tastes(labelled: DataFrame) -> DataFrame:
+    """Each user's ``labels``, their ``counts`` and the sum ``n_labels``; the lists in the narrowest type that fits."""
+    given = labelled.repartition("user_id").select("user_id", F.explode("genres").alias("genre"))
+    per_user = given.groupBy("user_id", "genre").count().groupBy("user_id")
+    taste = F.sort_array(F.collect_list(F.struct("count", "genre"))).alias("taste")
+    lists = {"labels": F.col("taste.genre"), "counts": F.col("taste.count")}
+    tastes, greatest = materialize_measured(
+        per_user.agg(taste, F.sum("count").alias("n_labels")),
+        **{name: F.max(F.array_max(numbers)) for name, numbers in lists.items()},
+    )
+    narrow = (_narrowed(numbers, greatest[name] or 0).alias(name) for name, numbers in lists.items())
+    return tastes.select("user_id", "n_labels", *narrow)
+
+
+def _narrowed(numbers: Column, greatest: int) -> Column:
+    widths = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+    return numbers.cast(next(f"array<{kind}>" for kind, bits in widths.items() if greatest.bit_length() < bits))
+
+
+def _n_others() -> Column:
+    """The ``count`` of a ``genre`` without the movie's own label."""
+    return F.col("count") - F.array_contains("genres", F.col("genre")).cast("int")
+
+
 def _winners(votes: DataFrame) -> DataFrame:
     return votes.groupBy("movie_id").agg(F.min_by("genre", F.struct(-F.col("votes"), "genre")).alias("genre"))

@@ -1,9 +1,11 @@
 """Jobs that multiply their rows do so after the shuffle. All ratings are made up for the tests."""
 
+from collections import Counter, defaultdict
+
 import numpy as np
 
 from reelmine.jobs import learning
-from tests.helpers import RATINGS
+from tests.helpers import CATALOG, RATINGS
 
 
 def random_ratings(n_movies):
@@ -18,3 +20,20 @@ def test_recommendations_shuffle_no_row_per_vote(frame, traffic, output):
     learned, moved = traffic(lambda: learning.learn_recommendations(frame(ratings, RATINGS), output))
     assert learned.rows.count() == 10 * 1_000
     assert moved.rows_shuffled < 10 * len(ratings)
+
+
+def test_genre_votes_equal_brute_force_without_a_shuffled_row_each(frame, traffic, output):
+    ratings = [*random_ratings(n_movies=5_000), *((str(user), -1, 3.0, 0) for user in range(500))]
+    labels = {movie: {f"label {movie * step % 199}" for step in range(1, movie % 5 + 1)} for movie in range(-1, 5_000)}
+    tastes, votes = defaultdict(Counter), defaultdict(Counter)
+    for user, movie, *_ in ratings:
+        tastes[user].update(labels[movie])
+    for user, movie, *_ in ratings:
+        others = tastes[user] - Counter(labels[movie])
+        votes[movie].update({label: n / (others.total() + 1) for label, n in others.items()})
+    expected = {movie: min(own, key=lambda label: (-round(own[label], 9), label)) for movie, own in votes.items()}
+
+    catalog = frame([(movie, None, sorted(own)) for movie, own in labels.items()], CATALOG)
+    learned, moved = traffic(lambda: learning.learn_missing_genres(frame(ratings, RATINGS), catalog, output))
+    assert dict(learned.rows.select("movie_id", "genre").collect()) == expected
+    assert moved.rows_shuffled < 10 * len(ratings)
