@@ -20,6 +20,7 @@ from reelmine.operators.itemsets import (
 from reelmine.operators.pairs import both_directions, frequent_pairs, tile_baskets, tile_members
 from reelmine.operators.ranking import running_totals, top_per_group
 from reelmine.operators.skew import lookup_join
+from reelmine.session import in_bounded_tasks
 from reelmine.sources.scratch import materialize
 
 # A movie's rules are handed to its users in pages of this many, best first.
@@ -145,7 +146,7 @@ def genre_rules(ratings: DataFrame, catalog: DataFrame, support: MinSupport) ->
 
     Each period has its own minimum support, taken from its own number of baskets.
     """
-    visits = ratings.select("user_id", "movie_id", period_start(F.col("ts")).alias("period"))
+    visits = in_bounded_tasks(ratings).select("user_id", "movie_id", period_start(F.col("ts")).alias("period"))
     members = materialize(
         with_genres(visits, catalog.select("movie_id", "genres")).select("period", "user_id", "genre").distinct()
     )
@@ -159,7 +160,8 @@ def genre_rules(ratings: DataFrame, catalog: DataFrame, support: MinSupport) ->
         .where(F.col("support") >= F.col("minimum"))
         .withColumn("movie_id", F.monotonically_increasing_id())
     )
-    numbered = members.join(items.select("period", "genre", "movie_id"), ["period", "genre"]).drop("genre")
+    item = F.struct("period", "genre").alias("item")
+    numbered = lookup_join(members.select("period", "user_id", item), items.select(item, "movie_id"), "item")
     pairs = frequent_pairs(tile_members(numbered, ["period", "user_id"], items), support.at_least)
 
     left = items.select(F.col("movie_id").alias("antecedent"), "period", "genre", "minimum", "n_baskets")

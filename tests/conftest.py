@@ -135,6 +135,7 @@ def traffic(spark, tmp_path_factory):
             rows_read=sum(task["Input Metrics"]["Records Read"] for task in tasks),
             rows_shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
             bytes_shuffled=sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+            most_rows_received=max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0),
         )
 
     return measure
