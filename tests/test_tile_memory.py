@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from reelmine.kernels.neighbours import NearestPartners
 from reelmine.kernels.ragged import list_column
-from reelmine.kernels.tiles import MOVIE, Cutter, TileCounter
+from reelmine.kernels.tiles import MOVIE, Cutter, FrequentPairs, TileCounter
 
 N_MOVIES, N_LISTED = 2_000, 1_000_000
 MOST_BYTES = 80 * N_LISTED
@@ -49,3 +49,7 @@ def test_nearest_partners_that_leave_in_stretches_include_the_best(monkeypatch):
     in_stretches = selected(NearestPartners(1, 2), packets)
     assert set(best) < set(in_stretches)
     assert len(set(in_stretches)) == len(in_stretches)
+
+
+def test_frequent_pairs_take_little_memory_per_listed_movie():
+    assert peak_bytes(FrequentPairs(5), random_packets()) < MOST_BYTES
