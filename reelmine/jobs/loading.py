@@ -15,6 +15,7 @@ from reelmine.jobs import inputs
 from reelmine.jobs.result import JobResult
 from reelmine.operators.catalog import catalog_from_lines
 from reelmine.operators.genres import describe_ratings
+from reelmine.session import in_bounded_tasks
 from reelmine.sources.files import Location
 from reelmine.sources.quarantine import Screened
 from reelmine.sources.tables import Table
@@ -95,5 +96,5 @@ def load_catalog(catalog_lines: DataFrame, output: Location) -> JobResult:
 def export_ratings_with_genres(ratings: DataFrame, catalog: DataFrame, output: Location) -> JobResult:
     """Write the wide table of ratings with title, genre, year and period, with one folder per period."""
     table = Table(output, partition_by=["period"])
-    table.replace(describe_ratings(ratings, catalog))
+    table.replace(describe_ratings(in_bounded_tasks(ratings), catalog))
     return JobResult(table.read(), {})

@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelmine.jobs.loading import export_ratings_with_genres
 from reelmine.operators.itemsets import MinSupport
 from reelmine.operators.rules import genre_rules
 from tests.helpers import rows
@@ -33,3 +34,9 @@ def test_genre_rules_are_mined_in_bounded_tasks(ratings, catalog, traffic):
     found, moved = traffic(lambda: rows(genre_rules(ratings, catalog, MinSupport(5))))
     assert found == [(1970, "A", "B", N_ROWS, 1.0, 1.0), (1970, "B", "A", N_ROWS, 1.0, 1.0)]
     assert moved.most_rows_received < 6 * ROWS_PER_TASK
+
+
+def test_the_wide_table_is_written_in_bounded_tasks(ratings, catalog, traffic, output):
+    written, moved = traffic(lambda: export_ratings_with_genres(ratings, catalog, output))
+    assert rows(written.rows.groupBy("genre").count()) == [("A", N_ROWS), ("B", N_ROWS)]
+    assert moved.most_rows_received < 3 * ROWS_PER_TASK
