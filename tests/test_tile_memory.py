@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from reelmine.kernels.neighbours import NearestPartners
+from reelmine.kernels.neighbours import NearestPartners, SimilarPairs
 from reelmine.kernels.ragged import list_column
 from reelmine.kernels.tiles import MOVIE, Cutter, FrequentPairs, TileCounter
 
@@ -53,3 +53,7 @@ def test_nearest_partners_that_leave_in_stretches_include_the_best(monkeypatch):
 
 def test_frequent_pairs_take_little_memory_per_listed_movie():
     assert peak_bytes(FrequentPairs(5), random_packets()) < MOST_BYTES
+
+
+def test_similar_pairs_take_little_memory_per_listed_movie():
+    assert peak_bytes(SimilarPairs(1, threshold=0.2, min_audience=20), random_packets()) < MOST_BYTES
