@@ -77,11 +77,11 @@ def transition_weights(graph: DataFrame) -> DataFrame:
     return _with_weight(lookup_join(graph, out_degrees(graph).withColumnRenamed("node", "src"), "src"))
 
 
-def layout_partitions(spark: SparkSession, n_links: int) -> int:
+def layout_partitions(spark: SparkSession, n_links: int, most_per_partition: int | None = None) -> int:
     """Enough partitions to keep the cores busy and each partition bounded, but no tiny ones."""
     return max(
         min(spark.sparkContext.defaultParallelism, math.ceil(n_links / _MIN_LINKS_PER_PARTITION)),
-        math.ceil(n_links / _MAX_LINKS_PER_PARTITION),
+        math.ceil(n_links / (most_per_partition or _MAX_LINKS_PER_PARTITION)),
         _MIN_PARTITIONS,
     )
 
@@ -94,9 +94,10 @@ class Links:
     Sources with very many links are split over all partitions, at the price of a second shuffle of the
     node rows. Lost partitions are rebuilt from a scratch table, or from ``links`` itself if the caller says
     that it is a written table of at most ``n_saved`` rows. Use the object in a ``with`` block, which releases both.
+    A task holds an aggregate for each target of its links, so hops with wide ones should set ``most_per_partition``.
     """
 
-    def __init__(self, links: DataFrame, n_saved: int | None = None) -> None:
+    def __init__(self, links: DataFrame, n_saved: int | None = None, most_per_partition: int | None = None) -> None:
         session = derived_session(links.sparkSession, LOOP_SETTINGS)
         self._checkpoints = Checkpoints(session)
         if n_saved is None:
@@ -104,7 +105,7 @@ class Links:
         else:
             self._table, n_links = in_session(links, session), n_saved
         self._n_links = n_links
-        session.conf.set("spark.sql.shuffle.partitions", layout_partitions(session, n_links))
+        session.conf.set("spark.sql.shuffle.partitions", layout_partitions(session, n_links, most_per_partition))
         self._salting = Salting.for_facts(self._table, "src", n_links)
         keys = self._salting.join_keys
         partitioned = self._salting.scatter(self._table).repartition(*keys)

@@ -18,6 +18,7 @@ from reelmine.operators.connectivity import label_ends
 from reelmine.operators.links import Links, nodes, per_target
 from reelmine.operators.ranking import top_per_group
 from reelmine.operators.skew import lookup_join
+from reelmine.session import in_bounded_tasks
 from reelmine.sources.scratch import Checkpoints, materialize
 
 _HOPS_PER_CHECKPOINT = 5
@@ -25,6 +26,8 @@ _HOPS_PER_SEARCH = 20
 _DOUBLINGS_PER_SEARCH = 5
 # Jumps start only from nodes with at most this many edges, and so many of each length are kept.
 _JUMPS_PER_NODE = 4
+# A task keeps two numbers per origin for every target of its arcs.
+_ARCS_PER_TASK = 750_000
 
 
 def shortest_paths(edges: DataFrame, origins: Sequence[int]) -> DataFrame:
@@ -34,6 +37,7 @@ def shortest_paths(edges: DataFrame, origins: Sequence[int]) -> DataFrame:
     """
     if not origins:
         return edges.sparkSession.createDataFrame([], "origin bigint, node bigint, hops int, previous_node bigint")
+    edges = in_bounded_tasks(edges)
     # A loop of no length hands each node its own hops.
     loops = nodes(edges).select("node", "node", F.lit(0))
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1).cast("bigint").alias("length"))
@@ -76,7 +80,7 @@ def _search(arcs: DataFrame, reach: DataFrame, columns: list[str], checkpoints:
     least = {name: F.min(F.col(name) + F.col("length")) for name in columns}
     has_fallen = (~least[name].eqNullSafe(F.min(F.when(is_loop, F.col(name)))) for name in columns)
     moved = reduce(operator.or_, has_fallen)
-    with Links(arcs) as links:
+    with Links(arcs, most_per_partition=_ARCS_PER_TASK) as links:
         for hop in itertools.count(1):
             reach = per_target(links.carry(reach).where(F.col("moved") | is_loop), **least, moved=moved)
             if hop % _HOPS_PER_CHECKPOINT == 0:

@@ -4,6 +4,7 @@ import pytest
 
 from reelmine.jobs.loading import export_ratings_with_genres
 from reelmine.operators.itemsets import MinSupport
+from reelmine.operators.paths import shortest_paths
 from reelmine.operators.rules import genre_rules
 from tests.helpers import rows
 
@@ -40,3 +41,12 @@ def test_the_wide_table_is_written_in_bounded_tasks(ratings, catalog, traffic, o
     written, moved = traffic(lambda: export_ratings_with_genres(ratings, catalog, output))
     assert rows(written.rows.groupBy("genre").count()) == [("A", N_ROWS), ("B", N_ROWS)]
     assert moved.most_rows_received < 3 * ROWS_PER_TASK
+
+
+def test_paths_are_searched_and_traced_in_bounded_tasks(spark, traffic, monkeypatch):
+    monkeypatch.setattr("reelmine.operators.paths._ARCS_PER_TASK", 2 * ROWS_PER_TASK)
+    tree = spark.range(1, N_ROWS).selectExpr("(id - 1) DIV 30 src", "id dst")
+    found, moved = traffic(lambda: rows(shortest_paths(tree, [0])))
+    below = [(0, node, 1 + (node > 30) + (node > 930), (node - 1) // 30) for node in range(1, N_ROWS)]
+    assert found == [(0, 0, 0, None), *below]
+    assert moved.most_rows_received < 6 * ROWS_PER_TASK
