@@ -57,3 +57,7 @@ def test_frequent_pairs_take_little_memory_per_listed_movie():
 
 def test_similar_pairs_take_little_memory_per_listed_movie():
     assert peak_bytes(SimilarPairs(1, threshold=0.2, min_audience=20), random_packets()) < MOST_BYTES
+
+
+def test_a_part_of_a_split_tile_takes_little_memory_per_listed_movie():
+    assert peak_bytes(FrequentPairs(5), random_packets(), n_parts=2) < MOST_BYTES
