@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from reelmine.kernels.counting import cooccurrences
 from reelmine.kernels.neighbours import NearestPartners, SimilarPairs
 from reelmine.kernels.ragged import list_column
 from reelmine.kernels.tiles import MOVIE, Cutter, FrequentPairs, TileCounter
@@ -61,3 +62,14 @@ def test_similar_pairs_take_little_memory_per_listed_movie():
 
 def test_a_part_of_a_split_tile_takes_little_memory_per_listed_movie():
     assert peak_bytes(FrequentPairs(5), random_packets(), n_parts=2) < MOST_BYTES
+
+
+def test_a_movie_in_every_basket_is_counted_exactly_and_in_little_memory():
+    others = 1 + (np.arange(4 * N_LISTED) % N_MOVIES).reshape(-1, 100)
+    baskets = list_column(np.insert(others, 0, 0, axis=1).ravel(), np.arange(len(others) + 1) * 101)
+    tracemalloc.start()
+    cells = pa.Table.from_batches(list(cooccurrences(baskets, np.ones(len(others), np.int32), 1)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [tuple(cell.values()) for cell in cells.to_pylist()] == [(0, 1 + other, 2_000) for other in range(N_MOVIES)]
+    assert peak < 20 * others.size
