@@ -1,13 +1,11 @@
 """Ratings set against what was known when they were given."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmine.operators.ranking import running_totals
-from reelmine.operators.skew import lookup_join
-from reelmine.session import concurrently
+from reelmine.operators.skew import Salting, lookup_join
+from reelmine.session import in_bounded_tasks
 from reelmine.sources.scratch import materialize
 
 # A rating lies above a mean only if it does so by more than rounding could explain.
@@ -17,19 +15,44 @@ _MARGIN = 1e-9
 def with_history(ratings: DataFrame) -> DataFrame:
     """Add the number and the mean of the earlier ratings of the same user and of the same movie, and ``is_above``.
 
-    Only positive ratings of strictly earlier seconds count, and the mean of none is null. Ratings are summed per second
-    first, and those sums are added up in ranges, so the history of a movie that everyone rates is no single window.
+    Only positive ratings of strictly earlier seconds count, and the mean of none is null. A history of ordinary length
+    is one window, so its ratings are shuffled once. That of a hot key, like a movie that everyone rates, is split.
     """
+    ratings = in_bounded_tasks(ratings)
+    known = _with_past(_with_past(ratings, ratings, "movie"), ratings, "user")
+    figures = known.select(*(f"`{name}`" for name in ratings.columns), *_figures("user"), *_figures("movie"))
+    return figures.withColumn("is_above", F.coalesce(F.col("rating") - F.col("user_mean") > _MARGIN, F.lit(False)))
+
+
+def _with_past(rows: DataFrame, ratings: DataFrame, owner: str) -> DataFrame:
+    """Add the figures of the user or the movie to ``rows``, which are the ``ratings`` with any further columns."""
+    key, has_time = f"{owner}_id", F.col("ts").isNotNull()
+    earlier = Window.partitionBy(key).orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    count, mean = (F.when(has_time, total(_given()).over(earlier)) for total in (F.count, F.avg))
+    in_window = dict(zip(_figures(owner), (F.zeroifnull(count), mean)))
+    hot_keys = Salting.for_facts(ratings, key).hot_keys
+    if hot_keys is None:
+        return rows.withColumns(in_window)
+
+    def by_heat(table: DataFrame, how: str) -> DataFrame:
+        return table.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(hot_keys["_hot_key"]), how)
+
+    of_hot_keys = _with_past_in_ranges(by_heat(rows, "left_semi"), by_heat(ratings, "left_semi"), owner)
+    return by_heat(rows, "left_anti").withColumns(in_window).unionByName(of_hot_keys)
+
+
+def _with_past_in_ranges(rows: DataFrame, ratings: DataFrame, owner: str) -> DataFrame:
+    """Ratings are summed per second first, and those sums are added up in ranges that many tasks share."""
+    key, moment = f"{owner}_id", F.struct(f"{owner}_id", "ts").alias("moment")
+    seconds = materialize(ratings.groupBy(key, "ts").agg(F.count(_given()).alias("n"), F.sum(_given()).alias("total")))
+    earlier = running_totals(seconds, [key], ["ts"], n_before=F.col("n"), total_before=F.col("total"))
+    past = earlier.select(moment, "n_before", F.try_divide("total_before", "n_before")).toDF("moment", *_figures(owner))
+    return lookup_join(rows.select("*", moment), past, "moment", "left", ratings.select(moment)).drop("moment")
+
+
+def _figures(owner: str) -> list[str]:
+    return [f"{owner}_count", f"{owner}_mean"]
+
 
-    def history(owner: str) -> DataFrame:
-        key, given = f"{owner}_id", F.when(F.col("rating") > 0, F.col("rating"))
-        seconds = materialize(ratings.groupBy(key, "ts").agg(F.count(given).alias("n"), F.sum(given).alias("total")))
-        earlier = running_totals(seconds, [key], ["ts"], n_before=F.col("n"), total_before=F.col("total"))
-        figures = earlier.select(F.struct(key, "ts"), "n_before", F.try_divide("total_before", "n_before"))
-        return figures.toDF("moment", f"{owner}_count", f"{owner}_mean")
-
-    joined, owners = ratings, ("user", "movie")
-    for owner, past in zip(owners, concurrently(ratings.sparkSession, *(partial(history, one) for one in owners))):
-        moment = F.struct(f"{owner}_id", "ts").alias("moment")
-        joined = lookup_join(joined.select("*", moment), past, "moment", "left", ratings.select(moment)).drop("moment")
-    return joined.withColumn("is_above", F.coalesce(F.col("rating") - F.col("user_mean") > _MARGIN, F.lit(False)))
+def _given() -> Column:
+    return F.when(F.col("rating") > 0, F.col("rating"))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from reelmine.jobs import learning
+from reelmine.operators.history import with_history
 from tests.helpers import CATALOG, RATINGS
 
 
@@ -37,3 +38,11 @@ def test_genre_votes_equal_brute_force_without_a_shuffled_row_each(frame, traffi
     learned, moved = traffic(lambda: learning.learn_missing_genres(frame(ratings, RATINGS), catalog, output))
     assert dict(learned.rows.select("movie_id", "genre").collect()) == expected
     assert moved.rows_shuffled < 10 * len(ratings)
+
+
+def test_ordinary_histories_take_one_shuffle_by_movie_and_one_by_user(frame, setting, traffic):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ratings = random_ratings(n_movies=30)
+    found, moved = traffic(lambda: with_history(frame(ratings, RATINGS)).collect())
+    assert Counter(row.user_count for row in found) == dict.fromkeys(range(10), 1_000)
+    assert moved.rows_shuffled < 2.5 * len(ratings)
