@@ -73,3 +73,7 @@ def test_a_movie_in_every_basket_is_counted_exactly_and_in_little_memory():
     tracemalloc.stop()
     assert [tuple(cell.values()) for cell in cells.to_pylist()] == [(0, 1 + other, 2_000) for other in range(N_MOVIES)]
     assert peak < 20 * others.size
+
+
+def test_packets_take_few_bytes_per_listed_movie():
+    assert sum(batch.nbytes for batch in random_packets()) < 4 * N_LISTED
