@@ -3,6 +3,7 @@
 import contextlib
 import io
 import json
+import threading
 from pathlib import Path
 
 from reelmine.cli.main import main
@@ -13,6 +14,9 @@ BASKETS = "movie_ids array<bigint>"
 EDGES = "src bigint, dst bigint"
 POINTS = "point_id bigint, features array<double>"
 
+# All threads share the standard output, so only one at a time can capture it.
+_CAPTURING = threading.Lock()
+
 
 def rows(frame):
     """The rows as tuples, in a fixed order."""
@@ -50,6 +54,6 @@ def run(command, **options):
 
 def physical_plan(frame):
     """The plan that ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _CAPTURING, contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
