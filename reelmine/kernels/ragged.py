@@ -37,3 +37,13 @@ def steps(lengths: np.ndarray, size: int) -> list[slice]:
 def list_column(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The lists as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers in as few bytes each as the greatest needs, after one byte with that width."""
+    narrow = values.astype(np.min_scalar_type(values.max()))
+    return bytes([narrow.itemsize]) + narrow.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelmine.kernels.counting import PAIR_SCHEMA, PAIRS_PER_STEP, STEP_SIZE, cooccurrences, in_large_steps
-from reelmine.kernels.ragged import list_column, offsets_of, ranges, run_offsets, runs, steps
+from reelmine.kernels.ragged import list_column, offsets_of, packed, ranges, run_offsets, runs, steps, unpacked
 
 MOVIE = pa.struct({"rank": pa.int32(), "movie_id": pa.int64(), "support": pa.int64()})
 # Many shares of one tile, which list ``n_listed`` movies by their rank within the packet's legend. The lowest byte of
@@ -150,7 +150,7 @@ class TileCounter:
         for batch in blocks:
             legends.append(batch["legend"].flatten())
             for gaps, counts in zip(batch["gaps"], batch["counters"]):
-                counters[np.cumsum(_unpacked(gaps.as_py()))] += _unpacked(counts.as_py())
+                counters[np.cumsum(unpacked(gaps.as_py()))] += unpacked(counts.as_py())
         (legend, _), filled = _distinct(pa.concat_arrays(legends)), np.flatnonzero(counters)
         ranks = (strip * self.side + slots for strip, slots in zip(divmod(tile, 1 << 32), np.divmod(filled, self.side)))
         rows, columns = (np.searchsorted(legend.field("rank"), own) for own in ranks)
@@ -178,7 +178,7 @@ class TileCounter:
             order = np.lexsort((places, tiles))
             for own in (order[run] for run in runs(tiles[order])):
                 movies = legend.take(_sorted_set(np.append(rows[own], columns[own])))
-                block = {"gaps": [_packed(np.diff(places[own], prepend=0))], "counters": [_packed(counts[own])]}
+                block = {"gaps": [packed(np.diff(places[own], prepend=0))], "counters": [packed(counts[own])]}
                 block["legend"] = list_column(movies, np.array([0, len(movies)]))
                 yield self._rows(1, tile=tiles[own[:1]], part=[part], n_parts=[n_parts], **block)
 
@@ -228,16 +228,6 @@ def _named(cells: pa.RecordBatch, legend: pa.StructArray) -> pa.RecordBatch:
     return pa.record_batch([ids[one], ids[other], counts, sizes[one], sizes[other]], names)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Numbers in as few bytes each as the greatest needs, after one byte with that width."""
-    narrow = values.astype(np.min_scalar_type(values.max()))
-    return bytes([narrow.itemsize]) + narrow.tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
-
-
 def _compressed(packet: _Packet) -> bytes:
     """The sizes of the packed arrays, and then the arrays. Bytes of equal weight lie together to compress well."""
     narrow = [values.astype(np.min_scalar_type(values.max())) for values in packet]

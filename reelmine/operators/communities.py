@@ -4,18 +4,31 @@ Nodes move to the neighbouring community that gains most, the communities then b
 graph, and so on. Moves that are made at the same time can spoil each other, so only a random share of the nodes
 moves in a step. A step that does not raise the modularity is taken back and halves the share, and one that keeps most
 of its promise doubles it. The most promising node always moves, so with a small share a step cannot fail.
+
+The links are shuffled once per level, into *blocks* by their target. In a step only the community and volume of each
+node travel, once to every block that has a neighbour of it.
 """
 
 import itertools
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelmine.kernels import moves
 from reelmine.operators.connectivity import label_ends, named_components
-from reelmine.operators.links import Links, per_target, reversed_edges
-from reelmine.operators.skew import lookup_join
-from reelmine.sources.scratch import Checkpoints, materialize_counted
+from reelmine.operators.links import LOOP_SETTINGS, Links, layout_partitions, per_target, reversed_edges
+from reelmine.operators.skew import Salting, lookup_join
+from reelmine.session import derived_session, in_session
+from reelmine.sources.scratch import Checkpoints, cached, materialize_counted
+
+# A task holds one block, which has about this many links at most.
+LINKS_PER_BLOCK = 4_000_000
 
 _MAX_MOVING_SHARE = 0.75
 # Sums of modularity are exact to this many decimals, whatever their order.
@@ -32,58 +45,137 @@ class _Appraisal(NamedTuple):
     best_node: int
 
 
+class _Level(ExitStack):
+    """A written, symmetric graph of ``n_links`` rows ``(src, dst, weight)``, kept in blocks on the executors.
+
+    The links into a hub would overfill a block. They are spread by their source instead, and summed in shuffles.
+    """
+
+    def __init__(self, graph: DataFrame, n_links: int) -> None:
+        super().__init__()
+        self._n_blocks = layout_partitions(graph.sparkSession, n_links, LINKS_PER_BLOCK)
+        settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": self._n_blocks}
+        self.session = derived_session(graph.sparkSession, settings)
+        graph = in_session(graph, self.session)
+
+        hubs, self._hub_links = Salting.for_facts(graph, "dst", n_links).hot_keys, None
+        if hubs is not None:
+            hubs = F.broadcast(hubs.select(F.col("_hot_key").alias("dst")))
+            self._hub_links = self.enter_context(Links(_with_loops(graph.join(hubs, "dst", "left_semi"))))
+            graph = graph.join(hubs, "dst", "left_anti")
+        dealt = graph.repartitionById(self._n_blocks, F.pmod(F.xxhash64("dst"), F.lit(self._n_blocks)).cast("int"))
+        pages = dealt.mapInArrow(partial(moves.paged, n_blocks=self._n_blocks), from_arrow_schema(moves.PAGE_SCHEMA))
+        self._pages = self.enter_context(cached(self._in_blocks(pages).sortWithinPartitions("block")))
+
+    def singletons(self) -> DataFrame:
+        """``(node, degree, readers, community)`` with every node alone. Its readers are the blocks that need it."""
+        members = self._pages.select("nodes").mapInArrow(moves.listed_nodes, from_arrow_schema(moves.NODE_SCHEMA))
+        if self._hub_links is not None:
+            loops = self._hub_links.rows.where(F.col("weight") == 0)
+            members = self._with_hubs(members, loops.select(F.col("dst").alias("node"), "degree"))
+        return members.withColumn("community", F.col("node"))
+
+    def best_moves(self, placed: DataFrame, total: int) -> DataFrame:
+        """From each node's ``community`` and its ``volume``: the best ``target``, ``promise`` and ``modularity``."""
+        found = self._per_block(placed, partial(moves.best_moves, total=total), moves.MOVE_SCHEMA)
+        if self._hub_links is None:
+            return found
+        return self._with_hubs(found, _hub_moves(self._hub_links.carry(placed.drop("readers")), total))
+
+    def merged(self, members: DataFrame) -> DataFrame:
+        """The graph between the communities of the ``members``. The weight of a link may lie in several rows."""
+        coarse = self._per_block(members.withColumn("volume", F.lit(0.0)), moves.merged_links, moves.LINK_SCHEMA)
+        if self._hub_links is None:
+            return coarse
+        into_hubs = self._hub_links.rows.select(*coarse.columns).where(F.col("weight") > 0)
+        labelled = label_ends(into_hubs, members.select("node", "community"))
+        return coarse.union(labelled.groupBy("src_label", "dst_label").sum("weight"))
+
+    def _per_block(self, members: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
+        told = members.select("node", "readers", "community", "volume")
+        packets = self._in_blocks(told.mapInArrow(moves.addressed, from_arrow_schema(moves.PACKET_SCHEMA)))
+        both = self._pages.groupBy("block").cogroup(packets.groupBy("block"))
+        return both.applyInArrow(lambda pages, received: step(pages, received), from_arrow_schema(schema))
+
+    def _with_hubs(self, members: DataFrame, hubs: DataFrame) -> DataFrame:
+        return members.unionByName(hubs.withColumn("readers", F.lit(moves.all_readers(self._n_blocks))))
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_blocks, F.col("block"))
+
+
 def link_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """``(node, degree, community, n_nodes)``, where a community is named by its smallest node.
 
     Direction, parallel edges and self-loops are ignored. Steps, and levels, end when they promise or bring less
     than the share ``tolerance`` of the modularity.
     """
+    edges = edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
     both_ways = edges.unionByName(reversed_edges(edges)).where(F.col("src") != F.col("dst"))
-    links, total = materialize_counted(both_ways.select("src", "dst").distinct().withColumn("weight", F.lit(1.0)))
+    links, total = materialize_counted(both_ways.distinct().withColumn("weight", F.lit(1.0)))
     degrees = per_target(links, degree=F.count("*"))
-    graph, labels = links, degrees.select("node", F.col("node").alias("label"))
+    graph, n_links, labels = links, total, degrees.select("node", F.col("node").alias("label"))
     graph_checkpoints, label_checkpoints = Checkpoints(edges.sparkSession), Checkpoints(edges.sparkSession)
     has_improved = total > 0
     while has_improved:
-        merges, has_improved = _move_nodes(graph, total, tolerance)
-        merged = lookup_join(labels, merges.toDF("label", "merged"), "label")
-        labels = label_checkpoints.save(merged.select("node", F.col("merged").alias("label")))
-        if has_improved:
-            coarse = label_ends(graph, merges).groupBy("src_label", "dst_label").sum("weight")
-            graph = graph_checkpoints.save(coarse.toDF("src", "dst", "weight"))
+        with _Level(graph, n_links) as level:
+            members, has_improved = _move_nodes(level, total, tolerance)
+            merges = members.select("node", "community")
+            if graph is links:
+                degrees = members.select("node", F.col("degree").cast("bigint"))
+            else:
+                merges = lookup_join(labels, merges.toDF("label", "community"), "label").drop("label")
+            labels = label_checkpoints.save(merges.toDF("node", "label"))
+            if has_improved:
+                graph, n_links = graph_checkpoints.save_counted(level.merged(members))
     named = named_components(edges, labels).join(degrees, "node", "left").fillna(0, ["degree"])
     return named.select("node", "degree", F.col("component").alias("community"), "n_nodes")
 
 
-def _move_nodes(graph: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, bool]:
-    """``(node, community)`` for a symmetric graph whose weights sum to ``total``, and whether it gained enough."""
-    degrees = graph.groupBy("dst").agg(F.sum("weight").alias("degree"))
-    # A loop without weight tells each node of its own community.
+def _move_nodes(level: _Level, total: int, tolerance: float) -> tuple[DataFrame, bool]:
+    """The nodes with their ``community``, in a graph whose weights sum to ``total``, and whether it gained enough."""
+    kept, spare = Checkpoints(level.session), Checkpoints(level.session)
+    state = _appraise(level, spare.save(level.singletons()), total, kept)
+    first, share = state.modularity, _MAX_MOVING_SHARE
+    for step in itertools.count():
+        worthwhile = max(tolerance * state.modularity, 2 * 10.0**-_DECIMALS)
+        if max(share * state.promise, state.best_promise) <= worthwhile:
+            return state.nodes, state.modularity - first > worthwhile
+        is_drawn = F.xxhash64(F.lit(step), "node", "degree") / 2.0**64 + 0.5 < share
+        moved = F.when(is_drawn | (F.col("node") == state.best_node), F.col("target")).otherwise(F.col("community"))
+        trial = _appraise(level, state.nodes.withColumn("community", moved), total, spare)
+        gain = trial.modularity - state.modularity
+        if gain <= 0:
+            share /= 2
+            continue
+        if gain > share * state.promise / 2:
+            share = min(2 * share, _MAX_MOVING_SHARE)
+        state, kept, spare = trial, spare, kept
+
+
+def _appraise(level: _Level, members: DataFrame, total: int, checkpoints: Checkpoints) -> _Appraisal:
+    with cached(members.groupBy("community").agg(F.count("*").alias("size"), F.sum("degree").alias("volume"))) as sized:
+        salting = Salting.for_counts(sized.drop("volume"))
+        placed = lookup_join(members, sized.drop("size"), "community", probe=salting, strategy="shuffle_hash")
+        saved, sums = checkpoints.save_measured(
+            level.best_moves(placed.select("node", "readers", "community", "volume"), total),
+            modularity=F.round(F.sum("modularity"), _DECIMALS),
+            promise=F.sum("promise"),
+            best_promise=F.max("promise"),
+            best_node=F.max_by("node", F.struct("promise", -F.col("degree"), "node")),
+        )
+    return _Appraisal(saved, **sums)
+
+
+def _with_loops(into_hubs: DataFrame) -> DataFrame:
+    """Add each hub's ``degree``, and a loop without weight that tells it of its own community."""
+    degrees = into_hubs.groupBy("dst").agg(F.sum("weight").alias("degree"))
     loops = degrees.select(F.col("dst").alias("src"), "dst", F.lit(0.0).alias("weight"), "degree")
-    kept, spare = Checkpoints(graph.sparkSession), Checkpoints(graph.sparkSession)
-    with Links(lookup_join(graph, degrees, "dst").unionByName(loops)) as links:
-        alone = links.rows.where(F.col("weight") == 0).select("src", "degree", "dst")
-        state = _appraise(links, alone.toDF("node", "degree", "community"), total, kept)
-        first, share = state.modularity, _MAX_MOVING_SHARE
-        for step in itertools.count():
-            worthwhile = max(tolerance * state.modularity, 2 * 10.0**-_DECIMALS)
-            if max(share * state.promise, state.best_promise) <= worthwhile:
-                return state.nodes.select("node", "community"), state.modularity - first > worthwhile
-            is_drawn = F.xxhash64(F.lit(step), "node", "degree") / 2.0**64 + 0.5 < share
-            moved = F.when(is_drawn | (F.col("node") == state.best_node), F.col("target")).otherwise(F.col("community"))
-            trial = _appraise(links, state.nodes.withColumn("community", moved), total, spare)
-            gain = trial.modularity - state.modularity
-            if gain <= 0:
-                share /= 2
-                continue
-            if gain > share * state.promise / 2:
-                share = min(2 * share, _MAX_MOVING_SHARE)
-            state, kept, spare = trial, spare, kept
-
-
-def _appraise(links: Links, members: DataFrame, total: int, checkpoints: Checkpoints) -> _Appraisal:
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    carried = links.carry(lookup_join(members.select("node", "community"), volumes, "community"))
+    return into_hubs.join(F.broadcast(degrees), "dst").unionByName(loops)
+
+
+def _hub_moves(carried: DataFrame, total: int) -> DataFrame:
+    """:func:`reelmine.kernels.moves.best_moves` for nodes whose links lie in many tasks."""
     is_loop, is_own, degree, volume = F.col("src") == F.col("dst"), F.col("is_own"), F.col("degree"), F.col("volume")
     ties = carried.groupBy("dst", degree, "community", volume).agg(
         F.sum("weight").alias("weight"),
@@ -91,7 +183,7 @@ def _appraise(links: Links, members: DataFrame, total: int, checkpoints: Checkpo
         F.bool_or(is_loop).alias("is_own"),
     )
     pull = F.col("to_others") - degree * F.when(is_own, volume - degree).otherwise(volume) / total
-    appraised = per_target(
+    return per_target(
         ties,
         degree=F.max(degree),
         community=F.max(F.when(is_own, F.col("community"))),
@@ -99,11 +191,3 @@ def _appraise(links: Links, members: DataFrame, total: int, checkpoints: Checkpo
         promise=2 * (F.max(pull) - F.max(F.when(is_own, pull))) / total,
         modularity=F.max(F.when(is_own, F.col("weight") - degree * volume / total)) / total,
     )
-    saved, sums = checkpoints.save_measured(
-        appraised,
-        modularity=F.round(F.sum("modularity"), _DECIMALS),
-        promise=F.sum("promise"),
-        best_promise=F.max("promise"),
-        best_node=F.max_by("node", F.struct("promise", -degree, "node")),
-    )
-    return _Appraisal(saved, **sums)

@@ -3,8 +3,11 @@
 import itertools
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reelmine.kernels.moves import hashed
 from reelmine.operators.communities import link_communities
 from reelmine.plans.data import DataFolder
 from reelmine.plans.learning import learn_link_communities
@@ -69,3 +72,28 @@ def test_a_best_modularity_near_zero_is_still_reached(spark, frame, tmp_path, ed
     links = Counter(ends for edge in edges for ends in (edge, edge[::-1]))
     community = dict(learn_link_communities(spark, tmp_path).select("node", "community").collect())
     assert modularity(merged(links, community)) >= 0.9 * modularity(sequential_louvain(links))
+
+
+def test_steps_shuffle_nodes_but_no_links(frame, traffic):
+    edges = [edge for first in range(0, 300, 100) for edge in itertools.combinations(range(first, first + 100), 2)]
+    found, moved = traffic(lambda: rows(link_communities(frame(edges, EDGES), tolerance=0)))
+    assert found == [(node, 99, node - node % 100, 100) for node in range(300)]
+    # Each direction of a link moves once to lose its repeats, and once into its block.
+    assert moved.rows_shuffled < 2.5 * 2 * len(edges)
+
+
+def test_hubs_and_small_blocks_leave_the_communities_as_they_are(frame, monkeypatch):
+    draw = np.random.default_rng(0)
+    inside = draw.integers(10, size=(150, 2)) + 10 * draw.integers(4, size=(150, 1))
+    edges = frame([*inside.tolist(), *((-(2**63), node) for node in range(100))], EDGES)
+    whole = rows(link_communities(edges, tolerance=0.1))
+    monkeypatch.setattr("reelmine.operators.skew.HOT_KEY_ROWS", 5)
+    monkeypatch.setattr("reelmine.operators.communities.LINKS_PER_BLOCK", 100)
+    monkeypatch.setattr("reelmine.kernels.moves.LINKS_PER_PAGE", 20)
+    assert rows(link_communities(edges, tolerance=0.1)) == whole
+
+
+def test_tasks_and_shuffles_agree_on_the_hash_of_a_node(frame):
+    ids = [-(2**63), -1, 0, 1, 2**40, 2**63 - 1]
+    in_sql = rows(frame(zip(ids), "node bigint").withColumn("hash", F.xxhash64("node")))
+    assert in_sql == list(zip(ids, hashed(np.array(ids)).tolist()))
