@@ -48,6 +48,14 @@ def in_large_steps(
         yield pa.concat_batches(pending)
 
 
+def in_even_steps(
+    batches: Iterable[pa.RecordBatch], loads: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> Iterator[pa.RecordBatch]:
+    """Like :func:`in_large_steps` with the ``loads`` of single rows, so that a batch that is too heavy is also cut."""
+    slices = (batch[step] for batch in batches for step in steps(loads(batch), size // 4 + 1))
+    return in_large_steps(slices, lambda own: loads(own).sum(), size)
+
+
 def cooccurrences(baskets: pa.ListArray, n_rows: np.ndarray, minimum: int | np.ndarray) -> Iterator[pa.RecordBatch]:
     """Yield the cells of the movie co-occurrence matrix that reach the ``minimum`` of their row's movie.
 

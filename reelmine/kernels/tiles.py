@@ -12,7 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmine.kernels.counting import PAIR_SCHEMA, PAIRS_PER_STEP, STEP_SIZE, cooccurrences, in_large_steps
+from reelmine.kernels.counting import (
+    PAIR_SCHEMA,
+    PAIRS_PER_STEP,
+    STEP_SIZE,
+    cooccurrences,
+    in_even_steps,
+    in_large_steps,
+)
 from reelmine.kernels.ragged import list_column, offsets_of, packed, ranges, run_offsets, runs, steps, unpacked
 
 MOVIE = pa.struct({"rank": pa.int32(), "movie_id": pa.int64(), "support": pa.int64()})
@@ -23,6 +30,7 @@ PACKET_SCHEMA = pa.schema(
 )
 
 _PAIRS_PER_ROW = 1_024
+_LISTED_PER_STRETCH = 1_000_000
 
 
 class _Packet(NamedTuple):
@@ -135,13 +143,14 @@ class TileCounter:
         )
 
     def fill(self, key: tuple[pa.Scalar, ...], packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Multiply out the shares of some packets."""
+        """Multiply out the shares of some packets. Counters that are summed later are filled a stretch at a time."""
         _, part, n_parts = (value.as_py() for value in key)
-        legend, shares, n_rows = _shares(packets)
-        # No count exceeds the number of shares, so a floor above that fits their type too.
-        floors = np.minimum(self._floors(legend), len(shares) + 1).astype(np.int32)
-        cells = cooccurrences(shares, n_rows, floors[shares.values.to_numpy()] if n_parts == 1 else 1)
-        return self._outcome(cells, legend, part, n_parts)
+        for stretch in [packets] if n_parts == 1 else _stretches(packets):
+            legend, shares, n_rows = _shares(stretch)
+            # No count exceeds the number of shares, so a floor above that fits their type too.
+            floors = np.minimum(self._floors(legend), len(shares) + 1).astype(np.int32)
+            cells = cooccurrences(shares, n_rows, floors[shares.values.to_numpy()] if n_parts == 1 else 1)
+            yield from self._outcome(cells, legend, part, n_parts)
 
     def add_up(self, key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sum blocks of counters that cover the same cells."""
@@ -187,6 +196,10 @@ class TileCounter:
         return pa.record_batch(filled).cast(self.schema)
 
 
+def _stretches(packets: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    return ([own] for own in in_even_steps(packets, lambda batch: batch["n_listed"].to_numpy(), _LISTED_PER_STRETCH))
+
+
 def _shares(packets: Iterable[pa.RecordBatch]) -> tuple[pa.StructArray, pa.ListArray, np.ndarray]:
     """One legend for some packets, their shares as positions in it, and the ``n_rows`` of each share.
 

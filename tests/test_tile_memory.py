@@ -77,3 +77,8 @@ def test_a_movie_in_every_basket_is_counted_exactly_and_in_little_memory():
 
 def test_packets_take_few_bytes_per_listed_movie():
     assert sum(batch.nbytes for batch in random_packets()) < 4 * N_LISTED
+
+
+def test_the_memory_of_a_split_tile_does_not_grow_with_its_parts():
+    small, large = (peak_bytes(FrequentPairs(5), n * random_packets(), n_parts=2) for n in (2, 5))
+    assert large < min(1.2 * small, MOST_BYTES)
