@@ -82,3 +82,15 @@ def test_packets_take_few_bytes_per_listed_movie():
 def test_the_memory_of_a_split_tile_does_not_grow_with_its_parts():
     small, large = (peak_bytes(FrequentPairs(5), n * random_packets(), n_parts=2) for n in (2, 5))
     assert large < min(1.2 * small, MOST_BYTES)
+
+
+def test_a_large_whole_tile_is_multiplied_out_in_bands():
+    assert peak_bytes(SimilarPairs(1, threshold=0.2, min_audience=20), 4 * random_packets()) < 28 * 4 * N_LISTED
+
+
+def test_narrow_bands_give_the_same_pairs(monkeypatch):
+    draw = np.random.default_rng(0)
+    packets = packets_of(draw.integers(300, size=(2_000, 5))) + packets_of(draw.integers(300, size=(6, 400)))
+    whole = selected(FrequentPairs(7), packets)
+    monkeypatch.setattr("reelmine.kernels.counting.LISTED_PER_BAND", 500)
+    assert selected(FrequentPairs(7), packets) == whole != []
