@@ -31,6 +31,8 @@ PACKET_SCHEMA = pa.schema(
 
 _PAIRS_PER_ROW = 1_024
 _LISTED_PER_STRETCH = 1_000_000
+# Cutting more baskets at once only serves to fill the packets of more tiles.
+_LISTED_PER_CUT_BLOCK = 150_000
 
 
 class _Packet(NamedTuple):
@@ -73,17 +75,21 @@ class Cutter:
 
     def of_ids(self, batches: Iterable[pa.RecordBatch], legend: pa.StructArray) -> Iterator[pa.RecordBatch]:
         """From lists of ``movie_ids``. Repeats, and movies that are not in the legend, are left out."""
-        for batch in in_large_steps(batches):
+        for batch in self._steps(batches, "movie_ids"):
             codes = pc.index_in(batch["movie_ids"].flatten(), legend.field("movie_id"))
             baskets = pc.list_parent_indices(batch["movie_ids"]).filter(codes.is_valid())
             yield from self._cut(legend, baskets.to_numpy(), codes.drop_null().to_numpy())
 
     def of_movies(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From lists of ``movies``, each with its rank, id and support."""
-        for batch in in_large_steps(batches, lambda baskets: len(baskets["movies"].flatten())):
+        for batch in self._steps(batches, "movies"):
             legend, codes = _distinct(batch["movies"].flatten())
             yield from self._cut(legend, pc.list_parent_indices(batch["movies"]).to_numpy(), codes)
 
+    def _steps(self, batches: Iterable[pa.RecordBatch], movies: str) -> Iterator[pa.RecordBatch]:
+        size = min(STEP_SIZE, _LISTED_PER_CUT_BLOCK * max(len(self.block_starts), 1))
+        return in_even_steps(batches, lambda baskets: baskets[movies].value_lengths().fill_null(0).to_numpy(), size)
+
     def _cut(self, legend: pa.StructArray, baskets: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
         baskets, codes = np.divmod(_sorted_set(baskets << 32 | codes), 1 << 32)
         blocks = (np.searchsorted(self.block_starts, legend.field("rank"), "right") - 1)[codes]

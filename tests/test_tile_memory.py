@@ -94,3 +94,20 @@ def test_narrow_bands_give_the_same_pairs(monkeypatch):
     whole = selected(FrequentPairs(7), packets)
     monkeypatch.setattr("reelmine.kernels.counting.LISTED_PER_BAND", 500)
     assert selected(FrequentPairs(7), packets) == whole != []
+
+
+def cutting_peak_bytes(n_batches, n_baskets, length):
+    legend = pa.array([(movie, movie, 500) for movie in range(N_MOVIES)], MOVIE)
+    movie_ids = list_column(np.arange(n_baskets * length) % N_MOVIES, np.arange(n_baskets + 1) * length)
+    batches = n_batches * [pa.record_batch({"movie_ids": movie_ids})]
+    tracemalloc.start()
+    try:
+        packets = Cutter(np.array([0]), 10_000).of_ids(batches, legend)
+        assert sum(sum(batch["n_listed"].to_pylist()) for batch in packets) == n_batches * n_baskets * length
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_many_baskets_are_cut_for_few_tiles_in_small_steps():
+    assert cutting_peak_bytes(n_batches=40, n_baskets=10_000, length=5) < MOST_BYTES / 2
