@@ -111,3 +111,7 @@ def cutting_peak_bytes(n_batches, n_baskets, length):
 
 def test_many_baskets_are_cut_for_few_tiles_in_small_steps():
     assert cutting_peak_bytes(n_batches=40, n_baskets=10_000, length=5) < MOST_BYTES / 2
+
+
+def test_a_single_batch_of_long_baskets_is_cut_in_small_steps():
+    assert cutting_peak_bytes(n_batches=1, n_baskets=4_000, length=500) < MOST_BYTES / 2
