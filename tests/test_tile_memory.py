@@ -115,3 +115,13 @@ def test_many_baskets_are_cut_for_few_tiles_in_small_steps():
 
 def test_a_single_batch_of_long_baskets_is_cut_in_small_steps():
     assert cutting_peak_bytes(n_batches=1, n_baskets=4_000, length=500) < MOST_BYTES / 2
+
+
+def test_the_stretches_of_a_part_add_up_to_the_counts_of_the_whole_tile(monkeypatch):
+    monkeypatch.setattr("reelmine.kernels.tiles._LISTED_PER_STRETCH", 20_000)
+    packets, counter = random_packets(100_000), TileCounter(2_048, FrequentPairs(3))
+    blocks = list(counter.fill(pa.array([0, 0, 2]), iter(packets)))
+    outcomes = counter.add_up(pa.array([0, 0, 1]), iter(blocks))
+    found = sorted(tuple(pair.values()) for outcome in outcomes for pair in outcome["pairs"].flatten().to_pylist())
+    assert len(blocks) > 2
+    assert found == selected(FrequentPairs(3), packets) != []
