@@ -31,6 +31,8 @@ from reelmine.sources.scratch import materialize, materialize_measured
 COUNTER_SIDE = 1_024
 # The number of movies that a tile should receive. One that receives over twice as many is counted in parts.
 TILE_SIZE = 4_000_000
+# So is a tile of a dense matrix once it receives this many, because a whole tile is held in memory and a part is not.
+DENSE_TILE_SIZE = 1_000_000
 # One task adds up the counters of at most this many parts.
 PARTS_PER_SUM = 64
 # Up to this many frequent movies are sent to the tasks that read the baskets; more are joined.
@@ -42,10 +44,11 @@ _PACKETS_PER_TILE = 16
 
 @dataclass(frozen=True)
 class TiledBaskets:
-    """Baskets cut into ``packets``. They hold ``n_listed`` frequent movies, so no tile receives more than that."""
+    """Baskets cut into ``packets``. They list ``n_movies`` movies ``n_listed`` times, so no tile receives more."""
 
     packets: DataFrame
     n_listed: int
+    n_movies: int
 
     def pairs(self, selection: FrequentPairs) -> DataFrame:
         """The rows that ``selection`` takes from the finished counts of every tile."""
@@ -63,12 +66,16 @@ class TiledBaskets:
 
     def _in_parts(self) -> tuple[DataFrame, int]:
         """The packets with their ``part`` among the ``n_parts`` of their tile, and the greatest number of parts."""
-        if self.n_listed <= 2 * TILE_SIZE:
+        # In a dense matrix, the counters of all pairs are fewer than the movies that the baskets list.
+        is_dense = math.comb(self.n_movies, 2) <= self.n_listed
+        most_whole = min(DENSE_TILE_SIZE, 2 * TILE_SIZE) if is_dense else 2 * TILE_SIZE
+        if self.n_listed <= most_whole:
             return self.packets.withColumns({"part": F.lit(0), "n_parts": F.lit(1)}), 1
         # Equal baskets make equal packets, so packets are dealt by a number. It is written down to survive a retry.
         packets = materialize(self.packets.withColumn("number", F.monotonically_increasing_id()))
-        sizes = packets.groupBy("tile").agg(F.ceil(F.sum("n_listed") / (2 * TILE_SIZE)).alias("n_parts"))
-        split, measured = materialize_measured(sizes.where(F.col("n_parts") > 1), most_parts=F.max("n_parts"))
+        heavy = packets.groupBy("tile").agg(F.sum("n_listed").alias("load")).where(F.col("load") > most_whole)
+        n_parts = F.greatest(F.ceil(F.col("load") / (2 * TILE_SIZE)), F.lit(2)).alias("n_parts")
+        split, measured = materialize_measured(heavy.select("tile", n_parts), most_parts=F.max("n_parts"))
         sized = lookup_join(packets, split, "tile", "left").fillna(1, ["n_parts"])
         return sized.withColumn("part", F.pmod(F.xxhash64("number"), "n_parts")), measured["most_parts"] or 1
 
@@ -125,20 +132,22 @@ def _tile_in_place(baskets: DataFrame, listed: pa.Table) -> TiledBaskets:
     n_listed, n_before = int(supports.sum()), (np.cumsum(supports) - supports)[::COUNTER_SIDE]
     _, firsts = np.unique(n_before // _block_load(baskets, "movie_ids", n_listed), return_index=True)
     cut = partial(_cutter(firsts * COUNTER_SIDE).of_ids, legend=legend)
-    return TiledBaskets(baskets.select("movie_ids").mapInArrow(cut, from_arrow_schema(PACKET_SCHEMA)), n_listed)
+    packets = baskets.select("movie_ids").mapInArrow(cut, from_arrow_schema(PACKET_SCHEMA))
+    return TiledBaskets(packets, n_listed, len(listed))
 
 
 def _tile_by_join(members: DataFrame, keys: Sequence[str], frequent: DataFrame) -> TiledBaskets:
     support, rank, movies = F.col("support"), F.col("rank"), frequent.select("movie_id", "support")
     ranked = running_totals(movies, [], [support.desc(), "movie_id"], rank=F.lit(1), n_before=support)
-    ranked, totals = materialize_measured(ranked.withColumn("rank", rank.cast("int")), n_listed=F.sum(support))
+    ranked = ranked.withColumn("rank", rank.cast("int"))
+    ranked, totals = materialize_measured(ranked, n_listed=F.sum(support), n_movies=F.count("*"))
     kept = lookup_join(members.select(*keys, "movie_id"), ranked.drop("n_before"), "movie_id")
     baskets = _gathered(kept, keys, F.struct(*MOVIE.names), "movies")
 
     block = F.floor(F.col("n_before") / _block_load(baskets, "movies", totals["n_listed"]))
     starts = sorted(start for _, start in ranked.where(rank % COUNTER_SIDE == 0).groupBy(block).min("rank").collect())
     packets = baskets.mapInArrow(_cutter(np.array(starts)).of_movies, from_arrow_schema(PACKET_SCHEMA))
-    return TiledBaskets(packets, totals["n_listed"])
+    return TiledBaskets(packets, totals["n_listed"], totals["n_movies"])
 
 
 def _gathered(members: DataFrame, keys: Sequence[str], movie: Column, name: str) -> DataFrame:

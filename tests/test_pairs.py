@@ -58,6 +58,13 @@ def test_copies_of_one_basket_spread_evenly_over_the_parts_of_their_tile(spark,
     assert rows(pairs.frequent_pairs(tiled, 70_000)) == [(-5, 7, 70_000), (-5, 2**40, 70_000), (7, 2**40, 70_000)]
 
 
+def test_a_heavy_tile_of_few_movies_is_never_held_whole(spark):
+    members = spark.range(1_200_000).selectExpr("id DIV 3 user_id", "id % 3 movie_id")
+    tiled = pairs.tile_members(members, ["user_id"], members.groupBy("movie_id").agg(F.count("*").alias("support")))
+    assert rows(tiled._in_parts()[0].select("n_parts").distinct()) == [(2,)]
+    assert rows(pairs.frequent_pairs(tiled, 400_000)) == [(0, 1, 400_000), (0, 2, 400_000), (1, 2, 400_000)]
+
+
 @pytest.mark.parametrize("baskets", [[], [[], [1], [1, 1]]])
 def test_baskets_without_pairs(frame, baskets):
     assert rows(rules.mine_pairs(frame(zip(baskets), BASKETS), min_support=1).pairs) == []
