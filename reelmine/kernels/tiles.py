@@ -163,10 +163,11 @@ class TileCounter:
         (tile, part, n_parts), legends = (value.as_py() for value in key), []
         counters = np.zeros(self.side**2, np.int64)
         for batch in blocks:
-            legends.append(batch["legend"].flatten())
+            # Legends are merged at once, because a kept slice of a batch would keep all its counters in memory.
+            legends = [_distinct(pa.concat_arrays([*legends, batch["legend"].flatten()]))[0]]
             for gaps, counts in zip(batch["gaps"], batch["counters"]):
                 counters[np.cumsum(unpacked(gaps.as_py()))] += unpacked(counts.as_py())
-        (legend, _), filled = _distinct(pa.concat_arrays(legends)), np.flatnonzero(counters)
+        (legend,), filled = legends, np.flatnonzero(counters)
         ranks = (strip * self.side + slots for strip, slots in zip(divmod(tile, 1 << 32), np.divmod(filled, self.side)))
         rows, columns = (np.searchsorted(legend.field("rank"), own) for own in ranks)
         cells = pa.record_batch([rows, columns, counters[filled]], schema=PAIR_SCHEMA)

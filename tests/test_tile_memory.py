@@ -125,3 +125,20 @@ def test_the_stretches_of_a_part_add_up_to_the_counts_of_the_whole_tile(monkeypa
     found = sorted(tuple(pair.values()) for outcome in outcomes for pair in outcome["pairs"].flatten().to_pylist())
     assert len(blocks) > 2
     assert found == selected(FrequentPairs(3), packets) != []
+
+
+def summing_peak_bytes(n_blocks):
+    counter = TileCounter(2_048, FrequentPairs(2 * n_blocks))
+    (block,) = counter.fill(pa.array([0, 0, 2]), iter(random_packets(100_000)))
+    # As in a task, all columns of an arriving batch share one buffer.
+    arriving = (pa.ipc.read_record_batch(block.serialize().to_pybytes(), block.schema) for _ in range(n_blocks))
+    tracemalloc.start()
+    try:
+        assert sum(map(len, counter.add_up(pa.array([0, 0, 1]), arriving))) > 0
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_memory_of_a_sum_does_not_grow_with_its_blocks():
+    assert summing_peak_bytes(500) < 1.2 * summing_peak_bytes(5)
