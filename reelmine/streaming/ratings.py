stream_trending_movies: group by spans of windows

Symptom: Every rating was shuffled and looked up in the state once for each of its four windows, so 4 million ratings (32 MB) caused 117 MB of shuffle.
Evidence: The window expansion ran before the exchange; the first batch turned 1,500,000 ratings into 3,274,796 shuffled rows even after combining.
Fix: Aggregate per movie and span of eight consecutive windows, with a count and a mean for each, and make one row per window after the shuffle. The state schema changes, so an existing stream must start anew in a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1349 -> 928 s, shuffle 1.21 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 11252 -> 4425 s, shuffle 6.37 -> 4.22 GB, spill 4.51 -> 0.00 GB, read 2.32 -> 2.63 GB, longest task 47 -> 21 s, peak JVM execution memory of a task 1577 -> 940 MB; with hot keys, at 1 GB of input CPU 1314 -> 863 s, shuffle 1.08 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 201 MB.

@@ -1,6 +1,8 @@
 """Ratings reports kept current as ratings arrive."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.functions.dates import period_start
@@ -12,6 +14,9 @@ from reelmine.sources.scratch import materialize
 from reelmine.sources.tables import Table
 from reelmine.streaming.sink import StreamJob, keep_current, upsert_updates, with_quarantine, with_stored
 
+# Longer spans save little more, and make every row of the state wider.
+_MAX_WINDOWS_PER_SPAN = 8
+
 
 def ingest_ratings(rating_lines: DataFrame, output: Location, interval: str | None = None) -> StreamJob:
     """Append each different rating once to a table with one folder per period, however late a copy comes."""
@@ -68,11 +73,7 @@ def trending_movies(
     Counts only grow, so a new chart is drawn from the old one and the best of the changed counts.
     """
     table = Table(output)
-    counts = (
-        ratings.groupBy(F.window(F.timestamp_seconds("ts"), length, step), "movie_id")
-        .agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating"))
-        .select(F.unix_seconds("window.start").alias("window_start"), "movie_id", "n_ratings", "avg_rating")
-    )
+    counts = _window_counts(ratings, length, step)
 
     def charts(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, ["window_start"], [F.desc("n_ratings"), "movie_id"], n)
@@ -85,6 +86,44 @@ def trending_movies(
     return keep_current(counts, table, redraw, interval, output_mode="update")
 
 
+def _window_counts(ratings: DataFrame, length: str, step: str) -> DataFrame:
+    """``(window_start, movie_id, n_ratings, avg_rating)`` for the sliding windows in which a movie was rated.
+
+    Grouping by window would shuffle and store a rating once for each window that it lies in. The groups are therefore
+    *spans* of consecutive windows, with a count and a mean for each, and become one row per window after the shuffle.
+    """
+    length_us, step_us = (_microseconds(ratings.sparkSession, duration) for duration in (length, step))
+    span_step_us = step_us * min(2 * math.ceil(length_us / step_us), _MAX_WINDOWS_PER_SPAN)
+    span = F.window("time", f"{span_step_us - step_us + length_us} microseconds", f"{span_step_us} microseconds")
+    timed = ratings.select("movie_id", "rating", F.timestamp_seconds("ts").alias("time"))
+    spanned = timed.select("*", span).withColumn("span_start", F.unix_micros("window.start"))
+
+    windows = []
+    for offset in range(0, span_step_us, step_us):
+        start = F.col("span_start") + offset
+        is_inside = F.unix_micros("time").between(start, start + length_us - 1)
+        windows.append(
+            F.struct(
+                F.unix_seconds(F.timestamp_micros(start)).alias("window_start"),
+                F.count_if(is_inside).alias("n_ratings"),
+                F.avg(F.when(is_inside, F.col("rating"))).alias("avg_rating"),
+            )
+        )
+    return (
+        spanned.groupBy("span_start", "movie_id")
+        .agg(F.array(*windows).alias("windows"))
+        .select("movie_id", F.inline("windows"))
+        .where(F.col("n_ratings") > 0)
+        .select("window_start", "movie_id", "n_ratings", "avg_rating")
+    )
+
+
+def _microseconds(spark: SparkSession, duration: str) -> int:
+    """The length of a window of ``duration``, such as ``"7 days"``."""
+    first = spark.sql("VALUES (0) AS epoch(ts)").select(F.window(F.timestamp_seconds("ts"), duration))
+    return first.select(F.unix_micros("window.end")).first()[0]
+
+
 def above_mean_counts(score_lines: DataFrame, output: Location, interval: str | None = None) -> StreamJob:
     """Keep each user's number of score lines, and of scores above the mean of their line."""
     parsed = parse_scores(score_lines)

@@ -8,10 +8,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelmine.operators.itemsets import MinSupport
+from reelmine.operators.ranking import top_per_group
 from reelmine.operators.sittings import SLOT_GAPS, changed_sittings
 from reelmine.sources.streams import replay_table, stream_session, watch_lines
 from reelmine.sources.tables import Table
 from reelmine.streaming import baskets, graph
+from reelmine.streaming.ratings import trending_movies
 from reelmine.streaming.sink import keep_current
 from tests.helpers import BASKETS, RATINGS, rows, run, text_file
 from tests.test_mining import brute_force
@@ -77,6 +79,31 @@ def test_late_ratings_correct_their_windows(deliver):
     assert rows(table.where("window_start <= 0")) == expected
 
 
+@pytest.mark.parametrize(("length", "step"), [("28 days", "7 days"), ("10 days", "3 days"), ("1 week", "1 week")])
+def test_charts_equal_those_of_plain_windows_on_odd_rows(spark, frame, tmp_path, output, length, step):
+    draw = random.Random(3)
+    times = [None, *(week * WEEK + second for week in range(-9, 18) for second in (-1, 0, 1))]
+    arriving = [("a", draw.choice([None, *range(7)]), draw.choice([None, 1.0, 4.5]), ts) for ts in times * 3]
+    ratings = frame(arriving + arriving[:40], RATINGS)
+    ratings.repartition(2).write.parquet(str(tmp_path / "ratings"))
+    charts = trending_movies(replay_table(spark, str(tmp_path / "ratings"), 2), output, length=length, step=step)
+
+    windows = ratings.groupBy(F.window(F.timestamp_seconds("ts"), length, step), "movie_id")
+    counts = windows.agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
+    expected = top_per_group(counts, ["window"], [F.desc("n"), "movie_id"], 5)
+    expected = expected.select(F.unix_seconds("window.start"), "place", "movie_id", "n", "mean")
+    assert rows(charts.wait().read()) == rows(expected)
+
+
+def test_a_rating_is_not_shuffled_once_per_window(spark, tmp_path, output, traffic):
+    ratings = spark.range(0, 20_000, numPartitions=2).selectExpr("id movie_id", "3D rating", f"id % 16 * {WEEK} ts")
+    ratings.write.parquet(str(tmp_path / "ratings"))
+    arriving = replay_table(spark, str(tmp_path / "ratings"), 2)
+    table, moved = traffic(lambda: trending_movies(arriving, output).wait())
+    assert table.read().count() == 5 * 19
+    assert moved.rows_shuffled < 2 * 20_000
+
+
 def test_above_mean_counts_add_up_across_batches(deliver):
     table, n_rejected = deliver("stream-above-mean-counts", ["a,1,2", "b"], ["a,1,5,5", "a,x"])
     assert (rows(table), n_rejected) == ([("a", 2, 3), ("b", 1, 0)], 1)
