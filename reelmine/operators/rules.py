rule_recommendations: hold fewer candidate movies in each task

Symptom: The tasks that apply rules to users sorted ever more rows as the ratings grew, which makes them spill on large inputs.
Evidence: On 4 million ratings, Spark sized that stage by its 35 MB of input and gave it 10 tasks, the largest holding 298 MB; 6,609,294 candidates were then shuffled and sorted again just to drop the movies already rated.
Fix: Size the stage by the number of rule applications, about 750,000 per task, and let each rated movie rule itself out in the same aggregation, so that a user's candidates stay in one task when the rules are small enough to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1189 -> 1063 s, shuffle 4.13 -> 1.48 GB, spill 1.99 -> 0.00 GB, read 2.01 -> 1.83 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 1124 -> 403 MB; at 6 GB of input CPU 5332 -> 4238 s, shuffle 27.19 -> 9.83 GB, spill 8.66 -> 0.00 GB, read 12.19 -> 11.06 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 2005 -> 671 MB; with hot keys, at 1 GB of input CPU 860 -> 845 s, shuffle 2.64 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.44 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 856 -> 336 MB.

@@ -1,5 +1,6 @@
 """Association rules: who takes the antecedent also takes the consequent."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,12 +20,14 @@ from reelmine.operators.itemsets import (
 )
 from reelmine.operators.pairs import both_directions, frequent_pairs, tile_baskets, tile_members
 from reelmine.operators.ranking import running_totals, top_per_group
-from reelmine.operators.skew import lookup_join
-from reelmine.session import in_bounded_tasks
-from reelmine.sources.scratch import materialize
+from reelmine.operators.skew import Salting, lookup_join
+from reelmine.session import derived_session, in_bounded_tasks, in_session
+from reelmine.sources.scratch import materialize, materialize_measured
 
 # A movie's rules are handed to its users in pages of this many, best first.
 RULES_PER_PAGE = 64
+# An offer is one rule applied to one user. A task sorts about this many of them.
+_OFFERS_PER_TASK = 750_000
 
 
 class MinedPairs(NamedTuple):
@@ -110,24 +113,45 @@ def recommend_by_rules(rated: DataFrame, rules: DataFrame, n: int) -> DataFrame:
     pages = _rule_pages(rules)
     lengths = pages.groupBy(F.col("page.movie_id").alias("movie_id")).agg(F.sum(F.size("rules")).alias("n_rules"))
     relevant = materialize(lookup_join(rated.select("user_id", "movie_id"), lengths, "movie_id"))
-    reach = relevant.groupBy("user_id").agg((F.count("*") - 1 + n).alias("reach"))
-    page_starts = F.sequence(F.lit(0), F.greatest(F.least("reach", "n_rules") - 1, F.lit(0)), F.lit(RULES_PER_PAGE))
-    wanted = lookup_join(relevant, reach, "user_id").withColumn("start", F.explode(page_starts))
+    reach = F.col("count") - 1 + n
+    users, measured = materialize_measured(
+        relevant.groupBy("user_id").agg(F.count("*").alias("count"), F.sum("n_rules").alias("n_rules")),
+        most_offers=F.sum(F.least(F.col("count") * reach, "n_rules") + F.col("count")),
+    )
+    counts = users.select("user_id", "count")
+    by_user = _dealt_by_user(relevant, measured["most_offers"] or 0)
+    counted = lookup_join(by_user, counts, "user_id", probe=Salting.for_counts(counts))
+    page_starts = F.sequence(F.lit(0), F.greatest(F.least(reach, "n_rules") - 1, F.lit(0)), F.lit(RULES_PER_PAGE))
+    wanted = counted.withColumn("start", F.explode(page_starts))
+
+    # A rated movie also offers itself, which rules it out without a join that would shuffle and sort all candidates.
+    itself = F.struct(F.lit(None).alias("doubt"), F.col("movie_id").alias("consequent"))
+    offered = F.concat(F.array(itself), F.slice("rules", 1, (reach - F.col("start")).cast("int")))
     offers = lookup_join(wanted.withColumn("page", F.struct("movie_id", "start")), pages, "page").select(
-        "user_id",
-        F.col("movie_id").alias("because_of"),
-        F.inline(F.slice("rules", 1, (F.col("reach") - F.col("start")).cast("int"))).alias("doubt", "movie_id"),
+        "user_id", F.col("movie_id").alias("because_of"), F.inline(offered).alias("doubt", "movie_id")
     )
+    is_rated = F.count_if(F.col("movie_id") == F.col("because_of")) > 0
     best = (
         offers.groupBy("user_id", "movie_id")
-        .agg(F.min(F.struct("doubt", "because_of")).alias("best"))
-        .join(relevant, ["user_id", "movie_id"], "left_anti")
+        .agg(F.min(F.struct("doubt", "because_of")).alias("best"), is_rated.alias("is_rated"))
+        .where(~F.col("is_rated"))
         .select("user_id", "movie_id", (-F.col("best.doubt")).alias("confidence"), "best.because_of")
     )
     chosen = top_per_group(best, ["user_id"], [F.desc("confidence"), "movie_id"], n)
     return chosen.select("user_id", "place", "movie_id", "confidence", "because_of")
 
 
+def _dealt_by_user(rated: DataFrame, n_offers: int) -> DataFrame:
+    """The rows partitioned by user, in a session whose shuffles have a task for every ``_OFFERS_PER_TASK`` offers.
+
+    The size of these rows says nothing about the offers that they turn into, so no partitions are combined.
+    """
+    spark = rated.sparkSession
+    n_tasks = max(math.ceil(n_offers / _OFFERS_PER_TASK), spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": n_tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return in_session(rated, derived_session(spark, settings)).repartition("user_id")
+
+
 def _rule_pages(rules: DataFrame) -> DataFrame:
     """``(page, rules)``, where a page is named by its antecedent ``movie_id`` and the ``start`` among its rules.
 
@@ -136,7 +160,7 @@ def _rule_pages(rules: DataFrame) -> DataFrame:
     saved = materialize(rules.select("antecedent", "consequent", "confidence"))
     numbered = running_totals(saved, ["antecedent"], [F.desc("confidence"), "consequent"], position=F.lit(1))
     placed = numbered.withColumn("start", F.col("position") - F.col("position") % RULES_PER_PAGE)
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("confidence"), "consequent")))
+    best_first = F.sort_array(F.collect_list(F.struct((-F.col("confidence")).alias("doubt"), "consequent")))
     pages = placed.groupBy("antecedent", "start").agg(best_first.alias("rules"))
     return materialize(pages.select(F.struct(F.col("antecedent").alias("movie_id"), "start").alias("page"), "rules"))
 

@@ -152,6 +152,16 @@ def test_recommendations_reach_across_pages_of_rules(frame, monkeypatch):
     assert rows(found) == expected
 
 
+def test_recommendations_for_null_repeated_and_missing_rows(frame):
+    members = [("a", 1), ("a", 1), ("a", None), ("b", 1), ("b", 2), ("b", 3), ("c", 9), ("d", 3), (None, 1)]
+    linked = [(1, 2, 0.5), (2, 1, 0.25), (1, 3, 0.75), (3, 1, None), (1, 1, 1.0)]
+    known = frame(linked, "antecedent long, consequent long, confidence double")
+    rated = frame(members, "user_id string, movie_id long")
+    expected = [("a", 1, 3, 0.75, 1), ("a", 2, 2, 0.5, 1), ("d", 1, 1, None, 3)]
+    assert rows(rules.recommend_by_rules(rated, known, n=2)) == expected
+    assert rows(rules.recommend_by_rules(rated.limit(0), known, n=2)) == []
+
+
 def test_baskets_that_hold_the_whole_catalog_are_not_multiplied_out(spark):
     n_movies = 200_000
     neighbours = spark.range(0, n_movies, 2).select(F.array("id", F.col("id") + 1).alias("movie_ids"))

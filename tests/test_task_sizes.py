@@ -5,7 +5,7 @@ import pytest
 from reelmine.jobs.loading import export_ratings_with_genres
 from reelmine.operators.itemsets import MinSupport
 from reelmine.operators.paths import shortest_paths
-from reelmine.operators.rules import genre_rules
+from reelmine.operators.rules import genre_rules, recommend_by_rules
 from tests.helpers import rows
 
 N_ROWS, ROWS_PER_TASK = 16_000, 1_000
@@ -37,6 +37,32 @@ def test_genre_rules_are_mined_in_bounded_tasks(ratings, catalog, traffic):
     assert moved.most_rows_received < 6 * ROWS_PER_TASK
 
 
+@pytest.fixture
+def recommend(spark, traffic, setting, monkeypatch):
+    """Give a function that applies rules between all of 40 movies to users of eight, and returns what it moved."""
+    monkeypatch.setattr("reelmine.operators.rules._OFFERS_PER_TASK", 4 * ROWS_PER_TASK, raising=False)
+    # Enough for the rows, but not for their offers.
+    setting("spark.sql.shuffle.partitions", "8")
+    rated = spark.range(N_ROWS).selectExpr("string(id DIV 8) user_id", "id % 40 movie_id")
+    pairs = spark.range(40 * 40).selectExpr("id DIV 40 antecedent", "id % 40 consequent", "0.5D confidence")
+
+    def recommend():
+        found, moved = traffic(lambda: rows(recommend_by_rules(rated, pairs.where("antecedent != consequent"), 1)))
+        assert found == sorted((str(user), 1, 0 if user % 5 else 8, 0.5, user % 5 * 8) for user in range(N_ROWS // 8))
+        return moved
+
+    return recommend
+
+
+def test_rules_are_applied_in_tasks_sized_by_their_offers(recommend):
+    assert recommend().most_rows_received < 6 * ROWS_PER_TASK
+
+
+def test_the_offers_of_few_rules_are_not_shuffled(recommend, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert recommend().rows_shuffled < 2 * N_ROWS
+
+
 def test_the_wide_table_is_written_in_bounded_tasks(ratings, catalog, traffic, output):
     written, moved = traffic(lambda: export_ratings_with_genres(ratings, catalog, output))
     assert rows(written.rows.groupBy("genre").count()) == [("A", N_ROWS), ("B", N_ROWS)]
