@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.links import Links, nodes, reversed_edges
+from reelmine.operators.links import Links, hub_salting, nodes, reversed_edges
 from reelmine.operators.ranking import top_per_group
 from reelmine.operators.skew import Salting, lookup_join
 from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted, new_folder, save_measured
@@ -32,11 +32,15 @@ def _priority(node: str, attempt: int) -> Column:
     return F.xxhash64(F.lit(attempt), F.col(node))
 
 
-def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from ``(node, label)``, dropping edges with an unlisted end."""
+def label_ends(edges: DataFrame, labels: DataFrame, node_degrees: DataFrame | None = None) -> DataFrame:
+    """Add ``src_label`` and ``dst_label`` from ``(node, label)``, dropping edges with an unlisted end.
+
+    Finding the hubs takes a pass over the edges for either end, unless their ``node_degrees`` are given.
+    """
     labelled = edges
     for end in ("src", "dst"):
-        labelled = lookup_join(labelled, labels.toDF(end, f"{end}_label"), end, probe=edges)
+        probe = edges if node_degrees is None else hub_salting(node_degrees, end)
+        labelled = lookup_join(labelled, labels.toDF(end, f"{end}_label"), end, probe=probe)
     return labelled
 
 

@@ -68,6 +68,12 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def hub_salting(node_degrees: DataFrame, end: str, n_edges: int | None = None) -> Salting:
+    """The hot keys in column ``end`` of some edges, taken from their :func:`degrees` without a pass over the edges."""
+    degree = {"src": "out_degree", "dst": "in_degree"}[end]
+    return Salting.for_counts(node_degrees.select(F.col("node").alias(end), degree), n_edges)
+
+
 def _with_weight(with_out_degree: DataFrame) -> DataFrame:
     return with_out_degree.withColumn("weight", F.col("n_edges") / F.col("out_degree"))
 
@@ -95,9 +101,16 @@ class Links:
     node rows. Lost partitions are rebuilt from a scratch table, or from ``links`` itself if the caller says
     that it is a written table of at most ``n_saved`` rows. Use the object in a ``with`` block, which releases both.
     A task holds an aggregate for each target of its links, so hops with wide ones should set ``most_per_partition``.
+    A caller that has the links' :func:`degrees` saves the pass that finds the sources to split.
     """
 
-    def __init__(self, links: DataFrame, n_saved: int | None = None, most_per_partition: int | None = None) -> None:
+    def __init__(
+        self,
+        links: DataFrame,
+        n_saved: int | None = None,
+        most_per_partition: int | None = None,
+        node_degrees: DataFrame | None = None,
+    ) -> None:
         session = derived_session(links.sparkSession, LOOP_SETTINGS)
         self._checkpoints = Checkpoints(session)
         if n_saved is None:
@@ -106,7 +119,10 @@ class Links:
             self._table, n_links = in_session(links, session), n_saved
         self._n_links = n_links
         session.conf.set("spark.sql.shuffle.partitions", layout_partitions(session, n_links, most_per_partition))
-        self._salting = Salting.for_facts(self._table, "src", n_links)
+        if node_degrees is None:
+            self._salting = Salting.for_facts(self._table, "src", n_links)
+        else:
+            self._salting = hub_salting(in_session(node_degrees, session), "src", n_links)
         keys = self._salting.join_keys
         partitioned = self._salting.scatter(self._table).repartition(*keys)
         self.rows = self._complete(partitioned).sortWithinPartitions(*keys).persist()

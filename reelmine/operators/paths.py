@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.connectivity import label_ends
-from reelmine.operators.links import Links, nodes, per_target
+from reelmine.operators.links import Links, degrees, hub_salting, nodes, per_target
 from reelmine.operators.ranking import top_per_group
 from reelmine.operators.skew import lookup_join
 from reelmine.session import in_bounded_tasks
-from reelmine.sources.scratch import Checkpoints, materialize
+from reelmine.sources.scratch import Checkpoints, materialize, materialize_counted
 
 _HOPS_PER_CHECKPOINT = 5
 _HOPS_PER_SEARCH = 20
@@ -41,8 +41,10 @@ def shortest_paths(edges: DataFrame, origins: Sequence[int]) -> DataFrame:
     # A loop of no length hands each node its own hops.
     loops = nodes(edges).select("node", "node", F.lit(0))
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst", F.lit(1).cast("bigint").alias("length"))
-    steps = materialize(links.distinct().union(loops))
-    hops = _distances(steps, origins)
+    steps, n_steps = materialize_counted(links.distinct().union(loops))
+    # Every join below must know the hubs, so they are counted once for all.
+    node_degrees = materialize(degrees(steps))
+    hops = _distances(steps, n_steps, node_degrees, origins)
 
     def if_shortest(before: Column, after: Column) -> Column:
         return F.when(F.when(F.col("length") == 0, after == 0).otherwise(before + 1 == after), after.cast("int"))
@@ -50,7 +52,7 @@ def shortest_paths(edges: DataFrame, origins: Sequence[int]) -> DataFrame:
     last_steps = F.posexplode(F.zip_with("src_label", "dst_label", if_shortest)).alias("index", "hops")
     origin = F.array(*(F.lit(node).cast("bigint") for node in origins))[F.col("index")]
     return (
-        label_ends(steps, hops)
+        label_ends(steps, hops, node_degrees)
         .select("src", "dst", last_steps)
         .where(F.col("hops").isNotNull())
         .groupBy(origin.alias("origin"), F.col("dst").alias("node"), "hops")
@@ -58,41 +60,44 @@ def shortest_paths(edges: DataFrame, origins: Sequence[int]) -> DataFrame:
     )
 
 
-def _distances(steps: DataFrame, origins: Sequence[int]) -> DataFrame:
+def _distances(steps: DataFrame, n_steps: int, node_degrees: DataFrame, origins: Sequence[int]) -> DataFrame:
     """Every reached ``node`` with a list of its hops from each origin."""
     node, checkpoints = F.col("dst"), Checkpoints(steps.sparkSession)
     starts = {f"hops_{index}": F.when(node == origin, F.col("length")) for index, origin in enumerate(origins)}
     reach = steps.where((F.col("length") == 0) & node.isin(list(origins)))
     reach = reach.withColumns(starts).select(node.alias("node"), *starts, F.lit(True).alias("moved"))
-    arcs, jumps = steps, _thin_links(steps)
+    arcs, n_arcs, jumps = steps, n_steps, None
     while True:
-        reach, is_complete = _search(arcs, reach, list(starts), checkpoints)
+        # Only nodes with few edges get jumps, so the hubs stay those of the steps.
+        with Links(arcs, n_arcs, _ARCS_PER_TASK, node_degrees) as links:
+            reach, is_complete = _search(links, reach, list(starts), checkpoints)
         if is_complete:
             return reach.select("node", F.array(*starts))
+        if jumps is None:
+            jumps = _thin_links(steps, node_degrees)
         for _ in range(_DOUBLINGS_PER_SEARCH):
-            jumps = materialize(_doubled(jumps))
-            arcs = arcs.unionByName(jumps)
+            jumps, n_jumps = materialize_counted(_doubled(jumps))
+            arcs, n_arcs = arcs.unionByName(jumps), n_arcs + n_jumps
 
 
-def _search(arcs: DataFrame, reach: DataFrame, columns: list[str], checkpoints: Checkpoints) -> tuple[DataFrame, bool]:
+def _search(links: Links, reach: DataFrame, columns: list[str], checkpoints: Checkpoints) -> tuple[DataFrame, bool]:
     """Lower the hops in ``columns`` for up to ``_HOPS_PER_SEARCH`` hops. Also return whether they are final."""
     is_loop = F.col("length") == 0
     least = {name: F.min(F.col(name) + F.col("length")) for name in columns}
     has_fallen = (~least[name].eqNullSafe(F.min(F.when(is_loop, F.col(name)))) for name in columns)
     moved = reduce(operator.or_, has_fallen)
-    with Links(arcs, most_per_partition=_ARCS_PER_TASK) as links:
-        for hop in itertools.count(1):
-            reach = per_target(links.carry(reach).where(F.col("moved") | is_loop), **least, moved=moved)
-            if hop % _HOPS_PER_CHECKPOINT == 0:
-                reach, measured = checkpoints.save_measured(reach, n_moved=F.count_if("moved"))
-                if not measured["n_moved"] or hop >= _HOPS_PER_SEARCH:
-                    return reach, not measured["n_moved"]
-
-
-def _thin_links(steps: DataFrame) -> DataFrame:
-    links = steps.where(F.col("length") > 0)
-    thin = links.groupBy("src").count().where(F.col("count") <= _JUMPS_PER_NODE)
-    return lookup_join(links, thin.select("src"), "src", "left_semi")
+    for hop in itertools.count(1):
+        reach = per_target(links.carry(reach).where(F.col("moved") | is_loop), **least, moved=moved)
+        if hop % _HOPS_PER_CHECKPOINT == 0:
+            reach, measured = checkpoints.save_measured(reach, n_moved=F.count_if("moved"))
+            if not measured["n_moved"] or hop >= _HOPS_PER_SEARCH:
+                return reach, not measured["n_moved"]
+
+
+def _thin_links(steps: DataFrame, node_degrees: DataFrame) -> DataFrame:
+    # One of every node's steps is its loop.
+    thin = node_degrees.where((F.col("out_degree") - 1).between(1, _JUMPS_PER_NODE)).select(F.col("node").alias("src"))
+    return lookup_join(steps.where(F.col("length") > 0), thin, "src", "left_semi", hub_salting(node_degrees, "src"))
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:

@@ -56,5 +56,21 @@ def test_paths_through_long_chains_and_ladders_take_few_hops(frame, monkeypatch)
     assert rows(shortest_paths(frame(edges, EDGES), origins)) == expected
 
 
+def test_paths_do_not_read_the_edges_again_for_every_join(spark, traffic, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("reelmine.operators.skew.HOT_KEY_ROWS", 1_000)
+    complete = spark.range(150 * 150).selectExpr("id DIV 150 src", "id % 150 dst")
+    found, moved = traffic(lambda: rows(shortest_paths(complete, [0])))
+    assert found == [(0, 0, 0, None), *((0, node, 1, 0) for node in range(1, 150))]
+    assert moved.rows_read < 8 * 150 * 150
+
+
+@pytest.mark.usefixtures("hot_keys")
+def test_paths_through_hubs_ignore_repeated_edges_loops_and_null_ends(frame):
+    edges = [*((0, node) for node in range(1, 30)), *((node, 30) for node in range(1, 31)), (30, 31)] * 2
+    found = shortest_paths(frame([*edges, (None, 1), (2, None), (None, None)], EDGES), [0, 30, 99])
+    assert rows(found) == breadth_first(edges, 0) + breadth_first(edges, 30)
+
+
 def test_an_empty_graph_has_neither_triangles_nor_paths(frame):
     assert rows(link_triangles(frame([], EDGES))) == rows(shortest_paths(frame([], EDGES), [])) == []
